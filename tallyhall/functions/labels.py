@@ -1,0 +1,69 @@
+"""Display labels for figures and dates. They are in English whatever the machine's locale."""
+
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhall.functions import ColumnOrName, as_column
+
+# Compact forms, largest first: the figure to exceed, the unit, the decimals shown and the suffix.
+_COMPACT_FORMS = (
+    (10**9, 10**9, 1, "B"),
+    (10**6, 10**6, 1, "M"),
+    (10**5, 10**3, 0, "k"),
+    (10**3, 10**3, 1, "k"),
+)
+
+# Date styles: whether an ordinal day comes first, and the pattern of the rest.
+DATE_STYLES = {
+    "iso": (False, "yyyy-MM-dd"),
+    "long": (False, "d MMMM yyyy"),
+    "day_month_year": (True, " MMM yyyy"),
+    "day_month": (True, " MMM"),
+    "month_year": (False, "MMM yyyy"),
+    "year": (False, "yyyy"),
+}
+
+
+def number_label(value: ColumnOrName, prefix: Column | str = "", suffix: Column | str = "") -> Column:
+    """Group the digits in threes and show up to three decimals, halves rounded away from zero."""
+    digits = F.call_function("format_number", F.round(value, 3), F.lit("#,##0.###"))
+    return F.concat(F.lit(prefix), digits, F.lit(suffix))
+
+
+def compact_label(value: ColumnOrName) -> Column:
+    """Shorten a whole figure to a form such as "1.2k", "350k", "4.0M" or "2.5B"; exact halves round up."""
+    value = as_column(value)
+    exact = value.cast("decimal(20,0)")
+    forms = [
+        F.when(value > above, F.concat(F.round(exact * F.lit(1 / Decimal(unit)), places).cast("string"), F.lit(suffix)))
+        for above, unit, places, suffix in _COMPACT_FORMS
+    ]
+    return F.coalesce(*forms, value.cast("string"))
+
+
+def percent_label(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """A percentage of two counts with one or two decimals, as in "65.9%"; null for a zero divisor."""
+    share = F.try_divide(as_column(part).cast("decimal(18,0)") * 100, as_column(whole).cast("decimal(18,0)"))
+    return F.concat(F.regexp_replace(F.bround(share, 2).cast("string"), "0$", ""), F.lit("%"))
+
+
+def short_label(name: ColumnOrName, length: int = 3, upper: bool = False) -> Column:
+    """The first characters of a name, to fit inside a map cell."""
+    label = F.substring(name, 1, length)
+    return F.upper(label) if upper else label
+
+
+def ordinal_day(day: ColumnOrName) -> Column:
+    """The day of the month as "1st", "2nd", "11th" and so on."""
+    number = F.dayofmonth(day)
+    ending = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+    return F.concat(number.cast("string"), ending.otherwise("th"))
+
+
+def date_label(day: ColumnOrName, style: str) -> Column:
+    """Print a date in one of ``DATE_STYLES``."""
+    ordinal, pattern = DATE_STYLES[style]
+    printed = F.date_format(day, pattern)
+    return F.concat(ordinal_day(day), printed) if ordinal else printed

@@ -1,0 +1,27 @@
+"""Printed lists in text cells, such as ``['A', "St B's", None]``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhall.functions import ColumnOrName, as_column
+
+# Every repetition is possessive, so matching takes linear time and constant stack however long the cell.
+_ITEM = r"""(?s:None|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+_LIST = rf"\A\s*+\[\s*+(?:{_ITEM}\s*+(?:,\s*+|(?=\])))*+\]\s*+\z"
+
+
+def _item_text(item: Column) -> Column:
+    inside = item.substr(F.lit(2), F.length(item) - 2)
+    return F.when(item.contains("\\"), F.regexp_replace(inside, r"(?s)\\(.)", "$1")).when(item != "None", inside)
+
+
+def decode_list(cell: ColumnOrName) -> Column:
+    """The cell's items in order, with ``None`` as null. A cell that is no list is its own only item."""
+    cell = as_column(cell)
+    items = F.transform(F.regexp_extract_all(cell, F.lit(_ITEM), 0), _item_text)
+    return F.when(cell.rlike(_LIST), items).when(cell.isNotNull(), F.array(cell))
+
+
+def is_unparsed_list(cell: ColumnOrName) -> Column:
+    """True for a cell that holds something other than a list; false for a list or a null."""
+    return F.coalesce(~as_column(cell).rlike(_LIST), F.lit(False))

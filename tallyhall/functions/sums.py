@@ -1,0 +1,45 @@
+"""Sums as reports need them: gaps add nothing, and the sum of nothing is 0."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhall.functions import ColumnOrName, as_column
+from tallyhall.functions.numbers import finite, truncate_to_int
+
+# Holds any 64-bit whole part, and twelve decimals.
+_FIXED_POINT = "decimal(31,12)"
+_FIXED_POINT_LIMIT = 1e19
+
+
+def total(value: ColumnOrName) -> Column:
+    """The plain sum, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _split_sums(value: ColumnOrName) -> tuple[Column, Column]:
+    """The decimal sum of the values that fixed point can hold, and the double sum of any larger ones."""
+    value = as_column(value)
+    return total(value.try_cast(_FIXED_POINT)), F.sum(F.when(F.abs(value) >= _FIXED_POINT_LIMIT, finite(value)))
+
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """Sum finite doubles in decimal arithmetic, so that 0.1 + 0.2 equals 0.3 in any row order."""
+    fixed, oversized = _split_sums(value)
+    return fixed.cast("double") + F.coalesce(oversized, F.lit(0.0))
+
+
+def truncated_sum(value: ColumnOrName) -> Column:
+    """The exact sum of finite doubles, truncated toward zero; null if 64 bits cannot hold it."""
+    fixed, oversized = _split_sums(value)
+    return F.when(oversized.isNull(), truncate_to_int(fixed))
+
+
+def exact_difference(value: ColumnOrName, other: ColumnOrName) -> Column:
+    """Subtract in the arithmetic of ``exact_sum``, so that figures which agree on paper differ by exactly 0."""
+    value, other = as_column(value), as_column(other)
+    return F.coalesce((value.try_cast(_FIXED_POINT) - other.try_cast(_FIXED_POINT)).cast("double"), value - other)
+
+
+def latest_value(value: str, when: str, *tie_breakers: str) -> Column:
+    """The counterpart of a sum for running totals and snapshots: the last dated reading, and of ties the greatest."""
+    return F.max(F.when(F.isnotnull(when) & F.isnotnull(value), F.struct(when, *tie_breakers, value)))[value]

@@ -1,0 +1,33 @@
+"""Theme labels of grant sheets: their application stage and their file names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhall.functions import ColumnOrName, as_column
+from tallyhall.functions.text import strip_right
+from tallyhall.settings import STAGES
+
+
+def clean_theme(theme: ColumnOrName) -> Column:
+    """Spell each stage one way, "AGE (FUNDED)" as "AGE - FUNDED", and drop trailing white space."""
+    theme = as_column(theme)
+    for stage in STAGES:
+        theme = F.replace(theme, F.lit(f"({stage})"), F.lit(f"- {stage}"))
+    return strip_right(theme)
+
+
+def theme_stage(theme: ColumnOrName) -> Column:
+    """The stage that a cleaned theme ends in, or null."""
+    return F.coalesce(*(F.when(as_column(theme).endswith(f"- {stage}"), stage) for stage in STAGES))
+
+
+def base_theme(theme: ColumnOrName) -> Column:
+    """A cleaned theme without its stage."""
+    theme = as_column(theme)
+    stem = theme.substr(F.lit(1), F.length(theme) - F.length(theme_stage(theme)) - len("- "))
+    return F.coalesce(strip_right(stem), theme)
+
+
+def theme_slug(theme: ColumnOrName) -> Column:
+    """The theme as a file name: "ART FORM - FUNDED" becomes "art_form_funded"."""
+    return F.lower(F.replace(F.translate(theme, " /()", "__"), F.lit("_-_"), F.lit("_")))

@@ -1,0 +1,91 @@
+"""A name score that tolerates reordered, extra and partial words.
+
+It rests on longest common subsequences, which Spark has no expression for, so it runs in Python workers.
+Callers apply it to distinct spellings only.
+"""
+
+import string
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_ALPHABET = string.ascii_lowercase + string.digits + " "
+_TIE = 1e-9
+# Weights for comparing rearranged words, and for comparing with part of a name that is much or far longer.
+_REARRANGED, _PARTIAL, _FAR_PARTIAL = 0.95, 0.9, 0.6
+_MUCH_LONGER, _FAR_LONGER = 1.5, 8
+
+
+def _ratio(text: str, other: str) -> float:
+    """Twice the longest common subsequence over the summed lengths, by the bit-vector method of Hyyrö (2004)."""
+    if not text or not other:
+        return 0.0
+    places: dict[str, int] = {}
+    for place, letter in enumerate(text):
+        places[letter] = places.get(letter, 0) | 1 << place
+    unmatched = every = (1 << len(text)) - 1
+    for letter in other:
+        hits = unmatched & places.get(letter, 0)
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & every
+    return 200 * (len(text) - unmatched.bit_count()) / (len(text) + len(other))
+
+
+def _partial_ratio(short: str, long: str) -> float:
+    return max(_ratio(short, long[start : start + len(short)]) for start in range(len(long) - len(short) + 1))
+
+
+def weighted_score(key: str, other: str) -> float:
+    """The best weighted ratio of two match keys: as typed, with words sorted, by word sets or by substrings."""
+    short, long = sorted((key, other), key=len)
+    if not short:
+        return 0.0
+    words = short.split(), long.split()
+    in_order = [" ".join(sorted(side)) for side in words]
+    shared = sorted(set(words[0]) & set(words[1]))
+    if len(long) < _MUCH_LONGER * len(short):
+        extended = [" ".join(shared + sorted(set(side).difference(shared))) for side in words]
+        pairs = [in_order, extended, *([" ".join(shared), side] for side in extended)]
+        return max(_ratio(short, long), _REARRANGED * max(_ratio(*pair) for pair in pairs))
+    weight = _FAR_PARTIAL if len(long) > _FAR_LONGER * len(short) else _PARTIAL
+    by_words = 100 if shared else _partial_ratio(*in_order)
+    return max(_ratio(short, long), weight * _partial_ratio(short, long), _REARRANGED * weight * by_words)
+
+
+def _profile(key: str) -> list[int]:
+    """The key's length, its length without repeated words, and its letter counts."""
+    return [len(key), len(" ".join(set(key.split()))), *map(key.count, _ALPHABET)]
+
+
+def _best_candidate(key: str, candidates: tuple[str, ...], profiles: np.ndarray) -> tuple[int, float]:
+    """Score candidates from the most promising down, until shared letters prove that no other can win."""
+    own = np.array(_profile(key))
+    least = np.minimum(profiles, own)
+    letters = least[:, 2:].sum(axis=1)
+    ceilings = np.where(
+        np.maximum(profiles[:, 0], own[0]) < _MUCH_LONGER * least[:, 0],
+        200 * letters / np.maximum(letters + least[:, 1], 1),
+        100 * _PARTIAL * np.maximum(_REARRANGED, letters / np.maximum(least[:, 0], 1)),
+    )
+    scores: dict[int, float] = {}
+    best = 0.0
+    for place in np.argsort(-ceilings).tolist():
+        if ceilings[place] < best - _TIE:
+            break
+        scores[place] = weighted_score(key, candidates[place])
+        best = max(best, scores[place])
+    return min((place, score) for place, score in scores.items() if score >= best - _TIE)
+
+
+def best_weighted(key: Column, candidates: Column) -> Column:
+    """The ``place`` from 0 and ``score`` of the first of the best keys in the non-empty array ``candidates``."""
+
+    @F.pandas_udf("place int, score double")
+    def best_candidates(keys: pd.Series, arrays: pd.Series) -> pd.DataFrame:
+        profiles = lru_cache(maxsize=8)(lambda names: np.array([_profile(name) for name in names]))
+        found = [_best_candidate(text, names, profiles(names)) for text, names in zip(keys, map(tuple, arrays))]
+        return pd.DataFrame(found, columns=["place", "score"])
+
+    return best_candidates(key, candidates)

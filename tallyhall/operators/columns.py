@@ -1,0 +1,27 @@
+"""Finding the columns and rows of a hand-kept table that hold nothing."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def columns_with_prefix(frame: DataFrame, prefix: str) -> list[str]:
+    """The columns whose name starts with ``prefix``, in table order; case matters."""
+    return [name for name in frame.columns if name.startswith(prefix)]
+
+
+def column_usage(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: which ``columns`` are ``filled`` in any row, and how many rows are blank in all of them."""
+    blank = F.least(F.lit(True), *(F.col(name).isNull() for name in columns))
+    return frame.groupBy(*by).agg(
+        F.array_compact(F.array(*(F.when(F.count(name) > 0, name) for name in columns))).alias("filled"),
+        F.count_if(blank).alias("blank_rows"),
+        F.count_if(~blank).alias("kept_rows"),
+    )
+
+
+def drop_empty(frame: DataFrame) -> DataFrame:
+    """Remove the columns that are null in every row and the rows that are null in every column."""
+    filled = column_usage(frame, frame.columns).first()["filled"]
+    return frame.dropna(how="all").select(*filled)

@@ -1,0 +1,46 @@
+"""Distances on hex maps whose odd rows are shifted half a cell to the right."""
+
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_RESULT = pa.schema(
+    {"file_id": pa.int64(), "ward_code": pa.string(), "distance": pa.int32(), "nearest_ward": pa.string()}
+)
+
+
+def _neighbours(q: int, r: int) -> list[tuple[int, int]]:
+    left = q - 1 + r % 2
+    return [(q - 1, r), (q + 1, r), (left, r - 1), (left + 1, r - 1), (left, r + 1), (left + 1, r + 1)]
+
+
+def _walk_one_map(hexes: pa.Table) -> pa.Table:
+    rows = hexes.to_pylist()
+    waiting = defaultdict(list)
+    frontier = []
+    for row in rows:
+        if row["active"]:
+            row.update(distance=0, nearest_ward=row["ward_code"])
+            frontier.append(row)
+        else:
+            waiting[row["q"], row["r"]].append(row)
+    # Starting in code order keeps every ring in that order, so the first arrival is from the least code.
+    frontier.sort(key=lambda row: row["ward_code"])
+    for reached in frontier:
+        for cell in _neighbours(reached["q"], reached["r"]):
+            for row in waiting.pop(cell, ()):
+                row.update(distance=reached["distance"] + 1, nearest_ward=reached["nearest_ward"])
+                frontier.append(row)
+    return pa.Table.from_pylist(rows, _RESULT)
+
+
+def steps_to_active(hexes: DataFrame) -> DataFrame:
+    """For each hex, the ``distance`` over its own map to an ``active`` hex and the least such ``nearest_ward``.
+
+    Maps are independent and each came from one file, which a task has already held whole. So each map is searched
+    breadth first where it lies: one shuffle in all, where stepping by joins would need one for every ring.
+    """
+    maps = hexes.select("file_id", "ward_code", "q", "r", "active").groupBy("file_id")
+    return maps.applyInArrow(_walk_one_map, from_arrow_schema(_RESULT))

@@ -1,0 +1,17 @@
+"""A gate that stops a run before it publishes a table whose totals are off."""
+
+from pyspark.sql import Column, DataFrame
+
+from tallyhall.workspace import materialise_with
+
+
+class TotalsMismatchError(RuntimeError):
+    """Reshaping a table lost or gained something."""
+
+
+def reconciled(table: DataFrame, expected: Column, actual: Column) -> DataFrame:
+    """Compute ``table`` now and return it only if the two aggregates over it agree."""
+    stored, totals = materialise_with(table, expected=expected, actual=actual)
+    if totals["expected"] != totals["actual"]:
+        raise TotalsMismatchError(f"Expected a total of {totals['expected']} but the table holds {totals['actual']}.")
+    return stored

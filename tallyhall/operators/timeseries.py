@@ -1,0 +1,58 @@
+"""Regular series from dated rows.
+
+Rows are aggregated to one per series and calendar bucket before any window is applied. A window therefore
+holds at most 53 rows a year, however many input rows its series has.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions import ColumnOrName
+from tallyhall.functions.dates import week_ending
+
+
+def running_total(value: ColumnOrName, order: str, by: Sequence[str] = ()) -> Column:
+    """The sum of ``value`` from a series' first bucket through this one."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far)
+
+
+def with_running_totals(series: DataFrame, measures: Iterable[str], order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Put a ``cumulative_`` twin beside each of ``measures``."""
+    measures, columns = set(measures), []
+    for name in series.columns:
+        columns.append(F.col(name))
+        if name in measures:
+            columns.append(running_total(name, order, by).alias(f"cumulative_{name}"))
+    return series.select(*columns)
+
+
+def fill_gaps(series: DataFrame, bucket: str, step: Literal["week", "month"], by: Sequence[str] = ()) -> DataFrame:
+    """Add the missing buckets inside each series. They repeat the row before them, with ``reported`` false."""
+    following = F.lead(bucket).over(Window.partitionBy(*by).orderBy(bucket))
+    if step == "week":
+        span, moved = F.datediff(following, bucket) / 7, F.date_add(bucket, F.col("offset") * 7)
+    else:
+        span, moved = F.round(F.months_between(following, bucket)), F.add_months(bucket, "offset")
+    return (
+        series.withColumn("span", F.coalesce(span.cast("int"), F.lit(1)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .withColumns({bucket: moved, "reported": F.col("offset") == 0})
+        .drop("span", "offset")
+    )
+
+
+def resample_weekly(
+    frame: DataFrame, day: str, measures: Mapping[str, Column], by: Sequence[str] = (), last_day: str = "FRI"
+) -> DataFrame:
+    """Aggregate dated rows by ``week_ending``, with 0 for each empty week between a series' first and last."""
+    weeks = (
+        frame.where(F.col(day).isNotNull())
+        .groupBy(*by, week_ending(day, last_day).alias("week_ending"))
+        .agg(*(aggregate.alias(name) for name, aggregate in measures.items()))
+    )
+    amounts = [F.when(F.col("reported"), F.col(name)).otherwise(0).alias(name) for name in measures]
+    return fill_gaps(weeks, "week_ending", "week", by).select(*by, "week_ending", *amounts)

@@ -1,0 +1 @@
+"""Grant schemes, from their hand-kept workbooks."""

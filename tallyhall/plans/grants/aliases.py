@@ -1,0 +1,44 @@
+"""The spellings that a metric label has drifted into, as a starting point for scorecard aliases."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.text import match_key
+from tallyhall.operators.components import connected_components
+from tallyhall.operators.similarity_join import pairs_by_edits
+from tallyhall.plans.grants.sheets import run_clean_metric_sheets
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.workspace import materialise
+
+
+def _node(key: str) -> Column:
+    """A match key within its theme. No key holds a bar, so no two nodes can be confused."""
+    return F.concat(key, F.lit("|"), "theme")
+
+
+def metric_alias_groups(metrics: DataFrame, grants: GrantSettings = GRANTS, min_score: float = 90) -> DataFrame:
+    """Group each theme's labels by chains of small edits, and name each group after its most used label."""
+    labels = materialise(
+        metrics.where(~F.col("theme").isin(*grants.ward_themes))
+        .groupBy("theme", "metric")
+        .agg(F.count("*").alias("row_count"), match_key("metric").alias("key"))
+    )
+    keys = labels.select("theme", "key").distinct()
+    links = pairs_by_edits(keys.toDF("theme", "probe"), keys.toDF("theme", "target"), min_score, by=["theme"])
+    edges = links.where(F.col("probe") < F.col("target")).select(_node("probe").alias("one"), _node("target").alias("other"))
+    # A label with no letters or digits resembles nothing, and is told apart by its own text.
+    alone = F.when(F.col("key") == "", F.col("metric"))
+    members = (
+        labels.withColumn("node", _node("key"))
+        .join(connected_components(edges), "node", "left")
+        .withColumn("group", F.coalesce(alone, "component", "node"))
+    )
+    groups = members.groupBy("theme", "group").agg(
+        F.min(F.struct(-F.col("row_count"), "metric")).metric.alias("canonical"), F.count("*").alias("group_size")
+    )
+    return members.join(groups, ["theme", "group"]).select("theme", "metric", "row_count", "canonical", "group_size")
+
+
+def run_metric_alias_groups(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Group the spellings of metric labels and propose one for each group."""
+    return metric_alias_groups(run_clean_metric_sheets(spark, data_dir, grants), grants)

@@ -1,0 +1,69 @@
+"""Grant figures by official ward, from sheets that spell ward names their own way."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import round_to_int
+from tallyhall.functions.text import match_key
+from tallyhall.operators.name_matching import official_wards
+from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
+from tallyhall.plans.grants.themes import TABLE, publish_by_theme
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+
+def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings, pick: str = "metric") -> DataFrame:
+    """Each ward row beside every ward it could be, with ``ward_code`` set where the ward picks it.
+
+    Within a table, a ward picks the rows that agree in ``pick`` with its best-scoring, earliest row.
+    Each distinct label is scored once, however many sheets use it.
+    """
+    rows = metrics.where(F.col("theme").isin(*grants.ward_themes))
+    labels = rows.select("metric").distinct().withColumn("key", match_key("metric"))
+    candidates = official_wards(wards).close_to(labels, grants.min_ward_score).select("metric", "code", "score")
+    best = F.first(pick).over(Window.partitionBy(*TABLE, "code").orderBy(F.desc("score"), "row_no"))
+    return (
+        rows.join(candidates, "metric", "left")
+        .repartition(*TABLE)
+        .withColumn("ward_code", F.when(F.col(pick) == best, F.col("code")))
+    )
+
+
+def area_metrics(
+    metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS, one_row_per_ward: bool = False
+) -> DataFrame:
+    """The ward themes keyed by official code. A label pasted twice gives two rows, unless ``one_row_per_ward``."""
+    picks = _ward_picks(metrics, wards, grants, "row_no" if one_row_per_ward else "metric")
+    return picks.where(F.isnotnull("ward_code")).select(
+        *SHEET, "row_no", "ward_code", "theme", F.col("metric").alias("ward_name"), round_to_int("total").alias("value")
+    )
+
+
+def ward_match_review(metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The ward rows whose figure ``area_metrics`` loses or counts for several wards."""
+    ward_count = F.count("ward_code")
+    return (
+        _ward_picks(metrics, wards, grants)
+        .groupBy(*SHEET, "row_no", "theme", "metric", "total")
+        .agg(
+            ward_count.alias("ward_count"),
+            F.when(ward_count == 0, "lost").otherwise("shared").alias("problem"),
+            F.when(ward_count > 0, F.array_join(F.sort_array(F.collect_list("ward_code")), ",")).alias("ward_codes"),
+        )
+        .where(F.col("ward_count") != 1)
+    )
+
+
+def run_area_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish the ward themes of every sheet, keyed by official ward code."""
+    report = area_metrics(run_clean_metric_sheets(spark, data_dir, grants), read_table(spark, data_dir, "wards"), grants)
+    return publish_by_theme(report, f"{output_folder(spark, output_dir)}/area_metrics")
+
+
+def run_ward_match_review(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """List the ward rows that match no ward or several."""
+    metrics = run_clean_metric_sheets(spark, data_dir, grants)
+    return ward_match_review(metrics, read_table(spark, data_dir, "wards"), grants)

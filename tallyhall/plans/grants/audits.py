@@ -1,0 +1,89 @@
+"""Checks that tell a workbook's owner what cleaning and publishing would silently lose."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import cell_number
+from tallyhall.functions.sums import exact_difference, exact_sum, total
+from tallyhall.operators.reshape import unfold
+from tallyhall.plans.grants.sheets import SHEET, period_columns, run_clean_metric_sheets, scheme_rows
+from tallyhall.plans.grants.themes import TABLE, metric_value, ordinary_rows
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.published import publish_parquet
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+
+def faulty_cells(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The cells of scheme sheets that hold junk or a negative number, and the labels missing beside a number."""
+    numbers = {name: F.col(f"{name}_number") for name in period_columns(rows)}
+    has_number = F.coalesce(*numbers.values()).isNotNull()
+
+    def period_problem(name: str) -> Column:
+        junk = numbers[name].isNull() & (F.trim(name, F.lit(" \t")) != "")
+        return F.when(junk, "not_number").when(numbers[name] < 0, "negative")
+
+    problems = {name: F.when(F.isnull(name) & has_number, "no_label") for name in ("theme", "metric")}
+    problems |= {name: period_problem(name) for name in numbers}
+    cells = unfold(
+        {"column_name": F.lit(name), "problem": problem, "raw_value": F.col(name)} for name, problem in problems.items()
+    )
+    return (
+        scheme_rows(rows, grants)
+        .withColumns({f"{name}_number": cell_number(name) for name in numbers})
+        .select("workbook_id", "sheet", "row_no", cells)
+        .where(F.isnotnull("problem"))
+    )
+
+
+def subtotal_audit(metrics: DataFrame) -> DataFrame:
+    """For each theme with a hand-typed Total row: the last such figure beside what its other rows add up to."""
+    subtotal = F.col("is_subtotal")
+    return (
+        metrics.withColumn("is_subtotal", F.col("metric").rlike(r"(?i)\A *+total\z"))
+        .groupBy(*TABLE)
+        .agg(
+            F.count_if(~subtotal).alias("metric_rows"),
+            F.max_by("total", F.when(subtotal, F.col("row_no"))).alias("stated"),
+            exact_sum(F.when(~subtotal, F.col("total"))).alias("computed"),
+        )
+        .where(F.isnotnull("stated"))
+        .withColumn("difference", exact_difference("stated", "computed"))
+        .withColumn("ok", F.col("difference") == 0)
+    )
+
+
+def reconcile_totals(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Per sheet, whether its theme tables differ from its cleaned rows by more than rounding can explain."""
+    return (
+        ordinary_rows(metrics, grants)
+        .groupBy(*TABLE, "metric")
+        .agg(F.count("*").alias("rows"), F.sum("total").alias("typed"), metric_value().alias("value"))
+        .groupBy(*SHEET)
+        .agg(
+            F.sum("rows").alias("source_rows"),
+            F.count("*").alias("published_cells"),
+            exact_sum("typed").alias("expected"),
+            total("value").alias("actual"),
+        )
+        .withColumn("difference", exact_difference("actual", "expected"))
+        .withColumn("ok", F.abs("difference") <= 0.5 * F.col("published_cells"))
+    )
+
+
+def run_grant_cell_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Write every faulty workbook cell to a quarantine table."""
+    cells = faulty_cells(read_table(spark, data_dir, "grant_rows"), grants)
+    return publish_parquet(cells, f"{output_folder(spark, output_dir)}/quarantine/grant_cells")
+
+
+def run_subtotal_audit(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Check hand-typed Total rows against the metrics they should add up."""
+    return subtotal_audit(run_clean_metric_sheets(spark, data_dir, grants))
+
+
+def run_reconcile_totals(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Check each sheet's theme tables against its cleaned rows."""
+    return reconcile_totals(run_clean_metric_sheets(spark, data_dir, grants), grants)

@@ -1,0 +1,117 @@
+"""Who applied beside who was funded."""
+
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import round_to_int
+from tallyhall.functions.sums import truncated_sum
+from tallyhall.functions.text import recode
+from tallyhall.functions.themes import base_theme, theme_stage
+from tallyhall.operators.reshape import pivoted
+from tallyhall.plans.grants.revisions import current_workbook_rows
+from tallyhall.plans.grants.sheets import SHEET, clean_metric_sheets, run_clean_metric_sheets
+from tallyhall.plans.grants.themes import publish_by_theme
+from tallyhall.settings import GRANTS, STAGES, GrantSettings
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise, output_folder
+
+POOL = ("workbook_id", "strand")
+
+
+def stage_counts(metrics: DataFrame, by: tuple[str, ...], grants: GrantSettings = GRANTS) -> DataFrame:
+    """``applied`` and ``funded`` counts per diversity theme and metric, pooled within ``by``. A missing side is 0."""
+    bases = {f"{theme} - {stage}": theme for theme in grants.diversity_themes for stage in STAGES}
+    return (
+        metrics.where(F.col("theme").isin(list(bases)))
+        .withColumns({"stage": theme_stage("theme"), "theme": recode("theme", bases)})
+        .groupBy(*by, "theme", "metric")
+        .agg(*pivoted("stage", "total", {stage.lower(): stage for stage in STAGES}, truncated_sum))
+    )
+
+
+def applied_vs_funded(
+    metrics: DataFrame,
+    grants: GrantSettings = GRANTS,
+    keep: Literal["both", "either", "all"] = "both",
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """Diversity counts pooled by strand, so that no single scheme's applicants can be told apart.
+
+    ``keep`` says which of a row's counts must be non-zero. ``labels``, a table of ``theme`` and ``metric``,
+    limits the result to a fixed list.
+    """
+    applied, funded = F.col("applied") != 0, F.col("funded") != 0
+    kept = {"both": applied & funded, "either": applied | funded, "all": F.lit(True)}[keep]
+    counts = stage_counts(metrics, POOL, grants).where(kept)
+    return counts if labels is None else counts.join(labels, ["theme", "metric"], "left_semi").select(*counts.columns)
+
+
+def stage_pairs(metrics: DataFrame) -> DataFrame:
+    """Within each sheet, every applied row beside every funded row of the same label. Unpaired rows give nothing."""
+    applied, funded = (
+        metrics.where(F.col("theme").endswith(f"- {stage}")).select(
+            *SHEET,
+            base_theme("theme").alias("theme"),
+            "metric",
+            F.col("row_no").alias(f"{stage.lower()}_row"),
+            round_to_int("total").alias(stage.lower()),
+        )
+        for stage in STAGES
+    )
+    pairs = applied.join(funded, [*SHEET, "theme", "metric"])
+    return pairs.select(*SHEET, "applied_row", "funded_row", "theme", "metric", "applied", "funded")
+
+
+def _rate(funded: Column, applied: Column) -> Column:
+    return F.when(applied > 0, F.try_divide(funded, applied))
+
+
+def success_rates(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Each group's funding rate beside its theme's, over all workbooks. A ``parity`` under 1 means it fared worse."""
+    groups = materialise(stage_counts(metrics, ("strand",), grants))
+    themes = groups.groupBy("strand", "theme").agg(_rate(F.sum("funded"), F.sum("applied")).alias("theme_rate"))
+    return (
+        groups.withColumn("success_rate", _rate(F.col("funded"), F.col("applied")))
+        .join(themes, ["strand", "theme"])
+        .withColumn("parity", F.try_divide("success_rate", "theme_rate"))
+    )
+
+
+def safe_release(counts: DataFrame, threshold: int = 5) -> DataFrame:
+    """Hide the rows of ``applied_vs_funded`` with a count under ``threshold``.
+
+    A lone hidden row could be worked out from its table's total, so the next smallest row is hidden with it.
+    A table is pooled from the sheets of one workbook, which bounds the window.
+    """
+    small = F.least("applied", "funded") < threshold
+    table = Window.partitionBy(*POOL, "theme").orderBy(small, "applied", "metric")
+    lone_small = F.count_if(small).over(table.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) == 1
+    status = F.when(small, "small").when(lone_small & (F.row_number().over(table) == 1), "paired").otherwise("shown")
+    shown = [F.when(F.col("status") == "shown", F.col(name)).alias(name) for name in ("applied", "funded")]
+    return counts.withColumn("status", status).select(*POOL, "theme", "metric", "status", *shown)
+
+
+def run_applied_vs_funded(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish applied and funded counts of the diversity themes, by strand."""
+    report = applied_vs_funded(run_clean_metric_sheets(spark, data_dir, grants), grants)
+    return publish_by_theme(report, f"{output_folder(spark, output_dir)}/applied_vs_funded", "strand")
+
+
+def run_paired_inner_join(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Pair the applied and funded rows of every staged theme, sheet by sheet."""
+    return stage_pairs(run_clean_metric_sheets(spark, data_dir, grants))
+
+
+def run_diversity_success_rates(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Compare the funding rates of applicant groups, from each return's current workbook."""
+    rows = current_workbook_rows(read_table(spark, data_dir, "grant_rows"))
+    return success_rates(clean_metric_sheets(rows, grants), grants)
+
+
+def run_diversity_safe_release(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Give the diversity tables with small counts hidden."""
+    return safe_release(applied_vs_funded(run_clean_metric_sheets(spark, data_dir, grants), grants))

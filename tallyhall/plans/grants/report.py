@@ -1,0 +1,92 @@
+"""The whole grant and diversity reports, from workbook files to published tables.
+
+Workbooks are read once per run. Every table is replaced whole, so running again after a stop is all the
+recovery there is.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.themes import theme_slug
+from tallyhall.operators.reshape import align
+from tallyhall.plans.grants.areas import area_metrics
+from tallyhall.plans.grants.diversity import applied_vs_funded
+from tallyhall.plans.grants.sheets import clean_metric_sheets
+from tallyhall.plans.grants.strands import publish_strand_summaries, strand_summary
+from tallyhall.plans.grants.themes import publish_by_theme, theme_tables
+from tallyhall.plans.inbox.workbooks import take_in_workbooks
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sources.tables import read_table_at, table_path
+from tallyhall.sources.workbooks import sheet_rows
+from tallyhall.workspace import concurrently, materialise, output_folder
+
+
+def _read_metrics(spark: SparkSession, workbooks_path: str, output: str, grants: GrantSettings) -> DataFrame:
+    scan = take_in_workbooks(read_table_at(spark, workbooks_path, "source_files"), output, grants)
+    return clean_metric_sheets(sheet_rows(scan), grants)
+
+
+def _tally(table: DataFrame, report: str, value: Column, counted: bool = True) -> DataFrame:
+    return table.select(
+        F.col("workbook_id").alias("file_id"),
+        F.lit(report).alias("report"),
+        F.lit(int(counted)).alias("row_count"),
+        value.cast("double").alias("value_sum"),
+    )
+
+
+def publish_grant_report(
+    spark: SparkSession, workbooks_path: str, wards_path: str, output: str, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish theme tables, ward tables and strand summaries, and return each file's rows and sum in each of them.
+
+    ``workbooks_path`` is a folder of XLSX files or the inbox table.
+    """
+    metrics = materialise(_read_metrics(spark, workbooks_path, output, grants))
+    wards = read_table_at(spark, wards_path, "wards")
+    themes, areas, strands = concurrently(
+        spark,
+        lambda: publish_by_theme(theme_tables(metrics, grants), f"{output}/theme_tables"),
+        lambda: publish_by_theme(area_metrics(metrics, wards, grants), f"{output}/area_metrics"),
+        lambda: publish_strand_summaries(materialise(strand_summary(metrics, grants)), output, grants),
+    )
+    tallies = [_tally(themes, "theme_tables", F.col("value")), _tally(areas, "area_metrics", F.col("value"))]
+    # The strands' summaries have the same rows, so only the first one's are counted.
+    for place, (strand, summary) in enumerate(strands.items()):
+        tallies.append(_tally(summary, "strand_summary", F.col(f"total_{strand}"), counted=place == 0))
+    return align(tallies, ["file_id", "report"])
+
+
+def publish_diversity_report(
+    spark: SparkSession, workbooks_path: str, output: str, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish applied and funded counts per strand and theme, and return them as published. No table names a scheme.
+
+    ``workbooks_path`` is a folder of XLSX files or the inbox table.
+    """
+    report = applied_vs_funded(_read_metrics(spark, workbooks_path, output, grants), grants).select(
+        F.col("workbook_id").alias("file_id"),
+        "strand",
+        "theme",
+        "metric",
+        theme_slug("theme").alias("theme_slug"),
+        "applied",
+        "funded",
+    )
+    return publish_by_theme(report, f"{output}/diversity", "strand")
+
+
+def run_grant_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish the whole grant report from the workbooks in the inbox."""
+    workbooks, wards = (table_path(spark, data_dir, name) for name in ("source_files", "wards"))
+    return publish_grant_report(spark, workbooks, wards, output_folder(spark, output_dir), grants)
+
+
+def run_diversity_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish the whole diversity report from the workbooks in the inbox."""
+    workbooks = table_path(spark, data_dir, "source_files")
+    return publish_diversity_report(spark, workbooks, output_folder(spark, output_dir), grants)

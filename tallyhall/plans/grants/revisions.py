@@ -1,0 +1,163 @@
+"""Yearly returns that are saved again and again: which workbook is current, and what each revision changed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import cell_number, row_total
+from tallyhall.functions.sums import exact_sum
+from tallyhall.operators.ranking import latest_rows
+from tallyhall.operators.reshape import append, unfold
+from tallyhall.plans.grants.sheets import clean_metric_sheets, labelled_rows, period_columns
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.stored import PartitionedTable
+from tallyhall.sources.deliveries import deliveries
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise_with, output_folder
+
+VERSION = ["return_id", "workbook_id"]
+FUNDING_THEME = "INVESTMENT"
+FUNDING_METRICS = ("Council money", "Other money")
+_RECENCY = ("saved_at", "workbook_id")
+_STORED = """
+    return_id bigint, scheme string, row_no bigint, workbook_id bigint, programme_id bigint,
+    strand string, theme string, metric string, total double, saved_at timestamp_ntz, bucket bigint"""
+
+
+def workbook_versions(rows: DataFrame) -> DataFrame:
+    """One row per workbook of each return, with when it was last saved."""
+    return rows.groupBy(*VERSION).agg(F.max("saved_at").alias("saved_at"))
+
+
+def current_workbooks(rows: DataFrame) -> DataFrame:
+    """Each return's most recently saved workbook; of simultaneous saves, the one with the greater id."""
+    return latest_rows(workbook_versions(rows), ["return_id"], _RECENCY)
+
+
+def current_workbook_rows(rows: DataFrame) -> DataFrame:
+    return rows.join(current_workbooks(rows), VERSION, "left_semi")
+
+
+def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The figures that a workbook reported and that the return's next workbook restated or removed.
+
+    Each row is filed under the revisions it takes part in, as the old or the new side, so one aggregation
+    compares them and returns that were never revised drop out before the shuffle.
+    """
+    previous = F.lag("workbook_id").over(Window.partitionBy("return_id").orderBy(*_RECENCY))
+    sides = (
+        workbook_versions(rows)
+        .select("return_id", previous.alias("earlier"), F.col("workbook_id").alias("later"))
+        .where(F.isnotnull("earlier"))
+        .withColumn("workbook_id", F.explode(F.array("earlier", "later")))
+    )
+    periods = period_columns(rows)
+    numbers = labelled_rows(rows, grants).withColumns({name: cell_number(name) for name in periods})
+
+    def figure(period: str, side: str):
+        number = F.when(F.col("workbook_id") == F.col(side), F.col(period))
+        return F.when(F.count(number) > 0, exact_sum(number))
+
+    figures = unfold(
+        {"period": F.lit(number), "old_value": figure(name, "earlier"), "new_value": figure(name, "later")}
+        for number, name in enumerate(periods, start=1)
+    )
+    return (
+        numbers.join(sides, VERSION)
+        .groupBy("return_id", "later", "earlier", "scheme", "theme", "metric")
+        .agg(figures)
+        .where(F.isnotnull("old_value") & ~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select(
+            "return_id",
+            F.col("later").alias("workbook_id"),
+            "scheme",
+            "theme",
+            "metric",
+            "period",
+            F.col("earlier").alias("previous_workbook_id"),
+            "old_value",
+            "new_value",
+            F.when(F.isnull("new_value"), "removed").otherwise("restated").alias("change"),
+        )
+    )
+
+
+def quarterly_accrual(
+    rows: DataFrame, grants: GrantSettings = GRANTS, theme: str = FUNDING_THEME, metrics: Sequence[str] = FUNDING_METRICS
+) -> DataFrame:
+    """Funding per programme, strand and period with its running total, from current workbooks only."""
+    periods = period_columns(rows)
+    amounts = [exact_sum(name) for name in periods]
+    quarters = unfold(
+        {
+            "period": F.lit(number),
+            "reported_cells": F.count(name),
+            "funding": amounts[number - 1],
+            "cumulative_funding": row_total(amounts[:number]),
+        }
+        for number, name in enumerate(periods, start=1)
+    )
+    return (
+        labelled_rows(current_workbook_rows(rows), grants)
+        .where((F.col("theme") == theme) & F.col("metric").isin(*metrics))
+        .withColumns({name: cell_number(name) for name in periods})
+        .groupBy("programme_id", "strand")
+        .agg(quarters)
+    )
+
+
+class CurrentMetrics:
+    """The cleaned rows of each return's current workbook, stored in ``buckets`` folders by return.
+
+    Each return also has a marker row with no scheme that records when its workbook was saved. It is what turns an
+    older workbook away, even if the current one has no usable rows. A table's bucket count must never change.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, grants: GrantSettings = GRANTS):
+        self.table = PartitionedTable(spark, path, _STORED, "bucket")
+        self.bucket = F.pmod(F.xxhash64("return_id"), F.lit(buckets))
+        self.grants = grants
+
+    def merge(self, workbooks: DataFrame) -> None:
+        """Take in whole workbooks, rewriting only the buckets in which one is newer. Safe to repeat, in any order."""
+        held = self.table.read().where(F.isnull("scheme")).select("return_id", F.struct(*_RECENCY).alias("held"))
+        markers, found = materialise_with(
+            current_workbooks(workbooks)
+            .join(held, "return_id", "left")
+            .where(F.isnull("held") | (F.struct(*_RECENCY) > F.col("held")))
+            .drop("held"),
+            buckets=F.collect_set(self.bucket.cast("string")),
+        )
+        newer = workbooks.join(markers, VERSION, "left_semi")
+        rows = append(
+            [
+                self.table.read(found["buckets"]).join(markers, "return_id", "left_anti"),
+                clean_metric_sheets(newer, self.grants, keep=["return_id", "programme_id"]),
+                markers,
+            ]
+        )
+        self.table.replace(found["buckets"], rows.withColumn("bucket", self.bucket))
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.isnotnull("scheme")).drop("saved_at", "bucket")
+
+
+def run_grant_quarterly_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Merge the workbooks into the table of current metrics in ``batches`` deliveries, and return the table."""
+    metrics = CurrentMetrics(spark, f"{output_folder(spark, output_dir)}/current_metrics", grants=grants)
+    for delivery in deliveries(read_table(spark, data_dir, "grant_rows"), "workbook_id", batches):
+        metrics.merge(delivery)
+    return metrics.read()
+
+
+def run_grant_revision_diff(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """List reported figures that a later workbook changed or removed."""
+    return revision_diff(read_table(spark, data_dir, "grant_rows"), grants)
+
+
+def run_grant_quarterly_accrual(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Show how each programme's funding accrues through the year."""
+    return quarterly_accrual(read_table(spark, data_dir, "grant_rows"), grants)

@@ -1,0 +1,168 @@
+"""Headline figures looked up in, or added up from, the cells of the theme tables.
+
+Which cells to use is input data: a short list of records, from code or from a settings file.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import add
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import row_total
+from tallyhall.operators.reshape import align, melt, unfold
+from tallyhall.plans.grants.areas import area_metrics
+from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
+from tallyhall.plans.grants.themes import metric_value, ordinary_rows
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sources.tables import read_table
+
+
+class Cell(NamedTuple):
+    """A cell of a sheet's theme tables."""
+
+    theme: str
+    metric: str
+
+
+class Term(NamedTuple):
+    """One metric that a figure adds, with the other spellings that schemes have used for it."""
+
+    kpi: str
+    theme: str
+    metric: str
+    aliases: tuple[str, ...] = ()
+
+    @property
+    def cells(self) -> list[Cell]:
+        return [Cell(self.theme, spelling) for spelling in dict.fromkeys([self.metric, *self.aliases])]
+
+
+DEFINITIONS = (
+    Term("advice_sessions", "ADVICE", "Sessions offered"),
+    Term("applications", "BIDS", "Eligible bids"),
+    Term("funded", "DECISIONS", "Groups funded"),
+    Term("funded", "DECISIONS", "Individuals funded"),
+    Term("awarded", "DECISIONS", "Group awards (£)", ("Group awards(£)", "Group awards")),
+    Term("awarded", "DECISIONS", "Individual awards (£)", ("Individual awards(£)", "Individual awards")),
+    Term("funding", "INVESTMENT", "Council money"),
+    Term("funding", "INVESTMENT", "Other money"),
+    Term("workforce", "WORKFORCE", "Artists"),
+    Term("workforce", "WORKFORCE", "Helpers"),
+    Term("audience", "AUDIENCE", "Spectators"),
+    Term("audience", "AUDIENCE", "Learners"),
+    Term("audience", "AUDIENCE", "Remote viewers"),
+)
+STRAND_DEFINITIONS = tuple(term for term in DEFINITIONS if term.kpi != "awarded")
+REQUESTS = (
+    Cell("BIDS", "Sum requested (£)"),
+    Cell("BIDS", "Bids by individuals"),
+    Cell("DECISIONS", "Group awards (£)"),
+    Cell("WORKFORCE", "Total"),
+    Cell("WEB/PORTAL USE", "Forms sent"),
+    Cell("AUDIENCE", "Listeners"),
+)
+
+
+def cells_of(definitions: Iterable[Term]) -> list[Cell]:
+    return [cell for term in definitions for cell in term.cells]
+
+
+def _may_be_wanted(cells: Sequence[Cell]) -> Column:
+    return F.col("theme").isin([cell.theme for cell in cells]) & F.col("metric").isin([cell.metric for cell in cells])
+
+
+def gather_cells(cells: Sequence[Cell]) -> Column:
+    """Aggregate a sheet's ``value`` rows into a map named ``cells``, whose size depends only on the request."""
+    entry = F.struct(F.struct("theme", "metric"), "value")
+    return F.map_from_entries(F.collect_list(F.when(_may_be_wanted(cells), entry))).alias("cells")
+
+
+def _value_of(cell: Cell) -> Column:
+    return F.try_element_at("cells", F.struct(F.lit(cell.theme).alias("theme"), F.lit(cell.metric).alias("metric")))
+
+
+def kpi_values(definitions: Iterable[Term]) -> dict[str, Column]:
+    """Each figure from gathered ``cells``. It is null if any of its metrics is absent in every spelling."""
+    terms: dict[str, list[Column]] = {}
+    for term in definitions:
+        spellings = [_value_of(cell) for cell in term.cells]
+        terms.setdefault(term.kpi, []).append(F.when(F.coalesce(*spellings).isNotNull(), row_total(spellings)))
+    return {kpi: reduce(add, values) for kpi, values in terms.items()}
+
+
+def _sheet_cells(metrics: DataFrame, cells: Sequence[Cell], grants: GrantSettings) -> DataFrame:
+    """One row per sheet with the wanted ``cells`` and ``themes`` it has. Special themes cannot be looked up.
+
+    Other labels are blanked rather than filtered out: they shrink to one row before the shuffle, and a sheet that
+    has none of the cells is not lost.
+    """
+    themes = sorted({cell.theme for cell in cells}.difference(grants.special_themes))
+    return (
+        metrics.withColumn("theme", F.when(F.col("theme").isin(themes), F.col("theme")))
+        .withColumn("metric", F.when(_may_be_wanted(cells), F.col("metric")))
+        .groupBy(*SHEET, "strand", "theme", "metric")
+        .agg(metric_value().alias("value"))
+        .groupBy(*SHEET, "strand")
+        .agg(gather_cells(cells), F.collect_set("theme").alias("themes"))
+    )
+
+
+def scheme_scorecard(
+    metrics: DataFrame, definitions: Sequence[Term] = DEFINITIONS, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Every defined figure for every sheet. One that lacks a metric is flagged ``missing`` and not understated."""
+    sheets = _sheet_cells(metrics, cells_of(definitions), grants)
+    return melt(sheets, SHEET, kpi_values(definitions), "kpi").withColumn("missing", F.isnull("value"))
+
+
+def strand_scorecard(
+    metrics: DataFrame, wards: DataFrame, definitions: Sequence[Term] = STRAND_DEFINITIONS, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """The schemes' figures added up by strand, with the activities that could be placed in a ward."""
+    keys = ["workbook_id", "strand"]
+    kpis = kpi_values(definitions)
+    figures = _sheet_cells(metrics, cells_of(definitions), grants).withColumns(kpis).select(*keys, *kpis)
+    strand_of = F.create_map(*(F.lit(text) for scheme in grants.schemes for text in (scheme.key, scheme.strand)))
+    activities = area_metrics(metrics.where(F.col("theme") == grants.activity_theme), wards, grants).select(
+        "workbook_id", strand_of[F.col("scheme")].alias("strand"), F.col("value").alias("ward_activities")
+    )
+    return melt(align([figures, activities], keys), keys, {kpi: kpi for kpi in [*kpis, "ward_activities"]}, "kpi")
+
+
+def kpi_lookup(metrics: DataFrame, requests: Sequence[Cell] = REQUESTS, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Every requested cell for every sheet that has theme tables, with a ``status`` that says why a lookup missed."""
+    answers = unfold(
+        {"theme": F.lit(cell.theme), "metric": F.lit(cell.metric), "value": _value_of(cell)} for cell in dict.fromkeys(requests)
+    )
+    status = F.when(F.isnotnull("value"), "found").when(F.array_contains("themes", F.col("theme")), "no_metric")
+    return (
+        _sheet_cells(ordinary_rows(metrics, grants), requests, grants)
+        .select(*SHEET, "themes", answers)
+        .withColumn("status", status.otherwise("no_theme"))
+        .drop("themes")
+    )
+
+
+def run_scheme_scorecard(
+    spark: SparkSession, data_dir: str, definitions: Sequence[Term] = DEFINITIONS, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Compute the headline figures of every scheme."""
+    return scheme_scorecard(run_clean_metric_sheets(spark, data_dir, grants), definitions, grants)
+
+
+def run_strand_scorecard(
+    spark: SparkSession, data_dir: str, definitions: Sequence[Term] = STRAND_DEFINITIONS, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Compute the headline figures of every strand."""
+    metrics = run_clean_metric_sheets(spark, data_dir, grants)
+    return strand_scorecard(metrics, read_table(spark, data_dir, "wards"), definitions, grants)
+
+
+def run_kpi_lookup(
+    spark: SparkSession, data_dir: str, requests: Sequence[Cell] = REQUESTS, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Look up a list of cells in every scheme's tables and flag the misses."""
+    return kpi_lookup(run_clean_metric_sheets(spark, data_dir, grants), requests, grants)

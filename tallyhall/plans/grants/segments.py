@@ -1,0 +1,46 @@
+"""Groups of schemes that attract a similar mix of art forms, so that like can be compared with like."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import row_total
+from tallyhall.functions.sums import exact_sum
+from tallyhall.operators.reshape import pivoted
+from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
+from tallyhall.plans.grants.themes import ART_FORMS
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.workspace import materialise_with
+
+
+def art_form_mixes(metrics: DataFrame) -> DataFrame:
+    """Per sheet with any ``applications``, the share of each art form. A negative count is taken as 0."""
+    counts = pivoted("metric", "total", ART_FORMS, lambda value: F.greatest(exact_sum(value), F.lit(0.0)))
+    return (
+        metrics.where(F.col("theme") == "ART FORM - APPLIED")
+        .groupBy(*SHEET)
+        .agg(*counts)
+        .withColumn("applications", row_total(ART_FORMS))
+        .where(F.col("applications") > 0)
+        .withColumns({form: F.try_divide(form, "applications") for form in ART_FORMS})
+    )
+
+
+def art_form_segments(metrics: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
+    """Each sheet's k-means ``segment`` and its ``distance`` from that segment's mean mix."""
+    mixes, found = materialise_with(art_form_mixes(metrics), sheets=F.count("*"))
+    if found["sheets"]:
+        features = mixes.withColumn("features", array_to_vector(F.array(*ART_FORMS)))
+        placed = KMeans(k=segments, seed=seed, predictionCol="segment").fit(features).transform(features)
+    else:
+        placed = mixes.withColumn("segment", F.lit(0))
+    # One row per segment. The model's own centres lag a step behind its last assignment.
+    centres = placed.groupBy("segment").agg(*(F.avg(form).alias(f"mean_{form}") for form in ART_FORMS))
+    distance = F.sqrt(row_total((F.col(form) - F.col(f"mean_{form}")) ** 2 for form in ART_FORMS))
+    return placed.join(F.broadcast(centres), "segment").select(*SHEET, "applications", "segment", distance.alias("distance"))
+
+
+def run_scheme_art_form_segments(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Segment the schemes by the art forms that people apply for."""
+    return art_form_segments(run_clean_metric_sheets(spark, data_dir, grants))

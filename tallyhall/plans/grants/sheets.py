@@ -1,0 +1,91 @@
+"""Cleaning of grant sheets, on which every other grant report builds.
+
+A sheet row has a ``workbook_id``, ``sheet``, ``row_no``, ``theme`` and ``metric``, and its period cells as text:
+either in columns named ``period_...`` or in one array named ``periods``. Cleaning needs no shuffle.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import cell_number, row_total
+from tallyhall.functions.text import recode, strip_right
+from tallyhall.functions.themes import clean_theme
+from tallyhall.operators.columns import column_usage, columns_with_prefix
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.published import publish_parquet
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+PERIOD_PREFIX = "period_"
+SHEET = ("workbook_id", "scheme")
+
+
+def period_columns(rows: DataFrame) -> list[str]:
+    return columns_with_prefix(rows, PERIOD_PREFIX)
+
+
+def scheme_rows(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The rows of scheme sheets, with their ``scheme`` and ``strand``. Stray sheets are left out."""
+    return rows.where(F.col("sheet").isin(grants.sheets)).withColumns(
+        {
+            "scheme": recode("sheet", {scheme.sheet: scheme.key for scheme in grants.schemes}),
+            "strand": recode("sheet", {scheme.sheet: scheme.strand for scheme in grants.schemes}),
+        }
+    )
+
+
+def labelled_rows(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The scheme rows that have both labels, with the labels tidied and the period cells still as typed."""
+    labelled = scheme_rows(rows, grants).where(F.isnotnull("theme") & F.isnotnull("metric"))
+    return labelled.withColumns({"theme": clean_theme("theme"), "metric": strip_right("metric")})
+
+
+def _period_total(rows: DataFrame) -> Column:
+    if "periods" in rows.columns:
+        return F.aggregate("periods", F.lit(0.0), lambda so_far, cell: row_total([so_far, cell_number(cell)]))
+    return row_total(map(cell_number, period_columns(rows))).cast("double")
+
+
+def clean_metric_sheets(rows: DataFrame, grants: GrantSettings = GRANTS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per labelled sheet row, with the ``total`` of those period cells that hold a number."""
+    return labelled_rows(rows, grants).select(
+        *keep, *SHEET, "row_no", "strand", "theme", "metric", _period_total(rows).alias("total")
+    )
+
+
+def sheet_usage(rows: DataFrame) -> DataFrame:
+    """Per sheet of any name: the columns that hold anything, and how many rows are blank."""
+    usage = column_usage(rows, ["theme", "metric", *period_columns(rows), "notes"], by=["workbook_id", "sheet"])
+    return usage.select(
+        "workbook_id",
+        "sheet",
+        F.array_join("filled", ",").alias("kept_columns"),
+        F.size(F.filter("filled", lambda name: name.startswith(PERIOD_PREFIX))).cast("bigint").alias("period_columns"),
+        "blank_rows",
+        "kept_rows",
+    )
+
+
+def run_clean_metric_sheets(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Tidy the labels of the grant sheets and total each row's periods."""
+    return clean_metric_sheets(read_table(spark, data_dir, "grant_rows"), grants)
+
+
+def run_sheet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each sheet's empty columns and blank rows."""
+    return sheet_usage(read_table(spark, data_dir, "grant_rows"))
+
+
+def run_metrics_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Store the cleaned rows in a folder per scheme and theme, and summarise each folder as read back."""
+    metrics = run_clean_metric_sheets(spark, data_dir, grants)
+    stored = publish_parquet(metrics, f"{output_folder(spark, output_dir)}/metrics", folders=["scheme", "theme"])
+    return stored.groupBy("scheme", "theme").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("workbook_id").alias("workbook_count"),
+        F.sum("total").alias("total_sum"),
+    )

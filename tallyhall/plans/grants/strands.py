@@ -1,0 +1,85 @@
+"""Schemes side by side, and their totals by strand."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import row_total
+from tallyhall.functions.sums import total
+from tallyhall.operators.reshape import pivoted
+from tallyhall.plans.grants.sheets import run_clean_metric_sheets
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.published import publish_csv
+from tallyhall.workspace import concurrently, materialise, output_folder
+
+LABEL = ("workbook_id", "theme", "metric")
+
+
+def _scheme_columns(schemes: Sequence[str]) -> dict[str, str]:
+    return {f"total_{scheme}": scheme for scheme in schemes}
+
+
+def _spine(metrics: DataFrame, grants: GrantSettings) -> DataFrame:
+    """The rows of each workbook's first scheme, which serve as its fixed list of labels."""
+    return metrics.where(F.col("scheme") == grants.schemes[0].key).select("workbook_id", "row_no", "theme", "metric")
+
+
+def strand_summary(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Every label of a workbook with each scheme's total and each strand's, by one aggregation and no join."""
+    columns = []
+    for strand, schemes in grants.strands.items():
+        scheme_totals = pivoted("scheme", "total", _scheme_columns(schemes), total)
+        columns += [*scheme_totals, row_total(scheme_totals).alias(f"total_{strand}")]
+    return metrics.groupBy(*LABEL).agg(*columns)
+
+
+def spine_summary(metrics: DataFrame, strand: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """One strand's totals against the first scheme's rows only. A scheme that lacks the label shows null."""
+    columns = _scheme_columns(grants.strands[strand])
+    totals = metrics.where(F.col("strand") == strand).groupBy(*LABEL).agg(*pivoted("scheme", "total", columns, F.sum))
+    spine = _spine(metrics, grants)
+    return spine.join(totals, list(LABEL), "left").select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
+
+
+def summary_by_metric(metrics: DataFrame, strand: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The first scheme's rows joined to each of a strand's schemes on the metric alone, whatever its theme.
+
+    This reproduces older summaries, in which a label found k times in each sheet gives k to the fourth rows.
+    Prefer ``strand_summary``. All the joins share one partitioning and never reach outside a workbook.
+    """
+    columns = _scheme_columns(grants.strands[strand])
+    summary = spine = _spine(metrics, grants)
+    for column, scheme in columns.items():
+        matches = metrics.where(F.col("scheme") == scheme).select("workbook_id", "metric", F.col("total").alias(column))
+        summary = summary.join(matches, ["workbook_id", "metric"], "left")
+    return summary.fillna(0.0, list(columns)).select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
+
+
+def publish_strand_summaries(summary: DataFrame, output: str, grants: GrantSettings = GRANTS) -> dict[str, DataFrame]:
+    """Publish one table per strand, with that strand's columns. ``summary`` is read once for each."""
+    writes = [
+        partial(publish_csv, summary.select(*LABEL, *_scheme_columns([*schemes, strand])), f"{output}/{strand}_summary")
+        for strand, schemes in grants.strands.items()
+    ]
+    return dict(zip(grants.strands, concurrently(summary.sparkSession, *writes)))
+
+
+def run_strand_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish the summary of each strand, and return them as one wide table."""
+    summary = materialise(strand_summary(run_clean_metric_sheets(spark, data_dir, grants), grants))
+    publish_strand_summaries(summary, output_folder(spark, output_dir), grants)
+    return summary
+
+
+def run_spine_join(spark: SparkSession, data_dir: str, strand: str = "revenue", grants: GrantSettings = GRANTS) -> DataFrame:
+    """Set a strand's totals against the labels of each workbook's first scheme."""
+    return spine_summary(run_clean_metric_sheets(spark, data_dir, grants), strand, grants)
+
+
+def run_label_join(spark: SparkSession, data_dir: str, strand: str = "project", grants: GrantSettings = GRANTS) -> DataFrame:
+    """Join a strand's schemes on the metric label alone, as older summaries did."""
+    return summary_by_metric(run_clean_metric_sheets(spark, data_dir, grants), strand, grants)

@@ -1,0 +1,135 @@
+"""Theme tables: the figures that one sheet gives under one heading.
+
+Tables are kept long, a row per metric, because each has its own hand-typed header. A table is part of one
+spreadsheet, so it has at most about a million rows however large the data grows, and fits a window.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import round_to_int
+from tallyhall.functions.sums import total
+from tallyhall.functions.text import csv_field
+from tallyhall.functions.themes import base_theme, theme_slug, theme_stage
+from tallyhall.operators.reshape import pivoted
+from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.published import folder_value, publish_csv, read_published_csv
+from tallyhall.workspace import output_folder
+
+TABLE = (*SHEET, "theme")
+THEME_TABLES_SCHEMA = """
+    workbook_id bigint, scheme string, theme string, metric string,
+    theme_slug string, label string, value bigint, row_total bigint"""
+# The art forms that sheets list, by the column each is shown in.
+ART_FORMS = {
+    "ceramics": "Ceramics",
+    "misc_forms": "Misc. forms",
+    "print_zines": "Print/Zines",
+    "puppetry": "Puppetry",
+    "song": "Song",
+    "story_verse": "Story, verse",
+}
+
+
+def ordinary_rows(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The cleaned rows outside the ward themes and the confidential diversity themes."""
+    return metrics.where(~F.col("theme").isin(grants.special_themes))
+
+
+def metric_value() -> Column:
+    """The published value of a label: the mean of its rows, rounded half to even."""
+    return round_to_int(F.avg("total"))
+
+
+def metric_values(metrics: DataFrame) -> DataFrame:
+    """One ``value`` per table and metric, laid out so that later work on whole tables needs no second shuffle."""
+    return metrics.repartition(*TABLE).groupBy(*TABLE, "metric").agg(metric_value().alias("value"))
+
+
+def _metric_label() -> Column:
+    return F.replace("metric", F.lit(","), F.lit(" "))
+
+
+def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS, exclude_from_total: Sequence[str] = ()) -> DataFrame:
+    """Each metric's value beside its table's ``row_total``, which adds every metric not in ``exclude_from_total``."""
+    counted = F.when(F.col("metric").isin(list(exclude_from_total)), 0).otherwise(F.col("value"))
+    return metric_values(ordinary_rows(metrics, grants)).select(
+        *TABLE,
+        "metric",
+        theme_slug("theme").alias("theme_slug"),
+        _metric_label().alias("label"),
+        "value",
+        F.sum(counted).over(Window.partitionBy(*TABLE)).alias("row_total"),
+    )
+
+
+def wide_theme(metrics: DataFrame, theme: str, columns: Mapping[str, str]) -> DataFrame:
+    """One theme with a row per sheet and the given metrics as ``columns``. ``row_total`` adds unlisted ones too."""
+    values = metric_values(metrics.where(F.col("theme") == theme))
+    return values.groupBy(*TABLE).agg(*pivoted("metric", "value", columns, F.max), total("value").alias("row_total")).drop("theme")
+
+
+def theme_csv_lines(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Each theme table in its wide form, as a header line and a data line with the metrics in text order."""
+    cell = F.struct("metric", csv_field(_metric_label()).alias("label"), F.concat_ws("", "value").alias("figure"))
+    return (
+        metric_values(ordinary_rows(metrics, grants))
+        .groupBy(*TABLE)
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), total("value").alias("row_total"))
+        .select(
+            *TABLE,
+            F.concat("scheme", F.lit("/"), theme_slug("theme"), F.lit(".csv")).alias("file_name"),
+            F.concat_ws(",", F.lit("THEME"), "cells.label", F.lit("total")).alias("header_line"),
+            F.concat_ws(",", csv_field("theme"), "cells.figure", "row_total").alias("data_line"),
+        )
+    )
+
+
+def theme_catalogue(metrics: DataFrame) -> DataFrame:
+    """Every theme of every scheme with its slug, flagged if another theme would share its folder."""
+    return metrics.groupBy("scheme", "theme").agg(
+        theme_stage("theme").alias("stage"),
+        base_theme("theme").alias("base_theme"),
+        theme_slug("theme").alias("theme_slug"),
+        F.count_distinct("workbook_id").alias("workbook_count"),
+        F.count_distinct("metric").alias("metric_count"),
+    ).withColumn("slug_clash", F.count("*").over(Window.partitionBy("scheme", "theme_slug")) > 1)
+
+
+def publish_by_theme(table: DataFrame, path: str, group: str = "scheme") -> DataFrame:
+    """Publish CSV in folders by ``group`` and theme slug. Themes that share a slug share a folder but stay apart."""
+    foldered = table.withColumn("theme_slug", folder_value(theme_slug("theme")))
+    published = publish_csv(foldered, path, folders=[group, "theme_slug"])
+    return published.withColumn("theme_slug", theme_slug("theme")).select(*table.columns)
+
+
+def read_theme_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Load a published tree of theme tables, taking each row's scheme from its path."""
+    return read_published_csv(spark, path, THEME_TABLES_SCHEMA)
+
+
+def run_theme_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Publish the ordinary theme tables of every sheet."""
+    tables = theme_tables(run_clean_metric_sheets(spark, data_dir, grants), grants)
+    return publish_by_theme(tables, f"{output_folder(spark, output_dir)}/theme_tables")
+
+
+def run_funded_art_forms(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Show each sheet's funded art forms side by side."""
+    metrics = run_clean_metric_sheets(spark, data_dir, grants)
+    return wide_theme(metrics, "ART FORM - FUNDED", ART_FORMS | {"stated_total": "Total"})
+
+
+def run_theme_csv_export(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Render every theme table as the two CSV lines of its wide form."""
+    return theme_csv_lines(run_clean_metric_sheets(spark, data_dir, grants), grants)
+
+
+def run_theme_catalogue(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """List the themes in use and the slugs that clash."""
+    return theme_catalogue(run_clean_metric_sheets(spark, data_dir, grants))

@@ -1,0 +1 @@
+"""Tables read from the raw files in the inbox."""

@@ -1,0 +1,50 @@
+"""Event and ticket extracts, which programmes send as delimited text files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import iso_date
+from tallyhall.functions.numbers import whole_number
+from tallyhall.sinks.published import write_parquet
+from tallyhall.sources.delimited import Field, read_records
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise, output_folder
+
+EVENT_FIELDS = (
+    Field("date", "event_date", iso_date),
+    Field("events", "event_count", whole_number),
+    Field("attendances", "attendances", whole_number),
+)
+TICKET_FIELDS = (
+    Field("ward_code", "ward_code"),
+    Field("orders", "order_count", whole_number),
+    Field("tickets", "ticket_count", whole_number),
+)
+_TICKET_PATH = r"\Aextracts/([^/]+)/([^/]+)/tickets_by_ward\.(csv|tsv|dat)\z"
+_TICKET_PATH_PARTS = ("month", "batch", "format")
+
+
+def event_records(inbox: DataFrame) -> DataFrame:
+    """The records of all extracts of events by date, each with its ``status``."""
+    return read_records(inbox.where(F.col("file_path").endswith("/events_by_date.csv")), EVENT_FIELDS)
+
+
+def ticket_records(inbox: DataFrame) -> DataFrame:
+    """The records of all extracts of tickets by ward, in any of three formats, with the parts of their paths."""
+    parts = {name: F.regexp_extract("file_path", _TICKET_PATH, group) for group, name in enumerate(_TICKET_PATH_PARTS, 1)}
+    extracts = inbox.where(F.col("file_path").startswith("extracts/") & F.col("file_path").rlike(_TICKET_PATH))
+    return read_records(extracts.withColumns(parts), TICKET_FIELDS, F.when(F.col("format") == "csv", ",").otherwise("\t"))
+
+
+def run_event_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the event extracts as typed records, and quarantine the bad ones with their file and raw text."""
+    records = materialise(event_records(read_table(spark, data_dir, "source_files")))
+    bad = records.where(F.col("status") != "ok").select("file_id", "file_path", "record_no", "status", "raw_record")
+    write_parquet(bad, f"{output_folder(spark, output_dir)}/quarantine/event_records")
+    return records.select("file_id", "record_no", *(field.name for field in EVENT_FIELDS), "status")
+
+
+def run_ticket_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the tree of ticket extracts as one table."""
+    records = ticket_records(read_table(spark, data_dir, "source_files"))
+    return records.select("file_id", *_TICKET_PATH_PARTS, *(field.name for field in TICKET_FIELDS))

@@ -1,0 +1,15 @@
+"""Taking in hex map layouts, with a record of those that could not be read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhall.sinks.published import write_csv
+from tallyhall.sources.layouts import read_hexes, unreadable_layouts
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+
+def run_layout_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the inbox's layouts as one row per hex, and list unreadable files under ``quarantine/layouts``."""
+    inbox = read_table(spark, data_dir, "source_files")
+    write_csv(unreadable_layouts(inbox).hint("rebalance"), f"{output_folder(spark, output_dir)}/quarantine/layouts")
+    return read_hexes(inbox).drop("programme_id")

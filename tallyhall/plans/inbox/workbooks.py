@@ -1,0 +1,32 @@
+"""Taking in grant workbooks, with a record of those that could not be read."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.published import write_csv
+from tallyhall.sources.tables import read_table
+from tallyhall.sources.workbooks import period_cells, read_problems, scan_workbooks
+from tallyhall.workspace import materialise_with, output_folder
+
+_log = logging.getLogger(__name__)
+
+
+def take_in_workbooks(inbox: DataFrame, output: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Read every workbook once, and list unreadable files and missing sheets under ``quarantine/workbooks``."""
+    scan, found = materialise_with(scan_workbooks(inbox, grants.sheets), problems=F.count_if(F.col("outcome") != "read"))
+    path = f"{output}/quarantine/workbooks"
+    write_csv(read_problems(scan).hint("rebalance"), path)
+    if found["problems"]:
+        _log.warning("%d workbooks or sheets could not be read; see %s", found["problems"], path)
+    return scan
+
+
+def run_workbook_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Read the inbox's workbooks into one long table of period cells."""
+    inbox = read_table(spark, data_dir, "source_files")
+    return period_cells(take_in_workbooks(inbox, output_folder(spark, output_dir), grants))

@@ -1,0 +1 @@
+"""Press coverage, from the monitoring feed and the older cuttings list."""

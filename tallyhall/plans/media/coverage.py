@@ -1,0 +1,110 @@
+"""How much coverage there was: by medium, by region and month, by outlet and in headline figures."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, month_start
+from tallyhall.functions.numbers import finite, row_total, truncate_to_int
+from tallyhall.functions.sums import total, truncated_sum
+from tallyhall.operators.ranking import top_rows
+from tallyhall.operators.reconcile import reconciled
+from tallyhall.operators.reshape import headline_row, melt, pivoted
+from tallyhall.plans.media.feeds import read_feeds, region_tags, reported_articles
+from tallyhall.settings import HAND_SET, MEDIA, HandSetFigures, MediaSettings
+from tallyhall.sinks.published import publish_csv
+from tallyhall.workspace import materialise, output_folder
+
+
+def articles_by_medium(articles: DataFrame) -> DataFrame:
+    """The articles that have a headline, per medium."""
+    return articles.where(F.isnotnull("medium")).groupBy("medium").agg(F.count("news_headline").alias("article_count"))
+
+
+def monthly_tags(articles: DataFrame, media: MediaSettings = MEDIA) -> DataFrame:
+    """Tag counts with a row per month and a column per region; ``tag_count`` is there to check ``total`` against."""
+    regions = {region.lower(): region for region in media.regions}
+    return (
+        region_tags(articles, media)
+        .groupBy(month_start("news_date").alias("month"))
+        .agg(*pivoted("region", "region", regions, F.count), F.count("*").alias("tag_count"))
+        .withColumns({"month": month_label("month"), "total": row_total(regions)})
+    )
+
+
+def media_headlines(
+    articles: DataFrame, monthly: DataFrame, hand_set: HandSetFigures = HAND_SET, media: MediaSettings = MEDIA
+) -> DataFrame:
+    """The media figures as title and value rows. "Reach" is that of the single widest-reaching article."""
+    figures = headline_row(
+        articles.agg(
+            F.count("news_headline").alias("articles"),
+            truncate_to_int(F.max(finite("uv"))).alias("most_views"),
+            truncate_to_int(F.max(finite("audience_reach"))).alias("most_reach"),
+            truncated_sum("audience_reach").alias("reach"),
+            truncated_sum("uv").alias("views"),
+        ),
+        monthly.agg(*(total(region.lower()).alias(f"tagged_{region}") for region in media.regions)),
+    )
+    titles = {
+        "Total media": "articles",
+        "UV Max": "most_views",
+        "Reach": "most_reach",
+        **{f"Total media - {region}": f"tagged_{region}" for region in media.regions},
+        "Total audience reach": "reach",
+        "Total unique views": "views",
+        "Total estimated circulation": F.col("reach") + F.col("views"),
+        "Total editorial articles": F.lit(hand_set.editorial_articles),
+    }
+    return melt(figures, [], titles)
+
+
+def top_outlets(articles: DataFrame, count: int = 5) -> DataFrame:
+    """The outlets that gave each programme the most reach, with their share of all its reach."""
+    outlets = materialise(
+        articles.where(F.isnotnull("outlet"))
+        .groupBy("programme_id", "outlet")
+        .agg(F.count("news_headline").alias("article_count"), truncated_sum("audience_reach").alias("reach"))
+    )
+    leaders = top_rows(outlets, ["programme_id"], [F.desc("reach"), F.desc("article_count"), F.col("outlet")], count)
+    overall = outlets.groupBy("programme_id").agg(F.sum("reach").alias("overall"))
+    return leaders.join(overall, "programme_id").select(
+        "programme_id", "rank", "outlet", "article_count", "reach", F.try_divide("reach", "overall").alias("reach_share")
+    )
+
+
+def run_media_by_medium(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, media: MediaSettings = MEDIA
+) -> DataFrame:
+    """Publish article counts per medium, largest first."""
+    report = articles_by_medium(reported_articles(read_feeds(spark, data_dir), media))
+    path = f"{output_folder(spark, output_dir)}/media_by_medium"
+    return publish_csv(report, path, order_by=[F.desc("article_count"), "medium"])
+
+
+def run_media_monthly_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, media: MediaSettings = MEDIA
+) -> DataFrame:
+    """Publish region tags per month, unless the table has lost or gained a tag."""
+    monthly = monthly_tags(reported_articles(read_feeds(spark, data_dir), media), media)
+    report = reconciled(monthly, expected=total("tag_count"), actual=total("total")).drop("tag_count")
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/media_monthly_tags", order_by=["month"])
+
+
+def run_media_headlines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hand_set: HandSetFigures = HAND_SET,
+    media: MediaSettings = MEDIA,
+    monthly: DataFrame | None = None,
+) -> DataFrame:
+    """Publish the media headline figures. Pass the ``monthly`` tag counts if they are already computed."""
+    articles = reported_articles(read_feeds(spark, data_dir), media)
+    monthly = monthly_tags(articles, media) if monthly is None else monthly
+    report = media_headlines(articles, monthly, hand_set, media)
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/media_headlines")
+
+
+def run_media_top_outlets(spark: SparkSession, data_dir: str, media: MediaSettings = MEDIA) -> DataFrame:
+    """Rank the five outlets that gave each programme the most reach."""
+    return top_outlets(reported_articles(read_feeds(spark, data_dir), media))

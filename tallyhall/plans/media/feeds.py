@@ -1,0 +1,96 @@
+"""The two press feeds: appended, ordered, compared and exported."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import wall_clock
+from tallyhall.functions.numbers import nan_to_null
+from tallyhall.functions.text import ascii_lower, empty_to_null, recode, squeeze_space
+from tallyhall.operators.ranking import latest_rows, with_position
+from tallyhall.operators.reshape import append, explode_tags, pivoted
+from tallyhall.settings import MEDIA, MediaSettings
+from tallyhall.sinks.published import publish_csv
+from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.workspace import output_folder
+
+TIMELINE_COLUMNS = (
+    "news_date",
+    "feed",
+    "article_id",
+    "programme_id",
+    "outlet",
+    "news_headline",
+    "uv",
+    "audience_reach",
+    "page_ref",
+)
+
+
+def both_feeds(current: DataFrame, historic: DataFrame) -> DataFrame:
+    """Every row of both feeds, marked with its ``feed`` and with NaN as null. Works on streams too."""
+    rows = append([current.withColumn("feed", F.lit("current")), historic.withColumn("feed", F.lit("historic"))])
+    return rows.withColumns({name: nan_to_null(name) for name in ("uv", "audience_reach")})
+
+
+def reported_articles(feeds: DataFrame, media: MediaSettings = MEDIA) -> DataFrame:
+    """The rows inside the reporting period, with ``medium`` cleaned. Repeats and all versions stay."""
+    in_period = F.col("news_date").between(wall_clock(media.start), wall_clock(media.end))
+    return feeds.where(in_period).withColumn("medium", recode("medium", media.recodes))
+
+
+def region_tags(articles: DataFrame, media: MediaSettings = MEDIA) -> DataFrame:
+    """One row per occurrence of a ``region`` tag. Other tags count nowhere."""
+    tags = explode_tags(articles, "custom_tags", "region", untagged=media.untagged)
+    return tags.where(F.col("region").isin(*media.regions))
+
+
+def latest_versions(current: DataFrame) -> DataFrame:
+    """Each article once, as last corrected."""
+    return latest_rows(current, ["article_id"], ["loaded_at"])
+
+
+def timeline(feeds: DataFrame) -> DataFrame:
+    """All rows numbered in date order, with the other columns settling ties and nulls last."""
+    return with_position(feeds.select(*TIMELINE_COLUMNS), [F.asc_nulls_last(name) for name in TIMELINE_COLUMNS])
+
+
+def feed_overlap(feeds: DataFrame) -> DataFrame:
+    """Articles that both feeds hold, however their headlines were spaced and capitalised when retyped."""
+    articles = (
+        feeds.dropna(subset=["news_date", "outlet", "news_headline"])
+        .groupBy(
+            "programme_id",
+            F.col("news_date").cast("date").alias("news_day"),
+            "outlet",
+            squeeze_space(ascii_lower("news_headline")).alias("headline_key"),
+        )
+        .agg(*pivoted("feed", "feed", {"current_rows": "current", "historic_rows": "historic"}, F.count))
+    )
+    # A single test, since a separate one on the key would be pushed down and compute it a second time.
+    return articles.where(F.least("current_rows", "historic_rows", F.length("headline_key")) > 0)
+
+
+def read_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return both_feeds(*read_tables(spark, data_dir, "media_current", "media_historic"))
+
+
+def run_media_union_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the rows of both feeds into one numbered timeline."""
+    return timeline(read_feeds(spark, data_dir))
+
+
+def run_media_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the articles that the headline figures count twice because both feeds hold them."""
+    return feed_overlap(read_feeds(spark, data_dir))
+
+
+def run_media_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the current feed as CSV in date order, with awkward text intact."""
+    export = read_table(spark, data_dir, "media_current").select(
+        "article_id",
+        "news_date",
+        *(empty_to_null(name).alias(name) for name in ("news_headline", "medium", "custom_tags")),
+        nan_to_null("audience_reach").alias("audience_reach"),
+    )
+    order = [F.asc_nulls_last("news_date"), "article_id"]
+    return publish_csv(export, f"{output_folder(spark, output_dir)}/media_export", order_by=order)

@@ -1,0 +1,80 @@
+"""A stored monthly summary of coverage that late articles and corrections keep up to date."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, wall_clock
+from tallyhall.functions.sums import truncated_sum
+from tallyhall.plans.media.feeds import latest_versions
+from tallyhall.sinks.stored import PartitionedTable
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise_with, output_folder
+
+REFRESH_FROM = date(2023, 7, 1)
+_UNDATED = "undated"
+_ARTICLES = "article_id bigint, programme_id bigint, uv double, audience_reach double, loaded_at timestamp_ntz, month string"
+_SUMMARY = "programme_id bigint, month string, article_count bigint, audience_reach bigint, unique_views bigint"
+
+
+def monthly_summary(articles: DataFrame) -> DataFrame:
+    """Articles, reach and views per programme and month."""
+    return articles.groupBy("programme_id", "month").agg(
+        F.count("*").alias("article_count"),
+        truncated_sum("audience_reach").alias("audience_reach"),
+        truncated_sum("uv").alias("unique_views"),
+    )
+
+
+class MonthlyCoverage:
+    """The summary, in folders by month, and the slim list of current article versions that it is built from.
+
+    The list is what tells a refresh which month a corrected article has left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.articles = PartitionedTable(spark, f"{path}/articles", _ARTICLES, "month")
+        self.summary = PartitionedTable(spark, f"{path}/summary", _SUMMARY, "month")
+
+    def refresh(self, delivery: DataFrame) -> None:
+        """Take in rows of the current feed, rewriting only the months they change. Safe to repeat."""
+        self._merge_articles(delivery)
+        self._summarise_changed_months()
+
+    def read(self) -> DataFrame:
+        return self.summary.read()
+
+    def _merge_articles(self, delivery: DataFrame) -> None:
+        incoming = latest_versions(delivery).withColumn("month", F.coalesce(month_label("news_date"), F.lit(_UNDATED)))
+        held = self.articles.read().select("article_id", F.col("loaded_at").alias("held_at"), F.col("month").alias("left"))
+        newer, months = materialise_with(
+            incoming.join(held, "article_id", "left")
+            .where(F.isnull("held_at") | (F.col("loaded_at") > F.col("held_at")))
+            .select(*self.articles.schema.names, "left"),
+            entered=F.collect_set("month"),
+            left=F.collect_set("left"),
+        )
+        touched = {*months["entered"], *months["left"]}
+        unchanged = self.articles.read(touched).join(newer, "article_id", "left_anti")
+        self.articles.replace(touched, unchanged.unionByName(newer.drop("left")))
+
+    def _summarise_changed_months(self) -> None:
+        """The summary takes the list's version number, so a refresh stopped between the two writes is caught up."""
+        version, listed = self.articles.current()
+        summarised_version, summarised = self.summary.current()
+        changed = {month for month, written in listed.items() if written > summarised_version}
+        stale = (changed | (summarised.keys() - listed.keys())) - {_UNDATED}
+        self.summary.replace(stale, monthly_summary(self.articles.read(stale)), version)
+
+
+def run_media_monthly_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh_from: date = REFRESH_FROM
+) -> DataFrame:
+    """Build the monthly summary from rows loaded before ``refresh_from``, then refresh it with the rest."""
+    feed = read_table(spark, data_dir, "media_current")
+    coverage = MonthlyCoverage(spark, f"{output_folder(spark, output_dir)}/monthly_coverage")
+    early = F.col("loaded_at") < wall_clock(refresh_from)
+    coverage.refresh(feed.where(early))
+    coverage.refresh(feed.where(~early))
+    return coverage.read()

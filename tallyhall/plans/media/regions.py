@@ -1,0 +1,65 @@
+"""Suggested region tags for the articles that nobody has tagged."""
+
+from datetime import date
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import wall_clock
+from tallyhall.functions.numbers import finite
+from tallyhall.functions.text import match_key, recode, strip
+from tallyhall.plans.media.feeds import latest_versions
+from tallyhall.settings import MEDIA, MediaSettings
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise_with
+
+TRAIN_BEFORE = date(2023, 7, 1)
+# Clues are hashed into this many slots, which fixes the model's size whatever the vocabulary.
+_FEATURE_SLOTS = 1 << 15
+
+
+def _clues(media: MediaSettings) -> Column:
+    """What an article is judged by: its outlet, its medium, the size of its audience and its headline's words."""
+    facts = {
+        "outlet": F.col("outlet"),
+        "medium": recode("medium", media.recodes),
+        "views": F.floor(F.log2(finite("uv"))),
+        "reach": F.floor(F.log2(finite("audience_reach"))),
+    }
+    named = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), fact.cast("string")) for name, fact in facts.items())))
+    return F.concat(named, F.split(match_key(F.concat_ws(" ", "outlet", "news_headline")), " "))
+
+
+def predicted_regions(current: DataFrame, train_before: date = TRAIN_BEFORE, media: MediaSettings = MEDIA) -> DataFrame:
+    """Learn from articles before ``train_before`` that have one region tag, and predict the region of all others.
+
+    The model is naive Bayes, which is fitted by one distributed aggregation rather than by repeated passes.
+    """
+    names = [region for region in media.regions if region != media.untagged]
+    tagged = F.array_intersect(F.lit(names), F.transform(F.split("custom_tags", ";"), strip))
+    trains = F.isnotnull("known_region") & (F.col("news_date") < wall_clock(train_before))
+    articles, seen = materialise_with(
+        latest_versions(current)
+        .withColumn("known_region", F.when(F.size(tagged) == 1, F.get(tagged, 0)))
+        .select("article_id", "known_region", F.coalesce(trains, F.lit(False)).alias("trains"), _clues(media).alias("clues")),
+        regions=F.collect_set(F.when(F.col("trains"), F.col("known_region"))),
+    )
+    articles = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True).transform(articles)
+    others = articles.where(~F.col("trains"))
+    region, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    if seen["regions"]:
+        regions = F.lit(sorted(seen["regions"]))
+        examples = articles.where("trains").withColumn("label", F.array_position(regions, F.col("known_region")) - 1)
+        others = NaiveBayes(smoothing=0.1).fit(examples).transform(others)
+        region, confidence = F.get(regions, F.col("prediction").cast("int")), F.array_max(vector_to_array("probability"))
+    return others.select("article_id", "known_region", region.alias("predicted_region"), confidence.alias("confidence"))
+
+
+def run_media_region_classifier(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, media: MediaSettings = MEDIA
+) -> DataFrame:
+    """Predict a region for untagged and newer articles."""
+    return predicted_regions(read_table(spark, data_dir, "media_current"), train_before, media)

@@ -1,0 +1,57 @@
+"""Estimates from fixed-size, mergeable summaries: one pass, and no shuffle of the rows themselves."""
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, month_start
+from tallyhall.operators.reshape import explode_tags
+from tallyhall.plans.media.feeds import read_feeds, reported_articles
+from tallyhall.settings import MEDIA, MediaSettings
+
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def reach_quantiles(articles: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+    """Typical and high reach per medium and month. Each estimate is a real value within ``rank_error`` of its rank."""
+    return (
+        articles.dropna(subset=["medium", "audience_reach"])
+        .groupBy("medium", month_start("news_date").alias("month"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.max("audience_reach").alias("max_reach"),
+            F.percentile_approx("audience_reach", list(QUANTILES.values()), math.ceil(1 / rank_error)).alias("found"),
+        )
+        .withColumns({"month": month_label("month")} | {name: F.col("found")[i] for i, name in enumerate(QUANTILES)})
+        .drop("found")
+    )
+
+
+def frequent_tags(feeds: DataFrame, min_share: float = 0.005, media: MediaSettings = MEDIA) -> DataFrame:
+    """Every tag with at least ``min_share`` of all tag uses, and none with under four fifths of that.
+
+    A frequent-items sketch that tracks n tags errs by under 3/n of all uses. It is sized for an error of a
+    twentieth of ``min_share``, and the cut is made twice that error below the share.
+    """
+    error = min_share / 20
+    cut = min_share - 2 * error
+    leaders = F.call_function("approx_top_k", F.col("tag"), F.lit(math.ceil(2 / cut)), F.lit(math.ceil(3 / error)))
+    return (
+        explode_tags(feeds, "custom_tags", "tag")
+        .where(F.col("tag") != "")
+        .agg(leaders.alias("leaders"), F.count("*").alias("uses"))
+        .select("uses", F.inline("leaders").alias("tag", "tag_count"))
+        .where(F.col("tag_count") >= cut * F.col("uses"))
+        .select("tag", "tag_count", F.col("tag").isin(*media.regions).alias("is_region"))
+    )
+
+
+def run_approx_reach_quantiles(spark: SparkSession, data_dir: str, media: MediaSettings = MEDIA) -> DataFrame:
+    """Estimate typical and high reach, as a fairer headline than the maximum."""
+    return reach_quantiles(reported_articles(read_feeds(spark, data_dir), media))
+
+
+def run_approx_frequent_tags(spark: SparkSession, data_dir: str, media: MediaSettings = MEDIA) -> DataFrame:
+    """Find the most used tags, showing which of them the region report leaves out."""
+    return frequent_tags(read_feeds(spark, data_dir), media=media)

@@ -1,0 +1 @@
+"""Events, ticketing, volunteering and the figures of whole programmes."""

@@ -1,0 +1,77 @@
+"""Events, attendance and ticket sales."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_start
+from tallyhall.functions.sums import total
+from tallyhall.operators.reshape import headline_row, unfold
+from tallyhall.operators.timeseries import fill_gaps
+from tallyhall.settings import HAND_SET, HandSetFigures
+from tallyhall.sinks.published import publish_csv
+from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.workspace import output_folder
+
+EVENT_MEASURES = ("event_count", "in_person", "online")
+
+
+def event_headlines(events: DataFrame, tickets: DataFrame, hand_set: HandSetFigures = HAND_SET) -> DataFrame:
+    """One row of event and ticket figures, defined as they have always been published.
+
+    Orders count the box-office readings and tickets add them up, although each reading is a running total.
+    ``latest.latest_value_headlines`` gives the figures that take this into account.
+    """
+    return headline_row(
+        events.agg(
+            F.lit(hand_set.total_events).cast("bigint").alias("total_events"),
+            total("in_person").alias("in_person_attendances"),
+            total("online").alias("online_attendances"),
+        ),
+        tickets.agg(F.count("ticket_count").alias("ticket_orders"), total("ticket_count").alias("tickets_sold")),
+    )
+
+
+def unassigned_residual(events: DataFrame, wards: DataFrame) -> DataFrame:
+    """Per programme and measure: the total, the part under official ward codes, and the rest."""
+    sums = unfold(
+        {"measure": F.lit(name), "total": total(name), "placed": total(F.when(F.isnotnull("wd21cd"), F.col(name)))}
+        for name in EVENT_MEASURES
+    )
+    return (
+        events.join(wards, F.col("ward_code") == F.col("wd21cd"), "left")
+        .groupBy("programme_id")
+        .agg(sums)
+        .withColumn("residual", F.col("total") - F.col("placed"))
+        .withColumn("residual_share", F.try_divide("residual", "total"))
+    )
+
+
+def ticket_monthly_flows(tickets: DataFrame) -> DataFrame:
+    """Each venue's sales per month, as differences of its running total. A month without a reading sells none."""
+    months = (
+        tickets.dropna(subset=["event_date", "ticket_count"])
+        .groupBy("venue_id", month_start("event_date").alias("month"))
+        .agg(F.max(F.struct("event_date", "ticket_count")).ticket_count.alias("running_tickets"))
+    )
+    before = F.lag("running_tickets", default=0).over(Window.partitionBy("venue_id").orderBy("month"))
+    flows = fill_gaps(months.withColumn("sold", F.col("running_tickets") - before), "month", "month", ["venue_id"])
+    sold = F.when(F.col("reported"), F.col("sold")).otherwise(0)
+    return flows.select("venue_id", "month", "reported", "running_tickets", sold.alias("tickets_sold"))
+
+
+def run_event_headlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hand_set: HandSetFigures = HAND_SET
+) -> DataFrame:
+    """Publish the headline figures for events, attendance and ticketing."""
+    report = event_headlines(*read_tables(spark, data_dir, "events_by_ward", "tickets_by_date"), hand_set)
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/event_headlines")
+
+
+def run_unassigned_residual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many events and attendances could not be placed in an official ward."""
+    return unassigned_residual(*read_tables(spark, data_dir, "events_by_ward", "wards"))
+
+
+def run_ticket_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each venue's running ticket total into monthly sales."""
+    return ticket_monthly_flows(read_table(spark, data_dir, "tickets_by_date"))

@@ -1,0 +1,30 @@
+"""Headlines from running totals and snapshots, which must be read at their latest value rather than added up."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.sums import latest_value
+from tallyhall.operators.reshape import align
+from tallyhall.settings import PLATFORMS
+from tallyhall.sources.tables import read_tables
+
+
+def latest_value_headlines(tickets: DataFrame, social: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
+    """Per programme, the sums of each venue's latest orders and tickets and of each account's latest audience."""
+    venues = tickets.groupBy("programme_id", "venue_id").agg(
+        latest_value("order_count", "event_date").alias("ticket_orders"),
+        latest_value("ticket_count", "event_date").alias("tickets_sold"),
+    )
+    accounts = (
+        social.withColumn("audience", F.when(F.col("platform").isin(*platforms), F.col("audience_last")))
+        .groupBy("programme_id", "account_id")
+        .agg(latest_value("audience", "week_ending", "loaded_at").alias("audience"))
+    )
+    return align([venues.drop("venue_id"), accounts.drop("account_id")], ["programme_id"])
+
+
+def run_latest_value_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each programme's current ticket and audience figures."""
+    return latest_value_headlines(*read_tables(spark, data_dir, "tickets_by_date", "social_weekly"))

@@ -1,0 +1,66 @@
+"""Each programme's headline figures, where a hand-set value takes the place of the computed one."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import whole_number
+from tallyhall.functions.sums import total
+from tallyhall.operators.ranking import latest_rows
+from tallyhall.operators.reshape import align, append, pivoted
+from tallyhall.sources.delimited import Field, read_records
+from tallyhall.sources.tables import read_table, read_tables
+
+OVERRIDE_FIELDS = (Field("title", "title"), Field("value", "hand_set", whole_number))
+HEADLINE_TITLES = (
+    "Total confirmed volunteers",
+    "Total editorial articles",
+    "Total events",
+    "Total school engagements",
+    "Unique schools",
+)
+
+
+def computed_figures(events: DataFrame, volunteers: DataFrame, log: DataFrame) -> DataFrame:
+    """The ``computed`` value of each title, for the programmes that sent the table it comes from."""
+    sources = {
+        "Total events": (events, "event_count"),
+        "Total confirmed volunteers": (volunteers, "confirmed"),
+        "Total school engagements": (log, "school_count"),
+    }
+    return append(
+        frame.groupBy("programme_id").agg(F.lit(title).alias("title"), total(measure).alias("computed"))
+        for title, (frame, measure) in sources.items()
+    )
+
+
+def hand_set_figures(inbox: DataFrame) -> DataFrame:
+    """The ``hand_set`` value that each programme last gave a title in its override files."""
+    records = read_records(inbox.where(F.col("file_path").endswith("/overrides.csv")), OVERRIDE_FIELDS)
+    usable = records.dropna(subset=["title", "hand_set"])
+    latest = latest_rows(usable, ["programme_id", "title"], ["modified_at", "file_id", "record_no"])
+    return latest.select("programme_id", "title", "hand_set")
+
+
+def apply_overrides(computed: DataFrame, hand_set: DataFrame) -> DataFrame:
+    """Both versions of each figure, and the ``value`` to publish."""
+    figures = align([computed, hand_set], ["programme_id", "title"], F.max)
+    return figures.withColumn("value", F.coalesce("hand_set", "computed"))
+
+
+def transpose_kpis(figures: DataFrame, titles: Sequence[str] = HEADLINE_TITLES) -> DataFrame:
+    """One wide row per programme, with a column for each of ``titles``."""
+    columns = {title.lower().replace(" ", "_"): title for title in titles}
+    return figures.groupBy("programme_id").agg(*pivoted("title", "value", columns, F.max))
+
+
+def run_apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each programme's computed and hand-set figures side by side."""
+    computed = computed_figures(*read_tables(spark, data_dir, "events_by_ward", "volunteers_by_ward", "school_events"))
+    return apply_overrides(computed, hand_set_figures(read_table(spark, data_dir, "source_files")))
+
+
+def run_transpose_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each programme one wide row of its published headline figures."""
+    return transpose_kpis(run_apply_overrides(spark, data_dir))

@@ -1,0 +1,79 @@
+"""The whole programme report: eleven tables published by one run."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.sums import total
+from tallyhall.operators.reshape import append
+from tallyhall.plans.media.coverage import run_media_by_medium, run_media_headlines, run_media_monthly_tags
+from tallyhall.plans.programme.events import run_event_headlines
+from tallyhall.plans.programme.volunteers import run_volunteer_headlines, run_volunteers_by_area
+from tallyhall.plans.schools.engagement import (
+    run_area_coverage,
+    run_engagement_headlines,
+    run_entity_engagement_counts,
+    run_weekly_engagement,
+)
+from tallyhall.plans.social.audience import run_social_headlines
+from tallyhall.settings import AS_OF, HAND_SET, MEDIA, HandSetFigures, MediaSettings
+from tallyhall.workspace import concurrently, output_folder
+
+# The column of each table whose sum lets two publications be compared at a glance.
+CHECK_COLUMNS = {
+    "event_headlines": "tickets_sold",
+    "weekly_engagement": "pupil_engagements",
+    "entity_engagement_counts": "count_of_engagements",
+    "area_coverage": "pupil_engagements",
+    "engagement_headlines": "pupils_without_ward",
+    "volunteers_by_area": "confirmed",
+    "volunteer_headlines": "value",
+    "media_by_medium": "article_count",
+    "media_monthly_tags": "total",
+    "media_headlines": "value",
+    "social_headlines": "total",
+}
+
+
+def run_programme_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hand_set: HandSetFigures = HAND_SET,
+    media: MediaSettings = MEDIA,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish all eleven programme tables, and return each one's row count and check sum as published.
+
+    Independent tables are written side by side, and later ones build on those already published. Every table is
+    replaced whole, so running again after a stop is all the recovery there is.
+    """
+    job = (spark, data_dir, output_folder(spark, output_dir))
+
+    def school_tables() -> dict[str, DataFrame]:
+        by_school = run_entity_engagement_counts(*job)
+        coverage = run_area_coverage(*job, by_school)
+        headlines = run_engagement_headlines(*job, hand_set, as_of, by_school, coverage)
+        return {"entity_engagement_counts": by_school, "area_coverage": coverage, "engagement_headlines": headlines}
+
+    def media_tables() -> dict[str, DataFrame]:
+        monthly = run_media_monthly_tags(*job, media)
+        return {"media_monthly_tags": monthly, "media_headlines": run_media_headlines(*job, hand_set, media, monthly)}
+
+    published = concurrently(
+        spark,
+        school_tables,
+        media_tables,
+        lambda: {"media_by_medium": run_media_by_medium(*job, media)},
+        lambda: {"weekly_engagement": run_weekly_engagement(*job)},
+        lambda: {"event_headlines": run_event_headlines(*job, hand_set)},
+        lambda: {"volunteers_by_area": run_volunteers_by_area(*job)},
+        lambda: {"volunteer_headlines": run_volunteer_headlines(*job, hand_set)},
+        lambda: {"social_headlines": run_social_headlines(*job)},
+    )
+    return append(
+        table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total(CHECK_COLUMNS[name]).alias("check_sum"))
+        for tables in published
+        for name, table in tables.items()
+    )

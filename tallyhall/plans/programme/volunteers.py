@@ -1,0 +1,94 @@
+"""Volunteer recruitment and the shifts that teams worked."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.sums import total
+from tallyhall.functions.text import empty_to_null
+from tallyhall.operators.reshape import melt, unfold
+from tallyhall.operators.timeseries import running_total
+from tallyhall.settings import HAND_SET, HandSetFigures
+from tallyhall.sinks.published import publish_csv
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+FUNNEL_STAGES = ("created", "applied", "offered", "confirmed")
+SHIFT_MEASURES = ("volunteer_shifts", "volunteer_hours", "volunteer_event_shifts", "volunteer_event_hours")
+
+
+def volunteer_headlines(shifts: DataFrame, hand_set: HandSetFigures = HAND_SET) -> DataFrame:
+    """Volunteers, shifts and hours as title and value rows."""
+    sums = shifts.agg(total("volunteer_shifts").alias("shifts"), total("volunteer_hours").alias("hours"))
+    figures = {
+        "Total confirmed volunteers": F.lit(hand_set.confirmed_volunteers),
+        "Total volunteer shifts completed": "shifts",
+        "Total volunteer hours completed": "hours",
+    }
+    return melt(sums, [], figures)
+
+
+def volunteer_funnel(volunteers: DataFrame) -> DataFrame:
+    """Per programme and recruitment stage: the people who reached it, and their share of earlier stages."""
+    reached = [total(stage) for stage in FUNNEL_STAGES]
+    stages = unfold(
+        {"stage": F.lit(stage), "stage_no": F.lit(number), "people": people, "before": before, "start": reached[0]}
+        for number, (stage, people, before) in enumerate(zip(FUNNEL_STAGES, reached, [F.lit(None), *reached]), start=1)
+    )
+    return (
+        volunteers.groupBy("programme_id")
+        .agg(stages)
+        .select(
+            "programme_id",
+            "stage",
+            "stage_no",
+            "people",
+            (F.col("before") - F.col("people")).alias("lost"),
+            F.try_divide("people", "before").alias("step_rate"),
+            F.try_divide("people", "start").alias("overall_rate"),
+        )
+    )
+
+
+def cumulative_audit(shifts: DataFrame) -> DataFrame:
+    """Per team and measure, how often and how far its reported running total strays from its weekly amounts."""
+    reports = shifts.where(F.isnotnull("week_ending") & F.isnotnull("team_id")).distinct()
+    expected = reports.groupBy("team_id", "week_ending").agg(
+        *(running_total(total(name), "week_ending", ["team_id"]).alias(f"expected_{name}") for name in SHIFT_MEASURES)
+    )
+
+    def findings(measure: str) -> dict[str, Column]:
+        gap = F.abs(F.col(f"cumulative_{measure}") - F.col(f"expected_{measure}"))
+        return {
+            "measure": F.lit(measure),
+            "checked_rows": F.count(gap),
+            "bad_rows": F.count_if(gap > 0),
+            "first_bad_week": F.min(F.when(gap > 0, F.col("week_ending"))),
+            "largest_gap": F.coalesce(F.max(gap), F.lit(0)),
+        }
+
+    checked = reports.join(expected, ["team_id", "week_ending"])
+    return checked.groupBy("team_id").agg(unfold(map(findings, SHIFT_MEASURES)))
+
+
+def run_volunteers_by_area(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Republish the recruitment funnel by ward as it was sent."""
+    report = read_table(spark, data_dir, "volunteers_by_ward").withColumn("ward_code", empty_to_null("ward_code"))
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/volunteers_by_area")
+
+
+def run_volunteer_headlines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hand_set: HandSetFigures = HAND_SET
+) -> DataFrame:
+    """Publish the headline figures for volunteers, shifts and hours."""
+    report = volunteer_headlines(read_table(spark, data_dir, "volunteer_shifts"), hand_set)
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/volunteer_headlines")
+
+
+def run_volunteer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each programme loses volunteers during recruitment."""
+    return volunteer_funnel(read_table(spark, data_dir, "volunteers_by_ward"))
+
+
+def run_volunteer_cumulative_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the running totals that teams report against their own weekly amounts."""
+    return cumulative_audit(read_table(spark, data_dir, "volunteer_shifts"))

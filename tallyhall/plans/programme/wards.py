@@ -1,0 +1,36 @@
+"""What each programme did in each ward, across all its kinds of work."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import row_total
+from tallyhall.operators.reshape import align, explode_items
+from tallyhall.sources.tables import read_tables
+
+
+def ward_profile(
+    events: DataFrame, volunteers: DataFrame, log: DataFrame, schools: DataFrame, wards: DataFrame
+) -> DataFrame:
+    """Events, attendances, volunteers and school work per programme and ward code, official or not."""
+    keys = ["programme_id", "ward_code"]
+    by_school = (
+        explode_items(log, "school_list", "school_name")
+        .groupBy("programme_id", "school_name")
+        .agg(F.count("*").alias("school_engagements"))
+        .join(schools, "school_name")
+    )
+    measures = [
+        events.select(*keys, "event_count", row_total(["in_person", "online"]).alias("attendances")),
+        volunteers.select(*keys, F.col("confirmed").alias("volunteers")),
+        by_school.select(*keys, "school_engagements", F.lit(1).alias("schools_engaged")),
+    ]
+    profile = align(measures, keys).where(F.isnotnull("ward_code"))
+    return profile.join(wards, F.col("ward_code") == F.col("wd21cd"), "left").select(
+        *keys, F.col("wd21nm").alias("ward_name"), *profile.drop(*keys).columns
+    )
+
+
+def run_ward_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line up events, volunteers and school work by programme and ward."""
+    tables = read_tables(spark, data_dir, "events_by_ward", "volunteers_by_ward", "school_events", "schools", "wards")
+    return ward_profile(*tables)

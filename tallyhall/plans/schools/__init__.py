@@ -1,0 +1 @@
+"""Work with schools, from the hand-kept activity log."""

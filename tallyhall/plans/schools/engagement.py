@@ -1,0 +1,160 @@
+"""How many schools and pupils were reached: by week, by school, by ward and in headline figures."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.labels import percent_label
+from tallyhall.functions.numbers import percent_int, truncate_to_int
+from tallyhall.functions.sums import exact_sum, total, truncated_sum
+from tallyhall.functions.text import match_key
+from tallyhall.operators.name_matching import official_wards
+from tallyhall.operators.reshape import align, explode_items, headline_row
+from tallyhall.operators.timeseries import resample_weekly, with_running_totals
+from tallyhall.settings import AS_OF, HAND_SET, HandSetFigures
+from tallyhall.sinks.published import publish_csv
+from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.workspace import output_folder
+
+
+def engagement_measures() -> dict[str, Column]:
+    """What is added up for any period of the log. Half pupils count until the sum is truncated."""
+    return {
+        "entries": F.count("*"),
+        "pupil_engagements": truncated_sum("pupil_count"),
+        "school_engagements": total("school_count"),
+    }
+
+
+def weekly_series(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Entries and engagements per Friday-ending week, with empty weeks filled and running totals."""
+    weeks = resample_weekly(log, "event_date", engagement_measures(), by)
+    return with_running_totals(weeks, ["pupil_engagements", "school_engagements"], "week_ending", by)
+
+
+def weekly_engagement(log: DataFrame) -> DataFrame:
+    """The published weekly series, over all programmes."""
+    return weekly_series(log).drop("entries")
+
+
+def mention_counts(log: DataFrame) -> DataFrame:
+    """How many ``mentions`` the log has of each ``school_name``, exactly as typed."""
+    return explode_items(log, "school_list", "school_name").groupBy("school_name").agg(F.count("*").alias("mentions"))
+
+
+def engagements_by_school(log: DataFrame, schools: DataFrame) -> DataFrame:
+    """Engagements per listed school, with its ward if the register has that exact name."""
+    return (
+        mention_counts(log)
+        .join(schools, "school_name", "left")
+        .select("school_name", F.col("mentions").alias("count_of_engagements"), "ward_name", "ward_code")
+    )
+
+
+def ward_spellings(log: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """The ``mentions`` and ``pupils`` of each ward spelling's ``key``. Every listed ward gets the entry's whole count."""
+    return (
+        explode_items(log, "ward_list", "raw_ward")
+        .groupBy(match_key("raw_ward").alias("key"), *by)
+        .agg(F.count("*").alias("mentions"), exact_sum("pupil_count").alias("pupils"))
+    )
+
+
+def pupils_by_ward(log: DataFrame, wards: DataFrame, min_score: float = 0) -> DataFrame:
+    """Pupils per official ward. Any text goes to its nearest ward, unless that scores under ``min_score``."""
+    placed = official_wards(wards).nearest(ward_spellings(log))
+    if min_score > 0:
+        placed = placed.where(F.col("score") >= min_score)
+    return placed.groupBy(F.col("code").alias("ward_code"), F.col("name").alias("ward")).agg(
+        truncated_sum("pupils").alias("pupil_engagements")
+    )
+
+
+def area_coverage(by_school: DataFrame, pupils: DataFrame, schools: DataFrame, wards: DataFrame) -> DataFrame:
+    """Schools, engagements and pupils per ward, from ``engagements_by_school`` and ``pupils_by_ward``.
+
+    Every official ward has a row. So has each other spelling of a ward in the register, showing only its schools.
+    """
+    engaged = by_school.groupBy("ward_code").agg(
+        F.count("*").alias("schools_engaged"), F.sum("count_of_engagements").alias("total_engagements")
+    )
+    official = wards.select(F.col("wd21cd").alias("ward_code"), F.col("wd21nm").alias("ward"))
+    registered = schools.select("ward_code", F.col("ward_name").alias("ward"), F.lit(1).alias("count_of_schools"))
+    coverage = align([official.join(engaged, "ward_code", "left"), registered.dropna(), pupils], ["ward_code", "ward"])
+    return coverage.withColumn("percent_engaged", percent_int("schools_engaged", "count_of_schools"))
+
+
+def engagement_headlines(
+    log: DataFrame,
+    schools: DataFrame,
+    by_school: DataFrame,
+    pupils: DataFrame,
+    hand_set: HandSetFigures = HAND_SET,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """One row of headline figures, with the remainders that show how much no ward received."""
+    figures = headline_row(
+        log.agg(exact_sum("pupil_count").alias("pupils"), F.min("event_date").alias("earliest_date")),
+        schools.agg(F.count("*").alias("schools_total"), F.count_if(F.isnull("ward_name")).alias("schools_without_ward")),
+        by_school.where(F.isnull("ward_code")).agg(total("count_of_engagements").alias("engagements_without_ward")),
+        pupils.agg(total("pupil_engagements").alias("pupils_placed")),
+    )
+    return figures.select(
+        F.lit(as_of.isoformat()).cast("date").alias("build_date"),
+        "earliest_date",
+        truncate_to_int(F.col("pupils") - F.col("pupils_placed")).alias("pupils_without_ward"),
+        "engagements_without_ward",
+        percent_label(F.lit(hand_set.unique_schools), "schools_total").alias("percent_engaged"),
+        "schools_total",
+        "schools_without_ward",
+        truncate_to_int("pupils").alias("pupil_engagements"),
+        F.lit(hand_set.school_engagements).cast("bigint").alias("school_engagements"),
+        F.lit(hand_set.unique_schools).cast("bigint").alias("unique_schools"),
+    )
+
+
+def run_weekly_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish pupil and school engagements per week, in week order."""
+    report = weekly_engagement(read_table(spark, data_dir, "school_events"))
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/weekly_engagement", order_by=["week_ending"])
+
+
+def run_resample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every programme its own gap-filled weekly series."""
+    return weekly_series(read_table(spark, data_dir, "school_events"), by=["programme_id"])
+
+
+def run_entity_engagement_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish engagements per school, largest count first."""
+    report = engagements_by_school(*read_tables(spark, data_dir, "school_events", "schools"))
+    path = f"{output_folder(spark, output_dir)}/entity_engagement_counts"
+    return publish_csv(report, path, order_by=[F.desc("count_of_engagements"), "school_name"])
+
+
+def run_area_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_school: DataFrame | None = None
+) -> DataFrame:
+    """Publish schools, engagements and pupils per ward. Pass ``by_school`` if it is already computed."""
+    log, schools, wards = read_tables(spark, data_dir, "school_events", "schools", "wards")
+    by_school = engagements_by_school(log, schools) if by_school is None else by_school
+    report = area_coverage(by_school, pupils_by_ward(log, wards), schools, wards)
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/area_coverage", order_by=["ward_code", "ward"])
+
+
+def run_engagement_headlines(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hand_set: HandSetFigures = HAND_SET,
+    as_of: date = AS_OF,
+    by_school: DataFrame | None = None,
+    pupils: DataFrame | None = None,
+) -> DataFrame:
+    """Publish the school headline figures. Pass ``by_school`` and ``pupils`` if they are already computed."""
+    log, schools, wards = read_tables(spark, data_dir, "school_events", "schools", "wards")
+    by_school = engagements_by_school(log, schools) if by_school is None else by_school
+    pupils = pupils_by_ward(log, wards) if pupils is None else pupils
+    report = engagement_headlines(log, schools, by_school, pupils, hand_set, as_of)
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/engagement_headlines")

@@ -1,0 +1,50 @@
+"""Estimates of how many pupils an activity reached, for entries that do not say."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.lists import decode_list, is_unparsed_list
+from tallyhall.functions.numbers import finite
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import materialise_with
+
+TRAIN_BEFORE = date(2023, 10, 1)
+# An activity seen less often than this takes the overall rate.
+_FEWEST_EXAMPLES = 3
+
+
+def estimated_pupil_counts(log: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """Learn from counted entries before ``train_before`` and estimate all others, showing any known count.
+
+    The model is the median of pupils per school for each kind of activity. Medians minimise the absolute error,
+    shrug off mistyped counts, and are learnt from mergeable summaries in one pass.
+    """
+    # The list is believed over the typed number of schools, unless it is cut off or empty.
+    listed = F.when(~is_unparsed_list("school_list"), F.array_size(F.array_compact(decode_list("school_list"))))
+    entries = log.select(
+        "entry_id",
+        "event_date",
+        F.coalesce("activity", F.lit("")).alias("activity"),
+        F.greatest(F.coalesce(F.nullif(listed, F.lit(0)), "school_count"), F.lit(1)).alias("schools"),
+        F.when(F.col("pupil_count") >= 0, finite("pupil_count")).alias("known_count"),
+    )
+    trains = F.coalesce(F.isnotnull("known_count") & (F.col("event_date") < train_before.isoformat()), F.lit(False))
+    rates, learnt = materialise_with(
+        entries.where(trains)
+        .rollup("activity")
+        .agg(F.percentile_approx(F.col("known_count") / F.col("schools"), 0.5).alias("rate"), F.count("*").alias("seen")),
+        overall=F.max(F.when(F.isnull("activity"), F.col("rate"))),
+    )
+    rate = F.coalesce("rate", F.lit(learnt["overall"]))
+    return (
+        entries.where(~trains)
+        .join(rates.where(F.col("seen") >= _FEWEST_EXAMPLES), "activity", "left")
+        .select("entry_id", "known_count", (rate * F.col("schools")).alias("predicted_count"))
+    )
+
+
+def run_pupil_count_imputation(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+    """Estimate pupil counts for uncounted, undated and later entries."""
+    return estimated_pupil_counts(read_table(spark, data_dir, "school_events"), train_before)

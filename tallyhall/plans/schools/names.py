@@ -1,0 +1,77 @@
+"""The names typed into the activity log: decoded from their list cells and linked to official ones."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.lists import decode_list, is_unparsed_list
+from tallyhall.functions.text import match_key
+from tallyhall.operators.name_matching import by_weighted_ratios, official_wards
+from tallyhall.operators.ranking import top_rows
+from tallyhall.operators.reshape import explode_items
+from tallyhall.operators.similarity_join import leading_pairs
+from tallyhall.plans.schools.engagement import mention_counts
+from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.workspace import materialise
+
+_WARD_COLUMNS = {"code": "ward_code", "name": "ward_name"}
+
+
+def decoded_lists(log: DataFrame) -> DataFrame:
+    """Each entry's schools and wards as arrays, with a flag on cells that were not lists."""
+    return log.select(
+        "entry_id",
+        decode_list("school_list").alias("school_items"),
+        decode_list("ward_list").alias("ward_items"),
+        is_unparsed_list("school_list").alias("school_unparsed"),
+        is_unparsed_list("ward_list").alias("ward_unparsed"),
+    )
+
+
+def canonical_wards(log: DataFrame, wards: DataFrame, min_score: float = 0) -> DataFrame:
+    """Each listed ward beside its nearest official name. An entry without wards keeps one row, at position 0."""
+    items = log.select("entry_id", F.posexplode_outer(decode_list("ward_list")).alias("position", "raw_ward"))
+    items = items.withColumn("position", F.coalesce(F.col("position") + 1, F.lit(0)))
+    return official_wards(wards).canonicalize(items, "raw_ward", min_score=min_score).withColumnsRenamed(_WARD_COLUMNS)
+
+
+def weighted_ward_matches(log: DataFrame, wards: DataFrame) -> DataFrame:
+    """Each distinct ward spelling beside the official name with the best weighted score."""
+    spellings = explode_items(log, "ward_list", "raw_ward").select("raw_ward").distinct()
+    return official_wards(wards).canonicalize(spellings, "raw_ward", by_weighted_ratios).withColumnsRenamed(_WARD_COLUMNS)
+
+
+def school_matches(log: DataFrame, schools: DataFrame, min_score: float = 90) -> DataFrame:
+    """Each listed name that the register lacks, beside the registered school it most resembles, if any does.
+
+    The search is exact although both sides may be large. Ties go to the least school name.
+    """
+    unknown = materialise(
+        mention_counts(log)
+        .join(schools, "school_name", "left_anti")
+        .select(F.col("school_name").alias("raw_name"), "mentions", match_key("school_name").alias("probe"))
+    )
+    register = schools.select("school_name", "ward_code", match_key("school_name").alias("target"))
+    register = materialise(top_rows(register, ["target"], [F.col("school_name")], 1).drop("rank"))
+    pairs = leading_pairs(unknown.select("probe").distinct(), register.select("target"), min_score)
+    best = top_rows(pairs.join(register, "target"), ["probe"], [F.desc("score"), F.col("school_name")], 1)
+    return unknown.join(best, "probe", "left").select("raw_name", "mentions", "school_name", "ward_code", "score")
+
+
+def run_decode_list_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the log's printed lists into arrays."""
+    return decoded_lists(read_table(spark, data_dir, "school_events"))
+
+
+def run_fuzzy_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the log's free-text ward names with official names and codes."""
+    return canonical_wards(*read_tables(spark, data_dir, "school_events", "wards"))
+
+
+def run_fuzzy_canonicalize_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the log's ward spellings with the score that tolerates reordered and partial words."""
+    return weighted_ward_matches(*read_tables(spark, data_dir, "school_events", "wards"))
+
+
+def run_fuzzy_school_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link misspelt school names in the log to the register."""
+    return school_matches(*read_tables(spark, data_dir, "school_events", "schools"))

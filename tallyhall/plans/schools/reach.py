@@ -1,0 +1,126 @@
+"""Which schools a programme has reached, which it has not, and how they connect."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, month_start, week_ending
+from tallyhall.functions.lists import decode_list
+from tallyhall.operators.components import connected_components
+from tallyhall.operators.reshape import explode_items
+from tallyhall.operators.timeseries import running_total
+from tallyhall.sinks.published import publish_parquet
+from tallyhall.sources.tables import read_table, read_tables
+from tallyhall.workspace import materialise, output_folder
+
+LAPSED_BEFORE = date(2023, 9, 1)
+# 2^14 registers give a standard error of 0.8%. Sketches of few schools stay small and all but exact.
+_SKETCH_BITS = 14
+
+
+def unengaged_schools(log: DataFrame, schools: DataFrame, lapsed_before: date = LAPSED_BEFORE) -> DataFrame:
+    """The outreach list: registered schools with no entry dated ``lapsed_before`` or later."""
+    contact = (
+        log.select(F.explode(F.array_distinct(decode_list("school_list"))).alias("school_name"), "event_date")
+        .groupBy("school_name")
+        .agg(F.count("*").alias("entries"), F.max("event_date").alias("last_engaged"))
+    )
+    return (
+        schools.join(contact, "school_name", "left")
+        .where(F.isnull("last_engaged") | (F.col("last_engaged") < lapsed_before.isoformat()))
+        .select(
+            "school_name",
+            "ward_code",
+            F.when(F.isnull("entries"), "never").otherwise("lapsed").alias("status"),
+            F.coalesce("entries", F.lit(0)).alias("entries"),
+            "last_engaged",
+        )
+    )
+
+
+def unique_schools_by_week(log: DataFrame, schools: DataFrame) -> DataFrame:
+    """Per programme and week: registered schools that were active, that were new, and reached so far.
+
+    A school is new in its first week only, so the running distinct count is a running sum.
+    """
+    weeks_of_school = (
+        explode_items(log.where(F.isnotnull("event_date")), "school_list", "school_name")
+        .groupBy("programme_id", "school_name")
+        .agg(F.sort_array(F.collect_set(week_ending("event_date"))).alias("weeks"))
+        .join(schools, "school_name", "left_semi")
+    )
+    return (
+        weeks_of_school.select("programme_id", F.posexplode_outer("weeks").alias("earlier_weeks", "week_ending"))
+        .groupBy("programme_id", "week_ending")
+        .agg(F.count("*").alias("active_schools"), F.count_if(F.col("earlier_weeks") == 0).alias("new_schools"))
+        .withColumn("unique_schools", running_total("new_schools", "week_ending", ["programme_id"]))
+    )
+
+
+def monthly_school_sketches(log: DataFrame) -> DataFrame:
+    """Per programme and month, the mentions of schools and a mergeable sketch of the distinct ones."""
+    return (
+        explode_items(log.where(F.isnotnull("event_date")), "school_list", "school_name")
+        .groupBy("programme_id", month_start("event_date").alias("month"))
+        # Names are hashed first because a sketch would ignore empty text.
+        .agg(F.count("*").alias("mentions"), F.hll_sketch_agg(F.xxhash64("school_name"), _SKETCH_BITS).alias("sketch"))
+    )
+
+
+def estimated_unique_schools(sketches: DataFrame) -> DataFrame:
+    """Mentions and estimated distinct schools by month, by year and over "all" time, from monthly sketches alone."""
+    periods = F.array(month_label("month"), F.date_format("month", "yyyy"), F.lit("all"))
+    return (
+        sketches.withColumn("period", F.explode(periods))
+        .groupBy("programme_id", "period")
+        .agg(F.sum("mentions").alias("mentions"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_schools"))
+    )
+
+
+def school_networks(log: DataFrame, schools: DataFrame) -> DataFrame:
+    """Each listed, registered school with the network that shared activities tie it into.
+
+    An entry links each of its schools to just one of them, which connects as much as linking every pair would.
+    """
+    listed = materialise(
+        explode_items(log, "school_list", "school_name")
+        .join(schools, "school_name")
+        .select("school_name", "ward_code", F.min("school_name").over(Window.partitionBy("entry_id")).alias("partner"))
+        .distinct()
+    )
+    components = connected_components(listed.select("school_name", "partner")).withColumnRenamed("node", "school_name")
+    members = materialise(
+        listed.select("school_name", "ward_code")
+        .distinct()
+        .join(components, "school_name", "left")
+        .withColumn("component", F.coalesce("component", "school_name"))
+    )
+    networks = members.groupBy("component").agg(
+        F.min("school_name").alias("network"),
+        F.count("*").alias("network_size"),
+        F.count_distinct("ward_code").alias("network_wards"),
+    )
+    return members.join(networks, "component").select("school_name", "network", "network_size", "network_wards")
+
+
+def run_unengaged_schools(spark: SparkSession, data_dir: str, lapsed_before: date = LAPSED_BEFORE) -> DataFrame:
+    """List registered schools that were never engaged or have lapsed."""
+    return unengaged_schools(*read_tables(spark, data_dir, "school_events", "schools"), lapsed_before)
+
+
+def run_unique_schools_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each programme's distinct schools, week by week."""
+    return unique_schools_by_week(*read_tables(spark, data_dir, "school_events", "schools"))
+
+
+def run_approx_unique_schools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store monthly sketches of schools, and estimate distinct schools for longer periods from them."""
+    sketches = monthly_school_sketches(read_table(spark, data_dir, "school_events"))
+    stored = publish_parquet(sketches, f"{output_folder(spark, output_dir)}/monthly_school_sketches")
+    return estimated_unique_schools(stored)
+
+
+def run_school_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the networks of schools that shared activities connect."""
+    return school_networks(*read_tables(spark, data_dir, "school_events", "schools"))

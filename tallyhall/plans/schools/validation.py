@@ -1,0 +1,44 @@
+"""Checks of the activity log, so that faulty entries can be set aside and sent back."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.lists import decode_list, is_unparsed_list
+from tallyhall.functions.numbers import finite
+from tallyhall.operators.reshape import explode_items
+from tallyhall.sinks.published import publish_parquet, write_parquet
+from tallyhall.sources.tables import read_tables
+from tallyhall.workspace import output_folder
+
+
+def with_problems(log: DataFrame, schools: DataFrame) -> DataFrame:
+    """Every entry with the array of its ``problems``, which is empty for a sound one."""
+    content = [name for name in log.columns if name not in ("entry_id", "logged_at")]
+    originals = log.groupBy(*content).agg(F.min("entry_id").alias("entry_id"))
+    strangers = explode_items(log, "school_list", "school_name").join(schools, "school_name", "left_anti")
+    pupils = finite("pupil_count")
+    listed = F.coalesce(F.array_size(F.array_compact(decode_list("school_list"))), F.lit(0))
+    checks = {
+        "no_date": F.isnull("event_date"),
+        "bad_pupil_count": pupils.isNull() | (pupils < 0) | (pupils != F.rint(pupils)),
+        "unparsed_list": is_unparsed_list("school_list") | is_unparsed_list("ward_list"),
+        "count_mismatch": F.col("school_count") != listed,
+        "unknown_school": F.col("has_stranger"),
+        "repeated_entry": F.isnull("is_original"),
+    }
+    problems = F.array_compact(F.array(*(F.when(failed, problem) for problem, failed in checks.items())))
+    return (
+        log.join(originals.select("entry_id", F.lit(True).alias("is_original")), "entry_id", "left")
+        .join(strangers.select("entry_id").distinct().withColumn("has_stranger", F.lit(True)), "entry_id", "left")
+        .select(*log.columns, problems.alias("problems"))
+    )
+
+
+def run_school_event_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the log into a quarantine and an accepted table, and list each faulty entry's problems."""
+    log, schools = read_tables(spark, data_dir, "school_events", "schools")
+    output = output_folder(spark, output_dir)
+    faulty = with_problems(log, schools).where(F.size("problems") > 0)
+    quarantine = publish_parquet(faulty, f"{output}/quarantine/school_events")
+    write_parquet(log.join(quarantine, "entry_id", "left_anti"), f"{output}/accepted/school_events")
+    return quarantine.select("entry_id", F.explode("problems").alias("problem"), "programme_id")

@@ -1,0 +1 @@
+"""The data behind the public pages: panels, maps, charts and their labels."""

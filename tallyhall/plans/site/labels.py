@@ -1,0 +1,89 @@
+"""Whole tables with the labels that pages and charts display."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import decimal_year
+from tallyhall.functions.labels import compact_label, date_label, number_label
+from tallyhall.functions.numbers import leading_number
+from tallyhall.functions.sums import truncated_sum
+from tallyhall.operators.reshape import melt
+from tallyhall.plans.grants.sheets import period_columns
+from tallyhall.plans.schools.engagement import weekly_engagement
+from tallyhall.sources.tables import read_table
+
+_SHARE_TAGGED = "Share tagged"
+# The columns of ``labelled_dates`` and the style of each.
+_DATE_COLUMNS = {
+    "iso_date": "iso",
+    "day_month_year": "day_month_year",
+    "day_month": "day_month",
+    "month_year": "month_year",
+    "year_label": "year",
+}
+
+
+def programme_media_figures(current: DataFrame) -> DataFrame:
+    """Four media figures per programme, as title and value rows."""
+    sums = current.groupBy("programme_id").agg(
+        F.count("news_headline").alias("articles"),
+        truncated_sum("audience_reach").alias("reach"),
+        truncated_sum("uv").alias("views"),
+        F.expr("100 * count(custom_tags) div count(*)").alias("tagged"),
+    )
+    titles = {"Total media": "articles", "Total audience reach": "reach", "Total unique views": "views", _SHARE_TAGGED: "tagged"}
+    return melt(sums, ["programme_id"], titles)
+
+
+def labelled_kpis(figures: DataFrame, percentages: tuple[str, ...] = (_SHARE_TAGGED,)) -> DataFrame:
+    """Add a full and a compact label to title and value rows. Titles in ``percentages`` get a percent sign."""
+    suffix = F.when(F.col("title").isin(*percentages), "%").otherwise("")
+    return figures.withColumns({"label": number_label("value", suffix=suffix), "compact_label": compact_label("value")})
+
+
+def labelled_series(series: DataFrame, day: str, measure: str) -> DataFrame:
+    """A series ready to chart: a numeric time axis, and tooltip text for each point."""
+    return series.select(
+        day,
+        decimal_year(day).alias("decimal_year"),
+        F.col(measure).alias("value"),
+        date_label(day, "long").alias("date_label"),
+        number_label(measure).alias("value_label"),
+    )
+
+
+def labelled_dates(log: DataFrame) -> DataFrame:
+    """Each log entry's date in all the forms that pages use."""
+    return log.select("entry_id", *(date_label("event_date", style).alias(name) for name, style in _DATE_COLUMNS.items()))
+
+
+def labelled_cells(rows: DataFrame) -> DataFrame:
+    """How each distinct period cell would be displayed as a figure, going by the number it starts with."""
+    return (
+        rows.select(F.explode(F.array(*period_columns(rows))).alias("raw_value"))
+        .where(F.isnotnull("raw_value"))
+        .groupBy("raw_value")
+        .agg(F.count("*").alias("cell_count"), leading_number("raw_value").alias("number"))
+        .withColumn("label", number_label("number"))
+    )
+
+
+def run_labelled_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each programme's media figures with their display labels."""
+    return labelled_kpis(programme_media_figures(read_table(spark, data_dir, "media_current")))
+
+
+def run_labelled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the cumulative pupil series, ready to chart."""
+    weeks = weekly_engagement(read_table(spark, data_dir, "school_events"))
+    return labelled_series(weeks, "week_ending", "cumulative_pupil_engagements")
+
+
+def run_labelled_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the date labels to every entry of the activity log."""
+    return labelled_dates(read_table(spark, data_dir, "school_events"))
+
+
+def run_labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each distinct hand-typed workbook cell would be displayed."""
+    return labelled_cells(read_table(spark, data_dir, "grant_rows"))

@@ -1,0 +1,37 @@
+"""The data behind hex maps. Each programme's maps show that programme's figures."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.labels import short_label
+from tallyhall.operators.hexgrid import steps_to_active
+from tallyhall.sources.layouts import read_hexes
+from tallyhall.sources.tables import read_tables
+
+_PLACE = ["programme_id", "ward_code"]
+
+
+def area_map_table(hexes: DataFrame, figures: DataFrame, measure: str) -> DataFrame:
+    """Every hex with a short label and the sum of ``measure`` for its ward, which is null where there is none."""
+    values = figures.groupBy(*_PLACE).agg(F.sum(measure).alias("value"))
+    return hexes.join(values, _PLACE, "left").select(
+        "file_id", "ward_code", "name", "q", "r", short_label("name").alias("label"), "value"
+    )
+
+
+def distance_to_activity(hexes: DataFrame, events: DataFrame) -> DataFrame:
+    """How many steps each placed hex lies from a ward that held an event; null if none can be reached."""
+    active = events.where(F.col("event_count") > 0).select(*_PLACE).distinct().withColumn("active", F.lit(True))
+    return steps_to_active(hexes.dropna(subset=["q", "r"]).join(active, _PLACE, "left"))
+
+
+def run_area_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put confirmed volunteers on every hex map."""
+    inbox, volunteers = read_tables(spark, data_dir, "source_files", "volunteers_by_ward")
+    return area_map_table(read_hexes(inbox), volunteers, "confirmed")
+
+
+def run_hex_distance_to_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cold spots of every hex map."""
+    inbox, events = read_tables(spark, data_dir, "source_files", "events_by_ward")
+    return distance_to_activity(read_hexes(inbox), events)

@@ -1,0 +1,44 @@
+"""The figures on each scheme's page, filled from the published theme tables."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.labels import number_label
+from tallyhall.operators.reshape import melt, pivoted
+from tallyhall.plans.grants.scorecards import DEFINITIONS, Term, cells_of, gather_cells, kpi_values
+from tallyhall.plans.grants.sheets import SHEET
+from tallyhall.plans.grants.themes import run_theme_tables
+from tallyhall.settings import GRANTS, GrantSettings
+
+# Panels that show the total of a whole theme.
+THEME_PANELS = {
+    "outputs": "OUTPUTS - FUNDED",
+    "art_forms": "ART FORM - FUNDED",
+    "priority_groups": "PRIORITY GROUPS - FUNDED",
+}
+MONEY_PANELS = ("funding", "awarded")
+
+
+def scheme_panels(
+    tables: DataFrame, definitions: Sequence[Term] = DEFINITIONS, theme_panels: Mapping[str, str] = THEME_PANELS
+) -> DataFrame:
+    """The value and display label of every panel, for every sheet in the theme ``tables``."""
+    sheets = tables.groupBy(*SHEET).agg(
+        gather_cells(cells_of(definitions)), *pivoted("theme", "row_total", theme_panels, F.max)
+    )
+    panels = melt(sheets, SHEET, kpi_values(definitions) | {panel: panel for panel in theme_panels}, "panel")
+    currency = F.when(F.col("panel").isin(*MONEY_PANELS), "£").otherwise("")
+    return panels.withColumn("label", number_label("value", prefix=currency))
+
+
+def run_site_data_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    definitions: Sequence[Term] = DEFINITIONS,
+    grants: GrantSettings = GRANTS,
+) -> DataFrame:
+    """Publish the tree of theme tables, load it again, and fill every scheme page from what was loaded."""
+    return scheme_panels(run_theme_tables(spark, data_dir, output_dir, grants), definitions)

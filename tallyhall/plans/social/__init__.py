@@ -1,0 +1 @@
+"""Social media accounts, from their weekly exports."""

@@ -1,0 +1,91 @@
+"""Social audiences and engagement: headline figures, weekly series and trends."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.numbers import row_total
+from tallyhall.functions.sums import total
+from tallyhall.operators.reshape import unfold
+from tallyhall.operators.timeseries import running_total
+from tallyhall.plans.social.weeks import current_weeks
+from tallyhall.settings import PLATFORMS
+from tallyhall.sinks.published import publish_csv
+from tallyhall.sources.tables import read_table
+from tallyhall.workspace import output_folder
+
+HEADLINE_MEASURES = {
+    "Audience last": "audience_last",
+    "Total engagements": "engagements_total",
+    "Total audience gained": "audience_gained_total",
+    "Total impressions": "impressions_total",
+}
+# A slope smaller than this is rounding noise on a flat series.
+_FLAT = 1e-9
+
+
+def social_headlines(social: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
+    """A row per figure and a column per platform, defined as they have always been published.
+
+    Every exported row counts, and "Audience last" adds up weekly snapshots. ``combined_weeks`` does neither.
+    """
+    rows = unfold(
+        {"title": F.lit(title)} | {name: total(F.when(F.col("platform") == name, F.col(measure))) for name in platforms}
+        for title, measure in HEADLINE_MEASURES.items()
+    )
+    return social.agg(rows).withColumn("total", row_total(platforms))
+
+
+def combined_weeks(weeks: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
+    """One series per programme from ``current_weeks``. An account that skips a week keeps its last audience.
+
+    Snapshots are turned into changes per account, which add up like any other amount; their running total is the
+    programme's audience. No grid of accounts by weeks is built.
+    """
+    account = Window.partitionBy("programme_id", "account_id").orderBy("week_ending")
+    earlier = F.last("audience_last", ignorenulls=True).over(account.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        weeks.where(F.col("platform").isin(*platforms))
+        .withColumn("change", F.col("audience_last") - F.coalesce(earlier, F.lit(0)))
+        .groupBy("programme_id", "week_ending")
+        .agg(
+            F.count("*").alias("accounts_reporting"),
+            running_total(total("change"), "week_ending", ["programme_id"]).alias("audience"),
+            total("engagements_total").alias("engagements"),
+            total("audience_gained_total").alias("audience_gained"),
+            total("impressions_total").alias("impressions"),
+        )
+    )
+
+
+def audience_trends(weeks: DataFrame, weeks_ahead: int = 13) -> DataFrame:
+    """Each account's least-squares growth per week, and its audience projected ``weeks_ahead`` of its last week."""
+    time, audience = F.unix_date("week_ending") / 7, F.col("audience_last").cast("double")
+    slope = F.regr_slope(audience, time)
+    return (
+        weeks.where(audience.isNotNull())
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.max("week_ending").alias("last_week"),
+            F.when(F.abs(slope) < _FLAT, 0.0).otherwise(slope).alias("weekly_growth"),
+            (F.avg(audience) + slope * (F.max(time) - F.avg(time) + weeks_ahead)).alias("forecast"),
+        )
+    )
+
+
+def run_social_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish four social figures per platform and overall."""
+    report = social_headlines(read_table(spark, data_dir, "social_weekly"))
+    return publish_csv(report, f"{output_folder(spark, output_dir)}/social_headlines")
+
+
+def run_social_weekly_combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each programme one weekly series over all its accounts."""
+    return combined_weeks(current_weeks(read_table(spark, data_dir, "social_weekly")))
+
+
+def run_social_audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each account's audience trend and project it one quarter ahead."""
+    return audience_trends(current_weeks(read_table(spark, data_dir, "social_weekly")))

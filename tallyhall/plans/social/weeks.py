@@ -1,0 +1,61 @@
+"""One current row per account and week, from exports that repeat and restate each other."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label
+from tallyhall.operators.ranking import latest_rows
+from tallyhall.sinks.stored import AppendTable, PartitionedTable
+from tallyhall.sources.deliveries import deliveries
+from tallyhall.sources.tables import SCHEMAS, read_table
+from tallyhall.workspace import concurrently, output_folder
+
+# The latest load wins. The other columns only make the choice between simultaneous loads repeatable.
+PRECEDENCE = (
+    "loaded_at",
+    "impressions_total",
+    "engagements_total",
+    "audience_last",
+    "audience_gained_total",
+    "platform",
+    "programme_id",
+)
+_KEYS = ("account_id", "week_ending")
+
+
+def current_weeks(social: DataFrame) -> DataFrame:
+    """The one whole row that stands for each account and week. Undated rows are left out."""
+    return latest_rows(social.where(F.isnotnull("week_ending")), _KEYS, PRECEDENCE)
+
+
+class SocialWeeks:
+    """``current_weeks`` as a stored table in folders by month, with a quarantine for undated rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.table = PartitionedTable(spark, f"{path}/weeks", f"{SCHEMAS['social_weekly']}, month string", "month")
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", SCHEMAS["social_weekly"])
+
+    def merge(self, delivery: DataFrame, delivery_id: int) -> None:
+        """Take in one delivery, rewriting only the months it has rows for. Safe to repeat, in any order."""
+        dated = delivery.where(F.isnotnull("week_ending")).withColumn("month", month_label("week_ending"))
+        months = self.table.partitions_of(dated)
+        concurrently(
+            self.spark,
+            lambda: self.quarantine.append(delivery.where(F.isnull("week_ending")), delivery_id),
+            lambda: self.table.replace(months, current_weeks(dated.unionByName(self.table.read(months)))),
+        )
+
+    def read(self) -> DataFrame:
+        weeks = self.table.read()
+        return weeks.select(*_KEYS, *weeks.drop(*_KEYS, "month").columns)
+
+
+def run_social_weekly_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Merge the weekly exports into the stored table in ``batches`` deliveries, and return the table."""
+    weeks = SocialWeeks(spark, f"{output_folder(spark, output_dir)}/social_weeks")
+    for number, delivery in enumerate(deliveries(read_table(spark, data_dir, "social_weekly"), "loaded_at", batches)):
+        weeks.merge(delivery, number)
+    return weeks.read()

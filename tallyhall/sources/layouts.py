@@ -1,0 +1,43 @@
+"""Hex map layouts: JSON files that place each ward, keyed by its code, on a grid."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhall.sources.delimited import file_text
+
+_LAYOUT = "struct<layout: string, hexes: map<string, struct<n: string, label: string, q: int, r: int, colour: string>>>"
+# The JSON reader ignores whatever follows a first complete value. Parsing each file as a member of an
+# envelope, whose last member must be reached, makes trailing junk an error.
+_ENVELOPE = f"file {_LAYOUT}, complete boolean, fault string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+
+def _parse(inbox: DataFrame) -> DataFrame:
+    """Each layout file with ``document``, which is null unless the file is complete and of the right shape."""
+    wrapped = F.concat(F.lit('{"file":'), file_text(), F.lit(',"complete":true}'))
+    envelope = F.col("envelope")
+    sound = envelope.complete & envelope.fault.isNull() & envelope.file.layout.isNotNull()
+    return (
+        inbox.where(F.col("file_path").endswith(".hexjson"))
+        # A generator pins the parse to one place; a plain column would be parsed again for each member used.
+        .withColumn("envelope", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+        .withColumn("document", F.when(sound & F.forall(F.map_values(envelope.file.hexes), F.isnotnull), envelope.file))
+    )
+
+
+def read_hexes(inbox: DataFrame) -> DataFrame:
+    """One row per layout file and ward code. Of a code listed twice, the last entry counts."""
+    entries = _parse(inbox).select(
+        "file_id", "programme_id", "document.layout", F.posexplode("document.hexes").alias("place", "ward_code", "hex")
+    )
+    return (
+        entries.groupBy("file_id", "programme_id", "layout", "ward_code")
+        .agg(F.max_by("hex", "place").alias("hex"))
+        .select("file_id", "programme_id", "ward_code", "layout", "hex.*")
+        .withColumnRenamed("n", "name")
+    )
+
+
+def unreadable_layouts(inbox: DataFrame) -> DataFrame:
+    """The layout files that give no rows because they are cut off or of another shape."""
+    return _parse(inbox).where(F.col("document").isNull()).select("file_id", "programme_id", "file_path")

@@ -1,0 +1,71 @@
+"""Stored cell text of one XLSX file, which is a zip archive of XML parts. Runs inside tasks."""
+
+import io
+import posixpath
+import zipfile
+from collections.abc import Collection, Iterator
+from xml.etree import ElementTree
+
+SheetRows = dict[int, dict[int, str]]
+
+
+def read_sheets(content: bytes, wanted: Collection[str]) -> dict[str, SheetRows]:
+    """The filled cells of each wanted sheet that the file has, by row number and then column number."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts, strings = {}, []
+        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            parts[link.attrib["Id"]] = part
+            if link.get("Type", "").endswith("/sharedStrings"):
+                strings = [_joined_text(item) for item in _elements(archive, part, "si")]
+        sheets = {}
+        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+            attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+            if attributes["name"] in wanted and attributes["name"] not in sheets:
+                sheets[attributes["name"]] = _filled_rows(archive, parts[attributes["id"]], strings)
+        return sheets
+
+
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """Stream the elements of one name, in any namespace, freeing each after use."""
+    ending = "}" + name
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.endswith(ending):
+                yield element
+                element.clear()
+
+
+def _joined_text(item: ElementTree.Element) -> str:
+    """Plain or styled text in reading order, without phonetic hints."""
+    return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def _column_number(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
+
+
+def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
+    for child in cell:
+        if child.tag.endswith("}v") and child.text:
+            return strings[int(child.text)] if cell.get("t") == "s" else child.text
+        if child.tag.endswith("}is"):
+            return _joined_text(child)
+    return None
+
+
+def _filled_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> SheetRows:
+    """Rows and cells may omit their address, and then follow the one before."""
+    rows: SheetRows = {}
+    row_no = 0
+    for row in _elements(archive, part, "row"):
+        row_no, column = int(row.get("r", row_no + 1)), 0
+        for cell in row:
+            address = cell.get("r")
+            column = _column_number(address) if address else column + 1
+            if text := _cell_text(cell, strings):
+                rows.setdefault(row_no, {})[column] = text
+    return rows

@@ -1,0 +1,62 @@
+"""Grant workbooks taken in as they land in the inbox."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.sums import total
+from tallyhall.operators.reshape import append
+from tallyhall.plans.grants.sheets import clean_metric_sheets
+from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.sinks.stored import AppendTable
+from tallyhall.sources.workbooks import read_outcomes, read_problems, scan_workbooks, sheet_rows
+from tallyhall.streaming.job import StreamJob, read_stream
+from tallyhall.workspace import concurrently, materialise, output_folder
+
+
+def intake_log(outcomes: DataFrame, metrics: DataFrame) -> DataFrame:
+    """One row per workbook file: whether it could be read, and what its cleaned rows amount to."""
+    return (
+        append([outcomes, metrics.withColumnRenamed("workbook_id", "file_id")])
+        .groupBy("file_id")
+        .agg(
+            F.max("programme_id").alias("programme_id"),
+            F.when(F.bool_or(F.col("outcome") == "unreadable"), "unreadable").otherwise("loaded").alias("status"),
+            F.size(F.collect_set("scheme")).cast("bigint").alias("scheme_count"),
+            F.count("scheme").alias("row_count"),
+            total("total").alias("total_sum"),
+        )
+    )
+
+
+def workbook_inbox_job(inbox: DataFrame, path: str, grants: GrantSettings = GRANTS) -> StreamJob:
+    """Append each workbook's cleaned rows to ``metrics``, its problems to ``quarantine`` and a line to ``log``.
+
+    The log is written last, so a file that it lists is wholly stored.
+    """
+    spark = inbox.sparkSession
+
+    def outputs(scan: DataFrame) -> dict[str, DataFrame]:
+        metrics = clean_metric_sheets(sheet_rows(scan), grants)
+        return {"metrics": metrics, "quarantine": read_problems(scan), "log": intake_log(read_outcomes(scan), metrics)}
+
+    stream = scan_workbooks(inbox, grants.sheets)
+    tables = {name: AppendTable(spark, f"{path}/{name}", rows.schema) for name, rows in outputs(stream).items()}
+
+    def store(scan: DataFrame, batch_id: int) -> None:
+        rows = outputs(materialise(scan))
+        concurrently(
+            spark,
+            lambda: tables["metrics"].append(rows["metrics"], batch_id),
+            lambda: tables["quarantine"].append(rows["quarantine"].hint("rebalance"), batch_id),
+        )
+        tables["log"].append(rows["log"], batch_id)
+
+    return StreamJob(stream, path, store, tables["log"].read)
+
+
+def run_stream_workbook_inbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
+) -> DataFrame:
+    """Take in the workbooks that have landed in the inbox, and return the intake log."""
+    path = f"{output_folder(spark, output_dir)}/stream_workbook_inbox"
+    return workbook_inbox_job(read_stream(spark, data_dir, "source_files", path), path, grants).catch_up()

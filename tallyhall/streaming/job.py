@@ -1,0 +1,64 @@
+"""Running a stream into a stored table, and reading an input table as a stream."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyhall import files
+from tallyhall.sinks.published import is_complete, write_parquet
+from tallyhall.sinks.stored import KeyedTable
+from tallyhall.sources.tables import SCHEMAS, read_table_at, table_path
+
+BACKLOG_BATCHES = 3
+_MOST_FILES_PER_BATCH = 10_000
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, how to store each of its batches, and how to read the stored result.
+
+    Progress is checkpointed under ``path``. After a stop Spark repeats the unfinished batch under the same number,
+    and ``store`` replaces its own first attempt, so nothing is lost or counted twice.
+    """
+
+    stream: DataFrame
+    path: str
+    store: Callable[[DataFrame, int], None]
+    result: Callable[[], DataFrame]
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch at an interval such as "5 minutes" or, without one, until the input is caught up."""
+        writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.foreachBatch(self.store).start()
+
+    def catch_up(self) -> DataFrame:
+        """Process all input that has arrived, and return the stored result."""
+        self.start().awaitTermination()
+        return self.result()
+
+
+def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str) -> StreamJob:
+    """Store the rows of a streaming aggregate that each batch changes."""
+    table = KeyedTable(aggregate.sparkSession, f"{path}/table", aggregate.schema, keys)
+    return StreamJob(aggregate, path, table.upsert, table.read)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, path: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
+    """Read an input table as a stream whose backlog takes about ``batches`` batches.
+
+    A folder of Parquet files is followed in place. A table held in any other way cannot be, and is first split
+    once into such a folder under the job's ``path``.
+    """
+    folder = table_path(spark, data_dir, name)
+    table = read_table_at(spark, folder, name)
+    backlog = table.inputFiles()
+    if not (files.is_folder(spark, folder) and all(file.endswith(".parquet") for file in backlog)):
+        folder, backlog = f"{path}/landing/{name}", range(batches)
+        if not is_complete(spark, folder):
+            write_parquet(table.repartition(batches), folder)
+    files_per_batch = min(max(math.ceil(len(backlog) / batches), 1), _MOST_FILES_PER_BATCH)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

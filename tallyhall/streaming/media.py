@@ -1,0 +1,90 @@
+"""Press coverage kept current as the feeds arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, month_start
+from tallyhall.operators.reshape import append
+from tallyhall.plans.media.feeds import both_feeds, region_tags, reported_articles
+from tallyhall.settings import MEDIA, MediaSettings
+from tallyhall.sinks.stored import AppendTable
+from tallyhall.streaming.job import StreamJob, keep_current, read_stream
+from tallyhall.workspace import materialise_with, output_folder
+
+_VERSION = ["article_id", "loaded_at"]
+_ARTICLE_COLUMNS = [*_VERSION, "programme_id", "news_date", "news_headline", "outlet", "medium", "custom_tags"]
+
+
+def monthly_tags_job(current: DataFrame, historic: DataFrame, path: str, media: MediaSettings = MEDIA) -> StreamJob:
+    """Region tag counts per programme and month, over both feeds."""
+    counts = (
+        region_tags(reported_articles(both_feeds(current, historic), media), media)
+        .groupBy("programme_id", month_start("news_date").alias("month"), "region")
+        .agg(F.count("*").alias("tag_count"))
+        .withColumn("month", month_label("month"))
+    )
+    return keep_current(counts, ["programme_id", "month", "region"], path)
+
+
+def distinct_articles_job(current: DataFrame, path: str) -> StreamJob:
+    """Every version of every article, appended once however often and however late it is redelivered.
+
+    A batch is checked against the stored keys of its own load days, so no ever-growing stream state is needed and
+    files of other days are skipped. Copies within a batch collapse before they are shuffled.
+    """
+    versions = current.select(*_ARTICLE_COLUMNS, F.col("loaded_at").cast("date").alias("load_day"))
+    table = AppendTable(current.sparkSession, f"{path}/table", versions.schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrived, found = materialise_with(batch.distinct(), days=F.collect_set("load_day"))
+        known = table.read(before=batch_id).where(F.col("load_day").isin(found["days"]))
+        table.append(arrived.join(known, _VERSION, "left_anti"), batch_id)
+
+    return StreamJob(versions, path, store, lambda: table.read().drop("load_day"))
+
+
+def event_coverage_job(log: DataFrame, current: DataFrame, path: str, window_days: int = 7) -> StreamJob:
+    """For each day of a programme's activity, the distinct articles of that day and the days after it.
+
+    Both streams are keyed by programme and day and meet in one aggregate, each article under every day whose window
+    it falls in. Unlike a stream-stream join this never pairs entries with articles, and either may arrive first.
+    """
+    keys = ["programme_id", "event_date"]
+    covered = (
+        current.where(F.isnotnull("news_date"))
+        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+        .withColumn("event_date", F.date_sub(F.col("news_date").cast("date"), "days_before"))
+    )
+    signals = [
+        log.where(F.isnotnull("event_date")).select(*keys, "entry_id"),
+        covered.select(*keys, "article_id").dropDuplicates(),
+        covered.select(*keys, "news_date"),
+    ]
+    days = append(signals).groupBy(*keys).agg(
+        F.count("entry_id").alias("entries"),
+        F.count("article_id").alias("article_count"),
+        F.min("news_date").alias("first_news"),
+    )
+    return keep_current(days.where(F.col("entries") > 0), keys, path)
+
+
+def run_stream_media_monthly_tags(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, media: MediaSettings = MEDIA
+) -> DataFrame:
+    """Bring the stored region tag counts up to date with both feeds."""
+    path = f"{output_folder(spark, output_dir)}/stream_media_monthly_tags"
+    current, historic = (read_stream(spark, data_dir, name, path) for name in ("media_current", "media_historic"))
+    return monthly_tags_job(current, historic, path, media).catch_up()
+
+
+def run_stream_media_distinct_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the current feed in an append-only table without its redeliveries."""
+    path = f"{output_folder(spark, output_dir)}/stream_media_distinct_articles"
+    return distinct_articles_job(read_stream(spark, data_dir, "media_current", path), path).catch_up()
+
+
+def run_stream_event_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored coverage of each day of activity up to date with the log and the feed."""
+    path = f"{output_folder(spark, output_dir)}/stream_event_coverage"
+    log, current = (read_stream(spark, data_dir, name, path) for name in ("school_events", "media_current"))
+    return event_coverage_job(log, current, path).catch_up()

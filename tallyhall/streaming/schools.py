@@ -1,0 +1,119 @@
+"""Totals and spells of school work, kept current as log entries arrive."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallyhall.functions.dates import month_label, month_start, week_ending
+from tallyhall.functions.numbers import truncate_to_int
+from tallyhall.functions.sums import exact_sum
+from tallyhall.operators.name_matching import official_wards
+from tallyhall.operators.reshape import explode_items
+from tallyhall.plans.schools.engagement import engagement_measures, ward_spellings
+from tallyhall.sinks.stored import KeyedTable
+from tallyhall.sources.tables import read_table
+from tallyhall.streaming.job import StreamJob, keep_current, read_stream
+from tallyhall.workspace import materialise, output_folder
+
+UNKNOWN_WARD = "UNKNOWN"
+_WARD_TOTALS = "ward_code string, month string, mentions bigint, pupils double"
+_SPELLS = "school_name string, spells array<struct<first_date: date, last_date: date, engagements: bigint>>"
+
+
+def weekly_engagement_job(log: DataFrame, path: str, late_after_days: int = 14) -> StreamJob:
+    """Engagement totals per programme and Friday-ending week, with how many entries were logged late."""
+    late = F.datediff(F.col("logged_at").cast("date"), "event_date") > late_after_days
+    measures = {"entries": F.count("*"), "late_entries": F.count_if(late)} | engagement_measures()
+    weeks = (
+        log.where(F.isnotnull("event_date"))
+        .groupBy("programme_id", week_ending("event_date").alias("week_ending"))
+        .agg(*(aggregate.alias(name) for name, aggregate in measures.items()))
+    )
+    return keep_current(weeks, ["programme_id", "week_ending"], path)
+
+
+def ward_engagement_job(log: DataFrame, wards: DataFrame, path: str, min_score: float = 90) -> StreamJob:
+    """Mentions and pupils per ward and month. Text that scores under ``min_score`` counts as an unknown ward.
+
+    Each batch scores its distinct spellings once and adds its sums to the stored ones. These keep their fractions
+    until they are read, and there is only one per ward and month, so the table is written whole each time.
+    """
+    names = official_wards(wards)
+    table = KeyedTable(log.sparkSession, f"{path}/table", _WARD_TOTALS, ["ward_code", "month"])
+
+    def store(entries: DataFrame, batch_id: int) -> None:
+        spellings = ward_spellings(entries.where(F.isnotnull("event_date")), [month_start("event_date").alias("month")])
+        by_key = spellings.groupBy("key").agg(F.collect_list(F.struct("month", "mentions", "pupils")).alias("months"))
+        ward = F.when(F.col("score") >= min_score, F.col("code")).otherwise(UNKNOWN_WARD)
+        added = names.nearest(by_key).select(ward.alias("ward_code"), F.inline("months"))
+        totals = (
+            added.withColumn("month", month_label("month"))
+            .unionByName(table.read(before=batch_id))
+            .groupBy("ward_code", "month")
+            .agg(F.sum("mentions").alias("mentions"), exact_sum("pupils").alias("pupils"))
+        )
+        table.replace(totals, batch_id)
+
+    def result() -> DataFrame:
+        return table.read().withColumn("pupil_engagements", truncate_to_int("pupils")).drop("pupils")
+
+    return StreamJob(log, path, store, result)
+
+
+def merged_spells(spells: DataFrame, gap_days: int) -> DataFrame:
+    """Join each school's spells that overlap or lie at most ``gap_days`` apart. A school has a row a day at most."""
+    in_order = Window.partitionBy("school_name").orderBy("first_date", "last_date")
+    reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("opens", F.datediff("first_date", reached) > gap_days)
+        .withColumn("spell", F.count_if("opens").over(in_order))
+        .groupBy("school_name", "spell")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("engagements").alias("engagements"),
+        )
+        .drop("spell")
+    )
+
+
+def school_spells_job(log: DataFrame, path: str, gap_days: int = 28) -> StreamJob:
+    """Each school's spells of continuous contact. A late entry may join two spells, however old they are.
+
+    The stored spells are the only state: a batch merges its days into those of the schools it mentions.
+    """
+    table = KeyedTable(log.sparkSession, f"{path}/table", _SPELLS, ["school_name"])
+
+    def one_per_row(stored: DataFrame) -> DataFrame:
+        return stored.select("school_name", F.inline("spells"))
+
+    def store(entries: DataFrame, batch_id: int) -> None:
+        days = materialise(
+            explode_items(entries.where(F.isnotnull("event_date")), "school_list", "school_name")
+            .groupBy("school_name", F.col("event_date").alias("first_date"), F.col("event_date").alias("last_date"))
+            .agg(F.count("*").alias("engagements"))
+        )
+        known = one_per_row(table.read(before=batch_id, matching=days))
+        spells = merged_spells(days.unionByName(known), gap_days)
+        spell = F.struct("first_date", "last_date", "engagements")
+        table.upsert(spells.groupBy("school_name").agg(F.collect_list(spell).alias("spells")), batch_id)
+
+    return StreamJob(log, path, store, lambda: one_per_row(table.read()))
+
+
+def run_stream_weekly_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored weekly totals up to date with the log."""
+    path = f"{output_folder(spark, output_dir)}/stream_weekly_engagement"
+    return weekly_engagement_job(read_stream(spark, data_dir, "school_events", path), path).catch_up()
+
+
+def run_stream_ward_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored ward totals up to date with the log."""
+    path = f"{output_folder(spark, output_dir)}/stream_ward_engagement"
+    log = read_stream(spark, data_dir, "school_events", path)
+    return ward_engagement_job(log, read_table(spark, data_dir, "wards"), path).catch_up()
+
+
+def run_stream_school_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored spells of contact up to date with the log."""
+    path = f"{output_folder(spark, output_dir)}/stream_school_spells"
+    return school_spells_job(read_stream(spark, data_dir, "school_events", path), path).catch_up()

@@ -1,0 +1,30 @@
+"""Each social account's audience, kept current as weekly exports arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.streaming.job import StreamJob, keep_current, read_stream
+from tallyhall.workspace import output_folder
+
+
+def latest_audience_job(social: DataFrame, path: str) -> StreamJob:
+    """Each account's newest audience, first week and peak. A restated newest week counts; a late old one does not."""
+    newest = F.max(F.struct("week_ending", "loaded_at", "audience_last", "platform"))
+    accounts = (
+        social.dropna(subset=["week_ending", "audience_last"])
+        .groupBy("account_id")
+        .agg(
+            newest.platform.alias("platform"),
+            newest.week_ending.alias("week_ending"),
+            newest.audience_last.alias("audience"),
+            F.min("week_ending").alias("first_week"),
+            F.max("audience_last").alias("peak_audience"),
+        )
+    )
+    return keep_current(accounts, ["account_id"], path)
+
+
+def run_stream_social_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored audience of every account up to date with the exports."""
+    path = f"{output_folder(spark, output_dir)}/stream_social_latest"
+    return latest_audience_job(read_stream(spark, data_dir, "social_weekly", path), path).catch_up()
