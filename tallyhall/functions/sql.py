@@ -1,0 +1,72 @@
+"""The column expressions in DuckDB SQL, for the SQL statements of the reports."""
+
+SPACE = r"[\t-\r\x{85}\p{Z}]"
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_ITEM = r"""(?:None|''(?:[^''\\]|\\.)*''|"(?:[^"\\]|\\.)*")"""
+_LIST = rf"(?s)\s*\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?\s*)?\]\s*"
+
+
+def total(value: str) -> str:
+    return f"coalesce(sum({value}), 0)::BIGINT"
+
+
+def finite(value: str) -> str:
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+def exact_sum(value: str) -> str:
+    return f"coalesce(sum(({finite(value)})::VARCHAR::DECIMAL(38, 12)), 0)"
+
+
+def as_double(decimal: str) -> str:
+    """The nearest double, which a direct cast of a wide decimal can miss."""
+    return f"({decimal})::VARCHAR::DOUBLE"
+
+
+def truncated_sum(value: str) -> str:
+    return f"trunc({exact_sum(value)})::BIGINT"
+
+
+def rounded(value: str) -> str:
+    return f"round_even({value}, 0)::BIGINT"
+
+
+def strip(text: str) -> str:
+    return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
+
+
+def strip_right(text: str) -> str:
+    return f"regexp_replace({text}, '{SPACE}+$', '')"
+
+
+def cell_number(cell: str) -> str:
+    return finite(rf"try_cast(regexp_extract({cell}, '^[ \t]*({DECIMAL})[ \t]*$', 1) AS DOUBLE)")
+
+
+def friday(day: str) -> str:
+    return f"({day} + ((12 - isodow({day})) % 7)::INT)"
+
+
+def slug(theme: str) -> str:
+    return f"lower(replace(regexp_replace(regexp_replace({theme}, '[ /]', '_', 'g'), '[()]', '', 'g'), '_-_', '_'))"
+
+
+def is_unparsed(cell: str) -> str:
+    return f"coalesce(NOT regexp_full_match({cell}, '{_LIST}'), false)"
+
+
+def decoded(cell: str) -> str:
+    return rf"""CASE WHEN {is_unparsed(cell)} THEN [{cell}] ELSE list_transform(
+        regexp_extract_all({cell}, '(?s){_ITEM}'),
+        lambda item: CASE WHEN item <> 'None' THEN regexp_replace(item[2:-2], '(?s)\\(.)', '\1', 'g') END) END"""
+
+
+def match_key(text: str) -> str:
+    return f"trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' ', 'g'))"
+
+
+def name_score(key: str, other: str) -> str:
+    words, other_words = f"string_split({key}, ' ')", f"string_split({other}, ' ')"
+    return f"""CASE WHEN {key} = '' OR {other} = '' THEN 0 ELSE greatest(
+        100 * (1 - levenshtein({key}, {other}) / greatest(length({key}), length({other}))),
+        if(list_has_all({words}, {other_words}) OR list_has_all({other_words}, {words}), 95, 0)) END"""

@@ -1,8 +1,10 @@
 """Exact similarity joins between two large sets of match keys.
 
-``probes`` has distinct keys in a column ``probe`` and ``targets`` in a column ``target``. Candidates come from
-equi-joins on signatures that every similar pair must share, so no pair is missed and no cross join is made.
-Each key joins on its rarest signatures, which keeps words like "school" from bringing in the whole register.
+``probes`` has distinct keys in a column ``probe`` and ``targets`` in a column ``target``. Both are read several
+times, so they should be cheap or materialised. Candidates come from equi-joins on signatures that every similar
+pair must share, so no pair is missed and no cross join is made. Each key joins on its rarest signatures, which
+keeps words like "school" from bringing in the whole register. Signatures carry a key's hash rather than its
+text, and each distinct candidate is checked once, so a long key costs in proportion to its length.
 """
 
 import math
@@ -11,12 +13,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, within_edits, word_set
+from tallyhall.functions.similarity import (
+    NESTED_WORDS_SCORE,
+    edits_reach,
+    name_score,
+    word_set,
+    words_nest,
+)
+from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise
 
 _CHUNK_LENGTH = 4
 # Signing a key by its deletions costs its length squared. Longer keys are left to the chunk join.
 _LONGEST_KEY_FOR_DELETIONS = 200
+_PAIR = ("probe_id", "target_id")
+
+
+def _id(key: str) -> Column:
+    return F.xxhash64(key).alias(f"{key}_id")
 
 
 def _chunk_length(min_score: float) -> int:
@@ -26,96 +40,97 @@ def _chunk_length(min_score: float) -> int:
     return _CHUNK_LENGTH if min_score > 80 else math.ceil(min_score / (100 - min_score)) - 1
 
 
-def _edits_allowed(score: Column) -> Column:
-    """The most edits by which any key can differ from ``probe`` and still reach ``score``."""
-    return F.floor(F.length("probe") * (100 - score) / score + 1e-9)
+def _with_edits(probes: DataFrame, score: Column) -> DataFrame:
+    """Add the most ``edits`` by which any key can differ from the probe and still reach ``score``."""
+    return probes.withColumn("edits", F.floor(F.length("probe") * (100 - score) / score + 1e-9))
 
 
-def _chunks(keys: DataFrame, key: str, length: int, stride: int) -> DataFrame:
-    start = F.explode(F.sequence(F.lit(1), F.length(key), F.lit(stride)))
-    padded = F.concat(key, F.lit("$" * length))
+def _chunks(keys: DataFrame, key: str, length: int, stride: int, keep: Sequence[str]) -> DataFrame:
+    padded = F.concat(key, F.lit("$" * length)).cast("binary")
     return (
         keys.where(F.col(key) != "")
-        .withColumn(f"{key}_start", start)
-        .withColumn("chunk", F.xxhash64(F.substring(padded, F.col(f"{key}_start"), length)))
+        .select(*keep, _id(key), F.length(key).alias(f"{key}_length"), padded.alias("padded"))
+        .withColumn(f"{key}_start", F.explode(F.sequence(F.lit(1), f"{key}_length", F.lit(stride))))
+        .withColumn("chunk", F.xxhash64(F.substring("padded", F.col(f"{key}_start"), length)))
+        .drop("padded")
     )
 
 
-def _pairs_within_edits(probes: DataFrame, targets: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
-    """Pairs at most ``probes.edits`` edits apart.
+def _sharing_a_chunk(probes: DataFrame, targets: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
+    """Candidates that include all pairs at most ``probes.edits`` edits apart.
 
     So many edits leave one of any ``edits + 1`` disjoint chunks of the probe intact and barely moved
     (Qin et al., "Efficient exact edit similarity query processing with the asymmetric signature scheme", 2011).
     """
     signature = [*by, "chunk"]
-    index = _chunks(targets, "target", length, stride=1)
-    rarity = F.row_number().over(Window.partitionBy(*by, "probe").orderBy(F.asc_nulls_first("count"), "probe_start"))
+    index = _chunks(targets, "target", length, 1, by)
+    by_rarity = Window.partitionBy(*by, "probe_id").orderBy(F.asc_nulls_first("count"), "probe_start")
     rarest = (
-        _chunks(probes, "probe", length, stride=length)
+        _chunks(probes, "probe", length, length, [*by, "edits"])
         .join(index.groupBy(*signature).count(), signature, "left")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("edits") + 1) & F.col("count").isNotNull())
+        .withColumn("rarity", F.row_number().over(by_rarity))
+        .where((F.col("rarity") <= F.col("edits") + 1) & F.isnotnull("count"))
     )
     shift = F.col("target_start") - F.col("probe_start")
-    edits_implied = F.abs(shift) + F.abs(F.octet_length("target") - F.octet_length("probe") - shift)
-    return (
-        rarest.join(index, signature)
-        .where((edits_implied <= F.col("edits")) & within_edits("probe", "target", F.col("edits")))
-        .select(*by, "probe", "target")
-    )
+    edits_implied = F.abs(shift) + F.abs(F.col("target_length") - F.col("probe_length") - shift)
+    return rarest.join(index, signature).where(edits_implied <= F.col("edits")).select(*by, *_PAIR)
 
 
-def _pairs_one_slip_apart(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pairs that become equal by dropping at most one letter from each: one edit, or two letters swapped."""
+def _sharing_a_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Candidates that become equal by dropping at most one letter from each: one edit, or two letters swapped."""
 
     def deletions(keys: DataFrame, key: str) -> DataFrame:
         return (
-            keys.where(F.length(key) <= _LONGEST_KEY_FOR_DELETIONS)
+            keys.where(F.length(key).between(1, _LONGEST_KEY_FOR_DELETIONS))
             .select(key, F.explode(F.sequence(F.lit(1), F.length(key) + 1)).alias("place"))
-            .select(key, F.xxhash64(F.overlay(key, F.lit(""), "place", 1)).alias("signature"))
+            .select(_id(key), F.xxhash64(F.overlay(key, F.lit(""), "place", 1)).alias("signature"))
         )
 
-    return deletions(probes, "probe").join(deletions(targets, "target"), "signature").select("probe", "target")
+    return deletions(probes, "probe").join(deletions(targets, "target"), "signature").select(*_PAIR)
 
 
-def _pairs_with_nested_words(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pairs of which one key has all the words of the other, and so has its rarest word too."""
+def _sharing_a_rarest_word(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Candidates that include all pairs with nested words: a key that has all of another's has its rarest too."""
 
     def words(keys: DataFrame, key: str) -> DataFrame:
-        with_set = keys.where(F.col(key) != "").select(key, word_set(key).alias(f"{key}_words"))
-        return with_set.withColumn("word", F.explode_outer(f"{key}_words"))
-
-    def contained(inner: DataFrame, inner_key: str, outer: DataFrame, outer_key: str) -> DataFrame:
-        rarest = (
-            inner.join(outer.groupBy("word").count(), "word", "left")
-            .groupBy(inner_key)
-            .agg(F.min(F.struct("count", "word")).word.alias("word"))
-        )
-        lacking = F.array_except(word_set(inner_key), f"{outer_key}_words")
-        return rarest.join(outer, "word").where(F.size(lacking) == 0).select("probe", "target")
+        return keys.where(F.col(key) != "").select(_id(key), F.explode(word_set(key)).alias("word"))
+
+    def contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
+        counted = inner.join(outer.groupBy("word").count(), "word", "left")
+        rarest = top_rows(counted, inner.columns[:1], [F.asc_nulls_first("count"), F.col("word")], 1)
+        return rarest.join(outer, "word").select(*_PAIR)
 
     probe_words, target_words = words(probes, "probe"), words(targets, "target")
-    return contained(probe_words, "probe", target_words, "target").unionByName(
-        contained(target_words, "target", probe_words, "probe")
+    return contained(probe_words, target_words).union(contained(target_words, probe_words))
+
+
+def _with_keys(candidates: DataFrame, probes: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return (
+        candidates.distinct()
+        .join(targets.select(*by, "target", _id("target")), [*by, "target_id"])
+        .join(probes.select(*by, "probe", _id("probe")), [*by, "probe_id"])
+        .select(*by, "probe", "target")
     )
 
 
-def _scored(pairs: DataFrame, min_score: float) -> DataFrame:
-    scores = pairs.groupBy("probe", "target").agg(F.max(name_score("probe", "target")).alias("score"))
-    return scores.where(F.col("score") >= min_score)
+def _scored(candidates: DataFrame, probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
+    nested = F.lit(min_score <= NESTED_WORDS_SCORE) & words_nest(word_set("probe"), word_set("target"))
+    pairs = _with_keys(candidates, probes, targets).where(edits_reach("probe", "target", min_score) | nested)
+    return pairs.withColumn("score", name_score("probe", "target"))
 
 
-def pairs_by_edits(probes: DataFrame, targets: DataFrame, min_score: float, by: Sequence[str] = ()) -> DataFrame:
-    """All pairs of non-empty keys, equal in ``by``, that reach ``min_score`` on edit distance alone. Pairs may repeat."""
-    budgeted = probes.withColumn("edits", _edits_allowed(F.lit(min_score)))
-    pairs = _pairs_within_edits(budgeted, targets, _chunk_length(min_score), by)
+def edit_links(keys: DataFrame, min_score: float, by: Sequence[str] = ()) -> DataFrame:
+    """Within one set of distinct ``key`` values, each pair equal in ``by`` that reaches ``min_score`` by edits alone."""
+    probes, targets = keys.withColumnRenamed("key", "probe"), keys.withColumnRenamed("key", "target")
+    candidates = _sharing_a_chunk(_with_edits(probes, F.lit(min_score)), targets, _chunk_length(min_score), by)
+    pairs = _with_keys(candidates.where(F.col("probe_id") < F.col("target_id")), probes, targets, by)
     return pairs.where(edits_reach("probe", "target", min_score))
 
 
 def similar_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
     """All pairs with a ``score`` of at least ``min_score``."""
-    candidates = pairs_by_edits(probes, targets, min_score).unionByName(_pairs_with_nested_words(probes, targets))
-    return _scored(candidates, min_score)
+    by_chunk = _sharing_a_chunk(_with_edits(probes, F.lit(min_score)), targets, _chunk_length(min_score))
+    return _scored(by_chunk.union(_sharing_a_rarest_word(probes, targets)), probes, targets, min_score)
 
 
 def leading_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
@@ -124,12 +139,12 @@ def leading_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> Da
     Most misspellings are one slip from their target, which a very selective join finds. The wider search then
     looks only for targets that could equal or beat what a probe already has, and skips probes where none can.
     """
-    slips = _scored(_pairs_one_slip_apart(probes, targets), min_score)
+    slips = _scored(_sharing_a_deletion(probes, targets), probes, targets, min_score)
     near = materialise(probes.join(slips, "probe", "left"))
     to_beat = near.groupBy("probe").agg(F.coalesce(F.max("score"), F.lit(float(min_score))).alias("score"))
     edits_searched = F.when(F.length("probe") < _LONGEST_KEY_FOR_DELETIONS, 1).otherwise(-1)
-    open_to_edits = to_beat.withColumn("edits", _edits_allowed(F.col("score"))).where(F.col("edits") > edits_searched)
-    further = _pairs_within_edits(open_to_edits, targets, _chunk_length(min_score)).unionByName(
-        _pairs_with_nested_words(to_beat.where(F.col("score") <= NESTED_WORDS_SCORE), targets)
+    open_to_edits = _with_edits(to_beat, F.col("score")).where(F.col("edits") > edits_searched)
+    further = _sharing_a_chunk(open_to_edits, targets, _chunk_length(min_score)).union(
+        _sharing_a_rarest_word(to_beat.where(F.col("score") <= NESTED_WORDS_SCORE), targets)
     )
-    return near.where(F.col("target").isNotNull()).unionByName(_scored(further, min_score))
+    return near.where(F.isnotnull("target")).unionByName(_scored(further, probes, targets, min_score))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.text import match_key
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.similarity_join import pairs_by_edits
+from tallyhall.operators.similarity_join import edit_links
 from tallyhall.plans.grants.sheets import run_clean_metric_sheets
 from tallyhall.settings import GRANTS, GrantSettings
 from tallyhall.workspace import materialise
@@ -23,9 +23,8 @@ def metric_alias_groups(metrics: DataFrame, grants: GrantSettings = GRANTS, min_
         .groupBy("theme", "metric")
         .agg(F.count("*").alias("row_count"), match_key("metric").alias("key"))
     )
-    keys = labels.select("theme", "key").distinct()
-    links = pairs_by_edits(keys.toDF("theme", "probe"), keys.toDF("theme", "target"), min_score, by=["theme"])
-    edges = links.where(F.col("probe") < F.col("target")).select(_node("probe").alias("one"), _node("target").alias("other"))
+    links = edit_links(labels.select("theme", "key").distinct(), min_score, by=["theme"])
+    edges = links.select(_node("probe").alias("one"), _node("target").alias("other"))
     # A label with no letters or digits resembles nothing, and is told apart by its own text.
     alone = F.when(F.col("key") == "", F.col("metric"))
     members = (

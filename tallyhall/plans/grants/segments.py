@@ -32,7 +32,7 @@ def art_form_segments(metrics: DataFrame, segments: int = 4, seed: int = 0) -> D
     mixes, found = materialise_with(art_form_mixes(metrics), sheets=F.count("*"))
     if found["sheets"]:
         features = mixes.withColumn("features", array_to_vector(F.array(*ART_FORMS)))
-        placed = KMeans(k=segments, seed=seed, predictionCol="segment").fit(features).transform(features)
+        placed = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(features).transform(features)
     else:
         placed = mixes.withColumn("segment", F.lit(0))
     # One row per segment. The model's own centres lag a step behind its last assignment.

@@ -1,0 +1,299 @@
+"""The grant reports in DuckDB SQL. Name matching here compares every pair."""
+
+from tallyhall.functions.sql import (
+    as_double,
+    cell_number,
+    exact_sum,
+    match_key,
+    name_score,
+    rounded,
+    slug,
+    strip_right,
+    total,
+    truncated_sum,
+)
+
+_WARD_THEME = "theme IN ('WARDS - APPLICANT BASED', 'WARDS - FUNDED', 'WARDS - RECEIVING ACTIVITY')"
+_DIVERSITY_THEME = """regexp_full_match(theme,
+    '(AGE|DISABILITY|SEX|GENDER REGISTERED AT BIRTH|ETHNIC ORIGIN|SEXUAL ORIENTATION|RELIGIOUS BELIEF|CARER)'
+    || ' - (APPLIED|FUNDED)')"""
+_BASE_THEME = strip_right("regexp_replace(theme, '- (APPLIED|FUNDED)$', '')")
+
+_SCHEME_ROWS = f"""
+SELECT *, {cell_number("period_1")} AS n1, {cell_number("period_2")} AS n2,
+    {cell_number("period_3")} AS n3, {cell_number("period_4")} AS n4
+FROM grant_rows JOIN (VALUES
+    ('Ember 2024', 'ember', 'project'), ('Bridge Project 2024', 'bridge_project', 'project'),
+    ('Lantern 2024', 'lantern', 'project'), ('Bridge Revenue 2024', 'bridge_revenue', 'revenue'),
+    ('Harvest 2024', 'harvest', 'revenue'), ('Civic Pillars 2024', 'civic_pillars', 'revenue')
+) schemes(sheet, scheme, strand) USING (sheet)"""
+
+_CLEAN_ROWS = f"""
+SELECT * REPLACE (
+        {strip_right("replace(replace(theme, '(APPLIED)', '- APPLIED'), '(FUNDED)', '- FUNDED')")} AS theme,
+        {strip_right("metric")} AS metric
+    ), coalesce(n1, 0) + coalesce(n2, 0) + coalesce(n3, 0) + coalesce(n4, 0) AS total
+FROM ({_SCHEME_ROWS}) WHERE theme IS NOT NULL AND metric IS NOT NULL"""
+
+_CURRENT_ROWS = f"""
+SELECT * FROM ({_CLEAN_ROWS}) SEMI JOIN (
+    SELECT return_id, last(workbook_id ORDER BY saved_at, workbook_id) AS workbook_id FROM grant_rows GROUP BY return_id
+) USING (return_id, workbook_id)"""
+
+CLEAN_METRICS = f"SELECT workbook_id, scheme, row_no, strand, theme, metric, total FROM ({_CLEAN_ROWS})"
+
+CURRENT_METRICS = f"""
+SELECT return_id, scheme, row_no, workbook_id, programme_id, strand, theme, metric, total FROM ({_CURRENT_ROWS})"""
+
+SHEET_USAGE = """
+SELECT workbook_id, sheet,
+    concat_ws(',', if(count(theme) > 0, 'theme', NULL), if(count(metric) > 0, 'metric', NULL),
+        if(count(period_1) > 0, 'period_1', NULL), if(count(period_2) > 0, 'period_2', NULL),
+        if(count(period_3) > 0, 'period_3', NULL), if(count(period_4) > 0, 'period_4', NULL),
+        if(count(notes) > 0, 'notes', NULL)) AS kept_columns,
+    len(regexp_extract_all(kept_columns, 'period_')) AS period_columns,
+    count(*) FILTER (coalesce(theme, metric, period_1, period_2, period_3, period_4, notes) IS NULL) AS blank_rows,
+    count(*) - blank_rows AS kept_rows
+FROM grant_rows GROUP BY workbook_id, sheet"""
+
+METRICS_BY_FOLDER = f"""
+SELECT scheme, theme, count(*) AS row_count, count(DISTINCT workbook_id) AS workbook_count, sum(total) AS total_sum
+FROM ({_CLEAN_ROWS}) GROUP BY ALL"""
+
+THEME_TABLES = f"""
+SELECT *, (sum(value) OVER (PARTITION BY workbook_id, scheme, theme))::BIGINT AS row_total FROM (
+    SELECT workbook_id, scheme, theme, metric, {slug("theme")} AS theme_slug, replace(metric, ',', ' ') AS label,
+        {rounded("avg(total)")} AS value
+    FROM ({_CLEAN_ROWS}) WHERE NOT {_WARD_THEME} AND NOT {_DIVERSITY_THEME} GROUP BY workbook_id, scheme, theme, metric
+)"""
+
+FUNDED_ART_FORMS = f"""
+SELECT workbook_id, scheme,
+    max(value) FILTER (metric = 'Ceramics') AS ceramics, max(value) FILTER (metric = 'Misc. forms') AS misc_forms,
+    max(value) FILTER (metric = 'Print/Zines') AS print_zines, max(value) FILTER (metric = 'Puppetry') AS puppetry,
+    max(value) FILTER (metric = 'Song') AS song, max(value) FILTER (metric = 'Story, verse') AS story_verse,
+    max(value) FILTER (metric = 'Total') AS stated_total, row_total
+FROM ({THEME_TABLES}) WHERE theme = 'ART FORM - FUNDED' GROUP BY ALL"""
+
+
+def _csv_field(text: str) -> str:
+    return rf"""if(regexp_matches({text}, '[,"\r\n]'), '"' || replace({text}, '"', '""') || '"', {text})"""
+
+
+THEME_CSV_LINES = f"""
+SELECT workbook_id, scheme, theme, scheme || '/' || theme_slug || '.csv' AS file_name,
+    'THEME,' || string_agg({_csv_field("label")}, ',' ORDER BY metric) || ',total' AS header_line,
+    {_csv_field("theme")} || ',' || string_agg(value, ',' ORDER BY metric) || ',' || row_total AS data_line
+FROM ({THEME_TABLES}) GROUP BY workbook_id, scheme, theme, theme_slug, row_total"""
+
+THEME_CATALOGUE = f"""
+SELECT *, count(*) OVER (PARTITION BY scheme, theme_slug) > 1 AS slug_clash FROM (
+    SELECT scheme, theme, nullif(regexp_extract(theme, '- (APPLIED|FUNDED)$', 1), '') AS stage,
+        {_BASE_THEME} AS base_theme, {slug("theme")} AS theme_slug,
+        count(DISTINCT workbook_id) AS workbook_count, count(DISTINCT metric) AS metric_count
+    FROM ({_CLEAN_ROWS}) GROUP BY scheme, theme
+)"""
+
+AREA_METRICS = f"""
+WITH ward_rows AS (SELECT * FROM ({CLEAN_METRICS}) WHERE {_WARD_THEME}), scores AS (
+    SELECT metric, wd21cd, {name_score("typed", "official")} AS score
+    FROM (SELECT DISTINCT metric, {match_key("metric")} AS typed FROM ward_rows),
+        (SELECT *, {match_key("wd21nm")} AS official FROM wards)
+    WHERE score >= 90
+), picks AS (
+    SELECT workbook_id, scheme, theme, wd21cd, first(metric ORDER BY score DESC, row_no) AS metric
+    FROM ward_rows JOIN scores USING (metric) GROUP BY workbook_id, scheme, theme, wd21cd
+)
+SELECT workbook_id, scheme, row_no, wd21cd AS ward_code, theme, metric AS ward_name, {rounded("total")} AS value
+FROM picks JOIN ward_rows USING (workbook_id, scheme, theme, metric)"""
+
+WARD_MATCH_REVIEW = f"""
+SELECT workbook_id, scheme, row_no, theme, metric, total, count(ward_code) AS ward_count,
+    if(ward_count = 0, 'lost', 'shared') AS problem, string_agg(ward_code, ',' ORDER BY ward_code) AS ward_codes
+FROM ({CLEAN_METRICS}) LEFT JOIN ({AREA_METRICS}) USING (workbook_id, scheme, row_no, theme) WHERE {_WARD_THEME}
+GROUP BY workbook_id, scheme, row_no, theme, metric, total HAVING ward_count <> 1"""
+
+STRAND_SUMMARY = f"""
+SELECT workbook_id, theme, metric,
+    sum(if(scheme = 'ember', total, 0)) AS total_ember,
+    sum(if(scheme = 'bridge_project', total, 0)) AS total_bridge_project,
+    sum(if(scheme = 'lantern', total, 0)) AS total_lantern,
+    sum(if(strand = 'project', total, 0)) AS total_project,
+    sum(if(scheme = 'bridge_revenue', total, 0)) AS total_bridge_revenue,
+    sum(if(scheme = 'harvest', total, 0)) AS total_harvest,
+    sum(if(scheme = 'civic_pillars', total, 0)) AS total_civic_pillars,
+    sum(if(strand = 'revenue', total, 0)) AS total_revenue
+FROM ({_CLEAN_ROWS}) GROUP BY ALL"""
+
+SPINE_SUMMARY = f"""
+WITH metrics AS ({CLEAN_METRICS})
+SELECT workbook_id, spine.row_no, theme, metric,
+    sum(other.total) FILTER (other.scheme = 'bridge_revenue') AS total_bridge_revenue,
+    sum(other.total) FILTER (other.scheme = 'harvest') AS total_harvest,
+    sum(other.total) FILTER (other.scheme = 'civic_pillars') AS total_civic_pillars,
+    sum(if(other.strand = 'revenue', other.total, 0)) AS total_revenue
+FROM metrics spine JOIN metrics other USING (workbook_id, theme, metric) WHERE spine.scheme = 'ember' GROUP BY ALL"""
+
+SUMMARY_BY_METRIC = f"""
+WITH metrics AS ({CLEAN_METRICS})
+SELECT workbook_id, spine.row_no, spine.theme, metric, ember.total AS total_ember,
+    coalesce(bridge.total, 0) AS total_bridge_project, coalesce(lantern.total, 0) AS total_lantern,
+    total_ember + total_bridge_project + total_lantern AS total_project
+FROM (FROM metrics WHERE scheme = 'ember') spine
+JOIN (FROM metrics WHERE scheme = 'ember') ember USING (workbook_id, metric)
+LEFT JOIN (FROM metrics WHERE scheme = 'bridge_project') bridge USING (workbook_id, metric)
+LEFT JOIN (FROM metrics WHERE scheme = 'lantern') lantern USING (workbook_id, metric)"""
+
+
+def _stage_counts(rows: str, pool: str) -> str:
+    return f"""
+    SELECT {pool}, base AS theme, metric, {truncated_sum("if(applies, total, 0)")} AS applied,
+        {truncated_sum("if(applies, 0, total)")} AS funded
+    FROM (SELECT *, {_BASE_THEME} AS base, ends_with(theme, 'APPLIED') AS applies FROM ({rows}) WHERE {_DIVERSITY_THEME})
+    GROUP BY {pool}, base, metric"""
+
+
+APPLIED_VS_FUNDED = f"""
+SELECT * FROM ({_stage_counts(_CLEAN_ROWS, "workbook_id, strand")}) WHERE applied <> 0 AND funded <> 0"""
+
+SUCCESS_RATES = f"""
+SELECT *, success_rate / nullif(theme_rate, 0) AS parity FROM (
+    SELECT *, CASE WHEN applied > 0 THEN funded / applied END AS success_rate,
+        CASE WHEN sum(applied) OVER whole > 0 THEN sum(funded) OVER whole / sum(applied) OVER whole END AS theme_rate
+    FROM ({_stage_counts(_CURRENT_ROWS, "strand")}) WINDOW whole AS (PARTITION BY strand, theme)
+)"""
+
+SAFE_RELEASE = f"""
+WITH counts AS (SELECT *, applied < 5 OR funded < 5 AS small FROM ({APPLIED_VS_FUNDED})), partners AS (
+    SELECT workbook_id, strand, theme, first(metric ORDER BY applied, metric) FILTER (NOT small) AS partner
+    FROM counts GROUP BY ALL HAVING count(*) FILTER (small) = 1
+)
+SELECT workbook_id, strand, theme, metric,
+    CASE WHEN small THEN 'small' WHEN metric = partner THEN 'paired' ELSE 'shown' END AS status,
+    if(status = 'shown', applied, NULL) AS applied, if(status = 'shown', funded, NULL) AS funded
+FROM counts LEFT JOIN partners USING (workbook_id, strand, theme)"""
+
+STAGE_PAIRS = f"""
+WITH metrics AS (SELECT *, {_BASE_THEME} AS base FROM ({CLEAN_METRICS}))
+SELECT workbook_id, scheme, asked.row_no AS applied_row, given.row_no AS funded_row, base AS theme, metric,
+    {rounded("asked.total")} AS applied, {rounded("given.total")} AS funded
+FROM metrics asked JOIN metrics given USING (workbook_id, scheme, base, metric)
+WHERE ends_with(asked.theme, '- APPLIED') AND ends_with(given.theme, '- FUNDED')"""
+
+SCHEME_SCORECARD = f"""
+WITH terms(kpi, theme, spellings) AS (VALUES
+    ('advice_sessions', 'ADVICE', ['Sessions offered']), ('applications', 'BIDS', ['Eligible bids']),
+    ('funded', 'DECISIONS', ['Groups funded']), ('funded', 'DECISIONS', ['Individuals funded']),
+    ('awarded', 'DECISIONS', ['Group awards (£)', 'Group awards(£)', 'Group awards']),
+    ('awarded', 'DECISIONS', ['Individual awards (£)', 'Individual awards(£)', 'Individual awards']),
+    ('funding', 'INVESTMENT', ['Council money']), ('funding', 'INVESTMENT', ['Other money']),
+    ('workforce', 'WORKFORCE', ['Artists']), ('workforce', 'WORKFORCE', ['Helpers']),
+    ('audience', 'AUDIENCE', ['Spectators']), ('audience', 'AUDIENCE', ['Learners']),
+    ('audience', 'AUDIENCE', ['Remote viewers'])
+), wanted AS (
+    SELECT *, unnest(spellings) AS metric FROM (SELECT DISTINCT workbook_id, scheme FROM ({_CLEAN_ROWS})), terms
+), parts AS (
+    SELECT workbook_id, scheme, kpi, spellings, sum(value) AS part
+    FROM wanted LEFT JOIN ({THEME_TABLES}) USING (workbook_id, scheme, theme, metric) GROUP BY ALL
+)
+SELECT workbook_id, scheme, kpi, if(count(part) = count(*), sum(part), NULL)::BIGINT AS value,
+    count(part) < count(*) AS missing
+FROM parts GROUP BY ALL"""
+
+STRAND_SCORECARD = f"""
+WITH sheets AS (SELECT DISTINCT workbook_id, scheme, strand FROM ({_CLEAN_ROWS}))
+SELECT workbook_id, strand, kpi, {total("value")} AS value
+FROM sheets JOIN ({SCHEME_SCORECARD}) USING (workbook_id, scheme) WHERE kpi <> 'awarded' GROUP BY ALL
+UNION ALL
+SELECT workbook_id, strand, 'ward_activities', {total("if(theme = 'WARDS - RECEIVING ACTIVITY', value, 0)")}
+FROM sheets LEFT JOIN ({AREA_METRICS}) USING (workbook_id, scheme) GROUP BY ALL"""
+
+KPI_LOOKUP = f"""
+WITH cells AS ({THEME_TABLES}), requests(theme, metric) AS (VALUES
+    ('BIDS', 'Sum requested (£)'), ('BIDS', 'Bids by individuals'), ('DECISIONS', 'Group awards (£)'),
+    ('WORKFORCE', 'Total'), ('WEB/PORTAL USE', 'Forms sent'), ('AUDIENCE', 'Listeners')
+), themes AS (SELECT DISTINCT workbook_id, scheme, theme, true AS has_theme FROM cells)
+SELECT workbook_id, scheme, theme, metric, value,
+    CASE WHEN label IS NOT NULL THEN 'found' WHEN has_theme THEN 'no_metric' ELSE 'no_theme' END AS status
+FROM (SELECT * FROM (SELECT DISTINCT workbook_id, scheme FROM cells), requests)
+LEFT JOIN cells USING (workbook_id, scheme, theme, metric) LEFT JOIN themes USING (workbook_id, scheme, theme)"""
+
+REVISION_DIFF = f"""
+WITH revisions AS (
+    SELECT return_id, workbook_id AS later,
+        lag(workbook_id) OVER (PARTITION BY return_id ORDER BY max(saved_at), workbook_id) AS earlier
+    FROM grant_rows GROUP BY return_id, workbook_id
+), figures AS (
+    SELECT return_id, workbook_id, scheme, theme, metric, period, {as_double(exact_sum("number"))} AS value
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS period, unnest([n1, n2, n3, n4]) AS number FROM ({_CLEAN_ROWS}))
+    WHERE number IS NOT NULL GROUP BY ALL
+)
+SELECT return_id, later AS workbook_id, scheme, theme, metric, period, earlier AS previous_workbook_id,
+    was.value AS old_value, now.value AS new_value, if(now.value IS NULL, 'removed', 'restated') AS change
+FROM revisions JOIN (SELECT *, workbook_id AS earlier FROM figures) was USING (return_id, earlier)
+LEFT JOIN (SELECT *, workbook_id AS later FROM figures) now USING (return_id, later, scheme, theme, metric, period)
+WHERE was.value IS DISTINCT FROM now.value"""
+
+QUARTERLY_ACCRUAL = f"""
+SELECT *, sum(funding) OVER (PARTITION BY programme_id, strand ORDER BY period) AS cumulative_funding FROM (
+    SELECT programme_id, strand, period, count(number) AS reported_cells, coalesce(sum(number), 0) AS funding
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS period, unnest([n1, n2, n3, n4]) AS number FROM ({_CURRENT_ROWS}))
+    WHERE theme = 'INVESTMENT' AND metric IN ('Council money', 'Other money') GROUP BY ALL
+)"""
+
+FAULTY_CELLS = rf"""
+WITH cells AS (
+    SELECT workbook_id, sheet, row_no, coalesce(n1, n2, n3, n4) IS NOT NULL AS has_number,
+        unnest(['theme', 'metric', 'period_1', 'period_2', 'period_3', 'period_4']) AS column_name,
+        unnest([theme, metric, period_1, period_2, period_3, period_4]) AS raw_value,
+        unnest([NULL, NULL, n1, n2, n3, n4]) AS number
+    FROM ({_SCHEME_ROWS})
+)
+SELECT workbook_id, sheet, row_no, column_name, CASE
+    WHEN column_name IN ('theme', 'metric') THEN if(raw_value IS NULL AND has_number, 'no_label', NULL)
+    WHEN number < 0 THEN 'negative'
+    WHEN number IS NULL AND regexp_matches(raw_value, '[^ \t]') THEN 'not_number' END AS problem, raw_value
+FROM cells WHERE problem IS NOT NULL"""
+
+SUBTOTAL_AUDIT = f"""
+SELECT *, stated - computed AS difference, abs(stated - computed) < 1e-12 AS ok FROM (
+    SELECT workbook_id, scheme, theme, count(*) FILTER (NOT subtotal) AS metric_rows,
+        last(total ORDER BY row_no) FILTER (subtotal) AS stated,
+        {as_double(exact_sum("if(subtotal, 0, total)"))} AS computed
+    FROM (SELECT *, lower(ltrim(metric, ' ')) = 'total' AS subtotal FROM ({_CLEAN_ROWS}))
+    GROUP BY ALL HAVING bool_or(subtotal)
+)"""
+
+RECONCILED_TOTALS = f"""
+WITH typed AS (
+    SELECT workbook_id, scheme, count(*) AS source_rows, {as_double(exact_sum("total"))} AS expected
+    FROM ({_CLEAN_ROWS}) WHERE NOT {_WARD_THEME} AND NOT {_DIVERSITY_THEME} GROUP BY ALL
+), published AS (
+    SELECT workbook_id, scheme, count(*) AS published_cells, {total("value")} AS actual
+    FROM ({THEME_TABLES}) GROUP BY ALL
+)
+SELECT workbook_id, scheme, source_rows, published_cells, expected, actual, actual - expected AS difference,
+    abs(actual - expected) <= 0.5 * published_cells AS ok
+FROM typed JOIN published USING (workbook_id, scheme)"""
+
+METRIC_ALIAS_GROUPS = f"""
+WITH RECURSIVE spellings AS (
+    SELECT theme, metric, {match_key("metric")} AS typed, count(*) AS row_count
+    FROM ({_CLEAN_ROWS}) WHERE NOT {_WARD_THEME} GROUP BY ALL
+), links AS (
+    SELECT theme, one.metric AS member, other.metric AS neighbour FROM spellings one JOIN spellings other USING (theme)
+    WHERE one.typed <> '' AND other.typed <> ''
+        AND 10 * levenshtein(one.typed, other.typed) <= greatest(length(one.typed), length(other.typed))
+), reached AS (
+    SELECT theme, metric, metric AS member FROM spellings
+    UNION SELECT theme, metric, neighbour FROM reached JOIN links USING (theme, member)
+)
+SELECT theme, metric, row_count, first(member ORDER BY uses DESC, member) AS canonical, count(*) AS group_size
+FROM spellings JOIN reached USING (theme, metric)
+JOIN (SELECT theme, metric AS member, row_count AS uses FROM spellings) USING (theme, member) GROUP BY ALL"""
+
+ART_FORM_APPLICATIONS = f"""
+SELECT workbook_id, scheme, metric, greatest(sum(total), 0) AS applications FROM ({_CLEAN_ROWS})
+WHERE theme = 'ART FORM - APPLIED'
+    AND metric IN ('Ceramics', 'Misc. forms', 'Print/Zines', 'Puppetry', 'Song', 'Story, verse')
+GROUP BY ALL HAVING applications > 0"""

@@ -1,0 +1,14 @@
+"""The inbox's hex layouts in DuckDB SQL. Workbooks and delimited files are beyond plain SQL."""
+
+HEXES = r"""
+WITH layouts AS (
+    SELECT file_id, programme_id, try_cast(regexp_replace(try(decode(file_bytes)), '^\x{feff}', '') AS JSON) AS body
+    FROM source_files WHERE ends_with(file_path, '.hexjson')
+)
+SELECT file_id, programme_id, hex.key AS ward_code, body ->> 'layout' AS layout, hex.value ->> 'n' AS name,
+    hex.value ->> 'label' AS label, (hex.value ->> 'q')::INT AS q, (hex.value ->> 'r')::INT AS r,
+    hex.value ->> 'colour' AS colour
+FROM layouts, json_each(body, '$.hexes') hex WHERE json_type(body, '$.layout') = 'VARCHAR'
+QUALIFY row_number() OVER (PARTITION BY file_id, hex.key ORDER BY hex.id DESC) = 1"""
+
+LAYOUT_ROWS = f"SELECT * EXCLUDE (programme_id) FROM ({HEXES})"

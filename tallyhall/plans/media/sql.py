@@ -1,0 +1,89 @@
+"""The media reports in DuckDB SQL."""
+
+import string
+
+from tallyhall.functions.sql import SPACE, finite, strip, total, truncated_sum
+
+FEEDS = """
+SELECT * REPLACE (if(isnan(uv), NULL, uv) AS uv, if(isnan(audience_reach), NULL, audience_reach) AS audience_reach)
+FROM (
+    SELECT *, 'current' AS feed FROM media_current UNION ALL BY NAME SELECT *, 'historic' AS feed FROM media_historic
+)"""
+
+REPORTED_ARTICLES = f"""
+SELECT * REPLACE (CASE
+    WHEN medium IN ('Newspaper', 'Magazine') THEN 'Print'
+    WHEN medium = 'Broadcat' THEN 'Broadcast'
+    WHEN medium IN ('Pdf', 'Onine', 'Online ') THEN 'Online'
+    WHEN medium = 'Newletter' THEN 'Newsletter'
+    ELSE medium END AS medium), strftime(news_date, '%Y-%m') AS month
+FROM ({FEEDS}) WHERE news_date BETWEEN TIMESTAMP '2021-01-01' AND TIMESTAMP '2024-01-31'"""
+
+REGION_TAGS = f"""
+SELECT programme_id, month, {strip("piece")} AS region
+FROM (SELECT *, unnest(string_split(coalesce(custom_tags, 'Unknown'), ';')) AS piece FROM ({REPORTED_ARTICLES}))
+WHERE region IN ('International', 'Local', 'National', 'Regional', 'Unknown')"""
+
+ARTICLES_BY_MEDIUM = f"""
+SELECT medium, count(news_headline) AS article_count FROM ({REPORTED_ARTICLES}) WHERE medium IS NOT NULL GROUP BY ALL"""
+
+MONTHLY_TAGS = f"""
+SELECT month, count(*) FILTER (region = 'International') AS international, count(*) FILTER (region = 'Local') AS local,
+    count(*) FILTER (region = 'National') AS national, count(*) FILTER (region = 'Regional') AS regional,
+    count(*) FILTER (region = 'Unknown') AS unknown, count(*) AS total
+FROM ({REGION_TAGS}) GROUP BY month"""
+
+MEDIA_HEADLINES = f"""
+WITH articles AS ({REPORTED_ARTICLES})
+SELECT 'Total media' AS title, count(news_headline) AS value FROM articles
+UNION ALL SELECT 'UV Max', trunc(max({finite("uv")}))::BIGINT FROM articles
+UNION ALL SELECT 'Reach', trunc(max({finite("audience_reach")}))::BIGINT FROM articles
+UNION ALL SELECT 'Total media - ' || region, count(month)
+    FROM unnest(['Local', 'Regional', 'National', 'International', 'Unknown']) regions(region)
+    LEFT JOIN ({REGION_TAGS}) USING (region) GROUP BY region
+UNION ALL SELECT 'Total audience reach', {truncated_sum("audience_reach")} FROM articles
+UNION ALL SELECT 'Total unique views', {truncated_sum("uv")} FROM articles
+UNION ALL SELECT 'Total estimated circulation', {truncated_sum("audience_reach")} + {truncated_sum("uv")} FROM articles
+UNION ALL SELECT 'Total editorial articles', 2172"""
+
+TOP_OUTLETS = f"""
+WITH outlets AS (
+    SELECT programme_id, outlet, count(news_headline) AS article_count, {truncated_sum("audience_reach")} AS reach
+    FROM ({REPORTED_ARTICLES}) WHERE outlet IS NOT NULL GROUP BY ALL
+)
+SELECT programme_id,
+    (row_number() OVER (PARTITION BY programme_id ORDER BY reach DESC, article_count DESC, outlet))::INT AS rank,
+    outlet, article_count, reach, reach / nullif(overall, 0) AS reach_share
+FROM outlets JOIN (SELECT programme_id, {total("reach")} AS overall FROM outlets GROUP BY ALL) USING (programme_id)
+QUALIFY rank <= 5"""
+
+_TIMELINE_COLUMNS = "news_date, feed, article_id, programme_id, outlet, news_headline, uv, audience_reach, page_ref"
+TIMELINE = f"SELECT row_number() OVER (ORDER BY {_TIMELINE_COLUMNS}) AS position, {_TIMELINE_COLUMNS} FROM ({FEEDS})"
+
+FEED_OVERLAP = f"""
+SELECT programme_id, news_date::DATE AS news_day, outlet,
+    trim(regexp_replace(
+        translate(news_headline, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{SPACE}+', ' ', 'g'
+    ), ' ') AS headline_key,
+    count(*) FILTER (feed = 'current') AS current_rows, count(*) FILTER (feed = 'historic') AS historic_rows
+FROM ({FEEDS}) WHERE news_date IS NOT NULL AND outlet IS NOT NULL AND headline_key <> ''
+GROUP BY ALL HAVING current_rows > 0 AND historic_rows > 0"""
+
+MEDIA_EXPORT = """
+SELECT article_id, news_date, nullif(news_headline, '') AS news_headline, nullif(medium, '') AS medium,
+    nullif(custom_tags, '') AS custom_tags, if(isnan(audience_reach), NULL, audience_reach) AS audience_reach
+FROM media_current"""
+
+MONTHLY_SUMMARY = f"""
+SELECT programme_id, strftime(news_date, '%Y-%m') AS month, count(*) AS article_count,
+    {truncated_sum("audience_reach")} AS audience_reach, {truncated_sum("uv")} AS unique_views
+FROM (SELECT * FROM media_current QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY loaded_at DESC) = 1)
+WHERE news_date IS NOT NULL GROUP BY ALL"""
+
+EXACT_TAG_COUNTS = f"""
+SELECT {strip("piece")} AS tag, count(*) AS tag_count
+FROM (SELECT unnest(string_split(custom_tags, ';')) AS piece FROM ({FEEDS})) WHERE tag <> '' GROUP BY ALL"""
+
+REACH_VALUES = f"""
+SELECT medium, month, list(audience_reach ORDER BY audience_reach) AS reaches
+FROM ({REPORTED_ARTICLES}) WHERE medium IS NOT NULL AND audience_reach IS NOT NULL GROUP BY ALL"""

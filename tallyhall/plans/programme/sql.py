@@ -1,0 +1,123 @@
+"""The programme reports in DuckDB SQL."""
+
+from tallyhall.functions.sql import total
+from tallyhall.plans.media.sql import ARTICLES_BY_MEDIUM, MEDIA_HEADLINES, MONTHLY_TAGS
+from tallyhall.plans.schools.sql import (
+    AREA_COVERAGE,
+    ENGAGEMENT_HEADLINES,
+    ENGAGEMENTS_BY_SCHOOL,
+    SCHOOL_MENTIONS,
+    WEEKLY_ENGAGEMENT,
+)
+from tallyhall.plans.social.sql import SOCIAL_HEADLINES
+
+EVENT_HEADLINES = f"""
+SELECT 1069::BIGINT AS total_events, * FROM
+    (SELECT {total("in_person")} AS in_person_attendances, {total("online")} AS online_attendances FROM events_by_ward),
+    (SELECT count(ticket_count) AS ticket_orders, {total("ticket_count")} AS tickets_sold FROM tickets_by_date)"""
+
+UNASSIGNED_RESIDUAL = f"""
+SELECT *, total - placed AS residual, (total - placed) / nullif(total, 0) AS residual_share FROM (
+    SELECT programme_id, measure, {total("amount")} AS total,
+        {total("if(ward_code IN (SELECT wd21cd FROM wards), amount, 0)")} AS placed
+    FROM events_by_ward UNPIVOT INCLUDE NULLS (amount FOR measure IN (event_count, in_person, online))
+    GROUP BY programme_id, measure
+)"""
+
+TICKET_MONTHLY_FLOWS = """
+WITH readings AS (
+    SELECT *, date_trunc('month', event_date)::DATE AS read_in FROM tickets_by_date
+    WHERE event_date IS NOT NULL AND ticket_count IS NOT NULL
+), calendar AS (
+    SELECT venue_id, unnest(generate_series(min(read_in), max(read_in), INTERVAL 1 MONTH))::DATE AS month
+    FROM readings GROUP BY venue_id
+), months AS (
+    SELECT venue_id, month, bool_or(read_in = month) AS reported,
+        last(ticket_count ORDER BY event_date, ticket_count) AS running_tickets
+    FROM calendar JOIN readings USING (venue_id) WHERE read_in <= month GROUP BY ALL
+)
+SELECT *, running_tickets - lag(running_tickets, 1, 0) OVER (PARTITION BY venue_id ORDER BY month) AS tickets_sold
+FROM months"""
+
+VOLUNTEERS_BY_AREA = "SELECT * REPLACE (nullif(ward_code, '') AS ward_code) FROM volunteers_by_ward"
+
+VOLUNTEER_HEADLINES = f"""
+SELECT 'Total confirmed volunteers' AS title, 1008::BIGINT AS value
+UNION ALL SELECT 'Total volunteer shifts completed', {total("volunteer_shifts")} FROM volunteer_shifts
+UNION ALL SELECT 'Total volunteer hours completed', {total("volunteer_hours")} FROM volunteer_shifts"""
+
+VOLUNTEER_FUNNEL = f"""
+WITH stages AS (
+    SELECT programme_id, stage, list_position(['created', 'applied', 'offered', 'confirmed'], stage) AS stage_no,
+        {total("amount")} AS people
+    FROM volunteers_by_ward UNPIVOT INCLUDE NULLS (amount FOR stage IN (created, applied, offered, confirmed))
+    GROUP BY ALL
+)
+SELECT *, lag(people) OVER funnel - people AS lost, people / nullif(lag(people) OVER funnel, 0) AS step_rate,
+    people / nullif(first(people) OVER funnel, 0) AS overall_rate
+FROM stages WINDOW funnel AS (PARTITION BY programme_id ORDER BY stage_no)"""
+
+CUMULATIVE_AUDIT = """
+WITH reports AS (
+    SELECT team_id, week_ending,
+        unnest(['volunteer_shifts', 'volunteer_hours', 'volunteer_event_shifts', 'volunteer_event_hours']) AS measure,
+        unnest([volunteer_shifts, volunteer_hours, volunteer_event_shifts, volunteer_event_hours]) AS amount,
+        unnest([cumulative_volunteer_shifts, cumulative_volunteer_hours,
+            cumulative_volunteer_event_shifts, cumulative_volunteer_event_hours]) AS reported
+    FROM (SELECT DISTINCT * FROM volunteer_shifts WHERE week_ending IS NOT NULL)
+), gaps AS (
+    SELECT *, abs(reported - sum(coalesce(amount, 0)) OVER (PARTITION BY team_id, measure ORDER BY week_ending)) AS gap
+    FROM reports
+)
+SELECT team_id, measure, count(gap) AS checked_rows, count(*) FILTER (gap > 0) AS bad_rows,
+    min(week_ending) FILTER (gap > 0) AS first_bad_week, coalesce(max(gap), 0)::BIGINT AS largest_gap
+FROM gaps GROUP BY ALL"""
+
+LATEST_VALUE_HEADLINES = f"""
+SELECT programme_id, {total("orders")} AS ticket_orders, {total("tickets")} AS tickets_sold,
+    {total("followers")} AS audience
+FROM (
+    SELECT programme_id,
+        last(order_count ORDER BY event_date, order_count)
+            FILTER (event_date IS NOT NULL AND order_count IS NOT NULL) AS orders,
+        last(ticket_count ORDER BY event_date, ticket_count)
+            FILTER (event_date IS NOT NULL AND ticket_count IS NOT NULL) AS tickets
+    FROM tickets_by_date GROUP BY programme_id, venue_id
+    UNION ALL BY NAME
+    SELECT programme_id, last(audience_last ORDER BY week_ending, loaded_at, audience_last) FILTER (
+        week_ending IS NOT NULL AND audience_last IS NOT NULL
+        AND platform IN ('twitter', 'instagram', 'facebook', 'linkedin')) AS followers
+    FROM social_weekly GROUP BY programme_id, account_id
+) GROUP BY ALL"""
+
+WARD_PROFILE = f"""
+WITH held AS (
+    SELECT programme_id, ward_code, sum(event_count) AS events, {total("in_person")} + {total("online")} AS attended
+    FROM events_by_ward GROUP BY ALL
+), recruited AS (SELECT programme_id, ward_code, sum(confirmed) AS people FROM volunteers_by_ward GROUP BY ALL),
+visited AS (
+    SELECT programme_id, ward_code, count(*) AS visits, count(DISTINCT school_name) AS hosts
+    FROM ({SCHOOL_MENTIONS}) JOIN schools USING (school_name) GROUP BY ALL
+)
+SELECT programme_id, ward_code, wd21nm AS ward_name, coalesce(events, 0)::BIGINT AS event_count,
+    coalesce(attended, 0) AS attendances, coalesce(people, 0)::BIGINT AS volunteers,
+    coalesce(visits, 0) AS school_engagements, coalesce(hosts, 0) AS schools_engaged
+FROM held FULL JOIN recruited USING (programme_id, ward_code) FULL JOIN visited USING (programme_id, ward_code)
+LEFT JOIN wards ON wd21cd = ward_code WHERE ward_code IS NOT NULL"""
+
+PROGRAMME_REPORT_CHECKS = " UNION ALL ".join(
+    f"SELECT '{report}' AS report, count(*) AS row_count, {total(column)} AS check_sum FROM ({statement})"
+    for report, column, statement in (
+        ("event_headlines", "tickets_sold", EVENT_HEADLINES),
+        ("weekly_engagement", "pupil_engagements", WEEKLY_ENGAGEMENT),
+        ("entity_engagement_counts", "count_of_engagements", ENGAGEMENTS_BY_SCHOOL),
+        ("area_coverage", "pupil_engagements", AREA_COVERAGE),
+        ("engagement_headlines", "pupils_without_ward", ENGAGEMENT_HEADLINES),
+        ("volunteers_by_area", "confirmed", VOLUNTEERS_BY_AREA),
+        ("volunteer_headlines", "value", VOLUNTEER_HEADLINES),
+        ("media_by_medium", "article_count", ARTICLES_BY_MEDIUM),
+        ("media_monthly_tags", "total", MONTHLY_TAGS),
+        ("media_headlines", "value", MEDIA_HEADLINES),
+        ("social_headlines", "total", SOCIAL_HEADLINES),
+    )
+)

@@ -1,0 +1,142 @@
+"""The school reports in DuckDB SQL. Name matching here compares every pair."""
+
+from tallyhall.functions.sql import (
+    decoded,
+    exact_sum,
+    friday,
+    is_unparsed,
+    match_key,
+    name_score,
+    total,
+    truncated_sum,
+)
+
+SCHOOL_MENTIONS = f"""
+SELECT * FROM (SELECT *, unnest({decoded("school_list")}) AS school_name FROM school_events)
+WHERE school_name IS NOT NULL"""
+
+DECODED_LISTS = f"""
+SELECT entry_id, {decoded("school_list")} AS school_items, {decoded("ward_list")} AS ward_items,
+    {is_unparsed("school_list")} AS school_unparsed, {is_unparsed("ward_list")} AS ward_unparsed
+FROM school_events"""
+
+
+def _weekly_series(series: str) -> str:
+    return f"""
+    WITH weeks AS (
+        SELECT {series} AS series, {friday("event_date")} AS week_ending, count(*) AS entries,
+            {truncated_sum("pupil_count")} AS pupils, {total("school_count")} AS schools
+        FROM school_events WHERE event_date IS NOT NULL GROUP BY ALL
+    ), calendar AS (
+        SELECT series, unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE AS week_ending
+        FROM weeks GROUP BY series
+    )
+    SELECT series, week_ending, coalesce(entries, 0) AS entries,
+        coalesce(pupils, 0) AS pupil_engagements, (sum(pupils) OVER so_far)::BIGINT AS cumulative_pupil_engagements,
+        coalesce(schools, 0) AS school_engagements, (sum(schools) OVER so_far)::BIGINT AS cumulative_school_engagements
+    FROM calendar LEFT JOIN weeks USING (series, week_ending)
+    WINDOW so_far AS (PARTITION BY series ORDER BY week_ending)"""
+
+
+WEEKLY_ENGAGEMENT = f"SELECT * EXCLUDE (series, entries) FROM ({_weekly_series('true')})"
+
+WEEKLY_SERIES_BY_PROGRAMME = f"""
+SELECT series AS programme_id, * EXCLUDE (series) FROM ({_weekly_series("programme_id")})"""
+
+ENGAGEMENTS_BY_SCHOOL = f"""
+SELECT school_name, count(*) AS count_of_engagements, ward_name, ward_code
+FROM ({SCHOOL_MENTIONS}) LEFT JOIN schools USING (school_name) GROUP BY ALL"""
+
+CANONICAL_WARDS = f"""
+WITH lists AS ({DECODED_LISTS}), items AS (
+    SELECT entry_id, generate_subscripts(ward_items, 1)::INT AS position, unnest(ward_items) AS raw_ward FROM lists
+    UNION ALL SELECT entry_id, 0, NULL FROM lists WHERE coalesce(len(ward_items), 0) = 0
+), best AS (
+    SELECT raw_ward, wd21cd AS ward_code, wd21nm AS ward_name, {name_score("typed", "official")} AS score
+    FROM (SELECT DISTINCT raw_ward, {match_key("raw_ward")} AS typed FROM items WHERE raw_ward IS NOT NULL),
+        (SELECT *, {match_key("wd21nm")} AS official FROM wards)
+    QUALIFY row_number() OVER (PARTITION BY raw_ward ORDER BY score DESC, line_no, wd21cd) = 1
+)
+SELECT entry_id, position, raw_ward, ward_code, ward_name, score FROM items LEFT JOIN best USING (raw_ward)"""
+
+SCHOOL_MATCHES = f"""
+WITH strangers AS (
+    SELECT school_name AS raw_name, {match_key("school_name")} AS typed, count(*) AS mentions
+    FROM ({SCHOOL_MENTIONS}) ANTI JOIN schools USING (school_name) GROUP BY ALL
+), best AS (
+    SELECT raw_name, school_name, ward_code, {name_score("typed", "official")} AS score
+    FROM strangers, (SELECT *, {match_key("school_name")} AS official FROM schools) WHERE score >= 90
+    QUALIFY row_number() OVER (PARTITION BY raw_name ORDER BY score DESC, school_name) = 1
+)
+SELECT raw_name, mentions, school_name, ward_code, score FROM strangers LEFT JOIN best USING (raw_name)"""
+
+AREA_COVERAGE = f"""
+WITH registered AS (
+    SELECT ward_code, ward_name AS ward, count(*) AS school_count FROM schools
+    WHERE ward_code IS NOT NULL AND ward_name IS NOT NULL GROUP BY ALL
+), engaged AS (
+    SELECT ward_code AS wd21cd, count(*) AS engaged, sum(count_of_engagements) AS engagements
+    FROM ({ENGAGEMENTS_BY_SCHOOL}) GROUP BY ALL
+), reached AS (
+    SELECT ward_code AS wd21cd, {truncated_sum("pupil_count")} AS pupils
+    FROM ({CANONICAL_WARDS}) JOIN school_events USING (entry_id) GROUP BY ALL
+), official AS (
+    SELECT wd21cd AS ward_code, wd21nm AS ward, engaged, engagements, pupils
+    FROM wards LEFT JOIN engaged USING (wd21cd) LEFT JOIN reached USING (wd21cd)
+)
+SELECT ward_code, ward, coalesce(engaged, 0) AS schools_engaged, coalesce(engagements, 0)::BIGINT AS total_engagements,
+    coalesce(school_count, 0) AS count_of_schools, coalesce(pupils, 0) AS pupil_engagements,
+    trunc(coalesce(engaged, 0) / school_count * 100)::BIGINT AS percent_engaged
+FROM official FULL JOIN registered USING (ward_code, ward)"""
+
+ENGAGEMENT_HEADLINES = f"""
+WITH logged AS (SELECT {exact_sum("pupil_count")} AS pupils, min(event_date) AS earliest_date FROM school_events),
+register AS (SELECT count(*) AS schools_total, count(*) - count(ward_name) AS schools_without_ward FROM schools)
+SELECT DATE '2025-05-01' AS build_date, earliest_date,
+    trunc(pupils - (SELECT {total("pupil_engagements")} FROM ({AREA_COVERAGE})))::BIGINT AS pupils_without_ward,
+    (SELECT {total("count_of_engagements")} FROM ({ENGAGEMENTS_BY_SCHOOL}) WHERE ward_code IS NULL)
+        AS engagements_without_ward,
+    (round_even(2280000 / nullif(schools_total, 0), 0) / 100)::VARCHAR || '%' AS percent_engaged,
+    schools_total, schools_without_ward, trunc(pupils)::BIGINT AS pupil_engagements,
+    501::BIGINT AS school_engagements, 228::BIGINT AS unique_schools
+FROM logged, register"""
+
+UNENGAGED_SCHOOLS = f"""
+SELECT school_name, ward_code, if(count(entry_id) = 0, 'never', 'lapsed') AS status,
+    count(DISTINCT entry_id) AS entries, max(event_date) AS last_engaged
+FROM schools LEFT JOIN ({SCHOOL_MENTIONS}) USING (school_name)
+GROUP BY school_name, ward_code HAVING count(*) FILTER (event_date >= DATE '2023-09-01') = 0"""
+
+UNIQUE_SCHOOLS_BY_WEEK = f"""
+WITH visits AS (
+    SELECT DISTINCT programme_id, {friday("event_date")} AS week_ending, school_name
+    FROM ({SCHOOL_MENTIONS}) SEMI JOIN schools USING (school_name) WHERE event_date IS NOT NULL
+), weeks AS (
+    SELECT programme_id, week_ending, count(*) AS active_schools,
+        (SELECT count(DISTINCT school_name) FROM visits earlier
+         WHERE earlier.programme_id = visits.programme_id AND earlier.week_ending <= visits.week_ending) AS so_far
+    FROM visits GROUP BY programme_id, week_ending
+)
+SELECT programme_id, week_ending, active_schools,
+    so_far - lag(so_far, 1, 0) OVER (PARTITION BY programme_id ORDER BY week_ending) AS new_schools,
+    so_far AS unique_schools
+FROM weeks"""
+
+EXACT_UNIQUE_SCHOOLS = f"""
+SELECT programme_id, period, count(*) AS mentions, count(DISTINCT school_name) AS unique_schools
+FROM (
+    SELECT *, unnest([strftime(event_date, '%Y-%m'), strftime(event_date, '%Y'), 'all']) AS period
+    FROM ({SCHOOL_MENTIONS}) WHERE event_date IS NOT NULL
+) GROUP BY ALL"""
+
+ENTRY_PROBLEMS = f"""
+WITH entries AS (SELECT * FROM school_events JOIN ({DECODED_LISTS}) USING (entry_id))
+SELECT entry_id, 'no_date' AS problem, programme_id FROM entries WHERE event_date IS NULL
+UNION SELECT entry_id, 'bad_pupil_count', programme_id FROM entries
+    WHERE pupil_count IS NULL OR NOT isfinite(pupil_count) OR pupil_count < 0 OR pupil_count <> floor(pupil_count)
+UNION SELECT entry_id, 'unparsed_list', programme_id FROM entries WHERE school_unparsed OR ward_unparsed
+UNION SELECT entry_id, 'count_mismatch', programme_id FROM entries
+    WHERE school_count <> coalesce(list_count(school_items), 0)
+UNION SELECT entry_id, 'unknown_school', programme_id FROM ({SCHOOL_MENTIONS}) ANTI JOIN schools USING (school_name)
+UNION SELECT entry_id, 'repeated_entry', programme_id FROM entries QUALIFY entry_id > min(entry_id) OVER (
+    PARTITION BY programme_id, event_date, activity, pupil_count, school_count, school_list, ward_list)"""

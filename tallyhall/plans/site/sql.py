@@ -1,0 +1,74 @@
+"""The data behind the pages in DuckDB SQL."""
+
+from tallyhall.functions.sql import DECIMAL, finite, truncated_sum
+from tallyhall.plans.grants.sql import SCHEME_SCORECARD, THEME_TABLES
+from tallyhall.plans.inbox.sql import HEXES
+from tallyhall.plans.schools.sql import WEEKLY_ENGAGEMENT
+
+_GROUPED = "format('{:,}', value)"
+
+VOLUNTEER_MAP = f"""
+SELECT file_id, ward_code, name, q, r, left(name, 3) AS label, sum(confirmed)::BIGINT AS value
+FROM ({HEXES}) LEFT JOIN volunteers_by_ward USING (programme_id, ward_code) GROUP BY file_id, ward_code, name, q, r"""
+
+SCHEME_PANELS = f"""
+WITH cells AS ({THEME_TABLES}), panels AS (
+    SELECT workbook_id, scheme, kpi AS panel, value FROM ({SCHEME_SCORECARD}) SEMI JOIN cells USING (workbook_id, scheme)
+    UNION ALL
+    SELECT workbook_id, scheme, panel, max(row_total) FILTER (theme = shown) FROM cells, (VALUES
+        ('outputs', 'OUTPUTS - FUNDED'), ('art_forms', 'ART FORM - FUNDED'),
+        ('priority_groups', 'PRIORITY GROUPS - FUNDED')) whole_themes(panel, shown)
+    GROUP BY ALL
+)
+SELECT *, if(panel IN ('funding', 'awarded'), '£', '') || {_GROUPED} AS label FROM panels"""
+
+
+def _tenths(unit: int) -> str:
+    tenths = f"((value + {unit // 20}) // {unit // 10})"
+    return f"({tenths} // 10) || '.' || ({tenths} % 10)"
+
+
+LABELLED_MEDIA_FIGURES = f"""
+WITH figures AS (
+    SELECT programme_id, unnest(['Total media', 'Total audience reach', 'Total unique views', 'Share tagged']) AS title,
+        unnest([count(news_headline), {truncated_sum("audience_reach")}, {truncated_sum("uv")},
+            100 * count(custom_tags) // count(*)]) AS value
+    FROM media_current GROUP BY programme_id
+)
+SELECT *, {_GROUPED} || if(title = 'Share tagged', '%', '') AS label, CASE
+    WHEN value > 1000000000 THEN {_tenths(10**9)} || 'B'
+    WHEN value > 1000000 THEN {_tenths(10**6)} || 'M'
+    WHEN value > 100000 THEN ((value + 500) // 1000) || 'k'
+    WHEN value > 1000 THEN {_tenths(10**3)} || 'k'
+    ELSE value::VARCHAR END AS compact_label
+FROM figures"""
+
+LABELLED_PUPIL_SERIES = f"""
+SELECT week_ending,
+    year(week_ending) + (dayofyear(week_ending) - 1) / dayofyear(make_date(year(week_ending), 12, 31)) AS decimal_year,
+    cumulative_pupil_engagements AS value, strftime(week_ending, '%-d %B %Y') AS date_label, {_GROUPED} AS value_label
+FROM ({WEEKLY_ENGAGEMENT})"""
+
+LABELLED_DATES = """
+SELECT entry_id, strftime(event_date, '%Y-%m-%d') AS iso_date, nth || strftime(event_date, ' %b %Y') AS day_month_year,
+    nth || strftime(event_date, ' %b') AS day_month, strftime(event_date, '%b %Y') AS month_year,
+    strftime(event_date, '%Y') AS year_label
+FROM (
+    SELECT *, day(event_date) || if(
+        day(event_date) // 10 = 1, 'th', coalesce(['st', 'nd', 'rd'][day(event_date) % 10], 'th')) AS nth
+    FROM school_events
+)"""
+
+_LEADING_NUMBER = finite(rf"try_cast(regexp_extract(raw_value, '^[ \t]*({DECIMAL})', 1) AS DOUBLE)")
+LABELLED_CELLS = f"""
+WITH cells AS (
+    SELECT raw_value, count(*) AS cell_count, {_LEADING_NUMBER} AS number
+    FROM (SELECT unnest([period_1, period_2, period_3, period_4]) AS raw_value FROM grant_rows)
+    WHERE raw_value IS NOT NULL GROUP BY raw_value
+), shown AS (
+    SELECT *, (number::VARCHAR::DECIMAL(30, 3) * 1000)::BIGINT AS thousandths, abs(thousandths) // 1000 AS value
+    FROM cells
+)
+SELECT raw_value, cell_count, number, if(thousandths < 0, '-', '') || {_GROUPED}
+    || rtrim(rtrim(printf('.%03d', abs(thousandths) % 1000), '0'), '.') AS label
+FROM shown"""

@@ -1,0 +1,50 @@
+"""The social reports in DuckDB SQL."""
+
+from tallyhall.functions.sql import total
+
+SOCIAL_HEADLINES = f"""
+WITH figures AS (
+    SELECT platform, 'Audience last' AS title, audience_last AS value FROM social_weekly
+    UNION ALL SELECT platform, 'Total engagements', engagements_total FROM social_weekly
+    UNION ALL SELECT platform, 'Total audience gained', audience_gained_total FROM social_weekly
+    UNION ALL SELECT platform, 'Total impressions', impressions_total FROM social_weekly
+)
+SELECT title, {total("if(platform = 'twitter', value, 0)")} AS twitter,
+    {total("if(platform = 'instagram', value, 0)")} AS instagram,
+    {total("if(platform = 'facebook', value, 0)")} AS facebook,
+    {total("if(platform = 'linkedin', value, 0)")} AS linkedin, twitter + instagram + facebook + linkedin AS total
+FROM unnest(['Audience last', 'Total engagements', 'Total audience gained', 'Total impressions']) titles(title)
+LEFT JOIN figures USING (title) GROUP BY title"""
+
+CURRENT_WEEKS = """
+SELECT account_id, week_ending, * EXCLUDE (account_id, week_ending) FROM social_weekly WHERE week_ending IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id, week_ending ORDER BY loaded_at DESC, impressions_total DESC,
+    engagements_total DESC, audience_last DESC, audience_gained_total DESC, platform DESC, programme_id DESC) = 1"""
+
+COMBINED_WEEKS = f"""
+WITH weeks AS (SELECT * FROM ({CURRENT_WEEKS}) WHERE platform IN ('twitter', 'instagram', 'facebook', 'linkedin')),
+amounts AS (
+    SELECT programme_id, week_ending, count(*) AS accounts_reporting, {total("engagements_total")} AS engagements,
+        {total("audience_gained_total")} AS audience_gained, {total("impressions_total")} AS impressions
+    FROM weeks GROUP BY ALL
+), snapshots AS (
+    SELECT amounts.programme_id, amounts.week_ending, account_id, arg_max(audience_last, weeks.week_ending) AS snapshot
+    FROM amounts JOIN weeks ON weeks.programme_id = amounts.programme_id AND weeks.week_ending <= amounts.week_ending
+    WHERE audience_last IS NOT NULL GROUP BY ALL
+)
+SELECT programme_id, week_ending, accounts_reporting, {total("snapshot")} AS audience,
+    engagements, audience_gained, impressions
+FROM amounts LEFT JOIN snapshots USING (programme_id, week_ending) GROUP BY ALL"""
+
+AUDIENCE_TRENDS = f"""
+WITH points AS (
+    SELECT *, (week_ending - max(week_ending) OVER (PARTITION BY account_id)) / 7 AS week
+    FROM ({CURRENT_WEEKS}) WHERE audience_last IS NOT NULL
+), lines AS (
+    SELECT account_id, count(*) AS weeks, max(week_ending) AS last_week,
+        regr_slope(audience_last, week) AS slope, regr_intercept(audience_last, week) AS intercept
+    FROM points GROUP BY ALL
+)
+SELECT account_id, weeks, last_week, CASE WHEN weeks > 1 THEN if(abs(slope) < 1e-9, 0, slope) END AS weekly_growth,
+    CASE WHEN weeks > 1 THEN intercept + 13 * slope END AS forecast
+FROM lines"""

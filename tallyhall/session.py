@@ -10,20 +10,31 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep generated code between queries and between the batches of a stream.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ON_ONE_MACHINE = {
+    "spark.ui.showConsoleProgress": "false",
+    # Lets a well-compressed file of a few megabytes be read by several cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A local disk is listed faster directly than by a job, and needs no checksum file beside every file.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the submitted cluster or, given ``local_cores``, on this machine."""
     settings = dict(DEFAULTS)
     if local_cores:
-        settings |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Lets a well-compressed file of a few megabytes be read by several cores.
-            "spark.sql.files.openCostInBytes": "256k",
-            "spark.ui.showConsoleProgress": "false",
-        }
+        settings |= ON_ONE_MACHINE
+        settings |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("tallyhall").config(map=settings | dict(conf or {})).getOrCreate()
