@@ -49,6 +49,14 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def make_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path``, which must be new, and have it removed with its content when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise FileExistsError(path)
+    system.deleteOnExit(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isDirectory()

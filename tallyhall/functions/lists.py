@@ -19,7 +19,10 @@ def decode_list(cell: ColumnOrName) -> Column:
     """The cell's items in order, with ``None`` as null. A cell that is no list is its own only item."""
     cell = as_column(cell)
     items = F.transform(F.regexp_extract_all(cell, F.lit(_ITEM), 0), _item_text)
-    return F.when(cell.rlike(_LIST), items).when(cell.isNotNull(), F.array(cell))
+    # Most cells hold one plainly quoted name, which takes no pattern matching to see.
+    inside = cell.substr(F.lit(3), F.length(cell) - 4)
+    is_one_name = cell.like("['%']") & ~inside.contains("'") & ~cell.contains("\\")
+    return F.when(is_one_name, F.array(inside)).when(cell.rlike(_LIST), items).when(cell.isNotNull(), F.array(cell))
 
 
 def is_unparsed_list(cell: ColumnOrName) -> Column:

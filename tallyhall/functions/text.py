@@ -17,7 +17,10 @@ WHITE_SPACE = (
 
 def strip_right(text: ColumnOrName) -> Column:
     """Remove trailing white space of any kind, tabs and no-break spaces included."""
-    return F.rtrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming a set of characters is slow, and the last byte shows that most text needs none.
+    ends_in_ink = F.substring(text.cast("binary"), -1, 1).between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(ends_in_ink, text).otherwise(F.rtrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip(text: ColumnOrName) -> Column:

@@ -10,10 +10,10 @@ from tallyhall.settings import STAGES
 
 def clean_theme(theme: ColumnOrName) -> Column:
     """Spell each stage one way, "AGE (FUNDED)" as "AGE - FUNDED", and drop trailing white space."""
-    theme = as_column(theme)
+    theme = strip_right(theme)
     for stage in STAGES:
         theme = F.replace(theme, F.lit(f"({stage})"), F.lit(f"- {stage}"))
-    return strip_right(theme)
+    return theme
 
 
 def theme_stage(theme: ColumnOrName) -> Column:
@@ -23,9 +23,7 @@ def theme_stage(theme: ColumnOrName) -> Column:
 
 def base_theme(theme: ColumnOrName) -> Column:
     """A cleaned theme without its stage."""
-    theme = as_column(theme)
-    stem = theme.substr(F.lit(1), F.length(theme) - F.length(theme_stage(theme)) - len("- "))
-    return F.coalesce(strip_right(stem), theme)
+    return F.regexp_replace(theme, rf"(?U)\s*+- (?:{'|'.join(STAGES)})\z", "")
 
 
 def theme_slug(theme: ColumnOrName) -> Column:

@@ -49,6 +49,8 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
         .select(high.id.alias("node"), low.id.alias("other"), high.draw.alias("draw"), low.draw.alias("other_draw"))
         .distinct()
         .hint("rebalance", "node")
+        # A fixed order makes a repeated task give the very roots that its lost attempt gave.
+        .sortWithinPartitions("node", "other")
         .mapInArrow(_local_roots, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("root")).alias("roots"))

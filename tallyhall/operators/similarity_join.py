@@ -9,28 +9,35 @@ text, and each distinct candidate is checked once, so a long key costs in propor
 
 import math
 from collections.abc import Sequence
+from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.similarity import (
-    NESTED_WORDS_SCORE,
-    edits_reach,
-    name_score,
-    word_set,
-    words_nest,
-)
-from tallyhall.operators.ranking import top_rows
+from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, word_set, words_nest
+from tallyhall.operators.reshape import append
 from tallyhall.workspace import materialise
 
 _CHUNK_LENGTH = 4
 # Signing a key by its deletions costs its length squared. Longer keys are left to the chunk join.
 _LONGEST_KEY_FOR_DELETIONS = 200
-_PAIR = ("probe_id", "target_id")
 
 
-def _id(key: str) -> Column:
-    return F.xxhash64(key).alias(f"{key}_id")
+class _Search(NamedTuple):
+    """The signatures that keys of one side seek, and those that keys of the other side offer."""
+
+    sought: DataFrame
+    offered: DataFrame
+
+
+def _id(key: str, by: Sequence[str] = ()) -> Column:
+    return F.xxhash64(*by, key)
+
+
+def _unbroadcast(signatures: DataFrame) -> DataFrame:
+    """Spark sizes exploded rows by their source, and so could take signatures for small enough to broadcast."""
+    return signatures.hint("merge")
 
 
 def _chunk_length(min_score: float) -> int:
@@ -45,35 +52,62 @@ def _with_edits(probes: DataFrame, score: Column) -> DataFrame:
     return probes.withColumn("edits", F.floor(F.length("probe") * (100 - score) / score + 1e-9))
 
 
-def _chunks(keys: DataFrame, key: str, length: int, stride: int, keep: Sequence[str]) -> DataFrame:
-    padded = F.concat(key, F.lit("$" * length)).cast("binary")
+def _chunks(keys: DataFrame, key: str, length: int, stride: int, by: Sequence[str]) -> DataFrame:
     return (
         keys.where(F.col(key) != "")
-        .select(*keep, _id(key), F.length(key).alias(f"{key}_length"), padded.alias("padded"))
-        .withColumn(f"{key}_start", F.explode(F.sequence(F.lit(1), f"{key}_length", F.lit(stride))))
-        .withColumn("chunk", F.xxhash64(F.substring("padded", F.col(f"{key}_start"), length)))
-        .drop("padded")
+        .select("*", _id(key, by).alias("id"), F.length(key).alias("length"))
+        .withColumn("padded", F.concat(key, F.lit("$" * length)).cast("binary"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "length", F.lit(stride))))
+        .withColumn("signature", F.xxhash64(*by, F.substring("padded", F.col("start"), length)))
+        .drop(*by, key, "padded")
     )
 
 
-def _sharing_a_chunk(probes: DataFrame, targets: DataFrame, length: int, by: Sequence[str] = ()) -> DataFrame:
-    """Candidates that include all pairs at most ``probes.edits`` edits apart.
+def _search_by_chunks(probes: DataFrame, targets: DataFrame, min_score: float, by: Sequence[str] = ()) -> _Search:
+    """Finds all pairs at most ``probes.edits`` edits apart.
 
     So many edits leave one of any ``edits + 1`` disjoint chunks of the probe intact and barely moved
     (Qin et al., "Efficient exact edit similarity query processing with the asymmetric signature scheme", 2011).
     """
-    signature = [*by, "chunk"]
-    index = _chunks(targets, "target", length, 1, by)
-    by_rarity = Window.partitionBy(*by, "probe_id").orderBy(F.asc_nulls_first("count"), "probe_start")
-    rarest = (
-        _chunks(probes, "probe", length, length, [*by, "edits"])
-        .join(index.groupBy(*signature).count(), signature, "left")
+    length = _chunk_length(min_score)
+    sought = _chunks(probes.select(*by, "probe", "edits"), "probe", length, length, by)
+    return _Search(sought.withColumn("seeker", F.lit("probe")), _chunks(targets, "target", length, 1, by))
+
+
+def _searches_by_words(probes: DataFrame, targets: DataFrame) -> list[_Search]:
+    """Find all pairs with nested words: a key that has all of another's words has its rarest one too."""
+    sides = {"probe": probes, "target": targets}
+
+    def words(key: str, seeker: str) -> DataFrame:
+        return (
+            sides[key]
+            .where(F.col(key) != "")
+            .select(_id(key).alias("id"), key)
+            .withColumns({"seeker": F.lit(seeker), "edits": F.lit(0), "word": F.explode(word_set(key))})
+            .select("id", "seeker", "edits", F.xxhash64("seeker", "word").alias("signature"))
+        )
+
+    return [_Search(words(inner, inner), words(outer, inner)) for inner, outer in permutations(sides)]
+
+
+def _sharing_a_rare_signature(*searches: _Search) -> DataFrame:
+    """Candidates from any number of searches, in one join. A key seeks its ``edits + 1`` rarest signatures."""
+    offered = append(search.offered for search in searches).select("signature", "id", "start", "length")
+    by_rarity = Window.partitionBy("search", "id").orderBy(F.asc_nulls_first("count"), "signature", "start")
+    sought = (
+        append(search.sought.withColumn("search", F.lit(number)) for number, search in enumerate(searches))
+        .join(_unbroadcast(offered.groupBy("signature").count()), "signature", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where((F.col("rarity") <= F.col("edits") + 1) & F.isnotnull("count"))
     )
-    shift = F.col("target_start") - F.col("probe_start")
-    edits_implied = F.abs(shift) + F.abs(F.col("target_length") - F.col("probe_length") - shift)
-    return rarest.join(index, signature).where(edits_implied <= F.col("edits")).select(*by, *_PAIR)
+    shift = F.col("found_start") - F.col("start")
+    edits_implied = F.abs(shift) + F.abs(F.col("found_length") - F.col("length") - shift)
+    pair = F.when(F.col("seeker") == "probe", F.array("id", "found")).otherwise(F.array("found", "id"))
+    return (
+        sought.join(_unbroadcast(offered.toDF("signature", "found", "found_start", "found_length")), "signature")
+        .where(F.isnull("start") | (edits_implied <= F.col("edits")))
+        .select(pair[0].alias("probe_id"), pair[1].alias("target_id"))
+    )
 
 
 def _sharing_a_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -83,32 +117,17 @@ def _sharing_a_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
         return (
             keys.where(F.length(key).between(1, _LONGEST_KEY_FOR_DELETIONS))
             .select(key, F.explode(F.sequence(F.lit(1), F.length(key) + 1)).alias("place"))
-            .select(_id(key), F.xxhash64(F.overlay(key, F.lit(""), "place", 1)).alias("signature"))
+            .select(_id(key).alias(f"{key}_id"), F.xxhash64(F.overlay(key, F.lit(""), "place", 1)).alias("signature"))
         )
 
-    return deletions(probes, "probe").join(deletions(targets, "target"), "signature").select(*_PAIR)
-
-
-def _sharing_a_rarest_word(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Candidates that include all pairs with nested words: a key that has all of another's has its rarest too."""
-
-    def words(keys: DataFrame, key: str) -> DataFrame:
-        return keys.where(F.col(key) != "").select(_id(key), F.explode(word_set(key)).alias("word"))
-
-    def contained(inner: DataFrame, outer: DataFrame) -> DataFrame:
-        counted = inner.join(outer.groupBy("word").count(), "word", "left")
-        rarest = top_rows(counted, inner.columns[:1], [F.asc_nulls_first("count"), F.col("word")], 1)
-        return rarest.join(outer, "word").select(*_PAIR)
-
-    probe_words, target_words = words(probes, "probe"), words(targets, "target")
-    return contained(probe_words, target_words).union(contained(target_words, probe_words))
+    return deletions(probes, "probe").join(_unbroadcast(deletions(targets, "target")), "signature").drop("signature")
 
 
 def _with_keys(candidates: DataFrame, probes: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         candidates.distinct()
-        .join(targets.select(*by, "target", _id("target")), [*by, "target_id"])
-        .join(probes.select(*by, "probe", _id("probe")), [*by, "probe_id"])
+        .join(targets.select("target", _id("target", by).alias("target_id")), "target_id")
+        .join(probes.select(*by, "probe", _id("probe", by).alias("probe_id")), "probe_id")
         .select(*by, "probe", "target")
     )
 
@@ -122,15 +141,16 @@ def _scored(candidates: DataFrame, probes: DataFrame, targets: DataFrame, min_sc
 def edit_links(keys: DataFrame, min_score: float, by: Sequence[str] = ()) -> DataFrame:
     """Within one set of distinct ``key`` values, each pair equal in ``by`` that reaches ``min_score`` by edits alone."""
     probes, targets = keys.withColumnRenamed("key", "probe"), keys.withColumnRenamed("key", "target")
-    candidates = _sharing_a_chunk(_with_edits(probes, F.lit(min_score)), targets, _chunk_length(min_score), by)
-    pairs = _with_keys(candidates.where(F.col("probe_id") < F.col("target_id")), probes, targets, by)
-    return pairs.where(edits_reach("probe", "target", min_score))
+    search = _search_by_chunks(_with_edits(probes, F.lit(min_score)), targets, min_score, by)
+    candidates = _sharing_a_rare_signature(search).where(F.col("probe_id") < F.col("target_id"))
+    return _with_keys(candidates, probes, targets, by).where(edits_reach("probe", "target", min_score))
 
 
 def similar_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
     """All pairs with a ``score`` of at least ``min_score``."""
-    by_chunk = _sharing_a_chunk(_with_edits(probes, F.lit(min_score)), targets, _chunk_length(min_score))
-    return _scored(by_chunk.union(_sharing_a_rarest_word(probes, targets)), probes, targets, min_score)
+    by_chunks = _search_by_chunks(_with_edits(probes, F.lit(min_score)), targets, min_score)
+    candidates = _sharing_a_rare_signature(by_chunks, *_searches_by_words(probes, targets))
+    return _scored(candidates, probes, targets, min_score)
 
 
 def leading_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
@@ -144,7 +164,8 @@ def leading_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> Da
     to_beat = near.groupBy("probe").agg(F.coalesce(F.max("score"), F.lit(float(min_score))).alias("score"))
     edits_searched = F.when(F.length("probe") < _LONGEST_KEY_FOR_DELETIONS, 1).otherwise(-1)
     open_to_edits = _with_edits(to_beat, F.col("score")).where(F.col("edits") > edits_searched)
-    further = _sharing_a_chunk(open_to_edits, targets, _chunk_length(min_score)).union(
-        _sharing_a_rarest_word(to_beat.where(F.col("score") <= NESTED_WORDS_SCORE), targets)
+    further = _sharing_a_rare_signature(
+        _search_by_chunks(open_to_edits, targets, min_score),
+        *_searches_by_words(to_beat.where(F.col("score") <= NESTED_WORDS_SCORE), targets),
     )
     return near.where(F.isnotnull("target")).unionByName(_scored(further, probes, targets, min_score))

@@ -1,5 +1,7 @@
 """Grant figures by official ward, from sheets that spell ward names their own way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,20 +25,22 @@ def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings, pic
     labels = rows.select("metric").distinct().withColumn("key", match_key("metric"))
     candidates = official_wards(wards).close_to(labels, grants.min_ward_score).select("metric", "code", "score")
     best = F.first(pick).over(Window.partitionBy(*TABLE, "code").orderBy(F.desc("score"), "row_no"))
-    return (
-        rows.join(candidates, "metric", "left")
-        .repartition(*TABLE)
-        .withColumn("ward_code", F.when(F.col(pick) == best, F.col("code")))
-    )
+    return rows.join(candidates, "metric", "left").withColumn("ward_code", F.when(F.col(pick) == best, F.col("code")))
 
 
 def area_metrics(
-    metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS, one_row_per_ward: bool = False
+    metrics: DataFrame,
+    wards: DataFrame,
+    grants: GrantSettings = GRANTS,
+    one_row_per_ward: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The ward themes keyed by official code. A label pasted twice gives two rows, unless ``one_row_per_ward``."""
-    picks = _ward_picks(metrics, wards, grants, "row_no" if one_row_per_ward else "metric")
-    return picks.where(F.isnotnull("ward_code")).select(
-        *SHEET, "row_no", "ward_code", "theme", F.col("metric").alias("ward_name"), round_to_int("total").alias("value")
+    return (
+        _ward_picks(metrics, wards, grants, "row_no" if one_row_per_ward else "metric")
+        .where(F.isnotnull("code") & F.isnotnull("ward_code"))
+        .withColumns({"ward_name": F.col("metric"), "value": round_to_int("total")})
+        .select(*keep, *SHEET, "row_no", "ward_code", "theme", "ward_name", "value")
     )
 
 

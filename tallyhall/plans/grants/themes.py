@@ -45,8 +45,8 @@ def metric_value() -> Column:
 
 
 def metric_values(metrics: DataFrame) -> DataFrame:
-    """One ``value`` per table and metric, laid out so that later work on whole tables needs no second shuffle."""
-    return metrics.repartition(*TABLE).groupBy(*TABLE, "metric").agg(metric_value().alias("value"))
+    """One ``value`` per table and metric."""
+    return metrics.groupBy(*TABLE, "metric").agg(metric_value().alias("value"))
 
 
 def _metric_label() -> Column:
@@ -69,7 +69,7 @@ def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS, exclude_fro
 def wide_theme(metrics: DataFrame, theme: str, columns: Mapping[str, str]) -> DataFrame:
     """One theme with a row per sheet and the given metrics as ``columns``. ``row_total`` adds unlisted ones too."""
     values = metric_values(metrics.where(F.col("theme") == theme))
-    return values.groupBy(*TABLE).agg(*pivoted("metric", "value", columns, F.max), total("value").alias("row_total")).drop("theme")
+    return values.groupBy(*SHEET).agg(*pivoted("metric", "value", columns, F.max), total("value").alias("row_total"))
 
 
 def theme_csv_lines(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:

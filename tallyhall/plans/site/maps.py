@@ -1,24 +1,59 @@
-"""The data behind hex maps. Each programme's maps show that programme's figures."""
+"""The data behind hex maps."""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions import ColumnOrName
 from tallyhall.functions.labels import short_label
 from tallyhall.operators.hexgrid import steps_to_active
+from tallyhall.operators.reshape import pivoted
+from tallyhall.plans.grants.areas import area_metrics
+from tallyhall.plans.grants.revisions import current_workbook_rows
+from tallyhall.plans.grants.sheets import clean_metric_sheets
+from tallyhall.plans.schools.engagement import area_coverage, engagements_by_school, pupils_by_ward
+from tallyhall.settings import GRANTS, GrantSettings
 from tallyhall.sources.layouts import read_hexes
 from tallyhall.sources.tables import read_tables
 
 _PLACE = ["programme_id", "ward_code"]
 
 
+def _hex_columns() -> list[ColumnOrName]:
+    return ["file_id", "ward_code", "name", "q", "r", short_label("name").alias("label")]
+
+
 def area_map_table(hexes: DataFrame, figures: DataFrame, measure: str) -> DataFrame:
-    """Every hex with a short label and the sum of ``measure`` for its ward, which is null where there is none."""
+    """Every hex with a short label and its programme's sum of ``measure`` for the ward; null if there is none."""
     values = figures.groupBy(*_PLACE).agg(F.sum(measure).alias("value"))
-    return hexes.join(values, _PLACE, "left").select(
-        "file_id", "ward_code", "name", "q", "r", short_label("name").alias("label"), "value"
+    return hexes.join(values, _PLACE, "left").select(*_hex_columns(), "value")
+
+
+def school_engagement_map(hexes: DataFrame, coverage: DataFrame, wards: DataFrame) -> DataFrame:
+    """Every hex with its official ward's figures from ``area_coverage``, which are over all programmes."""
+    official = coverage.join(wards, (coverage.ward_code == wards.wd21cd) & (coverage.ward == wards.wd21nm), "left_semi")
+    return hexes.join(official, "ward_code", "left").select(
+        *_hex_columns(), "total_engagements", "pupil_engagements", "percent_engaged"
     )
 
 
+def grant_ward_maps(hexes: DataFrame, rows: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Every hex once per scheme, with a column for each ward theme from its programme's current workbooks.
+
+    A ward counts once per sheet even where its list was pasted twice.
+    """
+    columns = {re.sub(r"\W+", "_", theme.lower()): theme for theme in grants.ward_themes}
+    metrics = clean_metric_sheets(current_workbook_rows(rows), grants, keep=["programme_id"])
+    values = (
+        area_metrics(metrics, wards, grants, one_row_per_ward=True, keep=["programme_id"])
+        .groupBy(*_PLACE, "scheme")
+        .agg(*pivoted("theme", "value", columns, F.sum))
+    )
+    maps = hexes.withColumn("scheme", F.explode(F.lit([scheme.key for scheme in grants.schemes])))
+    return maps.join(values, [*_PLACE, "scheme"], "left").select("scheme", *_hex_columns(), *columns)
+
+
 def distance_to_activity(hexes: DataFrame, events: DataFrame) -> DataFrame:
     """How many steps each placed hex lies from a ward that held an event; null if none can be reached."""
     active = events.where(F.col("event_count") > 0).select(*_PLACE).distinct().withColumn("active", F.lit(True))
@@ -31,6 +66,19 @@ def run_area_map_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_map_table(read_hexes(inbox), volunteers, "confirmed")
 
 
+def run_school_engagement_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put engagements, pupils and the share of schools engaged on every hex map."""
+    inbox, log, schools, wards = read_tables(spark, data_dir, "source_files", "school_events", "schools", "wards")
+    coverage = area_coverage(engagements_by_school(log, schools), pupils_by_ward(log, wards), schools, wards)
+    return school_engagement_map(read_hexes(inbox), coverage, wards)
+
+
+def run_grant_ward_maps(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """Put each scheme's applicants, awards and activities on its programme's hex maps."""
+    inbox, rows, wards = read_tables(spark, data_dir, "source_files", "grant_rows", "wards")
+    return grant_ward_maps(read_hexes(inbox), rows, wards, grants)
+
+
 def run_hex_distance_to_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cold spots of every hex map."""
     inbox, events = read_tables(spark, data_dir, "source_files", "events_by_ward")

@@ -1,9 +1,9 @@
 """The data behind the pages in DuckDB SQL."""
 
 from tallyhall.functions.sql import DECIMAL, finite, truncated_sum
-from tallyhall.plans.grants.sql import SCHEME_SCORECARD, THEME_TABLES
+from tallyhall.plans.grants.sql import AREA_METRICS, CURRENT_METRICS, SCHEME_SCORECARD, THEME_TABLES
 from tallyhall.plans.inbox.sql import HEXES
-from tallyhall.plans.schools.sql import WEEKLY_ENGAGEMENT
+from tallyhall.plans.schools.sql import AREA_COVERAGE, WEEKLY_ENGAGEMENT
 
 _GROUPED = "format('{:,}', value)"
 
@@ -11,6 +11,26 @@ VOLUNTEER_MAP = f"""
 SELECT file_id, ward_code, name, q, r, left(name, 3) AS label, sum(confirmed)::BIGINT AS value
 FROM ({HEXES}) LEFT JOIN volunteers_by_ward USING (programme_id, ward_code) GROUP BY file_id, ward_code, name, q, r"""
 
+SCHOOL_ENGAGEMENT_MAP = f"""
+SELECT file_id, ward_code, name, q, r, left(name, 3) AS label, total_engagements, pupil_engagements, percent_engaged
+FROM ({HEXES})
+LEFT JOIN (FROM ({AREA_COVERAGE}) JOIN wards ON ward_code = wd21cd AND ward = wd21nm) USING (ward_code)"""
+
+GRANT_WARD_MAPS = f"""
+WITH placed AS (
+    SELECT programme_id, scheme, theme, ward_code, arg_min(value, row_no) AS value
+    FROM ({AREA_METRICS}) JOIN ({CURRENT_METRICS}) USING (workbook_id, scheme, row_no, theme)
+    GROUP BY programme_id, workbook_id, scheme, theme, ward_code
+), maps AS (
+    SELECT *, unnest(['ember', 'bridge_project', 'lantern', 'bridge_revenue', 'harvest', 'civic_pillars']) AS scheme
+    FROM ({HEXES})
+)
+SELECT scheme, file_id, ward_code, name, q, r, left(name, 3) AS label,
+    (sum(value) FILTER (theme = 'WARDS - APPLICANT BASED'))::BIGINT AS wards_applicant_based,
+    (sum(value) FILTER (theme = 'WARDS - FUNDED'))::BIGINT AS wards_funded,
+    (sum(value) FILTER (theme = 'WARDS - RECEIVING ACTIVITY'))::BIGINT AS wards_receiving_activity
+FROM maps LEFT JOIN placed USING (programme_id, scheme, ward_code) GROUP BY scheme, file_id, ward_code, name, q, r"""
+
 SCHEME_PANELS = f"""
 WITH cells AS ({THEME_TABLES}), panels AS (
     SELECT workbook_id, scheme, kpi AS panel, value FROM ({SCHEME_SCORECARD}) SEMI JOIN cells USING (workbook_id, scheme)

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress very well, so their file size alone would make them look fit to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Keep generated code between queries and between the batches of a stream.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -17,6 +19,13 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ON_A_CLUSTER = {
+    # Keeps the state of streaming aggregates on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     # Lets a well-compressed file of a few megabytes be read by several cores.
@@ -33,8 +42,7 @@ ON_ONE_MACHINE = {
 
 def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the submitted cluster or, given ``local_cores``, on this machine."""
-    settings = dict(DEFAULTS)
+    settings = DEFAULTS | (ON_ONE_MACHINE if local_cores else ON_A_CLUSTER)
     if local_cores:
-        settings |= ON_ONE_MACHINE
         settings |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("tallyhall").config(map=settings | dict(conf or {})).getOrCreate()

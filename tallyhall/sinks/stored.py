@@ -90,11 +90,7 @@ class KeyedTable(_NumberedFolders):
             write_parquet(changes, f"{self.path}/changes={batch_id}")
         else:
             earlier = self._stamped(self.read(batch_id), batch_id - 1)
-            self.replace(self._newest_rows(changes.unionByName(earlier)), batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole table."""
-        write_parquet(self._stamped(rows, batch_id), f"{self.path}/whole={batch_id}")
+            write_parquet(self._newest_rows(changes.unionByName(earlier)), f"{self.path}/whole={batch_id}")
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))

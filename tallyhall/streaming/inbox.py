@@ -10,7 +10,7 @@ from tallyhall.settings import GRANTS, GrantSettings
 from tallyhall.sinks.stored import AppendTable
 from tallyhall.sources.workbooks import read_outcomes, read_problems, scan_workbooks, sheet_rows
 from tallyhall.streaming.job import StreamJob, read_stream
-from tallyhall.workspace import concurrently, materialise, output_folder
+from tallyhall.workspace import cached, output_folder
 
 
 def intake_log(outcomes: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -37,19 +37,16 @@ def workbook_inbox_job(inbox: DataFrame, path: str, grants: GrantSettings = GRAN
 
     def outputs(scan: DataFrame) -> dict[str, DataFrame]:
         metrics = clean_metric_sheets(sheet_rows(scan), grants)
-        return {"metrics": metrics, "quarantine": read_problems(scan), "log": intake_log(read_outcomes(scan), metrics)}
+        problems = read_problems(scan).hint("rebalance")
+        return {"metrics": metrics, "quarantine": problems, "log": intake_log(read_outcomes(scan), metrics)}
 
     stream = scan_workbooks(inbox, grants.sheets)
     tables = {name: AppendTable(spark, f"{path}/{name}", rows.schema) for name, rows in outputs(stream).items()}
 
     def store(scan: DataFrame, batch_id: int) -> None:
-        rows = outputs(materialise(scan))
-        concurrently(
-            spark,
-            lambda: tables["metrics"].append(rows["metrics"], batch_id),
-            lambda: tables["quarantine"].append(rows["quarantine"].hint("rebalance"), batch_id),
-        )
-        tables["log"].append(rows["log"], batch_id)
+        with cached(scan):
+            for name, rows in outputs(scan).items():
+                tables[name].append(rows, batch_id)
 
     return StreamJob(stream, path, store, tables["log"].read)
 

@@ -1,7 +1,8 @@
 """Running a stream into a stored table, and reading an input table as a stream."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,26 @@ from tallyhall import files
 from tallyhall.sinks.published import is_complete, write_parquet
 from tallyhall.sinks.stored import KeyedTable
 from tallyhall.sources.tables import SCHEMAS, read_table_at, table_path
+from tallyhall.workspace import on_one_machine, task_count
 
 BACKLOG_BATCHES = 3
 _MOST_FILES_PER_BATCH = 10_000
 
 
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partition count it starts with, and Spark's default is far too high for one machine."""
+    setting = "spark.sql.shuffle.partitions"
+    resized = on_one_machine(spark) and spark.conf.get(setting, None) is None
+    if resized:
+        spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        if resized:
+            spark.conf.unset(setting)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, how to store each of its batches, and how to read the stored result.
@@ -33,7 +49,8 @@ class StreamJob:
         """Run a batch at an interval such as "5 minutes" or, without one, until the input is caught up."""
         writer = self.stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.path}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self.store).start()
+        with _state_sized_to_machine(self.stream.sparkSession):
+            return writer.foreachBatch(self.store).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, and return the stored result."""

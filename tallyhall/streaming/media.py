@@ -9,7 +9,7 @@ from tallyhall.plans.media.feeds import both_feeds, region_tags, reported_articl
 from tallyhall.settings import MEDIA, MediaSettings
 from tallyhall.sinks.stored import AppendTable
 from tallyhall.streaming.job import StreamJob, keep_current, read_stream
-from tallyhall.workspace import materialise_with, output_folder
+from tallyhall.workspace import output_folder
 
 _VERSION = ["article_id", "loaded_at"]
 _ARTICLE_COLUMNS = [*_VERSION, "programme_id", "news_date", "news_headline", "outlet", "medium", "custom_tags"]
@@ -29,18 +29,18 @@ def monthly_tags_job(current: DataFrame, historic: DataFrame, path: str, media:
 def distinct_articles_job(current: DataFrame, path: str) -> StreamJob:
     """Every version of every article, appended once however often and however late it is redelivered.
 
-    A batch is checked against the stored keys of its own load days, so no ever-growing stream state is needed and
-    files of other days are skipped. Copies within a batch collapse before they are shuffled.
+    A batch is checked against the stored keys of its own load months, so no ever-growing stream state is needed
+    and files of other months are skipped. Copies within a batch collapse before they are shuffled.
     """
-    versions = current.select(*_ARTICLE_COLUMNS, F.col("loaded_at").cast("date").alias("load_day"))
+    versions = current.select(*_ARTICLE_COLUMNS, month_label("loaded_at").alias("load_month"))
     table = AppendTable(current.sparkSession, f"{path}/table", versions.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived, found = materialise_with(batch.distinct(), days=F.collect_set("load_day"))
-        known = table.read(before=batch_id).where(F.col("load_day").isin(found["days"]))
-        table.append(arrived.join(known, _VERSION, "left_anti"), batch_id)
+        (months,) = batch.agg(F.collect_set("load_month")).first()
+        known = table.read(before=batch_id).where(F.col("load_month").isin(months))
+        table.append(batch.distinct().join(known, _VERSION, "left_anti"), batch_id)
 
-    return StreamJob(versions, path, store, lambda: table.read().drop("load_day"))
+    return StreamJob(versions, path, store, lambda: table.read().drop("load_month"))
 
 
 def event_coverage_job(log: DataFrame, current: DataFrame, path: str, window_days: int = 7) -> StreamJob:

@@ -12,7 +12,7 @@ from tallyhall.plans.schools.engagement import engagement_measures, ward_spellin
 from tallyhall.sinks.stored import KeyedTable
 from tallyhall.sources.tables import read_table
 from tallyhall.streaming.job import StreamJob, keep_current, read_stream
-from tallyhall.workspace import materialise, output_folder
+from tallyhall.workspace import cached, output_folder
 
 UNKNOWN_WARD = "UNKNOWN"
 _WARD_TOTALS = "ward_code string, month string, mentions bigint, pupils double"
@@ -34,8 +34,8 @@ def weekly_engagement_job(log: DataFrame, path: str, late_after_days: int = 14)
 def ward_engagement_job(log: DataFrame, wards: DataFrame, path: str, min_score: float = 90) -> StreamJob:
     """Mentions and pupils per ward and month. Text that scores under ``min_score`` counts as an unknown ward.
 
-    Each batch scores its distinct spellings once and adds its sums to the stored ones. These keep their fractions
-    until they are read, and there is only one per ward and month, so the table is written whole each time.
+    Each batch scores its distinct spellings once and adds its sums to the stored ones, which keep their fractions
+    until they are read.
     """
     names = official_wards(wards)
     table = KeyedTable(log.sparkSession, f"{path}/table", _WARD_TOTALS, ["ward_code", "month"])
@@ -46,12 +46,12 @@ def ward_engagement_job(log: DataFrame, wards: DataFrame, path: str, min_score:
         ward = F.when(F.col("score") >= min_score, F.col("code")).otherwise(UNKNOWN_WARD)
         added = names.nearest(by_key).select(ward.alias("ward_code"), F.inline("months"))
         totals = (
-            added.withColumn("month", month_label("month"))
-            .unionByName(table.read(before=batch_id))
+            added.withColumns({"month": month_label("month"), "new": F.lit(True)})
+            .unionByName(table.read(before=batch_id), allowMissingColumns=True)
             .groupBy("ward_code", "month")
-            .agg(F.sum("mentions").alias("mentions"), exact_sum("pupils").alias("pupils"))
+            .agg(F.sum("mentions").alias("mentions"), exact_sum("pupils").alias("pupils"), F.max("new").alias("new"))
         )
-        table.replace(totals, batch_id)
+        table.upsert(totals.where("new"), batch_id)
 
     def result() -> DataFrame:
         return table.read().withColumn("pupil_engagements", truncate_to_int("pupils")).drop("pupils")
@@ -87,15 +87,14 @@ def school_spells_job(log: DataFrame, path: str, gap_days: int = 28) -> StreamJo
         return stored.select("school_name", F.inline("spells"))
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        days = materialise(
-            explode_items(entries.where(F.isnotnull("event_date")), "school_list", "school_name")
-            .groupBy("school_name", F.col("event_date").alias("first_date"), F.col("event_date").alias("last_date"))
-            .agg(F.count("*").alias("engagements"))
-        )
-        known = one_per_row(table.read(before=batch_id, matching=days))
-        spells = merged_spells(days.unionByName(known), gap_days)
-        spell = F.struct("first_date", "last_date", "engagements")
-        table.upsert(spells.groupBy("school_name").agg(F.collect_list(spell).alias("spells")), batch_id)
+        mentions = explode_items(entries.where(F.isnotnull("event_date")), "school_list", "school_name")
+        day = F.col("event_date")
+        by_day = mentions.groupBy("school_name", day.alias("first_date"), day.alias("last_date"))
+        with cached(by_day.agg(F.count("*").alias("engagements"))) as days:
+            known = one_per_row(table.read(before=batch_id, matching=days))
+            spells = merged_spells(days.unionByName(known), gap_days)
+            spell = F.struct("first_date", "last_date", "engagements")
+            table.upsert(spells.groupBy("school_name").agg(F.collect_list(spell).alias("spells")), batch_id)
 
     return StreamJob(log, path, store, lambda: one_per_row(table.read()))
 

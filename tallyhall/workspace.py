@@ -2,13 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhall import files
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -19,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-"))
     return context.getCheckpointDir()
@@ -35,14 +43,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
 
 
+@cache
+def _stages_folder(spark: SparkSession) -> str:
+    path = new_folder(spark, "stages")
+    files.make_scratch_folder(spark, path)
+    return path
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder.
+    """Compute ``frame`` once, into a Parquet table in the shared folder that lasts as long as the application.
 
     The result survives the loss of any executor and has no lineage. Later plans prune its
     columns and see its true size when they choose a join.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "stage")
+    path = f"{_stages_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -54,6 +69,15 @@ def materialise_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for one block, such as a stream's batch. A lost part is recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that costs far more than the size of its rows suggests."""
     return max(spark.sparkContext.defaultParallelism, 2)

@@ -35,6 +35,8 @@ STATEMENTS = {
     "strand_scorecard": grants.STRAND_SCORECARD,
     "site_data_build": site.SCHEME_PANELS,
     "area_map_table": site.VOLUNTEER_MAP,
+    "school_engagement_map": site.SCHOOL_ENGAGEMENT_MAP,
+    "grant_ward_maps": site.GRANT_WARD_MAPS,
     "labelled_kpis": site.LABELLED_MEDIA_FIGURES,
     "labelled_series": site.LABELLED_PUPIL_SERIES,
     "kpi_lookup": grants.KPI_LOOKUP,
