@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(costly: Column) -> Column:
+    """Pin a column to the place in the plan where it is selected.
+
+    The optimiser copies an ordinary column into each filter on it, and pushes those as far down as it can: even
+    below the aggregation that made it cheap. It does neither with a generator, here of exactly one row.
+    """
+    return F.explode_outer(F.array(costly))

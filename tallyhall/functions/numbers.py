@@ -20,24 +20,19 @@ def nan_to_null(value: ColumnOrName) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """The value, or null for NaN and the infinities."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
-
-
-def _finite_decimal(text: Column) -> Column:
-    """Cast text known to be a decimal; ``nullif`` lets Spark parse it once."""
-    return F.nullif(F.nullif(text.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder leaves finite values as they are and makes the others NaN, while evaluating the value only once.
+    return nan_to_null(as_column(value) % math.inf)
 
 
 def cell_number(cell: ColumnOrName) -> Column:
     """The cell's number if, apart from outer spaces and tabs, it is one finite decimal; else null."""
     cell = as_column(cell)
-    return _finite_decimal(F.when(cell.rlike(rf"\A[ \t]*+{_DECIMAL}[ \t]*+\z"), cell))
+    return F.when(cell.rlike(rf"\A[ \t]*+{_DECIMAL}[ \t]*+\z"), finite(cell.cast("double")))
 
 
 def leading_number(text: ColumnOrName) -> Column:
     """The decimal that the text starts with, so "65.9%" gives 65.9; null if there is none."""
-    return _finite_decimal(F.regexp_extract(text, rf"\A[ \t]*+({_DECIMAL})", 1))
+    return finite(F.regexp_extract(text, rf"\A[ \t]*+({_DECIMAL})", 1).try_cast("double"))
 
 
 def whole_number(text: ColumnOrName) -> Column:

@@ -13,27 +13,43 @@ def word_set(key: ColumnOrName) -> Column:
     return F.array_distinct(F.split(key, " "))
 
 
-def words_nest(words: Column, other_words: Column) -> Column:
-    """Whether one set of words contains the other."""
-    return F.size(F.array_intersect(words, other_words)) == F.least(F.size(words), F.size(other_words))
+def _longer_length(key: Column, other: Column) -> Column:
+    """Match keys are ASCII, so their bytes need not be decoded to be counted."""
+    return F.greatest(F.octet_length(key), F.octet_length(other))
 
 
-def within_edits(key: ColumnOrName, other: ColumnOrName, edits: Column) -> Column:
-    """Whether at most ``edits`` edits lie between the keys. Much cheaper than their full distance."""
-    return F.call_function("levenshtein", as_column(key), as_column(other), edits.cast("int")) >= 0
+def _words_nest(key: Column, other: Column) -> Column:
+    """Whether one key has all the other's words. A look for the first word settles most pairs."""
+
+    def contains(outer: Column, inner: Column) -> Column:
+        lacking = F.array_except(F.split(inner, " "), F.split(outer, " "))
+        return outer.contains(F.substring_index(inner, " ", 1)) & (F.size(lacking) == 0)
+
+    return contains(key, other) | contains(other, key)
 
 
 def edits_reach(key: ColumnOrName, other: ColumnOrName, min_score: float) -> Column:
-    """Whether the keys score at least ``min_score`` on edit distance alone."""
-    return within_edits(key, other, F.greatest(F.length(key), F.length(other)) * (100 - min_score) / 100)
+    """Whether the keys score at least ``min_score`` on edit distance alone. The count stops once they cannot."""
+    key, other = as_column(key), as_column(other)
+    most_edits = (_longer_length(key, other) * (100 - min_score) / 100).cast("int")
+    return F.call_function("levenshtein", key, other, most_edits) >= 0
+
+
+def scores_at_least(key: ColumnOrName, other: ColumnOrName, min_score: float) -> Column:
+    """Whether ``name_score`` reaches a positive ``min_score``; much cheaper than the score itself."""
+    key, other = as_column(key), as_column(other)
+    reached = edits_reach(key, other, min_score)
+    if min_score <= NESTED_WORDS_SCORE:
+        reached |= _words_nest(key, other)
+    return (key != "") & reached
 
 
-def name_score(key: ColumnOrName, other: ColumnOrName, nested: Column | None = None) -> Column:
+def name_score(key: ColumnOrName, other: ColumnOrName) -> Column:
     """The share of the longer key that needs no edit, raised if the words nest; 0 if either key is empty.
 
-    The floor lets "Ash & Elm" match "Ash and Elm". Pass ``nested`` if the word sets are already at hand.
+    The floor lets "Ash & Elm" match "Ash and Elm".
     """
-    nested = words_nest(word_set(key), word_set(other)) if nested is None else nested
-    by_edits = 100 * (1 - F.levenshtein(key, other) / F.greatest(F.length(key), F.length(other)))
-    either_empty = (as_column(key) == "") | (as_column(other) == "")
-    return F.when(either_empty, 0.0).otherwise(F.greatest(by_edits, F.when(nested, float(NESTED_WORDS_SCORE))))
+    key, other = as_column(key), as_column(other)
+    by_edits = 100 * (1 - F.levenshtein(key, other) / _longer_length(key, other))
+    by_words = F.when(_words_nest(key, other), float(NESTED_WORDS_SCORE))
+    return F.when((key == "") | (other == ""), 0.0).otherwise(F.greatest(by_edits, by_words))

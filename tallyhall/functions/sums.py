@@ -1,14 +1,15 @@
 """Sums as reports need them: gaps add nothing, and the sum of nothing is 0."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhall.functions import ColumnOrName, as_column
-from tallyhall.functions.numbers import finite, truncate_to_int
+from tallyhall.functions.numbers import finite, round_to_int, truncate_to_int
 
-# Holds any 64-bit whole part, and twelve decimals.
-_FIXED_POINT = "decimal(31,12)"
-_FIXED_POINT_LIMIT = 1e19
+_DECIMALS = 12
+_FIXED_POINT = f"decimal(31,{_DECIMALS})"
 
 
 def total(value: ColumnOrName) -> Column:
@@ -16,22 +17,31 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _split_sums(value: ColumnOrName) -> tuple[Column, Column]:
-    """The decimal sum of the values that fixed point can hold, and the double sum of any larger ones."""
-    value = as_column(value)
-    return total(value.try_cast(_FIXED_POINT)), F.sum(F.when(F.abs(value) >= _FIXED_POINT_LIMIT, finite(value)))
+def _sum_of_fractions(value: Column) -> Column:
+    """What the values differ by from their nearest whole numbers, as a decimal; null if they are all whole.
+
+    Fractions are added as whole multiples of the last decimal, so the aggregation holds only primitive numbers.
+    """
+    whole = F.rint(value)
+    fraction = value.try_cast(_FIXED_POINT) - whole.try_cast(_FIXED_POINT)
+    units = F.sum(F.when(value != whole, F.rint(fraction.cast("double") * 10**_DECIMALS)))
+    return units.cast("decimal(24,0)") * F.lit(Decimal(10) ** -_DECIMALS)
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Sum finite doubles in decimal arithmetic, so that 0.1 + 0.2 equals 0.3 in any row order."""
-    fixed, oversized = _split_sums(value)
-    return fixed.cast("double") + F.coalesce(oversized, F.lit(0.0))
+    """Sum finite doubles as if on paper, to twelve decimals, so that 0.1 + 0.2 equals 0.3 in any row order."""
+    value = as_column(value)
+    wholes = total(F.rint(finite(value)))
+    return F.coalesce((_sum_of_fractions(value) + wholes.try_cast(_FIXED_POINT)).cast("double"), wholes)
 
 
 def truncated_sum(value: ColumnOrName) -> Column:
     """The exact sum of finite doubles, truncated toward zero; null if 64 bits cannot hold it."""
-    fixed, oversized = _split_sums(value)
-    return F.when(oversized.isNull(), truncate_to_int(fixed))
+    value = as_column(value)
+    whole = round_to_int(finite(value))
+    wholes = F.when(F.count(whole) == 0, 0).otherwise(F.try_sum(whole))
+    exact = wholes + F.coalesce(_sum_of_fractions(value), F.lit(0))
+    return F.when(F.count(whole) == F.count(finite(value)), truncate_to_int(exact))
 
 
 def exact_difference(value: ColumnOrName, other: ColumnOrName) -> Column:

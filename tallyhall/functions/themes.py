@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhall.functions import ColumnOrName, as_column
-from tallyhall.functions.text import strip_right
+from tallyhall.functions.text import WHITE_SPACE, strip_right
 from tallyhall.settings import STAGES
 
 
@@ -16,14 +16,24 @@ def clean_theme(theme: ColumnOrName) -> Column:
     return theme
 
 
+def has_stage(theme: ColumnOrName, stage: str) -> Column:
+    return as_column(theme).endswith(f"- {stage}")
+
+
+def without_stage(theme: ColumnOrName, stage: str) -> Column:
+    """What comes before the stage in a cleaned theme that has it."""
+    return F.rtrim(F.left(as_column(theme), F.length(theme) - len(f"- {stage}")), F.lit(WHITE_SPACE))
+
+
 def theme_stage(theme: ColumnOrName) -> Column:
     """The stage that a cleaned theme ends in, or null."""
-    return F.coalesce(*(F.when(as_column(theme).endswith(f"- {stage}"), stage) for stage in STAGES))
+    return F.coalesce(*(F.when(has_stage(theme, stage), stage) for stage in STAGES))
 
 
 def base_theme(theme: ColumnOrName) -> Column:
     """A cleaned theme without its stage."""
-    return F.regexp_replace(theme, rf"(?U)\s*+- (?:{'|'.join(STAGES)})\z", "")
+    theme = as_column(theme)
+    return F.coalesce(*(F.when(has_stage(theme, stage), without_stage(theme, stage)) for stage in STAGES), theme)
 
 
 def theme_slug(theme: ColumnOrName) -> Column:

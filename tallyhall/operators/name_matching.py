@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, word_set, words_nest
+from tallyhall.functions import once
+from tallyhall.functions.similarity import name_score, scores_at_least
 from tallyhall.functions.text import match_key
 from tallyhall.functions.weighted_similarity import best_weighted
 from tallyhall.operators.ranking import top_rows
 from tallyhall.operators.similarity_join import similar_pairs
 from tallyhall.workspace import materialise, task_count
 
-# From an array of official names in rank order, picks the best match for the columns ``key`` and ``words``.
+# From an array of official names in rank order, picks the best match for the column ``key``.
 Scorer = Callable[[Column], Column]
 
 _SHORTLIST_SCORE = 85
@@ -29,22 +30,11 @@ def _match(entry: Column, score: Column) -> Column:
 
 
 def _scored(entries: Column) -> Column:
-    def match(entry: Column) -> Column:
-        return _match(entry, name_score("key", entry.key, words_nest(F.col("words"), entry.words)))
-
-    return F.transform(entries, match)
+    return F.transform(entries, lambda entry: _match(entry, name_score("key", entry.key)))
 
 
 def _reaching(entries: Column, min_score: float) -> Column:
-    """The entries that score at least ``min_score``, by tests much cheaper than the score itself."""
-    key, words = F.col("key"), F.col("words")
-
-    def reaches(entry: Column) -> Column:
-        may_nest = entry.key.contains(words[0]) | key.contains(entry.words[0])
-        nested = F.lit(min_score <= NESTED_WORDS_SCORE) & may_nest & words_nest(words, entry.words)
-        return (edits_reach(key, entry.key, min_score) | nested) & (key != "")
-
-    return F.filter(entries, reaches) if min_score > 0 else entries
+    return F.filter(entries, lambda entry: scores_at_least("key", entry.key, min_score)) if min_score > 0 else entries
 
 
 def by_edits(entries: Column) -> Column:
@@ -67,8 +57,7 @@ class OfficialNames:
 
     def __init__(self, names: DataFrame, inline_limit: int = 1000):
         self.inline_limit = inline_limit
-        keyed = names.select("rank", "code", "name", match_key("name").alias("key"))
-        self.entries = keyed.withColumn("words", word_set("key"))
+        self.entries = names.select("rank", "code", "name", match_key("name").alias("key"))
         head = [text for (text,) in self.entries.select(F.to_json(F.struct("*"))).take(inline_limit + 1)]
         self.inline = None
         if 0 < len(head) <= inline_limit:
@@ -88,7 +77,7 @@ class OfficialNames:
     def nearest(self, spellings: DataFrame, scorer: Scorer = by_edits) -> DataFrame:
         """Add the best name to each row, whose ``key`` is distinct, however low it scores. An empty list matches none."""
         if self.inline is not None:
-            return self._matched(spellings, scorer(self.inline)).drop("rank")
+            return self._matched(spellings, once(scorer(self.inline))).drop("rank")
         spellings = materialise(spellings)
         if scorer is by_edits:
             close = materialise(self.close_to(spellings, _SHORTLIST_SCORE))
@@ -114,12 +103,12 @@ class OfficialNames:
             F.sort_array(F.collect_list(F.struct(*self.entries.columns))).alias("entries")
         )
         visits = spellings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return self._matched(visits, scorer(F.col("entries")), blocks).drop("block")
+        return self._matched(visits, once(scorer(F.col("entries"))), blocks).drop("block")
 
     @staticmethod
     def _matched(spellings: DataFrame, match: Column, blocks: DataFrame | None = None) -> DataFrame:
         # Distinct spellings are few bytes but much work, so they are not left to be coalesced by size.
-        rows = spellings.repartition(task_count(spellings.sparkSession), "key").withColumn("words", word_set("key"))
+        rows = spellings.repartition(task_count(spellings.sparkSession), "key")
         if blocks is not None:
             rows = rows.join(blocks, "block")
         return rows.withColumn("match", match).select(

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, word_set, words_nest
+from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, scores_at_least, word_set
 from tallyhall.operators.reshape import append
 from tallyhall.workspace import materialise
 
@@ -133,8 +133,7 @@ def _with_keys(candidates: DataFrame, probes: DataFrame, targets: DataFrame, by:
 
 
 def _scored(candidates: DataFrame, probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
-    nested = F.lit(min_score <= NESTED_WORDS_SCORE) & words_nest(word_set("probe"), word_set("target"))
-    pairs = _with_keys(candidates, probes, targets).where(edits_reach("probe", "target", min_score) | nested)
+    pairs = _with_keys(candidates, probes, targets).where(scores_at_least("probe", "target", min_score))
     return pairs.withColumn("score", name_score("probe", "target"))
 
 

@@ -5,10 +5,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhall.functions import once
 from tallyhall.functions.numbers import round_to_int
 from tallyhall.functions.sums import truncated_sum
 from tallyhall.functions.text import recode
-from tallyhall.functions.themes import base_theme, theme_stage
+from tallyhall.functions.themes import has_stage, theme_stage, without_stage
 from tallyhall.operators.reshape import pivoted
 from tallyhall.plans.grants.revisions import current_workbook_rows
 from tallyhall.plans.grants.sheets import SHEET, clean_metric_sheets, run_clean_metric_sheets
@@ -51,9 +52,9 @@ def applied_vs_funded(
 def stage_pairs(metrics: DataFrame) -> DataFrame:
     """Within each sheet, every applied row beside every funded row of the same label. Unpaired rows give nothing."""
     applied, funded = (
-        metrics.where(F.col("theme").endswith(f"- {stage}")).select(
+        metrics.where(has_stage("theme", stage)).select(
             *SHEET,
-            base_theme("theme").alias("theme"),
+            once(without_stage("theme", stage)).alias("theme"),
             "metric",
             F.col("row_no").alias(f"{stage.lower()}_row"),
             round_to_int("total").alias(stage.lower()),

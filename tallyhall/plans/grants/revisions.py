@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.numbers import cell_number, row_total
@@ -14,7 +14,7 @@ from tallyhall.settings import GRANTS, GrantSettings
 from tallyhall.sinks.stored import PartitionedTable
 from tallyhall.sources.deliveries import deliveries
 from tallyhall.sources.tables import read_table
-from tallyhall.workspace import materialise_with, output_folder
+from tallyhall.workspace import materialise, materialise_with, output_folder
 
 VERSION = ["return_id", "workbook_id"]
 FUNDING_THEME = "INVESTMENT"
@@ -46,7 +46,7 @@ def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     compares them and returns that were never revised drop out before the shuffle.
     """
     previous = F.lag("workbook_id").over(Window.partitionBy("return_id").orderBy(*_RECENCY))
-    sides = (
+    sides = materialise(
         workbook_versions(rows)
         .select("return_id", previous.alias("earlier"), F.col("workbook_id").alias("later"))
         .where(F.isnotnull("earlier"))
@@ -55,7 +55,7 @@ def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     periods = period_columns(rows)
     numbers = labelled_rows(rows, grants).withColumns({name: cell_number(name) for name in periods})
 
-    def figure(period: str, side: str):
+    def figure(period: str, side: str) -> Column:
         number = F.when(F.col("workbook_id") == F.col(side), F.col(period))
         return F.when(F.count(number) > 0, exact_sum(number))
 

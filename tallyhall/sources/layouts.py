@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions import once
 from tallyhall.sources.delimited import file_text
 
 _LAYOUT = "struct<layout: string, hexes: map<string, struct<n: string, label: string, q: int, r: int, colour: string>>>"
@@ -19,8 +20,7 @@ def _parse(inbox: DataFrame) -> DataFrame:
     sound = envelope.complete & envelope.fault.isNull() & envelope.file.layout.isNotNull()
     return (
         inbox.where(F.col("file_path").endswith(".hexjson"))
-        # A generator pins the parse to one place; a plain column would be parsed again for each member used.
-        .withColumn("envelope", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+        .withColumn("envelope", once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
         .withColumn("document", F.when(sound & F.forall(F.map_values(envelope.file.hexes), F.isnotnull), envelope.file))
     )
 

@@ -2,12 +2,15 @@
 
 import io
 import posixpath
+import string
 import zipfile
 from collections.abc import Collection, Iterator
 from xml.etree import ElementTree
 
 SheetRows = dict[int, dict[int, str]]
 
+_STREAM_ABOVE_BYTES = 8 << 20
+
 
 def read_sheets(content: bytes, wanted: Collection[str]) -> dict[str, SheetRows]:
     """The filled cells of each wanted sheet that the file has, by row number and then column number."""
@@ -27,25 +30,27 @@ def read_sheets(content: bytes, wanted: Collection[str]) -> dict[str, SheetRows]
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, in any namespace, freeing each after use."""
-    ending = "}" + name
+    """The elements of one name. A large part is streamed, which is slower but frees each element after use."""
     with archive.open(part) as stream:
+        if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+            root = ElementTree.parse(stream).getroot()
+            yield from root.iter(root.tag[: root.tag.find("}") + 1] + name)
+            return
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(ending):
+            if element.tag.rpartition("}")[2] == name:
                 yield element
                 element.clear()
 
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain or styled text in reading order, without phonetic hints."""
-    return "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    pieces = (piece for child in item if not child.tag.endswith("}rPh") for piece in child.iter())
+    return "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    last = ord(letters[-1]) - ord("A") + 1
+    return last if len(letters) == 1 else 26 * _column_number(letters[:-1]) + last
 
 
 def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
@@ -65,7 +70,7 @@ def _filled_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> She
         row_no, column = int(row.get("r", row_no + 1)), 0
         for cell in row:
             address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            column = _column_number(address.rstrip(string.digits)) if address else column + 1
             if text := _cell_text(cell, strings):
                 rows.setdefault(row_no, {})[column] = text
     return rows

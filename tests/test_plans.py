@@ -42,5 +42,11 @@ def test_row_work_needs_no_shuffle(spark, sample_dir, capsys, job):
     assert "Exchange" not in plan_of(jobs()[job](spark, sample_dir), capsys)
 
 
+@pytest.mark.parametrize("job", ["fuzzy_canonicalize", "school_engagement_map", "strand_scorecard"])
+def test_name_scoring_is_not_copied_into_filters_on_raw_rows(spark, sample_dir, capsys, job):
+    lines = [line for line in plan_of(jobs()[job](spark, sample_dir), capsys).splitlines() if "levenshtein" in line]
+    assert len(lines) == 1 and not lines[0].startswith("Condition")
+
+
 def test_a_layout_is_parsed_once(spark, sample_dir, capsys):
     assert plan_of(jobs()["area_map_table"](spark, sample_dir), capsys).count("from_json") == 1

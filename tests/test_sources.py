@@ -21,7 +21,8 @@ def inbox(spark, name, contents):
     return table(spark, "source_files", *files)
 
 
-def test_every_kind_of_workbook_cell_gives_its_stored_text(spark):
+@pytest.mark.parametrize("padding", [0, 9_000_000], ids=["small sheet", "large sheet"])
+def test_every_kind_of_workbook_cell_gives_its_stored_text(spark, padding):
     strings = "".join(f"<si><t>{text}</t></si>" for text in ["METRIC", "PERIOD 1", "THEME", "PERIOD 2", "period 3"])
     strings += '<si><r><t xml:space="preserve">Bold </t></r><r><t>move </t></r><rPh><t>hint</t></rPh></si>'
     header = "".join(f'<c r="{column}1" t="s"><v>{n}</v></c>' for column, n in {"A": 0, "B": 1, "C": 2, "D": 1, "E": 4, "AB": 3}.items())
@@ -30,7 +31,7 @@ def test_every_kind_of_workbook_cell_gives_its_stored_text(spark):
         <row><c r="AB5" t="e"><v>#REF!</v></c></row>
         <row r="6"><c r="A6" s="1"/><c r="B6" t="inlineStr"><is><t/></is></c></row>
         <row r="9"><c r="Z9"><v>1</v></c></row>"""
-    scan = scan_workbooks(inbox(spark, "a.xlsx", [xlsx_from_xml({"S": rows}, strings)]), ["S"])
+    scan = scan_workbooks(inbox(spark, "a.xlsx", [xlsx_from_xml({"S": rows + " " * padding}, strings)]), ["S"])
     expected = [(4, "PERIOD 1", "T", "Bold move ", "2.0"), (4, "PERIOD 2", "T", "Bold move ", None)]
     expected += [(5, "PERIOD 1", None, None, None), (5, "PERIOD 2", None, None, "#REF!")]
     expected += [(9, "PERIOD 1", None, None, None), (9, "PERIOD 2", None, None, None)]
