@@ -1,6 +1,6 @@
 """Matching hand-typed spellings to an official list of names.
 
-Callers reduce their rows to distinct match keys first, so a spelling is scored once however often it occurs.
+Callers reduce their rows to distinct spellings first, so each is scored once however often it occurs.
 """
 
 import math
@@ -75,7 +75,7 @@ class OfficialNames:
         return matches.select(*spellings.columns, "code", "name", "rank", "score")
 
     def nearest(self, spellings: DataFrame, scorer: Scorer = by_edits) -> DataFrame:
-        """Add the best name to each row, whose ``key`` is distinct, however low it scores. An empty list matches none."""
+        """Pair each of the distinct rows with the name that best fits its ``key``, however low that scores."""
         if self.inline is not None:
             return self._matched(spellings, once(scorer(self.inline))).drop("rank")
         spellings = materialise(spellings)
@@ -84,18 +84,18 @@ class OfficialNames:
             matches = close.unionByName(self._best_of_each_block(spellings.join(close, "key", "left_anti"), scorer))
         else:
             matches = self._best_of_each_block(spellings, scorer)
-        return top_rows(matches, ["key"], [F.round("score", 9).desc(), F.col("rank"), F.col("code")], 1).drop("rank")
+        best_first = [F.round("score", 9).desc(), F.col("rank"), F.col("code")]
+        return top_rows(matches, spellings.columns, best_first, 1).drop("rank")
 
     def canonicalize(self, frame: DataFrame, text: str, scorer: Scorer = by_edits, min_score: float = 0) -> DataFrame:
         """Add the ``code``, ``name`` and ``score`` of the name nearest to ``text``. Every row stays.
 
         All three are null for null text; a score under ``min_score`` is shown without its code and name.
         """
-        keyed = frame.withColumn("key", match_key(text))
-        nearest = self.nearest(keyed.where(F.col(text).isNotNull()).select("key").distinct(), scorer)
+        nearest = self.nearest(frame.select(text).dropna().distinct().withColumn("key", match_key(text)), scorer)
         if min_score > 0:
             nearest = nearest.withColumns({c: F.when(F.col("score") >= min_score, F.col(c)) for c in ("code", "name")})
-        return keyed.join(nearest, "key", "left").drop("key")
+        return frame.join(nearest, text, "left").select(*frame.columns, "code", "name", "score")
 
     def _best_of_each_block(self, spellings: DataFrame, scorer: Scorer) -> DataFrame:
         count = max(1, math.ceil(self.entries.count() / self.inline_limit))

@@ -54,11 +54,12 @@ def engagements_by_school(log: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def ward_spellings(log: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
-    """The ``mentions`` and ``pupils`` of each ward spelling's ``key``. Every listed ward gets the entry's whole count."""
+    """The ``mentions`` and ``pupils`` of each ward spelling. Every listed ward gets the entry's whole count."""
     return (
         explode_items(log, "ward_list", "raw_ward")
-        .groupBy(match_key("raw_ward").alias("key"), *by)
+        .groupBy("raw_ward", *by)
         .agg(F.count("*").alias("mentions"), exact_sum("pupil_count").alias("pupils"))
+        .withColumn("key", match_key("raw_ward"))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions import once
 from tallyhall.functions.lists import decode_list, is_unparsed_list
 from tallyhall.functions.numbers import finite
 from tallyhall.operators.reshape import explode_items
@@ -30,7 +31,7 @@ def with_problems(log: DataFrame, schools: DataFrame) -> DataFrame:
     return (
         log.join(originals.select("entry_id", F.lit(True).alias("is_original")), "entry_id", "left")
         .join(strangers.select("entry_id").distinct().withColumn("has_stranger", F.lit(True)), "entry_id", "left")
-        .select(*log.columns, problems.alias("problems"))
+        .select(*log.columns, once(problems).alias("problems"))
     )
 
 

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.functions import once
 from tallyhall.functions.text import empty_to_null
 
 # A field is an optional quoted part, which may hold anything, then plain text up to a separator or line end.
@@ -59,7 +60,7 @@ def read_records(inbox: DataFrame, fields: Sequence[Field], separator: Column |
         .withColumn("header", header)
         .select(*kept, "header", F.posexplode_outer("lines").alias("record_no", "raw_record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", _split(F.col("raw_record"), separator))
+        .withColumn("cells", once(_split(F.col("raw_record"), separator)))
     )
     texts = {
         f"{field.name}_text": _unquote(F.get("cells", F.array_position("header", field.header).cast("int") - 1))

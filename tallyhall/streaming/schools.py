@@ -42,9 +42,10 @@ def ward_engagement_job(log: DataFrame, wards: DataFrame, path: str, min_score:
 
     def store(entries: DataFrame, batch_id: int) -> None:
         spellings = ward_spellings(entries.where(F.isnotnull("event_date")), [month_start("event_date").alias("month")])
-        by_key = spellings.groupBy("key").agg(F.collect_list(F.struct("month", "mentions", "pupils")).alias("months"))
+        months = F.collect_list(F.struct("month", "mentions", "pupils")).alias("months")
+        placed = names.nearest(spellings.groupBy("raw_ward", "key").agg(months))
         ward = F.when(F.col("score") >= min_score, F.col("code")).otherwise(UNKNOWN_WARD)
-        added = names.nearest(by_key).select(ward.alias("ward_code"), F.inline("months"))
+        added = placed.select(ward.alias("ward_code"), F.inline("months"))
         totals = (
             added.withColumns({"month": month_label("month"), "new": F.lit(True)})
             .unionByName(table.read(before=batch_id), allowMissingColumns=True)
