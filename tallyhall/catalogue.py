@@ -59,4 +59,5 @@ def job_arguments(job: Callable[..., DataFrame], settings: Mapping[str, Any]) ->
     known = {name for other in jobs().values() for name in inspect.signature(other).parameters}
     if unknown := settings.keys() - known:
         raise ValueError(f"No job has the settings {sorted(unknown)}.")
-    return _read_settings({name: value for name, value in settings.items() if name in inspect.signature(job).parameters})
+    taken = inspect.signature(job).parameters
+    return _read_settings({name: value for name, value in settings.items() if name in taken})

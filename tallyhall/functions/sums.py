@@ -17,6 +17,12 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def _sum_of_wholes(value: Column) -> Column:
+    """The sum of the values' nearest whole numbers; null if it or one of them does not fit 64 bits."""
+    largest = F.max(F.abs(finite(value)))
+    return F.when(largest.isNull(), 0).when(largest < 2.0**63, F.try_sum(round_to_int(finite(value))))
+
+
 def _sum_of_fractions(value: Column) -> Column:
     """What the values differ by from their nearest whole numbers, as a decimal; null if they are all whole.
 
@@ -29,19 +35,18 @@ def _sum_of_fractions(value: Column) -> Column:
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Sum finite doubles as if on paper, to twelve decimals, so that 0.1 + 0.2 equals 0.3 in any row order."""
-    value = as_column(value)
-    wholes = total(F.rint(finite(value)))
-    return F.coalesce((_sum_of_fractions(value) + wholes.try_cast(_FIXED_POINT)).cast("double"), wholes)
+    """Sum finite doubles as if on paper, to twelve decimals, so that 0.1 + 0.2 equals 0.3 in any row order.
+
+    Beyond 64 bits it is the plain sum.
+    """
+    wholes, fractions = _sum_of_wholes(as_column(value)), _sum_of_fractions(as_column(value))
+    return F.coalesce((wholes + fractions).cast("double"), wholes.cast("double"), F.sum(finite(value)))
 
 
 def truncated_sum(value: ColumnOrName) -> Column:
     """The exact sum of finite doubles, truncated toward zero; null if 64 bits cannot hold it."""
-    value = as_column(value)
-    whole = round_to_int(finite(value))
-    wholes = F.when(F.count(whole) == 0, 0).otherwise(F.try_sum(whole))
-    exact = wholes + F.coalesce(_sum_of_fractions(value), F.lit(0))
-    return F.when(F.count(whole) == F.count(finite(value)), truncate_to_int(exact))
+    wholes, fractions = _sum_of_wholes(as_column(value)), _sum_of_fractions(as_column(value))
+    return F.coalesce(truncate_to_int(wholes + fractions), wholes)
 
 
 def exact_difference(value: ColumnOrName, other: ColumnOrName) -> Column:

@@ -41,11 +41,11 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
     """The sorted ``roots`` that the tasks gave each node: at most one per task, however many edges it has."""
-    node, other = (F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id")) for end in edges.columns)
-    high, low = F.greatest(node, other), F.least(node, other)
+    ends = [F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id")) for end in edges.columns]
+    high, low = F.greatest(*ends), F.least(*ends)
     node_type = edges.schema[0].dataType.simpleString()
     return (
-        edges.where(node.id != other.id)
+        edges.where(edges[0] != edges[1])
         .select(high.id.alias("node"), low.id.alias("other"), high.draw.alias("draw"), low.draw.alias("other_draw"))
         .distinct()
         .hint("rebalance", "node")
@@ -70,13 +70,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots, found = materialise_with(_contract(edges, step), disputed=F.count_if(F.size("roots") > 1))
         parent = F.col("roots")[0].alias("component")
         parents.append(roots.select("node", parent))
-        if not found.get("disputed"):
+        if not found["disputed"]:
             break
         edges = roots.select(parent, F.explode("roots"))
     components = parents.pop()
     while parents:
-        later = components.toDF("component", "merged")
-        components = (
-            parents.pop().join(later, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
-        )
+        followed = parents.pop().join(components.toDF("component", "merged"), "component", "left")
+        components = followed.select("node", F.coalesce("merged", "component").alias("component"))
     return components

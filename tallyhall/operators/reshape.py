@@ -40,7 +40,11 @@ def pivoted(
 
 
 def melt(
-    frame: DataFrame, keys: Sequence[str], values: Mapping[str, ColumnOrName], title: str = "title", value: str = "value"
+    frame: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, ColumnOrName],
+    title: str = "title",
+    value: str = "value",
 ) -> DataFrame:
     """Turn each wide row into one row per title in ``values``."""
     rows = [F.struct(F.lit(text).alias(title), as_column(figure).alias(value)) for text, figure in values.items()]

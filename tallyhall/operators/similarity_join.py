@@ -138,7 +138,7 @@ def _scored(candidates: DataFrame, probes: DataFrame, targets: DataFrame, min_sc
 
 
 def edit_links(keys: DataFrame, min_score: float, by: Sequence[str] = ()) -> DataFrame:
-    """Within one set of distinct ``key`` values, each pair equal in ``by`` that reaches ``min_score`` by edits alone."""
+    """Among distinct ``key`` values, each pair equal in ``by`` that reaches ``min_score`` by edits alone."""
     probes, targets = keys.withColumnRenamed("key", "probe"), keys.withColumnRenamed("key", "target")
     search = _search_by_chunks(_with_edits(probes, F.lit(min_score)), targets, min_score, by)
     candidates = _sharing_a_rare_signature(search).where(F.col("probe_id") < F.col("target_id"))

@@ -63,7 +63,8 @@ def run_area_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
 ) -> DataFrame:
     """Publish the ward themes of every sheet, keyed by official ward code."""
-    report = area_metrics(run_clean_metric_sheets(spark, data_dir, grants), read_table(spark, data_dir, "wards"), grants)
+    metrics = run_clean_metric_sheets(spark, data_dir, grants)
+    report = area_metrics(metrics, read_table(spark, data_dir, "wards"), grants)
     return publish_by_theme(report, f"{output_folder(spark, output_dir)}/area_metrics")
 
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.numbers import cell_number, row_total
 from tallyhall.functions.sums import exact_sum
-from tallyhall.operators.ranking import latest_rows
+from tallyhall.operators.ranking import latest_rows, with_position
 from tallyhall.operators.reshape import append, unfold
 from tallyhall.plans.grants.sheets import clean_metric_sheets, labelled_rows, period_columns
 from tallyhall.settings import GRANTS, GrantSettings
@@ -19,6 +19,7 @@ from tallyhall.workspace import materialise, materialise_with, output_folder
 VERSION = ["return_id", "workbook_id"]
 FUNDING_THEME = "INVESTMENT"
 FUNDING_METRICS = ("Council money", "Other money")
+BUCKETS = 16
 _RECENCY = ("saved_at", "workbook_id")
 _STORED = """
     return_id bigint, scheme string, row_no bigint, workbook_id bigint, programme_id bigint,
@@ -39,19 +40,24 @@ def current_workbook_rows(rows: DataFrame) -> DataFrame:
     return rows.join(current_workbooks(rows), VERSION, "left_semi")
 
 
+def revisions(rows: DataFrame) -> DataFrame:
+    """Each return's consecutive workbooks, as ``earlier`` and ``later``.
+
+    They are neighbours in one distributed order, so a return saved countless times never has to fit one task.
+    """
+    versions = with_position(workbook_versions(rows), [F.col(name) for name in ("return_id", *_RECENCY)])
+    earlier = versions.selectExpr("return_id", "position + 1 AS position", "workbook_id AS earlier")
+    later = versions.selectExpr("return_id", "position", "workbook_id AS later")
+    return earlier.join(later, ["return_id", "position"]).drop("position")
+
+
 def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     """The figures that a workbook reported and that the return's next workbook restated or removed.
 
     Each row is filed under the revisions it takes part in, as the old or the new side, so one aggregation
     compares them and returns that were never revised drop out before the shuffle.
     """
-    previous = F.lag("workbook_id").over(Window.partitionBy("return_id").orderBy(*_RECENCY))
-    sides = materialise(
-        workbook_versions(rows)
-        .select("return_id", previous.alias("earlier"), F.col("workbook_id").alias("later"))
-        .where(F.isnotnull("earlier"))
-        .withColumn("workbook_id", F.explode(F.array("earlier", "later")))
-    )
+    sides = materialise(revisions(rows).withColumn("workbook_id", F.explode(F.array("earlier", "later"))))
     periods = period_columns(rows)
     numbers = labelled_rows(rows, grants).withColumns({name: cell_number(name) for name in periods})
 
@@ -84,7 +90,10 @@ def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
 
 
 def quarterly_accrual(
-    rows: DataFrame, grants: GrantSettings = GRANTS, theme: str = FUNDING_THEME, metrics: Sequence[str] = FUNDING_METRICS
+    rows: DataFrame,
+    grants: GrantSettings = GRANTS,
+    theme: str = FUNDING_THEME,
+    metrics: Sequence[str] = FUNDING_METRICS,
 ) -> DataFrame:
     """Funding per programme, strand and period with its running total, from current workbooks only."""
     periods = period_columns(rows)
@@ -114,7 +123,7 @@ class CurrentMetrics:
     older workbook away, even if the current one has no usable rows. A table's bucket count must never change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, grants: GrantSettings = GRANTS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, grants: GrantSettings = GRANTS):
         self.table = PartitionedTable(spark, path, _STORED, "bucket")
         self.bucket = F.pmod(F.xxhash64("return_id"), F.lit(buckets))
         self.grants = grants
@@ -144,10 +153,15 @@ class CurrentMetrics:
 
 
 def run_grant_quarterly_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2, grants: GrantSettings = GRANTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    buckets: int = BUCKETS,
+    grants: GrantSettings = GRANTS,
 ) -> DataFrame:
     """Merge the workbooks into the table of current metrics in ``batches`` deliveries, and return the table."""
-    metrics = CurrentMetrics(spark, f"{output_folder(spark, output_dir)}/current_metrics", grants=grants)
+    metrics = CurrentMetrics(spark, f"{output_folder(spark, output_dir)}/current_metrics", buckets, grants)
     for delivery in deliveries(read_table(spark, data_dir, "grant_rows"), "workbook_id", batches):
         metrics.merge(delivery)
     return metrics.read()

@@ -119,7 +119,10 @@ def scheme_scorecard(
 
 
 def strand_scorecard(
-    metrics: DataFrame, wards: DataFrame, definitions: Sequence[Term] = STRAND_DEFINITIONS, grants: GrantSettings = GRANTS
+    metrics: DataFrame,
+    wards: DataFrame,
+    definitions: Sequence[Term] = STRAND_DEFINITIONS,
+    grants: GrantSettings = GRANTS,
 ) -> DataFrame:
     """The schemes' figures added up by strand, with the activities that could be placed in a ward."""
     keys = ["workbook_id", "strand"]
@@ -135,7 +138,8 @@ def strand_scorecard(
 def kpi_lookup(metrics: DataFrame, requests: Sequence[Cell] = REQUESTS, grants: GrantSettings = GRANTS) -> DataFrame:
     """Every requested cell for every sheet that has theme tables, with a ``status`` that says why a lookup missed."""
     answers = unfold(
-        {"theme": F.lit(cell.theme), "metric": F.lit(cell.metric), "value": _value_of(cell)} for cell in dict.fromkeys(requests)
+        {"theme": F.lit(cell.theme), "metric": F.lit(cell.metric), "value": _value_of(cell)}
+        for cell in dict.fromkeys(requests)
     )
     status = F.when(F.isnotnull("value"), "found").when(F.array_contains("themes", F.col("theme")), "no_metric")
     return (

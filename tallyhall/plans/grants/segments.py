@@ -38,7 +38,8 @@ def art_form_segments(metrics: DataFrame, segments: int = 4, seed: int = 0) -> D
     # One row per segment. The model's own centres lag a step behind its last assignment.
     centres = placed.groupBy("segment").agg(*(F.avg(form).alias(f"mean_{form}") for form in ART_FORMS))
     distance = F.sqrt(row_total((F.col(form) - F.col(f"mean_{form}")) ** 2 for form in ART_FORMS))
-    return placed.join(F.broadcast(centres), "segment").select(*SHEET, "applications", "segment", distance.alias("distance"))
+    beside_centres = placed.join(F.broadcast(centres), "segment")
+    return beside_centres.select(*SHEET, "applications", "segment", distance.alias("distance"))
 
 
 def run_scheme_art_form_segments(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:

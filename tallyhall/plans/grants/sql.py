@@ -149,8 +149,8 @@ def _stage_counts(rows: str, pool: str) -> str:
     return f"""
     SELECT {pool}, base AS theme, metric, {truncated_sum("if(applies, total, 0)")} AS applied,
         {truncated_sum("if(applies, 0, total)")} AS funded
-    FROM (SELECT *, {_BASE_THEME} AS base, ends_with(theme, 'APPLIED') AS applies FROM ({rows}) WHERE {_DIVERSITY_THEME})
-    GROUP BY {pool}, base, metric"""
+    FROM (SELECT *, {_BASE_THEME} AS base, ends_with(theme, 'APPLIED') AS applies FROM ({rows}))
+    WHERE {_DIVERSITY_THEME} GROUP BY {pool}, base, metric"""
 
 
 APPLIED_VS_FUNDED = f"""

@@ -40,7 +40,8 @@ def spine_summary(metrics: DataFrame, strand: str, grants: GrantSettings = GRANT
     columns = _scheme_columns(grants.strands[strand])
     totals = metrics.where(F.col("strand") == strand).groupBy(*LABEL).agg(*pivoted("scheme", "total", columns, F.sum))
     spine = _spine(metrics, grants)
-    return spine.join(totals, list(LABEL), "left").select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
+    summary = spine.join(totals, list(LABEL), "left")
+    return summary.select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
 
 
 def summary_by_metric(metrics: DataFrame, strand: str, grants: GrantSettings = GRANTS) -> DataFrame:
@@ -53,8 +54,8 @@ def summary_by_metric(metrics: DataFrame, strand: str, grants: GrantSettings = G
     summary = spine = _spine(metrics, grants)
     for column, scheme in columns.items():
         matches = metrics.where(F.col("scheme") == scheme).select("workbook_id", "metric", F.col("total").alias(column))
-        summary = summary.join(matches, ["workbook_id", "metric"], "left")
-    return summary.fillna(0.0, list(columns)).select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
+        summary = summary.join(matches, ["workbook_id", "metric"], "left").fillna(0.0, [column])
+    return summary.select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
 
 
 def publish_strand_summaries(summary: DataFrame, output: str, grants: GrantSettings = GRANTS) -> dict[str, DataFrame]:
@@ -75,11 +76,15 @@ def run_strand_summary(
     return summary
 
 
-def run_spine_join(spark: SparkSession, data_dir: str, strand: str = "revenue", grants: GrantSettings = GRANTS) -> DataFrame:
+def run_spine_join(
+    spark: SparkSession, data_dir: str, strand: str = "revenue", grants: GrantSettings = GRANTS
+) -> DataFrame:
     """Set a strand's totals against the labels of each workbook's first scheme."""
     return spine_summary(run_clean_metric_sheets(spark, data_dir, grants), strand, grants)
 
 
-def run_label_join(spark: SparkSession, data_dir: str, strand: str = "project", grants: GrantSettings = GRANTS) -> DataFrame:
+def run_label_join(
+    spark: SparkSession, data_dir: str, strand: str = "project", grants: GrantSettings = GRANTS
+) -> DataFrame:
     """Join a strand's schemes on the metric label alone, as older summaries did."""
     return summary_by_metric(run_clean_metric_sheets(spark, data_dir, grants), strand, grants)

@@ -16,7 +16,7 @@ from tallyhall.functions.themes import base_theme, theme_slug, theme_stage
 from tallyhall.operators.reshape import pivoted
 from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
 from tallyhall.settings import GRANTS, GrantSettings
-from tallyhall.sinks.published import folder_value, publish_csv, read_published_csv
+from tallyhall.sinks.published import folder_value, publish_csv, read_published_csv, write_text
 from tallyhall.workspace import output_folder
 
 TABLE = (*SHEET, "theme")
@@ -53,7 +53,9 @@ def _metric_label() -> Column:
     return F.replace("metric", F.lit(","), F.lit(" "))
 
 
-def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS, exclude_from_total: Sequence[str] = ()) -> DataFrame:
+def theme_tables(
+    metrics: DataFrame, grants: GrantSettings = GRANTS, exclude_from_total: Sequence[str] = ()
+) -> DataFrame:
     """Each metric's value beside its table's ``row_total``, which adds every metric not in ``exclude_from_total``."""
     counted = F.when(F.col("metric").isin(list(exclude_from_total)), 0).otherwise(F.col("value"))
     return metric_values(ordinary_rows(metrics, grants)).select(
@@ -90,13 +92,14 @@ def theme_csv_lines(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataF
 
 def theme_catalogue(metrics: DataFrame) -> DataFrame:
     """Every theme of every scheme with its slug, flagged if another theme would share its folder."""
-    return metrics.groupBy("scheme", "theme").agg(
+    themes = metrics.groupBy("scheme", "theme").agg(
         theme_stage("theme").alias("stage"),
         base_theme("theme").alias("base_theme"),
         theme_slug("theme").alias("theme_slug"),
         F.count_distinct("workbook_id").alias("workbook_count"),
         F.count_distinct("metric").alias("metric_count"),
-    ).withColumn("slug_clash", F.count("*").over(Window.partitionBy("scheme", "theme_slug")) > 1)
+    )
+    return themes.withColumn("slug_clash", F.count("*").over(Window.partitionBy("scheme", "theme_slug")) > 1)
 
 
 def publish_by_theme(table: DataFrame, path: str, group: str = "scheme") -> DataFrame:
@@ -106,6 +109,15 @@ def publish_by_theme(table: DataFrame, path: str, group: str = "scheme") -> Data
     return published.withColumn("theme_slug", theme_slug("theme")).select(*table.columns)
 
 
+def write_wide_theme_files(lines: DataFrame, path: str) -> None:
+    """Write ``theme_csv_lines`` as one small CSV file per table, in folders by workbook, scheme and theme.
+
+    This is for handing chosen workbooks to a tool that wants a file per table; pooled data would make millions.
+    """
+    text = F.concat_ws("\n", "header_line", "data_line")
+    write_text(lines.select(*SHEET, folder_value("theme").alias("theme"), text), path, TABLE)
+
+
 def read_theme_tables(spark: SparkSession, path: str) -> DataFrame:
     """Load a published tree of theme tables, taking each row's scheme from its path."""
     return read_published_csv(spark, path, THEME_TABLES_SCHEMA)

@@ -31,9 +31,10 @@ def event_records(inbox: DataFrame) -> DataFrame:
 
 def ticket_records(inbox: DataFrame) -> DataFrame:
     """The records of all extracts of tickets by ward, in any of three formats, with the parts of their paths."""
-    parts = {name: F.regexp_extract("file_path", _TICKET_PATH, group) for group, name in enumerate(_TICKET_PATH_PARTS, 1)}
+    parts = {name: F.regexp_extract("file_path", _TICKET_PATH, n) for n, name in enumerate(_TICKET_PATH_PARTS, 1)}
     extracts = inbox.where(F.col("file_path").startswith("extracts/") & F.col("file_path").rlike(_TICKET_PATH))
-    return read_records(extracts.withColumns(parts), TICKET_FIELDS, F.when(F.col("format") == "csv", ",").otherwise("\t"))
+    separator = F.when(F.col("format") == "csv", ",").otherwise("\t")
+    return read_records(extracts.withColumns(parts), TICKET_FIELDS, separator)
 
 
 def run_event_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

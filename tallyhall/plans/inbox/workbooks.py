@@ -16,7 +16,8 @@ _log = logging.getLogger(__name__)
 
 def take_in_workbooks(inbox: DataFrame, output: str, grants: GrantSettings = GRANTS) -> DataFrame:
     """Read every workbook once, and list unreadable files and missing sheets under ``quarantine/workbooks``."""
-    scan, found = materialise_with(scan_workbooks(inbox, grants.sheets), problems=F.count_if(F.col("outcome") != "read"))
+    problem_count = F.count_if(F.col("outcome") != "read")
+    scan, found = materialise_with(scan_workbooks(inbox, grants.sheets), problems=problem_count)
     path = f"{output}/quarantine/workbooks"
     write_csv(read_problems(scan).hint("rebalance"), path)
     if found["problems"]:

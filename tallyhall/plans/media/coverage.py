@@ -67,9 +67,8 @@ def top_outlets(articles: DataFrame, count: int = 5) -> DataFrame:
     )
     leaders = top_rows(outlets, ["programme_id"], [F.desc("reach"), F.desc("article_count"), F.col("outlet")], count)
     overall = outlets.groupBy("programme_id").agg(F.sum("reach").alias("overall"))
-    return leaders.join(overall, "programme_id").select(
-        "programme_id", "rank", "outlet", "article_count", "reach", F.try_divide("reach", "overall").alias("reach_share")
-    )
+    shares = leaders.join(overall, "programme_id").withColumn("reach_share", F.try_divide("reach", "overall"))
+    return shares.select("programme_id", "rank", "outlet", "article_count", "reach", "reach_share")
 
 
 def run_media_by_medium(

@@ -14,7 +14,8 @@ from tallyhall.workspace import materialise_with, output_folder
 
 REFRESH_FROM = date(2023, 7, 1)
 _UNDATED = "undated"
-_ARTICLES = "article_id bigint, programme_id bigint, uv double, audience_reach double, loaded_at timestamp_ntz, month string"
+_ARTICLES = """
+    article_id bigint, programme_id bigint, uv double, audience_reach double, loaded_at timestamp_ntz, month string"""
 _SUMMARY = "programme_id bigint, month string, article_count bigint, audience_reach bigint, unique_views bigint"
 
 
@@ -47,17 +48,17 @@ class MonthlyCoverage:
 
     def _merge_articles(self, delivery: DataFrame) -> None:
         incoming = latest_versions(delivery).withColumn("month", F.coalesce(month_label("news_date"), F.lit(_UNDATED)))
-        held = self.articles.read().select("article_id", F.col("loaded_at").alias("held_at"), F.col("month").alias("left"))
+        held = self.articles.read().selectExpr("article_id", "loaded_at AS held_at", "month AS old_month")
         newer, months = materialise_with(
             incoming.join(held, "article_id", "left")
             .where(F.isnull("held_at") | (F.col("loaded_at") > F.col("held_at")))
-            .select(*self.articles.schema.names, "left"),
+            .select(*self.articles.schema.names, "old_month"),
             entered=F.collect_set("month"),
-            left=F.collect_set("left"),
+            left=F.collect_set("old_month"),
         )
         touched = {*months["entered"], *months["left"]}
         unchanged = self.articles.read(touched).join(newer, "article_id", "left_anti")
-        self.articles.replace(touched, unchanged.unionByName(newer.drop("left")))
+        self.articles.replace(touched, unchanged.unionByName(newer.drop("old_month")))
 
     def _summarise_changed_months(self) -> None:
         """The summary takes the list's version number, so a refresh stopped between the two writes is caught up."""

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -29,33 +30,50 @@ def _clues(media: MediaSettings) -> Column:
         "views": F.floor(F.log2(finite("uv"))),
         "reach": F.floor(F.log2(finite("audience_reach"))),
     }
-    named = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), fact.cast("string")) for name, fact in facts.items())))
-    return F.concat(named, F.split(match_key(F.concat_ws(" ", "outlet", "news_headline")), " "))
+    named = [F.concat(F.lit(f"{name}="), fact.cast("string")) for name, fact in facts.items()]
+    words = F.split(match_key(F.concat_ws(" ", "outlet", "news_headline")), " ")
+    return F.concat(F.array_compact(F.array(*named)), words)
+
+
+def _known_region(media: MediaSettings) -> Column:
+    """The one region that an article is tagged with; null if it has none or several."""
+    regions = [region for region in media.regions if region != media.untagged]
+    tagged = F.array_intersect(F.lit(regions), F.transform(F.split("custom_tags", ";"), strip))
+    return F.when(F.size(tagged) == 1, F.get(tagged, 0))
+
+
+def _classify(examples: DataFrame, others: DataFrame, regions: list[str]) -> DataFrame:
+    names = F.lit(regions)
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True)
+    labelled = examples.withColumn("label", F.array_position(names, F.col("known_region")) - 1)
+    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)]).fit(labelled)
+    return model.transform(others).withColumns(
+        {
+            "predicted_region": F.get(names, F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array("probability")),
+        }
+    )
 
 
 def predicted_regions(current: DataFrame, train_before: date = TRAIN_BEFORE, media: MediaSettings = MEDIA) -> DataFrame:
     """Learn from articles before ``train_before`` that have one region tag, and predict the region of all others.
 
     The model is naive Bayes, which is fitted by one distributed aggregation rather than by repeated passes.
+    With nothing to learn from, the predictions are null.
     """
-    names = [region for region in media.regions if region != media.untagged]
-    tagged = F.array_intersect(F.lit(names), F.transform(F.split("custom_tags", ";"), strip))
     trains = F.isnotnull("known_region") & (F.col("news_date") < wall_clock(train_before))
     articles, seen = materialise_with(
         latest_versions(current)
-        .withColumn("known_region", F.when(F.size(tagged) == 1, F.get(tagged, 0)))
-        .select("article_id", "known_region", F.coalesce(trains, F.lit(False)).alias("trains"), _clues(media).alias("clues")),
+        .select("article_id", "news_date", _known_region(media).alias("known_region"), _clues(media).alias("clues"))
+        .withColumn("trains", F.coalesce(trains, F.lit(False))),
         regions=F.collect_set(F.when(F.col("trains"), F.col("known_region"))),
     )
-    articles = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True).transform(articles)
-    others = articles.where(~F.col("trains"))
-    region, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    others = articles.where("NOT trains")
     if seen["regions"]:
-        regions = F.lit(sorted(seen["regions"]))
-        examples = articles.where("trains").withColumn("label", F.array_position(regions, F.col("known_region")) - 1)
-        others = NaiveBayes(smoothing=0.1).fit(examples).transform(others)
-        region, confidence = F.get(regions, F.col("prediction").cast("int")), F.array_max(vector_to_array("probability"))
-    return others.select("article_id", "known_region", region.alias("predicted_region"), confidence.alias("confidence"))
+        others = _classify(articles.where("trains"), others, sorted(seen["regions"]))
+    else:
+        others = others.selectExpr("*", "string(NULL) AS predicted_region", "double(NULL) AS confidence")
+    return others.select("article_id", "known_region", "predicted_region", "confidence")
 
 
 def run_media_region_classifier(

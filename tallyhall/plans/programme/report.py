@@ -36,6 +36,11 @@ CHECK_COLUMNS = {
 }
 
 
+def _check_row(name: str, table: DataFrame) -> DataFrame:
+    check_sum = total(CHECK_COLUMNS[name])
+    return table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), check_sum.alias("check_sum"))
+
+
 def run_programme_report(
     spark: SparkSession,
     data_dir: str,
@@ -72,8 +77,4 @@ def run_programme_report(
         lambda: {"volunteer_headlines": run_volunteer_headlines(*job, hand_set)},
         lambda: {"social_headlines": run_social_headlines(*job)},
     )
-    return append(
-        table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total(CHECK_COLUMNS[name]).alias("check_sum"))
-        for tables in published
-        for name, table in tables.items()
-    )
+    return append(_check_row(name, table) for tables in published for name, table in tables.items())

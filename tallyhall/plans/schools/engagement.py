@@ -98,7 +98,9 @@ def engagement_headlines(
     """One row of headline figures, with the remainders that show how much no ward received."""
     figures = headline_row(
         log.agg(exact_sum("pupil_count").alias("pupils"), F.min("event_date").alias("earliest_date")),
-        schools.agg(F.count("*").alias("schools_total"), F.count_if(F.isnull("ward_name")).alias("schools_without_ward")),
+        schools.agg(
+            F.count("*").alias("schools_total"), F.count_if(F.isnull("ward_name")).alias("schools_without_ward")
+        ),
         by_school.where(F.isnull("ward_code")).agg(total("count_of_engagements").alias("engagements_without_ward")),
         pupils.agg(total("pupil_engagements").alias("pupils_placed")),
     )

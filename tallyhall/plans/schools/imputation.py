@@ -31,10 +31,9 @@ def estimated_pupil_counts(log: DataFrame, train_before: date = TRAIN_BEFORE) ->
         F.when(F.col("pupil_count") >= 0, finite("pupil_count")).alias("known_count"),
     )
     trains = F.coalesce(F.isnotnull("known_count") & (F.col("event_date") < train_before.isoformat()), F.lit(False))
+    median_rate = F.percentile_approx(F.col("known_count") / F.col("schools"), 0.5)
     rates, learnt = materialise_with(
-        entries.where(trains)
-        .rollup("activity")
-        .agg(F.percentile_approx(F.col("known_count") / F.col("schools"), 0.5).alias("rate"), F.count("*").alias("seen")),
+        entries.where(trains).rollup("activity").agg(median_rate.alias("rate"), F.count("*").alias("seen")),
         overall=F.max(F.when(F.isnull("activity"), F.col("rate"))),
     )
     rate = F.coalesce("rate", F.lit(learnt["overall"]))

@@ -37,7 +37,8 @@ def canonical_wards(log: DataFrame, wards: DataFrame, min_score: float = 0) -> D
 def weighted_ward_matches(log: DataFrame, wards: DataFrame) -> DataFrame:
     """Each distinct ward spelling beside the official name with the best weighted score."""
     spellings = explode_items(log, "ward_list", "raw_ward").select("raw_ward").distinct()
-    return official_wards(wards).canonicalize(spellings, "raw_ward", by_weighted_ratios).withColumnsRenamed(_WARD_COLUMNS)
+    matches = official_wards(wards).canonicalize(spellings, "raw_ward", by_weighted_ratios)
+    return matches.withColumnsRenamed(_WARD_COLUMNS)
 
 
 def school_matches(log: DataFrame, schools: DataFrame, min_score: float = 90) -> DataFrame:

@@ -74,7 +74,10 @@ def estimated_unique_schools(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("programme_id", "period")
-        .agg(F.sum("mentions").alias("mentions"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_schools"))
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("unique_schools"),
+        )
     )
 
 

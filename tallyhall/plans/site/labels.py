@@ -31,7 +31,12 @@ def programme_media_figures(current: DataFrame) -> DataFrame:
         truncated_sum("uv").alias("views"),
         F.expr("100 * count(custom_tags) div count(*)").alias("tagged"),
     )
-    titles = {"Total media": "articles", "Total audience reach": "reach", "Total unique views": "views", _SHARE_TAGGED: "tagged"}
+    titles = {
+        "Total media": "articles",
+        "Total audience reach": "reach",
+        "Total unique views": "views",
+        _SHARE_TAGGED: "tagged",
+    }
     return melt(sums, ["programme_id"], titles)
 
 
@@ -54,7 +59,9 @@ def labelled_series(series: DataFrame, day: str, measure: str) -> DataFrame:
 
 def labelled_dates(log: DataFrame) -> DataFrame:
     """Each log entry's date in all the forms that pages use."""
-    return log.select("entry_id", *(date_label("event_date", style).alias(name) for name, style in _DATE_COLUMNS.items()))
+    return log.select(
+        "entry_id", *(date_label("event_date", style).alias(name) for name, style in _DATE_COLUMNS.items())
+    )
 
 
 def labelled_cells(rows: DataFrame) -> DataFrame:

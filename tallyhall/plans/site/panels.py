@@ -9,8 +9,9 @@ from tallyhall.functions.labels import number_label
 from tallyhall.operators.reshape import melt, pivoted
 from tallyhall.plans.grants.scorecards import DEFINITIONS, Term, cells_of, gather_cells, kpi_values
 from tallyhall.plans.grants.sheets import SHEET
-from tallyhall.plans.grants.themes import run_theme_tables
+from tallyhall.plans.grants.themes import read_theme_tables, run_theme_tables
 from tallyhall.settings import GRANTS, GrantSettings
+from tallyhall.workspace import output_folder
 
 # Panels that show the total of a whole theme.
 THEME_PANELS = {
@@ -41,4 +42,6 @@ def run_site_data_build(
     grants: GrantSettings = GRANTS,
 ) -> DataFrame:
     """Publish the tree of theme tables, load it again, and fill every scheme page from what was loaded."""
-    return scheme_panels(run_theme_tables(spark, data_dir, output_dir, grants), definitions)
+    output = output_folder(spark, output_dir)
+    run_theme_tables(spark, data_dir, output, grants)
+    return scheme_panels(read_theme_tables(spark, f"{output}/theme_tables"), definitions)

@@ -33,7 +33,8 @@ FROM maps LEFT JOIN placed USING (programme_id, scheme, ward_code) GROUP BY sche
 
 SCHEME_PANELS = f"""
 WITH cells AS ({THEME_TABLES}), panels AS (
-    SELECT workbook_id, scheme, kpi AS panel, value FROM ({SCHEME_SCORECARD}) SEMI JOIN cells USING (workbook_id, scheme)
+    SELECT workbook_id, scheme, kpi AS panel, value
+    FROM ({SCHEME_SCORECARD}) SEMI JOIN cells USING (workbook_id, scheme)
     UNION ALL
     SELECT workbook_id, scheme, panel, max(row_total) FILTER (theme = shown) FROM cells, (VALUES
         ('outputs', 'OUTPUTS - FUNDED'), ('art_forms', 'ART FORM - FUNDED'),

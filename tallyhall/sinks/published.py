@@ -35,8 +35,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def folder_value(text: ColumnOrName) -> Column:
     """The text itself, or its digest if it is empty, reserved or too long to name a folder."""
     text = as_column(text)
-    fits = F.octet_length(text).between(1, _LONGEST_FOLDER_VALUE) & (text != "__HIVE_DEFAULT_PARTITION__")
-    return F.when(fits, text).otherwise(F.sha2(text, 256))
+    reserved = (text == "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
+    return F.when(F.octet_length(text).between(1, _LONGEST_FOLDER_VALUE) & ~reserved, text).otherwise(F.sha2(text, 256))
 
 
 def _replacing(table: DataFrame, folders: Sequence[str] = ()) -> DataFrameWriter:
@@ -68,6 +68,10 @@ def publish_csv(
     return read_published_csv(table.sparkSession, path, table.schema).select(*table.columns)
 
 
+def write_text(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    _replacing(table, folders).text(path)
+
+
 def write_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     _replacing(table, folders).parquet(path)
 

@@ -1,7 +1,8 @@
 """The input tables and their declared schemas. Nothing is inferred from the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhall import files
 
@@ -37,32 +38,29 @@ SCHEMAS = {
     "source_files": """
         file_id bigint, programme_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary""",
 }
+_RAW_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+Reader = DataFrameReader | DataStreamReader
 
-def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
+
+def read_csv(reader: Reader, path: str, schema: str, separator: str = ",") -> DataFrame:
     """Read headed CSV whose columns are those of ``schema``, in order.
 
     A header that disagrees with the schema is an error. An empty or unparsable field is null.
     """
     options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "sep": separator}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return reader.schema(schema).options(**options).csv(path)
 
 
-def read_folder_of_files(spark: SparkSession, folder: str, programme_id: int = 1) -> DataFrame:
-    """Present a tree of raw files from one programme as rows of ``source_files``, with ids taken from their paths."""
-    root = files.qualified(spark, folder)
+def read_raw_files(reader: Reader, root: str, programme_id: int = 1) -> DataFrame:
+    """Present one programme's files below the URI ``root`` as ``source_files``, with ids taken from their paths."""
     file_path = F.substring("path", F.lit(len(root) + 2), F.length("path"))
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .select(
-            F.xxhash64(file_path).alias("file_id"),
-            F.lit(programme_id).cast("bigint").alias("programme_id"),
-            file_path.alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
+    return reader.load(root, "binaryFile", _RAW_FILES, recursiveFileLookup=True).select(
+        F.xxhash64(file_path).alias("file_id"),
+        F.lit(programme_id).cast("bigint").alias("programme_id"),
+        file_path.alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
     )
 
 
@@ -75,14 +73,17 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"No table {name} in {data_dir}")
 
 
-def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the table ``name`` from ``path``. A plain folder is Parquet or, for the inbox, the raw files themselves."""
-    path = path.rstrip("/")
+def read_table_at(spark: SparkSession, path: str, name: str, reader: Reader | None = None) -> DataFrame:
+    """Read the table ``name`` from ``path``; as a stream if ``reader`` is a stream reader.
+
+    A plain folder holds Parquet or, for the inbox, the raw files themselves.
+    """
+    path, reader = path.rstrip("/"), reader or spark.read
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
+        return read_csv(reader, path, SCHEMAS[name])
     if name == "source_files" and not path.endswith(".parquet"):
-        return read_folder_of_files(spark, path)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return read_raw_files(reader, files.qualified(spark, path))
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

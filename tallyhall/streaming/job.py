@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhall import files
 from tallyhall.sinks.published import is_complete, write_parquet
 from tallyhall.sinks.stored import KeyedTable
-from tallyhall.sources.tables import SCHEMAS, read_table_at, table_path
+from tallyhall.sources.tables import read_table_at, table_path
 from tallyhall.workspace import on_one_machine, task_count
 
 BACKLOG_BATCHES = 3
@@ -67,15 +67,16 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], path: str) -> Stream
 def read_stream(spark: SparkSession, data_dir: str, name: str, path: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
     """Read an input table as a stream whose backlog takes about ``batches`` batches.
 
-    A folder of Parquet files is followed in place. A table held in any other way cannot be, and is first split
-    once into such a folder under the job's ``path``.
+    A folder is followed in place, so files that land in it later are picked up. A table held in a single file
+    cannot grow; it is split once into a folder under the job's ``path``.
     """
-    folder = table_path(spark, data_dir, name)
-    table = read_table_at(spark, folder, name)
-    backlog = table.inputFiles()
-    if not (files.is_folder(spark, folder) and all(file.endswith(".parquet") for file in backlog)):
-        folder, backlog = f"{path}/landing/{name}", range(batches)
-        if not is_complete(spark, folder):
-            write_parquet(table.repartition(batches), folder)
-    files_per_batch = min(max(math.ceil(len(backlog) / batches), 1), _MOST_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    source = table_path(spark, data_dir, name)
+    if not files.is_folder(spark, source):
+        single_file, source = source, f"{path}/landing/{name}.parquet"
+        if not is_complete(spark, source):
+            write_parquet(read_table_at(spark, single_file, name).repartition(batches), source)
+    backlog = len(read_table_at(spark, source, name).inputFiles())
+    files_per_batch = min(max(math.ceil(backlog / batches), 1), _MOST_FILES_PER_BATCH)
+    # By default Spark would skip a file that lands with a modification time over a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return read_table_at(spark, source, name, reader)

@@ -65,10 +65,17 @@ OVERRIDES = [
     'value,title\r\n 4 ,Total events\r\n-6,"Guests, invited"\r\n7,Unique schools,extra\r\n',
     "title,value\nTotal editorial articles,0\nTotal confirmed volunteers,",
 ]
-_GRID = {f"W{n}": {"n": name, "q": q, "r": r} for n, (name, q, r) in enumerate(zip(WARDS, (0, 1, 1, 2, 9), (-1, 0, -2, 0, 9)))}
+_GRID = {
+    f"W{n}": {"n": name, "q": q, "r": r}
+    for n, (name, q, r) in enumerate(zip(WARDS, (0, 1, 1, 2, 9), (-1, 0, -2, 0, 9)))
+}
 LAYOUTS = [
-    json.dumps({"layout": "odd-r", "hexes": _GRID | {"X": {"n": "🎪é\"x", "q": 3, "r": 0}, "Y": {"q": 4}, "Z": {}}}, indent=1),
-    json.dumps({"hexes": _GRID | {"A": {"q": 1, "r": -1, "label": "", "colour": "#fff"}, "B": {"q": 9, "r": 9}}, "layout": ""}),
+    json.dumps(
+        {"layout": "odd-r", "hexes": _GRID | {"X": {"n": "🎪é\"x", "q": 3, "r": 0}, "Y": {"q": 4}, "Z": {}}}, indent=1
+    ),
+    json.dumps(
+        {"hexes": _GRID | {"A": {"q": 1, "r": -1, "label": "", "colour": "#fff"}, "B": {"q": 9, "r": 9}}, "layout": ""}
+    ),
     '{"layout": "odd-r", "hexes": {"W1": {"n": "first", "q": 0, "r": 0}, "W1": {"n": "ab", "q": 5, "r": 5}}}',
     '{"layout": "odd-r", "hexes": {}}',
     '{"layout": "odd-r", "hexes": {"W1": {"q": 0, "r": 0}, "W2": {"q"',
@@ -136,11 +143,23 @@ def _grant_rows(chance):
     columns = ["theme", "metric", "period_1", "period_2", "period_3", "period_4"]
     rows = []
     for workbook_id, (return_id, saved) in enumerate([(1, 3), (1, 1), (1, 3), (2, 0), (3, 0), (4, 1), (4, 0)]):
-        workbook = {"workbook_id": workbook_id, "return_id": return_id, "programme_id": return_id % 2, "saved_at": MOMENTS[saved]}
+        workbook = {
+            "workbook_id": workbook_id,
+            "return_id": return_id,
+            "programme_id": return_id % 2,
+            "saved_at": MOMENTS[saved],
+        }
         for sheet in chance.sample([*GRANTS.sheets, "Ember 2024 "], 6):
-            rows += [{**workbook, "sheet": sheet, "row_no": n, **dict(zip(columns, row))} for n, row in enumerate(_sheet(chance), 2)]
+            rows += [
+                {**workbook, "sheet": sheet, "row_no": n, **dict(zip(columns, row))}
+                for n, row in enumerate(_sheet(chance), 2)
+            ]
     only_a_stray_sheet = {"workbook_id": 7, "return_id": 3, "programme_id": 1, "saved_at": MOMENTS[5], "sheet": "Notes"}
-    return [*rows, {**only_a_stray_sheet, "row_no": 2}, {**only_a_stray_sheet, "sheet": "More", "row_no": 2, "notes": ""}]
+    return [
+        *rows,
+        {**only_a_stray_sheet, "row_no": 2},
+        {**only_a_stray_sheet, "sheet": "More", "row_no": 2, "notes": ""},
+    ]
 
 
 def _source_files(chance):
@@ -148,7 +167,9 @@ def _source_files(chance):
     workbooks = [xlsx({name: [header, *_sheet(chance)] for name in [*GRANTS.sheets[n:], "Notes"]}) for n in range(3)]
     workbooks += [workbooks[0][:-40], b"", xlsx({"Ember 2024": [["THEME", "Metric", "PERIOD"], ["A", "b", "1"]]})]
     contents = {f"workbooks/2024-07/b{n}/grant stats.xlsx": content for n, content in enumerate(workbooks)}
-    texts = TICKET_EXTRACTS | {f"extracts/2024-07/b{n}/events_by_date.csv": text for n, text in enumerate(EVENT_EXTRACTS)}
+    texts = TICKET_EXTRACTS | {
+        f"extracts/2024-07/b{n}/events_by_date.csv": text for n, text in enumerate(EVENT_EXTRACTS)
+    }
     texts |= {f"settings/2024-07/b{n}/overrides.csv": text for n, text in enumerate(OVERRIDES * 4)}
     texts |= {f"layouts/2024-07/b{n}/wards.hexjson": text for n, text in enumerate(LAYOUTS + LAYOUTS[:2] * 2)}
     contents |= {path: text.encode() for path, text in texts.items()}

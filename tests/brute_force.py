@@ -94,7 +94,9 @@ def iso_date(text):
 
 def records(content, columns, separator=","):
     """Each record's text in ``columns``, "" where absent, and whether it is as wide as the header."""
-    lines = [line for line in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=separator) if line]
+    lines = [
+        line for line in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=separator) if line
+    ]
     for line in lines[1:]:
         fields = dict(reversed(list(zip(lines[0], line))))
         yield [fields.get(name, "") for name in columns], len(line) == len(lines[0])

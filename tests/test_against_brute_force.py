@@ -61,7 +61,8 @@ def test_diversity_report(spark, data_dir, workbooks_as_rows):
 
 
 def test_stream_workbook_inbox(spark, data_dir, workbooks_as_rows):
-    statement = f"SELECT workbook_id, count(DISTINCT scheme), count(*), sum(total) FROM ({grants.CLEAN_METRICS}) GROUP BY ALL"
+    statement = f"""
+        SELECT workbook_id, count(DISTINCT scheme), count(*), sum(total) FROM ({grants.CLEAN_METRICS}) GROUP BY ALL"""
     sums = {row[0]: row[1:] for row in query(workbooks_as_rows, statement).fetchall()}
     expected = [
         (file["file_id"], file["programme_id"], "unreadable" if cells is None else "loaded")
@@ -90,7 +91,9 @@ def test_ticket_extracts(spark, data_dir):
             root, *folders, _ = file["file_path"].split("/")
             if root == "extracts" and len(folders) == 2:
                 for texts, _ in brute_force.records(file["file_bytes"], ["ward_code", "orders", "tickets"], separator):
-                    expected.append((file["file_id"], *folders, kind, texts[0] or None, *map(brute_force.integer, texts[1:])))
+                    expected.append(
+                        (file["file_id"], *folders, kind, texts[0] or None, *map(brute_force.integer, texts[1:]))
+                    )
     assert_same_rows(jobs()["ticket_extracts"](spark, data_dir), expected)
 
 
@@ -122,7 +125,9 @@ def test_weighted_ward_matches(spark, data_dir):
         scores = [brute_force.weighted_score(key, brute_force.match_key(ward["wd21nm"])) for ward in wards]
         return next((ward["wd21cd"], ward["wd21nm"], s) for ward, s in zip(wards, scores) if s > max(scores) - 1e-9)
 
-    typed = {item for entry in read_rows(data_dir, "school_events") for item in brute_force.list_items(entry["ward_list"])}
+    typed = {
+        item for entry in read_rows(data_dir, "school_events") for item in brute_force.list_items(entry["ward_list"])
+    }
     expected = [(text, *best(brute_force.match_key(text))) for text in typed]
     assert_same_rows(jobs()["fuzzy_canonicalize_weighted"](spark, data_dir), expected)
 

@@ -1,5 +1,7 @@
 """Every job that SQL can state is compared with that statement, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhall.catalogue import jobs
@@ -91,9 +93,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, started together, since one tiny job leaves most cores idle."""
+
+    def run(job):
+        result = jobs()[job](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = dict.fromkeys(test.callspec.params["job"] for test in request.session.items if test.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(run, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, data_dir, job):
-    result = jobs()[job](spark, data_dir)
+def test_job_agrees_with_its_sql(results, data_dir, job):
+    columns, rows = results[job].result()
     expected = query(data_dir, STATEMENTS[job])
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

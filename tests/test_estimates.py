@@ -43,7 +43,9 @@ def test_unique_school_estimates(spark, data_dir):
 
 def test_unique_school_estimates_hold_once_sketches_are_full(spark):
     log = spark.range(90_000).selectExpr(
-        "1 AS programme_id", "date_add('2023-11-01', int(id % 89)) AS event_date", "concat('S', id % 50000) AS school_list"
+        "1 AS programme_id",
+        "date_add('2023-11-01', int(id % 89)) AS event_date",
+        "concat('S', id % 50000) AS school_list",
     )
     overall = estimated_unique_schools(monthly_school_sketches(log)).where("period = 'all'").first()
     assert (overall.mentions, overall.unique_schools) == (90_000, pytest.approx(50_000, rel=0.03))
@@ -62,7 +64,9 @@ def test_reach_quantiles(spark, data_dir):
 
 
 def test_reach_quantiles_hold_across_many_merged_summaries(spark):
-    articles = spark.range(0, 200_000, 1, 16).selectExpr("'Print' AS medium", "date'2023-01-01' AS news_date", "double(id) AS audience_reach")
+    articles = spark.range(0, 200_000, 1, 16).selectExpr(
+        "'Print' AS medium", "date'2023-01-01' AS news_date", "double(id) AS audience_reach"
+    )
     found = reach_quantiles(articles).first()
     assert [found.p50, found.p90, found.p99] == pytest.approx([100_000, 180_000, 198_000], abs=1000)
 
@@ -78,8 +82,8 @@ def test_frequent_tags(spark, data_dir):
 
 
 def test_frequent_tags_stand_out_from_a_tail_longer_than_the_sketch(spark):
-    tags = "CASE WHEN id % 200 = 0 THEN 'half a percent' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END AS custom_tags"
-    ((tag, count, _),) = frequent_tags(spark.range(0, 200_000, 1, 5).selectExpr(tags)).collect()
+    tags = "CASE WHEN id % 200 = 0 THEN 'half a percent' WHEN id % 260 = 1 THEN 'too rare' ELSE string(id) END"
+    ((tag, count, _),) = frequent_tags(spark.range(0, 200_000, 1, 5).selectExpr(f"{tags} custom_tags")).collect()
     assert (tag, count) == ("half a percent", pytest.approx(1000, abs=200))
 
 
@@ -99,7 +103,9 @@ def test_region_predictions(spark, model_data):
     assert all(region in REGIONS and 0 <= confidence <= 1 for _, _, region, confidence in found)
     if has_patterns:
         commonest = taught.most_common(1)[0][0]
-        assert statistics.mean((region == known) - (commonest == known) for _, known, region, _ in found if known) >= 0.2
+        assert statistics.mean(
+            (region == known) - (commonest == known) for _, known, region, _ in found if known
+        ) >= 0.2
 
 
 def test_a_single_example_is_enough_to_predict_from(spark):
@@ -148,6 +154,10 @@ def test_art_form_segments(spark, model_data):
 
 def test_equal_mixes_share_a_segment(spark):
     metrics = spark.range(1, 4).selectExpr(
-        "id AS workbook_id", "'ember' AS scheme", "'ART FORM - APPLIED' AS theme", "'Song' AS metric", "double(id) AS total"
+        "id AS workbook_id",
+        "'ember' AS scheme",
+        "'ART FORM - APPLIED' AS theme",
+        "'Song' AS metric",
+        "double(id) AS total",
     )
     assert {(row.segment, row.distance) for row in art_form_segments(metrics).collect()} == {(0, 0.0)}

@@ -63,7 +63,9 @@ def test_sums_are_exact(spark, values, exact, truncated):
 
 
 def test_white_space_of_any_kind_is_stripped(spark):
-    check(spark, text.strip_right("x"), {" a b \t\u00a0\u3000\n": " a b", "\u00a0": "", "a\u200b": "a\u200b", None: None})
+    check(
+        spark, text.strip_right("x"), {" a b \t\u00a0\u3000\n": " a b", "\u00a0": "", "a\u200b": "a\u200b", None: None}
+    )
     check(spark, text.strip("x"), {"\t\u00a0a b\u2003": "a b"})
     check(spark, text.squeeze_space("x"), {"\ta \u00a0\nb ": "a b"})
 
@@ -71,13 +73,23 @@ def test_white_space_of_any_kind_is_stripped(spark):
 def test_theme_labels(spark):
     check(spark, themes.clean_theme("x"), {"AGE (FUNDED)\t": "AGE - FUNDED", "AGE (Applied)": "AGE (Applied)"})
     check(spark, themes.theme_stage("x"), {"AGE - FUNDED": "FUNDED", "- APPLIED": "APPLIED", "AGE -FUNDED": None})
-    check(spark, themes.base_theme("x"), {"AGE \t- APPLIED": "AGE", "A - FUNDED - APPLIED": "A - FUNDED", "BIDS": "BIDS"})
+    check(
+        spark, themes.base_theme("x"), {"AGE \t- APPLIED": "AGE", "A - FUNDED - APPLIED": "A - FUNDED", "BIDS": "BIDS"}
+    )
     check(spark, themes.theme_slug("x"), {"WEB/PORTAL USE": "web_portal_use", "A (B) - FUNDED": "a_b_funded"})
     assert Scheme("Civic Pillars 2024 ", "revenue").key == "civic_pillars"
 
 
 def test_number_labels(spark):
-    cases = {12500.25: "12,500.25", 0.5: "0.5", -2.0: "-2", 1.0005: "1.001", -0.0625: "-0.063", 999.9996: "1,000", None: None}
+    cases = {
+        12500.25: "12,500.25",
+        0.5: "0.5",
+        -2.0: "-2",
+        1.0005: "1.001",
+        -0.0625: "-0.063",
+        999.9996: "1,000",
+        None: None,
+    }
     check(spark, labels.number_label("x"), cases | {1e21: "1,000,000,000,000,000,000,000"}, "double")
     check(spark, labels.number_label("x", "£"), {-1234: "£-1,234", 2**63 - 1: f"£{2**63 - 1:,}"}, "bigint")
 
@@ -109,7 +121,11 @@ def test_dates_in_any_time_zone(spark, zone):
 
 
 def test_printed_lists(spark):
-    decoded = {"[]": [], " [ 'a' , None, ] ": ["a", None], r"""["B's", 'a\'\\\n', 'None', '']""": ["B's", "a'\\n", "None", ""]}
+    decoded = {
+        "[]": [],
+        " [ 'a' , None, ] ": ["a", None],
+        r"""["B's", 'a\'\\\n', 'None', '']""": ["B's", "a'\\n", "None", ""],
+    }
     broken = ["", "bare", "['cut", "[,]", "['a' 'b']", "['a',,]", "[1]", "['a'] x", "[NoneNone]"]
     check(spark, lists.decode_list("x"), decoded | {cell: [cell] for cell in broken} | {None: None})
     check(spark, lists.is_unparsed_list("x"), dict.fromkeys([*decoded, None], False) | dict.fromkeys(broken, True))
@@ -128,7 +144,13 @@ def test_any_printed_list_comes_back(spark, item_lists):
 
 def test_name_scores(spark):
     score = name_score(text.match_key("x"), F.lit("ash and elm north"))
-    cases = {" ASH and-Elm  North": 100.0, "Ash & Elm North": 95.0, "Ash and Elm South": 100 * (1 - 2 / 17), "&": 0.0, None: None}
+    cases = {
+        " ASH and-Elm  North": 100.0,
+        "Ash & Elm North": 95.0,
+        "Ash and Elm South": 100 * (1 - 2 / 17),
+        "&": 0.0,
+        None: None,
+    }
     check(spark, score, cases)
 
 

@@ -1,5 +1,6 @@
 """Stored tables and streams give the same result whatever the batches, and carry on after a stop."""
 
+import os
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -15,7 +16,7 @@ from tallyhall.plans.social.sql import CURRENT_WEEKS
 from tallyhall.plans.social.weeks import SocialWeeks
 from tallyhall.sinks import stored
 from tallyhall.sources.tables import read_table
-from tests.support import arrow_table, assert_same_rows, query, rows_of, table
+from tests.support import arrow_table, assert_same_rows, query, rows_of, table, xlsx
 from tests.test_against_sql import STATEMENTS
 
 
@@ -84,7 +85,11 @@ def test_social_exports_may_arrive_in_reverse_and_across_a_stop(spark, awkward_d
 def test_a_refresh_rewrites_only_the_months_that_articles_enter_or_leave(spark, tmp_path, stop):
     def feed(*versions):
         rows = [
-            {"article_id": article, "news_date": month and datetime(2023, month, 9), "loaded_at": datetime(2024, 1, day)}
+            {
+                "article_id": article,
+                "news_date": month and datetime(2023, month, 9),
+                "loaded_at": datetime(2024, 1, day),
+            }
             for article, month, day in versions
         ]
         return table(spark, "media_current", *(row | {"programme_id": 1, "uv": 1.5} for row in rows))
@@ -111,18 +116,32 @@ def test_the_inbox_stream_stores_each_workbook_once_across_a_stop(spark, awkward
     with stopped_after_writing("quarantine/batch=1"):
         jobs()["stream_workbook_inbox"](spark, awkward_dir, str(tmp_path))
     log = jobs()["stream_workbook_inbox"](spark, awkward_dir, str(tmp_path))
-    metrics, quarantine = (spark.read.parquet(f"{tmp_path}/stream_workbook_inbox/{name}") for name in ("metrics", "quarantine"))
+    metrics, quarantine = (
+        spark.read.parquet(f"{tmp_path}/stream_workbook_inbox/{name}") for name in ("metrics", "quarantine")
+    )
     assert log.count() == 6
     assert_same_rows(metrics.groupBy("workbook_id").count(), log.where("row_count > 0").select("file_id", "row_count"))
     assert quarantine.where("outcome = 'unreadable'").count() == log.where("status = 'unreadable'").count() == 2
 
 
+def test_workbooks_are_taken_in_from_a_folder_however_old_their_timestamps(spark, tmp_path):
+    (tmp_path / "source_files").mkdir()
+    for landed, modified in enumerate([1_700_000_000, 1_000_000_000], 1):
+        file = tmp_path / "source_files" / f"return {landed}.xlsx"
+        file.write_bytes(xlsx({"Ember 2024": [["THEME", "METRIC", "PERIOD"], ["BIDS", "All", "3"]]}))
+        os.utime(file, (modified, modified))
+        log = jobs()["stream_workbook_inbox"](spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows_of(log.select("status", "total_sum")) == [("loaded", 3.0)] * landed
+
+
 def test_a_file_that_lands_later_can_join_two_spells(spark, tmp_path):
     folder = tmp_path / "school_events.parquet"
     folder.mkdir()
 
     def spells_after_landing(name, *days):
-        pq.write_table(arrow_table("school_events", ({"event_date": day, "school_list": "A"} for day in days)), folder / name)
+        pq.write_table(
+            arrow_table("school_events", ({"event_date": day, "school_list": "A"} for day in days)), folder / name
+        )
         return rows_of(jobs()["stream_school_spells"](spark, str(tmp_path), f"{tmp_path}/out"))
 
     assert len(spells_after_landing("first.parquet", date(2023, 1, 1), date(2023, 2, 26))) == 2

@@ -65,10 +65,14 @@ def test_leading_pairs_hold_every_best_pair(spark, crowded_keys, all_scores):
 
 
 @pytest.mark.parametrize("inline_limit", [1000, 20], ids=["short list", "long list"])
-@pytest.mark.parametrize("scorer, score", [(by_edits, brute_force.name_score), (by_weighted_ratios, brute_force.weighted_score)])
+@pytest.mark.parametrize(
+    "scorer, score", [(by_edits, brute_force.name_score), (by_weighted_ratios, brute_force.weighted_score)]
+)
 def test_nearest_name_is_the_same_whatever_the_list_size(spark, crowded_keys, inline_limit, scorer, score):
     typed, official = ([key for key in keys if len(key) < 60] for keys in crowded_keys)
-    names = spark.range(1).select(F.posexplode(F.lit(official)).alias("rank", "name")).withColumn("code", F.upper("name"))
+    names = spark.range(1).select(
+        F.posexplode(F.lit(official)).alias("rank", "name")
+    ).withColumn("code", F.upper("name"))
     nearest = [(text, max(official, key=lambda name: round(score(text, name), 9))) for text in typed]
     found = OfficialNames(names, inline_limit).canonicalize(frame_of(spark, "text", [*typed, None]), "text", scorer)
     assert_same_rows(found, [(text, name.upper(), name, score(text, name)) for text, name in nearest] + [(None,) * 4])
@@ -83,31 +87,38 @@ def test_a_low_score_is_shown_without_its_name(spark):
 
 
 def test_components_of_a_chain_a_hub_and_scattered_edges_across_tasks(spark):
-    edges = spark.range(3000).selectExpr(
-        "id", "CASE WHEN id < 1499 THEN id + 1 WHEN id < 2000 THEN 1700 WHEN id % 2 = 0 THEN id ELSE 2000 + id * id % 997 END"
-    )
+    scattered = "if(id % 2 = 0, id, 2000 + id * id % 997)"
+    edges = spark.range(3000).selectExpr("id", f"if(id < 1499, id + 1, if(id < 2000, 1700, {scattered}))")
     expected = {group for group in brute_force.merged_groups(rows_of(edges)) if len(group) > 1}
     with session_settings(spark, MANY_TASKS):
-        found = connected_components(edges.toDF("one", "other")).groupBy("component").agg(F.collect_list("node")).collect()
+        found = connected_components(
+            edges.toDF("one", "other")
+        ).groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in found)
 
 
 def test_positions_run_on_across_ranges_and_through_a_mass_of_equal_rows(spark):
-    values = spark.range(0, 900, 1, 6).selectExpr("CASE WHEN id % 9 = 0 THEN NULL WHEN id % 3 = 0 THEN -id ELSE -5 END AS v")
+    values = spark.range(0, 900, 1, 6).selectExpr(
+        "CASE WHEN id % 9 = 0 THEN NULL WHEN id % 3 = 0 THEN -id ELSE -5 END AS v"
+    )
     with session_settings(spark, MANY_TASKS):
         found = sorted(rows_of(with_position(values, [F.asc_nulls_last("v")])))
     assert found == list(enumerate(sorted((v for (v,) in values.collect()), key=lambda v: (v is None, v)), 1))
 
 
 def test_weeks_may_end_on_any_day(spark):
-    days = spark.sql("VALUES (date'2023-01-01', 1), (date'2023-01-09', 2), (date'2023-01-15', 3), (NULL, 9) AS (day, n)")
+    days = spark.sql(
+        "VALUES (date'2023-01-01', 1), (date'2023-01-09', 2), (date'2023-01-15', 3), (NULL, 9) AS (day, n)"
+    )
     weeks = with_running_totals(resample_weekly(days, "day", {"n": F.sum("n")}, last_day="SUN"), ["n"], "week_ending")
     assert sorted(rows_of(weeks)) == [(date(2023, 1, 1), 1, 1), (date(2023, 1, 8), 0, 1), (date(2023, 1, 15), 5, 6)]
 
 
 def test_hex_distance_has_no_upper_limit(spark):
-    row = spark.range(2001).selectExpr("1L AS file_id", "string(id) AS ward_code", "id AS q", "-1 AS r", "id % 2000 = 0 AS active")
+    row = spark.range(2001).selectExpr(
+        "1L AS file_id", "string(id) AS ward_code", "id AS q", "-1 AS r", "id % 2000 = 0 AS active"
+    )
     assert rows_of(steps_to_active(row).where("ward_code = '1000'")) == [(1, "1000", 1000, "0")]
 
 

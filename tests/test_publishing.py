@@ -9,13 +9,31 @@ from pyspark.sql import functions as F
 
 from tallyhall.catalogue import jobs
 from tallyhall.operators.reconcile import TotalsMismatchError
-from tallyhall.plans.grants.themes import publish_by_theme
+from tallyhall.plans.grants.themes import publish_by_theme, theme_csv_lines, write_wide_theme_files
 from tallyhall.plans.media import coverage
 from tallyhall.plans.programme.report import CHECK_COLUMNS
 from tallyhall.sinks.published import IncompleteTableError, publish_csv, publish_parquet, read_published_csv
 from tests.support import assert_same_rows, read_rows, rows_of, session_settings
 
-TEXTS = ["", " a ", "a\rb", "a\r\nb", "\n", '"', '""', 'a"b', "\\", '\\"', "#x", "\0", "\ufeffa", ",", "007", "🎪", "a/b=%2F"]
+TEXTS = [
+    "",
+    " a ",
+    "a\rb",
+    "a\r\nb",
+    "\n",
+    '"',
+    '""',
+    'a"b',
+    "\\",
+    '\\"',
+    "#x",
+    "\0",
+    "\ufeffa",
+    ",",
+    "007",
+    "🎪",
+    "a/b=%2F",
+]
 
 
 def csv_files(folder):
@@ -41,13 +59,15 @@ def test_csv_keeps_awkward_text_and_is_sorted_across_headed_files(spark, tmp_pat
 
 
 def test_any_text_may_name_a_folder(spark, tmp_path):
-    names = [*(text for text in TEXTS if text != "\0"), "Age", "AGE", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "..", None]
+    names = [*TEXTS, "Age", "AGE", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "..", None]
     rows = spark.range(1).select(F.posexplode(F.lit(names)).alias("n", "theme"))
     assert_same_rows(publish_parquet(rows, str(tmp_path / "t"), folders=["theme"]), rows)
 
 
 def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
-    tables = spark.sql("VALUES ('ember', 'WEB/PORTAL USE', 1), ('lantern', 'AGE - FUNDED', 2) AS (scheme, theme, value)")
+    tables = spark.sql(
+        "VALUES ('ember', 'WEB/PORTAL USE', 1), ('lantern', 'AGE - FUNDED', 2) AS (scheme, theme, value)"
+    )
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         publish_by_theme(tables, str(tmp_path))
         assert folders(tmp_path) == {"scheme=ember/theme_slug=web_portal_use", "scheme=lantern/theme_slug=age_funded"}
@@ -55,6 +75,15 @@ def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
         assert folders(tmp_path) == {"scheme=lantern/theme_slug=age_funded"}
 
 
+def test_each_wide_theme_file_has_a_header_of_its_own(spark, tmp_path):
+    rows = spark.sql("VALUES ('BIDS', 'a,b', 2D), ('BIDS', 'Total', 3D), ('Bids', 'c', 1D) AS (theme, metric, total)")
+    write_wide_theme_files(theme_csv_lines(rows.selectExpr("1 workbook_id", "'ember' scheme", "*")), str(tmp_path))
+    assert {path.parent.name: path.read_text() for path in tmp_path.rglob("part-*")} == {
+        "theme=BIDS": "THEME,Total,a b,total\nBIDS,3,2,5\n",
+        "theme=Bids": "THEME,c,total\nBids,1,1\n",
+    }
+
+
 def test_the_programme_report_replaces_what_a_stopped_run_left(spark, sample_dir, tmp_path):
     for name in CHECK_COLUMNS:
         (tmp_path / name / "_temporary").mkdir(parents=True)
@@ -81,7 +110,9 @@ def test_monthly_tags_that_do_not_add_up_leave_the_last_publication_alone(spark,
 
 def test_the_media_export_is_in_date_order_with_undated_rows_last(spark, awkward_dir, tmp_path):
     jobs()["media_export"](spark, awkward_dir, str(tmp_path))
-    dates = [datetime.fromisoformat(record[1] or "9999-01-01") for records in csv_files(tmp_path) for record in records[1:]]
+    dates = [
+        datetime.fromisoformat(record[1] or "9999-01-01") for records in csv_files(tmp_path) for record in records[1:]
+    ]
     assert dates == sorted(dates)
 
 
@@ -95,6 +126,9 @@ def test_each_strand_summary_has_only_its_own_schemes(spark, awkward_dir, tmp_pa
 
 def test_every_log_entry_is_either_accepted_or_quarantined(spark, sample_dir, tmp_path):
     jobs()["school_event_validation"](spark, sample_dir, str(tmp_path))
-    ids = [rows_of(spark.read.parquet(f"{tmp_path}/{name}/school_events").select("entry_id")) for name in ("accepted", "quarantine")]
+    ids = [
+        rows_of(spark.read.parquet(f"{tmp_path}/{name}/school_events").select("entry_id"))
+        for name in ("accepted", "quarantine")
+    ]
     assert all(ids)
     assert_same_rows(ids[0] + ids[1], [(entry["entry_id"],) for entry in read_rows(sample_dir, "school_events")])

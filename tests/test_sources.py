@@ -25,7 +25,10 @@ def inbox(spark, name, contents):
 def test_every_kind_of_workbook_cell_gives_its_stored_text(spark, padding):
     strings = "".join(f"<si><t>{text}</t></si>" for text in ["METRIC", "PERIOD 1", "THEME", "PERIOD 2", "period 3"])
     strings += '<si><r><t xml:space="preserve">Bold </t></r><r><t>move </t></r><rPh><t>hint</t></rPh></si>'
-    header = "".join(f'<c r="{column}1" t="s"><v>{n}</v></c>' for column, n in {"A": 0, "B": 1, "C": 2, "D": 1, "E": 4, "AB": 3}.items())
+    header = "".join(
+        f'<c r="{column}1" t="s"><v>{n}</v></c>'
+        for column, n in {"A": 0, "B": 1, "C": 2, "D": 1, "E": 4, "AB": 3}.items()
+    )
     rows = f"""<row r="1">{header}</row>
         <row r="4"><c t="s"><v>5</v></c><c><f>1+1</f><v>2.0</v></c><c t="str"><v>T</v></c><c><v>9</v></c></row>
         <row><c r="AB5" t="e"><v>#REF!</v></c></row>
@@ -41,7 +44,12 @@ def test_every_kind_of_workbook_cell_gives_its_stored_text(spark, padding):
 def test_a_workbook_with_one_damaged_sheet_gives_no_rows(spark):
     damaged = [xlsx_from_xml({"A": "", "B": rows}) for rows in ("<row>", '<row><c t="s"><v>7</v></c></row>')]
     scan = scan_workbooks(inbox(spark, "a.xlsx", [*damaged, xlsx({"A": [[None], ["THEME", "METRIC"]]})]), ["A", "B"])
-    expected = [(0, None, "unreadable"), (1, None, "unreadable"), (2, "A", "missing_headers"), (2, "B", "missing_sheet")]
+    expected = [
+        (0, None, "unreadable"),
+        (1, None, "unreadable"),
+        (2, "A", "missing_headers"),
+        (2, "B", "missing_sheet"),
+    ]
     assert_same_rows(read_problems(scan).select("file_id", "sheet", "outcome"), expected)
     assert period_cells(scan).isEmpty()
 
@@ -70,14 +78,20 @@ def test_what_cannot_be_read_is_reported(spark, awkward_dir, tmp_path):
     for job in ("workbook_scan", "layout_scan", "event_extracts"):
         jobs()[job](spark, awkward_dir, str(tmp_path))
     workbooks = spark.read.csv(f"{tmp_path}/quarantine/workbooks", header=True)
-    assert dict(rows_of(workbooks.groupBy("outcome").count())) == {"unreadable": 2, "missing_headers": 1, "missing_sheet": 8}
+    assert dict(rows_of(workbooks.groupBy("outcome").count())) == {
+        "unreadable": 2,
+        "missing_headers": 1,
+        "missing_sheet": 8,
+    }
     assert spark.read.csv(f"{tmp_path}/quarantine/layouts", header=True).count() == 5
     records = spark.read.parquet(f"{tmp_path}/quarantine/event_records").select("file_path", "status", "raw_record")
     assert ("extracts/2024-07/b2/events_by_date.csv", "bad_value", "1,2023-02-30,2") in rows_of(records)
 
 
 def test_a_table_may_be_a_csv_file(spark, tmp_path):
-    (tmp_path / "tickets_by_date.csv").write_text("venue_id,programme_id,event_date,order_count,ticket_count\n1,2,2023-01-31,,n/a\n")
+    (tmp_path / "tickets_by_date.csv").write_text(
+        "venue_id,programme_id,event_date,order_count,ticket_count\n1,2,2023-01-31,,n/a\n"
+    )
     (tmp_path / "wards.csv").write_text("wd21nm,wd21cd,line_no\nMill,W1,1\n")
     assert rows_of(read_table(spark, str(tmp_path), "tickets_by_date")) == [(1, 2, date(2023, 1, 31), None, None)]
     with pytest.raises(Exception, match="wards.csv"):
