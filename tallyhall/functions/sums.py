@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhall.functions import ColumnOrName, as_column
-from tallyhall.functions.numbers import finite, round_to_int, truncate_to_int
+from tallyhall.functions.numbers import finite, truncate_to_int
 
 _DECIMALS = 12
 _FIXED_POINT = f"decimal(31,{_DECIMALS})"
+_WHOLE = "decimal(24,0)"
+_BLOCK = 2**16
 
 
 def total(value: ColumnOrName) -> Column:
@@ -17,36 +19,30 @@ def total(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def _sum_of_wholes(value: Column) -> Column:
-    """The sum of the values' nearest whole numbers; null if it or one of them does not fit 64 bits."""
-    largest = F.max(F.abs(finite(value)))
-    return F.when(largest.isNull(), 0).when(largest < 2.0**63, F.try_sum(round_to_int(finite(value))))
+def _sums_of_parts(value: ColumnOrName) -> tuple[Column, Column, Column]:
+    """Sum values in three parts: blocks, remaining wholes, and a decimal fraction that is null if all are whole.
 
-
-def _sum_of_fractions(value: Column) -> Column:
-    """What the values differ by from their nearest whole numbers, as a decimal; null if they are all whole.
-
-    Fractions are added as whole multiples of the last decimal, so the aggregation holds only primitive numbers.
+    Each part is counted in whole numbers, which doubles add without error and far faster than decimals do.
     """
-    whole = F.rint(value)
+    value = as_column(value)
+    whole = F.rint(finite(value))
+    blocks = F.rint(whole / _BLOCK)
     fraction = value.try_cast(_FIXED_POINT) - whole.try_cast(_FIXED_POINT)
-    units = F.sum(F.when(value != whole, F.rint(fraction.cast("double") * 10**_DECIMALS)))
-    return units.cast("decimal(24,0)") * F.lit(Decimal(10) ** -_DECIMALS)
+    last_decimals = F.sum(F.when(value != whole, F.rint(fraction.cast("double") * 10**_DECIMALS)))
+    fractions = last_decimals.cast(_WHOLE) * F.lit(Decimal(10) ** -_DECIMALS)
+    return total(blocks) * _BLOCK, total(whole - blocks * _BLOCK), fractions
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Sum finite doubles as if on paper, to twelve decimals, so that 0.1 + 0.2 equals 0.3 in any row order.
-
-    Beyond 64 bits it is the plain sum.
-    """
-    wholes, fractions = _sum_of_wholes(as_column(value)), _sum_of_fractions(as_column(value))
-    return F.coalesce((wholes + fractions).cast("double"), wholes.cast("double"), F.sum(finite(value)))
+    """Sum finite doubles as if on paper, to twelve decimals, so that 0.1 + 0.2 equals 0.3 in any row order."""
+    blocks, wholes, fractions = _sums_of_parts(value)
+    return F.coalesce((fractions + (blocks + wholes).try_cast(_WHOLE)).cast("double"), blocks + wholes)
 
 
 def truncated_sum(value: ColumnOrName) -> Column:
     """The exact sum of finite doubles, truncated toward zero; null if 64 bits cannot hold it."""
-    wholes, fractions = _sum_of_wholes(as_column(value)), _sum_of_fractions(as_column(value))
-    return F.coalesce(truncate_to_int(wholes + fractions), wholes)
+    blocks, wholes, fractions = _sums_of_parts(value)
+    return truncate_to_int(truncate_to_int(blocks) + wholes.cast(_WHOLE) + F.coalesce(fractions, F.lit(0)))
 
 
 def exact_difference(value: ColumnOrName, other: ColumnOrName) -> Column:

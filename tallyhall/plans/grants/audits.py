@@ -28,8 +28,11 @@ def faulty_cells(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     cells = unfold(
         {"column_name": F.lit(name), "problem": problem, "raw_value": F.col(name)} for name, problem in problems.items()
     )
+    # Most rows have both labels and nothing but a few digits, which one quick test can see.
+    plainly_sound = F.isnotnull("theme") & F.isnotnull("metric") & F.concat_ws("", *numbers).rlike(r"\A[0-9]{0,99}\z")
     return (
         scheme_rows(rows, grants)
+        .where(~plainly_sound)
         .withColumns({f"{name}_number": cell_number(name) for name in numbers})
         .select("workbook_id", "sheet", "row_no", cells)
         .where(F.isnotnull("problem"))

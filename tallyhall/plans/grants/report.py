@@ -60,9 +60,10 @@ def publish_grant_report(
 def publish_diversity_report(
     spark: SparkSession, workbooks_path: str, output: str, grants: GrantSettings = GRANTS
 ) -> DataFrame:
-    """Publish applied and funded counts per strand and theme, and return them as published. No table names a scheme.
+    """Publish applied and funded counts per strand and theme, and return them as published.
 
-    ``workbooks_path`` is a folder of XLSX files or the inbox table.
+    ``workbooks_path`` is a folder of XLSX files or the inbox table. Nothing under ``diversity`` names a scheme.
+    The quarantine list beside it names missing sheets, has no figures, and is not for publication.
     """
     report = applied_vs_funded(_read_metrics(spark, workbooks_path, output, grants), grants).select(
         F.col("workbook_id").alias("file_id"),

@@ -103,6 +103,7 @@ def _sheet_cells(metrics: DataFrame, cells: Sequence[Cell], grants: GrantSetting
     return (
         metrics.withColumn("theme", F.when(F.col("theme").isin(themes), F.col("theme")))
         .withColumn("metric", F.when(_may_be_wanted(cells), F.col("metric")))
+        .withColumn("total", F.when(F.isnotnull("metric"), F.col("total")))
         .groupBy(*SHEET, "strand", "theme", "metric")
         .agg(metric_value().alias("value"))
         .groupBy(*SHEET, "strand")

@@ -1,5 +1,7 @@
 """Groups of schemes that attract a similar mix of art forms, so that like can be compared with like."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from tallyhall.operators.reshape import pivoted
 from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
 from tallyhall.plans.grants.themes import ART_FORMS
 from tallyhall.settings import GRANTS, GrantSettings
-from tallyhall.workspace import materialise_with
+from tallyhall.workspace import concurrently, materialise_with
 
 
 def art_form_mixes(metrics: DataFrame) -> DataFrame:
@@ -27,12 +29,18 @@ def art_form_mixes(metrics: DataFrame) -> DataFrame:
     )
 
 
-def art_form_segments(metrics: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
-    """Each sheet's k-means ``segment`` and its ``distance`` from that segment's mean mix."""
+def art_form_segments(metrics: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+    """Each sheet's k-means ``segment`` and its ``distance`` from that segment's mean mix.
+
+    A single fit can settle far from the best grouping, so the tightest of several ``starts`` is taken.
+    """
     mixes, found = materialise_with(art_form_mixes(metrics), sheets=F.count("*"))
     if found["sheets"]:
         features = mixes.withColumn("features", array_to_vector(F.array(*ART_FORMS)))
-        placed = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(features).transform(features)
+        # The block solver fails when there are fewer distinct mixes than segments.
+        fits = [KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit for seed in range(starts)]
+        models = concurrently(metrics.sparkSession, *(partial(fit, features) for fit in fits))
+        placed = min(models, key=lambda model: model.summary.trainingCost).transform(features)
     else:
         placed = mixes.withColumn("segment", F.lit(0))
     # One row per segment. The model's own centres lag a step behind its last assignment.

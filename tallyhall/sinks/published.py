@@ -4,6 +4,7 @@ Spark's job commit makes a table appear only when all its tasks are done, and ma
 Reading insists on that mark, so a table left half-written by a stopped run is never mistaken for a result.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +23,7 @@ _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": F
 _READ_BACK = {"multiLine": True, "nullValue": "\uffffnull\uffff"}
 # Escaping can triple a value's length, and file systems allow names of 255 bytes.
 _LONGEST_FOLDER_VALUE = 75
+_TABLE_MEMBER = re.compile(r"\.?(?:part-|_|spark-staging-)|\w+=")
 
 
 class IncompleteTableError(RuntimeError):
@@ -39,7 +41,16 @@ def folder_value(text: ColumnOrName) -> Column:
     return F.when(F.octet_length(text).between(1, _LONGEST_FOLDER_VALUE) & ~reserved, text).otherwise(F.sha2(text, 256))
 
 
-def _replacing(table: DataFrame, folders: Sequence[str] = ()) -> DataFrameWriter:
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    """Only a table, whole or half-written, may be replaced, so that a mistaken path costs nobody their files."""
+    if not is_complete(spark, path):
+        for name in files.names_in(spark, path):
+            if not _TABLE_MEMBER.match(name):
+                raise FileExistsError(f"{path} holds {name}, so it is not a table and will not be replaced.")
+
+
+def _replacing(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrameWriter:
+    _check_replaceable(table.sparkSession, path)
     if folders:
         # Gathers each folder's rows into few files, yet splits a folder that is too large for one task.
         table = table.hint("rebalance", *folders)
@@ -50,7 +61,8 @@ def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = ()
     """Replace ``path`` with headed UTF-8 CSV, either sorted across its files or split into ``folders``."""
     if order_by and folders:
         raise ValueError("A table is either sorted as a whole or split into folders.")
-    _replacing(table.orderBy(*order_by) if order_by else table, folders).options(**_DIALECT, **_KEEP_PADDING).csv(path)
+    ordered = table.orderBy(*order_by) if order_by else table
+    _replacing(ordered, path, folders).options(**_DIALECT, **_KEEP_PADDING).csv(path)
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -69,11 +81,11 @@ def publish_csv(
 
 
 def write_text(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    _replacing(table, folders).text(path)
+    _replacing(table, path, folders).text(path)
 
 
 def write_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    _replacing(table, folders).parquet(path)
+    _replacing(table, path, folders).parquet(path)
 
 
 def publish_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:

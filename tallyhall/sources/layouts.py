@@ -27,12 +27,13 @@ def _parse(inbox: DataFrame) -> DataFrame:
 
 def read_hexes(inbox: DataFrame) -> DataFrame:
     """One row per layout file and ward code. Of a code listed twice, the last entry counts."""
-    entries = _parse(inbox).select(
-        "file_id", "programme_id", "document.layout", F.posexplode("document.hexes").alias("place", "ward_code", "hex")
-    )
+    codes = F.map_keys("document.hexes")
+    is_last = F.array_position("codes_backwards", F.col("ward_code")) == F.size("codes_backwards") - F.col("place")
     return (
-        entries.groupBy("file_id", "programme_id", "layout", "ward_code")
-        .agg(F.max_by("hex", "place").alias("hex"))
+        _parse(inbox)
+        .withColumn("codes_backwards", F.when(F.array_distinct(codes) != codes, F.reverse(codes)))
+        .select("*", "document.layout", F.posexplode("document.hexes").alias("place", "ward_code", "hex"))
+        .where(F.isnull("codes_backwards") | is_last)
         .select("file_id", "programme_id", "ward_code", "layout", "hex.*")
         .withColumnRenamed("n", "name")
     )

@@ -53,6 +53,8 @@ def test_whole_percentages_are_truncated(spark):
         ([0.1, 0.2, None, math.nan, math.inf], 0.3, 0),
         ([-1.5, 0.25], -1.25, -1),
         ([2.0**53, 1.0, 1.0, 1.0], 2.0**53 + 4, 2**53 + 3),
+        ([2.0**62, 2.0**61, -0.5], 2.0**62 + 2.0**61, 2**62 + 2**61 - 1),
+        ([123456789.1, 0.2, -0.3], 123456789.0, 123456789),
         ([1e30, 1.0], 1e30, None),
         ([], 0.0, 0),
     ],

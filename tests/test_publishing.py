@@ -75,6 +75,13 @@ def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
         assert folders(tmp_path) == {"scheme=lantern/theme_slug=age_funded"}
 
 
+def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "minutes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="minutes.txt"):
+        publish_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "minutes.txt").exists()
+
+
 def test_each_wide_theme_file_has_a_header_of_its_own(spark, tmp_path):
     rows = spark.sql("VALUES ('BIDS', 'a,b', 2D), ('BIDS', 'Total', 3D), ('Bids', 'c', 1D) AS (theme, metric, total)")
     write_wide_theme_files(theme_csv_lines(rows.selectExpr("1 workbook_id", "'ember' scheme", "*")), str(tmp_path))
