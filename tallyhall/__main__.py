@@ -21,6 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="DIR", help="folder to write into; a job replaces only its own tables there")
     run.add_argument("--settings", metavar="FILE", type=Path, help="JSON file of settings")
     run.add_argument("--local-cores", metavar="N", type=int, help="run on this machine instead of a cluster")
+    run.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="override a Spark setting")
     return parser
 
 
@@ -35,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     writes_its_own_tables = "output_dir" in inspect.signature(job).parameters
     if options.output and writes_its_own_tables:
         arguments["output_dir"] = options.output
-    result = job(build_session(options.local_cores), options.data_dir, **arguments)
+    spark = build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf))
+    result = job(spark, options.data_dir, **arguments)
     if options.output and not writes_its_own_tables:
         result = publish_parquet(result, f"{options.output}/{options.job}")
     result.show(truncate=40)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.workspace import materialise_with
 
-# A task contracts at most this many Arrow batches of edges at a time, which bounds its memory.
+# A task merges at most this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 200
 
 
@@ -39,7 +39,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([nodes, nodes.take(roots)], ["node", "root"])
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
     """The sorted ``roots`` that the tasks gave each node: at most one per task, however many edges it has."""
     ends = [F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id")) for end in edges.columns]
     high, low = F.greatest(*ends), F.least(*ends)
@@ -60,14 +60,14 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge to another node a ``component``, which is one of its members.
 
-    ``edges`` has two columns of one type. In each step, tasks contract the edges they hold to local roots; where
+    ``edges`` has two columns of one type. In each step, tasks reduce the edges they hold to local roots; where
     tasks disagree about a node, its roots are the next, smaller graph. Fresh random draws decide which nodes
     survive, so a constant share drops out every time and even a long chain takes logarithmically many steps
     (Bögeholz et al., "In-database connected component analysis", 2020). A hub's edges are split among tasks.
     """
     parents = []
     for step in count():
-        roots, found = materialise_with(_contract(edges, step), disputed=F.count_if(F.size("roots") > 1))
+        roots, found = materialise_with(_roots_by_task(edges, step), disputed=F.count_if(F.size("roots") > 1))
         parent = F.col("roots")[0].alias("component")
         parents.append(roots.select("node", parent))
         if not found["disputed"]:

@@ -103,9 +103,8 @@ def test_region_predictions(spark, model_data):
     assert all(region in REGIONS and 0 <= confidence <= 1 for _, _, region, confidence in found)
     if has_patterns:
         commonest = taught.most_common(1)[0][0]
-        assert statistics.mean(
-            (region == known) - (commonest == known) for _, known, region, _ in found if known
-        ) >= 0.2
+        gains = [(region == known) - (commonest == known) for _, known, region, _ in found if known]
+        assert statistics.mean(gains) >= 0.2
 
 
 def test_a_single_example_is_enough_to_predict_from(spark):

@@ -70,9 +70,8 @@ def test_leading_pairs_hold_every_best_pair(spark, crowded_keys, all_scores):
 )
 def test_nearest_name_is_the_same_whatever_the_list_size(spark, crowded_keys, inline_limit, scorer, score):
     typed, official = ([key for key in keys if len(key) < 60] for keys in crowded_keys)
-    names = spark.range(1).select(
-        F.posexplode(F.lit(official)).alias("rank", "name")
-    ).withColumn("code", F.upper("name"))
+    names = spark.range(1).select(F.posexplode(F.lit(official)).alias("rank", "name"))
+    names = names.withColumn("code", F.upper("name"))
     nearest = [(text, max(official, key=lambda name: round(score(text, name), 9))) for text in typed]
     found = OfficialNames(names, inline_limit).canonicalize(frame_of(spark, "text", [*typed, None]), "text", scorer)
     assert_same_rows(found, [(text, name.upper(), name, score(text, name)) for text, name in nearest] + [(None,) * 4])
@@ -91,9 +90,8 @@ def test_components_of_a_chain_a_hub_and_scattered_edges_across_tasks(spark):
     edges = spark.range(3000).selectExpr("id", f"if(id < 1499, id + 1, if(id < 2000, 1700, {scattered}))")
     expected = {group for group in brute_force.merged_groups(rows_of(edges)) if len(group) > 1}
     with session_settings(spark, MANY_TASKS):
-        found = connected_components(
-            edges.toDF("one", "other")
-        ).groupBy("component").agg(F.collect_list("node")).collect()
+        components = connected_components(edges.toDF("one", "other"))
+    found = components.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, expected))
     assert all(component in nodes for component, nodes in found)
 

@@ -15,7 +15,7 @@ from tallyhall.workspace import concurrently, shared_folder
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    monkeypatch.setattr("tallyhall.__main__.build_session", lambda cores: spark)
+    monkeypatch.setattr("tallyhall.__main__.build_session", lambda cores, conf: spark)
     return lambda *words: main([str(word) for word in words])
 
 
