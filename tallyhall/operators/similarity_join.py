@@ -52,10 +52,21 @@ def _with_edits(probes: DataFrame, score: Column) -> DataFrame:
     return probes.withColumn("edits", F.floor(F.length("probe") * (100 - score) / score + 1e-9))
 
 
+def _mask(pieces: Column) -> Column:
+    """One of 64 bits for each piece of a key. A bit that another key lacks proves that it lacks the piece."""
+    one = F.lit(1).cast("bigint")
+
+    def with_piece(bits: Column, piece: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(piece)))
+
+    return F.aggregate(pieces, F.lit(0).cast("bigint"), with_piece).alias("mask")
+
+
 def _chunks(keys: DataFrame, key: str, length: int, stride: int, by: Sequence[str]) -> DataFrame:
+    letter_pairs = F.regexp_extract_all(key, F.lit("(?=(..))"), 1)
     return (
         keys.where(F.col(key) != "")
-        .select("*", _id(key, by).alias("id"), F.length(key).alias("length"))
+        .select("*", _id(key, by).alias("id"), F.length(key).alias("length"), _mask(letter_pairs))
         .withColumn("padded", F.concat(key, F.lit("$" * length)).cast("binary"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "length", F.lit(stride))))
         .withColumn("signature", F.xxhash64(*by, F.substring("padded", F.col("start"), length)))
@@ -82,9 +93,9 @@ def _searches_by_words(probes: DataFrame, targets: DataFrame) -> list[_Search]:
         return (
             sides[key]
             .where(F.col(key) != "")
-            .select(_id(key).alias("id"), key)
+            .select(_id(key).alias("id"), _mask(word_set(key)), key)
             .withColumns({"seeker": F.lit(seeker), "edits": F.lit(0), "word": F.explode(word_set(key))})
-            .select("id", "seeker", "edits", F.xxhash64("seeker", "word").alias("signature"))
+            .select("id", "mask", "seeker", "edits", F.xxhash64("seeker", "word").alias("signature"))
         )
 
     return [_Search(words(inner, inner), words(outer, inner)) for inner, outer in permutations(sides)]
@@ -92,7 +103,7 @@ def _searches_by_words(probes: DataFrame, targets: DataFrame) -> list[_Search]:
 
 def _sharing_a_rare_signature(*searches: _Search) -> DataFrame:
     """Candidates from any number of searches, in one join. A key seeks its ``edits + 1`` rarest signatures."""
-    offered = append(search.offered for search in searches).select("signature", "id", "start", "length")
+    offered = append(search.offered for search in searches).select("signature", "id", "start", "length", "mask")
     by_rarity = Window.partitionBy("search", "id").orderBy(F.asc_nulls_first("count"), "signature", "start")
     sought = (
         append(search.sought.withColumn("search", F.lit(number)) for number, search in enumerate(searches))
@@ -102,10 +113,13 @@ def _sharing_a_rare_signature(*searches: _Search) -> DataFrame:
     )
     shift = F.col("found_start") - F.col("start")
     edits_implied = F.abs(shift) + F.abs(F.col("found_length") - F.col("length") - shift)
+    # An edit breaks two letter pairs at most, and a search by words allows no edit.
+    few_pieces_lost = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not("found_mask"))) <= 2 * F.col("edits")
+    found = offered.toDF("signature", "found", "found_start", "found_length", "found_mask")
     pair = F.when(F.col("seeker") == "probe", F.array("id", "found")).otherwise(F.array("found", "id"))
     return (
-        sought.join(_unbroadcast(offered.toDF("signature", "found", "found_start", "found_length")), "signature")
-        .where(F.isnull("start") | (edits_implied <= F.col("edits")))
+        sought.join(_unbroadcast(found), "signature")
+        .where(few_pieces_lost & (F.isnull("start") | (edits_implied <= F.col("edits"))))
         .select(pair[0].alias("probe_id"), pair[1].alias("target_id"))
     )
 

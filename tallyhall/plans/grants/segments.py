@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.numbers import row_total
+from tallyhall.functions.numbers import finite, row_total
 from tallyhall.functions.sums import exact_sum
 from tallyhall.operators.reshape import pivoted
 from tallyhall.plans.grants.sheets import SHEET, run_clean_metric_sheets
@@ -24,7 +24,7 @@ def art_form_mixes(metrics: DataFrame) -> DataFrame:
         .groupBy(*SHEET)
         .agg(*counts)
         .withColumn("applications", row_total(ART_FORMS))
-        .where(F.col("applications") > 0)
+        .where(finite("applications") > 0)
         .withColumns({form: F.try_divide(form, "applications") for form in ART_FORMS})
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import month_label, month_start
 from tallyhall.functions.numbers import finite, row_total, truncate_to_int
-from tallyhall.functions.sums import total, truncated_sum
+from tallyhall.functions.sums import exact_sum, total, truncated_sum
 from tallyhall.operators.ranking import top_rows
 from tallyhall.operators.reconcile import reconciled
 from tallyhall.operators.reshape import headline_row, melt, pivoted
@@ -66,7 +66,7 @@ def top_outlets(articles: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count("news_headline").alias("article_count"), truncated_sum("audience_reach").alias("reach"))
     )
     leaders = top_rows(outlets, ["programme_id"], [F.desc("reach"), F.desc("article_count"), F.col("outlet")], count)
-    overall = outlets.groupBy("programme_id").agg(F.sum("reach").alias("overall"))
+    overall = outlets.groupBy("programme_id").agg(exact_sum(F.col("reach").cast("double")).alias("overall"))
     shares = leaders.join(overall, "programme_id").withColumn("reach_share", F.try_divide("reach", "overall"))
     return shares.select("programme_id", "rank", "outlet", "article_count", "reach", "reach_share")
 

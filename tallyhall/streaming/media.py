@@ -1,5 +1,8 @@
 """Press coverage kept current as the feeds arrive."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,16 @@ def distinct_articles_job(current: DataFrame, path: str) -> StreamJob:
     return StreamJob(versions, path, store, lambda: table.read().drop("load_month"))
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other. A stream's own deduplication would send them all to one task."""
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def event_coverage_job(log: DataFrame, current: DataFrame, path: str, window_days: int = 7) -> StreamJob:
     """For each day of a programme's activity, the distinct articles of that day and the days after it.
 
@@ -50,15 +63,17 @@ def event_coverage_job(log: DataFrame, current: DataFrame, path: str, window_day
     it falls in. Unlike a stream-stream join this never pairs entries with articles, and either may arrive first.
     """
     keys = ["programme_id", "event_date"]
-    covered = (
-        current.where(F.isnotnull("news_date"))
-        .withColumn("days_before", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-        .withColumn("event_date", F.date_sub(F.col("news_date").cast("date"), "days_before"))
-    )
+    news = current.where(F.isnotnull("news_date")).withColumn("news_day", F.col("news_date").cast("date"))
+    sightings = _with_fewer_copies(news.select("programme_id", "news_day", "article_id"))
+
+    def under_covered_days(rows: DataFrame, value: str) -> DataFrame:
+        days = F.array(*(F.date_sub("news_day", before) for before in range(window_days)))
+        return rows.select("programme_id", F.explode(days).alias("event_date"), value)
+
     signals = [
         log.where(F.isnotnull("event_date")).select(*keys, "entry_id"),
-        covered.select(*keys, "article_id").dropDuplicates(),
-        covered.select(*keys, "news_date"),
+        under_covered_days(sightings, "article_id").dropDuplicates(),
+        under_covered_days(news, "news_date"),
     ]
     days = append(signals).groupBy(*keys).agg(
         F.count("entry_id").alias("entries"),
