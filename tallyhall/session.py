@@ -28,6 +28,7 @@ ON_A_CLUSTER = {
 
 ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Lets a well-compressed file of a few megabytes be read by several cores.
     "spark.sql.files.openCostInBytes": "256k",
     # A local disk is listed faster directly than by a job, and needs no checksum file beside every file.

@@ -84,7 +84,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of few splits among all cores ahead of costly row work; a large scan is left alone."""
+    """Share a stream or a scan of few files among all cores ahead of costly row work; leave a larger scan alone."""
     tasks = task_count(scan.sparkSession)
     return scan.repartition(tasks, key) if scan.isStreaming or len(scan.inputFiles()) < tasks else scan
 

@@ -19,6 +19,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session(4, conf)
     session.sparkContext.setLogLevel("ERROR")
