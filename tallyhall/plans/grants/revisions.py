@@ -97,13 +97,14 @@ def quarterly_accrual(
 ) -> DataFrame:
     """Funding per programme, strand and period with its running total, from current workbooks only."""
     periods = period_columns(rows)
-    amounts = [exact_sum(name) for name in periods]
+    amounts = [exact_sum(name).alias(name) for name in periods]
+    counts = [F.count(name).alias(f"{name}_cells") for name in periods]
     quarters = unfold(
         {
             "period": F.lit(number),
-            "reported_cells": F.count(name),
-            "funding": amounts[number - 1],
-            "cumulative_funding": row_total(amounts[:number]),
+            "reported_cells": F.col(f"{name}_cells"),
+            "funding": F.col(name),
+            "cumulative_funding": row_total(periods[:number]),
         }
         for number, name in enumerate(periods, start=1)
     )
@@ -112,7 +113,8 @@ def quarterly_accrual(
         .where((F.col("theme") == theme) & F.col("metric").isin(*metrics))
         .withColumns({name: cell_number(name) for name in periods})
         .groupBy("programme_id", "strand")
-        .agg(quarters)
+        .agg(*amounts, *counts)
+        .select("programme_id", "strand", quarters)
     )
 
 
