@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhall import files
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The stages made so far in the innermost ``temporary_stages`` block.
+_block_stages: ContextVar[list[str]] = ContextVar("block_stages")
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -50,16 +55,64 @@ def _stages_folder(spark: SparkSession) -> str:
     return path
 
 
+def _new_stage(spark: SparkSession) -> str:
+    path = f"{_stages_folder(spark)}/{uuid.uuid4().hex}"
+    _block_stages.get([]).append(path)
+    return path
+
+
+def _write_stage(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder that lasts as long as the application.
+    """Compute ``frame`` once, into a Parquet table in the shared folder.
 
-    The result survives the loss of any executor and has no lineage. Later plans prune its
-    columns and see its true size when they choose a join.
+    The result survives the loss of any executor and has no lineage. Later plans prune its columns and see its true
+    size when they choose a join. It lasts as long as the application or the enclosing ``temporary_stages`` block.
     """
-    spark = frame.sparkSession
-    path = f"{_stages_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_stage(frame, _new_stage(frame.sparkSession))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were materialised inside it."""
+    made: list[str] = []
+    outer = _block_stages.set(made)
+    try:
+        yield
+    finally:
+        _block_stages.reset(outer)
+        for path in made:
+            stage = spark._jvm.org.apache.hadoop.fs.Path(path)
+            stage.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stage, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps, whose first argument is a table, leave only its materialised result on disk.
+
+    Each step's shuffle files go when that step is written, and its stages when the result is.
+    """
+
+    @wraps(operator)
+    def run(frame: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        spark = frame.sparkSession
+        result = _new_stage(spark)
+        with temporary_stages(spark), session_setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
+            return _write_stage(operator(frame, *args, **kwargs), result)
+
+    return run
 
 
 def materialise_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
