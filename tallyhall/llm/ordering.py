@@ -1,0 +1,44 @@
+"""Running totals along a whole table's order, without passing the table through one task."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhall.llm.batches import Batches
+from tallyhall.llm.rows import constant
+from tallyhall.workspace import materialise
+
+
+def _totals_in_range(batches: Batches, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    reached = dict.fromkeys(names, 0)
+    for batch in batches:
+        for name in names:
+            amounts = batch[name].to_numpy()
+            batch = batch.append_column(f"{name}_before", pa.array(reached[name] + np.cumsum(amounts) - amounts))
+            reached[name] += int(amounts.sum())
+        yield batch
+
+
+def running_totals(frame: DataFrame, order: Sequence[Column | str], *names: str) -> tuple[DataFrame, dict[str, int]]:
+    """For each named bigint column, which holds no null, add ``<name>_before``: its sum over all earlier rows.
+
+    Also returns the grand totals. Each range of the order is summed by its own task, and one row per range reaches
+    the application. Ties are ordered by input split, so that a mass of equal rows is shared among ranges.
+    """
+    ordered = frame.withColumn("range", F.spark_partition_id()).orderBy(*order, "range")
+    ranged = ordered.withColumn("range", F.spark_partition_id())
+    schema = ", ".join([ranged.schema.toDDL(), *(f"{name}_before bigint" for name in names)])
+    summed = materialise(ranged.mapInArrow(partial(_totals_in_range, names=names), schema))
+    sums = {row.range: row for row in summed.groupBy("range").agg(*(F.sum(n).alias(n) for n in names)).collect()}
+    totals = {}
+    for name in names:
+        amounts = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0) + 1))
+        *shifts, totals[name] = accumulate(amounts, initial=0)
+        shift = F.get(constant(shifts, "array<bigint>"), "range")
+        summed = summed.withColumn(f"{name}_before", F.col(f"{name}_before") + shift)
+    return summed.drop("range"), totals

@@ -1,0 +1,21 @@
+"""The corpus tables and their declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhall.workspace import spread
+
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>",
+    "pages": "page_id bigint, url string",
+}
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``others`` of every document, shared among all cores."""
+    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *others), "doc_id")
