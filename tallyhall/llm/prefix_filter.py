@@ -1,0 +1,43 @@
+"""The exact candidate search that settles the crowded regions of the near-duplicate forest.
+
+It applies the prefix and position filters of Xiao, Wang, Lin and Yu (2008): with shingles ordered rarest first, two
+sets cannot overlap by more than what is left of either from their first common shingle on.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhall.workspace import materialise
+
+
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles that could be a set's first in common with a partner, each with how many are ``left`` from it on.
+
+    A shingle confined to one component cannot serve a link between two, so it is not counted.
+    """
+    held = sets.select("node", "component", F.size("shingles").cast("bigint").alias("size"), "shingles")
+    held = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    owner = F.xxhash64("component")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min(owner) != F.max(owner)).alias("crosses"))
+    crossing = materialise(spread.where("crosses").drop("crosses"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    return held.join(crossing, "shingle").withColumn("left", left).where(f"100 * left >= {min_percent} * size")
+
+
+def pairs_across_components(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``one``, ``other`` that include every pair from two components with that Jaccard similarity.
+
+    ``sets`` has ``node``, ``component`` and distinct ``shingles``. Texts that merely share a passage are never paired,
+    and a set meets the holders of a shingle by component and size first, so a large component does not meet itself.
+    """
+    prefixes = materialise(_prefixes(materialise(sets), min_percent).drop("holders"))
+    # The smaller set of a pair must keep enough for a partner of at least its own size.
+    smaller = prefixes.where(f"{100 + min_percent} * left >= {2 * min_percent} * size").withColumnsRenamed(
+        {"node": "other", "component": "other_component", "size": "other_size", "left": "other_left"}
+    )
+    kind = ["shingle", "other_component", "other_size"]
+    kinds = materialise(smaller.groupBy(*kind).agg(F.max("other_left").alias("other_left")))
+    enough = f"{100 + min_percent} * least(left, other_left) >= {min_percent} * (size + other_size)"
+    promising = prefixes.join(kinds, "shingle").where(f"component != other_component AND other_size <= size AND {enough}")
+    pairs = promising.drop("other_left").join(smaller, kind).where(enough)
+    return pairs.select(F.least("node", "other").alias("one"), F.greatest("node", "other").alias("other"))
