@@ -1,0 +1,80 @@
+"""Token ids for batches of texts, asking the tokenizer about each distinct word only once where that is exact."""
+
+import os
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from tallyhall.llm.batches import Words, as_lists, offsets_of, split_words
+
+DEFAULT_VOCABULARY = "word_bpe_49k.json"
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_AT_ONCE = 2000
+_PLAIN_WORD = r"^\pL+[.,]?$"
+_PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
+
+
+def read_tokenizer(path: str | None = None) -> str:
+    """The definition in a ``tokenizers`` JSON file; by default that of the word vocabulary in ``$TOKENIZER_DIR``."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+
+
+def _spell_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, from the ``ids`` of every vocabulary entry."""
+    by_word = ids.take(words.codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(words.counts)), by_word.values)
+
+
+class TextEncoder:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    A vocabulary that marks word ends, drops white space and folds case is asked word by word, and its answers for up
+    to two million words are remembered. Any other tokenizer is given whole texts.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        probe = pa.array([_PROBE])
+        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        self.by_word = marks_word_ends and self._encode_by_word(probe).equals(self._encode_whole(probe))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts.cast(pa.string()))
+        # "Word," is asked as "word" and ",", which spares the tokenizer a third of the distinct spellings.
+        simplified = pc.ascii_lower(words.vocabulary)
+        for mark in ".,":
+            simplified = pc.replace_substring(simplified, mark, f" {mark}")
+        plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        parts = split_words(pc.if_else(plain, simplified, words.vocabulary))
+        return _spell_out(words, _spell_out(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory where possible."""
+        entries = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        asked = (self._ask(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
+        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *asked])
+        self._known, self._known_ids = known[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _ask(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
+        return as_lists(np.array(encoding.ids, np.uint32), lengths)
