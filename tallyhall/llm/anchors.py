@@ -1,0 +1,87 @@
+"""Anchors by winnowing (Schleimer, Wilkerson and Aiken, 2003): where in a corpus a string could be repeated.
+
+A *window* is a string of the length sought. Its anchor is the least hash among its shorter grams, so equal windows
+have equal anchors, and neighbouring windows mostly share theirs. A window whose anchor is chosen at only one place in
+the whole corpus cannot be repeated.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from tallyhall.llm.batches import SPREAD, Batches, changes, joined_bytes, ranges, text_slices
+
+# Runs break at every multiple of this many bytes of a text, which bounds everything that is built from them.
+PIECE_WINDOWS = 8192
+RUNS = "row_key binary, first int, windows int, anchor bigint, places int"
+_WINDOWS_AT_ONCE = 1 << 15
+
+
+def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes, a power of two, at each place that has so many."""
+    covered = min(width, 8)
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    while covered < width:
+        hashes = hashes[:-covered] * (SPREAD + np.uint64(2 * covered)) + hashes[covered:]
+        covered *= 2
+    return hashes
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def _choices(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``data`` that choose another place than the window before, and their anchors."""
+    gram = 1 << (max(2 * length // 3, 1).bit_length() - 1)
+    # The low bits of a hash give way to its place, so the minimum tells where it lies and ties go to the first.
+    low = np.uint64((1 << (_WINDOWS_AT_ONCE + length).bit_length()) - 1)
+    numbers = np.arange(_WINDOWS_AT_ONCE + length, dtype=np.uint64)
+    found = []
+    for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
+        hashes = _gram_hashes(data[first : first + _WINDOWS_AT_ONCE + length - 1], gram)
+        least = _sliding_minima(hashes & ~low | numbers[: len(hashes)], length - gram + 1)
+        windows = np.flatnonzero(changes(least))
+        places = (least[windows] & low).view(np.int64)
+        found.append((first + windows, first + places, hashes[places].view(np.int64)))
+    windows, places, anchors = map(np.concatenate, zip(*found))
+    moved = changes(places)
+    return windows[moved], anchors[moved]
+
+
+def anchor_runs(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+    """Cover the windows of each ``text`` by runs with one ``anchor``, which they chose at so many ``places``."""
+    for batch in text_slices(batches):
+        data, offsets = joined_bytes(batch["text"])
+        windows = np.maximum(np.diff(offsets) - length + 1, 0)
+        if not windows.any():
+            continue
+        pieces = -(-windows // PIECE_WINDOWS)
+        piece_starts = np.repeat(offsets[:-1], pieces) + ranges(np.zeros_like(pieces), pieces) * PIECE_WINDOWS
+        ends = offsets[:-1] + windows
+        moves, chosen = _choices(data, length)
+
+        cuts = np.sort(np.concatenate([moves, piece_starts, ends]))
+        cuts = cuts[changes(cuts)]
+        owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        inside = cuts[:-1] < ends[owners]
+        starts, sizes, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+        anchors = chosen[np.searchsorted(moves, starts, "right") - 1]
+        firsts = starts - offsets[owners]
+
+        runs = np.flatnonzero(changes(anchors) | (firsts % PIECE_WINDOWS == 0))
+        yield pa.record_batch(
+            {
+                "row_key": batch["row_key"].take(owners[runs]),
+                "first": firsts[runs].astype(np.int32),
+                "windows": np.add.reduceat(sizes, runs).astype(np.int32),
+                "anchor": anchors[runs],
+                "places": np.diff(runs, append=len(starts)).astype(np.int32),
+            }
+        )

@@ -1,0 +1,93 @@
+"""The suffix array of one shard, its common prefixes, and the merging of several shards' suffix orders."""
+
+from collections import deque
+from collections.abc import Iterable
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tallyhall.llm.batches import changes
+
+# A group, a rank and a suffix are packed into one 63-bit sort key, which bounds the size of a shard.
+_BITS = 21
+_FIRST_BYTES = 5
+MAX_SHARD_BYTES = (1 << _BITS) - _FIRST_BYTES - 1
+_LANE_BYTES = 127
+
+
+def sort_suffixes(data: np.ndarray) -> np.ndarray:
+    """The start of every suffix of ``data`` in byte order, by Larsson and Sadakane's refinement (2007).
+
+    Suffixes that agree to the current depth form a group, named by its first slot. Each pass sorts the groups that are
+    still unsorted by the group of the suffix one depth further on, which doubles the depth; sorted groups drop out.
+    """
+    size = len(data)
+    if size > MAX_SHARD_BYTES:
+        raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes.")
+    padded, keys = np.pad(data, (0, _FIRST_BYTES)), np.zeros(size, np.int64)
+    for place in range(_FIRST_BYTES):
+        keys = keys << 8 | padded[place : place + size]
+    # Places past the end rank below all suffixes, the furthest lowest, so that a shorter suffix sorts first.
+    ranks = np.arange(size + _FIRST_BYTES, -1, -1, dtype=np.int32)
+    order, slots, suffixes, depth = np.empty(size, np.int64), np.arange(size), np.arange(size), _FIRST_BYTES
+    while len(slots):
+        keys <<= _BITS
+        keys |= suffixes
+        keys.sort()
+        order[slots] = suffixes = keys & ((1 << _BITS) - 1)
+        opens = changes(keys >> _BITS)
+        groups = np.maximum.accumulate(slots * opens)
+        ranks[suffixes] = groups + (_FIRST_BYTES + 1)
+        unsorted = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        slots, suffixes = slots[unsorted], suffixes[unsorted]
+        keys = groups[unsorted] << _BITS | ranks[suffixes + depth]
+        depth *= 2
+    return order
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before (Kasai et al., 2001).
+
+    Taken in text order, a suffix shares at most one byte less than the previous one did, so comparing resumes there.
+    The text is cut into lanes that all take their steps together.
+    """
+    size = len(data)
+    before = np.full(size, size)
+    before[order[1:]] = order[:-1]
+    padded = np.pad(data, (0, limit + 16))
+    views = [sliding_window_view(padded, width) for width in (16, limit)]
+    common, known = np.empty(size, np.int64), np.zeros(size // _LANE_BYTES + 1, np.int64)
+    for step in range(min(size, _LANE_BYTES)):
+        here = np.arange(step, size, _LANE_BYTES)
+        there = before[here]
+        most = np.minimum(limit, size - np.maximum(here, there))
+        known = np.clip(known[: len(here)] - 1, 0, most)
+        agrees = (padded[here + known] == padded[there + known]) & (known < most)
+        known += agrees
+        going = np.flatnonzero(agrees & (known < most))
+        for view in views:
+            differs = view[here[going] + known[going]] != view[there[going] + known[going]]
+            ended = differs.any(axis=1)
+            known[going] = np.minimum(known[going] + np.where(ended, differs.argmax(axis=1), view.shape[1]), most[going])
+            going = going[~ended & (known[going] < most[going])]
+        common[here] = known
+    return common[order]
+
+
+def shared_between_orders(data: np.ndarray, orders: Iterable[np.ndarray], length: int) -> np.ndarray:
+    """Mark the starts in ``data`` whose string of ``length`` bytes is listed by more than one of ``orders``.
+
+    Each order lists starts of distinct strings in byte order. They are merged in pairs: a binary search finds where
+    each string of one belongs in the other, and whether it is there already.
+    """
+    strings = sliding_window_view(data, length).view(f"S{length}")[:, 0]
+    shared, waiting = np.zeros(len(data), bool), deque(orders)
+    while len(waiting) > 1:
+        short, long = sorted([waiting.popleft(), waiting.popleft()], key=len)
+        sought, listed = strings[short], strings[long]
+        places = np.searchsorted(listed, sought)
+        nearest = np.minimum(places, len(long) - 1)
+        found = listed[nearest] == sought
+        shared[short[found]] = shared[long[nearest[found]]] = True
+        waiting.append(np.insert(long, places[~found], short[~found]))
+    return shared

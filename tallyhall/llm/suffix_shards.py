@@ -1,0 +1,158 @@
+"""Finding the repeated windows of a table of stretches: a suffix array per shard, then a merge across shards.
+
+A stretch is a piece of ``text`` with its number of ``copies`` and its anchor ``runs``. Stretches are ordered by their
+least anchor and cut into shards, so those with common text mostly share a shard, and a shard's size is bounded however
+common a passage is. A shard that holds every place of an anchor settles that anchor's windows alone. For the other
+anchors it sends each distinct window once, with its suffix rank, to the merge.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyhall.llm.batches import SPREAD, Batches, as_binaries, as_lists, changes, joined_bytes, ranges, text_slices
+from tallyhall.llm.suffix_array import common_prefixes, shared_between_orders, sort_suffixes
+from tallyhall.workspace import materialise_with
+
+# An anchor's windows are dealt by content over one merge key for every so many places, which splits a hot anchor.
+_PLACES_PER_KEY = 256
+_WINDOWS_PER_MERGE = 50_000
+
+_FOUND = pa.schema({"stretch": pa.binary(), "first": pa.int64(), "windows": pa.int64()})
+_SENT = pa.schema(
+    {
+        "key": pa.int64(),
+        "shard": pa.int64(),
+        "text": pa.binary(),
+        "starts": pa.list_(pa.int32()),
+        "ranks": pa.list_(pa.int32()),
+    }
+)
+_SHARD_OUTPUT = pa.unify_schemas([_FOUND, _SENT])
+
+
+def _found(stretches: pa.Array, offsets: np.ndarray, firsts: np.ndarray, repeated: np.ndarray) -> dict:
+    """Runs of the ``repeated`` starts of texts that lie at ``offsets`` here and at ``firsts`` in their stretches."""
+    starts = np.flatnonzero(repeated)
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    runs = np.flatnonzero(changes(starts - np.arange(len(starts))) | changes(owners))
+    owners = owners[runs]
+    return {
+        "stretch": stretches.take(owners),
+        "first": firsts[owners] + starts[runs] - offsets[owners],
+        "windows": np.diff(runs, append=len(starts)),
+    }
+
+
+def _held_elsewhere(shard: pa.RecordBatch, runs: dict[str, np.ndarray]) -> np.ndarray:
+    """Marks the runs whose anchor is also chosen outside this shard."""
+    copies = shard["copies"].to_numpy()[np.repeat(np.arange(len(shard)), shard["runs"].value_lengths().to_numpy())]
+    _, anchors = np.unique(runs["anchor"], return_inverse=True)
+    return np.bincount(anchors, runs["places"] * copies)[anchors] < runs["all_places"]
+
+
+def _merge_keys(data: np.ndarray, starts: np.ndarray, length: int, anchors: np.ndarray, places: np.ndarray):
+    """A key that equal windows share in every shard."""
+    lanes = -(-places // _PLACES_PER_KEY)
+    hot = np.flatnonzero(lanes > 1)
+    step = 8 if length >= 8 else 1
+    values = np.ndarray(len(data) - step + 1, f"<u{step}", data, strides=(1,))
+    content, hot_starts = np.zeros(len(hot), np.uint64), starts[hot]
+    for place in [*range(0, length - step, step), length - step]:
+        content = (content ^ (content >> 29) ^ values[hot_starts + place]) * SPREAD
+    keys = anchors.copy()
+    keys[hot] += (content >> 32).view(np.int64) % lanes[hot]
+    return keys
+
+
+def _sent(shard: pa.RecordBatch, starts: np.ndarray, ranks: np.ndarray, runs: np.ndarray, keys: np.ndarray, length: int):
+    """One row for the windows of each key and run, which overlap and so share one piece of text."""
+    data, offsets = joined_bytes(shard["text"])
+    order = np.lexsort((starts, keys))
+    starts, keys = starts[order], keys[order]
+    rows = np.flatnonzero(changes(keys) | changes(runs[order]))
+    counts = np.diff(rows, append=len(starts))
+    firsts = starts[rows]
+    sizes = starts[rows + counts - 1] - firsts + length
+    owners = np.searchsorted(offsets, firsts, "right") - 1
+    return {
+        "stretch": shard["stretch"].take(owners),
+        "first": firsts - offsets[owners],
+        "windows": counts,
+        "key": keys[rows],
+        "text": as_binaries(data[ranges(firsts, sizes)], sizes),
+        "starts": as_lists((starts - np.repeat(firsts, counts)).astype(np.int32), counts),
+        "ranks": as_lists(ranks[order].astype(np.int32), counts),
+    }
+
+
+def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[dict]:
+    """The windows that are repeated within ``shard``, and then those that it sends to the merge."""
+    data, offsets = joined_bytes(shard["text"])
+    order = sort_suffixes(data)
+    # Suffixes that share a whole window with their predecessor continue its class, so classes ascend in byte order.
+    classes = np.empty(len(data), np.int64)
+    classes[order] = np.cumsum(common_prefixes(data, order, length) < length)
+
+    windows = np.diff(offsets) - length + 1
+    starts = ranges(offsets[:-1], windows)
+    classes = classes[starts]
+    repeated = np.zeros(len(data), bool)
+    repeated[starts] = np.bincount(classes, np.repeat(shard["copies"].to_numpy(), windows))[classes] > 1
+    yield _found(shard["stretch"], offsets, np.zeros_like(offsets), repeated)
+
+    listed = shard["runs"].flatten()
+    runs = {field.name: values.to_numpy() for field, values in zip(listed.type, listed.flatten())}
+    run_of = np.repeat(np.arange(len(listed)), runs["windows"])
+    unsettled = np.flatnonzero(_held_elsewhere(shard, runs)[run_of])
+    distinct = np.sort(unsettled[np.unique(classes[unsettled], return_index=True)[1]])
+    at_once = max(4 * len(data) // length, 1)
+    for first in range(0, len(distinct), at_once):
+        chosen = distinct[first : first + at_once]
+        run = run_of[chosen]
+        keys = _merge_keys(data, starts[chosen], length, runs["anchor"][run], runs["all_places"][run])
+        yield _sent(shard, starts[chosen], classes[chosen], run, keys, length)
+
+
+def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    for number, shard in enumerate(text_slices(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+        for columns in _search_shard(shard, length):
+            rows = len(columns["first"])
+            absent = {field.name: pa.nulls(rows, field.type) for field in _SENT}
+            yield pa.RecordBatch.from_pydict(absent | columns | {"shard": np.full(rows, number)}, _SHARD_OUTPUT)
+
+
+def _merge_shards(table: pa.Table, length: int) -> pa.Table:
+    """The windows that more than one shard has sent."""
+    sent = table.combine_chunks().to_batches()[0]
+    data, offsets = joined_bytes(sent["text"])
+    owners = pc.list_parent_indices(sent["starts"]).to_numpy()
+    starts, shards = offsets[owners] + sent["starts"].flatten().to_numpy(), sent["shard"].to_numpy()[owners]
+    order = np.lexsort((sent["ranks"].flatten().to_numpy(), shards))
+    suffix_orders = np.split(starts[order], np.flatnonzero(changes(shards[order]))[1:])
+    shared = shared_between_orders(data, suffix_orders, length)
+    return pa.table(_found(sent["stretch"], offsets, sent["first"].to_numpy(), shared), _FOUND)
+
+
+def repeated_windows(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Runs of so many ``windows`` from ``first`` in a ``stretch`` that also occur elsewhere. Runs may overlap."""
+    ordered = stretches.orderBy(F.array_min("runs.anchor"), "stretch")
+    search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
+    is_sent = F.isnotnull("key")
+    searched, sent = materialise_with(
+        ordered.mapInArrow(search, from_arrow_schema(_SHARD_OUTPUT)), windows=F.sum(F.when(is_sent, F.col("windows")))
+    )
+    within = searched.where(~is_sent).select(*_FOUND.names)
+    if not sent["windows"]:
+        return within
+    merge = F.pmod(F.xxhash64("key"), F.lit(math.ceil(sent["windows"] / _WINDOWS_PER_MERGE)))
+    merges = searched.where(is_sent).withColumn("merge", merge).groupBy("merge")
+    return within.union(merges.applyInArrow(lambda table: _merge_shards(table, length), from_arrow_schema(_FOUND)))
