@@ -1,0 +1,92 @@
+"""Gradient-boosted trees and isotonic calibration for a bounded table of dense features."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+_BINS = 64
+_LEAF_PENALTY = 1.0
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+class Tree(NamedTuple):
+    """A full binary tree in heap order. A row goes right where its feature is above the node's threshold."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        nodes, every = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(len(self.features).bit_length()):
+            nodes = 2 * nodes + 1 + (rows[every, self.features[nodes]] > self.thresholds[nodes])
+        return self.leaves[nodes - len(self.features)]
+
+
+class BoostedTrees(NamedTuple):
+    prior: float
+    trees: list[Tree]
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The log odds of label 1."""
+        return sum((tree.predict(rows) for tree in self.trees), np.full(len(rows), self.prior))
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Thresholds between distinct values: half follow the mass of the rows, half the range of the values."""
+    distinct = np.unique(values)
+    above = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
+    levels = np.linspace(0, 1, _BINS // 2)
+    common = np.quantile(values[values > distinct[0]] if len(distinct) > 1 else values, levels, method="lower")
+    return np.sort(above[np.searchsorted(distinct, [*common, *np.quantile(distinct, levels, method="lower")])])
+
+
+def _grow(bins: np.ndarray, edges: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:
+    """Split level by level where a Newton step on the log loss gains most (Friedman, 2001; Chen and Guestrin, 2016)."""
+    nodes, every = np.zeros(len(slopes), np.int64), np.arange(len(slopes))
+    features, thresholds = [], []
+    for level in range(depth):
+        cells = nodes * _BINS + bins
+        sums = np.array([[np.bincount(row, part, _BINS << level) for row in cells] for part in (slopes, curvatures)])
+        left = sums.reshape(2, len(bins), 1 << level, _BINS).cumsum(axis=3)
+        gains = sum(side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (left, left[..., -1:] - left))
+        feature, edge = np.divmod(gains.swapaxes(0, 1).reshape(1 << level, -1).argmax(axis=1), _BINS)
+        features.append(feature)
+        thresholds.append(edges[feature, edge])
+        nodes = 2 * nodes + (bins[feature[nodes], every] > edge[nodes])
+    steps = -np.bincount(nodes, slopes, 1 << depth) / (np.bincount(nodes, curvatures, 1 << depth) + _LEAF_PENALTY)
+    return Tree(np.concatenate(features), np.concatenate(thresholds), steps)
+
+
+def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, learning_rate: float) -> BoostedTrees:
+    """Boost ``trees`` trees on labels of 0 and 1. Unless both occur, the model is their smoothed log odds alone."""
+    ones = int(labels.sum())
+    model = BoostedTrees(float(np.log((ones + 0.5) / (len(labels) - ones + 0.5))), [])
+    if 0 < ones < len(labels):
+        edges = np.array([_bin_edges(values) for values in rows.T])
+        bins = np.array([np.searchsorted(*feature) for feature in zip(edges, rows.T)])
+        margins = model.margins(rows)
+        for _ in range(trees):
+            chances = _sigmoid(margins)
+            tree = _grow(bins, edges, chances - labels, chances * (1 - chances), depth)
+            model.trees.append(tree._replace(leaves=learning_rate * tree.leaves))
+            margins += model.trees[-1].predict(rows)
+    return model
+
+
+def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The knots, for ``np.interp``, of the rising curve nearest to the labels, by pooling adjacent violators.
+
+    Each pool gives one knot at its centre, so that the curve keeps the order of the margins. No rows give the curve 0.
+    """
+    distinct, which, counts = np.unique(margins, return_inverse=True, return_counts=True)
+    pools: list[tuple[float, float, float]] = []
+    for count, ones, total in zip(counts.tolist(), np.bincount(which, labels).tolist(), (distinct * counts).tolist()):
+        while pools and pools[-1][1] * count >= ones * pools[-1][0]:
+            count, ones, total = map(sum, zip(pools.pop(), (count, ones, total)))
+        pools.append((count, ones, total))
+    counts, ones, totals = np.array(pools or [(1, 0, 0)], float).T
+    return totals / counts, ones / counts

@@ -1,0 +1,145 @@
+"""The dense features that the toxicity model reads from whole texts."""
+
+import string
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallyhall.llm.batches import Words, changes, split_words
+
+# Second-person pronouns and possessives of English, German, French and Spanish.
+SECOND_PERSON = (
+    "you your yours yourself yourselves you're u ur "
+    "du dich dir dein deine euch euer "
+    "tu te toi ton ta tes vous votre vos "
+    "tú tus usted ustedes vosotros"
+).split()
+# Digits and signs that stand in for letters in disguised spellings.
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# The least toxic share of a term's documents for each tier of the lexicon.
+TIERS = {"mild": 0.3, "strong": 0.6, "severe": 0.85}
+_STEM_LENGTHS = range(3, 8)
+_EDGE_MARKS = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”‘’…"
+_DISGUISED = r"\pL[0-9@$!*._-]+\pL|^[0-9@$]\pL\pL|\pL\pL[0-9@$]$"
+_STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
+_NEAR_WORDS = 5
+_PASSAGE_WORDS = 100
+_TOP_WORDS = 4
+
+FEATURES = (
+    *(f"{tier}_{measure}" for tier in TIERS for measure in ("count", "density", "peak_density")),
+    *(f"weight_{place}" for place in range(1, _TOP_WORDS + 1)),
+    "second_person_rate",
+    "second_person_proximity",
+    "addressed_count",
+    "capitals_rate",
+    "punctuation_rate",
+    "exclamation_rate",
+    "obfuscation_rate",
+    "words",
+)
+
+
+class Lexicon(NamedTuple):
+    """Words and ``stem*`` terms. Each row of ``weights`` is one version of the lexicon, with a column per term."""
+
+    terms: pa.Array
+    weights: np.ndarray
+
+
+def _flags(marks: pa.Array) -> np.ndarray:
+    return marks.to_numpy(zero_copy_only=False)
+
+
+def plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words in lower case without surrounding marks or disguises such as ``1d.i0ooot``, and which were disguised."""
+    bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _EDGE_MARKS)
+    disguised = pc.match_substring_regex(bare, f"{_DISGUISED}|{_STRETCHED}")
+    restored = bare.filter(disguised)
+    for sign, letter in LOOKALIKES.items():
+        restored = pc.replace_substring(restored, sign, letter)
+    restored = pc.replace_substring_regex(restored, "[*._-]", "")
+    for letter in string.ascii_lowercase:
+        restored = pc.replace_substring_regex(restored, letter + "{3,}", letter)
+    return pc.replace_with_mask(bare, disguised, restored), _flags(disguised)
+
+
+def terms_of(spellings: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves, then their stems of each length, null where a word is too short."""
+    yield spellings
+    lengths = pc.utf8_length(spellings)
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+
+
+def _word_weights(spellings: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """Per version of the lexicon and word, the greatest weight among the word's terms."""
+    weights = np.pad(lexicon.weights, ((0, 0), (0, 1)))
+    entries = pc.index_in(pa.concat_arrays(terms_of(spellings)), lexicon.terms).fill_null(-1).to_numpy()
+    return weights[:, entries.reshape(1 + len(_STEM_LENGTHS), len(spellings))].max(axis=1)
+
+
+def _greatest(words: Words, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per text, the greatest of the ``values`` that belong to the words at ``places``, or 0."""
+    greatest = np.zeros(len(words.counts))
+    np.maximum.at(greatest, words.owners[places], values)
+    return greatest
+
+
+def _apart(words: Words, places: np.ndarray) -> np.ndarray:
+    """Word positions on a line where different texts lie too far apart to be near each other."""
+    return places + (words.owners[places] << 32)
+
+
+def _lexicon_features(words: Words, weights: np.ndarray) -> Iterator[np.ndarray]:
+    for least in TIERS.values():
+        hits = np.flatnonzero(weights >= least)
+        counts, line = np.bincount(words.owners[hits], minlength=len(words.counts)), _apart(words, hits)
+        yield counts
+        yield counts / np.maximum(words.counts, 1)
+        yield _greatest(words, hits, np.searchsorted(line, line + _PASSAGE_WORDS) - np.arange(len(hits))) / _PASSAGE_WORDS
+    hits = np.flatnonzero(weights)
+    hits = hits[np.lexsort((words.codes[hits], -weights[hits], words.owners[hits]))]
+    hits = hits[changes(words.owners[hits]) | changes(words.codes[hits])]
+    ranks = np.arange(len(hits)) - np.searchsorted(words.owners[hits], words.owners[hits])
+    for rank in range(_TOP_WORDS):
+        yield _greatest(words, hits[ranks == rank], weights[hits[ranks == rank]])
+
+
+def _address_features(words: Words, weights: np.ndarray, addresses: np.ndarray) -> Iterator[np.ndarray]:
+    """How near a lexicon word comes to a second-person word, and how many come close."""
+    hits = np.flatnonzero(weights)
+    line = _apart(words, hits)
+    pronouns = np.concatenate([[-(1 << 62)], _apart(words, np.flatnonzero(addresses)), [1 << 62]])
+    following = np.searchsorted(pronouns, line)
+    gaps = np.maximum(np.minimum(pronouns[following] - line, line - pronouns[following - 1]), 1)
+    yield _greatest(words, hits, np.where(gaps < 1 << 31, weights[hits] / gaps, 0))
+    yield np.bincount(words.owners[hits[gaps <= _NEAR_WORDS]], minlength=len(words.counts))
+
+
+def text_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
+    """One row of ``FEATURES`` per text, read with the given version of the lexicon. Rates are per word."""
+    words = split_words(texts)
+    spellings, disguised = plain_spellings(words.vocabulary)
+    weights = _word_weights(spellings, lexicon)[versions[words.owners], words.codes]
+    addresses = _flags(pc.is_in(spellings, pa.array(SECOND_PERSON)))
+
+    def rate(marks: np.ndarray) -> np.ndarray:
+        return np.bincount(words.owners[marks[words.codes]], minlength=len(texts)) / np.maximum(words.counts, 1)
+
+    shouted = pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(spellings), 1))
+    columns = [
+        *_lexicon_features(words, weights),
+        rate(addresses),
+        *_address_features(words, weights, addresses[words.codes]),
+        rate(_flags(shouted)),
+        rate(_flags(pc.match_substring_regex(words.vocabulary, "[[:punct:]]"))),
+        rate(_flags(pc.match_substring_regex(words.vocabulary, "[!?]"))),
+        rate(disguised),
+        words.counts,
+    ]
+    return np.column_stack(columns).astype(np.float32)
