@@ -1,0 +1,83 @@
+"""Each operator applied to the corpus tables of a data folder, with a compact row per document as its report."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhall.llm.mixing import plan_mix
+from tallyhall.llm.near_duplicates import Forest, near_duplicate_classes
+from tallyhall.llm.neighbours import nearest_neighbours
+from tallyhall.llm.packing import bucket_sequences, decompose
+from tallyhall.llm.quality import resample_by_importance
+from tallyhall.llm.repeats import find_repeats
+from tallyhall.llm.rows import text_or_empty
+from tallyhall.llm.sharding import shard_documents
+from tallyhall.llm.tables import read_corpus_table, read_texts
+from tallyhall.llm.toxicity import fit_toxicity, score_toxicity
+from tallyhall.llm.url_filter import judge_urls, rule_table
+
+# The standing URL rules, each a host followed by the start of a path.
+ALLOWED_URLS = ("com/", "www.example.com/en/")
+BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by four-word shingles and a similarity of 0.8."""
+    return near_duplicate_classes(read_texts(spark, data_dir), Forest(shingle_words=4))
+
+
+def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def run_quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the documents labelled good, and whether it is drawn."""
+    return resample_by_importance(read_texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
+
+
+def run_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The manifest of training sequences of up to 2,048 tokens, with a checksum in place of each piece's ids."""
+    pieces = decompose(read_texts(spark, data_dir), 2048, tokenizer_path)
+    return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of eight shards balanced by bytes, with a checksum in place of each text.
+
+    ``grown_shard`` is null because a partition by size promises nothing about where rows go when a shard is added.
+    """
+    checksum = {"text_crc32": F.crc32(text_or_empty().cast("binary"))}
+    placed = shard_documents(read_corpus_table(spark, data_dir, "documents"), 8, checksum)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mixture takes of each document when the sources weigh 5, 2 and 1 in turn."""
+    return plan_mix(read_texts(spark, data_dir, "source"))
+
+
+def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every repeated string of 400 bytes is removed."""
+    return find_repeats(read_texts(spark, data_dir), 400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def run_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the documents are held out, to measure the model by."""
+    docs = read_texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by the standing rules or else by the path templates learnt from the pages that they decide."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, ALLOWED_URLS, BLOCKED_URLS))
