@@ -8,7 +8,7 @@ from pathlib import Path
 
 from tallyhall.catalogue import job_arguments, jobs
 from tallyhall.session import build_session
-from tallyhall.sinks.published import publish_parquet
+from tallyhall.sinks.published import table_folder
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -36,10 +36,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     writes_its_own_tables = "output_dir" in inspect.signature(job).parameters
     if options.output and writes_its_own_tables:
         arguments["output_dir"] = options.output
+    if options.settings and "settings_path" in inspect.signature(job).parameters:
+        arguments["settings_path"] = f"file:{options.settings.resolve()}"
     spark = build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf))
     result = job(spark, options.data_dir, **arguments)
     if options.output and not writes_its_own_tables:
-        result = publish_parquet(result, f"{options.output}/{options.job}")
+        path = table_folder(spark, options.output, options.job)
+        result.write.mode("overwrite").parquet(path)
+        result = spark.read.schema(result.schema).parquet(path)
     result.show(truncate=40)
 
 

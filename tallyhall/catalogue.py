@@ -1,18 +1,16 @@
-"""The jobs that can be run by name, and the settings file that configures them."""
+"""The jobs that can be run by name, and the share of a settings file that each takes."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Mapping
-from datetime import date, datetime
 from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tallyhall import plans, streaming
-from tallyhall.plans.grants.scorecards import Cell, Term
-from tallyhall.settings import GrantSettings, HandSetFigures, MediaSettings, Scheme
+from tallyhall.settings import parse_settings
 
 
 @cache
@@ -27,37 +25,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def _record(kind: Callable[..., Any], **readers: Callable[[Any], Any]) -> Callable[[Mapping[str, Any]], Any]:
-    """A reader that builds ``kind`` from a JSON object, passing some of its members through ``readers``."""
-
-    def read(members: Mapping[str, Any]) -> Any:
-        return kind(**{name: readers[name](value) if name in readers else value for name, value in members.items()})
-
-    return read
-
-
-def _list_of(read: Callable[[Any], Any]) -> Callable[[list], tuple]:
-    return lambda items: tuple(map(read, items))
-
-
-_read_settings = _record(
-    dict,
-    hand_set=_record(HandSetFigures),
-    media=_record(MediaSettings, start=datetime.fromisoformat, end=datetime.fromisoformat, regions=tuple),
-    grants=_record(GrantSettings, schemes=_list_of(_record(Scheme)), ward_themes=tuple, diversity_themes=tuple),
-    definitions=_list_of(_record(Term, aliases=tuple)),
-    requests=_list_of(_record(Cell)),
-    as_of=date.fromisoformat,
-    lapsed_before=date.fromisoformat,
-    refresh_from=date.fromisoformat,
-    train_before=date.fromisoformat,
-)
-
-
 def job_arguments(job: Callable[..., DataFrame], settings: Mapping[str, Any]) -> dict[str, Any]:
     """The keyword arguments that ``job`` takes from a parsed settings file, which may serve several jobs."""
     known = {name for other in jobs().values() for name in inspect.signature(other).parameters}
     if unknown := settings.keys() - known:
         raise ValueError(f"No job has the settings {sorted(unknown)}.")
     taken = inspect.signature(job).parameters
-    return _read_settings({name: value for name, value in settings.items() if name in taken})
+    return parse_settings({name: value for name, value in settings.items() if name in taken})

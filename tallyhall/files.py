@@ -27,6 +27,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path`` as an escaped URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob ``pattern`` matches."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """A file's length and modification time, which change when it is replaced."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -1,4 +1,4 @@
-"""Calendar buckets and date parsing. No result depends on the session's time zone."""
+"""Parsing dates, putting them in calendar buckets, and printing them in English whatever the machine's locale."""
 
 from datetime import date
 
@@ -7,6 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions import ColumnOrName, as_column
 
+# Date styles: whether an ordinal day comes first, and the pattern of the rest.
+DATE_STYLES = {
+    "iso": (False, "yyyy-MM-dd"),
+    "long": (False, "d MMMM yyyy"),
+    "day_month_year": (True, " MMM yyyy"),
+    "day_month": (True, " MMM"),
+    "month_year": (False, "MMM yyyy"),
+    "year": (False, "yyyy"),
+}
+
 
 def wall_clock(moment: date) -> Column:
     """A date or datetime as a timestamp literal without time zone."""
@@ -37,3 +47,17 @@ def decimal_year(day: ColumnOrName) -> Column:
     """The year plus the share of it that has passed before ``day``, for a numeric chart axis."""
     days_in_year = F.dayofyear(F.make_date(F.year(day), F.lit(12), F.lit(31)))
     return F.year(day) + (F.dayofyear(day) - 1) / days_in_year
+
+
+def ordinal_day(day: ColumnOrName) -> Column:
+    """The day of the month as "1st", "2nd", "11th" and so on."""
+    number = F.dayofmonth(day)
+    ending = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+    return F.concat(number.cast("string"), ending.otherwise("th"))
+
+
+def date_label(day: ColumnOrName, style: str) -> Column:
+    """Print a date in one of ``DATE_STYLES``."""
+    ordinal, pattern = DATE_STYLES[style]
+    printed = F.date_format(day, pattern)
+    return F.concat(ordinal_day(day), printed) if ordinal else printed

@@ -1,8 +1,9 @@
-"""Reading numbers from hand-typed text, and row arithmetic that tolerates gaps."""
+"""Column expressions for numbers: reading them from hand-typed text, adding them up and labelling them."""
 
 import math
 import operator
 from collections.abc import Iterable
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,20 @@ from tallyhall.functions import ColumnOrName, as_column
 # An ASCII decimal with optional sign and exponent. A plain cast would also accept "5d", "0x1p3" and "NaN".
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# The decimal types of one term of an exact sum, and of a sum that leaves room for one more addition.
+_TERM, _SUM = "decimal(34,18)", "decimal(37,18)"
+
+# Compact forms, largest first: the figure to exceed, the unit, the decimals shown and the suffix.
+_COMPACT_FORMS = (
+    (10**9, 10**9, 1, "B"),
+    (10**6, 10**6, 1, "M"),
+    (10**5, 10**3, 0, "k"),
+    (10**3, 10**3, 1, "k"),
+)
+
+
+# --- Reading and rounding ---
+
 
 def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(as_column(value), F.lit(None).cast("double"))
@@ -42,13 +57,15 @@ def whole_number(text: ColumnOrName) -> Column:
 
 
 def round_to_int(value: ColumnOrName) -> Column:
-    """Round half to even. A value too large for 64 bits gives null."""
-    return F.rint(value).try_cast("bigint")
+    """Round half to even. A value too large for 64 bits stops the job."""
+    return truncate_to_int(F.rint(value))
 
 
 def truncate_to_int(value: ColumnOrName) -> Column:
-    """Drop the fraction. A value too large for 64 bits gives null."""
-    return as_column(value).try_cast("bigint")
+    """Drop the fraction. A value too large for 64 bits stops the job, whether or not ANSI mode is on."""
+    value = as_column(value)
+    overflow = F.raise_error(F.concat(F.lit("A figure does not fit 64 bits: "), value.cast("string")))
+    return F.coalesce(value.try_cast("bigint"), F.when(value.isNotNull(), overflow))
 
 
 def percent_int(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -62,3 +79,77 @@ def percent_int(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def row_total(values: Iterable[ColumnOrName]) -> Column:
     """Add across columns, with null as 0."""
     return reduce(operator.add, (F.coalesce(as_column(value), F.lit(0)) for value in values), F.lit(0))
+
+
+# --- Sums, in which gaps add nothing ---
+
+
+def total(value: ColumnOrName) -> Column:
+    """The plain sum, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def _digits_and_rest(value: ColumnOrName) -> tuple[Column, Column]:
+    """A finite number as the decimal it is written as, and as a double whatever is too large or fine for that type."""
+    value = as_column(value)
+    digits = value.try_cast(_TERM)
+    fits = (value == 0) | F.abs(value).between(0.1, 1e15)
+    return digits, F.when(~fits, finite(value) - F.zeroifnull(digits.cast("double")))
+
+
+def exact_sum(value: ColumnOrName, start: Column | None = None) -> Column:
+    """Sum finite doubles as if on paper, so that 0.1 + 0.2 equals 0.3 in any row order. No term is rounded.
+
+    The aggregate ``start`` is added in the same arithmetic, which makes a difference from it exact too.
+    """
+    digits, rest = map(total, _digits_and_rest(value))
+    if start is not None:
+        start_digits, start_rest = map(F.zeroifnull, _digits_and_rest(start))
+        digits, rest = digits.cast(_SUM) + start_digits, rest + start_rest
+    return digits.cast("double") + rest
+
+
+def exact_row_total(values: Iterable[ColumnOrName]) -> Column:
+    """Add across columns in the arithmetic of ``exact_sum``, with null as 0."""
+    parts = [_digits_and_rest(value) for value in values]
+    digits = F.lit(0)
+    for term, _ in parts:
+        digits = (digits + F.zeroifnull(term)).cast(_SUM)
+    return digits.cast("double") + row_total(rest for _, rest in parts)
+
+
+def truncated_sum(value: ColumnOrName) -> Column:
+    """The exact sum of finite doubles, truncated toward zero. A sum too large for 64 bits stops the job."""
+    digits, rest = map(total, _digits_and_rest(value))
+    return truncate_to_int(digits.cast(_SUM) + truncate_to_int(rest).cast("decimal(19,0)"))
+
+
+def latest_value(value: str, when: str, *tie_breakers: str) -> Column:
+    """The counterpart of a sum for running totals and snapshots: the last dated reading, and of ties the greatest."""
+    return F.max(F.when(F.isnotnull(when) & F.isnotnull(value), F.struct(when, *tie_breakers, value)))[value]
+
+
+# --- Labels, in English whatever the machine's locale ---
+
+
+def number_label(value: ColumnOrName, prefix: Column | str = "", suffix: Column | str = "") -> Column:
+    """Group the digits in threes and show up to three decimals, halves rounded away from zero."""
+    digits = F.call_function("format_number", F.round(value, 3), F.lit("#,##0.###"))
+    return F.concat(F.lit(prefix), digits, F.lit(suffix))
+
+
+def compact_label(value: ColumnOrName) -> Column:
+    """Shorten a whole figure to a form such as "1.2k", "350k", "4.0M" or "2.5B"; exact halves round up."""
+    value = as_column(value)
+    exact = value.cast("decimal(20,0)")
+    forms = [
+        F.when(value > above, F.concat(F.round(exact * F.lit(1 / Decimal(unit)), places).cast("string"), F.lit(suffix)))
+        for above, unit, places, suffix in _COMPACT_FORMS
+    ]
+    return F.coalesce(*forms, value.cast("string"))
+
+
+def percent_label(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """A percentage of two counts with one or two decimals, as in "65.9%"; null for a zero divisor."""
+    share = F.try_divide(as_column(part).cast("decimal(18,0)") * 100, as_column(whole).cast("decimal(18,0)"))
+    return F.concat(F.regexp_replace(F.bround(share, 2).cast("string"), "0$", ""), F.lit("%"))

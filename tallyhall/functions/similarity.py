@@ -1,5 +1,9 @@
-"""How alike two names are, from 0 to 100. Both must be match keys, see ``text.match_key``."""
+"""How alike two names are, from 0 to 100, by either of two scores. Both names must be ``text.match_key`` values."""
 
+import string
+from collections.abc import Iterator, Sequence
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +12,17 @@ from tallyhall.functions import ColumnOrName, as_column
 # What two names score at least when one has every word of the other.
 NESTED_WORDS_SCORE = 95
 
+_ALPHABET = string.ascii_lowercase + string.digits + " "
+# Covers the rounding in a score's ceiling.
+_SLACK = 1e-9
+_KEYS_AT_ONCE = 128
+# Weights in percent for comparing rearranged words, and for comparing with part of a name that is much or far longer.
+_REARRANGED, _PARTIAL, _FAR_PARTIAL = 95, 90, 60
+_MUCH_LONGER, _FAR_LONGER = 1.5, 8
+
+
+# --- By edits, in Spark's own functions ---
+
 
 def word_set(key: ColumnOrName) -> Column:
     return F.array_distinct(F.split(key, " "))
@@ -53,3 +68,81 @@ def name_score(key: ColumnOrName, other: ColumnOrName) -> Column:
     by_edits = 100 * (1 - F.levenshtein(key, other) / _longer_length(key, other))
     by_words = F.when(_words_nest(key, other), float(NESTED_WORDS_SCORE))
     return F.when((key == "") | (other == ""), 0.0).otherwise(F.greatest(by_edits, by_words))
+
+
+# --- By weighted ratios, in Python because Spark has no longest common subsequence ---
+
+
+def _ratio(text: str, other: str, weight: int = 100, further_weight: int = 100) -> float:
+    """Twice the longest common subsequence over the summed lengths, by the bit-vector method of Hyyrö (2004).
+
+    It is one division of whole numbers, so scores that are equal on paper are equal as doubles and need no tolerance.
+    """
+    if not text or not other:
+        return 0.0
+    places: dict[str, int] = {}
+    for place, letter in enumerate(text):
+        places[letter] = places.get(letter, 0) | 1 << place
+    unmatched = every = (1 << len(text)) - 1
+    for letter in other:
+        hits = unmatched & places.get(letter, 0)
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & every
+    return 2 * (len(text) - unmatched.bit_count()) * weight * further_weight / (100 * (len(text) + len(other)))
+
+
+def _partial_ratio(short: str, long: str, *weights: int) -> float:
+    return max(_ratio(short, long[start : start + len(short)], *weights) for start in range(len(long) - len(short) + 1))
+
+
+def weighted_score(key: str, other: str) -> float:
+    """The best weighted ratio of two match keys: as typed, with words sorted, by word sets or by substrings."""
+    short, long = sorted((key, other), key=len)
+    if not short:
+        return 0.0
+    words = short.split(), long.split()
+    in_order = [" ".join(sorted(side)) for side in words]
+    shared = sorted(set(words[0]) & set(words[1]))
+    if len(long) < _MUCH_LONGER * len(short):
+        extended = [" ".join(shared + sorted(set(side).difference(shared))) for side in words]
+        pairs = [in_order, extended, *([" ".join(shared), side] for side in extended)]
+        return max(_ratio(short, long), *(_ratio(*pair, _REARRANGED) for pair in pairs))
+    weight = _FAR_PARTIAL if len(long) > _FAR_LONGER * len(short) else _PARTIAL
+    by_words = _REARRANGED * weight / 100 if shared else _partial_ratio(*in_order, _REARRANGED, weight)
+    return max(_ratio(short, long), _partial_ratio(short, long, weight), by_words)
+
+
+def _profile(key: str) -> list[int]:
+    """The key's length, its length without repeated words, and its letter counts."""
+    return [len(key), len(" ".join(set(key.split()))), *map(key.count, _ALPHABET)]
+
+
+def _ceilings(keys: Sequence[str], profiles: np.ndarray) -> np.ndarray:
+    """For each key and profiled name, the most that the letters they share let them score."""
+    own = np.array([_profile(key) for key in keys], np.int32)[:, None]
+    least = np.minimum(profiles, own)
+    letters = least[..., 2:].sum(axis=2)
+    return np.where(
+        np.maximum(profiles[..., 0], own[..., 0]) < _MUCH_LONGER * least[..., 0],
+        200 * letters / np.maximum(letters + least[..., 1], 1),
+        _PARTIAL * np.maximum(_REARRANGED / 100, letters / np.maximum(least[..., 0], 1)),
+    )
+
+
+def weighted_matches(
+    keys: Sequence[str], names: Sequence[str], min_score: float, best_only: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The places and score of each key and name that reach ``min_score``; or of a key's best names only, ties included.
+
+    Names are scored from the highest ceiling down, until no other can count.
+    """
+    profiles = np.array([_profile(name) for name in names], np.int32).reshape(len(names), len(_ALPHABET) + 2)
+    for first in range(0, len(keys), _KEYS_AT_ONCE):
+        ceilings = _ceilings(keys[first : first + _KEYS_AT_ONCE], profiles) + _SLACK
+        for row, (limits, order) in enumerate(zip(ceilings, np.argsort(-ceilings)), first):
+            needed, scores = min_score, {}
+            for place in order:
+                if limits[place] < needed:
+                    break
+                scores[place] = weighted_score(keys[row], names[place])
+                needed = max(needed, scores[place]) if best_only else needed
+            yield from ((row, place, score) for place, score in scores.items() if score >= needed)

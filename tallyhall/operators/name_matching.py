@@ -1,122 +1,144 @@
 """Matching hand-typed spellings to an official list of names.
 
-Callers reduce their rows to distinct spellings first, so each is scored once however often it occurs.
+Callers reduce their rows to distinct spellings first, so each is scored once however often it occurs. The length of
+the list never changes which settings are accepted or which rows come out, only how the work is laid out:
+
+* By edits, a list of up to one block is a constant of the plan. A longer one is searched through ``similarity_join``.
+* What no exact index can serve is compared in tiles, each a bounded share of the spellings against one block of names.
+  That is the weighted score, cutoffs of 50 or less, and spellings that resemble no name yet must get the nearest.
 """
 
 import math
-from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tallyhall.functions import once
-from tallyhall.functions.similarity import name_score, scores_at_least
+from tallyhall.functions.similarity import name_score, scores_at_least, weighted_matches
 from tallyhall.functions.text import match_key
-from tallyhall.functions.weighted_similarity import best_weighted
 from tallyhall.operators.ranking import top_rows
-from tallyhall.operators.similarity_join import similar_pairs
-from tallyhall.workspace import materialise, task_count
-
-# From an array of official names in rank order, picks the best match for the column ``key``.
-Scorer = Callable[[Column], Column]
+from tallyhall.operators.similarity_join import LEAST_INDEXED_SCORE, similar_pairs
+from tallyhall.settings import Scorer
+from tallyhall.workspace import materialise, materialise_with, task_count
 
 _SHORTLIST_SCORE = 85
-
-
-def _match(entry: Column, score: Column) -> Column:
-    """A match whose natural order puts the best first."""
-    return F.struct((-score).alias("cost"), *(entry[field].alias(field) for field in ("rank", "code", "name")))
-
-
-def _scored(entries: Column) -> Column:
-    return F.transform(entries, lambda entry: _match(entry, name_score("key", entry.key)))
+_SPELLINGS_PER_TILE = 20_000
+_FIELDS = ("rank", "code", "name")
 
 
 def _reaching(entries: Column, min_score: float) -> Column:
-    return F.filter(entries, lambda entry: scores_at_least("key", entry.key, min_score)) if min_score > 0 else entries
+    """The ``entries`` whose edit score against ``key`` reaches ``min_score``, as matches that sort best first."""
+    if min_score > 0:
+        entries = F.filter(entries, lambda entry: scores_at_least("key", entry.key, min_score))
 
+    def match(entry: Column) -> Column:
+        return F.struct((-name_score("key", entry.key)).alias("cost"), *(entry[name].alias(name) for name in _FIELDS))
 
-def by_edits(entries: Column) -> Column:
-    """Score by ``similarity.name_score``. Only a spelling that resembles no name is scored against them all."""
-    return F.coalesce(F.array_min(_scored(_reaching(entries, _SHORTLIST_SCORE))), F.array_min(_scored(entries)))
+    return F.transform(entries, match)
 
 
-def by_weighted_ratios(entries: Column) -> Column:
-    """Score by ``weighted_similarity.weighted_score``."""
-    best = best_weighted(F.col("key"), entries.key)
-    return _match(F.get(entries, best.place), best.score)
+def _edit_matches(rows: DataFrame, kept: list[str], entries: Column, min_score: float, best_only: bool) -> DataFrame:
+    """Score each row against an array of names. Only a spelling that resembles none is scored against them all."""
+    match = F.explode(_reaching(entries, min_score))
+    if best_only:
+        match = once(F.coalesce(F.array_min(_reaching(entries, _SHORTLIST_SCORE)), F.array_min(_reaching(entries, 0))))
+    matched = rows.withColumn("match", match)
+    return matched.select(*kept, "match.rank", "match.code", "match.name", F.abs("match.cost").alias("score"))
 
 
 class OfficialNames:
-    """A list of names with a ``code`` each and a ``rank`` that settles ties.
+    """A list of names with a ``code`` each and a ``rank`` that settles ties, and the score to match them by."""
 
-    A list of at most ``inline_limit`` names becomes a constant of the plan and needs no join. A longer one stays
-    distributed: it is searched through an index, and block by block for spellings that resemble no name.
-    """
-
-    def __init__(self, names: DataFrame, inline_limit: int = 1000):
-        self.inline_limit = inline_limit
-        self.entries = names.select("rank", "code", "name", match_key("name").alias("key"))
-        head = [text for (text,) in self.entries.select(F.to_json(F.struct("*"))).take(inline_limit + 1)]
+    def __init__(self, names: DataFrame, scorer: Scorer = "edits", block_names: int = 1000):
+        if scorer not in ("edits", "weighted"):
+            raise ValueError(f"There is no scorer {scorer!r}; choose 'edits' or 'weighted'.")
+        self.scorer, self.block_names = scorer, block_names
+        self.entries = names.select(*_FIELDS, match_key("name").alias("key"))
         self.inline = None
-        if 0 < len(head) <= inline_limit:
-            self.inline = F.sort_array(F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(self.entries.schema)))
+        if scorer == "edits":
+            head = [text for (text,) in self.entries.select(F.to_json(F.struct("*"))).take(block_names + 1)]
+            if 0 < len(head) <= block_names:
+                self.inline = F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(self.entries.schema))
 
     def close_to(self, spellings: DataFrame, min_score: float) -> DataFrame:
-        """Pair each row with every name that scores at least ``min_score`` against its ``key``."""
+        """Pair each of the distinct rows with every name that scores at least ``min_score`` against its ``key``."""
         if self.inline is not None:
-            return self._matched(spellings, F.explode(_scored(_reaching(self.inline, min_score))))
+            return self._against_constant(spellings, min_score, best_only=False)
+        if self.scorer == "weighted" or not LEAST_INDEXED_SCORE < min_score <= 100:
+            return self._in_tiles(spellings, min_score, best_only=False)
         spellings = materialise(spellings)
         names = self.entries.withColumnRenamed("key", "target")
         probes = spellings.select(F.col("key").alias("probe")).distinct()
         pairs = similar_pairs(probes, names.select("target").distinct(), min_score).withColumnRenamed("probe", "key")
-        matches = spellings.join(pairs, "key").join(names, "target")
-        return matches.select(*spellings.columns, "code", "name", "rank", "score")
+        return spellings.join(pairs, "key").join(names, "target").select(*spellings.columns, *_FIELDS, "score")
 
-    def nearest(self, spellings: DataFrame, scorer: Scorer = by_edits) -> DataFrame:
+    def nearest(self, spellings: DataFrame) -> DataFrame:
         """Pair each of the distinct rows with the name that best fits its ``key``, however low that scores."""
         if self.inline is not None:
-            return self._matched(spellings, once(scorer(self.inline))).drop("rank")
-        spellings = materialise(spellings)
-        if scorer is by_edits:
-            close = materialise(self.close_to(spellings, _SHORTLIST_SCORE))
-            matches = close.unionByName(self._best_of_each_block(spellings.join(close, "key", "left_anti"), scorer))
+            return self._against_constant(spellings, 0, best_only=True).drop("rank")
+        if self.scorer == "weighted":
+            matches = self._in_tiles(spellings, 0, best_only=True)
         else:
-            matches = self._best_of_each_block(spellings, scorer)
-        best_first = [F.round("score", 9).desc(), F.col("rank"), F.col("code")]
-        return top_rows(matches, spellings.columns, best_first, 1).drop("rank")
+            spellings = materialise(spellings)
+            close = materialise(self.close_to(spellings, _SHORTLIST_SCORE))
+            matches = close.unionByName(self._in_tiles(spellings.join(close, "key", "left_anti"), 0, best_only=True))
+        return top_rows(matches, spellings.columns, [F.desc("score"), *map(F.col, _FIELDS)], 1).drop("rank")
 
-    def canonicalize(self, frame: DataFrame, text: str, scorer: Scorer = by_edits, min_score: float = 0) -> DataFrame:
+    def canonicalize(self, frame: DataFrame, text: str, min_score: float = 0) -> DataFrame:
         """Add the ``code``, ``name`` and ``score`` of the name nearest to ``text``. Every row stays.
 
         All three are null for null text; a score under ``min_score`` is shown without its code and name.
         """
-        nearest = self.nearest(frame.select(text).dropna().distinct().withColumn("key", match_key(text)), scorer)
+        nearest = self.nearest(frame.select(text).dropna().distinct().withColumn("key", match_key(text)))
         if min_score > 0:
             nearest = nearest.withColumns({c: F.when(F.col("score") >= min_score, F.col(c)) for c in ("code", "name")})
-        return frame.join(nearest, text, "left").select(*frame.columns, "code", "name", "score")
-
-    def _best_of_each_block(self, spellings: DataFrame, scorer: Scorer) -> DataFrame:
-        count = max(1, math.ceil(self.entries.count() / self.inline_limit))
-        blocks = self.entries.groupBy(F.pmod(F.hash("code", "name"), F.lit(count)).alias("block")).agg(
-            F.sort_array(F.collect_list(F.struct(*self.entries.columns))).alias("entries")
-        )
-        visits = spellings.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return self._matched(visits, once(scorer(F.col("entries"))), blocks).drop("block")
+        # Written out, the matches are broadcast or not by their true size. The salt scatters the rows without text.
+        matches = materialise(nearest.drop("key").withColumn("salt", F.lit(0)))
+        salted = frame.withColumn("salt", F.when(F.isnull(text), F.hash(*frame.columns)).otherwise(0))
+        return salted.join(matches, [text, "salt"], "left").select(*frame.columns, "code", "name", "score")
 
-    @staticmethod
-    def _matched(spellings: DataFrame, match: Column, blocks: DataFrame | None = None) -> DataFrame:
+    def _against_constant(self, spellings: DataFrame, min_score: float, best_only: bool) -> DataFrame:
         # Distinct spellings are few bytes but much work, so they are not left to be coalesced by size.
         rows = spellings.repartition(task_count(spellings.sparkSession), "key")
-        if blocks is not None:
-            rows = rows.join(blocks, "block")
-        return rows.withColumn("match", match).select(
-            *spellings.columns, "match.code", "match.name", "match.rank", F.abs("match.cost").alias("score")
+        return _edit_matches(rows, spellings.columns, self.inline, min_score, best_only)
+
+    def _in_tiles(self, spellings: DataFrame, min_score: float, best_only: bool) -> DataFrame:
+        """Each tile's matches. A block of names is sent once per tile, and tiles are spread over all tasks."""
+        spellings, found = materialise_with(spellings, rows=F.count("*"))
+        lanes = max(task_count(spellings.sparkSession), math.ceil(found["rows"] / _SPELLINGS_PER_TILE))
+        blocks = max(math.ceil(self.entries.count() / self.block_names), 1)
+        asking = (
+            spellings.withColumn("lane", F.pmod(F.hash("key"), F.lit(lanes)))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+            .repartition(2 * lanes, "lane", "block")
         )
+        listed = (
+            self.entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+            .withColumn("block", F.pmod(F.hash(*_FIELDS), F.lit(blocks)))
+            .repartition(2 * lanes, "lane", "block")
+            .groupBy("lane", "block")
+        )
+        if self.scorer == "edits":
+            packed = listed.agg(F.collect_list(F.struct(*self.entries.columns)).alias("entries"))
+            tiles = asking.join(packed, ["lane", "block"])
+            return _edit_matches(tiles, spellings.columns, F.col("entries"), min_score, best_only)
+
+        def score_tile(rows: pa.Table, names: pa.Table) -> pa.Table:
+            matches = weighted_matches(rows["key"].to_pylist(), names["key"].to_pylist(), min_score, best_only)
+            row, place, score = np.array(list(matches)).reshape(-1, 3).T
+            result = rows.drop_columns(["lane", "block"]).take(row.astype(np.int64))
+            for name in _FIELDS:
+                result = result.append_column(name, names[name].take(place.astype(np.int64)))
+            return result.append_column("score", pa.array(score))
+
+        fields = [*spellings.schema, *self.entries.select(*_FIELDS).schema, StructField("score", DoubleType())]
+        return asking.groupBy("lane", "block").cogroup(listed).applyInArrow(score_tile, StructType(fields))
 
 
-def official_wards(wards: DataFrame, inline_limit: int = 1000) -> OfficialNames:
+def official_wards(wards: DataFrame, scorer: Scorer = "edits") -> OfficialNames:
     """The ``wards`` table as names to match; ties go to the ward listed first."""
     names = wards.select(F.col("wd21cd").alias("code"), F.col("wd21nm").alias("name"), F.col("line_no").alias("rank"))
-    return OfficialNames(names, inline_limit)
+    return OfficialNames(names, scorer)

@@ -1,25 +1,29 @@
-"""Moving between long and wide tables, and lining up tables that share keys."""
+"""Moving between long and wide tables, lining up tables that share keys, and regular series from dated rows.
 
+A series is aggregated to one row per calendar bucket before any window is applied. A window therefore holds at most
+53 rows a year, however many input rows its series has.
+"""
+
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions import ColumnOrName, as_column
-from tallyhall.functions.lists import decode_list
-from tallyhall.functions.sums import total
-from tallyhall.functions.text import strip
+from tallyhall.functions.dates import week_ending
+from tallyhall.functions.numbers import total
+from tallyhall.functions.text import decode_list, strip
 
 
-def append(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name. Repeated rows stay, and a column that a table lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+# --- Long and wide ---
 
 
 def align(frames: Iterable[DataFrame], keys: Sequence[str], combine: Callable[[str], Column] = total) -> DataFrame:
     """Line up several tables' measures by ``keys``: a full outer join of their aggregates, in one shuffle."""
-    stacked = append(frames)
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
     return stacked.groupBy(*keys).agg(*(combine(name).alias(name) for name in stacked.columns if name not in keys))
 
 
@@ -56,6 +60,17 @@ def unfold(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
 
 
+def report_grid(subjects: DataFrame, requests: DataFrame, block_rows: int = 1000) -> DataFrame:
+    """The cells of a report that shows every one of ``requests`` for every one of ``subjects``, found or not.
+
+    Either table may be large: the requests are dealt into blocks, and the grid is made block by block.
+    """
+    blocks = max(math.ceil(requests.count() / block_rows), 1)
+    dealt = requests.withColumn("block", F.pmod(F.hash(*requests.columns), F.lit(blocks)))
+    visits = subjects.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return visits.join(dealt, "block").drop("block")
+
+
 def explode_items(frame: DataFrame, cell: str, item: str) -> DataFrame:
     """One row per non-null item of a printed list, repeats included."""
     return frame.withColumn(item, F.explode(decode_list(cell))).where(F.col(item).isNotNull())
@@ -65,3 +80,74 @@ def explode_tags(frame: DataFrame, cell: str, tag: str, separator: str = ";", un
     """One row per trimmed piece of a tag cell, empty pieces included. A null cell counts as ``untagged``."""
     pieces = F.split(F.coalesce(F.col(cell), F.lit(untagged)), f"\\{separator}")
     return frame.withColumn(tag, F.explode(pieces)).withColumn(tag, strip(tag))
+
+
+# --- Empty columns and rows ---
+
+
+def columns_with_prefix(frame: DataFrame, prefix: str) -> list[str]:
+    """The columns whose name starts with ``prefix``, in table order; case matters."""
+    return [name for name in frame.columns if name.startswith(prefix)]
+
+
+def column_usage(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group: which ``columns`` are ``filled`` in any row, and how many rows are blank in all of them."""
+    blank = F.least(F.lit(True), *(F.col(name).isNull() for name in columns))
+    return frame.groupBy(*by).agg(
+        F.array_compact(F.array(*(F.when(F.count(name) > 0, name) for name in columns))).alias("filled"),
+        F.count_if(blank).alias("blank_rows"),
+        F.count_if(~blank).alias("kept_rows"),
+    )
+
+
+def drop_empty(frame: DataFrame) -> DataFrame:
+    """Remove the columns that are null in every row and the rows that are null in every column."""
+    filled = column_usage(frame, frame.columns).first()["filled"]
+    return frame.dropna(how="all").select(*filled)
+
+
+# --- Series ---
+
+
+def running_total(value: ColumnOrName, order: str, by: Sequence[str] = ()) -> Column:
+    """The sum of ``value`` from a series' first bucket through this one."""
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far)
+
+
+def with_running_totals(series: DataFrame, measures: Iterable[str], order: str, by: Sequence[str] = ()) -> DataFrame:
+    """Put a ``cumulative_`` twin beside each of ``measures``."""
+    measures, columns = set(measures), []
+    for name in series.columns:
+        columns.append(F.col(name))
+        if name in measures:
+            columns.append(running_total(name, order, by).alias(f"cumulative_{name}"))
+    return series.select(*columns)
+
+
+def fill_gaps(series: DataFrame, bucket: str, step: Literal["week", "month"], by: Sequence[str] = ()) -> DataFrame:
+    """Add the missing buckets inside each series. They repeat the row before them, with ``reported`` false."""
+    following = F.lead(bucket).over(Window.partitionBy(*by).orderBy(bucket))
+    if step == "week":
+        span, moved = F.datediff(following, bucket) / 7, F.date_add(bucket, F.col("offset") * 7)
+    else:
+        span, moved = F.round(F.months_between(following, bucket)), F.add_months(bucket, "offset")
+    return (
+        series.withColumn("span", F.coalesce(span.cast("int"), F.lit(1)))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .withColumns({bucket: moved, "reported": F.col("offset") == 0})
+        .drop("span", "offset")
+    )
+
+
+def resample_weekly(
+    frame: DataFrame, day: str, measures: Mapping[str, Column], by: Sequence[str] = (), last_day: str = "FRI"
+) -> DataFrame:
+    """Aggregate dated rows by ``week_ending``, with 0 for each empty week between a series' first and last."""
+    weeks = (
+        frame.where(F.col(day).isNotNull())
+        .groupBy(*by, week_ending(day, last_day).alias("week_ending"))
+        .agg(*(aggregate.alias(name) for name, aggregate in measures.items()))
+    )
+    amounts = [F.when(F.col("reported"), F.col(name)).otherwise(0).alias(name) for name in measures]
+    return fill_gaps(weeks, "week_ending", "week", by).select(*by, "week_ending", *amounts)

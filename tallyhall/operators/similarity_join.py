@@ -2,9 +2,10 @@
 
 ``probes`` has distinct keys in a column ``probe`` and ``targets`` in a column ``target``. Both are read several
 times, so they should be cheap or materialised. Candidates come from equi-joins on signatures that every similar
-pair must share, so no pair is missed and no cross join is made. Each key joins on its rarest signatures, which
-keeps words like "school" from bringing in the whole register. Signatures carry a key's hash rather than its
-text, and each distinct candidate is checked once, so a long key costs in proportion to its length.
+pair must share, so no pair is missed and no cross join is made. Each key joins on its rarest signatures.
+
+A signature carries its key, so a candidate is verified where it is made, and only what is wanted of the true pairs is
+shuffled. A very long key would cost its length squared that way; its candidates are verified after the shuffle.
 """
 
 import math
@@ -16,12 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.similarity import NESTED_WORDS_SCORE, edits_reach, name_score, scores_at_least, word_set
-from tallyhall.operators.reshape import append
+from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise
 
+# At this score or below, two keys need share no chunk.
+LEAST_INDEXED_SCORE = 50
 _CHUNK_LENGTH = 4
-# Signing a key by its deletions costs its length squared. Longer keys are left to the chunk join.
-_LONGEST_KEY_FOR_DELETIONS = 200
+# Longer keys neither ride on their signatures nor are signed by their deletions.
+_LONGEST_SHORT_KEY = 200
+# A key with more words is signed by single words instead of pairs.
+_MOST_PAIRED_WORDS = 10
 
 
 class _Search(NamedTuple):
@@ -35,15 +40,14 @@ def _id(key: str, by: Sequence[str] = ()) -> Column:
     return F.xxhash64(*by, key)
 
 
-def _unbroadcast(signatures: DataFrame) -> DataFrame:
-    """Spark sizes exploded rows by their source, and so could take signatures for small enough to broadcast."""
-    return signatures.hint("merge")
+def _short(key: str) -> Column:
+    return F.when(F.length(key) <= _LONGEST_SHORT_KEY, F.col(key)).alias("text")
 
 
 def _chunk_length(min_score: float) -> int:
     """A length at which every key has more chunks than it may have edits."""
-    if not 50 < min_score <= 100:
-        raise ValueError("An indexed similarity join needs a minimum score above 50.")
+    if not LEAST_INDEXED_SCORE < min_score <= 100:
+        raise ValueError(f"An indexed similarity join needs a minimum score above {LEAST_INDEXED_SCORE}.")
     return _CHUNK_LENGTH if min_score > 80 else math.ceil(min_score / (100 - min_score)) - 1
 
 
@@ -66,7 +70,7 @@ def _chunks(keys: DataFrame, key: str, length: int, stride: int, by: Sequence[st
     letter_pairs = F.regexp_extract_all(key, F.lit("(?=(..))"), 1)
     return (
         keys.where(F.col(key) != "")
-        .select("*", _id(key, by).alias("id"), F.length(key).alias("length"), _mask(letter_pairs))
+        .select("*", _id(key, by).alias("id"), F.length(key).alias("length"), _mask(letter_pairs), _short(key))
         .withColumn("padded", F.concat(key, F.lit("$" * length)).cast("binary"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "length", F.lit(stride))))
         .withColumn("signature", F.xxhash64(*by, F.substring("padded", F.col("start"), length)))
@@ -86,28 +90,56 @@ def _search_by_chunks(probes: DataFrame, targets: DataFrame, min_score: float, b
 
 
 def _searches_by_words(probes: DataFrame, targets: DataFrame) -> list[_Search]:
-    """Find all pairs with nested words: a key that has all of another's words has its rarest one too."""
-    sides = {"probe": probes, "target": targets}
+    """Find all pairs with nested words: a key that has all of another's words has its rarest pair of words too.
+
+    Pairs are rare even where all words are common. A word also pairs with itself, which serves keys of one word.
+    """
+    sides = {"probe": probes.select("probe"), "target": targets}
+    words, few = F.col("words"), F.size("words") <= _MOST_PAIRED_WORDS
+
+    def pairs_from(word: Column, place: Column) -> Column:
+        return F.transform(F.slice(words, place + 1, _MOST_PAIRED_WORDS), lambda other: F.xxhash64(word, other))
+
+    pairs = F.when(few, F.flatten(F.transform(words, pairs_from)))
+    singles = F.transform(words, lambda word: F.xxhash64(word))
 
-    def words(key: str, seeker: str) -> DataFrame:
+    def signed(key: str, seeker: str, by_singles: Column) -> DataFrame:
         return (
             sides[key]
             .where(F.col(key) != "")
-            .select(_id(key).alias("id"), _mask(word_set(key)), key)
-            .withColumns({"seeker": F.lit(seeker), "edits": F.lit(0), "word": F.explode(word_set(key))})
-            .select("id", "mask", "seeker", "edits", F.xxhash64("seeker", "word").alias("signature"))
+            .withColumns({"seeker": F.lit(seeker), "edits": F.lit(0), "words": F.sort_array(word_set(key))})
+            .select("*", _id(key).alias("id"), _mask(words), _short(key))
+            .select("*", F.posexplode(F.array(pairs, F.when(by_singles, singles))).alias("part", "signs"))
+            .withColumn("sign", F.explode("signs"))
+            .withColumn("signature", F.xxhash64("seeker", "sign"))
+            .drop(key, "words", "signs", "sign")
         )
 
-    return [_Search(words(inner, inner), words(outer, inner)) for inner, outer in permutations(sides)]
+    return [
+        _Search(signed(inner, inner, F.lit(True)), signed(outer, inner, ~few)) for inner, outer in permutations(sides)
+    ]
 
 
 def _sharing_a_rare_signature(*searches: _Search) -> DataFrame:
-    """Candidates from any number of searches, in one join. A key seeks its ``edits + 1`` rarest signatures."""
-    offered = append(search.offered for search in searches).select("signature", "id", "start", "length", "mask")
-    by_rarity = Window.partitionBy("search", "id").orderBy(F.asc_nulls_first("count"), "signature", "start")
-    sought = (
-        append(search.sought.withColumn("search", F.lit(number)) for number, search in enumerate(searches))
-        .join(_unbroadcast(offered.groupBy("signature").count()), "signature", "left")
+    """Candidates from any number of searches, in one join. A key seeks its ``edits + 1`` rarest signatures.
+
+    Gives ``probe_id`` and ``target_id``, the keys ``probe`` and ``target`` where short, and the target's ``place``.
+    """
+    sought, offered = searches[0].sought.withColumn("part", F.lit(-1)), searches[0].offered
+    for search in searches[1:]:
+        sought = sought.unionByName(search.sought, allowMissingColumns=True)
+        offered = offered.unionByName(search.offered, allowMissingColumns=True)
+
+    def end(signatures: DataFrame) -> Column:
+        place = F.col("place") if "place" in signatures.columns else F.lit(None).cast("bigint")
+        return F.struct("id", "text", place.alias("place"))
+
+    found = offered.select("signature", end(offered), "start", "length", "mask")
+    found = found.toDF("signature", "found", "found_start", "found_length", "found_mask")
+    by_rarity = Window.partitionBy("seeker", "part", "id").orderBy(F.asc_nulls_first("count"), "signature", "start")
+    # Spark sizes exploded rows by their source, and without the hints could take signatures for fit to broadcast.
+    rarest = (
+        sought.join(found.groupBy("signature").count().hint("merge"), "signature", "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where((F.col("rarity") <= F.col("edits") + 1) & F.isnotnull("count"))
     )
@@ -115,31 +147,37 @@ def _sharing_a_rare_signature(*searches: _Search) -> DataFrame:
     edits_implied = F.abs(shift) + F.abs(F.col("found_length") - F.col("length") - shift)
     # An edit breaks two letter pairs at most, and a search by words allows no edit.
     few_pieces_lost = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not("found_mask"))) <= 2 * F.col("edits")
-    found = offered.toDF("signature", "found", "found_start", "found_length", "found_mask")
-    pair = F.when(F.col("seeker") == "probe", F.array("id", "found")).otherwise(F.array("found", "id"))
+    probe = F.when(F.col("seeker") == "probe", end(sought)).otherwise(F.col("found"))
+    target = F.when(F.col("seeker") == "probe", F.col("found")).otherwise(end(sought))
     return (
-        sought.join(_unbroadcast(found), "signature")
+        rarest.join(found.hint("merge"), "signature")
         .where(few_pieces_lost & (F.isnull("start") | (edits_implied <= F.col("edits"))))
-        .select(pair[0].alias("probe_id"), pair[1].alias("target_id"))
+        .select(probe.id, target.id, probe.text, target.text, target.place)
+        .toDF("probe_id", "target_id", "probe", "target", "place")
     )
 
 
+def _either_is_long() -> Column:
+    return F.isnull("probe") | F.isnull("target")
+
+
 def _sharing_a_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Candidates that become equal by dropping at most one letter from each: one edit, or two letters swapped."""
 
     def deletions(keys: DataFrame, key: str) -> DataFrame:
         return (
-            keys.where(F.length(key).between(1, _LONGEST_KEY_FOR_DELETIONS))
+            keys.where(F.length(key).between(1, _LONGEST_SHORT_KEY))
             .select(key, F.explode(F.sequence(F.lit(1), F.length(key) + 1)).alias("place"))
             .select(_id(key).alias(f"{key}_id"), F.xxhash64(F.overlay(key, F.lit(""), "place", 1)).alias("signature"))
         )
 
-    return deletions(probes, "probe").join(_unbroadcast(deletions(targets, "target")), "signature").drop("signature")
+    return deletions(probes, "probe").join(deletions(targets, "target").hint("merge"), "signature").drop("signature")
 
 
 def _with_keys(candidates: DataFrame, probes: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
-        candidates.distinct()
+        candidates.select("probe_id", "target_id")
+        .distinct()
         .join(targets.select("target", _id("target", by).alias("target_id")), "target_id")
         .join(probes.select(*by, "probe", _id("probe", by).alias("probe_id")), "probe_id")
         .select(*by, "probe", "target")
@@ -155,30 +193,39 @@ def edit_links(keys: DataFrame, min_score: float, by: Sequence[str] = ()) -> Dat
     """Among distinct ``key`` values, each pair equal in ``by`` that reaches ``min_score`` by edits alone."""
     probes, targets = keys.withColumnRenamed("key", "probe"), keys.withColumnRenamed("key", "target")
     search = _search_by_chunks(_with_edits(probes, F.lit(min_score)), targets, min_score, by)
+    linked = edits_reach("probe", "target", min_score)
     candidates = _sharing_a_rare_signature(search).where(F.col("probe_id") < F.col("target_id"))
-    return _with_keys(candidates, probes, targets, by).where(edits_reach("probe", "target", min_score))
+    return _with_keys(candidates.where(_either_is_long() | linked), probes, targets, by).where(linked)
 
 
 def similar_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
     """All pairs with a ``score`` of at least ``min_score``."""
     by_chunks = _search_by_chunks(_with_edits(probes, F.lit(min_score)), targets, min_score)
     candidates = _sharing_a_rare_signature(by_chunks, *_searches_by_words(probes, targets))
-    return _scored(candidates, probes, targets, min_score)
+    verified = candidates.where(_either_is_long() | scores_at_least("probe", "target", min_score))
+    return _scored(verified, probes, targets, min_score)
 
 
-def leading_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
-    """Pairs that score at least ``min_score``, among them all of each probe's best-scoring ones. Pairs may repeat.
+def best_pairs(probes: DataFrame, targets: DataFrame, min_score: float) -> DataFrame:
+    """Each probe with its best target, if that scores at least ``min_score``. Ties go to the target of least ``place``.
 
-    Most misspellings are one slip from their target, which a very selective join finds. The wider search then
-    looks only for targets that could equal or beat what a probe already has, and skips probes where none can.
+    Most misspellings are one slip from their target, which a very selective join finds. The wider search then looks
+    only for targets that could equal or beat what a probe already has, and each of its tasks passes on one per probe.
     """
     slips = _scored(_sharing_a_deletion(probes, targets), probes, targets, min_score)
     near = materialise(probes.join(slips, "probe", "left"))
     to_beat = near.groupBy("probe").agg(F.coalesce(F.max("score"), F.lit(float(min_score))).alias("score"))
-    edits_searched = F.when(F.length("probe") < _LONGEST_KEY_FOR_DELETIONS, 1).otherwise(-1)
+    edits_searched = F.when(F.length("probe") < _LONGEST_SHORT_KEY, 1).otherwise(-1)
     open_to_edits = _with_edits(to_beat, F.col("score")).where(F.col("edits") > edits_searched)
-    further = _sharing_a_rare_signature(
+    candidates = _sharing_a_rare_signature(
         _search_by_chunks(open_to_edits, targets, min_score),
         *_searches_by_words(to_beat.where(F.col("score") <= NESTED_WORDS_SCORE), targets),
     )
-    return near.where(F.isnotnull("target")).unionByName(_scored(further, probes, targets, min_score))
+    leaders = (
+        candidates.where(_either_is_long() | scores_at_least("probe", "target", min_score))
+        .groupBy("probe_id", F.when(_either_is_long(), F.col("target_id")).alias("unverified"))
+        .agg(F.min(F.struct(-name_score("probe", "target"), "place", "target_id")).target_id.alias("target_id"))
+    )
+    pairs = near.where(F.isnotnull("target")).unionByName(_scored(leaders, probes, targets, min_score))
+    best = top_rows(pairs.join(targets, "target"), ["probe"], [F.desc("score"), F.col("place")], 1)
+    return best.select("probe", "target", "score")

@@ -1,6 +1,6 @@
-"""The reports, by subject.
+"""The reports, a module for each subject.
 
-Each module has plain functions from DataFrames to a DataFrame, followed by ``run_`` functions that read their
-inputs from a data folder and, where the report is published, write it. In each subject, the ``sql`` module
-states the same results in DuckDB SQL, which the tests compare them with.
+Each section of a module has plain functions from DataFrames to a DataFrame, followed by the ``run_`` jobs that read
+their inputs from a data folder and, where the report is published, write it. The ``sql`` module states the same
+results in DuckDB SQL, which the tests compare them with.
 """

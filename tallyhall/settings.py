@@ -1,13 +1,16 @@
-"""Everything about a report that an organisation decides for itself, with the defaults in use."""
+"""Everything about a report that an organisation decides for itself: the defaults, and the settings file."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Any, Literal, NamedTuple
 
 AS_OF = date(2025, 5, 1)
 PLATFORMS = ("twitter", "instagram", "facebook", "linkedin")
 STAGES = ("APPLIED", "FUNDED")
+# How alike two names are judged: by edits, or by weighted ratios that tolerate reordered and partial words.
+Scorer = Literal["edits", "weighted"]
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class Scheme:
 
 @dataclass(frozen=True)
 class GrantSettings:
-    """The sheets of a grant workbook and the themes that get special treatment."""
+    """The sheets of a grant workbook, the themes that get special treatment, and how figures are counted."""
 
     schemes: tuple[Scheme, ...] = (
         Scheme("Ember 2024", "project"),
@@ -83,7 +86,18 @@ class GrantSettings:
         "RELIGIOUS BELIEF",
         "CARER",
     )
-    min_ward_score: int = 90
+    min_ward_score: float = 90
+    ward_scorer: Scorer = "edits"
+    # Whether a ward keeps only its first row where a sheet lists it twice.
+    one_row_per_ward: bool = False
+    # Metrics, such as a hand-typed "Total", that keep their row but add nothing to their theme's total.
+    exclude_from_total: tuple[str, ...] = ()
+    # The key of a scheme whose labels are the only ones in the strand summaries.
+    summary_labels_from: str | None = None
+    # Which of a diversity group's applied and funded counts must be non-zero for it to be shown.
+    nonzero_counts: Literal["both", "either", "none"] = "both"
+    # The only groups to show, by diversity theme.
+    diversity_labels: Mapping[str, Sequence[str]] | None = None
 
     @property
     def sheets(self) -> list[str]:
@@ -107,6 +121,89 @@ class GrantSettings:
         return [*self.ward_themes, *self.staged_diversity_themes]
 
 
+@dataclass(frozen=True)
+class LogWardSettings:
+    """How the ward names of the activity log are matched. Text that scores under ``min_score`` brings no pupils."""
+
+    min_score: float = 0
+    scorer: Scorer = "edits"
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
+
+    With an interval such as "5 minutes" in ``every``, it runs until it is stopped and each trigger takes up to
+    ``files_per_trigger`` files. Without one, it works off the backlog in about ``catch_up_batches`` batches and ends.
+    """
+
+    every: str | None = None
+    files_per_trigger: int = 10_000
+    catch_up_batches: int = 3
+
+    @property
+    def trigger(self) -> dict[str, Any]:
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
+
+class Cell(NamedTuple):
+    """A cell of a sheet's theme tables."""
+
+    theme: str
+    metric: str
+
+
+class Term(NamedTuple):
+    """One metric that a figure adds, with the other spellings that schemes have used for it."""
+
+    kpi: str
+    theme: str
+    metric: str
+    aliases: tuple[str, ...] = ()
+
+
+class Panel(NamedTuple):
+    """A figure on a programme's page, and what is printed after it."""
+
+    panel: str
+    suffix: str = ""
+
+
 HAND_SET = HandSetFigures()
 MEDIA = MediaSettings()
 GRANTS = GrantSettings()
+LOG_WARDS = LogWardSettings()
+CATCH_UP = Pace()
+
+
+def _record(kind: Callable[..., Any], **readers: Callable[[Any], Any]) -> Callable[[Mapping[str, Any]], Any]:
+    """A reader that builds ``kind`` from a JSON object, passing some of its members through ``readers``."""
+
+    def read(members: Mapping[str, Any]) -> Any:
+        return kind(**{name: readers[name](value) if name in readers else value for name, value in members.items()})
+
+    return read
+
+
+def _list_of(read: Callable[[Any], Any]) -> Callable[[list | str], tuple | str]:
+    """A reader of a list of records. A text in its place is the path of a table of such records, and is left alone."""
+    return lambda items: items if isinstance(items, str) else tuple(map(read, items))
+
+
+def parse_settings(members: Mapping[str, Any]) -> dict[str, Any]:
+    """Turn the members of a JSON settings file into the keyword arguments of jobs."""
+    lists = dict.fromkeys(["ward_themes", "diversity_themes", "exclude_from_total"], tuple)
+    dates = dict.fromkeys(["as_of", "lapsed_before", "refresh_from", "train_before"], date.fromisoformat)
+    read = _record(
+        dict,
+        hand_set=_record(HandSetFigures),
+        media=_record(MediaSettings, start=datetime.fromisoformat, end=datetime.fromisoformat, regions=tuple),
+        grants=_record(GrantSettings, schemes=_list_of(_record(Scheme)), **lists),
+        log_wards=_record(LogWardSettings),
+        pace=_record(Pace),
+        definitions=_list_of(_record(Term, aliases=tuple)),
+        requests=_list_of(_record(Cell)),
+        panels=_list_of(_record(Panel)),
+        **dates,
+    )
+    return read(members)

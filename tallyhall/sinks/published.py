@@ -1,29 +1,32 @@
-"""Report tables that each run replaces as a whole.
+"""Where and how report tables are published. Each run replaces a table as a whole.
 
 Spark's job commit makes a table appear only when all its tasks are done, and marks it with ``_SUCCESS``.
-Reading insists on that mark, so a table left half-written by a stopped run is never mistaken for a result.
+A later run that reads a table insists on that mark, so one left half-written is never mistaken for a result.
 """
 
+import logging
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhall import files
-from tallyhall.functions import ColumnOrName, as_column
+from tallyhall.workspace import output_folder
 
 # Whatever the cluster's defaults, replace every folder of an earlier run and mark success.
-_REPLACE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+REPLACE_ALL = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_WRITE = _DIALECT | REPLACE_ALL | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null and "" is empty text. The reader keeps them apart only if it is given some other
 # spelling of null, so it gets one made of noncharacters.
-_READ_BACK = {"multiLine": True, "nullValue": "\uffffnull\uffff"}
-# Escaping can triple a value's length, and file systems allow names of 255 bytes.
-_LONGEST_FOLDER_VALUE = 75
+CSV_READ = _DIALECT | {"multiLine": True, "nullValue": "\uffffnull\uffff"}
+
+LONGEST_NAME_BYTES = 255
+DIGEST_PREFIX = "sha256-"
+# The characters that Spark writes as three bytes in a folder name.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 _TABLE_MEMBER = re.compile(r"\.?(?:part-|_|spark-staging-)|\w+=")
+_log = logging.getLogger(__name__)
 
 
 class IncompleteTableError(RuntimeError):
@@ -34,71 +37,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def folder_value(text: ColumnOrName) -> Column:
-    """The text itself, or its digest if it is empty, reserved or too long to name a folder."""
-    text = as_column(text)
-    reserved = (text == "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
-    return F.when(F.octet_length(text).between(1, _LONGEST_FOLDER_VALUE) & ~reserved, text).otherwise(F.sha2(text, 256))
-
-
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    """Only a table, whole or half-written, may be replaced, so that a mistaken path costs nobody their files."""
-    if not is_complete(spark, path):
-        for name in files.names_in(spark, path):
-            if not _TABLE_MEMBER.match(name):
-                raise FileExistsError(f"{path} holds {name}, so it is not a table and will not be replaced.")
-
-
-def _replacing(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrameWriter:
-    _check_replaceable(table.sparkSession, path)
-    if folders:
-        # Gathers each folder's rows into few files, yet splits a folder that is too large for one task.
-        table = table.hint("rebalance", *folders)
-    return table.write.mode("overwrite").options(**_REPLACE).partitionBy(*folders)
-
-
-def write_csv(table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = (), folders: Sequence[str] = ()) -> None:
-    """Replace ``path`` with headed UTF-8 CSV, either sorted across its files or split into ``folders``."""
-    if order_by and folders:
-        raise ValueError("A table is either sorted as a whole or split into folders.")
-    ordered = table.orderBy(*order_by) if order_by else table
-    _replacing(ordered, path, folders).options(**_DIALECT, **_KEEP_PADDING).csv(path)
+def table_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """The path at which a job may overwrite its table ``name``: below ``output_dir``, or else in the shared folder.
 
-
-def read_published_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that ``write_csv`` wrote; folder columns come from the path."""
+    Only a table, whole or half-written, may lie there already, so that a mistaken path costs nobody their files.
+    """
+    path = f"{output_folder(spark, output_dir)}/{name}"
     if not is_complete(spark, path):
-        raise IncompleteTableError(path)
-    return spark.read.schema(schema).options(**_DIALECT, **_READ_BACK).csv(path)
-
-
-def publish_csv(
-    table: DataFrame, path: str, order_by: Sequence[ColumnOrName] = (), folders: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``table`` as CSV and return what a reader of the publication will see."""
-    write_csv(table, path, order_by, folders)
-    return read_published_csv(table.sparkSession, path, table.schema).select(*table.columns)
+        for member in files.names_in(spark, path):
+            if not _TABLE_MEMBER.match(member):
+                raise FileExistsError(f"{path} holds {member}, so it is not a table and will not be replaced.")
+    return path
 
 
-def write_text(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    _replacing(table, path, folders).text(path)
+def folder_value(column: str, text: Column) -> Column:
+    """The value for a folder ``column=value``: the text itself wherever that makes a legal name, else its digest."""
+    name_bytes = len(column) + 1 + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    surely_fits = 3 * F.octet_length(text) < LONGEST_NAME_BYTES - len(column)
+    reserved = text.isin("", "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
+    legal = ~reserved & (surely_fits | (name_bytes <= LONGEST_NAME_BYTES))
+    return F.when(legal, text).otherwise(F.concat(F.lit(DIGEST_PREFIX), F.sha2(text, 256)))
 
 
-def write_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    _replacing(table, path, folders).parquet(path)
-
-
-def publish_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
-    """Replace ``path`` with Parquet, in folders by the text columns ``folders``, and return it as read back.
-
-    Text that cannot name a folder is kept in a spare column of the files, so every value comes back unchanged.
-    """
-    spare = {f"{name}_text": F.when(folder_value(name) != F.col(name), F.col(name)) for name in folders}
-    stored = table.withColumns(spare).withColumns({name: folder_value(name) for name in folders})
-    write_parquet(stored, path, folders)
-    return (
-        table.sparkSession.read.schema(stored.schema)
-        .parquet(path)
-        .withColumns({name: F.coalesce(f"{name}_text", name) for name in folders})
-        .select(*table.columns)
-    )
+def report_digest_folders(spark: SparkSession, path: str) -> None:
+    """Warn of the second-level folders of a table that ``folder_value`` could not name by their text."""
+    for folder in files.matching(spark, f"{path}/*/*={DIGEST_PREFIX}*"):
+        _log.warning("A text cannot name a folder, so its rows are filed under its digest: %s", folder)

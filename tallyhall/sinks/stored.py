@@ -8,13 +8,12 @@ removed. Each table has one writer at a time.
 import json
 from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhall import files
-from tallyhall.operators.ranking import latest_rows
-from tallyhall.sinks.published import is_complete, write_parquet
+from tallyhall.sinks.published import REPLACE_ALL, is_complete
 
 
 class _NumberedFolders:
@@ -34,6 +33,10 @@ class _NumberedFolders:
             if (before is None or number < before) and is_complete(self.spark, f"{self.path}/{name}"):
                 yield name
 
+    def next_number(self) -> int:
+        """The number after that of the newest complete folder, for a writer that has no batch numbers of its own."""
+        return next((int(name.rpartition("=")[2]) + 1 for name in self._complete(None)), 0)
+
     def _scan(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
         if not folders:
             return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -45,7 +48,8 @@ class AppendTable(_NumberedFolders):
     """Rows that are only ever added. Writing a batch again replaces its first attempt."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_parquet(rows.select(*self.schema.names), f"{self.path}/batch={batch_id}")
+        folder = f"{self.path}/batch={batch_id}"
+        rows.select(*self.schema.names).write.mode("overwrite").options(**REPLACE_ALL).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before ``before``."""
@@ -53,10 +57,10 @@ class AppendTable(_NumberedFolders):
 
 
 class KeyedTable(_NumberedFolders):
-    """One current row per key, for streams whose batches each change a small share of the keys.
+    """The current rows of each key, for batches that each change a small share of the keys.
 
-    A batch writes only the rows it changes, and reading takes each key's newest row. After ``compact_after``
-    such batches the next one writes the whole table, so a read never spans more folders than that.
+    A batch writes only the keys it changes, and reading takes each key's rows from its newest batch. After
+    ``compact_after`` such batches the next one writes the whole table, so a read never spans more folders than that.
     """
 
     def __init__(
@@ -75,28 +79,27 @@ class KeyedTable(_NumberedFolders):
                 break
         return in_use
 
+    def all_versions(self, before: int | None = None) -> DataFrame:
+        """The rows of the folders in use with their ``batch_id``, superseded ones included. It needs no shuffle."""
+        return self._scan(self.folders_in_use(before), StructType([*self.schema, StructField("batch_id", LongType())]))
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before batch ``before``; only for the keys in ``matching``, if given."""
-        folders = self.folders_in_use(before)
-        rows = self._scan(folders, StructType([*self.schema, StructField("batch_id", LongType())]))
+        rows = self.all_versions(before)
         if matching is not None:
             rows = rows.join(matching, self.keys, "left_semi")
-        return (self._newest_rows(rows) if len(folders) > 1 else rows).select(*self.schema.names)
+        return (self._newest_rows(rows) if len(self.folders_in_use(before)) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows``, one per key, the current rows of their keys."""
-        changes = self._stamped(rows, batch_id)
-        if len(self.folders_in_use(batch_id)) < self.compact_after:
-            write_parquet(changes, f"{self.path}/changes={batch_id}")
-        else:
-            earlier = self._stamped(self.read(batch_id), batch_id - 1)
-            write_parquet(self._newest_rows(changes.unionByName(earlier)), f"{self.path}/whole={batch_id}")
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        """Make ``rows`` the only current rows of their keys."""
+        stamped, kind = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id")), "changes"
+        if len(self.folders_in_use(batch_id)) >= self.compact_after:
+            stamped, kind = self._newest_rows(stamped.unionByName(self.all_versions(batch_id))), "whole"
+        stamped.write.mode("overwrite").options(**REPLACE_ALL).parquet(f"{self.path}/{kind}={batch_id}")
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.keys, ["batch_id"])
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
 class PartitionedTable(_NumberedFolders):
@@ -140,7 +143,8 @@ class PartitionedTable(_NumberedFolders):
         latest, index = self.current()
         version = max(version or 0, latest + 1)
         folder, prefix = f"{self.path}/version={version}", f"{self.partition}="
-        write_parquet(rows.select(*self.schema.names), folder, [self.partition])
+        gathered = rows.select(*self.schema.names).hint("rebalance", self.partition)
+        gathered.write.mode("overwrite").options(**REPLACE_ALL).partitionBy(self.partition).parquet(folder)
         written = [name.removeprefix(prefix) for name in files.names_in(self.spark, folder) if name.startswith(prefix)]
         if strays := set(written) - set(partitions):
             raise ValueError(f"Rows fall outside the partitions being replaced: {sorted(strays)}")

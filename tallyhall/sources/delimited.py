@@ -1,16 +1,22 @@
-"""Records of headed CSV and TSV files that arrive as bytes in the inbox.
+"""Headed CSV and TSV files, each read by its own header.
 
-Spark's CSV reader takes columns by position, but every sender orders them differently. Here each file is
-cut into records by native expressions and read by its own header, without a shuffle or a Python worker.
+Spark's CSV reader takes columns by position, but every sender orders them differently. Files that arrive as bytes in
+the inbox are cut into records by native expressions. Files in folders are grouped by their header line, and each group
+is given to Spark's reader.
 """
 
+import csv
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyhall.functions import once
+from tallyhall.functions.numbers import nan_to_null
 from tallyhall.functions.text import empty_to_null
 
 # A field is an optional quoted part, which may hold anything, then plain text up to a separator or line end.
@@ -19,6 +25,10 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^<sep>\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:<sep>{_FIELD})*+)"
 
 
+class MissingColumnsError(ValueError):
+    """A file's header lacks a declared column."""
+
+
 class Field(NamedTuple):
     """A declared column: its name in the file's header, its name in the result, and how to parse its text."""
 
@@ -80,3 +90,51 @@ def read_records(inbox: DataFrame, fields: Sequence[Field], separator: Column |
             "raw_record",
         )
     )
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The paths of the CSV files below ``folder`` by their first line, escaped so that no name is taken for a glob."""
+    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}", lineSep="\n").text(folder)
+    headers = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\s\ufeff]"))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "line").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_path")))
+    )
+    return {
+        header: [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths]
+        for header, paths in headers.collect()
+    }
+
+
+def _typed(text: Column, declared: StructField) -> Column:
+    """Text as its declared type, with NaN as null. Text that is no such value stops the job and names its file."""
+    if declared.dataType == StringType():
+        return text.alias(declared.name)
+    fault = F.format_string(f"%s holds '%s' as {declared.name}.", F.col("_metadata.file_path"), text)
+    value = F.coalesce(text.try_cast(declared.dataType), F.when(F.trim(text) != "", F.raise_error(fault)))
+    return (nan_to_null(value) if declared.dataType == DoubleType() else value).alias(declared.name)
+
+
+def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """The columns of ``schema`` and the ``file_path`` from every CSV file below ``folder``, in whatever order they lie.
+
+    Other columns are ignored and empty text is null. Files that lack a declared column are refused before any is
+    loaded. A file is one task if fields may hold line breaks; without ``multi_line``, large files are split.
+    """
+    table = spark.createDataFrame([], StructType([*schema, StructField("file_path", StringType())])).limit(0)
+    for header, paths in _files_by_header(spark, folder).items():
+        names = [name.strip() for name in next(csv.reader([header.strip("\ufeff\r")]))]
+        if missing := [name for name in schema.names if name not in names]:
+            raise MissingColumnsError(f"{len(paths)} files lack the columns {missing}, such as {paths[0]}")
+        line_end = "\r\n" if header.endswith("\r") else "\n"
+        cells = (
+            spark.read.schema(", ".join(f"cell_{place} string" for place in range(len(names))))
+            .options(header=True, escape='"', multiLine=multi_line, lineSep=line_end, mode="FAILFAST")
+            .csv(paths)
+        )
+        columns = (_typed(F.col(f"cell_{names.index(declared.name)}"), declared) for declared in schema)
+        table = table.unionByName(cells.select(*columns, "_metadata.file_path"))
+    return table

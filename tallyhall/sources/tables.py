@@ -1,8 +1,7 @@
-"""The input tables and their declared schemas. Nothing is inferred from the data."""
+"""The declared schemas of the input tables, and the inbox of raw files. Nothing is inferred from the data."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyhall import files
 
@@ -38,57 +37,29 @@ SCHEMAS = {
     "source_files": """
         file_id bigint, programme_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary""",
 }
-_RAW_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+RAW_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-Reader = DataFrameReader | DataStreamReader
 
+def raw_files_as_inbox(raw: DataFrame, root: str) -> DataFrame:
+    """Present the ``binaryFile`` rows below ``root`` as ``source_files``, with ids taken from their paths.
 
-def read_csv(reader: Reader, path: str, schema: str, separator: str = ",") -> DataFrame:
-    """Read headed CSV whose columns are those of ``schema``, in order.
-
-    A header that disagrees with the schema is an error. An empty or unparsable field is null.
+    A file belongs to the programme that a folder such as ``programme=7`` in its path names. Without one, its
+    ``programme_id`` is null, so that its overrides or map can never be taken for another programme's.
     """
-    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "sep": separator}
-    return reader.schema(schema).options(**options).csv(path)
-
-
-def read_raw_files(reader: Reader, root: str, programme_id: int = 1) -> DataFrame:
-    """Present one programme's files below the URI ``root`` as ``source_files``, with ids taken from their paths."""
-    file_path = F.substring("path", F.lit(len(root) + 2), F.length("path"))
-    return reader.load(root, "binaryFile", _RAW_FILES, recursiveFileLookup=True).select(
+    file_path = F.substring("path", F.lit(len(files.qualified(raw.sparkSession, root)) + 2), F.length("path"))
+    programme = F.regexp_extract(file_path, r"(?:\A|/)programme(?:_id)?=(-?[0-9]+)/", 1)
+    return raw.select(
         F.xxhash64(file_path).alias("file_id"),
-        F.lit(programme_id).cast("bigint").alias("programme_id"),
+        programme.try_cast("bigint").alias("programme_id"),
         file_path.alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Find a table in ``data_dir``, as ``name.parquet``, ``name.csv`` or a plain folder ``name``."""
-    for ending in (".parquet", ".csv", ""):
-        path = f"{data_dir}/{name}{ending}"
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"No table {name} in {data_dir}")
-
-
-def read_table_at(spark: SparkSession, path: str, name: str, reader: Reader | None = None) -> DataFrame:
-    """Read the table ``name`` from ``path``; as a stream if ``reader`` is a stream reader.
-
-    A plain folder holds Parquet or, for the inbox, the raw files themselves.
-    """
-    path, reader = path.rstrip("/"), reader or spark.read
-    if path.endswith(".csv"):
-        return read_csv(reader, path, SCHEMAS[name])
-    if name == "source_files" and not path.endswith(".parquet"):
-        return read_raw_files(reader, files.qualified(spark, path))
-    return reader.schema(SCHEMAS[name]).parquet(path)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table_at(spark, table_path(spark, data_dir, name), name)
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+    """Read the inbox: the table ``<path>.parquet`` if there is one, else the raw files in the folder ``path``."""
+    path = path.rstrip("/").removesuffix(".parquet")
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(SCHEMAS["source_files"]).parquet(f"{path}.parquet")
+    return raw_files_as_inbox(spark.read.load(path, "binaryFile", RAW_FILES, recursiveFileLookup=True), path)

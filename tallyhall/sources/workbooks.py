@@ -1,15 +1,23 @@
 """Grant workbooks in the inbox, read in parallel into one table of sheet rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import io
+import posixpath
+import string
+import zipfile
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhall.sources.xlsx import SheetRows, read_sheets
 from tallyhall.workspace import spread
 
+SheetRows = dict[int, dict[int, str]]
+
+_STREAM_ABOVE_BYTES = 8 << 20
+
 # A record is either a sheet row, which has a row_no, or the outcome of reading a sheet or file, which has none.
 _RECORD = pa.schema(
     {
@@ -28,6 +36,76 @@ _RECORD = pa.schema(
 )
 
 
+# --- The stored text of an XLSX file's cells ---
+
+
+def read_sheets(content: bytes, wanted: Collection[str]) -> dict[str, SheetRows]:
+    """The filled cells of each wanted sheet that the file has, by row number and then column number."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts, strings = {}, []
+        for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            parts[link.attrib["Id"]] = part
+            if link.get("Type", "").endswith("/sharedStrings"):
+                strings = [_joined_text(item) for item in _elements(archive, part, "si")]
+        sheets = {}
+        for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+            attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
+            if attributes["name"] in wanted and attributes["name"] not in sheets:
+                sheets[attributes["name"]] = _filled_rows(archive, parts[attributes["id"]], strings)
+        return sheets
+
+
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name. A large part is streamed, which is slower but frees each element after use."""
+    with archive.open(part) as stream:
+        if archive.getinfo(part).file_size <= _STREAM_ABOVE_BYTES:
+            root = ElementTree.parse(stream).getroot()
+            yield from root.iter(root.tag[: root.tag.find("}") + 1] + name)
+            return
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
+
+
+def _joined_text(item: ElementTree.Element) -> str:
+    """Plain or styled text in reading order, without phonetic hints."""
+    pieces = (piece for child in item if not child.tag.endswith("}rPh") for piece in child.iter())
+    return "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
+
+
+def _column_number(letters: str) -> int:
+    last = ord(letters[-1]) - ord("A") + 1
+    return last if len(letters) == 1 else 26 * _column_number(letters[:-1]) + last
+
+
+def _cell_text(cell: ElementTree.Element, strings: list[str]) -> str | None:
+    for child in cell:
+        if child.tag.endswith("}v") and child.text:
+            return strings[int(child.text)] if cell.get("t") == "s" else child.text
+        if child.tag.endswith("}is"):
+            return _joined_text(child)
+    return None
+
+
+def _filled_rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> SheetRows:
+    """Rows and cells may omit their address, and then follow the one before."""
+    rows: SheetRows = {}
+    row_no = 0
+    for row in _elements(archive, part, "row"):
+        row_no, column = int(row.get("r", row_no + 1)), 0
+        for cell in row:
+            address = cell.get("r")
+            column = _column_number(address.rstrip(string.digits)) if address else column + 1
+            if text := _cell_text(cell, strings):
+                rows.setdefault(row_no, {})[column] = text
+    return rows
+
+
+# --- The scan ---
+
+
 def _sheet_rows(rows: SheetRows) -> list[dict] | None:
     """The rows below the header, or None if the header lacks a label column. Of equal headers the leftmost counts."""
     columns: dict[str, int] = {}

@@ -1,6 +1 @@
-"""Reports kept current by Structured Streaming.
-
-Entries arrive months late and must still count, so no job has a watermark. Aggregates keep state
-the size of their result; other jobs keep none and consult their stored table. Only event coverage also remembers
-the articles it has counted.
-"""
+"""Reports kept current by Structured Streaming."""

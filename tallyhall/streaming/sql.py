@@ -1,8 +1,6 @@
 """What each stream's stored table holds once all input has arrived, in DuckDB SQL."""
 
-from tallyhall.functions.sql import friday, total, truncated_sum
-from tallyhall.plans.media.sql import REGION_TAGS
-from tallyhall.plans.schools.sql import CANONICAL_WARDS, SCHOOL_MENTIONS
+from tallyhall.plans.sql import CANONICAL_WARDS, REGION_TAGS, SCHOOL_MENTIONS, friday, total, truncated_sum
 
 WEEKLY_TOTALS = f"""
 SELECT programme_id, {friday("event_date")} AS week_ending, count(*) AS entries,

@@ -5,8 +5,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import cache, wraps
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,66 +55,46 @@ def _stages_folder(spark: SparkSession) -> str:
     return path
 
 
-def _new_stage(spark: SparkSession) -> str:
-    path = f"{_stages_folder(spark)}/{uuid.uuid4().hex}"
-    _block_stages.get([]).append(path)
-    return path
-
+def materialise(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into a Parquet table in the shared folder.
 
-def _write_stage(frame: DataFrame, path: str) -> DataFrame:
+    The result survives the loss of any executor and has no lineage. Unlike with ``checkpoint()``, later plans prune its
+    columns and see its true size. It lasts as long as the application or the enclosing ``temporary_stages`` block.
+    """
+    path = f"{_stages_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    _block_stages.get([]).append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into a Parquet table in the shared folder.
+@contextmanager
+def temporary_stages(spark: SparkSession, free_shuffles: bool = False) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the tables that it materialised, except through the function that it is given.
 
-    The result survives the loss of any executor and has no lineage. Later plans prune its columns and see its true
-    size when they choose a join. It lasts as long as the application or the enclosing ``temporary_stages`` block.
+    With ``free_shuffles``, each step's shuffle files go as soon as the step is written, instead of whenever Spark
+    next collects its garbage. A job of many steps then needs the disk of its largest, not of all.
     """
-    return _write_stage(frame, _new_stage(frame.sparkSession))
+    outer, made = _block_stages.get([]), []
 
+    def keep(result: DataFrame) -> DataFrame:
+        stored = materialise(result)
+        outer.append(made.pop())
+        return stored
 
-@contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove, when the block ends, the tables that were materialised inside it."""
-    made: list[str] = []
-    outer = _block_stages.set(made)
+    token, setting = _block_stages.set(made), spark.conf.get(_DROP_FINISHED_SHUFFLES)
+    if free_shuffles:
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
     try:
-        yield
+        yield keep
     finally:
-        _block_stages.reset(outer)
+        if free_shuffles:
+            spark.conf.set(_DROP_FINISHED_SHUFFLES, setting)
+        _block_stages.reset(token)
         for path in made:
             stage = spark._jvm.org.apache.hadoop.fs.Path(path)
             stage.getFileSystem(spark._jsc.hadoopConfiguration()).delete(stage, True)
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator of many steps, whose first argument is a table, leave only its materialised result on disk.
-
-    Each step's shuffle files go when that step is written, and its stages when the result is.
-    """
-
-    @wraps(operator)
-    def run(frame: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
-        spark = frame.sparkSession
-        result = _new_stage(spark)
-        with temporary_stages(spark), session_setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
-            return _write_stage(operator(frame, *args, **kwargs), result)
-
-    return run
-
-
 def materialise_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``frame`` and take whole-table ``aggregates`` in the same pass."""
     observation = Observation()
@@ -122,15 +102,6 @@ def materialise_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for one block, such as a stream's batch. A lost part is recomputed."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work that costs far more than the size of its rows suggests."""
     return max(spark.sparkContext.defaultParallelism, 2)
@@ -145,5 +116,5 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; wait for all, then return their results or the first error."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

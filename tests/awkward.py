@@ -5,12 +5,13 @@ import math
 import random
 from datetime import date, datetime
 
-from tallyhall.plans.grants.scorecards import DEFINITIONS, REQUESTS, cells_of
-from tallyhall.plans.grants.themes import ART_FORMS
-from tallyhall.plans.programme.volunteers import FUNNEL_STAGES, SHIFT_MEASURES
-from tallyhall.settings import GRANTS, PLATFORMS
+from tallyhall.plans.grants import ART_FORMS
+from tallyhall.plans.programme import FUNNEL_STAGES, SHIFT_MEASURES
+from tallyhall.plans.scorecards import DEFINITIONS, REQUESTS
+from tallyhall.settings import GRANTS, PLATFORMS, Cell
 from tests.support import xlsx
 
+_DEFINED_CELLS = [Cell(term.theme, metric) for term in DEFINITIONS for metric in (term.metric, *term.aliases)]
 PROGRAMMES = [1, 1, 2, -3, 2**40]
 COUNTS = [None, 0, 1, 2, 7, -4, 3 * 2**31]
 AMOUNTS = [None, math.nan, 0.0, -0.0, 0.1, 0.2, 0.7, 0.5, -1.5, 30.0, 1150.0, 99_000.0, 4e9]
@@ -36,7 +37,7 @@ TAGS = [None, "", ";", "Local", "Local;Local", "\u00a0National\t; Regional ", "l
 
 CELLS = [None, None, "", " ", "0", "1", "2", "3", "6", "9", "12", " 7\t", "2.5", "-2", "+3", ".5", "6.", "1e2", "0.25"]
 CELLS += ["1,000", "5d", "NaN", "Infinity", "1e999", "0x10", "£250", "１２", "4\n", "\u00a04", "12500.0625", "-", "1e"]
-LABELS = [*cells_of(DEFINITIONS), *REQUESTS, ("WORKFORCE\u00a0", " TOTAL\t"), ("Workforce", "Artists"), ("", "")]
+LABELS = [*_DEFINED_CELLS, *REQUESTS, ("WORKFORCE\u00a0", " TOTAL\t"), ("Workforce", "Artists"), ("", "")]
 LABELS += [(None, "Orphan"), ("BIDS", None), (None, None), ("007", "a,b"), ("007", "a b"), ("007", "total")]
 LABELS += [('Q: "a", b=%/é', 'Say "x"\ny'), ("LONG " * 70, "🎪"), ("LONG " * 70, "～"), ("(FUNDED)", "x")]
 LABELS += [("- APPLIED", "x"), ("ADVICE", "Sessions offerd"), ("ADVICE", "Sesions offerd"), ("ADVICE", "???")]

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhall.session import build_session
 from tallyhall.sources.tables import SCHEMAS
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
 
 
@@ -44,3 +47,16 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

@@ -47,6 +47,12 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def current_tree(output):
+    """The text of each file in the site's current tree, by its path."""
+    tree = output / "site_files" / (output / "site_files" / "CURRENT").read_text()
+    return {str(path.relative_to(tree)): path.read_text("utf-8") for path in tree.rglob("*") if path.is_file()}
+
+
 def query(data_dir, statement):
     """Run DuckDB SQL with each table of ``data_dir`` as a view."""
     connection = duckdb.connect(config={"threads": 2})
@@ -86,6 +92,21 @@ def evaluate(spark, expression, values, kind="string"):
     return [value for (value,) in frame.select(expression).collect()]
 
 
+def shuffled_rows(frame):
+    """Run ``frame`` and count the rows that its shuffles write."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -1,5 +1,7 @@
 """Jobs that SQL cannot state are compared with plain Python."""
 
+import csv
+import io
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -7,9 +9,8 @@ from functools import cache
 import pytest
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.grants import sql as grants
-from tallyhall.plans.inbox.sql import HEXES
-from tallyhall.plans.programme.overrides import HEADLINE_TITLES
+from tallyhall.plans import sql
+from tallyhall.plans.programme import HEADLINE_TITLES
 from tallyhall.settings import GRANTS
 from tests import brute_force
 from tests.support import assert_same_rows, query, read_rows, write_tables
@@ -46,23 +47,41 @@ def test_grant_report(spark, data_dir, workbooks_as_rows):
     statement = " UNION ALL ".join(
         f"SELECT workbook_id, '{report}', count(*), sum({value})::DOUBLE FROM ({rows}) GROUP BY ALL"
         for report, value, rows in [
-            ("theme_tables", "value", grants.THEME_TABLES),
-            ("area_metrics", "value", grants.AREA_METRICS),
-            ("strand_summary", "total_project + total_revenue", grants.STRAND_SUMMARY),
+            ("theme_tables", "value", sql.THEME_TABLES),
+            ("area_metrics", "value", sql.AREA_METRICS),
+            ("strand_summary", "total_project + total_revenue", sql.STRAND_SUMMARY),
         ]
     )
     assert_same_rows(jobs()["grant_report"](spark, data_dir), query(workbooks_as_rows, statement).fetchall())
 
 
 def test_diversity_report(spark, data_dir, workbooks_as_rows):
-    counts = query(workbooks_as_rows, grants.APPLIED_VS_FUNDED).fetchall()
+    counts = query(workbooks_as_rows, sql.APPLIED_VS_FUNDED).fetchall()
     expected = [(*row[:4], row[2].lower().replace(" ", "_"), *row[4:]) for row in counts]
     assert_same_rows(jobs()["diversity_report"](spark, data_dir), expected)
 
 
+def test_site_files(spark, data_dir, workbooks_as_rows):
+    lines = {row[:3]: list(row[4:]) for row in query(workbooks_as_rows, sql.THEME_CSV_LINES).fetchall()}
+    ward_rows = f"SELECT a.* FROM ({sql.AREA_METRICS}) a JOIN wards ON ward_code = wd21cd ORDER BY line_no, 4, row_no"
+    for workbook, scheme, _, code, theme, name, value in query(workbooks_as_rows, ward_rows).fetchall():
+        line = io.StringIO()
+        csv.writer(line).writerow([code, theme, name, value])
+        lines.setdefault((workbook, scheme, theme), []).append(line.getvalue().removesuffix("\r\n"))
+    tables = f"""SELECT workbook_id, scheme, theme, {sql.slug("theme")} FROM ({sql.CLEAN_METRICS})
+        GROUP BY workbook_id, scheme, theme ORDER BY min(row_no)"""
+    expected = {}
+    for workbook, scheme, theme, slug in query(workbooks_as_rows, tables).fetchall():
+        if theme not in GRANTS.staged_diversity_themes:
+            header = ["ward_code,metric,ward_name,value"] if theme in GRANTS.ward_themes else []
+            content = "".join(f"{line}\n" for line in header + lines.get((workbook, scheme, theme), []))
+            expected[workbook, f"{workbook}/{scheme}/{slug}.csv"] = content
+    assert_same_rows(jobs()["grant_site_files"](spark, data_dir), [(*file, text) for file, text in expected.items()])
+
+
 def test_stream_workbook_inbox(spark, data_dir, workbooks_as_rows):
     statement = f"""
-        SELECT workbook_id, count(DISTINCT scheme), count(*), sum(total) FROM ({grants.CLEAN_METRICS}) GROUP BY ALL"""
+        SELECT workbook_id, count(DISTINCT scheme), count(*), sum(total) FROM ({sql.CLEAN_METRICS}) GROUP BY ALL"""
     sums = {row[0]: row[1:] for row in query(workbooks_as_rows, statement).fetchall()}
     expected = [
         (file["file_id"], file["programme_id"], "unreadable" if cells is None else "loaded")
@@ -146,7 +165,7 @@ def test_hex_distance_to_activity(spark, data_dir):
     events = read_rows(data_dir, "events_by_ward")
     active = {(row["programme_id"], row["ward_code"]) for row in events if (row["event_count"] or 0) > 0}
     maps = defaultdict(dict)
-    placed = f"SELECT file_id, programme_id, ward_code, q, r FROM ({HEXES}) WHERE q IS NOT NULL AND r IS NOT NULL"
+    placed = f"SELECT file_id, programme_id, ward_code, q, r FROM ({sql.HEXES}) WHERE q IS NOT NULL AND r IS NOT NULL"
     for file_id, programme, code, q, r in query(data_dir, placed).fetchall():
         maps[file_id, programme][code] = (2 * q + r % 2, r)
     expected = []

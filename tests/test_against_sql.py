@@ -5,83 +5,77 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.grants import sql as grants
-from tallyhall.plans.inbox import sql as inbox
-from tallyhall.plans.media import sql as media
-from tallyhall.plans.programme import sql as programme
-from tallyhall.plans.schools import sql as schools
-from tallyhall.plans.site import sql as site
-from tallyhall.plans.social import sql as social
+from tallyhall.plans import sql
 from tallyhall.streaming import sql as streaming
 from tests.support import assert_same_rows, query
 
 STATEMENTS = {
-    "programme_report": programme.PROGRAMME_REPORT_CHECKS,
-    "event_headlines": programme.EVENT_HEADLINES,
-    "weekly_engagement": schools.WEEKLY_ENGAGEMENT,
-    "entity_engagement_counts": schools.ENGAGEMENTS_BY_SCHOOL,
-    "area_coverage": schools.AREA_COVERAGE,
-    "engagement_headlines": schools.ENGAGEMENT_HEADLINES,
-    "volunteers_by_area": programme.VOLUNTEERS_BY_AREA,
-    "volunteer_headlines": programme.VOLUNTEER_HEADLINES,
-    "media_by_medium": media.ARTICLES_BY_MEDIUM,
-    "media_monthly_tags": media.MONTHLY_TAGS,
-    "media_headlines": media.MEDIA_HEADLINES,
-    "social_headlines": social.SOCIAL_HEADLINES,
-    "clean_metric_sheets": grants.CLEAN_METRICS,
-    "theme_tables": grants.THEME_TABLES,
-    "area_metrics": grants.AREA_METRICS,
-    "strand_summary": grants.STRAND_SUMMARY,
-    "applied_vs_funded": grants.APPLIED_VS_FUNDED,
-    "scheme_scorecard": grants.SCHEME_SCORECARD,
-    "strand_scorecard": grants.STRAND_SCORECARD,
-    "site_data_build": site.SCHEME_PANELS,
-    "area_map_table": site.VOLUNTEER_MAP,
-    "school_engagement_map": site.SCHOOL_ENGAGEMENT_MAP,
-    "grant_ward_maps": site.GRANT_WARD_MAPS,
-    "labelled_kpis": site.LABELLED_MEDIA_FIGURES,
-    "labelled_series": site.LABELLED_PUPIL_SERIES,
-    "kpi_lookup": grants.KPI_LOOKUP,
-    "labelled_dates": site.LABELLED_DATES,
-    "labelled_cells": site.LABELLED_CELLS,
-    "funded_art_forms": grants.FUNDED_ART_FORMS,
-    "theme_csv_export": grants.THEME_CSV_LINES,
-    "layout_scan": inbox.LAYOUT_ROWS,
-    "media_export": media.MEDIA_EXPORT,
-    "metrics_dataset": grants.METRICS_BY_FOLDER,
-    "sheet_usage": grants.SHEET_USAGE,
-    "theme_catalogue": grants.THEME_CATALOGUE,
-    "decode_list_column": schools.DECODED_LISTS,
-    "media_union_sorted": media.TIMELINE,
-    "fuzzy_canonicalize": schools.CANONICAL_WARDS,
-    "fuzzy_school_match": schools.SCHOOL_MATCHES,
-    "spine_join": grants.SPINE_SUMMARY,
-    "label_join": grants.SUMMARY_BY_METRIC,
-    "paired_inner_join": grants.STAGE_PAIRS,
-    "resample_weekly": schools.WEEKLY_SERIES_BY_PROGRAMME,
-    "reconcile_totals": grants.RECONCILED_TOTALS,
-    "unassigned_residual": programme.UNASSIGNED_RESIDUAL,
-    "grant_quarterly_upsert": grants.CURRENT_METRICS,
-    "social_weekly_upsert": social.CURRENT_WEEKS,
-    "media_monthly_refresh": media.MONTHLY_SUMMARY,
-    "grant_revision_diff": grants.REVISION_DIFF,
-    "grant_cell_validation": grants.FAULTY_CELLS,
-    "subtotal_audit": grants.SUBTOTAL_AUDIT,
-    "ward_match_review": grants.WARD_MATCH_REVIEW,
-    "school_event_validation": schools.ENTRY_PROBLEMS,
-    "volunteer_cumulative_audit": programme.CUMULATIVE_AUDIT,
-    "media_feed_overlap": media.FEED_OVERLAP,
-    "grant_quarterly_accrual": grants.QUARTERLY_ACCRUAL,
-    "diversity_success_rates": grants.SUCCESS_RATES,
-    "diversity_safe_release": grants.SAFE_RELEASE,
-    "latest_value_headlines": programme.LATEST_VALUE_HEADLINES,
-    "ticket_monthly_flows": programme.TICKET_MONTHLY_FLOWS,
-    "social_weekly_combined": social.COMBINED_WEEKS,
-    "ward_profile": programme.WARD_PROFILE,
-    "volunteer_funnel": programme.VOLUNTEER_FUNNEL,
-    "unengaged_schools": schools.UNENGAGED_SCHOOLS,
-    "unique_schools_by_week": schools.UNIQUE_SCHOOLS_BY_WEEK,
-    "media_top_outlets": media.TOP_OUTLETS,
+    "programme_report": sql.PROGRAMME_REPORT_CHECKS,
+    "event_headlines": sql.EVENT_HEADLINES,
+    "weekly_engagement": sql.WEEKLY_ENGAGEMENT,
+    "entity_engagement_counts": sql.ENGAGEMENTS_BY_SCHOOL,
+    "area_coverage": sql.AREA_COVERAGE,
+    "engagement_headlines": sql.ENGAGEMENT_HEADLINES,
+    "volunteers_by_area": sql.VOLUNTEERS_BY_AREA,
+    "volunteer_headlines": sql.VOLUNTEER_HEADLINES,
+    "media_by_medium": sql.ARTICLES_BY_MEDIUM,
+    "media_monthly_tags": sql.MONTHLY_TAGS,
+    "media_headlines": sql.MEDIA_HEADLINES,
+    "social_headlines": sql.SOCIAL_HEADLINES,
+    "clean_metric_sheets": sql.CLEAN_METRICS,
+    "theme_tables": sql.THEME_TABLES,
+    "area_metrics": sql.AREA_METRICS,
+    "strand_summary": sql.STRAND_SUMMARY,
+    "applied_vs_funded": sql.APPLIED_VS_FUNDED,
+    "scheme_scorecard": sql.SCHEME_SCORECARD,
+    "strand_scorecard": sql.STRAND_SCORECARD,
+    "site_data_build": sql.SCHEME_PANELS,
+    "area_map_table": sql.VOLUNTEER_MAP,
+    "school_engagement_map": sql.SCHOOL_ENGAGEMENT_MAP,
+    "grant_ward_maps": sql.GRANT_WARD_MAPS,
+    "labelled_kpis": sql.LABELLED_MEDIA_FIGURES,
+    "labelled_series": sql.LABELLED_PUPIL_SERIES,
+    "kpi_lookup": sql.KPI_LOOKUP,
+    "labelled_dates": sql.LABELLED_DATES,
+    "labelled_cells": sql.LABELLED_CELLS,
+    "funded_art_forms": sql.FUNDED_ART_FORMS,
+    "theme_csv_export": sql.THEME_CSV_LINES,
+    "layout_scan": sql.LAYOUT_ROWS,
+    "media_export": sql.MEDIA_EXPORT,
+    "metrics_dataset": sql.METRICS_BY_FOLDER,
+    "sheet_usage": sql.SHEET_USAGE,
+    "theme_catalogue": sql.THEME_CATALOGUE,
+    "decode_list_column": sql.DECODED_LISTS,
+    "media_union_sorted": sql.TIMELINE,
+    "fuzzy_canonicalize": sql.CANONICAL_WARDS,
+    "fuzzy_school_match": sql.SCHOOL_MATCHES,
+    "spine_join": sql.SPINE_SUMMARY,
+    "label_join": sql.SUMMARY_BY_METRIC,
+    "paired_inner_join": sql.STAGE_PAIRS,
+    "resample_weekly": sql.WEEKLY_SERIES_BY_PROGRAMME,
+    "reconcile_totals": sql.RECONCILED_TOTALS,
+    "unassigned_residual": sql.UNASSIGNED_RESIDUAL,
+    "grant_quarterly_upsert": sql.CURRENT_METRICS,
+    "social_weekly_upsert": sql.CURRENT_WEEKS,
+    "media_monthly_refresh": sql.MONTHLY_SUMMARY,
+    "grant_revision_diff": sql.REVISION_DIFF,
+    "grant_cell_validation": sql.FAULTY_CELLS,
+    "subtotal_audit": sql.SUBTOTAL_AUDIT,
+    "ward_match_review": sql.WARD_MATCH_REVIEW,
+    "school_event_validation": sql.ENTRY_PROBLEMS,
+    "volunteer_cumulative_audit": sql.CUMULATIVE_AUDIT,
+    "media_feed_overlap": sql.FEED_OVERLAP,
+    "grant_quarterly_accrual": sql.QUARTERLY_ACCRUAL,
+    "diversity_success_rates": sql.SUCCESS_RATES,
+    "diversity_safe_release": sql.SAFE_RELEASE,
+    "latest_value_headlines": sql.LATEST_VALUE_HEADLINES,
+    "ticket_monthly_flows": sql.TICKET_MONTHLY_FLOWS,
+    "social_weekly_combined": sql.COMBINED_WEEKS,
+    "ward_profile": sql.WARD_PROFILE,
+    "volunteer_funnel": sql.VOLUNTEER_FUNNEL,
+    "unengaged_schools": sql.UNENGAGED_SCHOOLS,
+    "unique_schools_by_week": sql.UNIQUE_SCHOOLS_BY_WEEK,
+    "media_top_outlets": sql.TOP_OUTLETS,
     "stream_weekly_engagement": streaming.WEEKLY_TOTALS,
     "stream_media_monthly_tags": streaming.REGION_TAG_COUNTS,
     "stream_media_distinct_articles": streaming.DISTINCT_ARTICLES,
@@ -89,7 +83,8 @@ STATEMENTS = {
     "stream_ward_engagement": streaming.WARD_TOTALS,
     "stream_school_spells": streaming.SCHOOL_SPELLS,
     "stream_event_coverage": streaming.EVENT_COVERAGE,
-    "metric_alias_groups": grants.METRIC_ALIAS_GROUPS,
+    "metric_alias_groups": sql.METRIC_ALIAS_GROUPS,
+    "configured_reports": sql.CORRECTED_REPORT_CHECKS,
 }
 
 

@@ -10,14 +10,11 @@ import numpy as np
 import pytest
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.grants.segments import art_form_segments
-from tallyhall.plans.grants.sql import ART_FORM_APPLICATIONS
-from tallyhall.plans.grants.themes import ART_FORMS
-from tallyhall.plans.media.regions import predicted_regions
-from tallyhall.plans.media.sketches import frequent_tags, reach_quantiles
-from tallyhall.plans.media.sql import EXACT_TAG_COUNTS, REACH_VALUES
-from tallyhall.plans.schools.reach import estimated_unique_schools, monthly_school_sketches
-from tallyhall.plans.schools.sql import EXACT_UNIQUE_SCHOOLS
+from tallyhall.plans.grant_reviews import art_form_segments
+from tallyhall.plans.grants import ART_FORMS
+from tallyhall.plans.media import frequent_tags, predicted_regions, reach_quantiles
+from tallyhall.plans.schools import estimated_unique_schools, monthly_school_sketches
+from tallyhall.plans.sql import ART_FORM_APPLICATIONS, EXACT_TAG_COUNTS, EXACT_UNIQUE_SCHOOLS, REACH_VALUES
 from tallyhall.settings import MEDIA
 from tests.support import query, read_rows, rows_of, table
 

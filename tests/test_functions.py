@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhall.functions import dates, labels, lists, numbers, sums, text, themes
-from tallyhall.functions.similarity import name_score
-from tallyhall.functions.weighted_similarity import weighted_score
+from tallyhall.functions import dates, numbers, text
+from tallyhall.functions.similarity import name_score, weighted_score
 from tallyhall.settings import Scheme
 from tests import brute_force
 from tests.support import evaluate, session_settings
@@ -37,8 +37,15 @@ def test_whole_numbers_fit_64_bits(spark):
 
 
 def test_rounding_and_truncation(spark):
-    check(spark, numbers.round_to_int("x"), {2.5: 2, 3.5: 4, -2.5: -2, 2.51: 3, 1e30: None}, "double")
-    check(spark, numbers.truncate_to_int("x"), {2.9: 2, -2.9: -2, math.inf: None}, "double")
+    check(spark, numbers.round_to_int("x"), {2.5: 2, 3.5: 4, -2.5: -2, 2.51: 3, None: None}, "double")
+    check(spark, numbers.truncate_to_int("x"), {2.9: 2, -2.9: -2, None: None}, "double")
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("to_int", [numbers.round_to_int, numbers.truncate_to_int, numbers.truncated_sum])
+def test_a_figure_beyond_64_bits_is_an_error(spark, to_int, ansi):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="64 bits"):
+        evaluate(spark, to_int("x"), [1e19], "double")
 
 
 def test_whole_percentages_are_truncated(spark):
@@ -55,12 +62,13 @@ def test_whole_percentages_are_truncated(spark):
         ([2.0**53, 1.0, 1.0, 1.0], 2.0**53 + 4, 2**53 + 3),
         ([2.0**62, 2.0**61, -0.5], 2.0**62 + 2.0**61, 2**62 + 2**61 - 1),
         ([123456789.1, 0.2, -0.3], 123456789.0, 123456789),
-        ([1e30, 1.0], 1e30, None),
+        ([0.9999999999999], 0.9999999999999, 0),
+        ([5.0, 1e-30, -5.0], 1e-30, 0),
         ([], 0.0, 0),
     ],
 )
 def test_sums_are_exact(spark, values, exact, truncated):
-    both = F.struct(sums.exact_sum("x"), sums.truncated_sum("x"))
+    both = F.struct(numbers.exact_sum("x"), numbers.truncated_sum("x"))
     assert evaluate(spark, both, values, "double") == [(exact, truncated)]
 
 
@@ -73,12 +81,12 @@ def test_white_space_of_any_kind_is_stripped(spark):
 
 
 def test_theme_labels(spark):
-    check(spark, themes.clean_theme("x"), {"AGE (FUNDED)\t": "AGE - FUNDED", "AGE (Applied)": "AGE (Applied)"})
-    check(spark, themes.theme_stage("x"), {"AGE - FUNDED": "FUNDED", "- APPLIED": "APPLIED", "AGE -FUNDED": None})
+    check(spark, text.clean_theme("x"), {"AGE (FUNDED)\t": "AGE - FUNDED", "AGE (Applied)": "AGE (Applied)"})
+    check(spark, text.theme_stage("x"), {"AGE - FUNDED": "FUNDED", "- APPLIED": "APPLIED", "AGE -FUNDED": None})
     check(
-        spark, themes.base_theme("x"), {"AGE \t- APPLIED": "AGE", "A - FUNDED - APPLIED": "A - FUNDED", "BIDS": "BIDS"}
+        spark, text.base_theme("x"), {"AGE \t- APPLIED": "AGE", "A - FUNDED - APPLIED": "A - FUNDED", "BIDS": "BIDS"}
     )
-    check(spark, themes.theme_slug("x"), {"WEB/PORTAL USE": "web_portal_use", "A (B) - FUNDED": "a_b_funded"})
+    check(spark, text.theme_slug("x"), {"WEB/PORTAL USE": "web_portal_use", "A (B) - FUNDED": "a_b_funded"})
     assert Scheme("Civic Pillars 2024 ", "revenue").key == "civic_pillars"
 
 
@@ -92,23 +100,23 @@ def test_number_labels(spark):
         999.9996: "1,000",
         None: None,
     }
-    check(spark, labels.number_label("x"), cases | {1e21: "1,000,000,000,000,000,000,000"}, "double")
-    check(spark, labels.number_label("x", "£"), {-1234: "£-1,234", 2**63 - 1: f"£{2**63 - 1:,}"}, "bigint")
+    check(spark, numbers.number_label("x"), cases | {1e21: "1,000,000,000,000,000,000,000"}, "double")
+    check(spark, numbers.number_label("x", "£"), {-1234: "£-1,234", 2**63 - 1: f"£{2**63 - 1:,}"}, "bigint")
 
 
 def test_compact_labels(spark):
     cases = {-5000: "-5000", 1000: "1000", 1001: "1.0k", 1150: "1.2k", 1250: "1.3k", 100_000: "100.0k", 100_500: "101k"}
     cases |= {10**6: "1000k", 10**6 + 1: "1.0M", 10**9: "1000.0M", 1_049_999_999: "1.0B", 10**18: "1000000000.0B"}
-    check(spark, labels.compact_label("x"), cases, "bigint")
+    check(spark, numbers.compact_label("x"), cases, "bigint")
 
 
 def test_percent_labels(spark):
     cases = {346: "65.9%", 456: "50.0%", 1848: "12.34%", 100: "228.0%", 3200: "7.12%", 10**7: "0.0%", 0: None}
-    check(spark, labels.percent_label(F.lit(228), "x"), cases, "bigint")
+    check(spark, numbers.percent_label(F.lit(228), "x"), cases, "bigint")
 
 
 def test_short_labels_count_code_points(spark):
-    check(spark, labels.short_label("x", upper=True), {"🎪côte": "🎪CÔ", "ab": "AB", None: None})
+    check(spark, text.short_label("x", upper=True), {"🎪côte": "🎪CÔ", "ab": "AB", None: None})
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Kiritimati", "America/Sao_Paulo"])
@@ -116,7 +124,7 @@ def test_dates_in_any_time_zone(spark, zone):
     days = {1: "1st", 2: "2nd", 3: "3rd", 4: "4th", 11: "11th", 12: "12th", 13: "13th", 21: "21st", 22: "22nd"}
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         cases = {date(2018, 11, day): f"{nth} Nov 2018" for day, nth in days.items()}
-        check(spark, labels.date_label("x", "day_month_year"), cases | {None: None}, "date")
+        check(spark, dates.date_label("x", "day_month_year"), cases | {None: None}, "date")
         weeks = {date(2022, 11, day): date(2022, 11, friday) for day, friday in {1: 4, 4: 4, 5: 11}.items()}
         check(spark, dates.week_ending("x"), weeks, "date")
         check(spark, dates.decimal_year("x"), {date(2023, 1, 1): 2023.0, date(2024, 7, 2): 2024.5}, "date")
@@ -129,19 +137,19 @@ def test_printed_lists(spark):
         r"""["B's", 'a\'\\\n', 'None', '']""": ["B's", "a'\\n", "None", ""],
     }
     broken = ["", "bare", "['cut", "[,]", "['a' 'b']", "['a',,]", "[1]", "['a'] x", "[NoneNone]"]
-    check(spark, lists.decode_list("x"), decoded | {cell: [cell] for cell in broken} | {None: None})
-    check(spark, lists.is_unparsed_list("x"), dict.fromkeys([*decoded, None], False) | dict.fromkeys(broken, True))
+    check(spark, text.decode_list("x"), decoded | {cell: [cell] for cell in broken} | {None: None})
+    check(spark, text.is_unparsed_list("x"), dict.fromkeys([*decoded, None], False) | dict.fromkeys(broken, True))
 
 
 def test_a_huge_list_is_decoded_whole(spark):
     cell = repr(["'\"" * 20_000] + ["School"] * 20_000)
-    assert evaluate(spark, F.size(lists.decode_list("x")), [cell, cell[:-1]]) == [20_001, 1]
+    assert evaluate(spark, F.size(text.decode_list("x")), [cell, cell[:-1]]) == [20_001, 1]
 
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.none() | st.text("aN ,'\"\\[]é")), min_size=20))
 def test_any_printed_list_comes_back(spark, item_lists):
-    assert evaluate(spark, lists.decode_list("x"), map(repr, item_lists)) == item_lists
+    assert evaluate(spark, text.decode_list("x"), map(repr, item_lists)) == item_lists
 
 
 def test_name_scores(spark):

@@ -3,35 +3,40 @@
 import os
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.grants.revisions import CurrentMetrics
-from tallyhall.plans.grants.sql import CURRENT_METRICS
-from tallyhall.plans.media.refresh import MonthlyCoverage
-from tallyhall.plans.social.sql import CURRENT_WEEKS
-from tallyhall.plans.social.weeks import SocialWeeks
+from tallyhall.plans.grant_reviews import CurrentMetrics
+from tallyhall.plans.media import MonthlyCoverage
+from tallyhall.plans.social import SocialWeeks
+from tallyhall.plans.sql import CURRENT_METRICS, CURRENT_WEEKS
+from tallyhall.settings import Pace
 from tallyhall.sinks import stored
-from tallyhall.sources.tables import read_table
-from tests.support import arrow_table, assert_same_rows, query, rows_of, table, xlsx
+from tallyhall.sources.tables import SCHEMAS
+from tallyhall.streaming.jobs import ReplacedInputError, source_options
+from tests.support import arrow_table, assert_same_rows, query, rows_of, table, write_tables, xlsx
 from tests.test_against_sql import STATEMENTS
 
 
 @contextmanager
-def stopped_after_writing(part_of_path):
+def stopped_after_writing(part_of_path, marked=True):
     """Stop the job just after it has written the files of a matching folder, before anything records that."""
-    write = stored.write_parquet
+    write = DataFrameWriter.parquet
 
-    def write_then_stop(rows, path, *folders):
-        write(rows, path, *folders)
-        if part_of_path in path:
+    def write_then_stop(writer, path):
+        write(writer, path)
+        if part_of_path in path or any(Path(path).glob(f"*/batch{part_of_path}")):
+            if not marked:
+                Path(path, "_SUCCESS").unlink()
             raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(stored, "write_parquet", write_then_stop)
+        patch.setattr(DataFrameWriter, "parquet", write_then_stop)
         with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
             yield
 
@@ -55,28 +60,28 @@ def test_a_partitioned_table_refuses_rows_of_other_partitions(spark, tmp_path):
 
 
 def test_workbooks_may_arrive_late_twice_and_across_a_stop(spark, awkward_dir, tmp_path):
-    rows = read_table(spark, awkward_dir, "grant_rows")
+    rows = spark.read.parquet(f"{awkward_dir}/grant_rows.parquet")
     first, second = rows.where("workbook_id IN (0, 5, 7)"), rows.where("workbook_id NOT IN (0, 5, 7)")
-    metrics = CurrentMetrics(spark, str(tmp_path), buckets=2)
+    metrics = CurrentMetrics(spark, str(tmp_path))
     metrics.merge(first)
     before = rows_of(metrics.read())
-    with stopped_after_writing("version=2"):
+    with stopped_after_writing("changes=1", marked=False):
         metrics.merge(second)
     assert_same_rows(metrics.read(), before)
     for delivery in (second, first):
         metrics.merge(delivery)
-    assert metrics.table.current()[0] == 2
+    assert metrics.table.folders_in_use() == ["changes=1", "changes=0"]
     assert_same_rows(metrics.read(), query(awkward_dir, CURRENT_METRICS).fetchall())
 
 
 def test_social_exports_may_arrive_in_reverse_and_across_a_stop(spark, awkward_dir, tmp_path):
-    rows = read_table(spark, awkward_dir, "social_weekly")
+    rows = spark.read.parquet(f"{awkward_dir}/social_weekly.parquet")
     weeks = SocialWeeks(spark, str(tmp_path))
-    weeks.merge(rows.where("year(loaded_at) > 2020"), 0)
+    weeks.merge(rows.where("year(loaded_at) > 2020"))
     with stopped_after_writing("version=2"):
-        weeks.merge(rows.where("year(loaded_at) = 2020"), 1)
+        weeks.merge(rows.where("year(loaded_at) = 2020"))
     for _ in range(2):
-        weeks.merge(rows.where("year(loaded_at) = 2020"), 1)
+        weeks.merge(rows.where("year(loaded_at) = 2020"))
     assert_same_rows(weeks.read(), query(awkward_dir, CURRENT_WEEKS).fetchall())
     assert_same_rows(weeks.quarantine.read(), rows.where("week_ending IS NULL"))
 
@@ -146,3 +151,83 @@ def test_a_file_that_lands_later_can_join_two_spells(spark, tmp_path):
 
     assert len(spells_after_landing("first.parquet", date(2023, 1, 1), date(2023, 2, 26))) == 2
     assert spells_after_landing("late.parquet", date(2023, 1, 29)) == [("A", date(2023, 1, 1), date(2023, 2, 26), 3)]
+
+
+def test_a_second_run_keeps_the_first_runs_quarantine_and_a_replay_adds_nothing(spark, tmp_path):
+    for account in (1, 2, 2, 1):
+        export = [{"account_id": account, "platform": "twitter", "loaded_at": datetime(2024, 1, 1)}]
+        jobs()["social_weekly_upsert"](spark, write_tables(tmp_path / "data", social_weekly=export), str(tmp_path))
+    quarantine = SocialWeeks(spark, f"{tmp_path}/social_weeks").quarantine.read()
+    assert_same_rows(quarantine.select("account_id"), [(1,), (2,)])
+
+
+def test_a_revised_return_is_written_without_the_others(spark, tmp_path):
+    def workbooks(day, returns):
+        saved = {"saved_at": datetime(2024, 1, day), "sheet": "Ember 2024", "theme": "T", "metric": f"m{day}"}
+        return table(spark, "grant_rows", *(saved | {"return_id": n, "workbook_id": 100 * day + n} for n in returns))
+
+    metrics = CurrentMetrics(spark, str(tmp_path))
+    metrics.merge(workbooks(1, range(50)))
+    metrics.merge(workbooks(2, [7]))
+    assert set(pq.read_table(tmp_path / "changes=1")["return_id"].to_pylist()) == {7}
+    assert_same_rows(metrics.read().select("return_id", "metric"), [(n, "m2" if n == 7 else "m1") for n in range(50)])
+
+
+def land(data_dir, name, *rows):
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def article(number, month, day=1):
+    moment = datetime(2023, month, day, 9)
+    return {"article_id": number, "programme_id": 1, "news_date": moment, "loaded_at": moment}
+
+
+def test_late_coverage_counts_once_and_writes_only_the_days_it_touches(spark, tmp_path):
+    days = [date(2023, 1, 1), date(2023, 1, 1), date(2023, 1, 8), date(2023, 9, 1)]
+    land(tmp_path, "school_events", *({"programme_id": 1, "event_date": day} for day in days))
+    land(tmp_path, "media_current", article(1, 1, 7), article(2, 9, 8))
+    jobs()["stream_event_coverage"](spark, str(tmp_path), f"{tmp_path}/out")
+    land(tmp_path, "media_current", article(1, 1, 2), article(1, 1, 8))
+    expected = [(1, days[0], 2, 1, datetime(2023, 1, 2, 9)), (1, days[2], 1, 1, datetime(2023, 1, 8, 9))]
+    expected += [(1, days[3], 1, 0, None)]
+    assert_same_rows(jobs()["stream_event_coverage"](spark, str(tmp_path), f"{tmp_path}/out"), expected)
+    written = tmp_path / "out" / "stream_event_coverage"
+    assert max(pq.read_table(written / "table" / "changes=1")["event_date"].to_pylist()) == date(2023, 1, 8)
+    assert pq.read_table(written / "sightings" / "changes=1")["article_id"].to_pylist() == [1]
+
+
+def test_a_batch_of_articles_opens_only_its_own_months(spark, tmp_path):
+    land(tmp_path, "media_current", article(1, 1), article(2, 2))
+    jobs()["stream_media_distinct_articles"](spark, str(tmp_path), f"{tmp_path}/out")
+    january = next(tmp_path.glob("out/*/table/load_month=2023-01/*/part-*"))
+    sound = january.read_bytes()
+    # Made unreadable for the test, so that opening it would fail the stream.
+    january.write_bytes(b"junk")
+    land(tmp_path, "media_current", article(2, 2), article(3, 2))
+    jobs()["stream_media_distinct_articles"](spark, str(tmp_path), f"{tmp_path}/out")
+    january.write_bytes(sound)
+    stored_articles = spark.read.parquet(f"{tmp_path}/out/stream_media_distinct_articles/table")
+    assert_same_rows(stored_articles.select("article_id"), [(1,), (2,), (3,)])
+
+
+def test_a_stream_started_on_an_empty_folder_takes_fifty_new_files_at_once(spark, tmp_path):
+    (tmp_path / "school_events.parquet").mkdir()
+    source = source_options(spark, f"{tmp_path}/school_events.parquet", f"{tmp_path}/out", Pace(every="1 second"))
+    log = spark.readStream.schema(SCHEMAS["school_events"]).load(**source)
+    for number in range(50):
+        land(tmp_path, "school_events", {"entry_id": number})
+    sizes = []
+    writer = log.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    running = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+    running.processAllAvailable()
+    running.stop()
+    assert sizes == [50]
+
+
+def test_a_replaced_single_file_is_noticed(spark, tmp_path):
+    jobs()["stream_social_latest"](spark, write_tables(tmp_path, social_weekly=[]), f"{tmp_path}/out")
+    write_tables(tmp_path, social_weekly=[{"account_id": 1}])
+    with pytest.raises(ReplacedInputError):
+        jobs()["stream_social_latest"](spark, str(tmp_path), f"{tmp_path}/out")

@@ -2,21 +2,21 @@
 
 import random
 from datetime import date
+from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.operators.columns import drop_empty
 from tallyhall.operators.components import connected_components
-from tallyhall.operators.hexgrid import steps_to_active
-from tallyhall.operators.name_matching import OfficialNames, by_edits, by_weighted_ratios
+from tallyhall.operators.name_matching import OfficialNames
 from tallyhall.operators.ranking import with_position
-from tallyhall.operators.reconcile import TotalsMismatchError, reconciled
-from tallyhall.operators.reshape import explode_tags
-from tallyhall.operators.similarity_join import leading_pairs, similar_pairs
-from tallyhall.operators.timeseries import resample_weekly, with_running_totals
+from tallyhall.operators.reshape import drop_empty, explode_tags, resample_weekly, with_running_totals
+from tallyhall.operators.similarity_join import best_pairs, similar_pairs
+from tallyhall.plans.media import TotalsMismatchError, reconciled
+from tallyhall.plans.site import steps_to_active
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of, session_settings, shuffled_rows
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -56,24 +56,39 @@ def test_similarity_join_misses_no_pair(spark, crowded_keys, all_scores, min_sco
     assert_same_rows(found, [pair for pair in all_scores if pair[2] >= min_score])
 
 
-def test_leading_pairs_hold_every_best_pair(spark, crowded_keys, all_scores):
+def placed_targets(spark, keys):
+    return spark.createDataFrame(pa.table({"target": keys, "place": range(len(keys))}))
+
+
+def test_each_probe_gets_its_best_target(spark, crowded_keys, all_scores):
     probes, targets = crowded_keys
-    found = set(rows_of(leading_pairs(frame_of(spark, "probe", probes), frame_of(spark, "target", targets), 90)))
-    close = {pair for pair in all_scores if pair[2] >= 90}
-    best = {probe: score for probe, _, score in sorted(close, key=lambda pair: pair[2])}
-    assert {pair for pair in close if pair[2] == best[pair[0]]} <= found <= close
+    best_last = sorted(all_scores, key=lambda pair: (-pair[2], pair[1]), reverse=True)
+    best = {pair[0]: pair for pair in best_last if pair[2] >= 90}
+    assert_same_rows(best_pairs(frame_of(spark, "probe", probes), placed_targets(spark, targets), 90), best.values())
+
+
+def test_shuffled_rows_grow_linearly_on_a_register_of_common_words(spark):
+    words = [stem + ending for stem in ("ash", "elm", "oak", "yew") for ending in ("field", "bourne", "wick", "ley")]
+    names = [" ".join(chosen) for chosen in permutations(words, 4)]
+
+    def shuffled(size):
+        drawn = random.Random(size).sample(names, size)
+        probes = pa.table({"probe": sorted({name.rpartition(" ")[0] for name in drawn[: size // 4]})})
+        return shuffled_rows(best_pairs(spark.createDataFrame(probes), placed_targets(spark, drawn), 90))
+
+    assert shuffled(4000) < 9 * shuffled(500)
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 20], ids=["short list", "long list"])
+@pytest.mark.parametrize("block_names", [1000, 20], ids=["short list", "long list"])
 @pytest.mark.parametrize(
-    "scorer, score", [(by_edits, brute_force.name_score), (by_weighted_ratios, brute_force.weighted_score)]
+    "scorer, score", [("edits", brute_force.name_score), ("weighted", brute_force.weighted_score)]
 )
-def test_nearest_name_is_the_same_whatever_the_list_size(spark, crowded_keys, inline_limit, scorer, score):
+def test_nearest_name_is_the_same_whatever_the_list_size(spark, crowded_keys, block_names, scorer, score):
     typed, official = ([key for key in keys if len(key) < 60] for keys in crowded_keys)
     names = spark.range(1).select(F.posexplode(F.lit(official)).alias("rank", "name"))
     names = names.withColumn("code", F.upper("name"))
     nearest = [(text, max(official, key=lambda name: round(score(text, name), 9))) for text in typed]
-    found = OfficialNames(names, inline_limit).canonicalize(frame_of(spark, "text", [*typed, None]), "text", scorer)
+    found = OfficialNames(names, scorer, block_names).canonicalize(frame_of(spark, "text", [*typed, None]), "text")
     assert_same_rows(found, [(text, name.upper(), name, score(text, name)) for text, name in nearest] + [(None,) * 4])
 
 

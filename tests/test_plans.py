@@ -1,16 +1,19 @@
 """Properties of the physical plans that decide whether a job scales."""
 
-import inspect
 import re
 
 import pytest
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.media.coverage import articles_by_medium
-from tallyhall.plans.media.feeds import read_feeds, reported_articles
+from tallyhall.plans.grants import theme_tables
+from tallyhall.plans.media import articles_by_medium, both_feeds, reported_articles
 
-USES_PYTHON = {"fuzzy_canonicalize_weighted", "hex_distance_to_activity"}
-RETURNS_ITS_PLAN = [name for name, job in jobs().items() if "output_dir" not in inspect.signature(job).parameters]
+# Workbooks, layout files, the weighted name score and graph components are the only work done in Python.
+USES_PYTHON = """
+    workbook_scan grant_report diversity_report grant_site_files
+    layout_scan area_map_table school_engagement_map grant_ward_maps hex_distance_to_activity
+    fuzzy_canonicalize_weighted ward_scorer_impact metric_alias_groups school_networks""".split()
+NEEDS_OTHER_INPUT = ("csv_intake", "lookup_repair")
 
 
 def plan_of(frame, capsys):
@@ -18,15 +21,16 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", RETURNS_ITS_PLAN)
-def test_no_cross_join_and_python_only_where_needed(spark, awkward_dir, capsys, job):
-    plan = plan_of(jobs()[job](spark, awkward_dir), capsys)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert bool(re.search("Python|InArrow|InPandas", plan)) == (job in USES_PYTHON)
+@pytest.mark.parametrize("job", [name for name in jobs() if name not in NEEDS_OTHER_INPUT])
+def test_no_cross_join_and_python_only_where_needed(spark, awkward_dir, capsys, written_plans, job):
+    plans = plan_of(jobs()[job](spark, awkward_dir), capsys) + "".join(written_plans)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    assert bool(re.search("Python|InArrow|InPandas", plans)) == (job in USES_PYTHON)
 
 
 def test_filters_and_column_choice_reach_the_files(spark, sample_dir, capsys):
-    media = plan_of(articles_by_medium(reported_articles(read_feeds(spark, sample_dir))), capsys)
+    feeds = both_feeds(*(spark.read.parquet(f"{sample_dir}/media_{feed}.parquet") for feed in ("current", "historic")))
+    media = plan_of(articles_by_medium(reported_articles(feeds)), capsys)
     assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(news_date", media)) == 2
     assert "custom_tags" not in media
     assert "In(sheet" in plan_of(jobs()["clean_metric_sheets"](spark, sample_dir), capsys)
@@ -43,10 +47,16 @@ def test_row_work_needs_no_shuffle(spark, sample_dir, capsys, job):
 
 
 @pytest.mark.parametrize("job", ["fuzzy_canonicalize", "school_engagement_map", "strand_scorecard"])
-def test_name_scoring_is_not_copied_into_filters_on_raw_rows(spark, sample_dir, capsys, job):
-    lines = [line for line in plan_of(jobs()[job](spark, sample_dir), capsys).splitlines() if "levenshtein" in line]
-    assert len(lines) == 1 and not lines[0].startswith("Condition")
+def test_name_scoring_is_not_copied_into_filters_on_raw_rows(spark, sample_dir, capsys, written_plans, job):
+    plans = plan_of(jobs()[job](spark, sample_dir), capsys) + "".join(written_plans)
+    lines = [line for line in plans.splitlines() if "levenshtein" in line]
+    assert len(lines) == 1 and not re.match(r"Condition|\W*Filter", lines[0])
 
 
 def test_a_layout_is_parsed_once(spark, sample_dir, capsys):
-    assert plan_of(jobs()["area_map_table"](spark, sample_dir), capsys).count("from_json") == 1
+    assert plan_of(jobs()["area_map_table"](spark, sample_dir), capsys).count("_read_layouts") == 1
+
+
+def test_theme_tables_are_built_by_one_shuffle(spark, sample_dir, capsys):
+    tables = theme_tables(jobs()["clean_metric_sheets"](spark, sample_dir))
+    assert plan_of(tables, capsys).count(") Exchange") == 1

@@ -3,18 +3,16 @@
 import math
 from datetime import date, datetime
 
-from tallyhall.plans.media.coverage import articles_by_medium, media_headlines, monthly_tags
-from tallyhall.plans.media.feeds import both_feeds, reported_articles
-from tallyhall.plans.programme.events import event_headlines, ticket_monthly_flows
-from tallyhall.plans.programme.latest import latest_value_headlines
-from tallyhall.plans.schools.engagement import (
+from tallyhall.plans.media import articles_by_medium, both_feeds, media_headlines, monthly_tags, reported_articles
+from tallyhall.plans.programme import event_headlines, latest_value_headlines, ticket_monthly_flows
+from tallyhall.plans.schools import (
     area_coverage,
     engagement_headlines,
     engagements_by_school,
     pupils_by_ward,
     weekly_engagement,
 )
-from tallyhall.plans.social.audience import audience_trends, combined_weeks
+from tallyhall.plans.social import audience_trends, combined_weeks
 from tallyhall.settings import HandSetFigures
 from tests.support import assert_same_rows, rows_of, table
 

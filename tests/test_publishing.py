@@ -3,17 +3,18 @@
 import csv
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.catalogue import jobs
-from tallyhall.operators.reconcile import TotalsMismatchError
-from tallyhall.plans.grants.themes import publish_by_theme, theme_csv_lines, write_wide_theme_files
-from tallyhall.plans.media import coverage
-from tallyhall.plans.programme.report import CHECK_COLUMNS
-from tallyhall.sinks.published import IncompleteTableError, publish_csv, publish_parquet, read_published_csv
-from tests.support import assert_same_rows, read_rows, rows_of, session_settings
+from tallyhall.plans import media
+from tallyhall.plans.grants import publish_by_theme, read_theme_tables
+from tallyhall.plans.media import TotalsMismatchError
+from tallyhall.plans.reports import CHECK_COLUMNS
+from tallyhall.sinks.published import CSV_READ, CSV_WRITE, IncompleteTableError
+from tests.support import assert_same_rows, current_tree, read_rows, rows_of, session_settings, write_tables, xlsx
 
 TEXTS = [
     "",
@@ -52,16 +53,24 @@ def folders(root):
 def test_csv_keeps_awkward_text_and_is_sorted_across_headed_files(spark, tmp_path):
     texts = spark.range(1).select(F.posexplode(F.lit([*TEXTS, None])).alias("n", "text")).select("text", "n")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(publish_csv(texts, str(tmp_path / "t"), order_by=["n"]), texts)
+        texts.orderBy("n").write.options(**CSV_WRITE).csv(f"{tmp_path}/t")
+    assert_same_rows(spark.read.schema(texts.schema).options(**CSV_READ).csv(f"{tmp_path}/t"), texts)
     files = csv_files(tmp_path)
     assert len(files) > 1 and all(records[0] == ["text", "n"] for records in files)
     assert [record[0] for records in files for record in records[1:]] == [*TEXTS, ""]
 
 
-def test_any_text_may_name_a_folder(spark, tmp_path):
-    names = [*TEXTS, "Age", "AGE", "é" * 300, "__HIVE_DEFAULT_PARTITION__", "..", None]
-    rows = spark.range(1).select(F.posexplode(F.lit(names)).alias("n", "theme"))
-    assert_same_rows(publish_parquet(rows, str(tmp_path / "t"), folders=["theme"]), rows)
+def test_a_theme_names_its_folder_wherever_it_can_and_is_reported_where_not(spark, tmp_path, caplog):
+    fitting, unfit = ["T" * 200, "t" * 249, "/" * 83], ["t" * 250, "/" * 84, "é" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    themes = {text.rstrip() for text in [*TEXTS, "Age", "AGE", "..", *fitting, *unfit]}
+    rows = [{"workbook_id": 1, "sheet": "Ember 2024", "theme": theme, "metric": "m"} for theme in themes]
+    data_dir = write_tables(tmp_path / "data", grant_rows=rows)
+    assert {row.theme for row in jobs()["metrics_dataset"](spark, data_dir, str(tmp_path)).collect()} == themes
+    names = {unquote(Path(folder).name.removeprefix("theme=")) for folder in folders(tmp_path / "metrics")}
+    assert themes - names == {"", "\0", *unfit}
+    assert len([record for record in caplog.records if "digest" in record.message]) == 6
+    jobs()["theme_tables"](spark, data_dir, str(tmp_path))
+    assert f"scheme=ember/theme_slug={'t' * 200}" in folders(tmp_path / "theme_tables")
 
 
 def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
@@ -75,20 +84,38 @@ def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
         assert folders(tmp_path) == {"scheme=lantern/theme_slug=age_funded"}
 
 
-def test_a_folder_that_is_no_table_is_not_replaced(spark, tmp_path):
-    (tmp_path / "minutes.txt").write_text("keep")
+def test_a_folder_that_is_no_table_is_not_replaced(spark, awkward_dir, tmp_path):
+    minutes = tmp_path / "event_headlines" / "minutes.txt"
+    minutes.parent.mkdir()
+    minutes.write_text("keep")
     with pytest.raises(FileExistsError, match="minutes.txt"):
-        publish_csv(spark.range(1), str(tmp_path))
-    assert (tmp_path / "minutes.txt").exists()
-
-
-def test_each_wide_theme_file_has_a_header_of_its_own(spark, tmp_path):
-    rows = spark.sql("VALUES ('BIDS', 'a,b', 2D), ('BIDS', 'Total', 3D), ('Bids', 'c', 1D) AS (theme, metric, total)")
-    write_wide_theme_files(theme_csv_lines(rows.selectExpr("1 workbook_id", "'ember' scheme", "*")), str(tmp_path))
-    assert {path.parent.name: path.read_text() for path in tmp_path.rglob("part-*")} == {
-        "theme=BIDS": "THEME,Total,a b,total\nBIDS,3,2,5\n",
-        "theme=Bids": "THEME,c,total\nBids,1,1\n",
+        jobs()["event_headlines"](spark, awkward_dir, str(tmp_path))
+    assert minutes.exists()
+
+
+def test_the_site_tree_is_completed_after_a_stop_and_never_holds_a_stale_file(spark, tmp_path):
+    def publish(*lines):
+        workbook = xlsx({"Ember 2024": [["THEME", "METRIC", "PERIOD"], *lines]})
+        inbox = [{"file_id": 7, "file_path": "a.xlsx", "file_bytes": workbook}]
+        data_dir = write_tables(tmp_path / "data", source_files=inbox, wards=[{"wd21cd": "W", "wd21nm": "Ash, Elm"}])
+        jobs()["grant_site_files"](spark, data_dir, f"{tmp_path}/my site")
+        return current_tree(tmp_path / "my site")
+
+    lines = [["BIDS", "a,b", "2"], ["BIDS", "Total", "3"], [" X: Y", "c", "1"], [" x: y", "d", "4"]]
+    lines += [["WARDS - FUNDED", "Ash, Elm", "5"], ["WARDS - APPLICANT BASED", "Nowhere", "6"]]
+    lines += [["AGE (FUNDED)", "e", "1"]]
+    expected = {
+        "7/ember/bids.csv": "THEME,Total,a b,total\nBIDS,3,2,5\n",
+        "7/ember/_x:_y.csv": "THEME,d,total\n x: y,4,4\n",
+        "7/ember/wards_funded.csv": 'ward_code,metric,ward_name,value\nW,WARDS - FUNDED,"Ash, Elm",5\n',
+        "7/ember/wards_applicant_based.csv": "ward_code,metric,ward_name,value\n",
     }
+    assert publish(*lines) == expected
+    for unwritten in ("CURRENT", "bids.csv"):
+        next(tmp_path.rglob(unwritten)).unlink()
+    assert publish(*lines) == expected
+    assert len(list((tmp_path / "my site" / "site_files").iterdir())) == 2
+    assert publish(["NEW", "n", "1"]) == {"7/ember/new.csv": "THEME,n,total\nNEW,1,1\n"}
 
 
 def test_the_programme_report_replaces_what_a_stopped_run_left(spark, sample_dir, tmp_path):
@@ -96,7 +123,7 @@ def test_the_programme_report_replaces_what_a_stopped_run_left(spark, sample_dir
         (tmp_path / name / "_temporary").mkdir(parents=True)
         (tmp_path / name / "part-00000.csv").write_text("title\nstale\n")
     with pytest.raises(IncompleteTableError):
-        read_published_csv(spark, f"{tmp_path}/social_headlines", "title string")
+        read_theme_tables(spark, f"{tmp_path}/social_headlines")
     report = jobs()["programme_report"](spark, sample_dir, str(tmp_path)).collect()
     assert {path.name for path in tmp_path.iterdir()} == {row.report for row in report} == set(CHECK_COLUMNS)
     for name, row_count, check_sum in report:
@@ -107,11 +134,11 @@ def test_the_programme_report_replaces_what_a_stopped_run_left(spark, sample_dir
 
 
 def test_monthly_tags_that_do_not_add_up_leave_the_last_publication_alone(spark, awkward_dir, tmp_path, monkeypatch):
-    coverage.run_media_monthly_tags(spark, awkward_dir, str(tmp_path))
+    media.run_media_monthly_tags(spark, awkward_dir, str(tmp_path))
     before = csv_files(tmp_path)
-    monkeypatch.setattr(coverage, "row_total", lambda regions: F.col("local"))
+    monkeypatch.setattr(media, "row_total", lambda regions: F.col("local"))
     with pytest.raises(TotalsMismatchError):
-        coverage.run_media_monthly_tags(spark, awkward_dir, str(tmp_path))
+        media.run_media_monthly_tags(spark, awkward_dir, str(tmp_path))
     assert csv_files(tmp_path) == before
 
 

@@ -1,16 +1,36 @@
 """The command line, its settings file and the shared folder."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tallyhall.__main__ import main
 from tallyhall.catalogue import job_arguments, jobs
-from tallyhall.plans.grants.scorecards import Term
-from tallyhall.settings import MediaSettings, Scheme
+from tallyhall.settings import MediaSettings, Scheme, Term
 from tallyhall.workspace import concurrently, shared_folder
+from tests.support import current_tree, write_tables, xlsx
+
+SHEET_LINES = [
+    ["BIDS", "Eligible", "2"],
+    ["BIDS", "Total", "2"],
+    ["WARDS - FUNDED", "Mill North", "5"],
+    ["WARDS - FUNDED", "Mill North", "6"],
+    ["AGE (APPLIED)", "Young", "9"],
+    ["AGE (FUNDED)", "Young", "1"],
+    ["AGE (APPLIED)", "Old", "30"],
+]
+WARDS = [{"wd21cd": "W1", "wd21nm": "Mill North", "line_no": 1}]
+USUAL_CHECKS = {
+    "theme_tables": (3, 108),
+    "area_metrics": (2, 11),
+    "strand_summary": (7, 155),
+    "applied_vs_funded": (1, 10),
+    "area_coverage": (1, 40),
+}
 
 
 @pytest.fixture
@@ -36,6 +56,42 @@ def test_jobs_write_below_the_output_folder(spark, command, awkward_dir, tmp_pat
     assert settings.exists()
 
 
+@pytest.mark.parametrize(
+    "settings, changed",
+    [
+        ({}, {}),
+        ({"grants": {"exclude_from_total": ["Total"]}}, {"theme_tables": (3, 104)}),
+        ({"grants": {"one_row_per_ward": True}}, {"area_metrics": (1, 5)}),
+        ({"grants": {"summary_labels_from": "ember"}}, {"strand_summary": (6, 55)}),
+        ({"grants": {"nonzero_counts": "either"}}, {"applied_vs_funded": (2, 40)}),
+        ({"log_wards": {"min_score": 90}}, {"area_coverage": (1, 20)}),
+    ],
+)
+def test_each_option_of_the_settings_file_changes_only_its_own_report(command, tmp_path, capsys, settings, changed):
+    sheets = [("Ember 2024", *line) for line in SHEET_LINES] + [("Harvest 2024", "BIDS", "Other", "100")]
+    columns = ("workbook_id", "row_no", "sheet", "theme", "metric", "period_1")
+    rows = [dict(zip(columns, (1, number, *line))) for number, line in enumerate(sheets)]
+    log = [{"ward_list": "['Mill North', 'Online']", "pupil_count": 20.0}]
+    data_dir = write_tables(tmp_path / "data", grant_rows=rows, wards=WARDS, schools=[], school_events=log)
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    command("run", "configured_reports", data_dir, "--output", tmp_path, "--settings", tmp_path / "settings.json")
+    shown = re.findall(r"\| *(\w+)\| *\w+\| *(\d+)\| *([\d.]+)\|", capsys.readouterr().out)
+    assert {report: (int(count), float(amount)) for report, count, amount in shown} == USUAL_CHECKS | changed
+
+
+def test_a_folder_of_chosen_workbooks_becomes_wide_files(command, tmp_path):
+    data_dir = write_tables(tmp_path / "data", wards=WARDS)
+    Path(data_dir, "source_files").mkdir()
+    workbook = xlsx({"Ember 2024": [["THEME", "METRIC", "PERIOD"], *SHEET_LINES]})
+    Path(data_dir, "source_files", "chosen.xlsx").write_bytes(workbook)
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"grants": {"exclude_from_total": ["Total"], "ward_scorer": "weighted"}}))
+    command("run", "grant_site_files", data_dir, "--output", tmp_path, "--settings", settings)
+    tree = {path.partition("/")[2]: text for path, text in current_tree(tmp_path).items()}
+    assert tree.keys() == {"ember/bids.csv", "ember/wards_funded.csv"}
+    assert tree["ember/bids.csv"] == "THEME,Eligible,Total,total\nBIDS,2,2,2\n"
+
+
 def test_each_job_takes_its_own_share_of_the_settings():
     settings = {
         "media": {"end": "2030-01-31"},

@@ -3,17 +3,22 @@
 import csv
 import io
 import random
-from datetime import date
+from collections import defaultdict
+from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.grants.report import publish_diversity_report
-from tallyhall.sources.delimited import Field, read_records
-from tallyhall.sources.layouts import read_hexes, unreadable_layouts
-from tallyhall.sources.tables import read_table
+from tallyhall.plans.inbox import PROGRAMME_INPUTS, layout_hexes, load_csv_tables, scan_layouts
+from tallyhall.plans.programme import hand_set_figures
+from tallyhall.plans.reports import publish_diversity_report
+from tallyhall.plans.sql import PROGRAMME_REPORT_CHECKS
+from tallyhall.sources.delimited import Field, MissingColumnsError, read_records
+from tallyhall.sources.tables import read_inbox
 from tallyhall.sources.workbooks import period_cells, read_problems, scan_workbooks
-from tests.support import assert_same_rows, rows_of, table, xlsx, xlsx_from_xml
+from tests.support import assert_same_rows, query, read_rows, rows_of, table, write_tables, xlsx, xlsx_from_xml
 
 
 def inbox(spark, name, contents):
@@ -67,11 +72,20 @@ def test_delimited_files_are_read_back_as_written(spark):
 
 def test_layouts_of_another_shape_give_no_rows_at_all(spark):
     entries = ['{"q": 1.5}', '{"q": "1"}', '{"r": 9999999999}', "3", "null", "[]", "{'q': 1}", '{"q": 1,}']
+    entries += ['{"q": true}', '{"n": 5}', '{"other": NaN}']
     texts = ['{"layout": "odd-r", "hexes": {"A": {"q": 0, "r": 0}, "B": ' + entry + "}}" for entry in entries]
     texts += ['{"hexes": {"A": {}}}', '{"layout": "odd-r"}', '{"layout": "odd-r", "hexes": []}', "null", "[]"]
-    files = inbox(spark, "a.hexjson", [text.encode() for text in texts])
-    assert read_hexes(files).isEmpty()
-    assert unreadable_layouts(files).count() == len(texts)
+    texts += ['{"layout": 5, "hexes": {"A": {}}}', '{"layout": {"a": 1}, "hexes": {"A": {"n": [1, 2]}}}']
+    texts += ['{"layout": "odd-r", "hexes": {"A": {}}}' + junk for junk in (',"x":1', "{}", "]")]
+    scan = scan_layouts(inbox(spark, "a.hexjson", [text.encode() for text in texts]))
+    assert layout_hexes(scan).isEmpty()
+    assert scan.where(F.isnotnull("fault")).count() == len(texts)
+
+
+def test_of_a_repeated_key_in_a_layout_only_the_last_counts(spark):
+    text = '{"layout": 1, "layout": "odd-r", "hexes": {"A": {"q": "x"}, "A": {"q": [], "q": -2, "n": "Caf\\u00e9"}}}'
+    hexes = layout_hexes(scan_layouts(inbox(spark, "a.hexjson", [text.encode()])))
+    assert rows_of(hexes.select("ward_code", "layout", "name", "q", "r")) == [("A", "odd-r", "Café", -2, None)]
 
 
 def test_what_cannot_be_read_is_reported(spark, awkward_dir, tmp_path):
@@ -88,16 +102,61 @@ def test_what_cannot_be_read_is_reported(spark, awkward_dir, tmp_path):
     assert ("extracts/2024-07/b2/events_by_date.csv", "bad_value", "1,2023-02-30,2") in rows_of(records)
 
 
-def test_a_table_may_be_a_csv_file(spark, tmp_path):
-    (tmp_path / "tickets_by_date.csv").write_text(
-        "venue_id,programme_id,event_date,order_count,ticket_count\n1,2,2023-01-31,,n/a\n"
-    )
-    (tmp_path / "wards.csv").write_text("wd21nm,wd21cd,line_no\nMill,W1,1\n")
-    assert rows_of(read_table(spark, str(tmp_path), "tickets_by_date")) == [(1, 2, date(2023, 1, 31), None, None)]
-    with pytest.raises(Exception, match="wards.csv"):
-        read_table(spark, str(tmp_path), "wards").collect()
-    with pytest.raises(FileNotFoundError):
-        read_table(spark, str(tmp_path), "schools")
+def write_files(root, contents):
+    for name, text in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+
+
+def test_each_csv_file_is_loaded_by_its_own_header(spark, tmp_path):
+    social = "account_id,programme_id,week_ending,audience_last,engagements_total,audience_gained_total,"
+    social += "impressions_total,loaded_at\n1,2,2023-01-01,3,,,,2023-01-02 03:04:05.000006\n"
+    contents = {
+        "wards/a [1].csv": '\ufeffline_no,note,wd21nm,wd21cd\r\n1,x," Mill\r\n""North"" ",W1\r\n\r\n',
+        "wards/late/b.csv": '\nwd21cd,wd21nm,line_no\nW2,"",2\n',
+        "wards/b.csv.bak": "not,a,table\n",
+        "social_weekly/twitter_weekly.csv": social,
+        "social_weekly/2024/platform=a%2Fb+c/part.csv": social,
+    }
+    write_files(tmp_path / "in box", contents)
+    folders = {name: f"{tmp_path}/in box/{name}" for name in ("wards", "social_weekly")}
+    stored = load_csv_tables(spark, folders, f"{tmp_path}/out")
+    assert_same_rows(stored["wards"], [("W1", ' Mill\r\n"North" ', 1), ("W2", None, 2)])
+    loaded = datetime(2023, 1, 2, 3, 4, 5, 6)
+    assert_same_rows(stored["social_weekly"].select("platform", "loaded_at"), [("twitter", loaded), ("a/b+c", loaded)])
+
+
+@pytest.mark.parametrize("text", ["wd21cd,line_no\nW1,1\n", "wd21cd,wd21nm,line_no\nW1,Mill,first\n"])
+def test_a_csv_file_that_lacks_a_column_or_holds_junk_is_refused_by_name(spark, tmp_path, text):
+    write_files(tmp_path, {"wards/sent.csv": text})
+    with pytest.raises((MissingColumnsError, PySparkException), match="sent.csv"):
+        jobs()["csv_intake"](spark, str(tmp_path), f"{tmp_path}/out", ["wards"])
+
+
+def test_the_programme_report_is_the_same_from_csv_with_moved_and_extra_columns(spark, sample_dir, tmp_path):
+    for name in PROGRAMME_INPUTS:
+        # CSV cannot tell empty text from null, so neither does the Parquet table that it is compared with.
+        nulled = [{key: cell for key, cell in row.items() if cell != ""} for row in read_rows(sample_dir, name)]
+        write_tables(tmp_path / "parquet", **{name: nulled})
+        by_file = defaultdict(list)
+        for number, row in enumerate(read_rows(sample_dir, name)):
+            by_file[f"{name}/{row.pop('platform', 'part')}_{number % 2}.csv"].append(row | {"remark": "seen, ok"})
+        for path, rows in by_file.items():
+            text = io.StringIO()
+            writer = csv.DictWriter(text, random.Random(path).sample(list(rows[0]), len(rows[0])))
+            writer.writeheader()
+            writer.writerows(rows)
+            write_files(tmp_path, {path: text.getvalue()})
+    jobs()["csv_intake"](spark, str(tmp_path), f"{tmp_path}/data")
+    expected = query(tmp_path / "parquet", PROGRAMME_REPORT_CHECKS).fetchall()
+    assert_same_rows(jobs()["programme_report"](spark, f"{tmp_path}/data"), expected)
+
+
+def test_a_folder_inbox_keeps_its_programmes_apart(spark, tmp_path):
+    senders = {"programme=4/2024": 40, "settings/programme=5": 50, "unsorted": 60}
+    write_files(tmp_path, {f"{path}/overrides.csv": f"title,value\nEvents,{n}\n" for path, n in senders.items()})
+    figures = hand_set_figures(read_inbox(spark, str(tmp_path)))
+    assert_same_rows(figures, [(4, "Events", 40), (5, "Events", 50), (None, "Events", 60)])
 
 
 def test_the_inbox_may_be_a_folder_of_files(spark, tmp_path):
@@ -105,6 +164,6 @@ def test_the_inbox_may_be_a_folder_of_files(spark, tmp_path):
     (folder / "2024").mkdir(parents=True)
     rows = [["THEME", "METRIC", "PERIOD"], ["SEX (APPLIED)", "Any", "9"], ["SEX (FUNDED)", "Any", "4"]]
     (folder / "2024" / "grant stats.xlsx").write_bytes(xlsx({"Ember 2024": rows, "Lantern 2024": rows}))
-    assert read_table(spark, str(folder.parent), "source_files").first().file_path == "2024/grant stats.xlsx"
+    assert read_inbox(spark, str(folder)).first().file_path == "2024/grant stats.xlsx"
     report = publish_diversity_report(spark, str(folder), f"{tmp_path}/out")
     assert rows_of(report.drop("file_id")) == [("project", "SEX", "Any", "sex", 18, 8)]
