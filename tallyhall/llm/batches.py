@@ -83,7 +83,8 @@ def split_words(texts: pa.Array) -> Words:
     encoded = parts.flatten().dictionary_encode()
     real = pc.binary_length(parts.flatten()).to_numpy() > 0
     owners = pc.list_parent_indices(parts).to_numpy()[real]
-    return Words(encoded.dictionary, encoded.indices.to_numpy()[real], owners, np.bincount(owners, minlength=len(texts)))
+    codes = encoded.indices.to_numpy()[real]
+    return Words(encoded.dictionary, codes, owners, np.bincount(owners, minlength=len(texts)))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -7,16 +7,17 @@ estimates containment without bias, even between a paragraph and a book.
 A text so short that no hash falls below the threshold keeps its least hash instead, so that short texts stay apart.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.rows import WORD
-from tallyhall.workspace import materialise
+from tallyhall.llm.rows import DOCUMENTS, WORD
+from tallyhall.workspace import materialise, spread
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, although ``use`` names it often or inside a loop."""
     return F.transform(F.array(value), use)[0]
 
@@ -67,7 +68,8 @@ def containment(part: Column, whole: Column) -> Column:
 
 def resemblance(one: Column, other: Column) -> Column:
     """The estimated Jaccard similarity of two texts; 1 for two empty sketches."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))), F.lit(1.0))
+    share = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
+    return F.coalesce(share, F.lit(1.0))
 
 
 def fingerprint(sketch: Column) -> Column:
@@ -94,3 +96,12 @@ def containment_in_corpus(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
     merged = materialise(corpus.select(F.explode("sketch").alias("hash"), F.lit(1.0).alias("held")).distinct())
     hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
     return hashes.join(merged, "hash", "left").groupBy("doc_id").agg(F.avg(F.zeroifnull("held")).alias("containment"))
+
+
+# --- Jobs ---
+
+
+def write_fingerprints(spark: SparkSession, data_dir: str, path: str, sketcher: Sketcher = Sketcher()) -> None:
+    """Write every document's sketch and fingerprint as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    fingerprint_documents(spread(docs, "doc_id"), sketcher).write.parquet(path)

@@ -10,13 +10,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.ordering import running_totals
-from tallyhall.llm.rows import WORD, constant, repeat_rows, row_key, text_or_empty, uniform
+from tallyhall.llm.rows import DOCUMENTS, WORD, constant, repeat_rows, row_key, running_totals, uniform
 from tallyhall.operators.ranking import with_position
-from tallyhall.workspace import materialise, materialise_with, staged
+from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
 
 @dataclass(frozen=True)
@@ -97,32 +96,33 @@ def _chances(sized: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-@staged
 def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    # Inside a struct, a null name joins like any other.
-    source = F.struct(F.col("source").cast("string").alias("name"))
-    sized = materialise(docs.select(row_key(docs), "doc_id", source.alias("source"), size.alias("size")))
-    chances = materialise(_chances(sized, _targets(sized, mix), mix))
-
-    draw, chance = uniform(F.col("row_key"), mix.seed), F.col("chance")
-    pareto = F.try_divide(draw / (1 - draw) * (1 - chance), chance)
-    ranked = sized.join(chances, ["source", "size"]).withColumns({"pareto": pareto, "cost": _cost(mix)})
-    queue, _ = running_totals(ranked, ["source", F.asc_nulls_last("pareto"), "row_key"], "cost")
-    heads = materialise(queue.groupBy("source").agg(F.min("cost_before").alias("head")))
-    sampled = (chance > 0) & (F.col("cost_before") - F.col("head") + F.col("cost") / 2 < F.col("sample_size"))
-    copies = F.col("whole") + sampled.cast("bigint")
-    return queue.join(heads, "source").select(
-        "row_key",
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.alias("copies"),
-        chance,
-        F.col("source.name").alias("source"),
-    )
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
+        # Inside a struct, a null name joins like any other.
+        source = F.struct(F.col("source").cast("string").alias("name"))
+        sized = materialise(docs.select(row_key(docs), "doc_id", source.alias("source"), size.alias("size")))
+        chances = materialise(_chances(sized, _targets(sized, mix), mix))
+
+        draw, chance = uniform(F.col("row_key"), mix.seed), F.col("chance")
+        pareto = F.try_divide(draw / (1 - draw) * (1 - chance), chance)
+        ranked = sized.join(chances, ["source", "size"]).withColumns({"pareto": pareto, "cost": _cost(mix)})
+        queue, _ = running_totals(ranked, ["source", F.asc_nulls_last("pareto"), "row_key"], "cost")
+        heads = materialise(queue.groupBy("source").agg(F.min("cost_before").alias("head")))
+        sampled = (chance > 0) & (F.col("cost_before") - F.col("head") + F.col("cost") / 2 < F.col("sample_size"))
+        copies = F.col("whole") + sampled.cast("bigint")
+        result = queue.join(heads, "source").select(
+            "row_key",
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            (copies * F.col("size")).alias("taken"),
+            copies.alias("copies"),
+            chance,
+            F.col("source.name").alias("source"),
+        )
+        return keep(result)
 
 
 def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -139,3 +139,18 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mixture by the rules of ``plan_mix``: each row, with all its columns, once per copy."""
     return repeat_rows(docs, _plan(docs, mix))
+
+
+# --- Jobs ---
+
+
+def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many words the mixture takes of each document when the sources weigh 5, 2 and 1 in turn."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    return plan_mix(spread(docs, "doc_id"))
+
+
+def write_mixture(spark: SparkSession, data_dir: str, path: str, mix: Mix = Mix()) -> None:
+    """Write the mixture, each document once per copy, as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    mix_sources(spread(docs, "doc_id"), mix).write.parquet(path)

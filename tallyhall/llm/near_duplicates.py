@@ -6,7 +6,7 @@ texts share its prefix; these and the text next in order, its longest-common-pre
 So the depth follows the crowding, and a text has few candidates however many copies it has.
 
 Candidates are confirmed on their full shingle sets, in waves that skip pairs already known to be connected. Crowded
-regions that still hold several classes at the end are settled exactly by ``prefix_filter``.
+regions that still hold several classes at the end are settled exactly by a prefix filter.
 """
 
 from collections.abc import Iterator
@@ -15,14 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import Batches, as_lists, shingle_sets, text_slices
-from tallyhall.llm.prefix_filter import pairs_across_components
-from tallyhall.llm.rows import WORD, digest, repeat_rows, row_key, text_or_empty
+from tallyhall.llm.rows import DOCUMENTS, WORD, digest, repeat_rows, row_key
 from tallyhall.operators.components import connected_components
-from tallyhall.workspace import materialise, materialise_with, staged
+from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
 _DIGIT_BYTES = 2
 _SHINGLES_AT_ONCE = 1024
@@ -32,6 +31,39 @@ _SLICE_ROWS = 256
 _CHAINING_TREES = 3
 
 
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles that could be a set's first in common with a partner, each with how many are ``left`` from it on.
+
+    A shingle confined to one component cannot serve a link between two, so it is not counted.
+    """
+    held = sets.select("node", "component", F.size("shingles").cast("bigint").alias("size"), "shingles")
+    held = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    owner = F.xxhash64("component")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min(owner) != F.max(owner)).alias("crosses"))
+    crossing = materialise(spread.where("crosses").drop("crosses"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    return held.join(crossing, "shingle").withColumn("left", left).where(f"100 * left >= {min_percent} * size")
+
+
+def pairs_across_components(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs ``one``, ``other`` that include every pair from two components with that Jaccard similarity.
+
+    ``sets`` has ``node``, ``component`` and distinct ``shingles``. Texts that merely share a passage are never paired,
+    and a set meets the holders of a shingle by component and size first, so a large component does not meet itself.
+    """
+    prefixes = materialise(_prefixes(materialise(sets), min_percent).drop("holders"))
+    # The smaller set of a pair must keep enough for a partner of at least its own size.
+    smaller = prefixes.where(f"{100 + min_percent} * left >= {2 * min_percent} * size").withColumnsRenamed(
+        {"node": "other", "component": "other_component", "size": "other_size", "left": "other_left"}
+    )
+    kind = ["shingle", "other_component", "other_size"]
+    kinds = materialise(smaller.groupBy(*kind).agg(F.max("other_left").alias("other_left")))
+    enough = f"{100 + min_percent} * least(left, other_left) >= {min_percent} * (size + other_size)"
+    promising = prefixes.join(kinds, "shingle").where(f"component != other_component AND other_size <= size AND {enough}")
+    pairs = promising.drop("other_left").join(smaller, kind).where(enough)
+    return pairs.select(F.least("node", "other").alias("one"), F.greatest("node", "other").alias("other"))
+
+
 @dataclass(frozen=True)
 class Forest:
     """What counts as a near copy, and the shape of the index.
@@ -78,7 +110,7 @@ def _full_sets(batches: Batches, forest: Forest) -> Iterator[pa.RecordBatch]:
 
 def _signed_rows(docs: DataFrame, forest: Forest) -> DataFrame:
     """Each row's set ``size``, ``signature`` and ``node``, which equal texts share unless they have no words."""
-    rows = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    rows = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     node = F.when(F.col("text").rlike(WORD), digest(F.col("text"))).otherwise(F.col("row_key"))
     schema = "row_key binary, doc_id bigint, node binary, size bigint, signature binary"
     return rows.withColumn("node", node).mapInArrow(partial(_sign, forest=forest), schema)
@@ -171,15 +203,16 @@ def _components(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     return components
 
 
-@staged
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
     """Each row with the ``first`` row of its class: that of the least ``doc_id``, with null last."""
-    rows = materialise(_signed_rows(docs, forest))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    texts = materialise(rows.groupBy("node", "size", "signature").agg(F.min(place).alias("first")))
-    grouped = materialise(_with_component(texts.select("node", "first"), _components(docs, texts, forest)))
-    firsts = materialise(grouped.groupBy("component").agg(F.min("first").alias("first")))
-    return rows.join(grouped.drop("first").join(firsts, "component"), "node").select("doc_id", "size", "first")
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        rows = materialise(_signed_rows(docs, forest))
+        place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+        texts = materialise(rows.groupBy("node", "size", "signature").agg(F.min(place).alias("first")))
+        grouped = materialise(_with_component(texts.select("node", "first"), _components(docs, texts, forest)))
+        firsts = materialise(grouped.groupBy("component").agg(F.min("first").alias("first")))
+        result = rows.join(grouped.drop("first").join(firsts, "component"), "node").select("doc_id", "size", "first")
+        return keep(result)
 
 
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -204,3 +237,18 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     It is the row with the least ``doc_id``; a digest of the row breaks ties.
     """
     return repeat_rows(docs, _classes(docs, forest).select("first.row_key", F.lit(1).alias("copies")).distinct())
+
+
+# --- Jobs ---
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's class of near copies, by four-word shingles and a similarity of 0.8."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_classes(spread(docs, "doc_id"), Forest(shingle_words=4))
+
+
+def write_distinct_documents(spark: SparkSession, data_dir: str, path: str, forest: Forest = Forest()) -> None:
+    """Write one document of each class of near copies as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    drop_near_duplicates(spread(docs, "doc_id"), forest).write.parquet(path)

@@ -5,30 +5,109 @@ and 1. Every piece is a sequence of its own and joins the bucket of its length.
 is padded, and a batch drawn from one bucket is rectangular.
 """
 
+import os
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tallyhall.llm.batches import Batches, as_binaries, offsets_of, text_slices
-from tallyhall.llm.rows import text_or_empty
-from tallyhall.llm.tokens import TextEncoder, read_tokenizer
+from tallyhall.llm.batches import Batches, Words, as_binaries, as_lists, offsets_of, split_words, text_slices
+from tallyhall.llm.rows import DOCUMENTS
 from tallyhall.operators.ranking import with_position
-from tallyhall.workspace import materialise
+from tallyhall.workspace import materialise, spread
+
+DEFAULT_VOCABULARY = "word_bpe_49k.json"
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_AT_ONCE = 2000
+_PLAIN_WORD = r"^\pL+[.,]?$"
+_PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
+# --- Token ids ---
+
+
+def read_tokenizer(path: str | None = None) -> str:
+    """The definition in a ``tokenizers`` JSON file; by default that of the word vocabulary in ``$TOKENIZER_DIR``."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
+
+
+def _spell_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """Each text's ids, from the ``ids`` of every vocabulary entry."""
+    by_word = ids.take(words.codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(words.counts)), by_word.values)
+
+
+class TextEncoder:
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
+
+    A vocabulary that marks word ends, drops white space and folds case is asked word by word, and its answers for up
+    to two million words are remembered. Any other tokenizer is given whole texts.
+    """
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        probe = pa.array([_PROBE])
+        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
+        self.by_word = marks_word_ends and self._encode_by_word(probe).equals(self._encode_whole(probe))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts.cast(pa.string()))
+        # "Word," is asked as "word" and ",", which spares the tokenizer a third of the distinct spellings.
+        simplified = pc.ascii_lower(words.vocabulary)
+        for mark in ".,":
+            simplified = pc.replace_substring(simplified, mark, f" {mark}")
+        plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+        parts = split_words(pc.if_else(plain, simplified, words.vocabulary))
+        return _spell_out(words, _spell_out(parts, self._look_up(parts.vocabulary)))
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from memory where possible."""
+        entries = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        asked = (self._ask(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
+        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *asked])
+        self._known, self._known_ids = known[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _ask(self, words: pa.Array) -> pa.ListArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
+        return as_lists(np.array(encoding.ids, np.uint32), lengths)
+
+
+# --- Pieces and sequences ---
+
+
 def _binary_lengths(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and the length of every piece, in text order."""
     powers = max_length >> np.arange(max_length.bit_length())
     pieces = tokens[:, None] // powers
     pieces[:, 1:] %= 2
-    return np.repeat(np.arange(len(tokens)), pieces.sum(axis=1)), np.repeat(np.tile(powers, len(tokens)), pieces.ravel())
+    owners = np.repeat(np.arange(len(tokens)), pieces.sum(axis=1))
+    return owners, np.repeat(np.tile(powers, len(tokens)), pieces.ravel())
 
 
 def _cut(batches: Batches, tokenizer: Broadcast, max_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -64,7 +143,7 @@ def decompose(docs: DataFrame, max_length: int = 2048, tokenizer_path: str | Non
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two.")
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(partial(_cut, tokenizer=tokenizer, max_length=max_length, end_id=end_id), _PIECES)
 
 
@@ -81,3 +160,22 @@ def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
         (F.col("position") - 1).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
     )
+
+
+# --- Jobs ---
+
+
+def run_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Report the training sequences of up to 2,048 tokens, with a checksum in place of each piece's ids."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    pieces = decompose(spread(docs, "doc_id"), 2048, tokenizer_path)
+    return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def write_sequences(
+    spark: SparkSession, data_dir: str, path: str, max_length: int = 2048, tokenizer_path: str | None = None
+) -> None:
+    """Write the training sequences with their token ids as a new table, in a folder per bucket."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    sequences = bucket_sequences(decompose(spread(docs, "doc_id"), max_length, tokenizer_path))
+    sequences.write.partitionBy("bucket").parquet(path)

@@ -15,13 +15,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import SPREAD, Batches, Words, changes, hashes_of, split_words, text_slices
-from tallyhall.llm.rows import label_sample, repeat_rows, row_key, text_or_empty, uniform
+from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample, repeat_rows, row_key, uniform
 from tallyhall.operators.ranking import with_position
-from tallyhall.workspace import materialise_with, staged
+from tallyhall.workspace import materialise_with, spread, temporary_stages
 
 # Words, word pairs, shapes and shape pairs each have their own table of buckets.
 _GRAM_KINDS = 4
@@ -104,21 +104,23 @@ def _score(batches: Batches, log_ratios: np.ndarray, bits: int) -> Iterator[pa.R
         yield batch.drop_columns("text").append_column("log_ratio", pa.array(per_gram, mask=words.counts == 0))
 
 
-@staged
 def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
-    texts = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    score = partial(_score, log_ratios=_log_ratios(texts, labels, settings), bits=settings.bucket_bits)
-    scored, found = materialise_with(
-        texts.mapInArrow(score, "row_key binary, doc_id bigint, log_ratio double"),
-        plausible=F.count_if(F.col("log_ratio") >= -settings.tolerance),
-    )
-    size = found["plausible"] if settings.sample_size is None else settings.sample_size
-    log_weight = F.col("log_ratio") * (_GRAM_KINDS * settings.passage_words)
-    gumbel = -F.log(-F.log(uniform(F.col("row_key"), settings.seed)))
-    perturbed = scored.withColumns({"log_weight": log_weight, "priority": log_weight + gumbel})
-    ranked = with_position(perturbed, [F.desc_nulls_last("priority"), F.col("row_key")])
-    kept = (F.col("position") <= size) & F.isnotnull("priority")
-    return ranked.select("row_key", "doc_id", "log_weight", F.col("position").alias("draw"), kept.alias("kept"))
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+        texts = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), text.alias("text"))
+        score = partial(_score, log_ratios=_log_ratios(texts, labels, settings), bits=settings.bucket_bits)
+        scored, found = materialise_with(
+            texts.mapInArrow(score, "row_key binary, doc_id bigint, log_ratio double"),
+            plausible=F.count_if(F.col("log_ratio") >= -settings.tolerance),
+        )
+        size = found["plausible"] if settings.sample_size is None else settings.sample_size
+        log_weight = F.col("log_ratio") * (_GRAM_KINDS * settings.passage_words)
+        gumbel = -F.log(-F.log(uniform(F.col("row_key"), settings.seed)))
+        perturbed = scored.withColumns({"log_weight": log_weight, "priority": log_weight + gumbel})
+        ranked = with_position(perturbed, [F.desc_nulls_last("priority"), F.col("row_key")])
+        kept = (F.col("position") <= size) & F.isnotnull("priority")
+        result = ranked.select("row_key", "doc_id", "log_weight", F.col("position").alias("draw"), kept.alias("kept"))
+        return keep(result)
 
 
 def resample_by_importance(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
@@ -135,3 +137,20 @@ def resample_by_importance(docs: DataFrame, labels: DataFrame, settings: Resampl
 def keep_resampled(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
     """The rows, with all their columns, that are drawn by the rules of ``resample_by_importance``."""
     return repeat_rows(docs, _draw(docs, labels, settings).select("row_key", F.col("kept").cast("int").alias("copies")))
+
+
+# --- Jobs ---
+
+
+def run_quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each document's importance weight towards the documents labelled good, and whether it is drawn."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    return resample_by_importance(spread(docs, "doc_id"), labels)
+
+
+def write_resampled(spark: SparkSession, data_dir: str, path: str, settings: Resampling = Resampling()) -> None:
+    """Write the documents that are drawn towards those labelled good as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    keep_resampled(spread(docs, "doc_id"), labels, settings).write.parquet(path)

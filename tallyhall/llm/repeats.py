@@ -1,28 +1,347 @@
 """Removing every long byte string that occurs twice in a corpus, by suffix arrays (Lee et al., 2022).
 
-1. ``anchors`` rules out, without loss, the text that cannot be repeated. What is left are *stretches*.
-2. Equal stretches are counted and stand as one.
-3. ``suffix_shards`` sorts the stretches' suffixes shard by shard and merges the shards. Only this step decides that
-   bytes are equal, and it does so by comparing them.
+A *window* is a string of the length sought.
+
+1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) rules out, without loss, the text that cannot be repeated. The
+   *anchor* of a window is the least hash among its shorter grams, so equal windows have equal anchors. What is left are
+   *stretches* of windows whose anchors are chosen more than once. Equal stretches are counted and stand as one.
+2. Stretches are ordered by their least anchor and cut into shards, so those with common text mostly share a shard, and
+   a shard's size is bounded however common a passage is. Each shard gets a suffix array and its common prefixes.
+3. A shard that holds every place of an anchor settles that anchor's windows alone. For the other anchors it sends each
+   distinct window once, with its suffix rank, to a merge by binary search. Only steps 2 and 3 decide that bytes are
+   equal, and they do so by comparing them.
 4. The repeated windows are mapped back to their documents and joined into spans.
 """
 
-from collections.abc import Iterator
+import math
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tallyhall.llm.batches import SPREAD, Batches, as_binaries, as_lists, changes, joined_bytes, ranges, text_slices
+from tallyhall.llm.rows import DOCUMENTS, digest, keyed, row_key
+from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
+
+# Runs break at every multiple of this many bytes of a text, which bounds everything that is built from them.
+PIECE_WINDOWS = 8192
+RUNS = "row_key binary, first int, windows int, anchor bigint, places int"
+_WINDOWS_AT_ONCE = 1 << 15
+
+# A group, a rank and a suffix are packed into one 63-bit sort key, which bounds the size of a shard.
+_BITS = 21
+_FIRST_BYTES = 5
+MAX_SHARD_BYTES = (1 << _BITS) - _FIRST_BYTES - 1
+_LANE_BYTES = 127
 
-from tallyhall.llm.anchors import PIECE_WINDOWS, RUNS, anchor_runs
-from tallyhall.llm.rows import digest, keyed, row_key, text_or_empty
-from tallyhall.llm.suffix_array import MAX_SHARD_BYTES
-from tallyhall.llm.suffix_shards import repeated_windows
-from tallyhall.workspace import materialise, staged
+# An anchor's windows are dealt by content over one merge key for every so many places, which splits a hot anchor.
+_PLACES_PER_KEY = 256
+_WINDOWS_PER_MERGE = 50_000
+
+_FOUND = pa.schema({"stretch": pa.binary(), "first": pa.int64(), "windows": pa.int64()})
+_SENT = pa.schema(
+    {
+        "key": pa.int64(),
+        "shard": pa.int64(),
+        "text": pa.binary(),
+        "starts": pa.list_(pa.int32()),
+        "ranks": pa.list_(pa.int32()),
+    }
+)
+_SHARD_OUTPUT = pa.unify_schemas([_FOUND, _SENT])
 
 SHARD_BYTES = 1 << 19
 
 
+# --- Anchors ---
+
+
+def _gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes, a power of two, at each place that has so many."""
+    covered = min(width, 8)
+    hashes = np.ndarray(len(data) - covered + 1, f"<u{covered}", data, strides=(1,)).astype(np.uint64)
+    while covered < width:
+        hashes = hashes[:-covered] * (SPREAD + np.uint64(2 * covered)) + hashes[covered:]
+        covered *= 2
+    return hashes
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def _choices(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``data`` that choose another place than the window before, and their anchors."""
+    gram = 1 << (max(2 * length // 3, 1).bit_length() - 1)
+    # The low bits of a hash give way to its place, so the minimum tells where it lies and ties go to the first.
+    low = np.uint64((1 << (_WINDOWS_AT_ONCE + length).bit_length()) - 1)
+    numbers = np.arange(_WINDOWS_AT_ONCE + length, dtype=np.uint64)
+    found = []
+    for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
+        hashes = _gram_hashes(data[first : first + _WINDOWS_AT_ONCE + length - 1], gram)
+        least = _sliding_minima(hashes & ~low | numbers[: len(hashes)], length - gram + 1)
+        windows = np.flatnonzero(changes(least))
+        places = (least[windows] & low).view(np.int64)
+        found.append((first + windows, first + places, hashes[places].view(np.int64)))
+    windows, places, anchors = map(np.concatenate, zip(*found))
+    moved = changes(places)
+    return windows[moved], anchors[moved]
+
+
+def anchor_runs(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+    """Cover the windows of each ``text`` by runs with one ``anchor``, which they chose at so many ``places``."""
+    for batch in text_slices(batches):
+        data, offsets = joined_bytes(batch["text"])
+        windows = np.maximum(np.diff(offsets) - length + 1, 0)
+        if not windows.any():
+            continue
+        pieces = -(-windows // PIECE_WINDOWS)
+        piece_starts = np.repeat(offsets[:-1], pieces) + ranges(np.zeros_like(pieces), pieces) * PIECE_WINDOWS
+        ends = offsets[:-1] + windows
+        moves, chosen = _choices(data, length)
+
+        cuts = np.sort(np.concatenate([moves, piece_starts, ends]))
+        cuts = cuts[changes(cuts)]
+        owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        inside = cuts[:-1] < ends[owners]
+        starts, sizes, owners = cuts[:-1][inside], np.diff(cuts)[inside], owners[inside]
+        anchors = chosen[np.searchsorted(moves, starts, "right") - 1]
+        firsts = starts - offsets[owners]
+
+        runs = np.flatnonzero(changes(anchors) | (firsts % PIECE_WINDOWS == 0))
+        yield pa.record_batch(
+            {
+                "row_key": batch["row_key"].take(owners[runs]),
+                "first": firsts[runs].astype(np.int32),
+                "windows": np.add.reduceat(sizes, runs).astype(np.int32),
+                "anchor": anchors[runs],
+                "places": np.diff(runs, append=len(starts)).astype(np.int32),
+            }
+        )
+
+
+# --- The suffix array of one shard, and the merging of several ---
+
+
+def sort_suffixes(data: np.ndarray) -> np.ndarray:
+    """The start of every suffix of ``data`` in byte order, by Larsson and Sadakane's refinement (2007).
+
+    Suffixes that agree to the current depth form a group, named by its first slot. Each pass sorts the groups that are
+    still unsorted by the group of the suffix one depth further on, which doubles the depth; sorted groups drop out.
+    """
+    size = len(data)
+    if size > MAX_SHARD_BYTES:
+        raise ValueError(f"A shard holds at most {MAX_SHARD_BYTES} bytes.")
+    padded, keys = np.pad(data, (0, _FIRST_BYTES)), np.zeros(size, np.int64)
+    for place in range(_FIRST_BYTES):
+        keys = keys << 8 | padded[place : place + size]
+    # Places past the end rank below all suffixes, the furthest lowest, so that a shorter suffix sorts first.
+    ranks = np.arange(size + _FIRST_BYTES, -1, -1, dtype=np.int32)
+    order, slots, suffixes, depth = np.empty(size, np.int64), np.arange(size), np.arange(size), _FIRST_BYTES
+    while len(slots):
+        keys <<= _BITS
+        keys |= suffixes
+        keys.sort()
+        order[slots] = suffixes = keys & ((1 << _BITS) - 1)
+        opens = changes(keys >> _BITS)
+        groups = np.maximum.accumulate(slots * opens)
+        ranks[suffixes] = groups + (_FIRST_BYTES + 1)
+        unsorted = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        slots, suffixes = slots[unsorted], suffixes[unsorted]
+        keys = groups[unsorted] << _BITS | ranks[suffixes + depth]
+        depth *= 2
+    return order
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before (Kasai et al., 2001).
+
+    Taken in text order, a suffix shares at most one byte less than the previous one did, so comparing resumes there.
+    The text is cut into lanes that all take their steps together.
+    """
+    size = len(data)
+    before = np.full(size, size)
+    before[order[1:]] = order[:-1]
+    padded = np.pad(data, (0, limit + 16))
+    views = [sliding_window_view(padded, width) for width in (16, limit)]
+    common, known = np.empty(size, np.int64), np.zeros(size // _LANE_BYTES + 1, np.int64)
+    for step in range(min(size, _LANE_BYTES)):
+        here = np.arange(step, size, _LANE_BYTES)
+        there = before[here]
+        most = np.minimum(limit, size - np.maximum(here, there))
+        known = np.clip(known[: len(here)] - 1, 0, most)
+        agrees = (padded[here + known] == padded[there + known]) & (known < most)
+        known += agrees
+        going = np.flatnonzero(agrees & (known < most))
+        for view in views:
+            differs = view[here[going] + known[going]] != view[there[going] + known[going]]
+            ended = differs.any(axis=1)
+            agreeing = np.where(ended, differs.argmax(axis=1), view.shape[1])
+            known[going] = np.minimum(known[going] + agreeing, most[going])
+            going = going[~ended & (known[going] < most[going])]
+        common[here] = known
+    return common[order]
+
+
+def shared_between_orders(data: np.ndarray, orders: Iterable[np.ndarray], length: int) -> np.ndarray:
+    """Mark the starts in ``data`` whose string of ``length`` bytes is listed by more than one of ``orders``.
+
+    Each order lists starts of distinct strings in byte order. They are merged in pairs: a binary search finds where
+    each string of one belongs in the other, and whether it is there already.
+    """
+    strings = sliding_window_view(data, length).view(f"S{length}")[:, 0]
+    shared, waiting = np.zeros(len(data), bool), deque(orders)
+    while len(waiting) > 1:
+        short, long = sorted([waiting.popleft(), waiting.popleft()], key=len)
+        sought, listed = strings[short], strings[long]
+        places = np.searchsorted(listed, sought)
+        nearest = np.minimum(places, len(long) - 1)
+        found = listed[nearest] == sought
+        shared[short[found]] = shared[long[nearest[found]]] = True
+        waiting.append(np.insert(long, places[~found], short[~found]))
+    return shared
+
+
+# --- Shards ---
+
+
+def _found(stretches: pa.Array, offsets: np.ndarray, firsts: np.ndarray, repeated: np.ndarray) -> dict:
+    """Runs of the ``repeated`` starts of texts that lie at ``offsets`` here and at ``firsts`` in their stretches."""
+    starts = np.flatnonzero(repeated)
+    owners = np.searchsorted(offsets, starts, "right") - 1
+    runs = np.flatnonzero(changes(starts - np.arange(len(starts))) | changes(owners))
+    owners = owners[runs]
+    return {
+        "stretch": stretches.take(owners),
+        "first": firsts[owners] + starts[runs] - offsets[owners],
+        "windows": np.diff(runs, append=len(starts)),
+    }
+
+
+def _held_elsewhere(shard: pa.RecordBatch, runs: dict[str, np.ndarray]) -> np.ndarray:
+    """Marks the runs whose anchor is also chosen outside this shard."""
+    copies = shard["copies"].to_numpy()[np.repeat(np.arange(len(shard)), shard["runs"].value_lengths().to_numpy())]
+    _, anchors = np.unique(runs["anchor"], return_inverse=True)
+    return np.bincount(anchors, runs["places"] * copies)[anchors] < runs["all_places"]
+
+
+def _merge_keys(data: np.ndarray, starts: np.ndarray, length: int, anchors: np.ndarray, places: np.ndarray):
+    """A key that equal windows share in every shard."""
+    lanes = -(-places // _PLACES_PER_KEY)
+    hot = np.flatnonzero(lanes > 1)
+    step = 8 if length >= 8 else 1
+    values = np.ndarray(len(data) - step + 1, f"<u{step}", data, strides=(1,))
+    content, hot_starts = np.zeros(len(hot), np.uint64), starts[hot]
+    for place in [*range(0, length - step, step), length - step]:
+        content = (content ^ (content >> 29) ^ values[hot_starts + place]) * SPREAD
+    keys = anchors.copy()
+    keys[hot] += (content >> 32).view(np.int64) % lanes[hot]
+    return keys
+
+
+def _sent(
+    shard: pa.RecordBatch, starts: np.ndarray, ranks: np.ndarray, runs: np.ndarray, keys: np.ndarray, length: int
+) -> dict:
+    """One row for the windows of each key and run, which overlap and so share one piece of text."""
+    data, offsets = joined_bytes(shard["text"])
+    order = np.lexsort((starts, keys))
+    starts, keys = starts[order], keys[order]
+    rows = np.flatnonzero(changes(keys) | changes(runs[order]))
+    counts = np.diff(rows, append=len(starts))
+    firsts = starts[rows]
+    sizes = starts[rows + counts - 1] - firsts + length
+    owners = np.searchsorted(offsets, firsts, "right") - 1
+    return {
+        "stretch": shard["stretch"].take(owners),
+        "first": firsts - offsets[owners],
+        "windows": counts,
+        "key": keys[rows],
+        "text": as_binaries(data[ranges(firsts, sizes)], sizes),
+        "starts": as_lists((starts - np.repeat(firsts, counts)).astype(np.int32), counts),
+        "ranks": as_lists(ranks[order].astype(np.int32), counts),
+    }
+
+
+def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[dict]:
+    """The windows that are repeated within ``shard``, and then those that it sends to the merge."""
+    data, offsets = joined_bytes(shard["text"])
+    order = sort_suffixes(data)
+    # Suffixes that share a whole window with their predecessor continue its class, so classes ascend in byte order.
+    classes = np.empty(len(data), np.int64)
+    classes[order] = np.cumsum(common_prefixes(data, order, length) < length)
+
+    windows = np.diff(offsets) - length + 1
+    starts = ranges(offsets[:-1], windows)
+    classes = classes[starts]
+    repeated = np.zeros(len(data), bool)
+    repeated[starts] = np.bincount(classes, np.repeat(shard["copies"].to_numpy(), windows))[classes] > 1
+    yield _found(shard["stretch"], offsets, np.zeros_like(offsets), repeated)
+
+    listed = shard["runs"].flatten()
+    runs = {field.name: values.to_numpy() for field, values in zip(listed.type, listed.flatten())}
+    run_of = np.repeat(np.arange(len(listed)), runs["windows"])
+    unsettled = np.flatnonzero(_held_elsewhere(shard, runs)[run_of])
+    distinct = np.sort(unsettled[np.unique(classes[unsettled], return_index=True)[1]])
+    at_once = max(4 * len(data) // length, 1)
+    for first in range(0, len(distinct), at_once):
+        chosen = distinct[first : first + at_once]
+        run = run_of[chosen]
+        keys = _merge_keys(data, starts[chosen], length, runs["anchor"][run], runs["all_places"][run])
+        yield _sent(shard, starts[chosen], classes[chosen], run, keys, length)
+
+
+def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    for number, shard in enumerate(text_slices(batches, shard_bytes), TaskContext.get().partitionId() << 32):
+        for columns in _search_shard(shard, length):
+            rows = len(columns["first"])
+            absent = {field.name: pa.nulls(rows, field.type) for field in _SENT}
+            yield pa.RecordBatch.from_pydict(absent | columns | {"shard": np.full(rows, number)}, _SHARD_OUTPUT)
+
+
+def _merge_shards(table: pa.Table, length: int) -> pa.Table:
+    """The windows that more than one shard has sent."""
+    sent = table.combine_chunks().to_batches()[0]
+    data, offsets = joined_bytes(sent["text"])
+    owners = pc.list_parent_indices(sent["starts"]).to_numpy()
+    starts, shards = offsets[owners] + sent["starts"].flatten().to_numpy(), sent["shard"].to_numpy()[owners]
+    order = np.lexsort((sent["ranks"].flatten().to_numpy(), shards))
+    suffix_orders = np.split(starts[order], np.flatnonzero(changes(shards[order]))[1:])
+    shared = shared_between_orders(data, suffix_orders, length)
+    return pa.table(_found(sent["stretch"], offsets, sent["first"].to_numpy(), shared), _FOUND)
+
+
+def repeated_windows(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Runs of so many ``windows`` from ``first`` in a ``stretch`` that also occur elsewhere. Runs may overlap."""
+    ordered = stretches.orderBy(F.array_min("runs.anchor"), "stretch")
+    search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
+    is_sent = F.isnotnull("key")
+    searched, sent = materialise_with(
+        ordered.mapInArrow(search, from_arrow_schema(_SHARD_OUTPUT)), windows=F.sum(F.when(is_sent, F.col("windows")))
+    )
+    within = searched.where(~is_sent).select(*_FOUND.names)
+    if not sent["windows"]:
+        return within
+    merge = F.pmod(F.xxhash64("key"), F.lit(math.ceil(sent["windows"] / _WINDOWS_PER_MERGE)))
+    merges = searched.where(is_sent).withColumn("merge", merge).groupBy("merge")
+    return within.union(merges.applyInArrow(lambda table: _merge_shards(table, length), from_arrow_schema(_FOUND)))
+
+
+# --- Documents ---
+
+
 def _slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[list[bytes]]:
     for text, lows, highs in zip(texts, starts.to_pylist(), ends.to_pylist()):
         data = text.as_py()
@@ -54,7 +373,8 @@ def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
 def _suspect_places(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Per row, the ``places`` of its stretches: consecutive runs whose anchors are chosen more than once."""
     runs = materialise(texts.mapInArrow(partial(anchor_runs, length=min_bytes), RUNS))
-    recurring = materialise(runs.groupBy("anchor").agg(F.sum("places").alias("all_places")).where("all_places > 1"))
+    anchors = runs.groupBy("anchor").agg(F.sum("places").alias("all_places"))
+    recurring = materialise(anchors.where(F.col("all_places") > 1))
     in_text = Window.partitionBy("row_key").orderBy("first")
     after = F.col("first") + F.col("windows")
     opens = (F.col("first") % PIECE_WINDOWS == 0) | ~F.col("first").eqNullSafe(F.lag(after).over(in_text))
@@ -94,19 +414,18 @@ def _maximal_spans(covered: DataFrame) -> DataFrame:
     )
 
 
-@staged
 def _repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     if min_bytes < 1 or not 0 < shard_bytes <= MAX_SHARD_BYTES - PIECE_WINDOWS - min_bytes:
         raise ValueError(f"min_bytes and shard_bytes must be positive, and a shard within {MAX_SHARD_BYTES} bytes.")
-    texts = docs.select(row_key(docs), text_or_empty().cast("binary").alias("text"))
-    stretches = materialise(_stretches(texts, min_bytes))
-    distinct = stretches.groupBy("stretch", "text", "runs").agg(F.count("*").alias("copies"))
-    found = repeated_windows(distinct, min_bytes, shard_bytes)
-    start = F.col("start") + F.col("first")
-    covered = found.join(stretches.select("stretch", "row_key", "start"), "stretch").select(
-        "row_key", start.cast("int").alias("start"), (start + F.col("windows") + min_bytes - 1).cast("int").alias("end")
-    )
-    return _maximal_spans(covered)
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        texts = docs.select(row_key(docs), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        stretches = materialise(_stretches(texts, min_bytes))
+        distinct = stretches.groupBy("stretch", "text", "runs").agg(F.count("*").alias("copies"))
+        found = repeated_windows(distinct, min_bytes, shard_bytes)
+        start = (F.col("start") + F.col("first")).cast("int")
+        end = (start + F.col("windows") + min_bytes - 1).cast("int")
+        placed = found.join(stretches.select("stretch", "row_key", "start"), "stretch")
+        return keep(_maximal_spans(placed.select("row_key", start.alias("start"), end.alias("end"))))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
@@ -142,3 +461,25 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
     text = F.when(F.size("spans") > 0, shortened).otherwise(F.col("row.text"))
     changed = _with_spans(docs, min_bytes, shard_bytes).select(F.col("row").withField("text", text).alias("row"))
     return changed.select("row.*")
+
+
+# --- Jobs ---
+
+
+def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of each document once every repeated string of 400 bytes is removed."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    return find_repeats(spread(docs, "doc_id"), 400).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def write_without_repeats(spark: SparkSession, data_dir: str, path: str, min_bytes: int = 400) -> None:
+    """Write the documents, with every repeated passage cut out, as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    shortened = remove_repeats(spread(docs, "doc_id"), min_bytes)
+    shortened.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(path)

@@ -1,24 +1,29 @@
-"""Naming rows by their content, so that decisions are made on narrow tables and applied to the texts once.
+"""The corpus tables, and what several operators do to their rows: name, draw, repeat and number them.
 
-A ``doc_id`` may be null or repeated, so the operators join on a 128-bit digest of the whole row instead.
+A ``doc_id`` may be null or repeated, so decisions are made on narrow tables keyed by a 128-bit digest of the whole row,
+and applied to the texts once.
 """
 
 import json
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhall.llm.batches import Batches
 from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LABELS = "doc_id bigint, quality int, toxic int"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
-
-
 def digest(value: Column) -> Column:
     """The first 16 bytes of the SHA-256 of a string or binary value."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
@@ -37,7 +42,7 @@ def keyed(frame: DataFrame) -> DataFrame:
 
 def repeat_rows(frame: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``frame``, each as often as the ``copies`` of its ``row_key`` in ``wanted`` add up to."""
-    counts = wanted.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0")
+    counts = wanted.groupBy("row_key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
     once = top_rows(keyed(frame), ["row_key"], [F.col("row_key")], 1)
     repeated = once.join(counts, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row.*")
@@ -58,7 +63,37 @@ def label_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int)
 
     Labels other than 0 and 1 and labels without a document are ignored. A document with both labels has label 1.
     """
-    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     single = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     present = single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     return F.broadcast(materialise(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)))
+
+
+def _totals_in_range(batches: Batches, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    reached = dict.fromkeys(names, 0)
+    for batch in batches:
+        for name in names:
+            amounts = batch[name].to_numpy()
+            batch = batch.append_column(f"{name}_before", pa.array(reached[name] + np.cumsum(amounts) - amounts))
+            reached[name] += int(amounts.sum())
+        yield batch
+
+
+def running_totals(frame: DataFrame, order: Sequence[Column | str], *names: str) -> tuple[DataFrame, dict[str, int]]:
+    """For each named bigint column, which holds no null, add ``<name>_before``: its sum over all earlier rows.
+
+    Also returns the grand totals. Each range of the order is summed by its own task, and one row per range reaches
+    the application. Ties are ordered by input split, so that a mass of equal rows is shared among ranges.
+    """
+    ordered = frame.withColumn("range", F.spark_partition_id()).orderBy(*order, "range")
+    ranged = ordered.withColumn("range", F.spark_partition_id())
+    schema = ", ".join([ranged.schema.toDDL(), *(f"{name}_before bigint" for name in names)])
+    summed = materialise(ranged.mapInArrow(partial(_totals_in_range, names=names), schema))
+    sums = {row.range: row for row in summed.groupBy("range").agg(*(F.sum(n).alias(n) for n in names)).collect()}
+    totals = {}
+    for name in names:
+        amounts = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0) + 1))
+        *shifts, totals[name] = accumulate(amounts, initial=0)
+        shift = F.get(constant(shifts, "array<bigint>"), "range")
+        summed = summed.withColumn(f"{name}_before", F.col(f"{name}_before") + shift)
+    return summed.drop("range"), totals

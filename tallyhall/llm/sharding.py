@@ -8,15 +8,16 @@ The line stays a table. A greedy check needs only the group that lies at each wo
 pages of group boundaries around those places.
 """
 
+import operator
 from bisect import bisect_left
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.ordering import running_totals
-from tallyhall.llm.rows import constant, digest, text_or_empty
+from tallyhall.llm.rows import DOCUMENTS, constant, digest, running_totals
 from tallyhall.workspace import materialise_with
 
 # A group has at least one byte, so one fetch collects at most PAGE_BYTES * PAGES_AT_ONCE boundaries.
@@ -43,8 +44,8 @@ class _Line:
         return int(bounds[np.searchsorted(bounds, place, "right") - 1]), int(bounds[np.searchsorted(bounds, place)])
 
     def _fetch(self, pages: set[int]) -> None:
-        overlaps = (f"(end > {page * _PAGE_BYTES} AND start < {(page + 1) * _PAGE_BYTES})" for page in pages)
-        found = self._groups.where(" OR ".join(overlaps)).select("start", "end").toArrow()
+        overlaps = ((F.col("end") > page * _PAGE_BYTES) & (F.col("start") < (page + 1) * _PAGE_BYTES) for page in pages)
+        found = self._groups.where(reduce(operator.or_, overlaps)).select("start", "end").toArrow()
         bounds = np.union1d(found["start"].to_numpy(), found["end"].to_numpy())
         if len(self._pages) > _PAGES_KEPT:
             self._pages.clear()
@@ -88,10 +89,11 @@ def shard_documents(docs: DataFrame, shards: int = 8, payload: Mapping[str, Colu
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id",
-        digest(text_or_empty()).alias("group"),
-        (F.octet_length(text_or_empty()).cast("bigint") + 1).alias("size"),
+        digest(text).alias("group"),
+        (F.octet_length(text).cast("bigint") + 1).alias("size"),
         F.lit(1).cast("bigint").alias("rows"),
         F.struct(*(value.alias(name) for name, value in (payload or {"text": F.col("text")}).items())).alias("payload"),
     )
@@ -101,7 +103,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, payload: Mapping[str, Colu
         F.max(F.col("size_before") + F.col("size")).alias("end"),
         F.min("rows_before").alias("first_row"),
     )
-    groups, found = materialise_with(extents.drop("group").orderBy("start"), largest=F.max(F.expr("end - start")))
+    largest = F.max(F.col("end") - F.col("start"))
+    groups, found = materialise_with(extents.drop("group").orderBy("start"), largest=largest)
     line = _Line(groups, totals["size"])
     starts = _shard_starts(line, shards, _least_capacity(line, shards, found["largest"] or 0))
     first_rows = dict(groups.where(F.col("start").isin(starts)).select("start", "first_row").collect())
@@ -111,6 +114,21 @@ def shard_documents(docs: DataFrame, shards: int = 8, payload: Mapping[str, Colu
     return lined.withColumn("shard", shard).select("doc_id", "size", "payload.*", "shard", slot)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
-    """Write the new Parquet table ``path``, with a folder per shard whose files, by name, hold its slots in order."""
+# --- Jobs ---
+
+
+def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the manifest of eight shards balanced by bytes, with a checksum in place of each text.
+
+    ``grown_shard`` is null because a partition by size promises nothing about where rows go when a shard is added.
+    """
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    placed = shard_documents(docs, 8, {"text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))})
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def write_shards(spark: SparkSession, data_dir: str, path: str, shards: int = 8) -> None:
+    """Write a new table with a folder per shard whose files, by name, hold its slots in order."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
     shard_documents(docs, shards).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

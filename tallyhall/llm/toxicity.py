@@ -6,21 +6,57 @@ read with a lexicon of the other folds and scored by trees of the other folds, s
 documents as they will see new ones.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.batches import Batches, as_lists, changes, shingle_sets, split_words, text_slices
-from tallyhall.llm.boosting import BoostedTrees, fit_isotonic, fit_trees
-from tallyhall.llm.rows import label_sample, text_or_empty
-from tallyhall.llm.toxicity_features import FEATURES, TIERS, Lexicon, plain_spellings, terms_of, text_features
+from tallyhall.llm.batches import Batches, Words, as_lists, changes, shingle_sets, split_words, text_slices
+from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample
 from tallyhall.operators.ranking import top_rows
-from tallyhall.workspace import materialise_with, temporary_stages
+from tallyhall.workspace import materialise_with, spread, temporary_stages
+
+# Second-person pronouns and possessives of English, German, French and Spanish.
+SECOND_PERSON = (
+    "you your yours yourself yourselves you're u ur "
+    "du dich dir dein deine euch euer "
+    "tu te toi ton ta tes vous votre vos "
+    "tú tus usted ustedes vosotros"
+).split()
+# Digits and signs that stand in for letters in disguised spellings.
+LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# The least toxic share of a term's documents for each tier of the lexicon.
+TIERS = {"mild": 0.3, "strong": 0.6, "severe": 0.85}
+_STEM_LENGTHS = range(3, 8)
+_EDGE_MARKS = string.punctuation.replace("@", "").replace("$", "") + "¡¿«»“”‘’…"
+_DISGUISED = r"\pL[0-9@$!*._-]+\pL|^[0-9@$]\pL\pL|\pL\pL[0-9@$]$"
+_STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
+_NEAR_WORDS = 5
+_PASSAGE_WORDS = 100
+_TOP_WORDS = 4
+
+FEATURES = (
+    *(f"{tier}_{measure}" for tier in TIERS for measure in ("count", "density", "peak_density")),
+    *(f"weight_{place}" for place in range(1, _TOP_WORDS + 1)),
+    "second_person_rate",
+    "second_person_proximity",
+    "addressed_count",
+    "capitals_rate",
+    "punctuation_rate",
+    "exclamation_rate",
+    "obfuscation_rate",
+    "words",
+)
+
+_BINS = 64
+_LEAF_PENALTY = 1.0
 
 _FOLDS = 4
 _FAMILY_WORDS = 5
@@ -28,6 +64,202 @@ _CONFIDENCE_Z = 2.5
 _TERM_COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(_FOLDS)]
 
 
+# --- Features ---
+
+
+class Lexicon(NamedTuple):
+    """Words and ``stem*`` terms. Each row of ``weights`` is one version of the lexicon, with a column per term."""
+
+    terms: pa.Array
+    weights: np.ndarray
+
+
+def _flags(marks: pa.Array) -> np.ndarray:
+    return marks.to_numpy(zero_copy_only=False)
+
+
+def plain_spellings(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words in lower case without surrounding marks or disguises such as ``1d.i0ooot``, and which were disguised."""
+    bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _EDGE_MARKS)
+    disguised = pc.match_substring_regex(bare, f"{_DISGUISED}|{_STRETCHED}")
+    restored = bare.filter(disguised)
+    for sign, letter in LOOKALIKES.items():
+        restored = pc.replace_substring(restored, sign, letter)
+    restored = pc.replace_substring_regex(restored, "[*._-]", "")
+    for letter in string.ascii_lowercase:
+        restored = pc.replace_substring_regex(restored, letter + "{3,}", letter)
+    return pc.replace_with_mask(bare, disguised, restored), _flags(disguised)
+
+
+def terms_of(spellings: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves, then their stems of each length, null where a word is too short."""
+    yield spellings
+    lengths = pc.utf8_length(spellings)
+    for length in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
+        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+
+
+def _word_weights(spellings: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    """Per version of the lexicon and word, the greatest weight among the word's terms."""
+    weights = np.pad(lexicon.weights, ((0, 0), (0, 1)))
+    entries = pc.index_in(pa.concat_arrays(terms_of(spellings)), lexicon.terms).fill_null(-1).to_numpy()
+    return weights[:, entries.reshape(1 + len(_STEM_LENGTHS), len(spellings))].max(axis=1)
+
+
+def _greatest(words: Words, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Per text, the greatest of the ``values`` that belong to the words at ``places``, or 0."""
+    greatest = np.zeros(len(words.counts))
+    np.maximum.at(greatest, words.owners[places], values)
+    return greatest
+
+
+def _apart(words: Words, places: np.ndarray) -> np.ndarray:
+    """Word positions on a line where different texts lie too far apart to be near each other."""
+    return places + (words.owners[places] << 32)
+
+
+def _lexicon_features(words: Words, weights: np.ndarray) -> Iterator[np.ndarray]:
+    for least in TIERS.values():
+        hits = np.flatnonzero(weights >= least)
+        counts, line = np.bincount(words.owners[hits], minlength=len(words.counts)), _apart(words, hits)
+        yield counts
+        yield counts / np.maximum(words.counts, 1)
+        in_passage = np.searchsorted(line, line + _PASSAGE_WORDS) - np.arange(len(hits))
+        yield _greatest(words, hits, in_passage) / _PASSAGE_WORDS
+    hits = np.flatnonzero(weights)
+    hits = hits[np.lexsort((words.codes[hits], -weights[hits], words.owners[hits]))]
+    hits = hits[changes(words.owners[hits]) | changes(words.codes[hits])]
+    ranks = np.arange(len(hits)) - np.searchsorted(words.owners[hits], words.owners[hits])
+    for rank in range(_TOP_WORDS):
+        yield _greatest(words, hits[ranks == rank], weights[hits[ranks == rank]])
+
+
+def _address_features(words: Words, weights: np.ndarray, addresses: np.ndarray) -> Iterator[np.ndarray]:
+    """How near a lexicon word comes to a second-person word, and how many come close."""
+    hits = np.flatnonzero(weights)
+    line = _apart(words, hits)
+    pronouns = np.concatenate([[-(1 << 62)], _apart(words, np.flatnonzero(addresses)), [1 << 62]])
+    following = np.searchsorted(pronouns, line)
+    gaps = np.maximum(np.minimum(pronouns[following] - line, line - pronouns[following - 1]), 1)
+    yield _greatest(words, hits, np.where(gaps < 1 << 31, weights[hits] / gaps, 0))
+    yield np.bincount(words.owners[hits[gaps <= _NEAR_WORDS]], minlength=len(words.counts))
+
+
+def text_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
+    """One row of ``FEATURES`` per text, read with the given version of the lexicon. Rates are per word."""
+    words = split_words(texts)
+    spellings, disguised = plain_spellings(words.vocabulary)
+    weights = _word_weights(spellings, lexicon)[versions[words.owners], words.codes]
+    addresses = _flags(pc.is_in(spellings, pa.array(SECOND_PERSON)))
+
+    def rate(marks: np.ndarray) -> np.ndarray:
+        return np.bincount(words.owners[marks[words.codes]], minlength=len(texts)) / np.maximum(words.counts, 1)
+
+    shouted = pc.and_(pc.utf8_is_upper(words.vocabulary), pc.greater(pc.utf8_length(spellings), 1))
+    columns = [
+        *_lexicon_features(words, weights),
+        rate(addresses),
+        *_address_features(words, weights, addresses[words.codes]),
+        rate(_flags(shouted)),
+        rate(_flags(pc.match_substring_regex(words.vocabulary, "[[:punct:]]"))),
+        rate(_flags(pc.match_substring_regex(words.vocabulary, "[!?]"))),
+        rate(disguised),
+        words.counts,
+    ]
+    return np.column_stack(columns).astype(np.float32)
+
+
+# --- Trees and calibration, on the bounded table of labelled features ---
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+class Tree(NamedTuple):
+    """A full binary tree in heap order. A row goes right where its feature is above the node's threshold."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, rows: np.ndarray) -> np.ndarray:
+        nodes, every = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(len(self.features).bit_length()):
+            nodes = 2 * nodes + 1 + (rows[every, self.features[nodes]] > self.thresholds[nodes])
+        return self.leaves[nodes - len(self.features)]
+
+
+class BoostedTrees(NamedTuple):
+    prior: float
+    trees: list[Tree]
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The log odds of label 1."""
+        return sum((tree.predict(rows) for tree in self.trees), np.full(len(rows), self.prior))
+
+
+def _bin_edges(values: np.ndarray) -> np.ndarray:
+    """Thresholds between distinct values: half follow the mass of the rows, half the range of the values."""
+    distinct = np.unique(values)
+    above = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
+    levels = np.linspace(0, 1, _BINS // 2)
+    common = np.quantile(values[values > distinct[0]] if len(distinct) > 1 else values, levels, method="lower")
+    return np.sort(above[np.searchsorted(distinct, [*common, *np.quantile(distinct, levels, method="lower")])])
+
+
+def _grow(bins: np.ndarray, edges: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:
+    """Split level by level where a Newton step on the log loss gains most (Friedman, 2001; Chen and Guestrin, 2016)."""
+    nodes, every = np.zeros(len(slopes), np.int64), np.arange(len(slopes))
+    features, thresholds = [], []
+    for level in range(depth):
+        cells = nodes * _BINS + bins
+        sums = np.array([[np.bincount(row, part, _BINS << level) for row in cells] for part in (slopes, curvatures)])
+        left = sums.reshape(2, len(bins), 1 << level, _BINS).cumsum(axis=3)
+        gains = sum(side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (left, left[..., -1:] - left))
+        feature, edge = np.divmod(gains.swapaxes(0, 1).reshape(1 << level, -1).argmax(axis=1), _BINS)
+        features.append(feature)
+        thresholds.append(edges[feature, edge])
+        nodes = 2 * nodes + (bins[feature[nodes], every] > edge[nodes])
+    steps = -np.bincount(nodes, slopes, 1 << depth) / (np.bincount(nodes, curvatures, 1 << depth) + _LEAF_PENALTY)
+    return Tree(np.concatenate(features), np.concatenate(thresholds), steps)
+
+
+def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int, depth: int, learning_rate: float) -> BoostedTrees:
+    """Boost ``trees`` trees on labels of 0 and 1. Unless both occur, the model is their smoothed log odds alone."""
+    ones = int(labels.sum())
+    model = BoostedTrees(float(np.log((ones + 0.5) / (len(labels) - ones + 0.5))), [])
+    if 0 < ones < len(labels):
+        edges = np.array([_bin_edges(values) for values in rows.T])
+        bins = np.array([np.searchsorted(*feature) for feature in zip(edges, rows.T)])
+        margins = model.margins(rows)
+        for _ in range(trees):
+            chances = _sigmoid(margins)
+            tree = _grow(bins, edges, chances - labels, chances * (1 - chances), depth)
+            model.trees.append(tree._replace(leaves=learning_rate * tree.leaves))
+            margins += model.trees[-1].predict(rows)
+    return model
+
+
+def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The knots, for ``np.interp``, of the rising curve nearest to the labels, by pooling adjacent violators.
+
+    Each pool gives one knot at its centre, so that the curve keeps the order of the margins. No rows give the curve 0.
+    """
+    distinct, which, counts = np.unique(margins, return_inverse=True, return_counts=True)
+    pools: list[tuple[float, float, float]] = []
+    for count, ones, total in zip(counts.tolist(), np.bincount(which, labels).tolist(), (distinct * counts).tolist()):
+        while pools and pools[-1][1] * count >= ones * pools[-1][0]:
+            count, ones, total = map(sum, zip(pools.pop(), (count, ones, total)))
+        pools.append((count, ones, total))
+    counts, ones, totals = np.array(pools or [(1, 0, 0)], float).T
+    return totals / counts, ones / counts
+
+
+# --- Learning and scoring ---
+
+
 @dataclass(frozen=True)
 class Training:
     """The model is fitted on at most ``max_labelled`` documents, and its lexicon has at most ``max_terms`` terms."""
@@ -52,12 +284,13 @@ class ToxicityModel:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
 
 
 def _with_family(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        least = [int(shingles[0] >> 1) if len(shingles) else 0 for shingles in shingle_sets(batch["text"], _FAMILY_WORDS)]
+        sets = shingle_sets(batch["text"], _FAMILY_WORDS)
+        least = [int(shingles[0] >> 1) if len(shingles) else 0 for shingles in sets]
         yield batch.append_column("family", pa.array(least, pa.int64()))
 
 
@@ -155,3 +388,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Other columns are ignored, and an empty table gives an empty result.
     """
     return _texts(docs).mapInArrow(partial(_score, model=model), "doc_id bigint, score double")
+
+
+# --- Jobs ---
+
+
+def run_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Report each document's toxicity. The labels of a quarter of them are held out, to measure the model by."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = spread(docs, "doc_id")
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def write_toxicity_scores(spark: SparkSession, data_dir: str, path: str, training: Training = Training()) -> None:
+    """Learn from all labels, and write every document's toxicity score as a new table."""
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    docs = spread(docs, "doc_id")
+    score_toxicity(docs, fit_toxicity(docs, labels, training)).write.parquet(path)

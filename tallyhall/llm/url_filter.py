@@ -4,22 +4,28 @@ Each host's paths form a tree, which is generalised from the root down:
 
 1. Numbers and identifiers in a segment become ``{n}`` and ``{id}``.
 2. Segments too rare among their siblings to be a section of the site become the wildcard ``*``.
-3. Labelled siblings whose share of bad pages does not differ significantly from their parent's merge into that wildcard.
+3. Labelled siblings whose share of bad pages is not significantly unlike their parent's merge into that wildcard.
    Those that differ merge with siblings of a like share, as ``{first..last}``. Unlabelled ones stay as they are.
 
-Merged branches pool their children on the next level. A template is rejected if its smoothed share of bad pages is high.
+Merged branches pool their children. A template is rejected if its smoothed share of bad pages is high.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall import files
+from tallyhall.functions.text import ascii_lower
 from tallyhall.llm.rows import constant
-from tallyhall.workspace import materialise, materialise_with, staged
+from tallyhall.workspace import materialise, materialise_with, temporary_stages
 
+PAGES = "page_id bigint, url string"
+PAGE_LABELS = "page_id bigint, bad boolean"
+# The standing URL rules, each a host followed by the start of a path.
+ALLOWED_URLS = ("com/", "www.example.com/en/")
+BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)(?<![a-z0-9])(?=[0-9-]{0,64}[a-f])(?=[a-f-]{0,64}[0-9])[0-9a-f][0-9a-f-]{7,63}(?![a-z0-9])"
 _COUNTS = ("pages", "labelled", "bad")
@@ -57,10 +63,6 @@ def rule_table(spark: SparkSession, allow: Sequence[str] = (), block: Sequence[s
     )
 
 
-def _ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in _COUNTS]
 
@@ -72,13 +74,13 @@ def _addresses(pages: DataFrame, max_depth: int) -> DataFrame:
     masked = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
     segments = F.array_remove(F.split(masked, "/"), "")
     folded = F.when(F.size(segments) > max_depth, F.array_append(F.slice(segments, 1, max_depth), "**"))
-    parsed = pages.select("page_id", _ascii_lower(host).alias("host"), path.alias("path"))
+    parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
     return parsed.withColumn("segments", folded.otherwise(segments))
 
 
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the longest ``rule`` that fits and whether it ``blocks``. Rules are looked up once per distinct host."""
-    domain, prefix = _ascii_lower("host"), F.coalesce("path", F.lit(""))
+    domain, prefix = ascii_lower("host"), F.coalesce("path", F.lit(""))
     text = F.concat(domain, prefix)
     blocks = (F.col("verdict") == "block").alias("blocks")
     rule = F.struct(F.length(text).alias("length"), blocks, text.alias("rule"), prefix.alias("prefix"))
@@ -126,26 +128,44 @@ def _templates(examples: DataFrame, tree: TemplateTree) -> DataFrame:
     return paths.drop(*_COUNTS).join(purities, ["host", "template"])
 
 
-@staged
 def judge_urls(
     pages: DataFrame, rules: DataFrame, labels: DataFrame | None = None, tree: TemplateTree = TemplateTree()
 ) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    A rule (see ``rule_table``) fits its host and all subdomains where the path starts with its own. The longest decides,
-    and of two as long, the one that blocks. Without a rule, the page's template decides. The tree learns from
+    A rule (see ``rule_table``) fits its host and all subdomains where the path starts with its own. The longest
+    decides, and of two as long, the one that blocks. Without a rule, the page's template decides. The tree learns from
     ``labels`` (``page_id``, boolean ``bad``; any true one counts) and, for unlabelled pages, from the rules' verdicts.
 
     The host follows the first ``://`` and has A-Z in lower case; the path ends at ``?`` or ``#``. Both are empty for a
     null url or one without ``://``. Urls may be of any length. Repeated rows each count and get equal verdicts, and
     ids pass through, null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
-    ruled = materialise(_with_rule(_addresses(pages, tree.max_depth), rules))
-    examples = ruled.withColumn("bad", F.col("blocks"))
-    if labels is not None:
-        stated = labels.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("stated"))
-        examples = ruled.join(materialise(stated), "page_id", "left").withColumn("bad", F.coalesce("stated", "blocks"))
-    blocked = F.coalesce("blocks", F.col("purity") >= tree.min_purity)
-    verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
-    judged = ruled.join(_templates(examples, tree), ["host", "segments"])
-    return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity")
+    with temporary_stages(pages.sparkSession, free_shuffles=True) as keep:
+        ruled = materialise(_with_rule(_addresses(pages, tree.max_depth), rules))
+        examples = ruled.withColumn("bad", F.col("blocks"))
+        if labels is not None:
+            stated = labels.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("stated"))
+            examples = ruled.join(materialise(stated), "page_id", "left")
+            examples = examples.withColumn("bad", F.coalesce("stated", "blocks"))
+        blocked = F.coalesce("blocks", F.col("purity") >= tree.min_purity)
+        verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
+        judged = ruled.join(_templates(examples, tree), ["host", "segments"])
+        return keep(judged.select("page_id", "host", "path", "rule", verdict, "template", "purity"))
+
+
+# --- Jobs ---
+
+
+def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each page's verdict by the standing rules, or else by templates learnt from the pages that they decide."""
+    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS))
+
+
+def write_url_verdicts(spark: SparkSession, data_dir: str, path: str, tree: TemplateTree = TemplateTree()) -> None:
+    """Write each page's verdict as a new table, learning also from the table ``page_labels`` if there is one."""
+    pages, labels = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet"), None
+    if files.exists(spark, f"{data_dir}/page_labels.parquet"):
+        labels = spark.read.schema(PAGE_LABELS).parquet(f"{data_dir}/page_labels.parquet")
+    judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS), labels, tree).write.parquet(path)

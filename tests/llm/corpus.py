@@ -33,7 +33,8 @@ def reworded(text, seed, changes):
 def arrow_documents(rows):
     """The documents table from ``(doc_id, text)`` or ``(doc_id, text, source)``."""
     listed = [dict(zip(("doc_id", "text", "source"), row)) for row in rows]
-    return pa.Table.from_pylist([row | {"n_chars": row["text"] and len(row["text"]) or None} for row in listed], DOCUMENTS)
+    counted = [row | {"n_chars": len(row["text"]) if row["text"] else None} for row in listed]
+    return pa.Table.from_pylist(counted, DOCUMENTS)
 
 
 def documents(spark, rows):

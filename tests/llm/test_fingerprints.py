@@ -8,7 +8,8 @@ from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_
 
 
 def sketches(spark, texts, sketcher=Sketcher()):
-    found = dict(fingerprint_documents(documents(spark, list(enumerate(texts))), sketcher).drop("fingerprint").collect())
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(fingerprint_documents(docs, sketcher).drop("fingerprint").collect())
     return [found[place] for place in range(len(texts))]
 
 

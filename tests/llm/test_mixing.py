@@ -2,8 +2,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyhall.llm.mixing import Mix, mix_sources, plan_mix
-from tallyhall.llm.queries import run_source_mix
+from tallyhall.llm.mixing import Mix, mix_sources, plan_mix, run_source_mix
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, session_settings
 

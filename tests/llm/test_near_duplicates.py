@@ -3,9 +3,13 @@ from itertools import combinations
 import pytest
 
 from tallyhall.llm import sql
-from tallyhall.llm.near_duplicates import Forest, drop_near_duplicates, near_duplicate_classes
-from tallyhall.llm.prefix_filter import pairs_across_components
-from tallyhall.llm.queries import run_near_duplicates
+from tallyhall.llm.near_duplicates import (
+    Forest,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    pairs_across_components,
+    run_near_duplicates,
+)
 from tests.llm.corpus import documents, odd_rows, prose, reworded, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows
 

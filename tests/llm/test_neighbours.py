@@ -4,8 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallyhall.llm import sql
-from tallyhall.llm.neighbours import nearest_neighbours
-from tallyhall.llm.queries import run_nearest_neighbours
+from tallyhall.llm.neighbours import nearest_neighbours, run_nearest_neighbours
 from tests.llm.corpus import sql_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -17,7 +16,8 @@ def vector_table(spark, rows):
 
 
 def test_the_sample_agrees_with_sql(spark, sample_dir):
-    assert_same_rows(run_nearest_neighbours(spark, sample_dir), sql_rows(sample_dir, "embeddings", sql.NEAREST_NEIGHBOURS))
+    expected = sql_rows(sample_dir, "embeddings", sql.NEAREST_NEIGHBOURS)
+    assert_same_rows(run_nearest_neighbours(spark, sample_dir), expected)
 
 
 def test_recall_is_whole_among_copies_and_vectors_closer_than_the_codes_can_tell(spark):
@@ -36,7 +36,8 @@ def test_recall_is_whole_among_copies_and_vectors_closer_than_the_codes_can_tell
 
 
 def test_odd_rows(spark):
-    usable = [(0, [1.0, 0.0]), (1, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0]), (3, [-2.0, 0.0]), (3, [5.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (1, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [1e-300, 0.0])]
+    usable += [(3, [-2.0, 0.0]), (3, [5.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     corpus = with_clashing_columns(vector_table(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])]))
     found = nearest_neighbours(corpus.where("vec_id = 0 OR vec_id >= 10"), corpus)

@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyhall.llm.packing import bucket_sequences, decompose
-from tallyhall.llm.queries import run_packing
-from tallyhall.llm.tokens import TextEncoder, read_tokenizer
+from tallyhall.llm.packing import TextEncoder, bucket_sequences, decompose, read_tokenizer, run_packing
 from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashing_columns
 
-AWKWARD_PIECES = [*"aZsSİΣJ'.,!1é \t\n\v\x1c\x85\xa0\u0301\u030c\u2003\0中😀", "'ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD_PIECES = [*"aZsSİΣJ'.,!1é \t\n\v\x1c\x85\xa0\u0301\u030c\u2003\0中😀", "'ll", "Word"]
+AWKWARD_PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+awkward_texts = st.lists(st.sampled_from(AWKWARD_PIECES), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def pieces_of(tokenizer, doc_id, text, max_length=2048):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD_PIECES), max_size=12).map("".join) | st.text(), min_size=1, max_size=8))
+@given(st.lists(awkward_texts | st.text(), min_size=1, max_size=8))
 def test_asking_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert encoder.by_word
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

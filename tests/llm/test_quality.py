@@ -3,7 +3,6 @@ import math
 import pytest
 
 from tallyhall.llm.quality import Resampling, keep_resampled, resample_by_importance
-from tallyhall.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, label_table, odd_rows, prose, with_clashing_columns
 
 
@@ -20,7 +19,7 @@ def corpus(spark):
 
 
 def test_held_out_labels_of_the_sample_are_met(spark, sample_dir):
-    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     unseen = resample_by_importance(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     rows = unseen.dropna().collect()
     for quality in (0, 1):

@@ -9,13 +9,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhall.llm.queries import run_repeat_removal
-from tallyhall.llm.repeats import find_repeats, remove_repeats
-from tallyhall.llm.suffix_array import common_prefixes, shared_between_orders, sort_suffixes
+from tallyhall.llm.repeats import (
+    common_prefixes,
+    find_repeats,
+    remove_repeats,
+    run_repeat_removal,
+    shared_between_orders,
+    sort_suffixes,
+)
 from tests.llm.corpus import documents, odd_rows, prose, reworded, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"\0" * 9, b"abc" * 30]), max_size=40).map(b"".join)
+repetitive_pieces = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"\0" * 9, b"abc" * 30])
+repetitive_bytes = st.lists(repetitive_pieces, max_size=40).map(b"".join)
 
 
 def repeats_by_counting(rows, length):
@@ -28,7 +34,8 @@ def repeats_by_counting(rows, length):
             if seen[hash(text[at : at + length])] > 1:
                 removed[at : at + length] = True
         runs = [list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone]
-        yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], np.frombuffer(text, np.uint8)[~removed].tobytes()
+        kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
+        yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
 
 def assert_finds_all_repeats(docs, rows, length, **options):
@@ -89,7 +96,8 @@ def test_texts_lose_whole_characters_and_keep_their_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a shared passageé!"), (2, "b shared passageè?"), (3, None)]))
     shortened = remove_repeats(docs, 10)
     assert shortened.columns == docs.columns
-    assert_same_rows(shortened.select("doc_id", "text", "spans"), [(1, "a!", "spans"), (2, "b?", "spans"), (3, None, "spans")])
+    expected = [(1, "a!", "spans"), (2, "b?", "spans"), (3, None, "spans")]
+    assert_same_rows(shortened.select("doc_id", "text", "spans"), expected)
 
 
 def test_an_empty_table(spark):

@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.llm import sharding
-from tallyhall.llm.queries import run_sharding
-from tallyhall.llm.sharding import shard_documents, write_shards
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tallyhall.llm.sharding import run_sharding, shard_documents, write_shards
+from tests.llm.corpus import arrow_documents, documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import session_settings
 
 
@@ -62,7 +61,8 @@ def test_the_manifest_of_the_sample(spark, sample_dir):
 
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     rows = [(doc_id, prose(doc_id, 20)) for doc_id in range(40)]
-    write_shards(documents(spark, rows), f"{tmp_path}/shards", 3)
+    pq.write_table(arrow_documents(rows), tmp_path / "documents.parquet")
+    write_shards(spark, str(tmp_path), f"{tmp_path}/shards", 3)
     found = []
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))

@@ -7,10 +7,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhall.llm.boosting import fit_isotonic, fit_trees
-from tallyhall.llm.queries import run_toxicity
-from tallyhall.llm.toxicity import Training, fit_toxicity, score_toxicity
-from tallyhall.llm.toxicity_features import FEATURES, Lexicon, text_features
+from tallyhall.llm.toxicity import (
+    FEATURES,
+    Lexicon,
+    Training,
+    fit_isotonic,
+    fit_toxicity,
+    fit_trees,
+    run_toxicity,
+    score_toxicity,
+    text_features,
+)
 from tests.llm.corpus import documents, label_table, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -45,8 +52,9 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     rows = run_toxicity(spark, sample_dir).collect()
     held_out = {row.doc_id for row in rows if row.held_out}
     assert held_out == {row.doc_id for row in rows if zlib.crc32(str(row.doc_id).encode()) % 4 == 2}
-    labels = [label | {"toxic": 1} if label["doc_id"] in held_out else label for label in sample_rows(sample_dir, "labels")]
-    pq.write_table(pa.Table.from_pylist(labels, pq.read_schema(f"{sample_dir}/labels.parquet")), tmp_path / "labels.parquet")
+    labels = pq.read_table(f"{sample_dir}/labels.parquet")
+    altered = [label | {"toxic": 1} if label["doc_id"] in held_out else label for label in labels.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(altered, labels.schema), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
     assert_same_rows(run_toxicity(spark, str(tmp_path)), rows)
 

@@ -4,10 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall import workspace
-from tallyhall.llm.queries import ALLOWED_URLS, BLOCKED_URLS, run_url_filter
-from tallyhall.llm.url_filter import judge_urls, rule_table
-from tests.llm.corpus import plan_of, sample_rows, with_clashing_columns
+from tallyhall.llm.url_filter import ALLOWED_URLS, BLOCKED_URLS, judge_urls, rule_table, run_url_filter
+from tests.llm.corpus import sample_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -66,16 +64,16 @@ def test_a_few_bad_labels_are_not_enough_and_a_tie_of_rules_blocks(spark):
     pages = page_table(spark, [(1, "http://a.example/x"), (2, "http://a.example/y"), (3, "http://b.example/z")])
     rules = rule_table(spark, allow=["b.example/"], block=["b.example/"])
     judged = judge_urls(pages, rules, pages.select("page_id", F.lit(True).alias("bad"))).collect()
-    expected = {1: ("allow", pytest.approx(0.6)), 2: ("allow", pytest.approx(0.6)), 3: ("block", pytest.approx(1.4 / 3))}
+    expected = {1: ("allow", pytest.approx(0.6)), 2: ("allow", pytest.approx(0.6))}
+    expected[3] = ("block", pytest.approx(1.4 / 3))
     assert {row.page_id: (row.verdict, row.purity) for row in judged} == expected
 
 
-def test_the_sample_is_judged_without_python(spark, sample_dir, monkeypatch):
-    plans, write = [], workspace._write_stage
-    monkeypatch.setattr(workspace, "_write_stage", lambda frame, path: plans.append(plan_of(frame)) or write(frame, path))
+def test_the_sample_is_judged_without_python(spark, sample_dir, written_plans):
     judged = run_url_filter(spark, sample_dir).collect()
     assert sorted(row.page_id for row in judged) == sorted(page["page_id"] for page in sample_rows(sample_dir, "pages"))
-    assert plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
+    assert written_plans
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(written_plans))
 
 
 def test_an_empty_table(spark):
