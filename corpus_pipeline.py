@@ -13,7 +13,7 @@ from tallyhall.llm.near_duplicates import drop_near_duplicates
 from tallyhall.llm.packing import bucket_sequences, decompose
 from tallyhall.llm.quality import keep_resampled
 from tallyhall.llm.repeats import remove_repeats
-from tallyhall.llm.tables import read_corpus_table
+from tallyhall.llm.rows import DOCUMENTS, LABELS
 from tallyhall.workspace import materialise, spread
 
 # Fifty short words with their spaces, so that any repeated passage of more than fifty words is found.
@@ -22,7 +22,8 @@ MIN_PASSAGE_BYTES = 200
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents drawn towards those labelled good. Texts without words go; repeated rows are each drawn."""
-    return keep_resampled(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "labels"))
+    labels = spark.read.schema(LABELS).parquet(f"{sf_dir}/labels.parquet")
+    return keep_resampled(spread(docs, "doc_id"), labels)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet in the shared folder for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = spark.read.schema(DOCUMENTS).parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
