@@ -2,12 +2,14 @@
 
 Two bag-of-n-grams models over hash buckets are counted: one on the documents labelled good, the other on the whole
 corpus. A document's weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and taking the
-top k draws k documents without replacement, in proportion to their weights.
+top k draws k documents without replacement, in proportion to their weights. Only the k-th value is looked for, so
+nothing is sorted and no text is shuffled.
 
 The n-grams are single words and word pairs, both as written and by shape (``Aa,`` for ``Hello,``; a word that repeats
 the one before has a shape of its own). Shapes carry over to words and languages that no labelled document has.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,12 +17,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import SPREAD, Batches, Words, changes, hashes_of, split_words, text_slices
-from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample, repeat_rows, row_key, uniform
-from tallyhall.operators.ranking import with_position
+from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample, uniform
 from tallyhall.workspace import materialise_with, spread, temporary_stages
 
 # Words, word pairs, shapes and shape pairs each have their own table of buckets.
@@ -30,6 +31,7 @@ _PSEUDO_COUNT = 5
 _RAW_SHARE = 0.02
 # Words of no evidence added to each text, which draw the weight of a very short one towards 1.
 _NEUTRAL_WORDS = 4
+_BINS = 4096
 
 
 @dataclass(frozen=True)
@@ -79,9 +81,10 @@ def _count_grams(batches: Batches, bits: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": used, "raw": raw.ravel()[used], "target": target.ravel()[used]})
 
 
-def _log_ratios(texts: DataFrame, labels: DataFrame, settings: Resampling) -> np.ndarray:
+def _log_ratios(docs: DataFrame, labels: DataFrame, settings: Resampling) -> np.ndarray:
     """Per kind and bucket, the log of target probability over raw probability. One row per bucket is collected."""
-    marked = texts.join(label_sample(texts, labels, "quality", settings.max_labelled), "doc_id", "left")
+    texts = docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    marked = texts.join(label_sample(labels, "quality", settings.max_labelled), "doc_id", "left")
     counts = (
         marked.select("text", F.col("label").eqNullSafe(1).alias("is_target"))
         .mapInArrow(partial(_count_grams, bits=settings.bucket_bits), "bucket bigint, raw bigint, target bigint")
@@ -96,47 +99,74 @@ def _log_ratios(texts: DataFrame, labels: DataFrame, settings: Resampling) -> np
     return np.log((1 - _RAW_SHARE) * ratios + _RAW_SHARE).reshape(_GRAM_KINDS, -1)
 
 
-def _score(batches: Batches, log_ratios: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        words = split_words(batch["text"])
-        evidence = words.totals(sum(table[buckets] for table, buckets in zip(log_ratios, _gram_buckets(words, bits))))
-        per_gram = evidence / (_GRAM_KINDS * (words.counts + _NEUTRAL_WORDS))
-        yield batch.drop_columns("text").append_column("log_ratio", pa.array(per_gram, mask=words.counts == 0))
-
-
-def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> DataFrame:
-    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
-        text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-        texts = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), text.alias("text"))
-        score = partial(_score, log_ratios=_log_ratios(texts, labels, settings), bits=settings.bucket_bits)
-        scored, found = materialise_with(
-            texts.mapInArrow(score, "row_key binary, doc_id bigint, log_ratio double"),
-            plausible=F.count_if(F.col("log_ratio") >= -settings.tolerance),
-        )
-        size = found["plausible"] if settings.sample_size is None else settings.sample_size
-        log_weight = F.col("log_ratio") * (_GRAM_KINDS * settings.passage_words)
-        gumbel = -F.log(-F.log(uniform(F.col("row_key"), settings.seed)))
-        perturbed = scored.withColumns({"log_weight": log_weight, "priority": log_weight + gumbel})
-        ranked = with_position(perturbed, [F.desc_nulls_last("priority"), F.col("row_key")])
-        kept = (F.col("position") <= size) & F.isnotnull("priority")
-        result = ranked.select("row_key", "doc_id", "log_weight", F.col("position").alias("draw"), kept.alias("kept"))
-        return keep(result)
+def _log_weight(log_ratios: np.ndarray, settings: Resampling) -> Column:
+    """The log weight of a whole ``text``, scaled to one passage; null if it has no words."""
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        weights = [pa.array([], pa.float64())]
+        for batch in text_slices([pa.record_batch({"text": texts})]):
+            words = split_words(batch["text"])
+            ratios = (table[buckets] for table, buckets in zip(log_ratios, _gram_buckets(words, settings.bucket_bits)))
+            per_word = words.totals(sum(ratios)) / (words.counts + _NEUTRAL_WORDS)
+            weights.append(pa.array(per_word * settings.passage_words, mask=words.counts == 0))
+        return pa.concat_arrays(weights)
+
+    return F.arrow_udf(weigh, "double")(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+
+
+def _gumbel_noise(seed: int) -> Column:
+    return -F.log(-F.log(uniform(F.struct("doc_id", "text"), seed)))
+
+
+def _draw(docs: DataFrame, log_weight: Column, settings: Resampling) -> tuple[DataFrame, float]:
+    """Each row's ``log_weight`` and perturbed ``priority``, and the k-th largest priority.
+
+    That is found exactly, by narrowing a histogram of the priorities to the bin that holds it.
+    """
+    weighed = docs.select("doc_id", log_weight.alias("log_weight"), _gumbel_noise(settings.seed).alias("noise"))
+    priority = F.col("priority")
+    scores, found = materialise_with(
+        weighed.withColumn("priority", F.col("log_weight") + F.col("noise")).drop("noise"),
+        plausible=F.count_if(F.col("log_weight") >= -settings.tolerance * _GRAM_KINDS * settings.passage_words),
+        low=F.min(priority),
+        high=F.max(priority),
+    )
+    wanted = found["plausible"] if settings.sample_size is None else settings.sample_size
+    low, high = found["low"], found["high"]
+    if wanted < 1 or low is None:
+        return scores, math.inf
+    while low < high:
+        bins = scores.where(priority.between(low, high)).groupBy(F.floor((priority - low) / (high - low) * _BINS))
+        for _, low, high, count in sorted(bins.agg(F.min(priority), F.max(priority), F.count("*")).collect())[::-1]:
+            if wanted <= count:
+                break
+            wanted -= count
+        else:
+            break
+    return scores, low
 
 
 def resample_by_importance(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """Per row: ``doc_id``, ``log_weight``, its place in the ``draw`` from 1, and whether it is ``kept``.
+    """Per row: ``doc_id``, ``log_weight``, its ``priority`` in the draw, and whether it is ``kept``.
 
     The target is the documents whose ``quality`` in ``labels`` is 1; without any, all weights are equal. A null, empty
-    or blank text has a null weight and is never kept. Texts of any length are read whole. Rows with a null or
-    repeated id are weighed and drawn like any other, and a digest of the row breaks ties, so reruns agree.
-    Other columns are ignored, and an empty table gives an empty result.
+    or blank text has a null weight and is never kept. Texts of any length are read whole. The noise depends only on
+    id, text and seed, so reruns agree and a null id is drawn like any other. Only repeated rows tie: they are drawn
+    together, even if that takes more than k. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _draw(docs.select("doc_id", "text"), labels, settings).drop("row_key")
+    scores, cut = _draw(docs, _log_weight(_log_ratios(docs, labels, settings), settings), settings)
+    return scores.withColumn("kept", F.coalesce(F.col("priority") >= cut, F.lit(False)))
 
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """The rows, with all their columns, that are drawn by the rules of ``resample_by_importance``."""
-    return repeat_rows(docs, _draw(docs, labels, settings).select("row_key", F.col("kept").cast("int").alias("copies")))
+    """The rows, with all their columns, that are drawn by the rules of ``resample_by_importance``.
+
+    Weighing them once more on their way out costs less than shuffling the corpus to meet its stored weights.
+    """
+    with temporary_stages(docs.sparkSession):
+        log_weight = _log_weight(_log_ratios(docs, labels, settings), settings)
+        _, cut = _draw(docs, log_weight, settings)
+    return docs.where(log_weight + _gumbel_noise(settings.seed) >= cut)
 
 
 # --- Jobs ---

@@ -58,15 +58,17 @@ def constant(value: Any, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def label_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+def label_sample(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """``doc_id`` and ``label`` of at most ``max_rows`` labelled documents, drawn by hash and marked for broadcast.
 
-    Labels other than 0 and 1 and labels without a document are ignored. A document with both labels has label 1.
+    Labels other than 0 and 1 are ignored. A document with both has label 1.
     """
     known = labels.select("doc_id", F.col(column).cast("int").alias("label")).where(F.col("label").isin(0, 1))
-    single = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = single.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    return F.broadcast(materialise(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)))
+    draw = uniform(F.col("doc_id"), 0)
+    # Thinned to about twice the sample first, so that the final choice is among a bounded number of rows.
+    thinned = known.where(draw < 2 * max_rows / max(known.count(), 1))
+    single = thinned.groupBy("doc_id").agg(F.max("label").alias("label"))
+    return F.broadcast(materialise(single.orderBy(draw, "doc_id").limit(max_rows)))
 
 
 def _totals_in_range(batches: Batches, names: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -296,7 +296,7 @@ def _with_family(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Labelled texts with their ``fold``. Copies count once, or the rare words of one toxic text would seem toxic."""
-    labelled = _texts(docs).join(label_sample(docs, labels, "toxic", max_labelled), "doc_id")
+    labelled = _texts(docs).join(label_sample(labels, "toxic", max_labelled), "doc_id")
     related = labelled.select("text", "label").mapInArrow(_with_family, "text string, label int, family bigint")
     single = top_rows(related, ["family", "label"], [F.xxhash64("text")], 1)
     return single.select("text", "label", "family", F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold"))

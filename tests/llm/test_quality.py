@@ -1,9 +1,10 @@
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhall.llm.quality import Resampling, keep_resampled, resample_by_importance
-from tests.llm.corpus import documents, label_table, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import arrow_documents, documents, label_table, odd_rows, plan_of, prose, with_clashing_columns
 
 
 def shouting(seed):
@@ -32,10 +33,17 @@ def test_exactly_k_are_drawn_however_the_rows_are_split(spark, corpus):
     docs = documents(spark, rows)
     one, other = (resample_by_importance(part, labels, Resampling(30)).collect() for part in (docs, docs.coalesce(1)))
     assert sorted(one) == sorted(other)
-    assert sorted(row.draw for row in one if row.kept) == list(range(1, 31))
+    assert [row.kept for row in sorted(one, key=lambda row: -row.priority)] == [True] * 30 + [False] * 70
     assert not any(row.kept for row in one if row.doc_id % 5 == 0)
 
 
+@pytest.mark.parametrize("size, drawn", [(0, 0), (1, 1), (99, 99), (500, 100)])
+def test_the_filter_takes_the_sample_without_a_shuffle(spark, corpus, tmp_path, size, drawn):
+    pq.write_table(arrow_documents(corpus[0]), tmp_path / "documents.parquet")
+    kept = keep_resampled(spark.read.parquet(f"{tmp_path}/documents.parquet"), corpus[1], Resampling(size))
+    assert kept.count() == drawn and "Exchange" not in plan_of(kept)
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     rows = [(doc_id, "aa bb cc dd" if doc_id % 2 else "ee ff gg hh") for doc_id in range(20_000)]
     labels = label_table(spark, "quality", [(doc_id, 1) for doc_id in range(4000) if doc_id % 2 or doc_id < 1300])
