@@ -7,7 +7,7 @@ estimates containment without bias, even between a paragraph and a book.
 A text so short that no hash falls below the threshold keeps its least hash instead, so that short texts stay apart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,6 +87,24 @@ def fingerprint_documents(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     return sketched.withColumn("fingerprint", fingerprint(F.col("sketch")))
 
 
+def compare_versions(docs: DataFrame, versions: Sequence[str], sketcher: Sketcher = Sketcher()) -> DataFrame:
+    """Set each row's ``text`` beside other texts of the same row, such as later crawls of a page, without a shuffle.
+
+    Adds ``fingerprint`` and, for each column of ``versions``, ``<version>_fingerprint`` and ``near_<version>``: the
+    containment of the text in that version. Columns of these names are replaced. A null text counts as empty.
+    """
+    names = ["text", *versions]
+    sketches = F.array(*(sketcher.sketch(F.col(name)) for name in names))
+    # Unlike a projection, a generator keeps the optimiser from computing a sketch anew for each use.
+    sketched = docs.select(F.struct("*").alias("row"), F.explode_outer(F.array(sketches)).alias("sketches"))
+    own, *others = (F.get("sketches", place) for place in range(len(names)))
+    row = F.col("row").withField("fingerprint", fingerprint(own))
+    for version, other in zip(versions, others):
+        row = row.withField(f"{version}_fingerprint", fingerprint(other))
+        row = row.withField(f"near_{version}", containment(own, other))
+    return sketched.select(row.alias("row")).select("row.*")
+
+
 def containment_in_corpus(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per ``doc_id`` of ``sketches``, its ``containment`` in all documents of ``corpus`` taken together.
 

@@ -3,8 +3,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.llm.fingerprints import Sketcher, containment, containment_in_corpus, fingerprint_documents, resemblance
+from tallyhall.llm.fingerprints import (
+    Sketcher,
+    compare_versions,
+    containment,
+    containment_in_corpus,
+    fingerprint_documents,
+    resemblance,
+)
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 
 def sketches(spark, texts, sketcher=Sketcher()):
@@ -51,6 +59,15 @@ def test_containment_in_a_whole_corpus(spark):
     assert found == {10: pytest.approx(1, abs=0.02), 11: 0, 12: 0}
 
 
+def test_versions_of_a_text_are_each_sketched_once(spark):
+    text = prose(1, 900)
+    docs = with_clashing_columns(documents(spark, [(1, text), (2, None)]))
+    docs = docs.withColumns({"longer": F.concat("text", F.lit(f" {prose(2, 900)}")), "other": F.hex("doc_id")})
+    compared = compare_versions(docs.withColumn("near_other", F.lit("stale")), ["longer", "other"])
+    assert_same_rows(compared.select("doc_id", "near_longer", "near_other"), [(1, 1.0, 0.0), (2, 1.0, 0.0)])
+    assert plan_of(compared).count("regexp_extract_all") == 3
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (950, "ONE"), (951, "two")]))
     rows = fingerprint_documents(docs).collect()
