@@ -14,14 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhall.llm.batches import Batches, Words, as_binaries, as_lists, offsets_of, split_words, text_slices
-from tallyhall.llm.rows import DOCUMENTS
-from tallyhall.operators.ranking import with_position
-from tallyhall.workspace import materialise, spread
+from tallyhall.llm.rows import DOCUMENTS, uniform
+from tallyhall.workspace import spread, task_count, temporary_stages
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 2_000_000
@@ -29,7 +28,7 @@ _WORDS_AT_ONCE = 2000
 _PLAIN_WORD = r"^\pL+[.,]?$"
 _PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
 
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
 
 
 # --- Token ids ---
@@ -110,6 +109,12 @@ def _binary_lengths(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np
     return owners, np.repeat(np.tile(powers, len(tokens)), pieces.ravel())
 
 
+def _repeats_before(ids: np.ndarray) -> np.ndarray:
+    """How many earlier places hold the same id."""
+    order = np.argsort(ids, kind="stable")
+    return (np.arange(len(ids)) - np.searchsorted(ids[order], ids[order]))[np.argsort(order)]
+
+
 def _cut(batches: Batches, tokenizer: Broadcast, max_length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     # A Python worker keeps a broadcast value between tasks, and with it the words that its encoder has learnt.
     shared = tokenizer.value
@@ -128,6 +133,7 @@ def _cut(batches: Batches, tokenizer: Broadcast, max_length: int, end_id: int) -
                 "length": lengths,
                 "doc_tokens": tokens[owners],
                 "ids": as_binaries(ids, lengths),
+                "salt": _repeats_before(batch["doc_id"].fill_null(-1).to_numpy())[owners],
             }
         )
 
@@ -139,6 +145,7 @@ def decompose(docs: DataFrame, max_length: int = 2048, tokenizer_path: str | Non
     shuffle. A null or empty text is the end id alone. A long text gives as many pieces of ``max_length`` as fit. Every
     row is a document, so a repeated row is packed again and a null id passes through. Other columns are ignored, and
     an empty table gives an empty result. The tokenizer file need only exist where the application starts.
+    A ``salt`` tells repeats of an id apart where they lie close together, so that their order can scatter them.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two.")
@@ -151,13 +158,25 @@ def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Make each piece of ``decompose`` a sequence, adding ``bucket`` (log2 of its length), ``sequence_id``, ``offset``.
 
     Ids run from 0 without gaps, longest bucket first and in a reproducible random order within it, so that consecutive
-    ids of a bucket make a batch. A piece fills its sequence, so its offset is 0.
+    ids of a bucket make a batch. A piece fills its sequence, so its offset is 0. The draws are uniform, so equal ranges
+    of them split even the largest bucket evenly, without the pass that a sort would need to sample its ranges.
     """
-    order = [F.desc("length"), F.xxhash64(F.lit(seed), *pieces.columns), F.col("doc_id"), F.col("start")]
-    return with_position(materialise(pieces), order).select(
-        *pieces.columns,
+    spark = pieces.sparkSession
+    ranges = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    in_range = Window.partitionBy("length", "range").orderBy("draw", "doc_id", "start")
+    with temporary_stages(spark, free_shuffles=True) as keep:
+        numbered = keep(
+            pieces.withColumn("draw", uniform(F.struct("*"), seed))
+            .withColumn("range", F.floor(F.col("draw") * ranges))
+            .select(*pieces.drop("salt").columns, "range", F.row_number().over(in_range).alias("place"))
+        )
+    # One row per bucket and range, so neither the window nor the broadcast grows with the data.
+    earlier = F.sum("count").over(Window.orderBy(F.desc("length"), "range")) - F.col("count")
+    shifts = numbered.groupBy("length", "range").count().withColumn("earlier", earlier)
+    return numbered.join(F.broadcast(shifts), ["length", "range"]).select(
+        *pieces.drop("salt").columns,
         F.bit_count(F.col("length") - 1).alias("bucket"),
-        (F.col("position") - 1).alias("sequence_id"),
+        (F.col("earlier") + F.col("place") - 1).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"),
     )
 
@@ -169,7 +188,8 @@ def run_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None =
     """Report the training sequences of up to 2,048 tokens, with a checksum in place of each piece's ids."""
     docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
     pieces = decompose(spread(docs, "doc_id"), 2048, tokenizer_path)
-    return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "salt"))
 
 
 def write_sequences(
