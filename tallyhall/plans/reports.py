@@ -151,7 +151,9 @@ def _tally(table: DataFrame, report: str, value: Column, counted: bool = True) -
     )
 
 
-def _publish_grant_tables(metrics: DataFrame, wards: DataFrame, output: str, grants: GrantSettings) -> DataFrame:
+def _publish_grant_tables(
+    metrics: DataFrame, wards: DataFrame, output: str, grants: GrantSettings, theme_check: str = "value"
+) -> DataFrame:
     """Publish theme tables, ward tables and strand summaries, and return a tally of every row as published."""
     spark = metrics.sparkSession
     themes, areas, strands = concurrently(
@@ -160,7 +162,7 @@ def _publish_grant_tables(metrics: DataFrame, wards: DataFrame, output: str, gra
         lambda: publish_by_theme(area_metrics(metrics, wards, grants), table_folder(spark, output, "area_metrics")),
         lambda: publish_strand_summaries(materialise(strand_summary(metrics, grants)), output, grants),
     )
-    tallies = _tally(themes, "theme_tables", F.col("value")).union(_tally(areas, "area_metrics", F.col("value")))
+    tallies = _tally(themes, "theme_tables", F.col(theme_check)).union(_tally(areas, "area_metrics", F.col("value")))
     # The strands' summaries have the same rows, so only the first one's are counted.
     for place, (strand, summary) in enumerate(strands.items()):
         tallies = tallies.union(_tally(summary, "strand_summary", F.col(f"total_{strand}"), counted=place == 0))
@@ -342,7 +344,7 @@ def run_configured_reports(
     diversity_path = table_folder(spark, output, "applied_vs_funded")
     tallies, diversity, coverage = concurrently(
         spark,
-        lambda: _publish_grant_tables(metrics, wards, output, grants),
+        lambda: _publish_grant_tables(metrics, wards, output, grants, theme_check="row_total"),
         lambda: publish_by_theme(applied_vs_funded(metrics, grants), diversity_path, "strand"),
         lambda: run_area_coverage(spark, data_dir, output, log_wards),
     )
