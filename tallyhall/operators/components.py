@@ -47,7 +47,6 @@ def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
     return (
         edges.where(edges[0] != edges[1])
         .select(high.id.alias("node"), low.id.alias("other"), high.draw.alias("draw"), low.draw.alias("other_draw"))
-        .distinct()
         .hint("rebalance", "node")
         # A fixed order makes a repeated task give the very roots that its lost attempt gave.
         .sortWithinPartitions("node", "other")
