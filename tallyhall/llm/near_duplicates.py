@@ -1,218 +1,372 @@
 """Near-duplicate classes by a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
 
-Every distinct text gets one label of MinHash digits per tree, and a tree is the sorted order of its labels. Texts
-that share the first ``min_depth`` digits form a *region*. Within it each text descends until at most ``leaf_size``
-texts share its prefix; these and the text next in order, its longest-common-prefix neighbours, are its candidates.
-So the depth follows the crowding, and a text has few candidates however many copies it has.
+Every distinct shingle set has one label of MinHash digits per tree, and a tree is the sorted order of its labels. Texts
+that share the first ``region_digits`` of a label form a *region*. Within it each text descends until at most
+``leaf_size`` texts share its prefix; these and the text next in order, its longest-common-prefix neighbours, are its
+candidates. So the depth follows the crowding, and a text has few candidates however many copies it has.
 
-Candidates are confirmed on their full shingle sets, in waves that skip pairs already known to be connected. Crowded
-regions that still hold several classes at the end are settled exactly by a prefix filter.
+Every link is confirmed on full shingle sets, in three steps that each leave less for the next:
+
+1. A text travels once, to the task of its most populous region. The trees of the texts that meet there are searched
+   in memory, which joins them into *fragments*. Most classes are complete after this.
+2. The regions that span several fragments are searched across tasks, a crowded one by one text of each fragment.
+3. A leaf holds only part of a crowded region, so the texts of those are settled exactly, by a prefix filter.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.batches import Batches, as_lists, shingle_sets, text_slices
-from tallyhall.llm.rows import DOCUMENTS, WORD, digest, repeat_rows, row_key
+from tallyhall.llm.batches import SPREAD, Batches, as_lists, offsets_of, shingle_sets, text_slices
+from tallyhall.llm.rows import repeat_rows, row_key
 from tallyhall.operators.components import connected_components
-from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
-
-_DIGIT_BYTES = 2
-_SHINGLES_AT_ONCE = 1024
-# A larger region is dealt into slices of about this many texts, each sorted by a task of its own.
-_SLICE_ROWS = 256
-# The first wave chains up adjacent texts in this many trees, which connects most of any large class.
-_CHAINING_TREES = 3
-
-
-def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The shingles that could be a set's first in common with a partner, each with how many are ``left`` from it on.
-
-    A shingle confined to one component cannot serve a link between two, so it is not counted.
-    """
-    held = sets.select("node", "component", F.size("shingles").cast("bigint").alias("size"), "shingles")
-    held = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    owner = F.xxhash64("component")
-    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min(owner) != F.max(owner)).alias("crosses"))
-    crossing = materialise(spread.where("crosses").drop("crosses"))
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
-    return held.join(crossing, "shingle").withColumn("left", left).where(f"100 * left >= {min_percent} * size")
-
+from tallyhall.operators.ranking import top_rows
+from tallyhall.workspace import materialise, spread, temporary_stages
 
-def pairs_across_components(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs ``one``, ``other`` that include every pair from two components with that Jaccard similarity.
-
-    ``sets`` has ``node``, ``component`` and distinct ``shingles``. Texts that merely share a passage are never paired,
-    and a set meets the holders of a shingle by component and size first, so a large component does not meet itself.
-    """
-    prefixes = materialise(_prefixes(materialise(sets), min_percent).drop("holders"))
-    # The smaller set of a pair must keep enough for a partner of at least its own size.
-    smaller = prefixes.where(f"{100 + min_percent} * left >= {2 * min_percent} * size").withColumnsRenamed(
-        {"node": "other", "component": "other_component", "size": "other_size", "left": "other_left"}
-    )
-    kind = ["shingle", "other_component", "other_size"]
-    kinds = materialise(smaller.groupBy(*kind).agg(F.max("other_left").alias("other_left")))
-    enough = f"{100 + min_percent} * least(left, other_left) >= {min_percent} * (size + other_size)"
-    promising = prefixes.join(kinds, "shingle").where(f"component != other_component AND other_size <= size AND {enough}")
-    pairs = promising.drop("other_left").join(smaller, kind).where(enough)
-    return pairs.select(F.least("node", "other").alias("one"), F.greatest("node", "other").alias("other"))
+_SHINGLES_AT_ONCE = 2048
+# A larger region is dealt into lanes of about this many texts, which go to different tasks.
+_LANE_TEXTS = 128
+# Candidates whose signatures agree this much less than the threshold are not confirmed: seven standard errors.
+_ESTIMATE_MARGIN = 0.3
+_TILE_SHINGLES = 1 << 20
+_SIGNED = "row_key binary, doc_id bigint, digest binary, size bigint, signature array<bigint>"
+_MEMBERS = """
+    node bigint, signature array<bigint>, fragment bigint, crowded boolean, size bigint, shingles array<bigint>,
+    open_places array<struct<tree: int, population: bigint>>"""
 
 
 @dataclass(frozen=True)
 class Forest:
     """What counts as a near copy, and the shape of the index.
 
-    A pair of Jaccard similarity ``s`` shares no region with probability ``(1 - s ** min_depth) ** trees``:
+    A pair of Jaccard similarity ``s`` shares no region with probability ``(1 - s ** region_digits) ** trees``:
     by default 3 in a million at 0.8, and 2 in 100 million at 0.85.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     trees: int = 24
-    min_depth: int = 4
-    max_depth: int = 8
+    region_digits: int = 4
     leaf_size: int = 8
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_percent <= 100 or not 0 < self.min_depth <= self.max_depth or self.leaf_size < 2:
+        if not (0 < self.min_percent <= 100 and 2 <= self.region_digits <= 8 and min(self.trees, self.leaf_size) > 1):
             raise ValueError(f"Not a usable forest: {self}")
 
+    @property
+    def digit_masks(self) -> np.ndarray:
+        """Where each digit of a region lies in its 64 bits, the first digit highest."""
+        bits = 64 // self.region_digits
+        return np.array([(1 << bits) - 1 << place * bits for place in reversed(range(self.region_digits))], np.uint64)
+
+    def links(self, common: Any, size: Any, other_size: Any) -> Any:
+        """Whether sets of these sizes with so many shingles in common are near copies; for columns and arrays alike."""
+        return 100 * common >= self.min_percent * (size + other_size - common)
+
 
-def _signature(shingles: np.ndarray, multipliers: np.ndarray) -> bytes:
-    values = (shingles >> 16).astype(np.uint32) | 1
-    least = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
-    for first in range(0, len(values), _SHINGLES_AT_ONCE):
-        least = np.minimum(least, (multipliers[:, None] * values[first : first + _SHINGLES_AT_ONCE]).min(axis=1))
-    return (least >> 1).astype("<u2").tobytes()
+# --- Signatures and trees ---
 
 
 def _sign(batches: Batches, forest: Forest) -> Iterator[pa.RecordBatch]:
-    multipliers = np.random.default_rng(forest.seed).integers(0, 2**32, forest.trees * forest.max_depth, np.uint32) | 1
+    """A digest of each text's set, its size, and as its ``signature`` the packed digits of its region in each tree."""
+    shape, masks = (forest.trees, forest.region_digits), forest.digit_masks
+    multipliers = np.random.default_rng(forest.seed).integers(0, 2**32, (math.prod(shape), 1), np.uint32) | 1
     for batch in text_slices(batches):
         sets = shingle_sets(batch["text"], forest.shingle_words)
-        sized = batch.drop_columns("text").append_column("size", pa.array(map(len, sets), pa.int64()))
-        yield sized.append_column("signature", pa.array(_signature(shingles, multipliers) for shingles in sets))
+        minima = np.full((len(sets), len(multipliers)), 0xFFFFFFFF, np.uint32)
+        for least, shingles in zip(minima, sets):
+            values = (shingles >> 16).astype(np.uint32) | 1
+            for first in range(0, len(values), _SHINGLES_AT_ONCE):
+                np.minimum(least, (multipliers * values[first : first + _SHINGLES_AT_ONCE]).min(axis=1), out=least)
+        mixed = minima.reshape(-1, *shape) * SPREAD
+        regions = ((mixed ^ mixed >> 32) & masks).sum(axis=2).view(np.int64)
+        digests = (xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets)
+        yield (
+            batch.drop_columns("text")
+            .append_column("digest", pa.array(digests, pa.binary()))
+            .append_column("size", pa.array(map(len, sets), pa.int64()))
+            .append_column("signature", as_lists(regions.ravel(), np.full(len(sets), forest.trees)))
+        )
+
+
+def _signatures(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
+
 
+def _neighbours(signatures: np.ndarray, texts: np.ndarray, trees: np.ndarray, forest: Forest) -> np.ndarray:
+    """The distinct candidate pairs among these entries, each a row of ``signatures`` in a tree; the most alike first.
 
-def _full_sets(batches: Batches, forest: Forest) -> Iterator[pa.RecordBatch]:
+    Below its region, a label goes on with the digits of the next tree's region.
+    """
+    regions, labels = signatures[texts, trees], signatures[texts, (trees + 1) % forest.trees]
+    order = np.lexsort((labels, regions))
+    texts, regions, labels, masks = texts[order], regions[order], labels[order].view(np.uint64), forest.digit_masks
+
+    def depth_with(step: int) -> np.ndarray:
+        """How many digits below the region each entry shares with the one ``step`` further on; -1 across regions."""
+        equal = (labels[step:] ^ labels[:-step])[:, None] & masks == 0
+        return np.where(regions[step:] == regions[:-step], equal.cumprod(axis=1).sum(axis=1), -1)
+
+    # A prefix is crowded if two entries a whole leaf apart share it, so the leaves of all between them lie deeper.
+    crowded_depth, leaf_depth = depth_with(forest.leaf_size), np.zeros(len(texts), np.int64)
+    for step in range(forest.leaf_size + 1):
+        between = leaf_depth[step : step + len(crowded_depth)]
+        np.maximum(between, crowded_depth + 1, out=between)
+    found = []
+    for step in range(1, forest.leaf_size):
+        first = np.flatnonzero(depth_with(step) >= (leaf_depth[:-step] if step > 1 else 0))
+        ends = texts[first], texts[first + step]
+        found.append(np.minimum(*ends) * len(signatures) + np.maximum(*ends))
+    pairs = np.column_stack(np.divmod(np.unique(np.concatenate(found)), len(signatures)))
+
+    agreeing = np.zeros(len(pairs), np.int64)
+    for tree in signatures.view(np.uint64).T:
+        agreeing += ((tree[pairs[:, 0]] ^ tree[pairs[:, 1]])[:, None] & masks == 0).sum(axis=1)
+    plausible = agreeing >= (forest.min_percent / 100 - _ESTIMATE_MARGIN) * forest.trees * forest.region_digits
+    return pairs[plausible][np.argsort(-agreeing[plausible], kind="stable")]
+
+
+def _lane(population: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), F.ceil(population / _LANE_TEXTS))
+
+
+# --- Step 1: links between texts that meet in one task ---
+
+
+def _link_in_memory(batches: Batches, forest: Forest) -> Iterator[pa.RecordBatch]:
+    """Each text's set and ``fragment``, and as ``open_places`` the trees in which step 2 must still search for it."""
     for batch in text_slices(batches):
-        sets = shingle_sets(batch["text"], forest.shingle_words)
-        shingles = as_lists(np.concatenate(sets).view(np.int64), np.fromiter(map(len, sets), np.int64))
-        yield pa.record_batch({"node": batch["node"], "shingles": shingles})
-
-
-def _signed_rows(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each row's set ``size``, ``signature`` and ``node``, which equal texts share unless they have no words."""
-    rows = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    node = F.when(F.col("text").rlike(WORD), digest(F.col("text"))).otherwise(F.col("row_key"))
-    schema = "row_key binary, doc_id bigint, node binary, size bigint, signature binary"
-    return rows.withColumn("node", node).mapInArrow(partial(_sign, forest=forest), schema)
-
-
-def _shared_regions(texts: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each text and tree in which it is not alone in its ``region``, with the region's ``population``."""
-    width = forest.max_depth * _DIGIT_BYTES
-    labels = F.array(*(F.substring("signature", 1 + tree * width, width) for tree in range(forest.trees)))
-    entries = texts.where("size > 0").select("node", "size", F.posexplode(labels).alias("tree", "label"))
-    entries = entries.withColumn("region", F.xxhash64("tree", F.substring("label", 1, forest.min_depth * _DIGIT_BYTES)))
-    shared = materialise(entries.groupBy("region").agg(F.count("*").alias("population")).where("population > 1"))
-    return entries.join(shared, "region")
-
-
-def _common_depth(other: Column, forest: Forest) -> Column:
-    """How many leading digits ``label`` shares with another label of its region; null if there is no other."""
-    lengths = [depth * _DIGIT_BYTES for depth in range(forest.min_depth, forest.max_depth + 1)]
-    agreements = ((F.substring("label", 1, length) == F.substring(other, 1, length)).cast("int") for length in lengths)
-    return sum(agreements, F.lit(forest.min_depth - 1))
-
-
-def _neighbours(members: DataFrame, forest: Forest) -> DataFrame:
-    """Pair each text with the next in its tree's order (``step`` 0) and with the later texts of its leaf."""
-    part = F.pmod(F.xxhash64("tree", "node"), F.ceil(F.col("population") / _SLICE_ROWS))
-    in_order = Window.partitionBy(F.xxhash64("region", part)).orderBy("label", F.xxhash64("tree", "node"))
-    # A prefix is crowded if a text shares it with the one that lies a whole leaf further on.
-    reach = _common_depth(F.lead("label", forest.leaf_size).over(in_order), forest)
-    crowded_depth = F.max("reach").over(in_order.rowsBetween(-forest.leaf_size, 0))
-    following = F.collect_list(F.struct("node", "size", "label")).over(in_order.rowsBetween(1, forest.leaf_size - 1))
+        sets, signatures = shingle_sets(batch["text"], forest.shingle_words), _signatures(batch)
+        places, owners = batch["places"].flatten(), pc.list_parent_indices(batch["places"]).to_numpy()
+        trees, populations = (values.to_numpy() for values in places.flatten())
+
+        parents = list(range(len(batch)))
+
+        def root(text: int) -> int:
+            while parents[text] != text:
+                parents[text] = parents[parents[text]]
+                text = parents[text]
+            return text
+
+        for one, other in _neighbours(signatures, owners, trees, forest).tolist():
+            if root(one) != root(other):
+                common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                if forest.links(common, len(sets[one]), len(sets[other])):
+                    parents[root(one)] = root(other)
+        roots = np.fromiter(map(root, range(len(batch))), np.int64)
+
+        shares = signatures[owners, trees].view(np.uint64) + roots[owners].view(np.uint64) * SPREAD
+        _, firsts, share_of, held = np.unique(shares, return_index=True, return_inverse=True, return_counts=True)
+        crowded = populations > forest.leaf_size
+        is_open = (held[share_of] < populations) & (~crowded | (firsts[share_of] == np.arange(len(shares))))
+        sizes = np.fromiter(map(len, sets), np.int64)
+        yield pa.record_batch(
+            {
+                "node": batch["node"],
+                "signature": batch["signature"],
+                "fragment": batch["node"].take(roots),
+                "crowded": np.bincount(owners[crowded], minlength=len(batch)) > 0,
+                "size": sizes,
+                "shingles": as_lists(np.concatenate(sets).view(np.int64), sizes),
+                "open_places": as_lists(places.filter(is_open), np.bincount(owners[is_open], minlength=len(batch))),
+            }
+        )
+
+
+def _members(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The distinct texts that share a region with another, joined into fragments."""
+    entries = texts.select("node", F.posexplode("signature").alias("tree", "region"))
+    regions = entries.groupBy("region").agg(F.count("*").alias("population"))
+    placed = (
+        entries.join(materialise(regions.where(F.col("population") > 1)).hint("shuffle_hash"), "region")
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("tree", "population")).alias("places"),
+            F.max(F.struct("population", "region")).alias("home"),
+        )
+        .join(texts.select("node", "signature", "first.row_key"), "node")
+    )
+    return (
+        top_rows(docs.select(row_key(docs), "text"), ["row_key"], [F.col("row_key")], 1)
+        .join(placed, "row_key")
+        .repartition("home.region", _lane(F.col("home.population")))
+        .sortWithinPartitions("home.region")
+        .select("node", "signature", "places", "text")
+        .mapInArrow(partial(_link_in_memory, forest=forest), _MEMBERS)
+    )
+
+
+# --- Step 2: links between fragments ---
+
+
+def _neighbours_of_other_fragments(batches: Batches, forest: Forest) -> Iterator[pa.RecordBatch]:
+    """Search sorted entries. The end of each batch is searched again with the next, so that no leaf is cut in two."""
+    carried = []
+    for batch in batches:
+        batch = pa.Table.from_batches([*carried, batch]).combine_chunks().to_batches()[0]
+        carried = [batch[-forest.leaf_size :]]
+        pairs = _neighbours(_signatures(batch), np.arange(len(batch)), batch["tree"].to_numpy(), forest)
+        fragments = batch["fragment"].to_numpy()[pairs]
+        one, other = pairs[fragments[:, 0] != fragments[:, 1]].T
+        yield pa.record_batch({"one": batch["node"].take(one), "other": batch["node"].take(other)})
+
+
+def _links_between_fragments(members: DataFrame, forest: Forest) -> DataFrame:
+    region, label = F.get("signature", "tree"), F.get("signature", (F.col("tree") + 1) % forest.trees)
+    candidates = (
+        members.select("node", "fragment", "signature", F.inline("open_places"))
+        .repartition(region, _lane(F.col("population")))
+        .sortWithinPartitions(region, label)
+        .mapInArrow(partial(_neighbours_of_other_fragments, forest=forest), "one bigint, other bigint")
+    )
+    sets = members.select("node", "fragment", "size", "shingles")
+    common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
+    # A text has fewer than two leaves of neighbours in each tree, so neither join has a hot key.
+    return (
+        candidates.groupBy(F.least("one", "other").alias("node"))
+        .agg(F.explode(F.collect_set(F.greatest("one", "other"))).alias("other"))
+        .join(sets, "node")
+        .join(sets.toDF("other", "other_fragment", "other_size", "other_shingles"), "other")
+        .where(forest.links(common, F.col("size"), F.col("other_size")))
+        .select("fragment", "other_fragment")
+    )
+
+
+# --- Step 3: the exact search of crowded regions ---
+
+
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles that could be a set's first in common with a partner, each with the largest size it could ``reach``.
+
+    With shingles ordered rarest first, two sets cannot overlap by more than what is left of either from their first
+    common shingle on (Xiao, Wang, Lin and Yu, 2008). A shingle confined to one component cannot serve a link between
+    two, so it is not counted. A text that merely shares a passage has too little left to have a prefix at all.
+    """
+    held = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    crosses = F.min("component") != F.max("component")
+    shingles = held.groupBy("shingle").agg(F.count("*").alias("holders"), crosses.alias("crosses"))
+    crossing = materialise(shingles.where(F.col("crosses")).drop("crosses"))
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    reach = F.floor((100 + min_percent) * F.col("left") / min_percent) - F.col("size")
     return (
-        members.withColumns({"reach": reach, "following": following})
-        .withColumn("leaf_depth", F.coalesce(crowded_depth + 1, F.lit(forest.min_depth)))
-        .select("tree", "node", "size", "label", "leaf_depth", F.posexplode("following").alias("step", "next"))
-        .where((F.col("step") == 0) | (_common_depth(F.col("next.label"), forest) >= F.col("leaf_depth")))
-        .where(100 * F.least("size", "next.size") >= forest.min_percent * F.greatest("size", "next.size"))
-        .select(
-            "tree", "step", F.least("node", "next.node").alias("one"), F.greatest("node", "next.node").alias("other")
+        held.join(crossing.hint("shuffle_hash"), "shingle")
+        .withColumn("left", left)
+        .where(100 * F.col("left") >= min_percent * F.col("size"))
+        .select("shingle", "node", "component", "size", reach.alias("reach"))
+    )
+
+
+def _seekers(prefixes: DataFrame) -> DataFrame:
+    """Each ``node`` with the other components, as ``target``, that may hold a partner.
+
+    Components meet by one summary per shingle, and the one with fewer holders seeks the other. So a large class
+    neither meets itself nor is paired, text by text, with each of its outliers.
+    """
+    summaries = materialise(
+        prefixes.groupBy("shingle", "component").agg(
+            F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
         )
     )
+    sides = summaries.select("shingle", F.struct("holders", "component", "size", "reach").alias("one"))
+    # The smaller set of a pair must reach at least its own size.
+    smaller = sides.where(F.col("one.reach") >= F.col("one.size")).withColumnRenamed("one", "other")
+    in_reach = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
+    return (
+        sides.join(smaller, "shingle")
+        .where((F.col("one.component") != F.col("other.component")) & in_reach)
+        .withColumns({"component": F.least("one", "other").component, "target": F.greatest("one", "other")})
+        .join(prefixes, ["shingle", "component"])
+        .where((F.col("size") <= F.col("target.reach")) & (F.col("target.size") <= F.col("reach")))
+        .select("node", F.col("target.component").alias("target"))
+    )
 
 
-def _with_component(frame: DataFrame, components: DataFrame, node: str = "node", name: str = "component") -> DataFrame:
-    """Add the component of ``node``; a text without links is its own."""
-    return frame.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
-
-
-def _connect(components: DataFrame, candidates: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Confirm the candidates that lie in different components, and merge the components that they link."""
-    pairs = candidates.select("one", "other").distinct()
-    for end in ("one", "other"):
-        pairs = _with_component(pairs, components, end, f"{end}_component")
-    pairs = pairs.where("one_component != other_component")
-    for end in ("one", "other"):
-        pairs = pairs.join(sets.toDF(end, f"{end}_set"), end)
-    common = F.size(F.array_intersect("one_set", "other_set")).cast("bigint")
-    both = F.size("one_set").cast("bigint") + F.size("other_set")
-    linked = pairs.where((100 + min_percent) * common >= min_percent * both).select("one", "other")
-    links, found = materialise_with(linked, links=F.count("*"))
-    return materialise(connected_components(links.union(components))) if found["links"] else components
-
-
-def _unsettled(members: DataFrame, components: DataFrame, forest: Forest) -> DataFrame:
-    """The texts of regions too crowded for one leaf in which more than one component is left."""
-    crowded = _with_component(members.where(F.col("population") > forest.leaf_size), components)
-    mixed = crowded.groupBy("region").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return crowded.join(materialise(mixed), "region", "left_semi").select("node", "component").distinct()
-
-
-def _components(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The ``node`` and ``component`` of every distinct text that is linked to another."""
-    components = texts.select("node", F.col("node").alias("component")).limit(0)
-    members, found = materialise_with(_shared_regions(texts, forest), largest=F.max("population"))
-    if not found["largest"]:
-        return components
-    wanted = texts.join(members.select("node").distinct(), "node").select("node", "first.row_key")
-    bodies = docs.select(row_key(docs), "text").join(wanted.hint("shuffle_hash"), "row_key").select("node", "text")
-    sets = materialise(bodies.mapInArrow(partial(_full_sets, forest=forest), "node binary, shingles array<bigint>"))
-    neighbours = materialise(_neighbours(members, forest))
-    crowded = found["largest"] > forest.leaf_size
-    if crowded:
-        chains = neighbours.where((F.col("step") == 0) & (F.col("tree") < _CHAINING_TREES))
-        components = _connect(components, chains, sets, forest.min_percent)
-    components = _connect(components, neighbours, sets, forest.min_percent)
-    if crowded:
-        rest, found = materialise_with(_unsettled(members, components, forest), texts=F.count("*"))
-        if found["texts"]:
-            missed = pairs_across_components(rest.join(sets, "node"), forest.min_percent)
-            components = _connect(components, missed, sets, forest.min_percent)
-    return components
+def _search_tile(seekers: pa.Table, members: pa.Table, forest: Forest) -> pa.Table:
+    """The components of the ``seekers`` that link to any of these ``members`` of their target."""
+    linked = set()
+    if len(seekers) and len(members):
+        sizes = members["size"].to_numpy()
+        vocabulary, codes = np.unique(members["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+        for component, shingles in zip(seekers["component"].to_pylist(), seekers["shingles"]):
+            if component not in linked:
+                held = np.isin(vocabulary, shingles.values.to_numpy(), assume_unique=True)
+                common = np.add.reduceat(held[codes], offsets_of(sizes)[:-1], dtype=np.int64)
+                if forest.links(common, len(shingles), sizes).any():
+                    linked.add(component)
+    pairs = seekers.select(["component", "target"]).group_by(["component", "target"]).aggregate([])
+    return pairs.filter(pc.is_in(pairs["component"], pa.array(linked, pa.int64())))
+
+
+def links_between_components(sets: DataFrame, forest: Forest) -> DataFrame:
+    """Every pair of components that holds a link, from ``node``, ``component``, ``size`` and distinct ``shingles``.
+
+    A target's members and its seekers are dealt into blocks of bounded size and compared a pair of blocks at a time.
+    """
+    prefixes = materialise(_prefixes(sets, forest.min_percent))
+    seekers = materialise(_seekers(prefixes).repartition("node").distinct().join(sets, "node"))
+    members = sets.withColumn("target", F.col("component"))
+    loads = (
+        seekers.select("target", "size", F.lit(0).alias("member_size"))
+        .union(members.select("target", F.lit(0), "size"))
+        .groupBy("target")
+        .agg(F.ceil(F.sum("size") / _TILE_SHINGLES), F.ceil(F.sum("member_size") / _TILE_SHINGLES))
+        .toDF("target", "seeker_blocks", "member_blocks")
+    )
+    targets = materialise(loads.where(F.col("seeker_blocks") > 0))
+
+    def dealt(texts: DataFrame, own: str, opposite: str) -> GroupedData:
+        return (
+            texts.join(targets, "target")
+            .withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
+            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)))
+            .drop("node", "seeker_blocks", "member_blocks")
+            .groupBy("target", "seeker_block", "member_block")
+        )
+
+    tiles = dealt(seekers, "seeker_block", "member_block").cogroup(dealt(members, "member_block", "seeker_block"))
+    return tiles.applyInArrow(lambda one, other: _search_tile(one, other, forest), "component bigint, target bigint")
+
+
+# --- Classes ---
 
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each row with the ``first`` row of its class: that of the least ``doc_id``, with null last."""
+    """Each row's ``doc_id`` and ``size`` with the ``first`` row of its class: that of the least id, with null last."""
     with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
-        rows = materialise(_signed_rows(docs, forest))
+        bodies = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+        signed = bodies.mapInArrow(partial(_sign, forest=forest), _SIGNED)
+        # A text without words has no digest, and is not even a copy of another such.
+        rows = materialise(signed.withColumn("digest", F.coalesce("digest", "row_key")))
         place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-        texts = materialise(rows.groupBy("node", "size", "signature").agg(F.min(place).alias("first")))
-        grouped = materialise(_with_component(texts.select("node", "first"), _components(docs, texts, forest)))
-        firsts = materialise(grouped.groupBy("component").agg(F.min("first").alias("first")))
-        result = rows.join(grouped.drop("first").join(firsts, "component"), "node").select("doc_id", "size", "first")
-        return keep(result)
+        distinct = rows.groupBy("digest", "size", "signature").agg(F.min(place).alias("first"))
+        texts = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+        members = materialise(_members(docs, texts.where(F.col("size") > 0), forest))
+        links = _links_between_fragments(members, forest)
+        components = materialise(connected_components(links).toDF("fragment", "component"))
+        members = members.join(components, "fragment", "left")
+        members = members.withColumn("component", F.coalesce("component", "fragment"))
+        crowded = materialise(members.where(F.col("crowded")).select("node", "component", "size", "shingles"))
+        classes = connected_components(links_between_components(crowded, forest)).toDF("component", "class")
+
+        linked = members.join(classes, "component", "left").select("node", "component", "class")
+        grouped = materialise(
+            texts.join(linked, "node", "left")
+            .withColumn("class", F.coalesce("class", "component", "node"))
+            .select("digest", "first", "class")
+        )
+        firsts = materialise(grouped.groupBy("class").agg(F.min("first").alias("first")))
+        return keep(rows.join(grouped.drop("first").join(firsts, "class"), "digest").select("doc_id", "size", "first"))
 
 
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -244,11 +398,11 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document's class of near copies, by four-word shingles and a similarity of 0.8."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return near_duplicate_classes(spread(docs, "doc_id"), Forest(shingle_words=4))
 
 
 def write_distinct_documents(spark: SparkSession, data_dir: str, path: str, forest: Forest = Forest()) -> None:
     """Write one document of each class of near copies as a new table."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     drop_near_duplicates(spread(docs, "doc_id"), forest).write.parquet(path)

@@ -2,12 +2,12 @@ from itertools import combinations
 
 import pytest
 
-from tallyhall.llm import sql
+from tallyhall.llm import near_duplicates, sql
 from tallyhall.llm.near_duplicates import (
     Forest,
     drop_near_duplicates,
+    links_between_components,
     near_duplicate_classes,
-    pairs_across_components,
     run_near_duplicates,
 )
 from tests.llm.corpus import documents, odd_rows, prose, reworded, sql_rows, with_clashing_columns
@@ -54,11 +54,24 @@ def test_crowded_regions_lose_no_link(spark):
     assert_same_rows(near_duplicate_classes(documents(spark, rows), Forest(leaf_size=2)), expected)
 
 
+def set_table(spark, rows):
+    sized = [(node, component, len(shingles), shingles) for node, component, shingles in rows]
+    return spark.createDataFrame(sized, "node bigint, component bigint, size bigint, shingles array<bigint>")
+
+
 def test_a_shared_passage_alone_pairs_nothing(spark):
     rows = [(node, node, [*range(85), *range(1000 * node, 1000 * node + 15)]) for node in range(1, 200)]
-    rows += [(500, 500, rows[0][2][:-1])]
-    sets = spark.createDataFrame(rows, "node int, component int, shingles array<bigint>")
-    assert_same_rows(pairs_across_components(sets, 80).distinct(), [(1, 500)])
+    sets = set_table(spark, [*rows, (500, 500, rows[0][2][:-1])])
+    assert_same_rows(near_duplicates._seekers(near_duplicates._prefixes(sets, 80)).distinct(), [(1, 500)])
+
+
+def test_an_outlier_finds_its_only_partner_in_a_large_class_without_being_paired_with_the_rest(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_SHINGLES", 3000)
+    large = [(node, 0, [*range(5, 100), *range(1000 * node, 1000 * node + 5)]) for node in range(1, 300)]
+    near, far = [*range(89), *range(-11, 0)], [*range(88), 1000, *range(-31, -20)]
+    sets = set_table(spark, [(0, 0, list(range(100))), *large, (500, 500, near), (600, 600, far)])
+    assert near_duplicates._seekers(near_duplicates._prefixes(sets, 80)).count() < 10
+    assert {frozenset(link) for link in links_between_components(sets, Forest()).collect()} == {frozenset([0, 500])}
 
 
 def test_odd_rows(spark):
@@ -76,4 +89,4 @@ def test_an_empty_table(spark):
 
 def test_an_impossible_forest_is_refused():
     with pytest.raises(ValueError):
-        Forest(min_depth=9)
+        Forest(region_digits=9)
