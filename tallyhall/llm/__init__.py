@@ -1,4 +1,11 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing, packing and sharding.
 
+Each operator is one module, which ends with its jobs. They read these Parquet tables from a data folder:
+
+* ``documents``: ``doc_id``, ``text``, ``source``, ``n_chars`` and any other columns
+* ``labels``: ``doc_id``, ``quality`` and ``toxic`` (0 or 1), for some of the documents
+* ``embeddings`` and ``queries``: ``vec_id``, ``embedding``
+* ``pages``: ``page_id``, ``url``; and, if wanted, ``page_labels``: ``page_id``, ``bad``
+
 The rest of the library does not depend on this package.
 """

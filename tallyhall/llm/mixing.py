@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.rows import DOCUMENTS, WORD, constant, repeat_rows, row_key, running_totals, uniform
+from tallyhall.llm.rows import WORD, constant, repeat_rows, row_key, running_totals, uniform
 from tallyhall.operators.ranking import with_position
 from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
@@ -146,11 +146,11 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the mixture takes of each document when the sources weigh 5, 2 and 1 in turn."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return plan_mix(spread(docs, "doc_id"))
 
 
 def write_mixture(spark: SparkSession, data_dir: str, path: str, mix: Mix = Mix()) -> None:
     """Write the mixture, each document once per copy, as a new table."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     mix_sources(spread(docs, "doc_id"), mix).write.parquet(path)

@@ -19,7 +19,6 @@ from tallyhall.llm.rows import constant
 from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise, task_count
 
-EMBEDDINGS = "vec_id bigint, embedding array<float>"
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _VALUES_RESCORED_AT_ONCE = 1 << 20
 
@@ -153,12 +152,12 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 5, block_
 
 def run_nearest_neighbours(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
     """Report the ``k`` nearest embeddings to each one whose id is divisible by ``every``."""
-    vectors = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
 def write_neighbours(spark: SparkSession, data_dir: str, path: str, k: int = 5) -> None:
     """Write the nearest embeddings to each row of the table ``queries`` as a new table."""
-    queries = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/queries.parquet")
-    vectors = spark.read.schema(EMBEDDINGS).parquet(f"{data_dir}/embeddings.parquet")
+    queries = spark.read.parquet(f"{data_dir}/queries.parquet")
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     nearest_neighbours(queries, vectors, k).write.parquet(path)

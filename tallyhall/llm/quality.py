@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import SPREAD, Batches, Words, changes, hashes_of, split_words, text_slices
-from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample, uniform
+from tallyhall.llm.rows import label_sample, uniform
 from tallyhall.workspace import materialise_with, spread, temporary_stages
 
 # Words, word pairs, shapes and shape pairs each have their own table of buckets.
@@ -174,13 +174,13 @@ def keep_resampled(docs: DataFrame, labels: DataFrame, settings: Resampling = Re
 
 def run_quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each document's importance weight towards the documents labelled good, and whether it is drawn."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return resample_by_importance(spread(docs, "doc_id"), labels)
 
 
 def write_resampled(spark: SparkSession, data_dir: str, path: str, settings: Resampling = Resampling()) -> None:
     """Write the documents that are drawn towards those labelled good as a new table."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     keep_resampled(spread(docs, "doc_id"), labels, settings).write.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.batches import SPREAD, Batches, as_binaries, as_lists, changes, joined_bytes, ranges, text_slices
-from tallyhall.llm.rows import DOCUMENTS, digest, keyed, row_key
+from tallyhall.llm.rows import digest, keyed, row_key
 from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
 # Runs break at every multiple of this many bytes of a text, which bounds everything that is built from them.
@@ -468,7 +468,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
 
 def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of each document once every repeated string of 400 bytes is removed."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return find_repeats(spread(docs, "doc_id"), 400).select(
         "doc_id",
         "n_bytes",
@@ -480,6 +480,6 @@ def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_without_repeats(spark: SparkSession, data_dir: str, path: str, min_bytes: int = 400) -> None:
     """Write the documents, with every repeated passage cut out, as a new table."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     shortened = remove_repeats(spread(docs, "doc_id"), min_bytes)
     shortened.withColumn("n_chars", F.length("text").cast("bigint")).write.parquet(path)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm.rows import DOCUMENTS, constant, digest, running_totals
+from tallyhall.llm.rows import constant, digest, running_totals
 from tallyhall.workspace import materialise_with
 
 # A group has at least one byte, so one fetch collects at most PAGE_BYTES * PAGES_AT_ONCE boundaries.
@@ -122,7 +122,7 @@ def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grown_shard`` is null because a partition by size promises nothing about where rows go when a shard is added.
     """
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     placed = shard_documents(docs, 8, {"text_crc32": F.crc32(F.coalesce("text", F.lit("")).cast("binary"))})
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
@@ -130,5 +130,5 @@ def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_shards(spark: SparkSession, data_dir: str, path: str, shards: int = 8) -> None:
     """Write a new table with a folder per shard whose files, by name, hold its slots in order."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     shard_documents(docs, shards).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import Batches, Words, as_lists, changes, shingle_sets, split_words, text_slices
-from tallyhall.llm.rows import DOCUMENTS, LABELS, label_sample
+from tallyhall.llm.rows import label_sample
 from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise_with, spread, temporary_stages
 
@@ -395,8 +395,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def run_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Report each document's toxicity. The labels of a quarter of them are held out, to measure the model by."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     docs = spread(docs, "doc_id")
     scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
@@ -406,7 +406,7 @@ def run_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.3) ->
 
 def write_toxicity_scores(spark: SparkSession, data_dir: str, path: str, training: Training = Training()) -> None:
     """Learn from all labels, and write every document's toxicity score as a new table."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.schema(LABELS).parquet(f"{data_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     docs = spread(docs, "doc_id")
     score_toxicity(docs, fit_toxicity(docs, labels, training)).write.parquet(path)

@@ -21,8 +21,6 @@ from tallyhall.functions.text import ascii_lower
 from tallyhall.llm.rows import constant
 from tallyhall.workspace import materialise, materialise_with, temporary_stages
 
-PAGES = "page_id bigint, url string"
-PAGE_LABELS = "page_id bigint, bad boolean"
 # The standing URL rules, each a host followed by the start of a path.
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
@@ -159,13 +157,13 @@ def judge_urls(
 
 def run_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each page's verdict by the standing rules, or else by templates learnt from the pages that they decide."""
-    pages = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet")
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS))
 
 
 def write_url_verdicts(spark: SparkSession, data_dir: str, path: str, tree: TemplateTree = TemplateTree()) -> None:
     """Write each page's verdict as a new table, learning also from the table ``page_labels`` if there is one."""
-    pages, labels = spark.read.schema(PAGES).parquet(f"{data_dir}/pages.parquet"), None
+    pages, labels = spark.read.parquet(f"{data_dir}/pages.parquet"), None
     if files.exists(spark, f"{data_dir}/page_labels.parquet"):
-        labels = spark.read.schema(PAGE_LABELS).parquet(f"{data_dir}/page_labels.parquet")
+        labels = spark.read.parquet(f"{data_dir}/page_labels.parquet")
     judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS), labels, tree).write.parquet(path)
