@@ -13,7 +13,6 @@ from tallyhall.llm.near_duplicates import drop_near_duplicates
 from tallyhall.llm.packing import bucket_sequences, decompose
 from tallyhall.llm.quality import keep_resampled
 from tallyhall.llm.repeats import remove_repeats
-from tallyhall.llm.rows import DOCUMENTS, LABELS
 from tallyhall.workspace import materialise, spread, temporary_stages
 
 # Fifty short words with their spaces, so that any repeated passage of more than fifty words is found.
@@ -22,7 +21,7 @@ MIN_PASSAGE_BYTES = 200
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents drawn towards those labelled good. Texts without words go; repeated rows share a draw."""
-    labels = spark.read.schema(LABELS).parquet(f"{sf_dir}/labels.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return keep_resampled(spread(docs, "doc_id"), labels)
 
 
@@ -58,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet in the shared folder for the next."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{sf_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (_, last_stage) = STAGES
     with temporary_stages(spark, free_shuffles=True) as keep:
         for _, stage in earlier:
