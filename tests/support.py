@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 import zipfile
 from contextlib import contextmanager
 from pathlib import Path
@@ -122,6 +123,30 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_the_executor(spark):
+    """Make Spark forget all shuffle output during every third job, as it does for a lost executor."""
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    status, finished, hit = spark.sparkContext.statusTracker(), threading.Event(), set()
+
+    def strike():
+        while not finished.wait(0.02):
+            if fresh := {job for job in status.getActiveJobsIds() if job % 3 == 0} - hit:
+                hit.update(fresh)
+                outputs.removeOutputsOnExecutor(executor)
+
+    saboteur = threading.Thread(target=strike)
+    saboteur.start()
+    try:
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            yield
+    finally:
+        finished.set()
+        saboteur.join()
+    assert hit
+
+
 def xlsx_from_xml(sheets, shared_strings=""):
     """An XLSX file from the XML of each sheet's rows."""
     content = io.BytesIO()

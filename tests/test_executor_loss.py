@@ -1,41 +1,14 @@
 """Jobs whose steps depend on partitioning or on stored state stay right when shuffle output is lost under them."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhall.catalogue import jobs
 from tallyhall.operators.components import connected_components
-from tests.support import assert_same_rows, query, session_settings
+from tests.support import assert_same_rows, losing_the_executor, query
 from tests.test_against_sql import STATEMENTS
 
 
-@contextmanager
-def losing_the_executor(spark):
-    """Make Spark forget all shuffle output during every third job, as it does for a lost executor."""
-    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.conf.get("spark.executor.id")
-    status, finished, hit = spark.sparkContext.statusTracker(), threading.Event(), set()
-
-    def strike():
-        while not finished.wait(0.02):
-            if fresh := {job for job in status.getActiveJobsIds() if job % 3 == 0} - hit:
-                hit.update(fresh)
-                outputs.removeOutputsOnExecutor(executor)
-
-    saboteur = threading.Thread(target=strike)
-    saboteur.start()
-    try:
-        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            yield
-    finally:
-        finished.set()
-        saboteur.join()
-    assert hit
-
-
 @pytest.mark.parametrize(
     "job", ["media_union_sorted", "grant_revision_diff", "media_monthly_refresh", "stream_event_coverage"]
 )

@@ -1,8 +1,12 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhall.catalogue import jobs
 from tallyhall.plans.grants import theme_tables
@@ -13,7 +17,7 @@ USES_PYTHON = """
     workbook_scan grant_report diversity_report grant_site_files
     layout_scan area_map_table school_engagement_map grant_ward_maps hex_distance_to_activity
     fuzzy_canonicalize_weighted ward_scorer_impact metric_alias_groups school_networks""".split()
-NEEDS_OTHER_INPUT = ("csv_intake", "lookup_repair")
+PLANNED_JOBS = [name for name in jobs() if name not in ("csv_intake", "lookup_repair")]
 
 
 def plan_of(frame, capsys):
@@ -21,10 +25,29 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", [name for name in jobs() if name not in NEEDS_OTHER_INPUT])
-def test_no_cross_join_and_python_only_where_needed(spark, awkward_dir, capsys, written_plans, job):
-    plans = plan_of(jobs()[job](spark, awkward_dir), capsys) + "".join(written_plans)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+@pytest.fixture(scope="module")
+def plans_by_job(spark, awkward_dir):
+    """The physical plans of each job's result and of every table it writes. Those of stream batches are pooled."""
+    running, plans = ContextVar("job", default="stream batches"), defaultdict(list)
+    create = DataFrameWriter.__init__
+
+    def record(frame):
+        plans[running.get()].append(frame._jdf.queryExecution().executedPlan().toString())
+
+    def run(job):
+        running.set(job)
+        record(jobs()[job](spark, awkward_dir))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", lambda writer, frame: record(frame) or create(writer, frame))
+        list(pool.map(run, PLANNED_JOBS))
+    return plans
+
+
+@pytest.mark.parametrize("job", [*PLANNED_JOBS, "stream batches"])
+def test_no_cross_join_and_python_only_where_needed(plans_by_job, job):
+    plans = "".join(plans_by_job[job])
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
     assert bool(re.search("Python|InArrow|InPandas", plans)) == (job in USES_PYTHON)
 
 
