@@ -6,6 +6,7 @@ is padded, and a batch drawn from one bucket is rectangular.
 """
 
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -18,14 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.batches import Batches, Words, as_binaries, as_lists, offsets_of, split_words, text_slices
-from tallyhall.llm.rows import DOCUMENTS, uniform
+from tallyhall.llm.batches import Batches, as_binaries, as_lists, joined_bytes, offsets_of, split_words, text_slices
+from tallyhall.llm.rows import uniform
 from tallyhall.workspace import spread, task_count, temporary_stages
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 2_000_000
 _WORDS_AT_ONCE = 2000
-_PLAIN_WORD = r"^\pL+[.,]?$"
+# Latin-1 letters, whose case and composition never depend on their neighbours, and then any ASCII marks.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
@@ -39,12 +41,6 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
 
 
-def _spell_out(words: Words, ids: pa.ListArray) -> pa.ListArray:
-    """Each text's ids, from the ``ids`` of every vocabulary entry."""
-    by_word = ids.take(words.codes)
-    return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(words.counts)), by_word.values)
-
-
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -70,13 +66,15 @@ class TextEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts.cast(pa.string()))
-        # "Word," is asked as "word" and ",", which spares the tokenizer a third of the distinct spellings.
-        simplified = pc.ascii_lower(words.vocabulary)
-        for mark in ".,":
-            simplified = pc.replace_substring(simplified, mark, f" {mark}")
+        # "Word?!" is asked as "word" and "?!", which spares the tokenizer half of the distinct spellings.
         plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
-        parts = split_words(pc.if_else(plain, simplified, words.vocabulary))
-        return _spell_out(words, _spell_out(parts, self._look_up(parts.vocabulary)))
+        spellings = pc.if_else(plain, pc.utf8_lower(words.vocabulary), words.vocabulary)
+        heads = pc.binary_length(pc.if_else(plain, pc.ascii_rtrim(spellings, string.punctuation), spellings)).to_numpy()
+        data, offsets = joined_bytes(spellings)
+        halves = as_binaries(data, np.column_stack([heads, np.diff(offsets) - heads]).ravel()).dictionary_encode()
+        by_half = self._look_up(halves.dictionary.cast(pa.string())).take(halves.indices)
+        by_word = pa.ListArray.from_arrays(by_half.offsets[::2], by_half.values).take(words.codes)
+        return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(words.counts)), by_word.values)
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory where possible."""
@@ -186,7 +184,7 @@ def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
 
 def run_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Report the training sequences of up to 2,048 tokens, with a checksum in place of each piece's ids."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     pieces = decompose(spread(docs, "doc_id"), 2048, tokenizer_path)
     checksum = F.crc32("ids").alias("ids_crc32")
     return bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "salt"))
@@ -196,6 +194,6 @@ def write_sequences(
     spark: SparkSession, data_dir: str, path: str, max_length: int = 2048, tokenizer_path: str | None = None
 ) -> None:
     """Write the training sequences with their token ids as a new table, in a folder per bucket."""
-    docs = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     sequences = bucket_sequences(decompose(spread(docs, "doc_id"), max_length, tokenizer_path))
     sequences.write.partitionBy("bucket").parquet(path)

@@ -1,4 +1,4 @@
-"""The corpus tables, and what several operators do to their rows: name, draw, repeat and number them.
+"""What several operators do to the rows of a corpus: name, draw, repeat and number them.
 
 A ``doc_id`` may be null or repeated, so decisions are made on narrow tables keyed by a 128-bit digest of the whole row,
 and applied to the texts once.
@@ -19,8 +19,6 @@ from tallyhall.llm.batches import Batches
 from tallyhall.operators.ranking import top_rows
 from tallyhall.workspace import materialise
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABELS = "doc_id bigint, quality int, toxic int"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

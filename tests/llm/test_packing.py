@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhall.llm.packing import TextEncoder, bucket_sequences, decompose, read_tokenizer, run_packing
-from tests.llm.corpus import documents, odd_rows, sample_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.support import assert_same_rows, session_settings
 
 AWKWARD_PIECES = [*"aZsSİΣJ'.,!1é \t\n\v\x1c\x85\xa0\u0301\u030c\u2003\0中😀", "'ll", "Word"]
 AWKWARD_PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -44,6 +45,12 @@ def test_asking_word_by_word_changes_no_id(tokenizer, encoder, texts):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_no_letter_changes_its_ids_before_a_mark(tokenizer, encoder):
+    texts = [f"{chr(letter)}, A{chr(letter)}'?" for letter in range(1, 0x1000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_sample_is_cut_along_binary_digits_and_numbered_by_bucket(spark, sample_dir, tokenizer):
     rows = sorted(run_packing(spark, sample_dir).collect(), key=lambda row: row.sequence_id)
     docs = sample_rows(sample_dir, "documents")
@@ -64,6 +71,13 @@ def test_odd_rows(spark, vocabulary):
     assert len({row.sequence_id for row in packed}) == len(packed)
 
 
+def test_the_order_of_sequences_does_not_depend_on_the_number_of_tasks(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 30)) for doc_id in range(50)])
+    few = bucket_sequences(decompose(docs)).drop("ids").collect()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "17"}):
+        assert_same_rows(bucket_sequences(decompose(docs.coalesce(1))).drop("ids"), few)
+
+
 def test_an_empty_table(spark):
     assert bucket_sequences(decompose(documents(spark, []))).collect() == []
 
