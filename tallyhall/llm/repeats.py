@@ -13,6 +13,7 @@ A *window* is a string of the length sought.
 4. The repeated windows are mapped back to their documents and joined into spans.
 """
 
+import hashlib
 import math
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -28,12 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.batches import SPREAD, Batches, as_binaries, as_lists, changes, joined_bytes, ranges, text_slices
-from tallyhall.llm.rows import digest, keyed, row_key
+from tallyhall.llm.rows import keyed, row_key
 from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
 # Runs break at every multiple of this many bytes of a text, which bounds everything that is built from them.
 PIECE_WINDOWS = 8192
-RUNS = "row_key binary, first int, windows int, anchor bigint, places int"
+_RUNS = "row_key binary, first int, windows int, anchor bigint, places int"
+_STRETCHES = """
+    row_key binary, start int, stretch binary, text binary,
+    runs array<struct<windows: int, anchor: bigint, places: int, all_places: bigint>>"""
 _WINDOWS_AT_ONCE = 1 << 15
 
 # A group, a rank and a suffix are packed into one 63-bit sort key, which bounds the size of a shard.
@@ -85,7 +89,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def _choices(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows of ``data`` that choose another place than the window before, and their anchors."""
-    gram = 1 << (max(2 * length // 3, 1).bit_length() - 1)
+    gram = 1 << (max(length // 2, 1).bit_length() - 1)
     # The low bits of a hash give way to its place, so the minimum tells where it lies and ties go to the first.
     low = np.uint64((1 << (_WINDOWS_AT_ONCE + length).bit_length()) - 1)
     numbers = np.arange(_WINDOWS_AT_ONCE + length, dtype=np.uint64)
@@ -342,61 +346,43 @@ def repeated_windows(stretches: DataFrame, length: int, shard_bytes: int) -> Dat
 # --- Documents ---
 
 
-def _slices(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> Iterator[list[bytes]]:
-    for text, lows, highs in zip(texts, starts.to_pylist(), ends.to_pylist()):
-        data = text.as_py()
-        yield [data[low:high] for low, high in zip(lows, highs)]
-
-
-def _cut_out(text: Column, spans: Column) -> Column:
-    """The bytes of each of the ``spans``."""
-
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(_slices(texts, starts, ends), pa.list_(pa.binary()))
-
-    return F.arrow_udf(cut, "array<binary>")(text, spans["start"], spans["end"])
-
-
-def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
-    """The bytes outside the sorted ``spans``, if wanted without the characters that a span cuts through."""
-
-    def join(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        kept = _slices(texts, starts, ends)
-        if whole_characters:
-            kept = ([part.decode(errors="ignore").encode() for part in parts] for parts in kept)
-        return pa.array(map(b"".join, kept), pa.binary())
-
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    return F.arrow_udf(join, "binary")(text, starts, ends)
+def _cut_stretches(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
+    """Join the consecutive ones of each text's sorted ``runs`` into stretches, and cut out their bytes."""
+    for batch in text_slices(batches):
+        data, offsets = joined_bytes(batch["text"])
+        runs, owners = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
+        firsts, windows = (runs.field(name).to_numpy() for name in ("first", "windows"))
+        follows_on = ~changes(owners) & (firsts == np.roll(firsts + windows, 1))
+        opens = np.flatnonzero(~follows_on | (firsts % PIECE_WINDOWS == 0))
+        starts, sizes = offsets[owners[opens]] + firsts[opens], np.add.reduceat(windows, opens) + length - 1
+        texts = [data[start : start + size].tobytes() for start, size in zip(starts, sizes)]
+        # Without their places in the text, the runs of equal stretches are equal too.
+        unplaced = pa.RecordBatch.from_struct_array(runs).drop_columns("first").to_struct_array()
+        yield pa.record_batch(
+            {
+                "row_key": batch["row_key"].take(owners[opens]),
+                "start": firsts[opens],
+                "stretch": pa.array(hashlib.sha256(text).digest()[:16] for text in texts),
+                "text": pa.array(texts),
+                "runs": as_lists(unplaced, np.diff(opens, append=len(runs))),
+            }
+        )
 
 
-def _suspect_places(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per row, the ``places`` of its stretches: consecutive runs whose anchors are chosen more than once."""
-    runs = materialise(texts.mapInArrow(partial(anchor_runs, length=min_bytes), RUNS))
+def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Every stretch of every row: its ``start`` there, its digest ``stretch``, its ``text`` and its ``runs``."""
+    runs = materialise(texts.mapInArrow(partial(anchor_runs, length=min_bytes), _RUNS))
     anchors = runs.groupBy("anchor").agg(F.sum("places").alias("all_places"))
     recurring = materialise(anchors.where(F.col("all_places") > 1))
-    in_text = Window.partitionBy("row_key").orderBy("first")
-    after = F.col("first") + F.col("windows")
-    opens = (F.col("first") % PIECE_WINDOWS == 0) | ~F.col("first").eqNullSafe(F.lag(after).over(in_text))
-    run = F.struct("first", F.struct("windows", "anchor", "places", "all_places").alias("run"))
-    return (
-        runs.join(recurring, "anchor")
+    run = F.struct("first", "windows", "anchor", "places", "all_places")
+    suspects = materialise(
+        runs.join(recurring.hint("shuffle_hash"), "anchor")
         .distinct()
-        .withColumn("opening", F.when(opens, F.col("first")))
-        .withColumn("start", F.max("opening").over(in_text))
-        .groupBy("row_key", "start")
-        .agg((F.max(after) + (min_bytes - 1)).alias("end"), F.sort_array(F.collect_list(run))["run"].alias("runs"))
         .groupBy("row_key")
-        .agg(F.collect_list(F.struct("start", "end", "runs")).alias("places"))
+        .agg(F.sort_array(F.collect_list(run)).alias("runs"))
     )
-
-
-def _stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Every stretch of every row: its ``start`` there, its ``text``, its ``runs`` and its digest ``stretch``."""
-    suspects = texts.join(materialise(_suspect_places(texts, min_bytes)).hint("shuffle_hash"), "row_key")
-    cut = suspects.select("row_key", "places", _cut_out(F.col("text"), F.col("places")).alias("text"))
-    listed = cut.select("row_key", F.inline_outer(F.arrays_zip("places", "text")))
-    return listed.select("row_key", "places.start", "places.runs", "text", digest(F.col("text")).alias("stretch"))
+    suspect_texts = texts.join(suspects.hint("shuffle_hash"), "row_key")
+    return suspect_texts.mapInArrow(partial(_cut_stretches, length=min_bytes), _STRETCHES)
 
 
 def _maximal_spans(covered: DataFrame) -> DataFrame:
@@ -435,6 +421,22 @@ def _with_spans(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     return joined.select("row", data.alias("data"), F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes outside the sorted ``spans``, if wanted without the characters that a span cuts through."""
+
+    def between(data: bytes, starts: list[int], ends: list[int]) -> bytes:
+        parts = (data[low:high] for low, high in zip([0, *ends], [*starts, None]))
+        return b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+
+    def remainders(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return pa.array(map(between, texts.to_pylist(), starts.to_pylist(), ends.to_pylist()), pa.binary())
+
+    # A text without spans stays in the JVM.
+    cut = F.size(spans) > 0
+    shortened = F.arrow_udf(remainders, "binary")(F.when(cut, text).otherwise(b""), spans["start"], spans["end"])
+    return F.when(cut, shortened).otherwise(text)
+
+
 def find_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the repeated ``spans`` (``start``, exclusive ``end``) and the ``kept`` bytes.
 
@@ -457,8 +459,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
 
     A character that a span cuts through goes whole. A text without spans, a null one included, is left as it is.
     """
-    shortened = _remainder(F.col("data"), F.col("spans"), whole_characters=True).cast("string")
-    text = F.when(F.size("spans") > 0, shortened).otherwise(F.col("row.text"))
+    text = _remainder(F.col("row.text").cast("binary"), F.col("spans"), whole_characters=True).cast("string")
     changed = _with_spans(docs, min_bytes, shard_bytes).select(F.col("row").withField("text", text).alias("row"))
     return changed.select("row.*")
 
