@@ -60,7 +60,8 @@ class Forest:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_percent <= 100 and 2 <= self.region_digits <= 8 and min(self.trees, self.leaf_size) > 1):
+        shaped = self.trees > 1 and 2 <= self.region_digits <= 8 and 2 <= self.leaf_size <= _LANE_TEXTS
+        if not shaped or not 0 < self.min_percent <= 100:
             raise ValueError(f"Not a usable forest: {self}")
 
     @property
