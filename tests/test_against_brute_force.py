@@ -1,6 +1,7 @@
 """Jobs that SQL cannot state are compared with plain Python."""
 
 import csv
+import hashlib
 import io
 import re
 from collections import Counter, defaultdict
@@ -75,7 +76,8 @@ def test_site_files(spark, data_dir, workbooks_as_rows):
         if theme not in GRANTS.staged_diversity_themes:
             header = ["ward_code,metric,ward_name,value"] if theme in GRANTS.ward_themes else []
             content = "".join(f"{line}\n" for line in header + lines.get((workbook, scheme, theme), []))
-            expected[workbook, f"{workbook}/{scheme}/{slug}.csv"] = content
+            name = slug if len(f"{slug}.csv".encode()) <= 255 else f"sha256-{hashlib.sha256(slug.encode()).hexdigest()}"
+            expected[workbook, f"{workbook}/{scheme}/{name}.csv"] = content
     assert_same_rows(jobs()["grant_site_files"](spark, data_dir), [(*file, text) for file, text in expected.items()])
 
 
