@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyhall.llm.batches import Batches, as_binaries, as_lists, joined_bytes, offsets_of, split_words, text_slices
+from tallyhall.llm.batches import Batches, as_binaries, joined_bytes, offsets_of, split_words, text_slices
 from tallyhall.llm.rows import uniform
 from tallyhall.workspace import spread, task_count, temporary_stages
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_AT_ONCE = 2000
+_SMALL_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(ord("ß"), ord("ÿ") + 1))))
 # Latin-1 letters, whose case and composition never depend on their neighbours, and then any ASCII marks.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
@@ -53,6 +53,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        splitter = self._tokenizer.pre_tokenizer
+        self._symbols = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _SMALL_LETTERS if splitter}
         probe = pa.array([_PROBE])
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self.by_word = marks_word_ends and self._encode_by_word(probe).equals(self._encode_whole(probe))
@@ -83,16 +85,16 @@ class TextEncoder:
         places[entries[entries >= 0]] = np.flatnonzero(entries >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        asked = (self._ask(new[first : first + _WORDS_AT_ONCE]) for first in range(0, len(new), _WORDS_AT_ONCE))
-        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, *asked])
+        asked = pa.array(map(self._ask, new.to_numpy(zero_copy_only=False)), self._known_ids.type)
+        known, ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._known_ids, asked])
         self._known, self._known_ids = known[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return ids.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.ListArray:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
-        return as_lists(np.array(encoding.ids, np.uint32), lengths)
+    def _ask(self, word: str) -> list[int]:
+        if word.strip(_SMALL_LETTERS):
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+        # A run of small letters needs neither normalising nor splitting, which take most of the tokenizer's time.
+        return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._symbols))]
 
 
 # --- Pieces and sequences ---
