@@ -138,7 +138,8 @@ def strand_scorecard(
     keys = ["workbook_id", "strand"]
     figures = _scheme_figures(metrics, definitions, grants).select(*keys, "kpi", "value")
     placed = area_metrics(metrics.where(F.col("theme") == grants.activity_theme), wards, grants, keep=["strand"])
-    activities = placed.select(*keys, "value").unionByName(metrics.select(*keys, F.lit(0).alias("value")))
+    strands = metrics.select(*SHEET, "strand").distinct().select(*keys, F.lit(0).alias("value"))
+    activities = placed.select(*keys, "value").unionByName(strands)
     return align([figures, activities.withColumn("kpi", F.lit("ward_activities"))], [*keys, "kpi"])
 
 
@@ -237,8 +238,15 @@ def scheme_panels(
     tables: DataFrame, definitions: DataFrame, theme_panels: Mapping[str, str] = THEME_PANELS
 ) -> DataFrame:
     """The value and display label of every panel, for every sheet in the theme ``tables``."""
-    sheets = materialise(tables.groupBy(*SHEET).agg(*pivoted("theme", "row_total", theme_panels, F.max)))
-    figures = add_up_figures(sheets.select(*SHEET), tables, definitions).withColumnRenamed("kpi", "panel")
+    wanted = _spellings(definitions).select("theme", "metric", F.col("metric").alias("wanted")).distinct()
+    # The tree is read once. The other cells of a table shrink to one row, which still has the table's total.
+    cells = materialise(
+        tables.join(wanted, ["theme", "metric"], "left")
+        .groupBy(*TABLE, F.col("wanted").alias("metric"))
+        .agg(F.max("value").alias("value"), F.max("row_total").alias("row_total"))
+    )
+    sheets = cells.groupBy(*SHEET).agg(*pivoted("theme", "row_total", theme_panels, F.max))
+    figures = add_up_figures(sheets.select(*SHEET), cells, definitions).withColumnRenamed("kpi", "panel")
     panels = figures.unionByName(melt(sheets, SHEET, {panel: panel for panel in theme_panels}, "panel"))
     currency = F.when(F.col("panel").isin(*MONEY_PANELS), "£").otherwise("")
     return panels.withColumn("label", number_label("value", prefix=currency))
