@@ -13,7 +13,7 @@ from tallyhall.plans.schools import (
     weekly_engagement,
 )
 from tallyhall.plans.social import audience_trends, combined_weeks
-from tallyhall.settings import HandSetFigures
+from tallyhall.settings import HandSetFigures, LogWardSettings
 from tests.support import assert_same_rows, rows_of, table
 
 
@@ -45,7 +45,7 @@ def test_every_listed_ward_gets_all_of_an_entrys_pupils(spark):
     figures = engagement_headlines(log, schools, by_school, pupils, HandSetFigures(unique_schools=2)).first()
     assert (figures.pupils_without_ward, figures.engagements_without_ward) == (-10, 1)
     assert figures.percent_engaged == "66.67%"
-    assert rows_of(pupils_by_ward(log, wards, min_score=90)) == [("A", "Ash and Elm", 10)]
+    assert rows_of(pupils_by_ward(log, wards, LogWardSettings(min_score=90))) == [("A", "Ash and Elm", 1, 10)]
 
 
 def test_running_ticket_totals_as_published_and_as_sold(spark):
