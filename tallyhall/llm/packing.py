@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tallyhall.llm.batches import Batches, as_binaries, joined_bytes, offsets_of, split_words, text_slices
 from tallyhall.llm.rows import uniform
-from tallyhall.workspace import spread, task_count, temporary_stages
+from tallyhall.workspace import spread, temporary_stages
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _REMEMBERED_WORDS = 2_000_000
@@ -31,6 +31,7 @@ _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _PROBE = "Two Words,  it's\n\tdone.\n\nÉté 12, (a)b!. ÜBER naïve,"
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, salt bigint"
+_RANGES_PER_TASK, _MOST_RANGES = 16, 1 << 16
 
 
 # --- Token ids ---
@@ -162,7 +163,7 @@ def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
     of them split even the largest bucket evenly, without the pass that a sort would need to sample its ranges.
     """
     spark = pieces.sparkSession
-    ranges = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = min(_RANGES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_RANGES)
     in_range = Window.partitionBy("length", "range").orderBy("draw", "doc_id", "start")
     with temporary_stages(spark, free_shuffles=True) as keep:
         numbered = keep(
