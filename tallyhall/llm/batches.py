@@ -21,6 +21,8 @@ def text_slices(batches: Batches, max_bytes: int = 1 << 22) -> Iterator[pa.Recor
         firsts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+    # The worker lives on after its task, and would otherwise hold on to the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def changes(values: np.ndarray) -> np.ndarray:
