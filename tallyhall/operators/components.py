@@ -14,7 +14,7 @@ from tallyhall.workspace import materialise_with
 _BATCHES_AT_ONCE = 200
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered below ``size``, the least node that the edges connect each to."""
     root = np.arange(size)
     while len(left):
@@ -35,7 +35,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws[ends.indices.to_numpy()] = np.concatenate([node_draw.to_numpy(), other_draw.to_numpy()])
         order = np.argsort(draws)
         nodes = ends.dictionary.take(order)
-        roots = _least_connected(len(nodes), *np.split(np.argsort(order)[ends.indices.to_numpy()], 2))
+        roots = least_connected(len(nodes), *np.split(np.argsort(order)[ends.indices.to_numpy()], 2))
         yield pa.record_batch([nodes, nodes.take(roots)], ["node", "root"])
 
 
