@@ -468,7 +468,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = SHA
 
 
 def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of each document once every repeated string of 400 bytes is removed."""
+    """Report what is left of each document once every repeated string of 400 bytes is removed.
+
+    The figures count bytes. In the remaining ``text``, a character that a span cuts through shows as U+FFFD.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return find_repeats(spread(docs, "doc_id"), 400).select(
         "doc_id",
@@ -476,6 +479,8 @@ def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
     )
 
 

@@ -64,10 +64,10 @@ def test_merging_marks_the_strings_of_several_orders():
 def test_the_sample_agrees_with_counting_every_window(spark, sample_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir, "documents")]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
         for doc_id, size, spans, kept in repeats_by_counting(rows, 400)
     ]
-    assert_same_rows(run_repeat_removal(spark, sample_dir), expected)
+    assert_same_rows(run_repeat_removal(spark, sample_dir).drop("spans"), expected)
 
 
 @pytest.mark.parametrize(("length", "shard_bytes"), [(5, 20_000), (60, 3000), (400, 3000)])
