@@ -25,6 +25,23 @@ def text_slices(batches: Batches, max_bytes: int = 1 << 22) -> Iterator[pa.Recor
     pa.default_memory_pool().release_unused()
 
 
+def runs_of(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, pa.RecordBatch]]]]:
+    """Recut sorted batches so that no run of one ``key`` is split. Each comes with its runs and their first rows."""
+
+    def with_runs(batch: pa.RecordBatch, ends: list[int]) -> tuple:
+        return batch[: ends[-1]], [(first, batch[first:end]) for first, end in pairwise([0, *ends])]
+
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()[:-1]
+        unfinished = [batch[ends[-1] if ends else 0 :]]
+        if ends:
+            yield with_runs(batch, ends)
+    for batch in unfinished:
+        yield with_runs(batch, [len(batch)])
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Marks the first value and each one that differs from the one before."""
     marks = np.ones(len(values), bool)

@@ -1,6 +1,8 @@
 """DuckDB statements of the corpus reports that SQL can state, by brute force. The tests compare the jobs with them."""
 
-NEAR_DUPLICATE_CLASSES = r"""
+
+def _reach_by_links(shingle_words: int, min_percent: int) -> str:
+    return rf"""
 WITH RECURSIVE
 words AS (
     SELECT doc_id, regexp_extract_all(
@@ -10,7 +12,8 @@ words AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 2, 2)), lambda place: array_to_string(words[place:place + 3], ' ')
+        range(1, greatest(len(words) - {shingle_words} + 2, 2)),
+        lambda place: array_to_string(words[place:place + {shingle_words} - 1], ' ')
     )) AS shingle
     FROM words WHERE len(words) > 0
 ),
@@ -24,18 +27,28 @@ meetings AS (
 links AS MATERIALIZED (
     SELECT one, other
     FROM meetings JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * common >= 80 * (a.size + b.size - common)
+    WHERE 100 * common >= {min_percent} * (a.size + b.size - common)
 ),
 reach(doc_id, reached) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, other FROM reach JOIN links ON reached = one
-)
+)"""
+
+
+NEAR_DUPLICATE_CLASSES = f"""{_reach_by_links(4, 80)}
 SELECT doc_id, size AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id)
 GROUP BY doc_id, size
 """
 
+SIMILAR_DOCUMENTS = f"""{_reach_by_links(3, 90)}
+SELECT doc_id, size AS n_shingles, min(reached) AS component_id,
+    (SELECT count(*) FROM links WHERE one = doc_id AND other != doc_id) AS n_links
+FROM reach JOIN sizes USING (doc_id)
+GROUP BY doc_id, size
+"""
+
 NEAREST_NEIGHBOURS = """
 WITH vectors AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector
