@@ -6,6 +6,7 @@ Each operator is one module, which ends with its jobs. They read these Parquet t
 * ``labels``: ``doc_id``, ``quality`` and ``toxic`` (0 or 1), for some of the documents
 * ``embeddings`` and ``queries``: ``vec_id``, ``embedding``
 * ``pages``: ``page_id``, ``url``; and, if wanted, ``page_labels``: ``page_id``, ``bad``
+* ``conversations``: ``conv_id``, ``turn``, ``role``, ``text``
 
 The rest of the library does not depend on this package.
 """

@@ -4,13 +4,16 @@ import argparse
 from collections.abc import Sequence
 
 from tallyhall.llm.fingerprints import write_fingerprints
+from tallyhall.llm.jaccard_join import write_similar_documents
 from tallyhall.llm.mixing import write_mixture
 from tallyhall.llm.near_duplicates import write_distinct_documents
 from tallyhall.llm.neighbours import write_neighbours
 from tallyhall.llm.packing import write_sequences
+from tallyhall.llm.prefix_trie import write_prefix_trie
 from tallyhall.llm.quality import write_resampled
 from tallyhall.llm.repeats import write_without_repeats
 from tallyhall.llm.sharding import write_shards
+from tallyhall.llm.spelling import write_spelling_variants
 from tallyhall.llm.toxicity import write_toxicity_scores
 from tallyhall.llm.url_filter import write_url_verdicts
 from tallyhall.session import build_session
@@ -26,6 +29,9 @@ JOBS = {
     "repeats": write_without_repeats,
     "toxicity": write_toxicity_scores,
     "urls": write_url_verdicts,
+    "jaccard-join": write_similar_documents,
+    "spelling": write_spelling_variants,
+    "prefix-trie": write_prefix_trie,
 }
 
 

@@ -29,6 +29,7 @@ def corpus_dir(tmp_path_factory):
         # Addresses made up for the test.
         "pages": pa.table({"page_id": ids, "url": [f"http://a.example/ads/{doc_id}" for doc_id in ids]}),
         "page_labels": pa.table({"page_id": ids[:20], "bad": [True] * 20}),
+        "conversations": pa.table({"conv_id": ids, "turn": ids, "role": list(map(str, ids)), "text": TEXTS}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -44,8 +45,11 @@ def test_each_job_writes_its_table(spark, corpus_dir, tmp_path, monkeypatch, job
         assert [2**bucket for bucket in written["bucket"]] == written["length"] != []
     elif job == "urls":
         assert written["verdict"] == ["block"] * len(TEXTS)
+    elif job == "spelling":
+        assert set(written["word"]) >= {word for word in PASSAGE.split() if len(word) >= 5}
     else:
-        assert len(next(iter(written.values()))) == {"near-duplicates": 11, "neighbours": 10}.get(job, len(TEXTS))
+        sizes = {"near-duplicates": 11, "neighbours": 10, "prefix-trie": len(TEXTS) + 1}
+        assert len(next(iter(written.values()))) == sizes.get(job, len(TEXTS))
 
 
 @pytest.mark.parametrize("report", [run_near_duplicates, run_repeat_removal, run_sharding, run_source_mix, run_packing])
