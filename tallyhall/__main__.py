@@ -8,7 +8,7 @@ from pathlib import Path
 
 from tallyhall.catalogue import job_arguments, jobs
 from tallyhall.session import build_session
-from tallyhall.sinks.published import table_folder
+from tallyhall.sinks.published import publish_parquet, table_folder
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -41,9 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf))
     result = job(spark, options.data_dir, **arguments)
     if options.output and not writes_its_own_tables:
-        path = table_folder(spark, options.output, options.job)
-        result.write.mode("overwrite").parquet(path)
-        result = spark.read.schema(result.schema).parquet(path)
+        result = publish_parquet(result, table_folder(spark, options.output, options.job))
     result.show(truncate=40)
 
 

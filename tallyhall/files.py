@@ -68,12 +68,30 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_scratch_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path``, which must be new, and have it removed with its content when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise FileExistsError(path)
-    system.deleteOnExit(location)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must be free."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+class OwnFolder:
+    """A folder that this run creates, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -36,7 +36,7 @@ from tallyhall.plans.grants import (
     workbook_versions,
 )
 from tallyhall.settings import GRANTS, GrantSettings
-from tallyhall.sinks.published import table_folder
+from tallyhall.sinks.published import publish_parquet, table_folder
 from tallyhall.sinks.stored import KeyedTable
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.workspace import concurrently, materialise, materialise_with, output_folder, temporary_stages
@@ -128,10 +128,7 @@ def run_grant_cell_validation(
 ) -> DataFrame:
     """Write every faulty workbook cell to a quarantine table."""
     rows = spark.read.schema(SCHEMAS["grant_rows"]).parquet(f"{data_dir}/grant_rows.parquet")
-    cells = faulty_cells(rows, grants)
-    path = table_folder(spark, output_dir, "quarantine/grant_cells")
-    cells.write.mode("overwrite").parquet(path)
-    return spark.read.schema(cells.schema).parquet(path)
+    return publish_parquet(faulty_cells(rows, grants), table_folder(spark, output_dir, "quarantine/grant_cells"))
 
 
 def run_subtotal_audit(spark: SparkSession, data_dir: str, grants: GrantSettings = GRANTS) -> DataFrame:

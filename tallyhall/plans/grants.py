@@ -34,10 +34,12 @@ from tallyhall.settings import GRANTS, STAGES, GrantSettings
 from tallyhall.sinks.published import (
     CSV_READ,
     CSV_WRITE,
-    REPLACE_ALL,
     IncompleteTableError,
+    Publication,
     folder_value,
     is_complete,
+    publish_csv,
+    publish_parquet,
     report_digest_folders,
     table_folder,
 )
@@ -160,9 +162,8 @@ def run_metrics_dataset(
     metrics = clean_metric_sheets(rows, grants).hint("rebalance", "scheme", "theme")
     filed = metrics.withColumns({"theme": folder, "theme_text": spare})
     path = table_folder(spark, output_dir, "metrics")
-    filed.write.mode("overwrite").options(**REPLACE_ALL).partitionBy("scheme", "theme").parquet(path)
+    stored = publish_parquet(filed, path, ["scheme", "theme"])
     report_digest_folders(spark, path)
-    stored = spark.read.schema(filed.schema).parquet(path)
     return stored.groupBy("scheme", F.coalesce("theme_text", "theme").alias("theme")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("workbook_id").alias("workbook_count"),
@@ -244,12 +245,11 @@ def publish_by_theme(table: DataFrame, path: str, group: str = "scheme") -> Data
     Themes that share a slug share a folder but stay apart. The rebalancing gathers each folder's rows into few files,
     yet splits a folder that is too large for one task.
     """
-    spark, folders = table.sparkSession, [group, "theme_slug"]
+    folders = [group, "theme_slug"]
     gathered = table.withColumn("theme_slug", theme_slug("theme")).hint("rebalance", *folders)
     filed = gathered.withColumn("theme_slug", folder_value("theme_slug", F.col("theme_slug")))
-    filed.write.mode("overwrite").options(**CSV_WRITE).partitionBy(*folders).csv(path)
-    report_digest_folders(spark, path)
-    published = spark.read.schema(filed.schema).options(**CSV_READ).csv(path)
+    published = publish_csv(filed, path, folders)
+    report_digest_folders(table.sparkSession, path)
     return published.withColumn("theme_slug", theme_slug("theme")).select(*table.columns)
 
 
@@ -398,17 +398,25 @@ def summary_by_metric(metrics: DataFrame, strand: str, grants: GrantSettings = G
     return summary.select(*spine.columns, *columns, row_total(columns).alias(f"total_{strand}"))
 
 
+def strand_columns(strand: str, grants: GrantSettings = GRANTS) -> list[str]:
+    """The totals of ``strand_summary`` that belong to one strand: its schemes', then its own."""
+    return list(_scheme_columns([*grants.strands[strand], strand]))
+
+
 def publish_strand_summaries(summary: DataFrame, output: str, grants: GrantSettings = GRANTS) -> dict[str, DataFrame]:
-    """Publish one table per strand with that strand's columns, and return them as read back."""
+    """Publish one table per strand with that strand's columns, all or none, and return them as read back."""
     spark = summary.sparkSession
+    tables = {strand: summary.select(*LABEL, *strand_columns(strand, grants)) for strand in grants.strands}
+    with Publication(spark, output) as publication:
 
-    def publish(strand: str) -> DataFrame:
-        table = summary.select(*LABEL, *_scheme_columns([*grants.strands[strand], strand]))
-        path = table_folder(spark, output, f"{strand}_summary")
-        table.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-        return spark.read.schema(table.schema).options(**CSV_READ).csv(path)
+        def write(strand: str) -> None:
+            tables[strand].write.options(**CSV_WRITE).csv(publication.draft(f"{strand}_summary"))
 
-    return dict(zip(grants.strands, concurrently(spark, *(partial(publish, strand) for strand in grants.strands))))
+        concurrently(spark, *(partial(write, strand) for strand in tables))
+    return {
+        strand: spark.read.schema(table.schema).options(**CSV_READ).csv(f"{output}/{strand}_summary")
+        for strand, table in tables.items()
+    }
 
 
 def run_strand_summary(

@@ -2,25 +2,22 @@
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyhall import files
 from tallyhall.functions.dates import iso_date
-from tallyhall.functions.numbers import finite, total, whole_number
-from tallyhall.operators.reshape import unfold
-from tallyhall.settings import GRANTS, GrantSettings
-from tallyhall.sinks.published import CSV_WRITE, table_folder
-from tallyhall.sources.delimited import Field, read_csv_by_header, read_records
-from tallyhall.sources.tables import SCHEMAS, read_inbox
+from tallyhall.functions.numbers import whole_number
+from tallyhall.plans.grants import SHEET, clean_labels, period_total
+from tallyhall.settings import GRANTS, GrantSettings, PathTemplate
+from tallyhall.sinks.published import publish_csv, publish_parquet, table_folder
+from tallyhall.sources.delimited import Field, read_records, read_tree
+from tallyhall.sources.tables import read_inbox
 from tallyhall.sources.workbooks import period_cells, read_problems, scan_workbooks
-from tallyhall.workspace import concurrently, materialise, materialise_with, output_folder
+from tallyhall.workspace import materialise, materialise_with, output_folder
 
 EVENT_FIELDS = (
     Field("date", "event_date", iso_date),
@@ -32,8 +29,7 @@ TICKET_FIELDS = (
     Field("orders", "order_count", whole_number),
     Field("tickets", "ticket_count", whole_number),
 )
-_TICKET_PATH = r"\Aextracts/([^/]+)/([^/]+)/tickets_by_ward\.(csv|tsv|dat)\z"
-_TICKET_PATH_PARTS = ("month", "batch", "format")
+TICKET_PATHS = PathTemplate("extracts/{month}/{batch}/tickets_by_ward.{format}")
 
 _log = logging.getLogger(__name__)
 
@@ -54,7 +50,6 @@ _LAYOUT_ROW = pa.schema(
     }
 )
 _HEX_MEMBERS = {"n": str, "label": str, "q": int, "r": int, "colour": str}
-PROGRAMME_INPUTS = tuple(name for name in SCHEMAS if name not in ("grant_rows", "source_files"))
 
 
 # --- Event and ticket extracts ---
@@ -65,12 +60,9 @@ def event_records(inbox: DataFrame) -> DataFrame:
     return read_records(inbox.where(F.col("file_path").endswith("/events_by_date.csv")), EVENT_FIELDS)
 
 
-def ticket_records(inbox: DataFrame) -> DataFrame:
+def ticket_records(inbox: DataFrame, ticket_paths: PathTemplate = TICKET_PATHS) -> DataFrame:
     """The records of all extracts of tickets by ward, in any of three formats, with the parts of their paths."""
-    parts = {name: F.regexp_extract("file_path", _TICKET_PATH, n) for n, name in enumerate(_TICKET_PATH_PARTS, 1)}
-    extracts = inbox.where(F.col("file_path").startswith("extracts/") & F.col("file_path").rlike(_TICKET_PATH))
-    separator = F.when(F.col("format") == "csv", ",").otherwise("\t")
-    return read_records(extracts.withColumns(parts), TICKET_FIELDS, separator)
+    return read_tree(inbox, ticket_paths, TICKET_FIELDS)
 
 
 def run_event_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,15 +70,15 @@ def run_event_extracts(spark: SparkSession, data_dir: str, output_dir: str | Non
     inbox = read_inbox(spark, f"{data_dir}/source_files")
     records = materialise(event_records(inbox))
     bad = records.where(F.col("status") != "ok").select("file_id", "file_path", "record_no", "status", "raw_record")
-    bad.write.mode("overwrite").parquet(table_folder(spark, output_dir, "quarantine/event_records"))
+    publish_parquet(bad, table_folder(spark, output_dir, "quarantine/event_records"))
     return records.select("file_id", "record_no", *(field.name for field in EVENT_FIELDS), "status")
 
 
-def run_ticket_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_ticket_extracts(spark: SparkSession, data_dir: str, ticket_paths: PathTemplate = TICKET_PATHS) -> DataFrame:
     """Read the tree of ticket extracts as one table."""
     inbox = read_inbox(spark, f"{data_dir}/source_files")
-    records = ticket_records(inbox)
-    return records.select("file_id", *_TICKET_PATH_PARTS, *(field.name for field in TICKET_FIELDS))
+    records = ticket_records(inbox.select("file_id", "file_path", "file_bytes"), ticket_paths)
+    return records.drop("file_path", "record_no", "status", "raw_record")
 
 
 # --- Grant workbooks ---
@@ -96,12 +88,29 @@ def take_in_workbooks(scan: DataFrame, output: str) -> DataFrame:
     """Run a workbook scan once, and list unreadable files and missing sheets under ``quarantine/workbooks``."""
     scan, found = materialise_with(scan, problems=F.count_if(F.col("outcome") != "read"))
     path = table_folder(scan.sparkSession, output, "quarantine/workbooks")
-    read_problems(scan).hint("rebalance").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    publish_csv(read_problems(scan).hint("rebalance"), path)
     if found["problems"]:
         _log.warning("%d workbooks or sheets could not be read; see %s", found["problems"], path)
     return scan
 
 
+def scan_and_clean(inbox: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+    """A scan of the inbox's workbooks whose sheet rows are cleaned in the same pass."""
+    scan = scan_workbooks(inbox, grants.sheets)
+    return scan.withColumns(clean_labels(grants) | {"total": period_total(scan)}).drop("headers", "periods")
+
+
+def cleaned_metrics(cleaned: DataFrame) -> DataFrame:
+    """The labelled rows of ``scan_and_clean`` as the grant plans take them, with each file as a workbook."""
+    labelled = cleaned.where(F.isnotnull("theme") & F.isnotnull("metric")).withColumnRenamed("file_id", "workbook_id")
+    return labelled.select(*SHEET, "row_no", "strand", "theme", "metric", "total")
+
+
+def read_metrics(spark: SparkSession, workbooks_path: str, output: str, grants: GrantSettings = GRANTS) -> DataFrame:
+    """The cleaned rows of all workbooks in a folder or inbox table. What cannot be read is listed below ``output``."""
+    return cleaned_metrics(take_in_workbooks(scan_and_clean(read_inbox(spark, workbooks_path), grants), output))
+
+
 def run_workbook_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
 ) -> DataFrame:
@@ -156,86 +165,5 @@ def run_layout_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Read the inbox's layouts as one row per hex, and list unreadable files under ``quarantine/layouts``."""
     scan = materialise(scan_layouts(read_inbox(spark, f"{data_dir}/source_files")))
     unreadable = scan.where(F.isnotnull("fault")).select("file_id", "programme_id", "file_path", "fault")
-    path = table_folder(spark, output_dir, "quarantine/layouts")
-    unreadable.hint("rebalance").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    publish_csv(unreadable.hint("rebalance"), table_folder(spark, output_dir, "quarantine/layouts"))
     return layout_hexes(scan).drop("programme_id")
-
-
-# --- Whole input tables sent as CSV ---
-
-
-def _platform_in_path(folder_uri: str) -> Column:
-    """The platform of a social export: that of a folder ``platform=<name>``, else the first word of its path."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    below = F.substring(unescaped(F.col("file_path")), F.lit(len(folder_uri) + 2), F.length("file_path"))
-    folder = F.regexp_extract(below, r"(?:\A|/)platform=([^/]+)/", 1)
-    named = F.nullif(unescaped(folder), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.when(folder != "", named).otherwise(F.regexp_extract(below, r"\A[^/_.]*", 0))
-
-
-def load_csv_tables(
-    spark: SparkSession, csv_folders: Mapping[str, str], output: str, multi_line: bool = True
-) -> dict[str, DataFrame]:
-    """Load input tables, each from its folder of CSV files, into the data folder ``output``; return them as stored.
-
-    Every header is checked before any table is replaced. Social exports have no platform column: their paths name it,
-    as in ``twitter_weekly.csv``, ``twitter/2024.csv`` or ``platform=twitter/2024.csv``.
-    """
-
-    def read(name: str) -> DataFrame:
-        schema, folder = StructType.fromDDL(SCHEMAS[name]), csv_folders[name]
-        if name != "social_weekly":
-            return read_csv_by_header(spark, folder, schema, multi_line).select(*schema.names)
-        exported = StructType([column for column in schema if column.name != "platform"])
-        exports = read_csv_by_header(spark, folder, exported, multi_line)
-        return exports.withColumn("platform", _platform_in_path(files.qualified(spark, folder))).select(*schema.names)
-
-    def store(name: str, table: DataFrame) -> DataFrame:
-        path = table_folder(spark, output, f"{name}.parquet")
-        table.write.mode("overwrite").parquet(path)
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-    tables = concurrently(spark, *(partial(read, name) for name in csv_folders))
-    stored = concurrently(spark, *(partial(store, name, table) for name, table in zip(csv_folders, tables)))
-    return dict(zip(csv_folders, stored))
-
-
-def control_totals(name: str, table: DataFrame) -> DataFrame:
-    """Per column: the rows, the values, and a sum of lengths, sizes or seconds that a sender can check a load by."""
-
-    def amount(column: Column, kind: str) -> Column:
-        if kind == "string":
-            return F.length(column).cast("double")
-        if kind not in ("date", "timestamp_ntz"):
-            return F.abs(finite(column.cast("double")))
-        moment = column.cast("timestamp_ntz")
-        seconds = F.hour(moment) * 3600 + F.minute(moment) * 60 + F.date_part(F.lit("SECOND"), moment).cast("double")
-        return F.unix_date(column.cast("date")) * 86400.0 + seconds
-
-    figures = unfold(
-        {
-            "table_name": F.lit(name),
-            "column_name": F.lit(column),
-            "row_count": F.count("*"),
-            "value_count": F.count(column),
-            "control_total": total(amount(F.col(column), kind)),
-        }
-        for column, kind in table.dtypes
-    )
-    return table.agg(figures)
-
-
-def run_csv_intake(
-    spark: SparkSession,
-    csv_dir: str,
-    output_dir: str | None = None,
-    tables: Sequence[str] = PROGRAMME_INPUTS,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Load a CSV folder per table into a data folder that the other jobs can read, and return control totals."""
-    folders = {name: f"{csv_dir}/{name}" for name in tables}
-    stored = load_csv_tables(spark, folders, output_folder(spark, output_dir), multi_line)
-    return reduce(DataFrame.unionByName, (control_totals(name, table) for name, table in stored.items()))

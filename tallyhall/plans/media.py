@@ -16,7 +16,7 @@ from tallyhall.functions.text import ascii_lower, empty_to_null, match_key, reco
 from tallyhall.operators.ranking import latest_rows, top_rows, with_position
 from tallyhall.operators.reshape import explode_tags, headline_row, melt, pivoted
 from tallyhall.settings import HAND_SET, MEDIA, HandSetFigures, MediaSettings
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, table_folder
+from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sinks.stored import PartitionedTable
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.workspace import materialise, materialise_with, output_folder
@@ -118,9 +118,7 @@ def run_media_export(spark: SparkSession, data_dir: str, output_dir: str | None
         nan_to_null("audience_reach").alias("audience_reach"),
     )
     order = [F.asc_nulls_last("news_date"), "article_id"]
-    path = table_folder(spark, output_dir, "media_export")
-    export.orderBy(*order).write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(export.schema).options(**CSV_READ).csv(path)
+    return publish_csv(export.orderBy(*order), table_folder(spark, output_dir, "media_export"))
 
 
 # --- Coverage by medium, region, month and outlet ---
@@ -202,8 +200,7 @@ def run_media_by_medium(
     historic = spark.read.schema(SCHEMAS["media_historic"]).parquet(f"{data_dir}/media_historic.parquet")
     report = articles_by_medium(reported_articles(both_feeds(current, historic), media))
     path = table_folder(spark, output_dir, "media_by_medium")
-    report.orderBy(F.desc("article_count"), "medium").write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report.orderBy(F.desc("article_count"), "medium"), path)
 
 
 def run_media_monthly_tags(
@@ -214,9 +211,7 @@ def run_media_monthly_tags(
     historic = spark.read.schema(SCHEMAS["media_historic"]).parquet(f"{data_dir}/media_historic.parquet")
     monthly = monthly_tags(reported_articles(both_feeds(current, historic), media), media)
     report = reconciled(monthly, expected=total("tag_count"), actual=total("total")).drop("tag_count")
-    path = table_folder(spark, output_dir, "media_monthly_tags")
-    report.orderBy("month").write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report.orderBy("month"), table_folder(spark, output_dir, "media_monthly_tags"))
 
 
 def run_media_headlines(
@@ -233,9 +228,7 @@ def run_media_headlines(
     articles = reported_articles(both_feeds(current, historic), media)
     monthly = monthly_tags(articles, media) if monthly is None else monthly
     report = media_headlines(articles, monthly, hand_set, media)
-    path = table_folder(spark, output_dir, "media_headlines")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "media_headlines"))
 
 
 def run_media_top_outlets(spark: SparkSession, data_dir: str, media: MediaSettings = MEDIA) -> DataFrame:

@@ -21,7 +21,7 @@ from tallyhall.operators.reshape import (
     unfold,
 )
 from tallyhall.settings import HAND_SET, PLATFORMS, HandSetFigures
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, table_folder
+from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sources.delimited import Field, read_records
 from tallyhall.sources.tables import SCHEMAS, read_inbox
 
@@ -94,9 +94,7 @@ def run_event_headlines(
     events = spark.read.schema(SCHEMAS["events_by_ward"]).parquet(f"{data_dir}/events_by_ward.parquet")
     tickets = spark.read.schema(SCHEMAS["tickets_by_date"]).parquet(f"{data_dir}/tickets_by_date.parquet")
     report = event_headlines(events, tickets, hand_set)
-    path = table_folder(spark, output_dir, "event_headlines")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "event_headlines"))
 
 
 def run_unassigned_residual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +192,7 @@ def run_volunteers_by_area(spark: SparkSession, data_dir: str, output_dir: str |
     """Republish the recruitment funnel by ward as it was sent."""
     volunteers = spark.read.schema(SCHEMAS["volunteers_by_ward"]).parquet(f"{data_dir}/volunteers_by_ward.parquet")
     report = volunteers.withColumn("ward_code", empty_to_null("ward_code"))
-    path = table_folder(spark, output_dir, "volunteers_by_area")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "volunteers_by_area"))
 
 
 def run_volunteer_headlines(
@@ -205,9 +201,7 @@ def run_volunteer_headlines(
     """Publish the headline figures for volunteers, shifts and hours."""
     shifts = spark.read.schema(SCHEMAS["volunteer_shifts"]).parquet(f"{data_dir}/volunteer_shifts.parquet")
     report = volunteer_headlines(shifts, hand_set)
-    path = table_folder(spark, output_dir, "volunteer_headlines")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "volunteer_headlines"))
 
 
 def run_volunteer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,17 +254,18 @@ def run_ward_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- Hand-set figures ---
 
 
+def computed_figure(rows: DataFrame, title: str, measure: str) -> DataFrame:
+    """The ``computed`` value of one title, for the programmes that have any of these rows."""
+    return rows.groupBy("programme_id").agg(F.lit(title).alias("title"), total(measure).alias("computed"))
+
+
 def computed_figures(events: DataFrame, volunteers: DataFrame, log: DataFrame) -> DataFrame:
     """The ``computed`` value of each title, for the programmes that sent the table it comes from."""
-    sources = {
-        "Total events": (events, "event_count"),
-        "Total confirmed volunteers": (volunteers, "confirmed"),
-        "Total school engagements": (log, "school_count"),
-    }
-    figures = (
-        frame.groupBy("programme_id").agg(F.lit(title).alias("title"), total(measure).alias("computed"))
-        for title, (frame, measure) in sources.items()
-    )
+    figures = [
+        computed_figure(events, "Total events", "event_count"),
+        computed_figure(volunteers, "Total confirmed volunteers", "confirmed"),
+        computed_figure(log, "Total school engagements", "school_count"),
+    ]
     return reduce(DataFrame.unionByName, figures)
 
 

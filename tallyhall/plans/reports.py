@@ -1,43 +1,32 @@
-"""Runs that publish many tables at once: the programme, grant and diversity reports and the site's own files.
+"""Runs that publish many tables at once: the programme, grant and diversity reports.
 
 Inputs are read once per run and independent tables are written side by side. Every table is replaced whole, so running
 again after a stop is all the recovery there is.
 """
 
 import json
-import logging
-import uuid
-from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 from importlib import resources
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import files
 from tallyhall.functions.numbers import total
-from tallyhall.functions.text import csv_field, theme_slug
-from tallyhall.operators.ranking import top_rows
+from tallyhall.functions.text import theme_slug
 from tallyhall.operators.reshape import align
 from tallyhall.plans.grants import (
-    SHEET,
-    TABLE,
     applied_vs_funded,
     area_metrics,
-    clean_labels,
     clean_metric_sheets,
-    period_total,
     publish_by_theme,
     publish_strand_summaries,
     strand_summary,
-    theme_csv_lines,
     theme_tables,
 )
-from tallyhall.plans.inbox import take_in_workbooks
+from tallyhall.plans.inbox import read_metrics
 from tallyhall.plans.media import run_media_by_medium, run_media_headlines, run_media_monthly_tags
 from tallyhall.plans.programme import run_event_headlines, run_volunteer_headlines, run_volunteers_by_area
 from tallyhall.plans.schools import (
@@ -62,10 +51,9 @@ from tallyhall.settings import (
     MediaSettings,
     parse_settings,
 )
-from tallyhall.sinks.published import CSV_WRITE, DIGEST_PREFIX, LONGEST_NAME_BYTES, table_folder
-from tallyhall.sources.tables import SCHEMAS, read_inbox
-from tallyhall.sources.workbooks import scan_workbooks
-from tallyhall.workspace import concurrently, materialise, materialise_with, output_folder, spread
+from tallyhall.sinks.published import publish_csv, table_folder
+from tallyhall.sources.tables import SCHEMAS
+from tallyhall.workspace import concurrently, materialise, output_folder
 
 # The column of each table whose sum lets two publications be compared at a glance.
 CHECK_COLUMNS = {
@@ -81,8 +69,6 @@ CHECK_COLUMNS = {
     "media_headlines": "value",
     "social_headlines": "total",
 }
-WARD_FILE_HEADER = "ward_code,metric,ward_name,value"
-_log = logging.getLogger(__name__)
 
 
 # --- The programme report ---
@@ -133,15 +119,6 @@ def run_programme_report(
 # --- The grant and diversity reports ---
 
 
-def _read_metrics(spark: SparkSession, workbooks_path: str, output: str, grants: GrantSettings) -> DataFrame:
-    """The cleaned rows of all workbooks, which are read and cleaned in a single pass."""
-    scan = scan_workbooks(read_inbox(spark, workbooks_path), grants.sheets)
-    cleaned = scan.withColumns(clean_labels(grants) | {"total": period_total(scan)}).drop("headers", "periods")
-    labelled = take_in_workbooks(cleaned, output).where(F.isnotnull("theme") & F.isnotnull("metric"))
-    metrics = labelled.withColumnRenamed("file_id", "workbook_id")
-    return metrics.select(*SHEET, "row_no", "strand", "theme", "metric", "total")
-
-
 def _tally(table: DataFrame, report: str, value: Column, counted: bool = True) -> DataFrame:
     return table.select(
         "workbook_id",
@@ -176,7 +153,7 @@ def publish_grant_report(
 
     ``workbooks_path`` is a folder of XLSX files or the inbox table.
     """
-    metrics = _read_metrics(spark, workbooks_path, output, grants)
+    metrics = read_metrics(spark, workbooks_path, output, grants)
     wards = spark.read.schema(SCHEMAS["wards"]).parquet(wards_path)
     tallies = _publish_grant_tables(metrics, wards, output, grants)
     return tallies.groupBy(F.col("workbook_id").alias("file_id"), "report").agg(
@@ -192,7 +169,7 @@ def publish_diversity_report(
     ``workbooks_path`` is a folder of XLSX files or the inbox table. Nothing under ``diversity`` names a scheme.
     The quarantine list beside it names missing sheets, has no figures, and is not for publication.
     """
-    report = applied_vs_funded(_read_metrics(spark, workbooks_path, output, grants), grants).select(
+    report = applied_vs_funded(read_metrics(spark, workbooks_path, output, grants), grants).select(
         F.col("workbook_id").alias("file_id"),
         "strand",
         "theme",
@@ -219,108 +196,6 @@ def run_diversity_report(
     return publish_diversity_report(spark, f"{data_dir}/source_files", output_folder(spark, output_dir), grants)
 
 
-# --- One file per table, as the site loads them ---
-
-
-def site_files(metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
-    """The ``file_id``, ``path`` and ``content`` of a file for each theme table, wide, and for each ward table.
-
-    Of themes that share a path, the one that starts last in its sheet is written. A slug that cannot name a file is
-    replaced by its digest.
-    """
-    ordinary = theme_csv_lines(metrics, grants).select(*TABLE, F.array("header_line", "data_line").alias("lines"))
-    line = F.concat_ws(",", csv_field("ward_code"), csv_field("theme"), csv_field("ward_name"), "value").alias("line")
-    by_ward = (
-        area_metrics(metrics, wards, grants)
-        .join(wards, F.col("ward_code") == F.col("wd21cd"))
-        .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "ward_code", "row_no", line))).line.alias("lines"))
-    )
-    slug = theme_slug("theme")
-    legal = (F.octet_length(slug) + len(".csv") <= LONGEST_NAME_BYTES) & ~slug.contains("\0")
-    name = F.when(legal, slug).otherwise(F.concat(F.lit(DIGEST_PREFIX), F.sha2(slug, 256)))
-    tables = (
-        metrics.where(~F.col("theme").isin(grants.staged_diversity_themes))
-        .groupBy(*TABLE)
-        .agg(F.min("row_no").alias("first_row"), F.format_string("%s/%s/%s.csv", *SHEET, name).alias("path"))
-    )
-    header = F.when(F.col("theme").isin(list(grants.ward_themes)), WARD_FILE_HEADER)
-    return (
-        top_rows(tables, ["path"], [F.desc("first_row")], 1)
-        .join(ordinary.unionByName(by_ward), list(TABLE), "left")
-        .withColumn("content", F.concat_ws("\n", header, "lines", F.lit("")))
-        .select(F.col("workbook_id").alias("file_id"), "path", "content")
-    )
-
-
-def _put_file(system: FileSystem, path: str, content: str, drafts: str) -> None:
-    """Write a file among the drafts and move it into place, so that it is never seen half-written."""
-    draft = f"{drafts}/{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
-        stream.write(content.encode())
-    system.create_dir(path.rpartition("/")[0])
-    system.move(draft, path)
-
-
-def _write_files(batches: Iterable[pa.RecordBatch], site: str, release: str, drafts: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(site)
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-            _put_file(system, f"{root}/{release}/{path}", content, f"{root}/{drafts}")
-        yield batch.drop_columns("content")
-
-
-def _read_files(batches: Iterable[pa.RecordBatch], site: str, release: str) -> Iterator[pa.RecordBatch]:
-    system, root = FileSystem.from_uri(site)
-    for batch in batches:
-        contents = []
-        for path in batch["path"].to_pylist():
-            with system.open_input_stream(f"{root}/{release}/{path}") as stream:
-                contents.append(stream.read().decode())
-        yield batch.append_column("content", pa.array(contents, pa.string()))
-
-
-def publish_site_files(
-    spark: SparkSession, workbooks_path: str, wards_path: str, output: str, grants: GrantSettings = GRANTS
-) -> DataFrame:
-    """Write every table of every workbook as its own file, and return the files as read back.
-
-    The tree is a folder below ``site_files`` that is named after a digest of all its content, and the file ``CURRENT``
-    beside it names the last complete tree. A rerun after a stop completes the same tree, and changed workbooks make a
-    new one, so no tree ever holds a stale file. Spark's writers cannot choose file names, so the tasks write through
-    Arrow's file systems: ``output`` must be a shared mount, HDFS, S3 or GCS.
-    """
-    metrics = _read_metrics(spark, workbooks_path, output, grants)
-    wards = spark.read.schema(SCHEMAS["wards"]).parquet(wards_path)
-    contents, found = materialise_with(
-        site_files(metrics, wards, grants),
-        digest=F.zeroifnull(F.bit_xor(F.xxhash64("path", "content"))),
-        renamed=F.count_if(F.col("path").contains(f"/{DIGEST_PREFIX}")),
-    )
-    if found["renamed"]:
-        _log.warning("%d themes cannot name a file, so theirs start with %s", found["renamed"], DIGEST_PREFIX)
-
-    site = files.uri(spark, f"{output}/site_files")
-    release, drafts = f"release-{found['digest'] % 2**64:016x}", f"_drafts-{uuid.uuid4().hex}"
-    system, root = FileSystem.from_uri(site)
-    system.create_dir(f"{root}/{drafts}")
-    try:
-        write = partial(_write_files, site=site, release=release, drafts=drafts)
-        written = materialise(spread(contents, "file_id").mapInArrow(write, "file_id bigint, path string"))
-        _put_file(system, f"{root}/CURRENT", release, f"{root}/{drafts}")
-    finally:
-        system.delete_dir(f"{root}/{drafts}")
-    return written.mapInArrow(partial(_read_files, site=site, release=release), contents.schema)
-
-
-def run_grant_site_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grants: GrantSettings = GRANTS
-) -> DataFrame:
-    """Turn the workbooks in the inbox into the site's tree of wide theme files and ward files."""
-    output = output_folder(spark, output_dir)
-    return publish_site_files(spark, f"{data_dir}/source_files", f"{data_dir}/wards.parquet", output, grants)
-
-
 # --- Reports under other settings ---
 
 
@@ -377,8 +252,7 @@ def run_ward_scorer_impact(
     def publish_weighted_coverage() -> DataFrame:
         pupils = materialise(pupils_by_ward(log, wards, replace(log_wards, scorer="weighted")))
         coverage = area_coverage(engagements_by_school(log, schools), pupils, schools, wards)
-        path = table_folder(spark, output, "area_coverage")
-        coverage.orderBy("ward_code", "ward").write.mode("overwrite").options(**CSV_WRITE).csv(path)
+        publish_csv(coverage.orderBy("ward_code", "ward"), table_folder(spark, output, "area_coverage"))
         return pupils
 
     default_areas, default_pupils, weighted_areas, weighted_pupils = concurrently(

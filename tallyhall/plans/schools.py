@@ -31,7 +31,7 @@ from tallyhall.operators.reshape import (
 )
 from tallyhall.operators.similarity_join import best_pairs
 from tallyhall.settings import AS_OF, HAND_SET, LOG_WARDS, HandSetFigures, LogWardSettings
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, table_folder
+from tallyhall.sinks.published import Publication, publish_csv, publish_parquet, table_folder
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.workspace import materialise, materialise_with, output_folder
 
@@ -153,9 +153,7 @@ def run_weekly_engagement(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish pupil and school engagements per week, in week order."""
     log = spark.read.schema(SCHEMAS["school_events"]).parquet(f"{data_dir}/school_events.parquet")
     report = weekly_engagement(log)
-    path = table_folder(spark, output_dir, "weekly_engagement")
-    report.orderBy("week_ending").write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report.orderBy("week_ending"), table_folder(spark, output_dir, "weekly_engagement"))
 
 
 def run_resample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +168,7 @@ def run_entity_engagement_counts(spark: SparkSession, data_dir: str, output_dir:
     schools = spark.read.schema(SCHEMAS["schools"]).parquet(f"{data_dir}/schools.parquet")
     report = engagements_by_school(log, schools)
     path = table_folder(spark, output_dir, "entity_engagement_counts")
-    report.orderBy(F.desc("count_of_engagements"), "school_name").write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report.orderBy(F.desc("count_of_engagements"), "school_name"), path)
 
 
 def run_area_coverage(
@@ -187,9 +184,7 @@ def run_area_coverage(
     wards = spark.read.schema(SCHEMAS["wards"]).parquet(f"{data_dir}/wards.parquet")
     by_school = engagements_by_school(log, schools) if by_school is None else by_school
     report = area_coverage(by_school, pupils_by_ward(log, wards, log_wards), schools, wards)
-    path = table_folder(spark, output_dir, "area_coverage")
-    report.orderBy("ward_code", "ward").write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report.orderBy("ward_code", "ward"), table_folder(spark, output_dir, "area_coverage"))
 
 
 def run_engagement_headlines(
@@ -209,9 +204,7 @@ def run_engagement_headlines(
     by_school = engagements_by_school(log, schools) if by_school is None else by_school
     pupils = pupils_by_ward(log, wards, log_wards) if pupils is None else pupils
     report = engagement_headlines(log, schools, by_school, pupils, hand_set, as_of)
-    path = table_folder(spark, output_dir, "engagement_headlines")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "engagement_headlines"))
 
 
 # --- Typed names linked to official ones ---
@@ -398,8 +391,7 @@ def run_approx_unique_schools(spark: SparkSession, data_dir: str, output_dir: st
     log = spark.read.schema(SCHEMAS["school_events"]).parquet(f"{data_dir}/school_events.parquet")
     sketches = monthly_school_sketches(log)
     path = table_folder(spark, output_dir, "monthly_school_sketches")
-    sketches.write.mode("overwrite").parquet(path)
-    return estimated_unique_schools(spark.read.schema(sketches.schema).parquet(path))
+    return estimated_unique_schools(publish_parquet(sketches, path))
 
 
 def run_school_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,11 +433,12 @@ def run_school_event_validation(spark: SparkSession, data_dir: str, output_dir:
     schools = spark.read.schema(SCHEMAS["schools"]).parquet(f"{data_dir}/schools.parquet")
     output = output_folder(spark, output_dir)
     faulty = with_problems(log, schools).where(F.size("problems") > 0)
-    path = table_folder(spark, output, "quarantine/school_events")
-    faulty.write.mode("overwrite").parquet(path)
-    quarantine = spark.read.schema(faulty.schema).parquet(path)
-    accepted = log.join(quarantine, "entry_id", "left_anti")
-    accepted.write.mode("overwrite").parquet(table_folder(spark, output, "accepted/school_events"))
+    with Publication(spark, output) as publication:
+        draft = publication.draft("quarantine/school_events")
+        faulty.write.parquet(draft)
+        accepted = log.join(spark.read.schema(faulty.schema).parquet(draft), "entry_id", "left_anti")
+        accepted.write.parquet(publication.draft("accepted/school_events"))
+    quarantine = spark.read.schema(faulty.schema).parquet(f"{output}/quarantine/school_events")
     return quarantine.select("entry_id", F.explode("problems").alias("problem"), "programme_id")
 
 

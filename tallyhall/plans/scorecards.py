@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.functions import once
 from tallyhall.functions.dates import wall_clock
-from tallyhall.functions.numbers import number_label, total, truncated_sum
+from tallyhall.functions.numbers import number_label, round_to_int, total, truncated_sum
 from tallyhall.functions.similarity import name_score, scores_at_least
 from tallyhall.functions.text import match_key
 from tallyhall.operators.reshape import align, melt, pivoted, report_grid
@@ -31,7 +31,7 @@ from tallyhall.plans.grants import (
 from tallyhall.plans.media import both_feeds
 from tallyhall.plans.programme import apply_overrides, computed_figures, hand_set_figures, transpose_kpis
 from tallyhall.settings import GRANTS, MEDIA, PLATFORMS, Cell, GrantSettings, MediaSettings, Panel, Term
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, table_folder
+from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sources.tables import SCHEMAS, read_inbox
 from tallyhall.workspace import materialise, output_folder
 
@@ -66,6 +66,12 @@ THEME_PANELS = {
     "priority_groups": "PRIORITY GROUPS - FUNDED",
 }
 MONEY_PANELS = ("funding", "awarded")
+# The social panels, each with the weekly amount that it adds up.
+SOCIAL_PANELS = {
+    "social_engagements": "engagements_total",
+    "social_audience_gained": "audience_gained_total",
+    "social_impressions": "impressions_total",
+}
 PANELS = (
     Panel("total_events"),
     Panel("in_person_attendances"),
@@ -121,14 +127,32 @@ def add_up_figures(sheets: DataFrame, values: DataFrame, definitions: DataFrame)
     return report_grid(sheets, needed).join(found, [*SHEET, "kpi"], "left").select(*sheets.columns, "kpi", value)
 
 
-def _scheme_figures(metrics: DataFrame, definitions: DataFrame, grants: GrantSettings) -> DataFrame:
-    wanted = ordinary_rows(metrics, grants).join(_spellings(definitions), ["theme", "metric"], "left_semi")
-    return add_up_figures(metrics.select(*SHEET, "strand").distinct(), metric_values(wanted), definitions)
+def _scorecard_cells(metrics: DataFrame, definitions: DataFrame, row_themes: Sequence[str] = ()) -> DataFrame:
+    """All that a scorecard needs of the cleaned rows, from one scan and written out once.
+
+    A defined label keeps the mean ``total`` of its rows, and ``row_themes`` keep every row. All other rows of a sheet
+    shrink to one without labels before the shuffle.
+    """
+    wanted = _spellings(definitions).select("theme", "metric", F.lit(True).alias("defined")).distinct()
+    by_row = F.col("theme").isin(list(row_themes))
+    kept = {name: F.when(F.col("defined") | by_row, F.col(name)) for name in ("theme", "metric", "total")}
+    return materialise(
+        metrics.join(wanted, ["theme", "metric"], "left")
+        .withColumns(kept | {"row_no": F.when(by_row, F.col("row_no"))})
+        .groupBy(*SHEET, "strand", "theme", "metric", "row_no")
+        .agg(F.avg("total").alias("total"))
+    )
+
+
+def _scheme_figures(cells: DataFrame, definitions: DataFrame, grants: GrantSettings) -> DataFrame:
+    values = ordinary_rows(cells, grants).withColumn("value", round_to_int("total"))
+    return add_up_figures(cells.select(*SHEET, "strand").distinct(), values, definitions)
 
 
 def scheme_scorecard(metrics: DataFrame, definitions: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     """Every defined figure for every sheet. One that lacks a metric is flagged ``missing`` and not understated."""
-    return _scheme_figures(metrics, definitions, grants).drop("strand").withColumn("missing", F.isnull("value"))
+    figures = _scheme_figures(_scorecard_cells(metrics, definitions), definitions, grants)
+    return figures.drop("strand").withColumn("missing", F.isnull("value"))
 
 
 def strand_scorecard(
@@ -136,10 +160,10 @@ def strand_scorecard(
 ) -> DataFrame:
     """The schemes' figures added up by strand, with the activities that could be placed in a ward."""
     keys = ["workbook_id", "strand"]
-    figures = _scheme_figures(metrics, definitions, grants).select(*keys, "kpi", "value")
-    placed = area_metrics(metrics.where(F.col("theme") == grants.activity_theme), wards, grants, keep=["strand"])
-    strands = metrics.select(*SHEET, "strand").distinct().select(*keys, F.lit(0).alias("value"))
-    activities = placed.select(*keys, "value").unionByName(strands)
+    cells = _scorecard_cells(metrics, definitions, [grants.activity_theme])
+    figures = _scheme_figures(cells, definitions, grants).select(*keys, "kpi", "value")
+    placed = area_metrics(cells.where(F.col("theme") == grants.activity_theme), wards, grants, keep=["strand"])
+    activities = placed.select(*keys, "value").unionByName(cells.select(*keys, F.lit(0).alias("value")))
     return align([figures, activities.withColumn("kpi", F.lit("ward_activities"))], [*keys, "kpi"])
 
 
@@ -252,6 +276,17 @@ def scheme_panels(
     return panels.withColumn("label", number_label("value", prefix=currency))
 
 
+def ticket_panel(tickets: DataFrame) -> DataFrame:
+    return tickets.groupBy("programme_id").agg(total("ticket_count").alias("tickets_sold"))
+
+
+def social_panels(social: DataFrame) -> DataFrame:
+    """Each programme's sums over the single platforms. Combined exports add nothing."""
+    counted = F.col("platform").isin(*PLATFORMS)
+    sums = (total(F.when(counted, F.col(measure))).alias(panel) for panel, measure in SOCIAL_PANELS.items())
+    return social.groupBy("programme_id").agg(*sums)
+
+
 def programme_activity(
     events: DataFrame,
     tickets: DataFrame,
@@ -263,17 +298,13 @@ def programme_activity(
 ) -> DataFrame:
     """One row per programme with the headline figures of its own rows."""
     reported = F.col("news_date").between(wall_clock(media.start), wall_clock(media.end))
-    social_sums = (
-        total(F.when(F.col("platform").isin(*PLATFORMS), F.col(f"{measure}_total"))).alias(f"social_{measure}")
-        for measure in ("engagements", "audience_gained", "impressions")
-    )
     figures = [
         events.groupBy("programme_id").agg(total("in_person").alias("in_person_attendances")),
-        tickets.groupBy("programme_id").agg(total("ticket_count").alias("tickets_sold")),
+        ticket_panel(tickets),
         log.groupBy("programme_id").agg(truncated_sum("pupil_count").alias("pupil_engagements")),
         shifts.groupBy("programme_id").agg(total("volunteer_hours").alias("volunteer_hours")),
         feeds.groupBy("programme_id").agg(F.count(F.when(reported, F.col("news_headline"))).alias("total_media")),
-        social.groupBy("programme_id").agg(*social_sums),
+        social_panels(social),
     ]
     return align(figures, ["programme_id"])
 
@@ -334,6 +365,4 @@ def run_programme_page_build(
     senders = inbox.select("programme_id").dropna()
     pages = programme_pages(senders, headlines, activity, schools.count(), record_table(spark, Panel, panels))
 
-    path = table_folder(spark, output_dir, "programme_pages")
-    pages.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(pages.schema).options(**CSV_READ).csv(path)
+    return publish_csv(pages, table_folder(spark, output_dir, "programme_pages"))

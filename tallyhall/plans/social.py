@@ -10,7 +10,7 @@ from tallyhall.functions.numbers import row_total, total
 from tallyhall.operators.ranking import latest_rows
 from tallyhall.operators.reshape import running_total, unfold
 from tallyhall.settings import PLATFORMS
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, table_folder
+from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sinks.stored import AppendTable, PartitionedTable
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.workspace import concurrently, output_folder
@@ -140,9 +140,7 @@ def run_social_headlines(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish four social figures per platform and overall."""
     social = spark.read.schema(SCHEMAS["social_weekly"]).parquet(f"{data_dir}/social_weekly.parquet")
     report = social_headlines(social)
-    path = table_folder(spark, output_dir, "social_headlines")
-    report.write.mode("overwrite").options(**CSV_WRITE).csv(path)
-    return spark.read.schema(report.schema).options(**CSV_READ).csv(path)
+    return publish_csv(report, table_folder(spark, output_dir, "social_headlines"))
 
 
 def run_social_weekly_combined(spark: SparkSession, data_dir: str) -> DataFrame:

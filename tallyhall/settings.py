@@ -9,6 +9,8 @@ from typing import Any, Literal, NamedTuple
 AS_OF = date(2025, 5, 1)
 PLATFORMS = ("twitter", "instagram", "facebook", "linkedin")
 STAGES = ("APPLIED", "FUNDED")
+# The formats of delimited files, each with its separator.
+SEPARATORS = {"csv": ",", "tsv": "\t", "dat": "\t"}
 # How alike two names are judged: by edits, or by weighted ratios that tolerate reordered and partial words.
 Scorer = Literal["edits", "weighted"]
 
@@ -146,6 +148,61 @@ class Pace:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
 
 
+@dataclass(frozen=True)
+class PathTemplate:
+    """A form of file paths, such as ``extracts/{month}/**/tickets*.{format}``.
+
+    ``{name}`` is a named part of one segment. ``parts`` says what it may be, as a regular expression or a list of
+    choices; ``{format}`` is one of ``SEPARATORS`` unless it says otherwise. ``*`` is any text within a segment and
+    ``**/`` any number of folders, but neither matches a hidden name: one that starts with "." or "_".
+    """
+
+    form: str
+    parts: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    ignore_case: bool = False
+
+    @property
+    def rules(self) -> dict[str, str | Sequence[str]]:
+        return {"format": tuple(SEPARATORS), **self.parts}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One kind of delimited file: the ``paths`` that it comes under, and where each column of its table is found.
+
+    ``columns`` is a DDL string, by default that of the input table named ``kind``. A column is read under any of its
+    ``headers``, by default its own name. One that the files lack is filled ``from_path`` by a named part,
+    ``from_delivery`` by ``file_id``, ``programme_id``, ``file_path`` or ``modified_at``, or from ``constants``; if it
+    has ``headers`` too, a file's own field comes first. The ``separator`` follows the path's format unless it is given.
+    Integers must be plain digits and dates yyyy-MM-dd, unless ``lenient`` accepts whatever Spark can cast.
+    """
+
+    kind: str
+    paths: tuple[PathTemplate, ...] = ()
+    columns: str | None = None
+    headers: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    from_path: Mapping[str, str] = field(default_factory=dict)
+    from_delivery: Mapping[str, str] = field(default_factory=dict)
+    constants: Mapping[str, Any] = field(default_factory=dict)
+    separator: str | None = None
+    lenient: bool = False
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z]\w*", self.kind) or self.separator not in (None, ",", ";", "|", "\t"):
+            raise ValueError(f"A feed needs a plain name and a comma, semicolon, bar or tab as separator: {self}")
+        if any(isinstance(names, str) for names in self.headers.values()):
+            raise ValueError(f"Give the headers of each column as a list: {self.headers}")
+
+    @property
+    def filled(self) -> set[str]:
+        return {*self.from_path, *self.from_delivery, *self.constants}
+
+    def headers_of(self, column: str) -> list[str]:
+        """The names under which a file may hold the column."""
+        own = [] if column in self.filled else [column]
+        return list(self.headers.get(column, own))
+
+
 class Cell(NamedTuple):
     """A cell of a sheet's theme tables."""
 
@@ -176,6 +233,33 @@ LOG_WARDS = LogWardSettings()
 CATCH_UP = Pace()
 
 
+def _extract(kind: str, columns: str, **headers: str) -> Feed:
+    return Feed(
+        kind,
+        (PathTemplate(f"extracts/{{month}}/{{batch}}/{kind}.{{format}}", {"month": "[0-9]{4}-(?:0[1-9]|1[0-2])"}),),
+        f"{columns}, programme_id bigint, month string, batch string, loaded_at timestamp_ntz",
+        headers={column: [header] for column, header in headers.items()},
+        from_path={"month": "month", "batch": "batch"},
+        from_delivery={"programme_id": "programme_id", "loaded_at": "modified_at"},
+    )
+
+
+EXTRACTS = (
+    _extract(
+        "tickets_by_ward",
+        "ward_code string, order_count bigint, ticket_count bigint",
+        order_count="orders",
+        ticket_count="tickets",
+    ),
+    _extract(
+        "events_by_date",
+        "event_date date, event_count bigint, attendances bigint",
+        event_date="date",
+        event_count="events",
+    ),
+)
+
+
 def _record(kind: Callable[..., Any], **readers: Callable[[Any], Any]) -> Callable[[Mapping[str, Any]], Any]:
     """A reader that builds ``kind`` from a JSON object, passing some of its members through ``readers``."""
 
@@ -190,6 +274,10 @@ def _list_of(read: Callable[[Any], Any]) -> Callable[[list | str], tuple | str]:
     return lambda items: items if isinstance(items, str) else tuple(map(read, items))
 
 
+def _path_template(declared: str | Mapping[str, Any]) -> PathTemplate:
+    return PathTemplate(declared) if isinstance(declared, str) else PathTemplate(**declared)
+
+
 def parse_settings(members: Mapping[str, Any]) -> dict[str, Any]:
     """Turn the members of a JSON settings file into the keyword arguments of jobs."""
     lists = dict.fromkeys(["ward_themes", "diversity_themes", "exclude_from_total"], tuple)
@@ -204,6 +292,8 @@ def parse_settings(members: Mapping[str, Any]) -> dict[str, Any]:
         definitions=_list_of(_record(Term, aliases=tuple)),
         requests=_list_of(_record(Cell)),
         panels=_list_of(_record(Panel)),
+        ticket_paths=_path_template,
+        **dict.fromkeys(["extracts", "csv_feeds"], _list_of(_record(Feed, paths=_list_of(_path_template)))),
         **dates,
     )
     return read(members)

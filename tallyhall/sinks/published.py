@@ -1,13 +1,22 @@
-"""Where and how report tables are published. Each run replaces a table as a whole.
+"""Where and how report tables are published. Each run replaces a table as a whole, or leaves it as it was.
 
-Spark's job commit makes a table appear only when all its tasks are done, and marks it with ``_SUCCESS``.
-A later run that reads a table insists on that mark, so one left half-written is never mistaken for a result.
+A table is written as a hidden draft beside its place and swapped in by two renames once it is complete, so a run that
+fails or is stopped while computing costs nothing that was published. The version that it replaces is moved to
+``_superseded``, and stays there until its owner clears it. Each table has one writer at a time.
+
+Spark marks a complete table with ``_SUCCESS``. A later run that reads a table insists on that mark.
 """
 
+import json
 import logging
 import re
+import threading
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import files
@@ -26,6 +35,9 @@ DIGEST_PREFIX = "sha256-"
 # The characters that Spark writes as three bytes in a folder name.
 _ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 _TABLE_MEMBER = re.compile(r"\.?(?:part-|_|spark-staging-)|\w+=")
+SUPERSEDED = "_superseded"
+_DRAFT, _READY = "_draft-", "_ready.json"
+_swapping = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
@@ -50,6 +62,98 @@ def table_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return path
 
 
+# --- Replacing tables ---
+
+
+def version_name() -> str:
+    """A name that no other run uses and that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def _pending_moves(spark: SparkSession, folder: str, version: str, names: Sequence[str]) -> Iterator[tuple[str, str]]:
+    """The renames that are still needed to put a version's complete drafts in place."""
+    for name in names:
+        draft, table = f"{folder}/{_DRAFT}{version}/{name}", f"{folder}/{name}"
+        if files.exists(spark, draft):
+            if files.exists(spark, table):
+                yield table, f"{folder}/{SUPERSEDED}/{version}/{name}"
+            yield draft, table
+
+
+def _finish_stopped_swap(spark: SparkSession, folder: str, name: str) -> None:
+    """If a run was killed between the renames of a publication that includes the table, make the remaining ones."""
+    for member in files.names_in(spark, folder):
+        if member.startswith(_DRAFT) and files.exists(spark, f"{folder}/{member}/{_READY}"):
+            names = json.loads(files.read_text(spark, f"{folder}/{member}/{_READY}"))
+            if name in names:
+                for source, target in _pending_moves(spark, folder, member.removeprefix(_DRAFT), names):
+                    files.move(spark, source, target)
+
+
+class Publication:
+    """Tables below one folder that are replaced together when the ``with`` block ends, or not at all if it raises.
+
+    Once all drafts are complete they are marked ready. If a rename then fails, the earlier ones are undone. If the
+    process is killed instead, the next publication of any of these tables first completes the swap.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.version = spark, folder, version_name()
+        self.drafts = files.OwnFolder(spark, f"{folder}/{_DRAFT}{self.version}")
+        self.names: list[str] = []
+
+    def draft(self, name: str) -> str:
+        """The new path at which to write the table ``name``."""
+        with _swapping:
+            _finish_stopped_swap(self.spark, self.folder, name)
+        table_folder(self.spark, self.folder, name)
+        self.names.append(name)
+        return f"{self.drafts.path}/{name}"
+
+    def __enter__(self) -> "Publication":
+        return self
+
+    def __exit__(self, failure: type | None, *details: object) -> None:
+        moved = []
+        with _swapping:
+            try:
+                if failure is None:
+                    files.write_new_text(self.spark, f"{self.drafts.path}/{_READY}", json.dumps(self.names))
+                    for source, target in _pending_moves(self.spark, self.folder, self.version, self.names):
+                        moved.append((source, target))
+                        files.move(self.spark, source, target)
+                    moved.clear()
+            finally:
+                for source, target in reversed(moved):
+                    if not files.exists(self.spark, source):
+                        files.move(self.spark, target, source)
+                self.drafts.remove()
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    with Publication(spark, folder) as publication:
+        yield publication.draft(name)
+
+
+def publish_csv(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` by headed CSV, in ``folders`` by these columns, and return it as read back."""
+    with _replacing(table.sparkSession, path) as draft:
+        table.write.options(**CSV_WRITE).partitionBy(*folders).csv(draft)
+    return table.sparkSession.read.schema(table.schema).options(**CSV_READ).csv(path)
+
+
+def publish_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` by Parquet, in ``folders`` by these columns, and return it as read back."""
+    with _replacing(table.sparkSession, path) as draft:
+        table.write.options(**REPLACE_ALL).partitionBy(*folders).parquet(draft)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+# --- Folder names ---
+
+
 def folder_value(column: str, text: Column) -> Column:
     """The value for a folder ``column=value``: the text itself wherever that makes a legal name, else its digest."""
     name_bytes = len(column) + 1 + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))

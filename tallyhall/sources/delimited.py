@@ -1,32 +1,25 @@
 """Headed CSV and TSV files, each read by its own header.
 
-Spark's CSV reader takes columns by position, but every sender orders them differently. Files that arrive as bytes in
-the inbox are cut into records by native expressions. Files in folders are grouped by their header line, and each group
-is given to Spark's reader.
+Spark's CSV reader takes columns by position and one line ending per file, but every sender orders the columns
+differently, and some files mix LF and CRLF. So ``file_bytes`` are cut into records and fields by native expressions.
 """
 
-import csv
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyhall.functions import once
-from tallyhall.functions.numbers import nan_to_null
-from tallyhall.functions.text import empty_to_null
+from tallyhall.functions.text import empty_to_null, recode
+from tallyhall.settings import SEPARATORS, PathTemplate
+from tallyhall.sources.paths import PathPattern
 
 # A field is an optional quoted part, which may hold anything, then plain text up to a separator or line end.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^<sep>\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:<sep>{_FIELD})*+)"
-
-
-class MissingColumnsError(ValueError):
-    """A file's header lacks a declared column."""
+FIELDS = rf"{_FIELD}(?:<sep>{_FIELD})*+"
+_RECORD = rf"(?:\r?\n)*+(?!\z)({FIELDS})"
 
 
 class Field(NamedTuple):
@@ -38,16 +31,22 @@ class Field(NamedTuple):
 
 
 def file_text(content: str = "file_bytes") -> Column:
-    """A file's bytes as UTF-8 text, without a byte order mark."""
-    return F.regexp_replace(F.col(content).cast("string"), "\\A\ufeff", "")
+    """A file's bytes as UTF-8 text, without a byte order mark or the half of a line end at which it was cut off."""
+    return F.regexp_replace(F.col(content).cast("string"), "\\A\ufeff|\\r\\z", "")
+
+
+def separator_of(file_format: Column) -> Column:
+    """The separator of a format such as "tsv"; a comma for one that is not known."""
+    return F.when(file_format.isin(*SEPARATORS), recode(file_format, SEPARATORS)).otherwise(",")
 
 
-def _matches(text: Column, pattern: str, separator: Column) -> Column:
-    return F.regexp_extract_all(text, F.replace(F.lit(rf"\G{pattern}"), F.lit("<sep>"), separator), 1)
+def _pattern(pattern: str, separator: Column) -> Column:
+    return F.replace(F.lit(pattern), F.lit("<sep>"), F.concat(F.lit("\\"), separator))
 
 
 def _split(record: Column, separator: Column) -> Column:
-    return _matches(F.concat(separator, record), f"<sep>({_FIELD})", separator)
+    fields = F.regexp_extract_all(F.concat(separator, record), _pattern(rf"\G<sep>({_FIELD})", separator), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, _pattern("<sep>", separator)))
 
 
 def _unquote(field: Column) -> Column:
@@ -55,6 +54,44 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def raw_records(separator: Column) -> Column:
+    """The text of each record of ``file_bytes``, the header first. Empty lines are skipped."""
+    return F.regexp_extract_all(file_text(), _pattern(rf"\G{_RECORD}", separator), 1)
+
+
+def header_fields(separator: Column) -> Column:
+    """The fields of the first record of ``file_bytes``; null if there is none."""
+    first = F.call_function("regexp_extract", file_text(), _pattern(rf"\A{_RECORD}", separator), F.lit(1))
+    return F.transform(F.array(empty_to_null(first)), lambda line: F.transform(_split(line, separator), _unquote))[0]
+
+
+def split_records(headed: DataFrame, separator: Column, keep_empty: Column | bool = False) -> DataFrame:
+    """In place of ``file_bytes``, a row per record after the header: ``record_no``, ``raw_record`` and ``cells``.
+
+    Where ``keep_empty`` holds, even a file without records leaves a row.
+    """
+    records = F.posexplode_outer(raw_records(separator)).alias("record_no", "raw_record")
+    return (
+        headed.select(*headed.drop("file_bytes").columns, records)
+        .where((F.col("record_no") > 0) | keep_empty)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumn("cells", once(_split(F.col("raw_record"), separator)))
+    )
+
+
+def cell_text(place: Column) -> Column:
+    """The text of a record's field at ``place``, from 0; null if it has none there."""
+    return _unquote(F.get("cells", place))
+
+
+def record_status(fields: Iterable[tuple[Column, Column]]) -> Column:
+    """The status of a record beside its ``header``, from the text and the parsed value of each declared field."""
+    status = F.when(F.size("cells") != F.size("header"), "bad_width")
+    for text, value in fields:
+        status = status.when(value.isNull() & (F.trim(text) != ""), "bad_value")
+    return status.otherwise("ok")
+
+
 def read_records(inbox: DataFrame, fields: Sequence[Field], separator: Column | str = ",") -> DataFrame:
     """One row per record after each file's header, beside the file's other columns.
 
@@ -62,79 +99,23 @@ def read_records(inbox: DataFrame, fields: Sequence[Field], separator: Column |
     has more or fewer fields than the header, else "bad_value" if a declared field is filled but cannot be parsed,
     else "ok". Empty lines are skipped. ``separator`` may be a column, to mix dialects in one scan.
     """
-    kept = [name for name in inbox.columns if name != "file_bytes"]
     separator = F.lit(separator)
-    header = F.transform(_split(F.get("lines", 0), separator), lambda name: F.trim(_unquote(name)))
-    records = (
-        inbox.select(*kept, _matches(file_text(), _RECORD, separator).alias("lines"))
-        .withColumn("header", header)
-        .select(*kept, "header", F.posexplode_outer("lines").alias("record_no", "raw_record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("cells", once(_split(F.col("raw_record"), separator)))
-    )
+    headed = inbox.withColumn("header", F.transform(header_fields(separator), lambda name: F.trim(name)))
     texts = {
-        f"{field.name}_text": _unquote(F.get("cells", F.array_position("header", field.header).cast("int") - 1))
-        for field in fields
+        f"{field.name}_text": cell_text(F.array_position("header", field.header).cast("int") - 1) for field in fields
     }
-    status = F.when(F.size("cells") != F.size("header"), "bad_width")
-    for field in fields:
-        status = status.when((F.trim(f"{field.name}_text") != "") & F.col(field.name).isNull(), "bad_value")
+    status = record_status((F.col(text), F.col(field.name)) for text, field in zip(texts, fields)).alias("status")
     return (
-        records.withColumns(texts)
-        .withColumns({field.name: field.parse(F.col(f"{field.name}_text")) for field in fields})
-        .select(
-            *kept,
-            F.col("record_no").cast("bigint"),
-            *(field.name for field in fields),
-            status.otherwise("ok").alias("status"),
-            "raw_record",
-        )
+        split_records(headed, separator)
+        .withColumns(texts)
+        .withColumns({field.name: field.parse(F.col(text)) for text, field in zip(texts, fields)})
+        .select(*inbox.drop("file_bytes").columns, "record_no", *(field.name for field in fields), status, "raw_record")
     )
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The paths of the CSV files below ``folder`` by their first line, escaped so that no name is taken for a glob."""
-    lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}", lineSep="\n").text(folder)
-    headers = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\s\ufeff]"))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file_path")))
-    )
-    return {
-        header: [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths]
-        for header, paths in headers.collect()
-    }
-
-
-def _typed(text: Column, declared: StructField) -> Column:
-    """Text as its declared type, with NaN as null. Text that is no such value stops the job and names its file."""
-    if declared.dataType == StringType():
-        return text.alias(declared.name)
-    fault = F.format_string(f"%s holds '%s' as {declared.name}.", F.col("_metadata.file_path"), text)
-    value = F.coalesce(text.try_cast(declared.dataType), F.when(F.trim(text) != "", F.raise_error(fault)))
-    return (nan_to_null(value) if declared.dataType == DoubleType() else value).alias(declared.name)
-
-
-def read_csv_by_header(spark: SparkSession, folder: str, schema: StructType, multi_line: bool = True) -> DataFrame:
-    """The columns of ``schema`` and the ``file_path`` from every CSV file below ``folder``, in whatever order they lie.
-
-    Other columns are ignored and empty text is null. Files that lack a declared column are refused before any is
-    loaded. A file is one task if fields may hold line breaks; without ``multi_line``, large files are split.
-    """
-    table = spark.createDataFrame([], StructType([*schema, StructField("file_path", StringType())])).limit(0)
-    for header, paths in _files_by_header(spark, folder).items():
-        names = [name.strip() for name in next(csv.reader([header.strip("\ufeff\r")]))]
-        if missing := [name for name in schema.names if name not in names]:
-            raise MissingColumnsError(f"{len(paths)} files lack the columns {missing}, such as {paths[0]}")
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        cells = (
-            spark.read.schema(", ".join(f"cell_{place} string" for place in range(len(names))))
-            .options(header=True, escape='"', multiLine=multi_line, lineSep=line_end, mode="FAILFAST")
-            .csv(paths)
-        )
-        columns = (_typed(F.col(f"cell_{names.index(declared.name)}"), declared) for declared in schema)
-        table = table.unionByName(cells.select(*columns, "_metadata.file_path"))
-    return table
+def read_tree(inbox: DataFrame, template: PathTemplate, fields: Sequence[Field]) -> DataFrame:
+    """The records of the files whose whole path fits ``template``, with a column for each of its named parts."""
+    pattern, path = PathPattern(template), F.col("file_path")
+    fitting = inbox.where(pattern.fits(path)).withColumns({name: pattern.part(name, path) for name in pattern.groups})
+    separated = fitting.withColumn("separator", separator_of(pattern.part("format", path)))
+    return read_records(separated, fields, F.col("separator")).drop("separator")

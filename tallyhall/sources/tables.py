@@ -1,6 +1,6 @@
 """The declared schemas of the input tables, and the inbox of raw files. Nothing is inferred from the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import files
@@ -40,18 +40,25 @@ SCHEMAS = {
 RAW_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def raw_files_as_inbox(raw: DataFrame, root: str) -> DataFrame:
-    """Present the ``binaryFile`` rows below ``root`` as ``source_files``, with ids taken from their paths.
+def sender_columns(file_path: Column) -> list[Column]:
+    """The ``file_id``, ``programme_id`` and ``file_path`` of a file that is known only by its path.
 
     A file belongs to the programme that a folder such as ``programme=7`` in its path names. Without one, its
     ``programme_id`` is null, so that its overrides or map can never be taken for another programme's.
     """
-    file_path = F.substring("path", F.lit(len(files.qualified(raw.sparkSession, root)) + 2), F.length("path"))
     programme = F.regexp_extract(file_path, r"(?:\A|/)programme(?:_id)?=(-?[0-9]+)/", 1)
-    return raw.select(
+    return [
         F.xxhash64(file_path).alias("file_id"),
         programme.try_cast("bigint").alias("programme_id"),
         file_path.alias("file_path"),
+    ]
+
+
+def raw_files_as_inbox(raw: DataFrame, root: str) -> DataFrame:
+    """Present the ``binaryFile`` rows below ``root`` as ``source_files``, with ids taken from their paths."""
+    file_path = F.substring("path", F.lit(len(files.qualified(raw.sparkSession, root)) + 2), F.length("path"))
+    return raw.select(
+        *sender_columns(file_path),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )

@@ -19,7 +19,7 @@ from tallyhall import files
 from tallyhall.functions.dates import month_label, month_start, wall_clock, week_ending
 from tallyhall.functions.numbers import exact_sum, total, truncate_to_int
 from tallyhall.operators.name_matching import official_wards
-from tallyhall.operators.reshape import explode_items
+from tallyhall.operators.reshape import align, explode_items
 from tallyhall.plans.grants import clean_metric_sheets
 from tallyhall.plans.media import both_feeds, region_tags, reported_articles
 from tallyhall.plans.schools import engagement_measures, ward_spellings
@@ -280,6 +280,9 @@ def run_stream_event_coverage(
     def covered_by(news_day: Column) -> Column:
         return F.array(*(F.date_sub(news_day, before) for before in range(window_days)))
 
+    def combined(name: str) -> Column:
+        return F.min(name) if name == "first_news" else total(name)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         news = batch.where(F.isnotnull("news_date")).withColumn("news_day", F.col("news_date").cast("date"))
         seen = news.groupBy(*article).agg(F.collect_set("news_day").alias("seen"))
@@ -298,20 +301,8 @@ def run_stream_event_coverage(
                 .agg(F.min("news_date").alias("first_news"))
                 .select("programme_id", F.explode(covered_by(F.col("news_day"))).alias("event_date"), "first_news")
             )
-            totals = (
-                entries.unionByName(articles.toDF(*day, "article_count"), allowMissingColumns=True)
-                .unionByName(firsts, allowMissingColumns=True)
-                .withColumn("changed", F.lit(True))
-                .unionByName(table.read(before=batch_id), allowMissingColumns=True)
-                .groupBy(*day)
-                .agg(
-                    total("entries").alias("entries"),
-                    total("article_count").alias("article_count"),
-                    F.min("first_news").alias("first_news"),
-                    F.max("changed").alias("changed"),
-                )
-            )
-            table.upsert(totals.where(F.col("changed")), batch_id)
+            added = materialise(align([entries, articles.toDF(*day, "article_count"), firsts], day, combined))
+            table.upsert(align([added, table.read(before=batch_id, matching=added)], day, combined), batch_id)
             sightings.upsert(changed, batch_id)
 
     writer = signals.writeStream.foreachBatch(store).trigger(**pace.trigger)

@@ -1,10 +1,11 @@
 """Where jobs keep intermediate results, and how they run independent writes side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
@@ -17,6 +18,9 @@ from tallyhall import files
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The stages made so far in the innermost ``temporary_stages`` block.
 _block_stages: ContextVar[list[str]] = ContextVar("block_stages")
+# Per session, the value that each open block found in that setting; the first is the session's own.
+_found_settings: dict[SparkSession, list[str]] = {}
+_changing_setting = threading.Lock()
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -50,9 +54,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @cache
 def _stages_folder(spark: SparkSession) -> str:
-    path = new_folder(spark, "stages")
-    files.make_scratch_folder(spark, path)
-    return path
+    stages = files.OwnFolder(spark, new_folder(spark, "stages"))
+    stages.remove_at_exit()
+    return stages.path
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -67,6 +71,19 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so it is restored only when the last block of any thread has ended."""
+    with _changing_setting:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_DROP_FINISHED_SHUFFLES))
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _changing_setting:
+            spark.conf.set(_DROP_FINISHED_SHUFFLES, _found_settings[spark].pop())
+
+
 @contextmanager
 def temporary_stages(spark: SparkSession, free_shuffles: bool = False) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove, when the block ends, the tables that it materialised, except through the function that it is given.
@@ -81,14 +98,11 @@ def temporary_stages(spark: SparkSession, free_shuffles: bool = False) -> Iterat
         outer.append(made.pop())
         return stored
 
-    token, setting = _block_stages.set(made), spark.conf.get(_DROP_FINISHED_SHUFFLES)
-    if free_shuffles:
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    token = _block_stages.set(made)
     try:
-        yield keep
+        with _dropping_finished_shuffles(spark) if free_shuffles else nullcontext():
+            yield keep
     finally:
-        if free_shuffles:
-            spark.conf.set(_DROP_FINISHED_SHUFFLES, setting)
         _block_stages.reset(token)
         for path in made:
             stage = spark._jvm.org.apache.hadoop.fs.Path(path)
