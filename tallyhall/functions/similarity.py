@@ -1,6 +1,7 @@
 """How alike two names are, from 0 to 100, by either of two scores. Both names must be ``text.match_key`` values."""
 
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,13 +13,13 @@ from tallyhall.functions import ColumnOrName, as_column
 # What two names score at least when one has every word of the other.
 NESTED_WORDS_SCORE = 95
 
-_ALPHABET = string.ascii_lowercase + string.digits + " "
+ALPHABET = string.ascii_lowercase + string.digits + " "
 # Covers the rounding in a score's ceiling.
-_SLACK = 1e-9
+SLACK = 1e-9
 _KEYS_AT_ONCE = 128
 # Weights in percent for comparing rearranged words, and for comparing with part of a name that is much or far longer.
-_REARRANGED, _PARTIAL, _FAR_PARTIAL = 95, 90, 60
-_MUCH_LONGER, _FAR_LONGER = 1.5, 8
+REARRANGED, PARTIAL, FAR_PARTIAL = 95, 90, 60
+MUCH_LONGER, FAR_LONGER = 1.5, 8
 
 
 # --- By edits, in Spark's own functions ---
@@ -102,47 +103,81 @@ def weighted_score(key: str, other: str) -> float:
     words = short.split(), long.split()
     in_order = [" ".join(sorted(side)) for side in words]
     shared = sorted(set(words[0]) & set(words[1]))
-    if len(long) < _MUCH_LONGER * len(short):
+    if len(long) < MUCH_LONGER * len(short):
         extended = [" ".join(shared + sorted(set(side).difference(shared))) for side in words]
         pairs = [in_order, extended, *([" ".join(shared), side] for side in extended)]
-        return max(_ratio(short, long), *(_ratio(*pair, _REARRANGED) for pair in pairs))
-    weight = _FAR_PARTIAL if len(long) > _FAR_LONGER * len(short) else _PARTIAL
-    by_words = _REARRANGED * weight / 100 if shared else _partial_ratio(*in_order, _REARRANGED, weight)
+        return max(_ratio(short, long), *(_ratio(*pair, REARRANGED) for pair in pairs))
+    weight = FAR_PARTIAL if len(long) > FAR_LONGER * len(short) else PARTIAL
+    by_words = REARRANGED * weight / 100 if shared else _partial_ratio(*in_order, REARRANGED, weight)
     return max(_ratio(short, long), _partial_ratio(short, long, weight), by_words)
 
 
-def _profile(key: str) -> list[int]:
-    """The key's length, its length without repeated words, and its letter counts."""
-    return [len(key), len(" ".join(set(key.split()))), *map(key.count, _ALPHABET)]
+# --- Ceilings, for one name or a block of them ---
 
 
-def _ceilings(keys: Sequence[str], profiles: np.ndarray) -> np.ndarray:
-    """For each key and profiled name, the most that the letters they share let them score."""
-    own = np.array([_profile(key) for key in keys], np.int32)[:, None]
-    least = np.minimum(profiles, own)
-    letters = least[..., 2:].sum(axis=2)
-    return np.where(
-        np.maximum(profiles[..., 0], own[..., 0]) < _MUCH_LONGER * least[..., 0],
-        200 * letters / np.maximum(letters + least[..., 1], 1),
-        _PARTIAL * np.maximum(_REARRANGED / 100, letters / np.maximum(least[..., 0], 1)),
-    )
+def envelopes_of(keys: Sequence[str]) -> np.ndarray:
+    """Per key, the *envelope* of a block that holds it alone.
+
+    That is the least and greatest length, the least length without repeated words, and each letter's greatest count.
+    """
+    rows = [[len(key), len(key), len(" ".join(set(key.split()))), *map(key.count, ALPHABET)] for key in keys]
+    return np.array(rows, np.int32).reshape(len(keys), len(ALPHABET) + 3)
+
+
+def _in_common(keys: Sequence[str], envelopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key's length with and without repeated words, and the most letters that it shares with each envelope."""
+    own = envelopes_of(keys)[:, None]
+    letters = np.minimum(np.minimum(own[..., 3:], envelopes[:, 3:]).sum(axis=2), envelopes[:, 1])
+    return own[..., 0], own[..., 2], letters
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.minimum(part / np.maximum(whole, 1), 1)
+
+
+def edit_ceilings(keys: Sequence[str], envelopes: np.ndarray, may_nest: bool = True) -> np.ndarray:
+    """For each key and envelope, the most that a name within the envelope can score by edits."""
+    (length, distinct, letters), (shortest, _, least_distinct) = _in_common(keys, envelopes), envelopes.T[:3]
+    nested = may_nest & (letters >= np.minimum(distinct, least_distinct))
+    return np.maximum(100 * _share(letters, np.maximum(length, shortest)), NESTED_WORDS_SCORE * nested) + SLACK
+
+
+def weighted_ceilings(keys: Sequence[str], envelopes: np.ndarray, share_word: np.ndarray | bool = True) -> np.ndarray:
+    """For each key and envelope, the most that the weighted score can be; less where they cannot ``share_word``."""
+    (length, distinct, letters), (shortest, longest, least_distinct) = _in_common(keys, envelopes), envelopes.T[:3]
+    share_word = share_word & (letters > 0)
+    as_typed = 100 * _share(2 * letters, length + np.maximum(shortest, letters))
+    compared = np.where(share_word, letters + np.minimum(distinct, least_distinct), distinct + least_distinct)
+    alike = (shortest < MUCH_LONGER * length) & (length < MUCH_LONGER * longest)
+    unlike = (longest >= MUCH_LONGER * length) | (length >= MUCH_LONGER * shortest)
+    weight = np.where((shortest <= FAR_LONGER * length) & (length <= FAR_LONGER * longest), PARTIAL, FAR_PARTIAL)
+    in_part = weight * np.maximum(REARRANGED / 100 * share_word, _share(letters, np.minimum(length, shortest)))
+    return np.maximum.reduce([as_typed, alike * REARRANGED * _share(2 * letters, compared), unlike * in_part]) + SLACK
 
 
 def weighted_matches(
-    keys: Sequence[str], names: Sequence[str], min_score: float, best_only: bool
+    keys: Sequence[str], names: Sequence[str], min_scores: np.ndarray | float, best_only: bool
 ) -> Iterator[tuple[int, int, float]]:
-    """The places and score of each key and name that reach ``min_score``; or of a key's best names only, ties included.
+    """The places and score of each key and name that reach the key's cutoff; or only of its first best name.
 
     Names are scored from the highest ceiling down, until no other can count.
     """
-    profiles = np.array([_profile(name) for name in names], np.int32).reshape(len(names), len(_ALPHABET) + 2)
+    envelopes, min_scores, holders = envelopes_of(names), np.broadcast_to(min_scores, len(keys)), defaultdict(list)
+    for place, name in enumerate(names):
+        for word in name.split():
+            holders[word].append(place)
     for first in range(0, len(keys), _KEYS_AT_ONCE):
-        ceilings = _ceilings(keys[first : first + _KEYS_AT_ONCE], profiles) + _SLACK
+        some = keys[first : first + _KEYS_AT_ONCE]
+        share_word = np.zeros((len(some), len(names)), bool)
+        for marks, key in zip(share_word, some):
+            marks[[place for word in key.split() for place in holders.get(word, ())]] = True
+        ceilings = weighted_ceilings(some, envelopes, share_word)
         for row, (limits, order) in enumerate(zip(ceilings, np.argsort(-ceilings)), first):
-            needed, scores = min_score, {}
+            needed, scores = min_scores[row], {}
             for place in order:
                 if limits[place] < needed:
                     break
                 scores[place] = weighted_score(keys[row], names[place])
                 needed = max(needed, scores[place]) if best_only else needed
-            yield from ((row, place, score) for place, score in scores.items() if score >= needed)
+            reached = sorted(place for place, score in scores.items() if score >= needed)
+            yield from ((row, place, scores[place]) for place in reached[: 1 if best_only else None])

@@ -3,30 +3,36 @@
 Callers reduce their rows to distinct spellings first, so each is scored once however often it occurs. The length of
 the list never changes which settings are accepted or which rows come out, only how the work is laid out:
 
-* By edits, a list of up to one block is a constant of the plan. A longer one is searched through ``similarity_join``.
-* What no exact index can serve is compared in tiles, each a bounded share of the spellings against one block of names.
-  That is the weighted score, cutoffs of 50 or less, and spellings that resemble no name yet must get the nearest.
+* A list of up to one block is a constant of the plan.
+* A longer one is searched through an exact index: ``similarity_join`` by edits, and ``weighted_join`` by weight.
+* What those cannot serve goes to ``block_search``: low cutoffs, keys with too few distinct trigrams, and spellings that
+  resemble no name yet must get the nearest.
 """
 
-import math
+import json
+from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
 from tallyhall.functions import once
 from tallyhall.functions.similarity import name_score, scores_at_least, weighted_matches
 from tallyhall.functions.text import match_key
-from tallyhall.operators.ranking import top_rows
+from tallyhall.operators.block_search import KeyBlocks
+from tallyhall.operators.ranking import top_rows, with_position
 from tallyhall.operators.similarity_join import LEAST_INDEXED_SCORE, similar_pairs
+from tallyhall.operators.weighted_join import SHARED_WORD_SCORE, weighted_join
 from tallyhall.settings import Scorer
-from tallyhall.workspace import materialise, materialise_with, task_count
+from tallyhall.workspace import materialise, task_count
 
-_SHORTLIST_SCORE = 85
-_SPELLINGS_PER_TILE = 20_000
+# Most spellings have a name that scores this much, and both indexes serve it.
+_SHORTLIST_SCORE = 86
+_INDEXED_ABOVE = {"edits": LEAST_INDEXED_SCORE, "weighted": SHARED_WORD_SCORE}
 _FIELDS = ("rank", "code", "name")
+_PLACED_SCORES = pa.list_(pa.struct({"place": pa.int32(), "score": pa.float64()}))
 
 
 def _reaching(entries: Column, min_score: float) -> Column:
@@ -40,52 +46,59 @@ def _reaching(entries: Column, min_score: float) -> Column:
     return F.transform(entries, match)
 
 
-def _edit_matches(rows: DataFrame, kept: list[str], entries: Column, min_score: float, best_only: bool) -> DataFrame:
+def _edit_matches(rows: DataFrame, entries: Column, min_score: float, best_only: bool) -> DataFrame:
     """Score each row against an array of names. Only a spelling that resembles none is scored against them all."""
     match = F.explode(_reaching(entries, min_score))
     if best_only:
         match = once(F.coalesce(F.array_min(_reaching(entries, _SHORTLIST_SCORE)), F.array_min(_reaching(entries, 0))))
     matched = rows.withColumn("match", match)
-    return matched.select(*kept, "match.rank", "match.code", "match.name", F.abs("match.cost").alias("score"))
+    return matched.select(*rows.columns, "match.rank", "match.code", "match.name", F.abs("match.cost").alias("score"))
+
+
+def _weighted_matches(rows: DataFrame, entries: Column, keys: list[str], min_score: float, best_only: bool) -> DataFrame:
+    """Score each row against an array of names in the order of their ranks, which have these ``keys``."""
+
+    def placed_scores(spelt: pa.Array) -> pa.Array:
+        found = [[] for _ in range(len(spelt))]
+        for row, place, score in weighted_matches(spelt.to_pylist(), keys, min_score, best_only):
+            found[row].append((place, score))
+        return pa.array(found, _PLACED_SCORES)
+
+    matched = rows.select("*", F.inline(F.arrow_udf(placed_scores, from_arrow_type(_PLACED_SCORES))("key")))
+    return matched.select(*rows.columns, *(F.get(entries, "place")[name].alias(name) for name in _FIELDS), "score")
 
 
 class OfficialNames:
     """A list of names with a ``code`` each and a ``rank`` that settles ties, and the score to match them by."""
 
     def __init__(self, names: DataFrame, scorer: Scorer = "edits", block_names: int = 1000):
-        if scorer not in ("edits", "weighted"):
+        if scorer not in _INDEXED_ABOVE:
             raise ValueError(f"There is no scorer {scorer!r}; choose 'edits' or 'weighted'.")
         self.scorer, self.block_names = scorer, block_names
-        self.entries = names.select(*_FIELDS, match_key("name").alias("key"))
-        self.inline = None
-        if scorer == "edits":
-            head = [text for (text,) in self.entries.select(F.to_json(F.struct("*"))).take(block_names + 1)]
-            if 0 < len(head) <= block_names:
-                self.inline = F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(self.entries.schema))
+        self.entries = names.select(*_FIELDS, F.coalesce(match_key("name"), F.lit("")).alias("key"))
+        head = [text for (text,) in self.entries.orderBy(*_FIELDS).select(F.to_json(F.struct("*"))).take(block_names + 1)]
+        self.short_list = f"[{','.join(head)}]" if 0 < len(head) <= block_names else None
 
     def close_to(self, spellings: DataFrame, min_score: float) -> DataFrame:
         """Pair each of the distinct rows with every name that scores at least ``min_score`` against its ``key``."""
-        if self.inline is not None:
+        if self.short_list:
             return self._against_constant(spellings, min_score, best_only=False)
-        if self.scorer == "weighted" or not LEAST_INDEXED_SCORE < min_score <= 100:
-            return self._in_tiles(spellings, min_score, best_only=False)
         spellings = materialise(spellings)
-        names = self.entries.withColumnRenamed("key", "target")
-        probes = spellings.select(F.col("key").alias("probe")).distinct()
-        pairs = similar_pairs(probes, names.select("target").distinct(), min_score).withColumnRenamed("probe", "key")
-        return spellings.join(pairs, "key").join(names, "target").select(*spellings.columns, *_FIELDS, "score")
+        pairs = self._pairs(_probes(spellings), min_score)
+        return _named(spellings, pairs, self.entries.withColumnRenamed("key", "target"))
 
     def nearest(self, spellings: DataFrame) -> DataFrame:
         """Pair each of the distinct rows with the name that best fits its ``key``, however low that scores."""
-        if self.inline is not None:
+        if self.short_list:
             return self._against_constant(spellings, 0, best_only=True).drop("rank")
-        if self.scorer == "weighted":
-            matches = self._in_tiles(spellings, 0, best_only=True)
-        else:
-            spellings = materialise(spellings)
-            close = materialise(self.close_to(spellings, _SHORTLIST_SCORE))
-            matches = close.unionByName(self._in_tiles(spellings.join(close, "key", "left_anti"), 0, best_only=True))
-        return top_rows(matches, spellings.columns, [F.desc("score"), *map(F.col, _FIELDS)], 1).drop("rank")
+        spellings = materialise(spellings)
+        close = self._pairs(_probes(spellings), _SHORTLIST_SCORE).join(self._targets, "target")
+        best = top_rows(close, ["probe"], [F.desc("score"), F.col("precedence")], 1)
+        best = materialise(best.select("probe", "target", "score"))
+        unmatched = materialise(_probes(spellings).join(best, "probe", "left_anti"))
+        if not unmatched.isEmpty():
+            best = best.union(self._blocks.nearest(unmatched, below=_SHORTLIST_SCORE))
+        return _named(spellings, best, self._targets).drop("rank")
 
     def canonicalize(self, frame: DataFrame, text: str, min_score: float = 0) -> DataFrame:
         """Add the ``code``, ``name`` and ``score`` of the name nearest to ``text``. Every row stays.
@@ -103,39 +116,46 @@ class OfficialNames:
     def _against_constant(self, spellings: DataFrame, min_score: float, best_only: bool) -> DataFrame:
         # Distinct spellings are few bytes but much work, so they are not left to be coalesced by size.
         rows = spellings.repartition(task_count(spellings.sparkSession), "key")
-        return _edit_matches(rows, spellings.columns, self.inline, min_score, best_only)
-
-    def _in_tiles(self, spellings: DataFrame, min_score: float, best_only: bool) -> DataFrame:
-        """Each tile's matches. A block of names is sent once per tile, and tiles are spread over all tasks."""
-        spellings, found = materialise_with(spellings, rows=F.count("*"))
-        lanes = max(task_count(spellings.sparkSession), math.ceil(found["rows"] / _SPELLINGS_PER_TILE))
-        blocks = max(math.ceil(self.entries.count() / self.block_names), 1)
-        asking = (
-            spellings.withColumn("lane", F.pmod(F.hash("key"), F.lit(lanes)))
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-            .repartition(2 * lanes, "lane", "block")
-        )
-        listed = (
-            self.entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-            .withColumn("block", F.pmod(F.hash(*_FIELDS), F.lit(blocks)))
-            .repartition(2 * lanes, "lane", "block")
-            .groupBy("lane", "block")
-        )
+        entries = F.from_json(F.lit(self.short_list), ArrayType(self.entries.schema))
         if self.scorer == "edits":
-            packed = listed.agg(F.collect_list(F.struct(*self.entries.columns)).alias("entries"))
-            tiles = asking.join(packed, ["lane", "block"])
-            return _edit_matches(tiles, spellings.columns, F.col("entries"), min_score, best_only)
-
-        def score_tile(rows: pa.Table, names: pa.Table) -> pa.Table:
-            matches = weighted_matches(rows["key"].to_pylist(), names["key"].to_pylist(), min_score, best_only)
-            row, place, score = np.array(list(matches)).reshape(-1, 3).T
-            result = rows.drop_columns(["lane", "block"]).take(row.astype(np.int64))
-            for name in _FIELDS:
-                result = result.append_column(name, names[name].take(place.astype(np.int64)))
-            return result.append_column("score", pa.array(score))
-
-        fields = [*spellings.schema, *self.entries.select(*_FIELDS).schema, StructField("score", DoubleType())]
-        return asking.groupBy("lane", "block").cogroup(listed).applyInArrow(score_tile, StructType(fields))
+            return _edit_matches(rows, entries, min_score, best_only)
+        keys = [entry["key"] for entry in json.loads(self.short_list)]
+        return _weighted_matches(rows, entries, keys, min_score, best_only)
+
+    @cached_property
+    def _targets(self) -> DataFrame:
+        """Each distinct key as ``target``, with the first name that has it and that name's ``precedence``."""
+        firsts = self.entries.groupBy(F.col("key").alias("target")).agg(F.min(F.struct(*_FIELDS)).alias("first"))
+        placed = with_position(materialise(firsts), [F.col("first")])
+        return materialise(placed.select("target", "first.*", F.col("position").alias("precedence")))
+
+    @cached_property
+    def _blocks(self) -> KeyBlocks:
+        return KeyBlocks(self._targets, self.scorer, self.block_names)
+
+    def _pairs(self, probes: DataFrame, min_score: float) -> DataFrame:
+        """Every ``probe`` and ``target`` whose ``score`` reaches the cutoff, once."""
+        if not _INDEXED_ABOVE[self.scorer] < min_score <= 100:
+            return self._blocks.reaching(probes, min_score)
+        targets = self._targets.select("target")
+        if self.scorer == "edits":
+            return similar_pairs(probes, targets, min_score)
+        pairs, loose_probes, loose_targets = weighted_join(probes.toDF("key"), targets.toDF("key"), min_score)
+        if not loose_probes.isEmpty():
+            pairs = pairs.union(self._blocks.reaching(loose_probes.toDF("probe"), min_score)).distinct()
+        if not loose_targets.isEmpty():
+            loose = KeyBlocks(self._targets.join(loose_targets.toDF("target"), "target"), self.scorer, self.block_names)
+            pairs = pairs.union(loose.reaching(probes, min_score)).distinct()
+        return pairs
+
+
+def _probes(spellings: DataFrame) -> DataFrame:
+    return spellings.select(F.col("key").alias("probe")).distinct()
+
+
+def _named(spellings: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
+    matched = spellings.join(pairs.withColumnRenamed("probe", "key"), "key").join(names, "target")
+    return matched.select(*spellings.columns, *_FIELDS, "score")
 
 
 def official_wards(wards: DataFrame, scorer: Scorer = "edits") -> OfficialNames:
