@@ -12,7 +12,7 @@ _LANE_ROWS = 500
 _MAX_LANES = 4096
 
 
-def look_up(
+def join_in_lanes(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -20,7 +20,7 @@ def look_up(
     how: Literal["inner", "left"] = "inner",
     demand: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` of any size that has few rows per key, with each hot key shared among many tasks.
+    """Join ``rows`` to a large ``table`` that has few rows per key, with each hot key shared among many tasks.
 
     The rows of a hot key are dealt into lanes by ``scatter``, which should tell them apart, and the table's rows for
     it are copied to each lane. Unlike Spark's own handling of skew, this holds whatever follows the join.
@@ -35,3 +35,18 @@ def look_up(
     dealt = rows.join(hot, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(scatter), lane_count))
     copied = table.join(hot, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    scatter: Column | str,
+    how: Literal["inner", "left"] = "inner",
+    demand: DataFrame | None = None,
+) -> DataFrame:
+    """As ``join_in_lanes``, unless the table's size is within the session's threshold for a broadcast."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(table, list(keys), how)
+    return join_in_lanes(rows, table, keys, scatter, how, demand)
