@@ -4,7 +4,8 @@ A sketch keeps every shingle hash below a fixed fraction of the hash range. It t
 shingle is kept or dropped alike in every text. Sketches merge by union, and the share of one that lies in another
 estimates containment without bias, even between a paragraph and a book.
 
-A text so short that no hash falls below the threshold keeps its least hash instead, so that short texts stay apart.
+A short text may have no hash below the threshold. Its sketch is then empty, and estimates from it are null: there is no
+evidence either way. A fingerprint has a digest of the text beside the sketch, so that such texts still stay apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm.rows import WORD
+from tallyhall.operators.skew import look_up
 from tallyhall.workspace import materialise, spread
 
 
@@ -53,55 +55,54 @@ class Sketcher:
         return F.transform(F.slice(words, 1, F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))), shingle)
 
     def _retained(self, hashes: Column) -> Column:
-        def below_threshold(values: Column) -> Column:
-            bound = F.greatest(F.array_min(values), F.lit(self.max_hash))
-            return _once(bound, lambda limit: F.filter(values, lambda value: value <= limit))
-
-        return F.sort_array(F.array_distinct(_once(hashes, below_threshold)))
+        return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= self.max_hash)))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another holds. The empty sketch lies only in itself."""
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    """The estimated share of one text's shingles that another holds; null if its sketch is empty."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity of two texts; 1 for two empty sketches."""
-    share = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
-    return F.coalesce(share, F.lit(1.0))
+    """The estimated Jaccard similarity of two texts; null if both sketches are empty."""
+    return F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
 
 
-def fingerprint(sketch: Column) -> Column:
-    """A sketch as text: sixteen hexadecimal digits for each hash."""
-    return F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+def fingerprint(text: Column, sketch: Column) -> Column:
+    """Sixteen hexadecimal digits for the lower-cased text, unless it has no words, and for each hash of its sketch."""
+    digest = F.when(text.rlike(WORD), F.xxhash64(F.lower(text)))
+    return F.array_join(F.transform(F.array_prepend(sketch, digest), lambda value: F.lpad(F.hex(value), 16, "0")), "")
 
 
 def fingerprint_documents(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """Per row, ``doc_id``, ``sketch`` and ``fingerprint``, without a shuffle.
+    """Per row, ``doc_id``, ``sketch``, ``fingerprint`` and ``sketch_size``, without a shuffle.
 
     Equal texts get equal fingerprints, and a text without words the empty one. Texts of any length are read whole.
     Ids pass through, null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
-    sketched = docs.select("doc_id", sketcher.sketch(F.col("text")).alias("sketch"))
-    return sketched.withColumn("fingerprint", fingerprint(F.col("sketch")))
+    sketched = docs.select("doc_id", "text", sketcher.sketch(F.col("text")).alias("sketch"))
+    printed = fingerprint(F.col("text"), F.col("sketch"))
+    return sketched.withColumns({"fingerprint": printed, "sketch_size": F.size("sketch")}).drop("text")
 
 
 def compare_versions(docs: DataFrame, versions: Sequence[str], sketcher: Sketcher = Sketcher()) -> DataFrame:
     """Set each row's ``text`` beside other texts of the same row, such as later crawls of a page, without a shuffle.
 
-    Adds ``fingerprint`` and, for each column of ``versions``, ``<version>_fingerprint`` and ``near_<version>``: the
-    containment of the text in that version. Columns of these names are replaced. A null text counts as empty.
+    Adds ``fingerprint``, ``sketch_size`` and, for each column of ``versions``, ``<version>_fingerprint`` and
+    ``near_<version>``: the containment of the text in that version. That is 1 for equal fingerprints, and otherwise
+    null if the sketch is empty. Columns of these names are replaced. A null text counts as empty.
     """
     names = ["text", *versions]
     sketches = F.array(*(sketcher.sketch(F.col(name)) for name in names))
     # Unlike a projection, a generator keeps the optimiser from computing a sketch anew for each use.
     sketched = docs.select(F.struct("*").alias("row"), F.explode_outer(F.array(sketches)).alias("sketches"))
     own, *others = (F.get("sketches", place) for place in range(len(names)))
-    row = F.col("row").withField("fingerprint", fingerprint(own))
+    own_print = fingerprint(F.col("row.text"), own)
+    row = F.col("row").withField("fingerprint", own_print).withField("sketch_size", F.size(own))
     for version, other in zip(versions, others):
-        row = row.withField(f"{version}_fingerprint", fingerprint(other))
-        row = row.withField(f"near_{version}", containment(own, other))
+        other_print = fingerprint(F.col("row")[version], other)
+        near = F.coalesce(containment(own, other), F.when(own_print == other_print, 1.0))
+        row = row.withField(f"{version}_fingerprint", other_print).withField(f"near_{version}", near)
     return sketched.select(row.alias("row")).select("row.*")
 
 
@@ -109,11 +110,12 @@ def containment_in_corpus(sketches: DataFrame, corpus: DataFrame) -> DataFrame:
     """Per ``doc_id`` of ``sketches``, its ``containment`` in all documents of ``corpus`` taken together.
 
     Both tables come from ``fingerprint_documents``. The corpus's merged sketch stays a table of distinct hashes, so
-    it may be of any size. Rows with one id count as one document, and a document without words gets 0.
+    it may be of any size. Rows with one id count as one document, and one with an empty sketch gets null.
     """
-    merged = materialise(corpus.select(F.explode("sketch").alias("hash"), F.lit(1.0).alias("held")).distinct())
-    hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
-    return hashes.join(merged, "hash", "left").groupBy("doc_id").agg(F.avg(F.zeroifnull("held")).alias("containment"))
+    merged = materialise(corpus.select(F.explode("sketch").alias("hash"), F.lit(True).alias("held")).distinct())
+    hashes = materialise(sketches.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct())
+    share = F.try_divide(F.count("held"), F.count("hash")).alias("containment")
+    return look_up(hashes, merged, ["hash"], "doc_id", "left").groupBy("doc_id").agg(share)
 
 
 # --- Jobs ---

@@ -5,9 +5,25 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import xxhash
+
 from tests.brute_force import merged_groups
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of 64-bit integers and byte strings, unsigned: each hash seeds the next."""
+    state = 42
+    for value in values:
+        data = (value % 2**64).to_bytes(8, "little") if isinstance(value, int) else value
+        state = xxhash.xxh64_intdigest(data, state)
+    return state
+
+
+def uniform(*key):
+    """The draw of ``rows.uniform`` with seed 0."""
+    return ((spark_hash(bytes(4), *key) >> 12) + 0.5) / 2**52
+
+
 def shingles(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[place : place + width]) for place in range(max(len(words) - width + 1, bool(words)))}

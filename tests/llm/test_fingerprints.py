@@ -1,5 +1,6 @@
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +12,14 @@ from tallyhall.llm.fingerprints import (
     fingerprint_documents,
     resemblance,
 )
+from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
 def sketches(spark, texts, sketcher=Sketcher()):
     docs = documents(spark, list(enumerate(texts)))
-    found = dict(fingerprint_documents(docs, sketcher).drop("fingerprint").collect())
+    found = dict(fingerprint_documents(docs, sketcher).select("doc_id", "sketch").collect())
     return [found[place] for place in range(len(texts))]
 
 
@@ -35,6 +37,22 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
     assert len(scaled) == pytest.approx(len(every) / 8, rel=0.15)
 
 
+def plain_sketch(text):
+    runs = plain.shingles(text.lower(), 5)
+    return {value for run in runs if (value := plain.spark_hash(*map(plain.spark_hash, run)) >> 1) < 2**60}
+
+
+def test_sketches_and_containment_agree_with_plain_python_at_every_length(spark):
+    texts = [(prose(n, n), f"{prose(n, n - n // 3)} {prose(-n, 600)}") for n in [*range(1, 60), 700]]
+    rows = spark.createDataFrame(pa.table(dict(zip(["text", "book"], map(list, zip(*texts))))))
+    found = {row.text: row for row in compare_versions(rows, ["book"]).collect()}
+    for text, book in texts:
+        own, row = plain_sketch(text), found[text]
+        assert row.fingerprint[16:] == "".join(f"{value:016X}" for value in sorted(own)) and row.sketch_size == len(own)
+        assert row.near_book == (len(own & plain_sketch(book)) / len(own) if own else None)
+    assert 0 in {row.sketch_size for row in found.values()}
+
+
 def test_containment_between_very_unequal_texts(spark):
     quoted, own = prose("quoted", 600), prose("own", 600)
     book, paragraph, half, stranger = sketches(spark, [f"{prose(1, 50_000)} {quoted}", quoted, f"{quoted} {own}", own])
@@ -45,7 +63,7 @@ def test_containment_between_very_unequal_texts(spark):
 
 
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
-    for length in (7, 900):
+    for length in (40, 900):
         words = prose(length, length).split()
         cut = length // 4
         whole, head, tail = sketches(spark, [" ".join(part) for part in (words, words[: cut + 4], words[cut:])])
@@ -56,7 +74,7 @@ def test_containment_in_a_whole_corpus(spark):
     corpus = fingerprint_documents(documents(spark, [(1, prose(1, 900)), (2, prose(2, 900)), (3, prose(2, 900))]))
     probes = documents(spark, [(10, f"{prose(1, 900)} {prose(2, 900)}"), (11, prose(3, 900)), (12, None)])
     found = dict(containment_in_corpus(fingerprint_documents(probes), corpus).collect())
-    assert found == {10: pytest.approx(1, abs=0.02), 11: 0, 12: 0}
+    assert found == {10: pytest.approx(1, abs=0.02), 11: 0, 12: None}
 
 
 def test_versions_of_a_text_are_each_sketched_once(spark):
@@ -64,7 +82,7 @@ def test_versions_of_a_text_are_each_sketched_once(spark):
     docs = with_clashing_columns(documents(spark, [(1, text), (2, None)]))
     docs = docs.withColumns({"longer": F.concat("text", F.lit(f" {prose(2, 900)}")), "other": F.hex("doc_id")})
     compared = compare_versions(docs.withColumn("near_other", F.lit("stale")), ["longer", "other"])
-    assert_same_rows(compared.select("doc_id", "near_longer", "near_other"), [(1, 1.0, 0.0), (2, 1.0, 0.0)])
+    assert_same_rows(compared.select("doc_id", "near_longer", "near_other"), [(1, 1.0, 0.0), (2, 1.0, None)])
     assert plan_of(compared).count("regexp_extract_all") == 3
 
 
@@ -76,7 +94,7 @@ def test_odd_rows(spark):
     assert prints[900] == prints[901] == prints[902] == ""
     assert "" != prints[903] == prints[950] != prints[951]
     assert len(prints[904]) / 16 == pytest.approx(60_000 / 8, rel=0.05)
-    assert [apply(spark, containment, [], other) for other in ([], [1])] == [1, 0]
+    assert [apply(spark, containment, [], other) for other in ([], [1])] == [None, None]
 
 
 def test_an_empty_table(spark):
