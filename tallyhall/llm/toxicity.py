@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhall.llm.batches import Batches, Words, as_lists, changes, shingle_sets, split_words, text_slices
 from tallyhall.llm.rows import label_sample
 from tallyhall.operators.ranking import top_rows
-from tallyhall.workspace import materialise_with, spread, temporary_stages
+from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
 # Second-person pronouns and possessives of English, German, French and Spanish.
 SECOND_PERSON = (
@@ -262,10 +262,9 @@ def fit_isotonic(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``max_labelled`` documents, and its lexicon has at most ``max_terms`` terms."""
+    """The model and its lexicon are fitted on at most ``max_labelled`` documents."""
 
     max_labelled: int = 40_000
-    max_terms: int = 20_000
     trees: int = 50
     depth: int = 3
     learning_rate: float = 0.2
@@ -295,11 +294,18 @@ def _with_family(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """Labelled texts with their ``fold``. Copies count once, or the rare words of one toxic text would seem toxic."""
+    """Every distinct labelled text with its ``fold``.
+
+    Near copies tend to have the same least shingle hash. Such a *family* shares a fold, so that none of its members
+    vouches for another; unless their labels differ, which shows that what they share does not decide the label.
+    """
     labelled = _texts(docs).join(label_sample(labels, "toxic", max_labelled), "doc_id")
-    related = labelled.select("text", "label").mapInArrow(_with_family, "text string, label int, family bigint")
-    single = top_rows(related, ["family", "label"], [F.xxhash64("text")], 1)
-    return single.select("text", "label", "family", F.pmod(F.hash("family"), F.lit(_FOLDS)).alias("fold"))
+    distinct = top_rows(labelled.withColumn("digest", F.xxhash64("text")), ["digest", "label"], [F.col("doc_id")], 1)
+    schema = "text string, label int, digest bigint, family bigint"
+    related = materialise(distinct.select("text", "label", "digest").mapInArrow(_with_family, schema))
+    mixed = related.groupBy("family").agg((F.min("label") < F.max("label")).alias("mixed")).where(F.col("mixed"))
+    fold = F.pmod(F.hash(F.when(F.col("mixed"), F.col("digest")).otherwise(F.col("family"))), F.lit(_FOLDS))
+    return related.join(F.broadcast(mixed), "family", "left").select("text", "label", "digest", fold.alias("fold"))
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -318,16 +324,20 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _toxic_share(folds: list[int], usual_share: float) -> Column:
-    """How far Wilson's lower bound on a term's toxic share lies on the way from the usual share to 1."""
+    """How far Wilson's lower bound on a term's toxic share lies on the way from the usual share to 1.
+
+    Its toxic holders must come from two folds, or the rare words of one much-copied text would seem toxic.
+    """
+    confirmed = sum((F.sum(f"toxic_{fold}") > 0).cast("int") for fold in folds) > 1
     toxic = sum(F.sum(f"toxic_{fold}") for fold in folds)
     clean = sum(F.sum(f"clean_{fold}") for fold in folds)
     square = _CONFIDENCE_Z**2
     spread = _CONFIDENCE_Z * F.sqrt(toxic * clean / F.greatest(toxic + clean, F.lit(1)) + square / 4)
     lift = ((toxic + square / 2 - spread) / (toxic + clean + square) - usual_share) / (1 - usual_share)
-    return F.when(lift >= min(TIERS.values()), lift).otherwise(0).cast("float")
+    return F.when(confirmed & (lift >= min(TIERS.values())), lift).otherwise(0).cast("float")
 
 
-def _learn_lexicons(examples: DataFrame, usual_share: float, max_terms: int) -> Lexicon:
+def _learn_lexicons(examples: DataFrame, usual_share: float) -> Lexicon:
     """One version of the lexicon without each fold, and last the version of all folds."""
     schema = ", ".join(["term string", *(f"{name} int" for name in _TERM_COUNTS)])
     weights = {
@@ -339,9 +349,8 @@ def _learn_lexicons(examples: DataFrame, usual_share: float, max_terms: int) ->
         .groupBy("term")
         .agg(*(weight.alias(name) for name, weight in weights.items()))
         .where(F.greatest(*weights) > 0)
-        .orderBy(F.greatest(*weights).desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     return Lexicon(learnt["term"].combine_chunks(), np.array([learnt[name].to_numpy() for name in weights]))
 
@@ -362,10 +371,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     with temporary_stages(docs.sparkSession):
         toxic_share = F.count_if(F.col("label") == 1) / (F.count("*") + 1)
         examples, seen = materialise_with(_examples(docs, labels, training.max_labelled), share=toxic_share)
-        lexicon = _learn_lexicons(examples, seen["share"], training.max_terms)
-        schema = "label int, family bigint, fold int, features array<float>"
+        lexicon = _learn_lexicons(examples, seen["share"])
+        schema = "label int, digest bigint, fold int, features array<float>"
         table = examples.mapInArrow(partial(_describe, lexicon=lexicon), schema).toArrow()
-    table = table.sort_by([("family", "ascending"), ("label", "ascending")])
+    table = table.sort_by([("digest", "ascending"), ("label", "ascending")])
     rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     toxic, folds = table["label"].to_numpy(), table["fold"].to_numpy()
     ensembles, unseen_margins = [], np.zeros(len(rows))

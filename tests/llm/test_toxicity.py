@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhall.llm import toxicity
 from tallyhall.llm.toxicity import (
     FEATURES,
     Lexicon,
@@ -84,6 +85,55 @@ def test_trees_learn_an_interaction():
     assert np.mean((margins > 0) == labels[2000:]) > 0.95
 
 
+def test_a_stump_takes_the_best_of_all_splits():
+    chance = np.random.default_rng(1)
+    rows = chance.integers(0, 12, (400, 5)).astype(float)
+    labels = (chance.random(400) < (rows[:, 3] + rows[:, 1] / 2) / 20).astype(int)
+    model = fit_trees(rows, labels, 1, 1, 1.0)
+    usual = 1 / (1 + np.exp(-model.prior))
+
+    def sides(feature, threshold):
+        parts = labels[rows[:, feature] <= threshold], labels[rows[:, feature] > threshold]
+        return [((part - usual).sum(), len(part) * usual * (1 - usual) + 1) for part in parts]
+
+    splits = [(feature, value + 0.5) for feature in range(5) for value in range(11)]
+    best = max(splits, key=lambda split: sum(error**2 / weight for error, weight in sides(*split)))
+    (stump,) = model.trees
+    assert (*stump.features, *stump.thresholds) == best
+    assert stump.leaves.tolist() == pytest.approx([error / weight for error, weight in sides(*best)])
+
+
+def test_calibration_agrees_with_the_max_min_formula():
+    labels = (np.random.default_rng(2).random(60) < np.linspace(0, 1, 60)).astype(int)
+    means = {(low, high): labels[low : high + 1].mean() for low in range(60) for high in range(low, 60)}
+    fitted = [max(min(means[low, high] for high in range(at, 60)) for low in range(at + 1)) for at in range(60)]
+    assert fit_isotonic(np.arange(60.0), labels)[1].tolist() == pytest.approx(sorted(set(fitted)))
+
+
+def test_texts_that_share_a_long_footer_all_train(spark):
+    footer = prose("footer", 300)
+
+    def comment(number):
+        words = (insulting(number) if number % 5 == 0 else prose(number, 63)).split()
+        return " ".join([*words[25:38], footer])
+
+    docs = documents(spark, [(number, comment(number)) for number in range(1000)])
+    labels = label_table(spark, "toxic", [(number, int(number % 5 == 0)) for number in range(800)])
+    assert toxicity._examples(docs.union(docs), labels, 40_000).count() == 800
+    unseen = score_toxicity(docs.where("doc_id >= 800"), fit_toxicity(docs, labels)).collect()
+    assert {row.doc_id for row in unseen if row.score >= 0.3} == set(range(800, 1000, 5))
+
+
+def test_the_lexicon_keeps_every_term_but_none_that_only_near_copies_vouch_for(spark):
+    slurs, copied = [f"zq{number}" for number in range(100_000, 121_000)], prose("copied", 300) + " quaintword"
+    rows = [(number, " ".join(random.Random(number).sample(slurs, len(slurs)))) for number in range(10)]
+    rows += [(number, f"{copied} {number}") for number in range(10, 30)]
+    rows += [(number, prose(number, 60)) for number in range(30, 400)]
+    labels = label_table(spark, "toxic", [(number, int(number < 30)) for number in range(400)])
+    terms = set(fit_toxicity(documents(spark, rows), labels).lexicon.terms.to_pylist())
+    assert terms >= set(slurs) and "quaintword" not in terms
+
+
 def test_calibration_pools_violators():
     knots, chances = fit_isotonic(np.array([1.0, 2, 3, 4, 5, 5]), np.array([0, 1, 0, 0, 1, 1]))
     assert knots.tolist() == [1, 3, 5] and chances.tolist() == pytest.approx([0, 1 / 3, 1])
