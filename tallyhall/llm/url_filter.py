@@ -7,11 +7,15 @@ Each host's paths form a tree, which is generalised from the root down:
 3. Labelled siblings whose share of bad pages is not significantly unlike their parent's merge into that wildcard.
    Those that differ merge with siblings of a like share, as ``{first..last}``. Unlabelled ones stay as they are.
 
-Merged branches pool their children. A template is rejected if its smoothed share of bad pages is high.
+Merged branches pool their children. A path is followed to any depth while its branch has enough pages to split, and a
+stretch along which the branch does not fork is passed in one step.
+
+A template is rejected if its smoothed share of bad pages is high.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhall import files
 from tallyhall.functions.text import ascii_lower
 from tallyhall.llm.rows import constant
+from tallyhall.operators.skew import look_up
 from tallyhall.workspace import materialise, materialise_with, temporary_stages
 
 # The standing URL rules, each a host followed by the start of a path.
@@ -27,6 +32,7 @@ BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)(?<![a-z0-9])(?=[0-9-]{0,64}[a-f])(?=[a-f-]{0,64}[0-9])[0-9a-f][0-9a-f-]{7,63}(?![a-z0-9])"
 _COUNTS = ("pages", "labelled", "bad")
+_PARENT = ["host", "template"]
 
 
 @dataclass(frozen=True)
@@ -35,15 +41,14 @@ class TemplateTree:
 
     A segment needs ``min_pages`` pages to keep its name, and ``min_labelled`` labels to be compared with its siblings,
     by a test at ``z_score`` standard errors; shares are alike if they fall in the same of ``bands`` equal bands.
-    Everything below ``max_depth`` levels is one wildcard ``**``. A template's purity counts ``prior_pages`` imaginary
-    pages, of which the share ``prior`` is bad, and it is rejected from ``min_purity`` on.
+    A template's purity counts ``prior_pages`` imaginary pages, of which the share ``prior`` is bad, and it is rejected
+    from ``min_purity`` on.
     """
 
     min_pages: int = 5
     min_labelled: int = 3
     z_score: float = 2.0
     bands: int = 5
-    max_depth: int = 6
     prior: float = 0.2
     prior_pages: float = 2.0
     min_purity: float = 0.8
@@ -65,15 +70,13 @@ def _sums(prefix: str = "") -> list[Column]:
     return [F.sum(name).alias(prefix + name) for name in _COUNTS]
 
 
-def _addresses(pages: DataFrame, max_depth: int) -> DataFrame:
+def _addresses(pages: DataFrame) -> DataFrame:
     """Each page's ``host``, ``path`` and path ``segments``, the last with numbers and identifiers masked."""
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     masked = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(masked, "/"), "")
-    folded = F.when(F.size(segments) > max_depth, F.array_append(F.slice(segments, 1, max_depth), "**"))
     parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
-    return parsed.withColumn("segments", folded.otherwise(segments))
+    return parsed.withColumn("segments", F.array_remove(F.split(masked, "/"), ""))
 
 
 def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -86,44 +89,72 @@ def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     listed, longest = materialise_with(usable, labels=F.max(F.size(F.split("domain", r"\."))))
     endings = (F.substring_index("host", ".", -depth) for depth in range(1, (longest["labels"] or 1) + 1))
     domains = F.array_distinct(F.array(*endings))
-    hosts = addresses.select("host").distinct().withColumn("domain", F.explode(domains))
-    by_host = materialise(hosts.join(listed, "domain").groupBy("host").agg(F.collect_set("rule").alias("rules")))
+    hosts = addresses.groupBy("host").count().withColumn("domain", F.explode(domains))
+    fitting = hosts.join(listed, "domain").groupBy("host", "count")
+    by_host = materialise(fitting.agg(F.collect_set("rule").alias("rules")))
     best = F.array_max(F.filter("rules", lambda candidate: F.startswith("path", candidate["prefix"])))
-    ruled = addresses.join(by_host, "host", "left").withColumn("best", best)
-    return ruled.select(*addresses.columns, "best.rule", "best.blocks")
+    ruled = look_up(addresses, by_host, ["host"], F.struct("page_id", "path"), "left", by_host.drop("rules"))
+    return ruled.withColumn("best", best).select(*addresses.columns, "best.rule", "best.blocks")
+
 
+def _stops(branches: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per template, the first ``step`` below it where its paths fork or become too ``thin``; null if they never do."""
+    steps = branches.groupBy(*_PARENT, "step").agg(F.count("*").alias("branches"), *_sums("parent_"))
+    thin = (F.col("parent_pages") < tree.min_pages).alias("thin")
+    stop = F.when(thin | (F.col("branches") > 1), F.struct("step", thin, "parent_labelled", "parent_bad"))
+    stops = steps.groupBy(*_PARENT).agg(F.max("parent_pages").alias("load"), F.min(stop).alias("stop"))
+    return stops.select(*_PARENT, "load", "stop.*")
 
-def _branch_names(paths: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``name`` of each ``segment`` below a ``template`` that does not become the wildcard."""
-    parent = ["host", "template"]
-    branches = materialise(paths.where(F.isnotnull("segment")).groupBy(*parent, "segment").agg(*_sums()))
-    parents = materialise(branches.groupBy(*parent).agg(*_sums("parent_")))
-    common = branches.where((F.col("pages") >= tree.min_pages) | (F.col("segment") == "**")).join(parents, parent)
 
+def _branch_names(branches: DataFrame, stops: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``name`` of each ``segment`` at a template's fork that does not become the wildcard."""
+    common = branches.where(F.col("pages") >= tree.min_pages).join(stops, [*_PARENT, "step"])
     usual, labelled = F.try_divide("parent_bad", "parent_labelled"), F.col("labelled")
     like_parent = F.abs(F.col("bad") - labelled * usual) <= tree.z_score * F.sqrt(labelled * usual * (1 - usual))
     comparable = (labelled >= max(tree.min_labelled, 1)) & (labelled < F.col("parent_labelled"))
     band = F.least(F.floor(F.try_divide("bad", labelled) * tree.bands), F.lit(tree.bands - 1))
-    unusual = common.where(comparable & ~like_parent).select(*parent, "segment", band.alias("band"))
+    unusual = common.where(comparable & ~like_parent).select(*_PARENT, "segment", "pages", band.alias("band"))
     first, last = F.min("segment"), F.max("segment")
     name = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
-    merged = unusual.join(unusual.groupBy(*parent, "band").agg(name.alias("name")), [*parent, "band"]).drop("band")
-    return merged.unionByName(common.where(~comparable).select(*parent, "segment", F.col("segment").alias("name")))
+    merged = unusual.join(unusual.groupBy(*_PARENT, "band").agg(name.alias("name")), [*_PARENT, "band"]).drop("band")
+    return merged.union(common.where(~comparable).select(*_PARENT, "segment", "pages", "segment"))
+
+
+def _descend(paths: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move each path's segments from its ``rest`` to its ``template``, through the next fork or to the end."""
+    exploded = paths.select(*_PARENT, *_COUNTS, F.posexplode("rest").alias("step", "segment"))
+    branches = materialise(exploded.groupBy(*_PARENT, "step", "segment").agg(*_sums()))
+    stops = materialise(_stops(branches, tree))
+    names, branch = materialise(_branch_names(branches, stops, tree)), [*_PARENT, "segment"]
+    stopped = look_up(paths, stops, _PARENT, "rest", "left", stops.select(*_PARENT, "load"))
+    stopped = stopped.withColumn("segment", F.get("rest", "step"))
+    named = look_up(stopped, names.drop("pages"), branch, "rest", "left", names.drop("name"))
+
+    passed = F.least("step", F.size("rest"))
+    left = F.size("rest") - passed
+    forks = ~F.col("thin") & (left > 0)
+    onward = F.when(forks, F.array(F.coalesce("name", F.lit("*")))).otherwise(F.array_repeat(F.lit("*"), left))
+    template = F.concat_ws("/", "template", F.slice("rest", 1, passed), onward)
+    rest = F.slice("rest", passed + 2, F.when(forks, left).otherwise(0))
+    return named.withColumns({"template": template, "rest": rest}).select(*paths.columns)
 
 
 def _templates(examples: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per host and masked path, its ``template`` and that template's ``purity``."""
+    """Per host and masked path, its ``pages``, its ``template`` and that template's ``purity``."""
     counts = [F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
-    distinct = examples.groupBy("host", "segments").agg(*counts).withColumn("template", F.lit(""))
-    paths, found = materialise_with(distinct, depth=F.max(F.size("segments")))
-    for depth in range(found["depth"] or 0):
-        level = paths.withColumn("segment", F.get("segments", depth))
-        named = level.join(materialise(_branch_names(level, tree)), ["host", "template", "segment"], "left")
-        step = F.when(F.isnotnull("segment"), F.coalesce("name", F.lit("*")))
-        paths = materialise(named.withColumn("template", F.concat_ws("/", "template", step)).select(*paths.columns))
+    distinct = examples.groupBy("host", "segments").agg(*counts)
+    paths, finished = materialise(distinct.withColumns({"template": F.lit(""), "rest": F.col("segments")})), []
+    while True:
+        unfinished = F.size("rest") > 0
+        level, found = materialise_with(_descend(paths, tree), unfinished=F.count_if(unfinished))
+        finished.append(level.where(~unfinished))
+        paths = level.where(unfinished)
+        if not found["unfinished"]:
+            break
+    paths = reduce(DataFrame.union, finished)
     purity = (F.sum("bad") + tree.prior * tree.prior_pages) / (F.sum("labelled") + tree.prior_pages)
-    purities = materialise(paths.groupBy("host", "template").agg(purity.alias("purity")))
-    return paths.drop(*_COUNTS).join(purities, ["host", "template"])
+    purities = materialise(paths.groupBy(*_PARENT).agg(purity.alias("purity"), F.count("*").alias("paths")))
+    return materialise(look_up(paths, purities, _PARENT, "segments", demand=purities.drop("purity")))
 
 
 def judge_urls(
@@ -140,7 +171,7 @@ def judge_urls(
     ids pass through, null or repeated. Other columns are ignored, and an empty table gives an empty result.
     """
     with temporary_stages(pages.sparkSession, free_shuffles=True) as keep:
-        ruled = materialise(_with_rule(_addresses(pages, tree.max_depth), rules))
+        ruled = materialise(_with_rule(_addresses(pages), rules))
         examples = ruled.withColumn("bad", F.col("blocks"))
         if labels is not None:
             stated = labels.groupBy("page_id").agg(F.bool_or(F.col("bad").cast("boolean")).alias("stated"))
@@ -148,7 +179,8 @@ def judge_urls(
             examples = examples.withColumn("bad", F.coalesce("stated", "blocks"))
         blocked = F.coalesce("blocks", F.col("purity") >= tree.min_purity)
         verdict = F.when(blocked, "block").otherwise("allow").alias("verdict")
-        judged = ruled.join(_templates(examples, tree), ["host", "segments"])
+        templates, path = _templates(examples, tree), ["host", "segments"]
+        judged = look_up(ruled, templates, path, F.struct("page_id", "path"), demand=templates.select(*path, "pages"))
         return keep(judged.select("page_id", "host", "path", "rule", verdict, "template", "purity"))
 
 

@@ -1,4 +1,8 @@
+import random
 import re
+from collections import defaultdict
+from math import sqrt
+from operator import itemgetter
 
 import pyarrow as pa
 import pytest
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.url_filter import ALLOWED_URLS, BLOCKED_URLS, judge_urls, rule_table, run_url_filter
 from tests.llm.corpus import sample_rows, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def page_table(spark, rows):
@@ -60,6 +64,58 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert_same_rows(judged.select("page_id", "template", "verdict"), expected)
 
 
+def test_a_bad_section_is_blocked_at_any_depth_in_few_steps(spark, written_plans):
+    sections = [(depth, name) for depth in (7, 20, 3000) for name in ("ads", "news") for _ in range(60)]
+    rows = [(n, f"http://d{depth}.example{'/s' * (depth - 1)}/{name}/{n}") for n, (depth, name) in enumerate(sections)]
+    pages = page_table(spark, rows)
+    judged = judge_urls(pages, rule_table(spark), pages.select("page_id", F.col("url").contains("ads").alias("bad")))
+    expected = [(n, "block" if "ads" in url else "allow") for n, url in rows]
+    assert_same_rows(judged.select("page_id", "verdict"), expected)
+    assert len(written_plans) < 20
+
+
+def plain_templates(pages, template=""):
+    """Each page's id and template, level by level, from its id, label and remaining segments."""
+    yield from ((page_id, template) for page_id, _, rest in pages if not rest)
+    branches, bands, merged = defaultdict(list), defaultdict(list), defaultdict(list)
+    for page_id, bad, rest in filter(itemgetter(2), pages):
+        branches[rest[0]].append((page_id, bad, rest[1:]))
+    labels = {segment: [bad for _, bad, _ in members if bad is not None] for segment, members in branches.items()}
+    pooled = sum(labels.values(), [])
+    for segment, own in labels.items():
+        usual = sum(pooled) / max(len(pooled), 1)
+        if len(branches[segment]) >= 5 and not 3 <= len(own) < len(pooled):
+            merged[segment] += branches[segment]
+        elif len(branches[segment]) < 5 or abs(sum(own) - len(own) * usual) <= 2 * sqrt(len(own) * usual * (1 - usual)):
+            merged["*"] += branches[segment]
+        else:
+            bands[min(int(sum(own) / len(own) * 5), 4)].append(segment)
+    for alike in bands.values():
+        name = f"{{{min(alike)}..{max(alike)}}}" if len(alike) > 1 else alike[0]
+        merged[name] = sum(map(branches.get, alike), [])
+    for name, members in merged.items():
+        yield from plain_templates(members, f"{template}/{name}")
+
+
+def test_a_random_site_agrees_with_a_plain_tree(spark):
+    chance = random.Random(6)
+    paths = [chance.choices("abcdef", [20, 9, 4, 3, 2, 1], k=chance.randrange(4)) for _ in range(1500)]
+    paths = [path[:1] + ["fixed"] * 2 * (path[:1] == ["b"]) + path[1:] for path in paths]
+    stated = {n: chance.random() < 0.05 + 0.3 * ("b" in paths[n]) + 0.9 * ("d" in paths[n]) for n in range(900)}
+    ruled = {n: True for n, path in enumerate(paths) if path[:1] == ["c"]}
+    labels, expected = ruled | stated, []
+    templates = dict(plain_templates([(n, labels.get(n), path) for n, path in enumerate(paths)]))
+    for n, template in templates.items():
+        known = [bad for other, bad in labels.items() if templates[other] == template]
+        purity = (sum(known) + 0.4) / (len(known) + 2)
+        expected.append((n, "block" if n in ruled or purity >= 0.8 else "allow", template, purity))
+    pages = page_table(spark, [(n, "http://a.example/" + "/".join(path)) for n, path in enumerate(paths)])
+    given = spark.createDataFrame(pa.table({"page_id": list(stated), "bad": list(stated.values())}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = judge_urls(pages, rule_table(spark, block=["example/c"]), given)
+    assert_same_rows(judged.select("page_id", "verdict", "template", "purity"), expected)
+
+
 def test_a_few_bad_labels_are_not_enough_and_a_tie_of_rules_blocks(spark):
     pages = page_table(spark, [(1, "http://a.example/x"), (2, "http://a.example/y"), (3, "http://b.example/z")])
     rules = rule_table(spark, allow=["b.example/"], block=["b.example/"])
