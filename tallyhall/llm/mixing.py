@@ -4,19 +4,31 @@ A source's target is shared out in two steps. As many whole copies of the source
 each document gets an inclusion probability in proportion to a measure of its size, and those that reach 1 are certain
 too. The others are ranked by their random odds divided by their inclusion odds, and the first in that order make a
 sample of fixed size.
+
+Documents are whole, so that size is met at the *margin*, a bounded stretch of the order around the cut. There a
+document that would overshoot is passed over for later ones, and the other way round only where the size could not be
+met otherwise. What decides a row is thus a few figures per source, and the texts need no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.rows import WORD, constant, repeat_rows, row_key, running_totals, uniform
-from tallyhall.operators.ranking import with_position
+from tallyhall.functions import once
+from tallyhall.llm.rows import WORD, constant, keyed, row_key, running_totals, uniform
+from tallyhall.operators.ranking import top_rows, with_position
+from tallyhall.operators.skew import look_up
 from tallyhall.workspace import materialise, materialise_with, spread, temporary_stages
 
+# The margin reaches this many documents to either side of the cut, and its words are counted in this many units.
+_MARGIN = 64
+_MARGIN_UNITS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -27,8 +39,8 @@ class Mix:
     ``max_copies`` times its source; the excess goes to the others by weight.
 
     Inclusion probabilities grow with size to the power ``length_preference``; 0 makes them equal. A source's sample
-    size is fixed in ``words``, which meets its target to within half a document, or in ``documents``, which meets it
-    on average.
+    size is fixed in ``words``, which meets its target to within the share ``tolerance`` wherever its documents allow,
+    or in ``documents``, which meets it on average.
     """
 
     weights: Sequence[float] | Mapping[str, float] = (5, 2, 1)
@@ -36,6 +48,7 @@ class Mix:
     max_copies: int = 3
     length_preference: float = 0.5
     fixed: Literal["words", "documents"] = "words"
+    tolerance: float = 0.01
     seed: int = 0
 
 
@@ -67,13 +80,33 @@ def _targets(sized: DataFrame, mix: Mix) -> DataFrame:
     return targets.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})
 
 
+def _source(name: str) -> Column:
+    """Inside a struct, a null name joins like any other."""
+    return F.struct(F.col(name).cast("string").alias("name"))
+
+
+def _size(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("bigint")
+
+
 def _cost(mix: Mix) -> Column:
     """What a document uses up of its source's sample size."""
     return F.col("size") if mix.fixed == "words" else F.lit(1).cast("bigint")
 
 
-def _chances(sized: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
-    """Per source and document size, the inclusion ``chance`` and the source's ``sample_size``.
+def _chance(mix: Mix) -> Column:
+    scaled = F.least(F.col("scale") * F.pow("size", mix.length_preference), F.lit(1.0))
+    return F.when(F.col("size") > 0, scaled).otherwise(0.0)
+
+
+def _place(mix: Mix) -> Column:
+    """A row's place in its source's Pareto order; null if it has no chance."""
+    draw, chance = uniform(F.col("row_key"), mix.seed), _chance(mix)
+    return F.when(chance > 0, F.struct(F.try_divide(draw / (1 - draw) * (1 - chance), chance).alias("odds"), "row_key"))
+
+
+def _scales(sized: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
+    """Per source, its target figures and ``rows``, the ``scale`` of its chances and its ``sample_size``.
 
     Chances are ``min(1, scale * measure)`` with the one scale at which the expected words equal the source's rest:
     the largest of those that result from treating the longest documents, ever more of them, as certain. The windows
@@ -84,45 +117,94 @@ def _chances(sized: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
     words, measure = F.col("count") * F.col("size"), F.pow("size", mix.length_preference)
     uncertain = F.sum(words * measure).over(source.orderBy("size"))
     scale = F.try_divide(F.col("rest") - F.coalesce(F.sum(words).over(longer), F.lit(0)), uncertain)
-    chance = F.when(F.col("size") > 0, F.least(F.max("scale").over(source) * measure, F.lit(1.0))).otherwise(0.0)
+    sample_size = F.round(F.sum(F.col("count") * _chance(mix) * _cost(mix))).cast("bigint")
     return (
         sized.groupBy("source", "size")
         .count()
         .join(targets, "source")
         .withColumn("scale", scale)
-        .withColumn("chance", chance)
-        .withColumn("sample_size", F.sum(F.col("count") * F.col("chance") * _cost(mix)).over(source))
-        .select("source", "size", "source_size", "target", "whole", "chance", "sample_size")
+        .withColumn("scale", F.max("scale").over(source))
+        .groupBy("source", "source_size", "target", "whole", "scale")
+        .agg(F.sum("count").alias("rows"), sample_size.alias("sample_size"))
     )
 
 
-def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
-    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
-        size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
-        # Inside a struct, a null name joins like any other.
-        source = F.struct(F.col("source").cast("string").alias("name"))
-        sized = materialise(docs.select(row_key(docs), "doc_id", source.alias("source"), size.alias("size")))
-        chances = materialise(_chances(sized, _targets(sized, mix), mix))
-
-        draw, chance = uniform(F.col("row_key"), mix.seed), F.col("chance")
-        pareto = F.try_divide(draw / (1 - draw) * (1 - chance), chance)
-        ranked = sized.join(chances, ["source", "size"]).withColumns({"pareto": pareto, "cost": _cost(mix)})
-        queue, _ = running_totals(ranked, ["source", F.asc_nulls_last("pareto"), "row_key"], "cost")
-        heads = materialise(queue.groupBy("source").agg(F.min("cost_before").alias("head")))
-        sampled = (chance > 0) & (F.col("cost_before") - F.col("head") + F.col("cost") / 2 < F.col("sample_size"))
-        copies = F.col("whole") + sampled.cast("bigint")
-        result = queue.join(heads, "source").select(
-            "row_key",
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (copies * F.col("size")).alias("taken"),
-            copies.alias("copies"),
-            chance,
-            F.col("source.name").alias("source"),
-        )
-        return keep(result)
+def fill_margin(costs: Sequence[int], wanted: int, slack: float) -> list[bool]:
+    """Which of the documents to take, in order, so that their costs come within ``slack`` of ``wanted``, or nearest.
+
+    Each is taken if it still fits, unless only the opposite choice leaves such a total within reach of the later ones.
+    """
+    unit = sum(costs) // _MARGIN_UNITS + 1
+    costs, wanted = [round(cost / unit) for cost in costs], round(wanted / unit)
+    # Bit n of an entry says that some of the documents from that place on cost n together.
+    totals = [1]
+    for cost in reversed(costs):
+        totals.insert(0, totals[0] | totals[0] << cost)
+
+    def within_reach(place: int, wanted: int, error: int) -> bool:
+        low, high = max(wanted - error, 0), wanted + error
+        return high >= 0 and totals[place] >> low & (2 << high - low) - 1 != 0
+
+    least = bisect_left(range(abs(wanted) + 1), True, key=lambda error: within_reach(0, wanted, error))
+    error, taken = max(least, int(slack / unit)), []
+    for later, cost in enumerate(costs, 1):
+        fits = cost <= wanted
+        taken.append(fits == within_reach(later, wanted - cost * fits, error))
+        wanted -= cost * taken[-1]
+    return taken
+
+
+def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    return look_up(rows, sources, ["source"], "row_key", demand=sources.select("source", "rows"))
+
+
+def _queue(sized: DataFrame, scales: DataFrame, mix: Mix) -> DataFrame:
+    """The rows by source and ``place``, each with its ``number`` in that order and the ``cost_before`` it."""
+    amounts = {"place": _place(mix), "cost": _cost(mix), "one": F.lit(1).cast("bigint")}
+    placed = _by_source(sized, scales).withColumns(amounts).select(*sized.columns, *amounts)
+    queue, _ = running_totals(placed, ["source", F.asc_nulls_last("place")], "cost", "one")
+    return queue.withColumnRenamed("one_before", "number")
+
+
+def _margins(queue: DataFrame, scales: DataFrame, mix: Mix) -> DataFrame:
+    """Add to each source the ``first`` row of its margin, which of its rows are ``drawn``, and their ``drawn_keys``."""
+    ends = queue.groupBy("source").agg(F.min("cost_before").alias("end")).join(scales, "source")
+    ends = materialise(ends.withColumn("end", F.col("end") + F.col("sample_size")))
+    eligible = queue.where(F.isnotnull("place"))
+    begun = _by_source(eligible, ends).where(F.col("cost_before") <= F.col("end"))
+    cuts = materialise(begun.groupBy("source", "rows", "end", "sample_size").agg(F.max("number").alias("cut")))
+
+    def filled(costs: pa.Array, wanted: pa.Array, slack: pa.Array) -> pa.Array:
+        choices = map(fill_margin, costs.to_pylist(), wanted.to_pylist(), slack.to_pylist())
+        return pa.array(choices, pa.list_(pa.bool_()))
+
+    wanted, slack = F.col("end") - F.col("first.cost_before"), mix.tolerance * F.col("sample_size")
+    margins = (
+        _by_source(eligible, cuts)
+        .where(F.abs(F.col("number") - F.col("cut")) <= _MARGIN)
+        .groupBy("source", "end", "sample_size")
+        .agg(F.sort_array(F.collect_list(F.struct("number", "place", "cost", "cost_before"))).alias("margin"))
+        .withColumn("first", F.get("margin", 0))
+        .withColumn("drawn", F.arrow_udf(filled, "array<boolean>")("margin.cost", wanted, slack))
+        .withColumn("drawn_keys", F.filter("margin.place.row_key", lambda _, place: F.get("drawn", place)))
+    )
+    return scales.join(margins.select("source", "first", "drawn", "drawn_keys"), "source", "left")
+
+
+def _draw(docs: DataFrame, mix: Mix, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``copies`` beside its source's figures; and the table of these figures, which is kept."""
+    sized = docs.select(row_key(docs), "doc_id", _source("source").alias("source"), _size("text").alias("size"))
+    sized = materialise(sized)
+    scales = materialise(_scales(sized, _targets(sized, mix), mix))
+    queue = _queue(sized, scales, mix)
+    sources = keep(_margins(queue, scales, mix))
+    past_first = F.col("number") - F.col("first.number")
+    drawn = (past_first < 0) | F.get("drawn", past_first.try_cast("int"))
+    return _by_source(queue, sources).withColumn("copies", _copies(drawn)), sources
+
+
+def _copies(drawn: Column) -> Column:
+    return F.col("whole") + F.when(drawn, 1).otherwise(0)
 
 
 def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -133,12 +215,31 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     or repeated id count like any other, and a digest of the row breaks ties, so reruns agree. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    return _plan(docs.select("doc_id", "text", "source"), mix).drop("row_key")
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        rows, _ = _draw(docs.select("doc_id", "text", "source"), mix, materialise)
+        taken, chance = (F.col("copies") * F.col("size")).alias("taken"), _chance(mix).alias("chance")
+        source = F.col("source.name").alias("source")
+        return keep(rows.select("doc_id", "size", "source_size", "target", taken, "copies", chance, source))
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The mixture by the rules of ``plan_mix``: each row, with all its columns, once per copy."""
-    return repeat_rows(docs, _plan(docs, mix))
+    """The mixture by the rules of ``plan_mix``: each row, with all its columns, once per copy.
+
+    Each row is decided again from its source's figures. Only equal rows of which some were drawn and some were not
+    cannot be, and only those are shuffled.
+    """
+    with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
+        planned, sources = _draw(docs, mix, keep)
+        divided = (F.min("copies") < F.max("copies")).alias("divided")
+        equals = planned.groupBy("row_key").agg(F.sum("copies").alias("copies"), divided)
+        split = keep(equals.where(F.col("divided")))
+    rows = keyed(docs).withColumns({"source": _source("row.source"), "size": once(_size("row.text"))})
+    drawn = (_place(mix) < F.col("first.place")) | F.array_contains("drawn_keys", F.col("row_key"))
+    decided = _by_source(rows, sources).select("row_key", "row", _copies(drawn).alias("copies"))
+    if not split.isEmpty():
+        singles = top_rows(keyed(docs).join(split, "row_key"), ["row_key"], [F.col("copies")], 1)
+        decided = decided.join(split, "row_key", "left_anti").union(singles.select(*decided.columns))
+    return decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 # --- Jobs ---

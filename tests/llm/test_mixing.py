@@ -1,21 +1,33 @@
+import hashlib
+import random
 from collections import Counter, defaultdict
+from itertools import compress, product
 
+import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tallyhall.llm.mixing import Mix, mix_sources, plan_mix, run_source_mix
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tallyhall.llm.mixing import Mix, fill_margin, mix_sources, plan_mix, run_source_mix
+from tests.llm import plain
+from tests.llm.corpus import arrow_documents, documents, odd_rows, plan_of, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, session_settings
 
 
 def checked_targets(rows):
-    """Each source's target, after checking that the words taken come within half a document of it."""
+    """Each source's target, after checking that the words taken come within 1% of it, or as near as any can."""
     sources = defaultdict(list)
     for row in rows:
         assert 0 <= row.copies <= 3 and row.taken == row.copies * row.size
         sources[row.source].append(row)
     for members in sources.values():
         assert {row.source_size for row in members} == {sum(row.size for row in members)}
-        assert abs(sum(row.taken for row in members) - members[0].target) <= max(row.size for row in members) / 2
+        totals, rest = {0}, members[0].target % (members[0].source_size or 1)
+        for row in members:
+            totals |= {total + row.size for total in totals}
+        missed = abs(sum(row.taken for row in members) - members[0].target)
+        assert missed <= max(row.size for row in members) / 2
+        assert missed <= max(0.01 * rest, min(abs(total - rest) for total in totals)) + 1
     return {source: members[0].target for source, members in sources.items()}
 
 
@@ -40,6 +52,42 @@ def test_the_sample_is_mixed_alike_on_every_run(spark, sample_dir):
         assert_same_rows(run_source_mix(spark, sample_dir), rows)
 
 
+@given(st.lists(st.integers(1, 500), max_size=9), st.integers(0, 2000), st.integers(0, 30))
+def test_a_margin_comes_as_near_as_any_choice_of_its_documents(costs, wanted, slack):
+    least = min(abs(sum(compress(costs, choice)) - wanted) for choice in product([0, 1], repeat=len(costs)))
+    assert abs(sum(compress(costs, fill_margin(costs, wanted, slack))) - wanted) <= max(least, slack)
+
+
+def test_documents_are_drawn_in_pareto_order_and_passed_over_where_they_overshoot(spark):
+    chance = random.Random(7)
+    texts = dict(enumerate("w " * chance.randint(1, 40) for _ in range(600)))
+    sizes = {doc_id: len(text) // 2 for doc_id, text in texts.items()}
+    left = round(0.3 * sum(sizes.values()))
+    scale, expected = 0.3 * sum(sizes.values()) / sum(size**1.5 for size in sizes.values()), []
+
+    def odds_ratio(doc_id):
+        cells = ":".join(hashlib.sha256(str(cell).encode()).hexdigest() for cell in (doc_id, texts[doc_id], "s"))
+        draw, included = plain.uniform(hashlib.sha256(cells.encode()).digest()[:16]), scale * sizes[doc_id] ** 0.5
+        return draw / (1 - draw) / (included / (1 - included))
+
+    for doc_id in sorted(texts, key=odds_ratio):
+        expected.append((doc_id, sizes[doc_id] * (sizes[doc_id] <= left), scale * sizes[doc_id] ** 0.5))
+        left -= expected[-1][1]
+    plan = plan_mix(documents(spark, [(*row, "s") for row in texts.items()]), Mix(volume=0.3))
+    assert_same_rows(plan.select("doc_id", "taken", "chance"), expected)
+
+
+@pytest.mark.parametrize("equal_rows", [0, 900], ids=["distinct rows", "equal rows across the cut"])
+def test_the_mixture_follows_the_plan_and_shuffles_no_distinct_text(spark, tmp_path, equal_rows):
+    rows = [(n, prose(n, 5 + n % 40), "abc"[n % 7 % 3]) for n in range(900)] + [(7, "same row", "d")] * equal_rows
+    pq.write_table(arrow_documents(rows).select(["doc_id", "text", "source"]), tmp_path / "documents.parquet")
+    docs, mix = spark.read.parquet(f"{tmp_path}/documents.parquet"), Mix((5, 2, 1, 1))
+    mixed = mix_sources(docs, mix)
+    assert ("Exchange hash" in plan_of(mixed)) == bool(equal_rows)
+    planned = [(row.doc_id, row.source) for row in plan_mix(docs, mix).collect() for _ in range(row.copies)]
+    assert_same_rows(mixed.select("doc_id", "source"), planned)
+
+
 def test_a_sample_of_fixed_size_follows_unequal_chances(spark):
     rows = [(doc_id, "w " * size, "only") for doc_id, size in enumerate([1] * 3000 + [3] * 3000 + [50] * 20)]
     mix = Mix({"only": 1}, volume=7 / 13, length_preference=1, fixed="documents")
