@@ -129,6 +129,10 @@ def run_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, data_dir: str, path: str, shards: int = 8) -> None:
-    """Write a new table with a folder per shard whose files, by name, hold its slots in order."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    shard_documents(docs, shards).orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a new table with a folder per shard whose files, by name, hold its slots in order.
+
+    It has every column of the documents, except that ``size``, ``shard`` and ``slot`` are the operator's.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").drop("size", "shard", "slot")
+    placed = shard_documents(docs, shards, {"row": F.struct("*")}).orderBy("shard", "slot")
+    placed.select("row.*", "size", "shard", "slot").write.partitionBy("shard").parquet(path)

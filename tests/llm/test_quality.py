@@ -1,10 +1,16 @@
 import math
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
+from tallyhall.llm.batches import SPREAD
 from tallyhall.llm.quality import Resampling, keep_resampled, resample_by_importance
+from tests.llm import plain
 from tests.llm.corpus import arrow_documents, documents, label_table, odd_rows, plan_of, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 
 def shouting(seed):
@@ -28,6 +34,32 @@ def test_held_out_labels_of_the_sample_are_met(spark, sample_dir):
         assert sum(right) >= 0.95 * len(right) > 0
 
 
+def plain_buckets(text):
+    """The kind and bucket of every word, word pair, shape and shape pair."""
+    words = text.split()
+    letters = ("".join("a" if c.islower() else "A" if c.isupper() else c for c in word) for word in words)
+    shapes = [re.sub(r"([aA])\1+", r"\1", word) for word in letters]
+    hashed = [[xxhash.xxh3_64_intdigest(token.encode()) for token in tokens] for tokens in (words, shapes)]
+    hashed[1] = [shape + (word == before) for shape, word, before in zip(hashed[1], words, [None, *words])]
+    for kind, tokens in enumerate(hashed):
+        for before, token in zip([1, *tokens], tokens):
+            for size, gram in enumerate([token, before * int(SPREAD) + token]):
+                yield kind, size, gram * int(SPREAD) % 2**64 >> 51
+
+
+def test_weights_and_the_top_k_agree_with_plain_python(spark, corpus):
+    rows, labels = corpus
+    grams = {doc_id: list(plain_buckets(text)) for doc_id, text in rows}
+    raw = Counter(gram for own in grams.values() for gram in own)
+    target = Counter(gram for doc_id in range(40) if doc_id % 5 for gram in grams[doc_id])
+    ratios = {gram: (target[gram] + 5) / (count * target.total() / raw.total() + 5) for gram, count in raw.items()}
+    weights = {n: sum(math.log(0.98 * ratios[gram] + 0.02) for gram in own) * 128 / 104 for n, own in grams.items()}
+    priorities = {n: weights[n] - math.log(-math.log(plain.uniform(n, text.encode()))) for n, text in rows}
+    top = sorted(priorities, key=priorities.get)[-30:]
+    expected = [(doc_id, weights[doc_id], priority, doc_id in top) for doc_id, priority in priorities.items()]
+    assert_same_rows(resample_by_importance(documents(spark, rows), labels, Resampling(30)), expected)
+
+
 def test_exactly_k_are_drawn_however_the_rows_are_split(spark, corpus):
     rows, labels = corpus
     docs = documents(spark, rows)

@@ -60,7 +60,7 @@ def test_the_manifest_of_the_sample(spark, sample_dir):
 
 
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
-    rows = [(doc_id, prose(doc_id, 20)) for doc_id in range(40)]
+    rows = [(doc_id, prose(doc_id, 20), f"source {doc_id}") for doc_id in range(40)]
     pq.write_table(arrow_documents(rows), tmp_path / "documents.parquet")
     write_shards(spark, str(tmp_path), f"{tmp_path}/shards", 3)
     found = []
@@ -68,7 +68,7 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         stored = [row for file in files for row in pq.read_table(file).to_pylist()]
         assert [row["slot"] for row in stored] == list(range(len(stored)))
-        found += [(row["doc_id"], row["text"]) for row in stored]
+        found += [(row["doc_id"], row["text"], row["source"]) for row in stored]
     assert sorted(found) == rows
 
 
