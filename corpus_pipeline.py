@@ -15,7 +15,7 @@ from tallyhall.llm.quality import keep_resampled
 from tallyhall.llm.repeats import remove_repeats
 from tallyhall.workspace import materialise, spread, temporary_stages
 
-# Fifty short words with their spaces, so that any repeated passage of more than fifty words is found.
+# A repeated passage is cut from this many UTF-8 bytes on: fifty words of three letters, or fewer longer ones.
 MIN_PASSAGE_BYTES = 200
 
 

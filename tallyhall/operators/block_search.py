@@ -66,7 +66,7 @@ class KeyBlocks:
         return self._matches(visits, best_only=False).select("probe", "target", "score")
 
     def nearest(self, probes: DataFrame, below: float = math.inf) -> DataFrame:
-        """Each distinct ``probe`` with its best ``target`` and ``score``, which may be known to lie ``below`` a figure."""
+        """Each distinct ``probe`` with its best ``target`` and ``score``, which is known to lie ``below`` a figure."""
         found, ranks = [], slice(0, 1)
         searching = probes.withColumn("needed", F.lit(0.0))
         while not found or ranks.start < len(self.envelopes):
@@ -105,7 +105,8 @@ class KeyBlocks:
         lanes = F.ceil(F.count("*") * tasks / max(found["rows"], 1)).alias("lanes")
         loads = materialise(visits.groupBy("block").agg(lanes))
         asking = look_up(visits, loads, ["block"], "probe").withColumn("lane", F.pmod(F.hash("probe"), F.col("lanes")))
-        listed = self.blocks.join(loads, "block").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        listed = self.blocks.join(loads, "block").withColumn("lane", every_lane)
         asking, listed = (side.drop("lanes").repartition(2 * tasks, "block", "lane") for side in (asking, listed))
         if self.scorer == "weighted":
             tiles = asking.groupBy("block", "lane").cogroup(listed.groupBy("block", "lane"))
@@ -116,7 +117,7 @@ class KeyBlocks:
             return F.struct((-name_score("probe", entry.target)).alias("cost"), entry.alias("entry"))
 
         packed = listed.groupBy("block", "lane").agg(F.collect_list(F.struct("precedence", "target")).alias("entries"))
-        scored = F.transform("entries", match)
-        matches = F.filter(F.array(F.array_min(scored)) if best_only else scored, lambda one: -one.cost >= F.col("needed"))
+        reached = F.filter(F.transform("entries", match), lambda scored: -scored.cost >= F.col("needed"))
+        matches = F.slice(F.sort_array(reached), 1, 1) if best_only else reached
         matched = asking.join(packed, ["block", "lane"]).select("probe", F.inline(matches))
         return matched.select("entry.target", "entry.precedence", "probe", F.abs("cost").alias("score"))

@@ -55,7 +55,9 @@ def _edit_matches(rows: DataFrame, entries: Column, min_score: float, best_only:
     return matched.select(*rows.columns, "match.rank", "match.code", "match.name", F.abs("match.cost").alias("score"))
 
 
-def _weighted_matches(rows: DataFrame, entries: Column, keys: list[str], min_score: float, best_only: bool) -> DataFrame:
+def _weighted_matches(
+    rows: DataFrame, entries: Column, keys: list[str], min_score: float, best_only: bool
+) -> DataFrame:
     """Score each row against an array of names in the order of their ranks, which have these ``keys``."""
 
     def placed_scores(spelt: pa.Array) -> pa.Array:
@@ -76,7 +78,8 @@ class OfficialNames:
             raise ValueError(f"There is no scorer {scorer!r}; choose 'edits' or 'weighted'.")
         self.scorer, self.block_names = scorer, block_names
         self.entries = names.select(*_FIELDS, F.coalesce(match_key("name"), F.lit("")).alias("key"))
-        head = [text for (text,) in self.entries.orderBy(*_FIELDS).select(F.to_json(F.struct("*"))).take(block_names + 1)]
+        ranked = self.entries.orderBy(*_FIELDS).select(F.to_json(F.struct("*")))
+        head = [text for (text,) in ranked.take(block_names + 1)]
         self.short_list = f"[{','.join(head)}]" if 0 < len(head) <= block_names else None
 
     def close_to(self, spellings: DataFrame, min_score: float) -> DataFrame:

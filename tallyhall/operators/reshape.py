@@ -11,7 +11,6 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyhall.functions import ColumnOrName, as_column
 from tallyhall.functions.dates import week_ending
@@ -19,7 +18,7 @@ from tallyhall.functions.numbers import total
 from tallyhall.functions.text import decode_list, strip
 from tallyhall.workspace import materialise_with, task_count
 
-_CONSTANT_ROW_CHARS = 4096
+_BLOCK_BYTES = 1 << 20
 _TILES_PER_TASK = 4
 
 
@@ -65,37 +64,35 @@ def unfold(rows: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
 
 
-def as_constant(table: DataFrame, max_rows: int) -> Column | None:
-    """All rows of a table as one array that rides in the plan; None if they are too many or too long for that."""
-    row = F.to_json(F.struct("*"))
-    head = [text for (text,) in table.select(F.when(F.length(row) <= _CONSTANT_ROW_CHARS, row)).take(max_rows + 1)]
-    if len(head) > max_rows or None in head:
-        return None
-    return F.from_json(F.lit(f"[{','.join(head)}]"), ArrayType(table.schema))
-
-
 def report_grid(subjects: DataFrame, requests: DataFrame, tile_side: int = 1000) -> DataFrame:
     """The cells of a report that shows every one of ``requests`` for every one of ``subjects``, found or not.
 
-    Up to ``tile_side`` requests ride in the plan, so their cells need no join. More are dealt into blocks, and the
-    subjects into lanes, of that many rows each. A task then fills tiles of one lane and one block, so it holds neither
-    all subjects nor all requests, whether or not Spark would broadcast.
+    The requests are measured and packed into blocks of at most about ``tile_side`` rows and a megabyte. A single block
+    is broadcast. Where there are more, the subjects are packed into lanes likewise, and a task fills tiles of one lane
+    and one block. So no task holds all subjects, whatever Spark would broadcast of its own accord.
     """
-    listed = as_constant(requests, tile_side)
-    if listed is not None:
-        return subjects.select("*", F.inline(listed))
-    (subjects, down), (requests, across) = (materialise_with(side, rows=F.count("*")) for side in (subjects, requests))
-    shares = {"lane": down["rows"] // tile_side + 1, "block": across["rows"] // tile_side + 1}
-    tasks = max(math.prod(shares.values()) // _TILES_PER_TASK, task_count(subjects.sparkSession))
-
-    def dealt(side: DataFrame, own: str, opposite: str) -> DataFrame:
+    count, size = requests.agg(F.count("*"), total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    shares = {"block": max(count // tile_side, size // _BLOCK_BYTES) + 1}
+
+    def packed(side: DataFrame, share: str) -> DataFrame:
         row = F.struct(*side.columns)
-        packed = side.groupBy(F.pmod(F.hash(F.to_json(row)), F.lit(shares[own])).alias(own))
-        copies = F.explode(F.sequence(F.lit(0), F.lit(shares[opposite] - 1)))
-        return packed.agg(F.collect_list(row).alias(f"{own}_rows")).withColumn(opposite, copies).repartition(tasks, *shares)
+        dealt = side.groupBy(F.pmod(F.hash(F.to_json(row)), F.lit(shares[share])).alias(share))
+        return dealt.agg(F.collect_list(row).alias(f"{share}_rows"))
 
-    tiles = dealt(subjects, "lane", "block").join(dealt(requests, "block", "lane").hint("shuffle_hash"), list(shares))
-    return tiles.select(F.inline("lane_rows"), "block_rows").select(*subjects.columns, F.inline("block_rows"))
+    def in_every(side: DataFrame, share: str) -> DataFrame:
+        return side.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(shares[share] - 1))))
+
+    blocks = packed(requests, "block")
+    if shares["block"] == 1:
+        rows = in_every(subjects, "block").join(F.broadcast(blocks), "block")
+    else:
+        subjects, found = materialise_with(subjects, rows=F.count("*"))
+        shares["lane"] = found["rows"] // tile_side + 1
+        tasks = max(math.prod(shares.values()) // _TILES_PER_TASK, task_count(subjects.sparkSession))
+        lanes = in_every(packed(subjects, "lane"), "block").repartition(tasks, *shares)
+        tiles = lanes.join(in_every(blocks, "lane").repartition(tasks, *shares).hint("shuffle_hash"), list(shares))
+        rows = tiles.select(F.inline("lane_rows"), "block_rows")
+    return rows.select(*subjects.columns, F.inline("block_rows"))
 
 
 def explode_items(frame: DataFrame, cell: str, item: str) -> DataFrame:

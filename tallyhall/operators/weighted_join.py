@@ -6,12 +6,9 @@ touches. So whenever a pair reaches a high cutoff, one of the two has all but an
 other, and one of its rarest allowance + 1 is among them (Gravano et al., 2001; Chaudhuri, Ganti and Kaushik, 2006).
 
 Each key therefore seeks only its rarest trigrams among the other side's. Where they meet, bounds from lengths, trigram
-counts and letter counts are tested on bit masks, and only the pairs that pass all three are shuffled and scored.
+counts and letter counts are tested on bit masks, and only the pairs that pass are shuffled and scored.
 """
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,66 +47,87 @@ class WeightedJoin(NamedTuple):
     loose_targets: DataFrame
 
 
-def _total(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
-
-
 def _mask(bits: Column) -> Column:
     """A 64-bit mask with the listed bits set; nulls set none."""
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    return F.aggregate(F.array_compact(bits), none, lambda mask, bit: mask.bitwiseOR(F.call_function("shiftleft", one, bit)))
+
+    def with_bit(mask: Column, bit: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    return F.aggregate(F.array_compact(bits), F.lit(0).cast("bigint"), with_bit)
 
 
-def _allowance(min_score: float) -> Column:
-    """How many of its trigrams the contained key of a pair can lack.
+def _allowances(min_score: float) -> dict[str, Column]:
+    """How many trigrams the contained key of a pair can lack: as typed, with words rearranged, or inside a longer key.
 
-    A letter dropped from it spoils three and a letter added two. Found inside a longer key, it also loses both ends.
+    A letter dropped from it spoils three and a letter added two. As the shorter key, it has at least as many added as
+    dropped. Inside a longer key it has equally many, and also loses both its ends.
     """
-    whole = F.floor(5 * (1 - min_score / 100) * F.length("key") + SLACK)
-    inside = 5 * F.floor((1 - min_score / PARTIAL) * F.length("key") + SLACK) + 2
-    return F.greatest(whole, inside)
+
+    def spare_letters(weight: int) -> Column:
+        return (1 - min_score / weight) * F.length("key") + SLACK
+
+    def whole(weight: int) -> Column:
+        spare, ratio = spare_letters(weight), min_score / weight
+
+        def spoilt(dropped: Column) -> Column:
+            return 3 * dropped + 2 * F.floor((2 * spare - (2 - ratio) * dropped) / ratio)
+
+        return F.when(spare >= 0, F.array_max(F.transform(F.sequence(F.lit(0), F.floor(spare)), spoilt))).otherwise(-1)
+
+    return {"as_typed": whole(100), "rearranged": whole(REARRANGED), "inside": 5 * F.floor(spare_letters(PARTIAL)) + 2}
+
+
+def _grams(key: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), key, F.lit(" ")), F.lit("(?=(.[^ ].))"), 1))
 
 
 def _described(keys: DataFrame, min_score: float) -> DataFrame:
     """Each key's distinct ``grams``, and as ``entry`` all that the bounds need to know of it."""
-    padded = F.concat(F.lit(" "), "key", F.lit(" "))
-    grams = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].))"), 1))
+    allowances = _allowances(min_score)
     counts = F.transform(F.lit(list(ALPHABET)), lambda letter: F.length("key") - F.length(F.replace("key", letter)))
+    masked = F.aggregate("counts", F.lit(0), lambda so_far, count: so_far + F.least(count, F.lit(_LETTER_MASKS)))
 
     def gram_mask(number: int) -> Column:
         hashed = F.transform("grams", lambda gram: F.pmod(F.hash(gram), F.lit(64 * _GRAM_MASKS)))
         return _mask(F.filter(hashed, lambda bit: F.shiftright(bit, 6) == number)).alias(f"grams_{number}")
 
     def letter_mask(level: int) -> Column:
-        return _mask(F.transform("counts", lambda count, letter: F.when(count > level, letter))).alias(f"letters_{level}")
+        frequent = F.transform("counts", lambda count, letter: F.when(count > level, letter))
+        return _mask(frequent).alias(f"letters_{level}")
 
     entry = F.struct(
         "key",
         F.length("key").alias("length"),
         F.length(F.array_join(word_set("key"), " ")).alias("distinct_length"),
-        _allowance(min_score).alias("allowance"),
+        *allowances,
+        F.greatest(*allowances).alias("allowance"),
         *map(gram_mask, range(_GRAM_MASKS)),
         *map(letter_mask, range(_LETTER_MASKS)),
-        F.aggregate("counts", F.lit(0), lambda rest, count: rest + F.greatest(count - _LETTER_MASKS, F.lit(0))).alias("more_letters"),
+        (F.length("key") - masked).alias("more_letters"),
     )
-    counted = keys.where(F.col("key") != "").withColumn("grams", once(grams)).withColumn("counts", once(counts))
-    return counted.select("is_probe", "grams", entry.alias("entry"))
+    counted = keys.where(F.col("key") != "").withColumn("grams", once(_grams("key"))).withColumn("counts", once(counts))
+    return counted.withColumns(allowances).select("is_probe", "grams", entry.alias("entry"))
 
 
 def _may_reach(inner: Column, outer: Column, min_score: float) -> Column:
-    """Whether ``outer`` can have enough of the trigrams of ``inner``, and both have enough letters in common."""
-    lacking = _total(
-        F.bit_count(inner[f"grams_{number}"].bitwiseAND(F.bitwise_not(outer[f"grams_{number}"])))
-        for number in range(_GRAM_MASKS)
-    )
-    letters = F.least(inner.more_letters, outer.more_letters) + _total(
-        F.bit_count(inner[f"letters_{level}"].bitwiseAND(outer[f"letters_{level}"])) for level in range(_LETTER_MASKS)
-    )
+    """Whether lengths, letters and trigrams leave the pair a way to reach the cutoff. Cheap tests come first."""
+    letters = F.least(inner.more_letters, outer.more_letters) + SLACK
+    for level in range(_LETTER_MASKS):
+        letters += F.bit_count(inner[f"letters_{level}"].bitwiseAND(outer[f"letters_{level}"]))
+    lacking = F.lit(0)
+    for number in range(_GRAM_MASKS):
+        lacking += F.bit_count(inner[f"grams_{number}"].bitwiseAND(F.bitwise_not(outer[f"grams_{number}"])))
+
     short, long = F.least(inner["length"], outer["length"]), F.greatest(inner["length"], outer["length"])
-    rearranged = min_score / (2 * REARRANGED - min_score) * F.least(inner.distinct_length, outer.distinct_length)
-    needed = F.when(long < MUCH_LONGER * short, F.least(min_score / 200 * (short + long), rearranged))
-    needed = needed.when(long <= FAR_LONGER * short, min_score / PARTIAL * short)
-    return (lacking <= inner.allowance) & (letters >= needed - SLACK)
+    most_edits = ((1 - min_score / 100) * (short + long) + SLACK).cast("int")
+    few_edits = F.call_function("levenshtein", inner.key, outer.key, most_edits) >= 0
+    as_typed = F.when((letters >= min_score / 200 * (short + long)) & few_edits, inner.as_typed)
+    least_distinct = F.least(inner.distinct_length, outer.distinct_length)
+    rearranged = F.when(letters >= min_score / (2 * REARRANGED - min_score) * least_distinct, inner.rearranged)
+    inside = F.when((long <= FAR_LONGER * short) & (letters >= min_score / PARTIAL * short), inner.inside)
+    allowed = F.when(long < MUCH_LONGER * short, F.greatest(as_typed, rearranged)).otherwise(inside)
+    truly_lacking = F.size(F.array_except(_grams(inner.key), _grams(outer.key)))
+    return F.when(lacking <= inner.allowance, F.when(lacking <= allowed, truly_lacking <= allowed))
 
 
 def candidate_pairs(described: DataFrame, min_score: float) -> DataFrame:

@@ -48,8 +48,8 @@ def control_figures(inbox: DataFrame, social: DataFrame) -> DataFrame:
 def published_figures(events: DataFrame, tickets: DataFrame, social: DataFrame, inbox: DataFrame) -> DataFrame:
     """The figures of the same panels as the programme pages show them, with hand-set ones in place."""
     titled = apply_overrides(computed_figure(events, _EVENTS_TITLE, "event_count"), hand_set_figures(inbox))
-    total_events = titled.where(F.col("title") == _EVENTS_TITLE).select("programme_id", F.col("value").alias("total_events"))
-    return _by_panel([total_events, ticket_panel(tickets), social_panels(social)], "published")
+    shown = titled.where(F.col("title") == _EVENTS_TITLE).select("programme_id", F.col("value").alias("total_events"))
+    return _by_panel([shown, ticket_panel(tickets), social_panels(social)], "published")
 
 
 def cross_check(published: DataFrame, controls: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The grant site's own files: one named CSV file per table, written for every workbook or kept live per programme."""
 
 import logging
-from functools import reduce
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,11 +94,9 @@ def strand_files(metrics: DataFrame, workbooks: DataFrame, grants: GrantSettings
 
     diversity = file(F.format_string("diversity/%s/%s", "strand", "theme"), DIVERSITY_FILE_HEADER, "applied", "funded")
     summaries = strand_summary(metrics, grants).unionByName(workbooks.select("workbook_id"), allowMissingColumns=True)
-    tables = [
-        applied_vs_funded(metrics, grants).groupBy(*POOL, "theme").agg(unfold([diversity])),
-        summaries.groupBy("workbook_id").agg(unfold(map(summary, grants.strands))),
-    ]
-    return reduce(DataFrame.union, (table.select(F.col("workbook_id").alias("file_id"), "path", "content") for table in tables))
+    by_theme = applied_vs_funded(metrics, grants).groupBy(*POOL, "theme").agg(unfold([diversity]))
+    by_strand = summaries.groupBy("workbook_id").agg(unfold(map(summary, grants.strands)))
+    return by_strand.union(by_theme.select(*by_strand.columns)).withColumnRenamed("workbook_id", "file_id")
 
 
 def _stored(contents: DataFrame) -> tuple[DataFrame, int]:
@@ -200,18 +197,19 @@ class GrantSite:
         self.tree.complete()
         live = self.tree.read().withColumn("file_bytes", F.col("content"))
         rows = F.slice("records", 2, F.size("records"))
-        check_sum = F.aggregate(rows, F.lit(0.0), lambda so_far, row: so_far + F.substring_index(row, ",", -1).cast("double"))
+        last_figures = F.transform(rows, lambda row: F.substring_index(row, ",", -1).cast("double"))
         return live.withColumn("records", once(raw_records(F.lit(",")))).select(
             "path",
             "programme_id",
             "file_id",
             F.get("records", 0).alias("header_line"),
             F.size(rows).cast("bigint").alias("row_count"),
-            check_sum.alias("check_sum"),
+            F.aggregate(last_figures, F.lit(0.0), lambda so_far, figure: so_far + figure).alias("check_sum"),
         )
 
     def _report(self, faulty: DataFrame) -> None:
-        new, found = materialise_with(faulty.select(*self.refused.schema.names).subtract(self.refused.read()), rows=F.count("*"))
+        known = self.refused.read()
+        new, found = materialise_with(faulty.select(*known.columns).subtract(known), rows=F.count("*"))
         if found["rows"]:
             self.refused.append(new, self.refused.next_number())
             _log.warning("%d workbooks cannot go live; see %s", found["rows"], self.refused.path)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhall import files
 from tallyhall.functions.numbers import finite, row_total, total
@@ -43,6 +44,7 @@ _SOCIAL_FILES = (
 )
 # Files that are plainly no data, or hold none, do not stop a load of whole tables.
 _HARMLESS = ("unknown_path", "no_header")
+_COUNTS = ("stored_rows", "quarantined_rows")
 _log = logging.getLogger(__name__)
 
 
@@ -82,7 +84,7 @@ def prepare_load(deliveries: Deliveries, feeds: Sequence[Feed]) -> Load:
         outcome(fault).alias("outcome"),
         *(fault[name].alias(name) for name in ("problem", "reason")),
         "header",
-        *(F.zeroifnull(F.when(fault.isNull(), F.col(name))).alias(name) for name in ("stored_rows", "quarantined_rows")),
+        *(F.zeroifnull(F.when(fault.isNull(), F.col(name))).alias(name) for name in _COUNTS),
     )
     quarantine = records.where(F.col("status") != "ok").drop("rows", "fault").hint("rebalance")
     return Load({feed.kind: feed_rows(records, feed) for feed in feeds}, manifest, quarantine)
@@ -94,8 +96,11 @@ def publish_load(load: Load, output: str, name: str) -> Load:
     tables = {f"{kind}.parquet": table for kind, table in load.tables.items()}
     tables |= {f"manifests/{name}": load.manifest, f"quarantine/{name}": load.quarantine}
     with Publication(spark, output) as publication:
-        writers = (partial(table.write.options(**REPLACE_ALL).parquet, publication.draft(path)) for path, table in tables.items())
-        concurrently(spark, *writers)
+
+        def write(path: str) -> None:
+            tables[path].write.options(**REPLACE_ALL).parquet(publication.draft(path))
+
+        concurrently(spark, *(partial(write, path) for path in tables))
     *stored, manifest, quarantine = (
         spark.read.schema(table.schema).parquet(f"{output}/{path}") for path, table in tables.items()
     )
@@ -107,11 +112,28 @@ def publish_load(load: Load, output: str, name: str) -> Load:
 
 def _with_file_id(feed: Feed) -> Feed:
     """Every stored row says which file it came from."""
-    columns = [f"`{column.name}` {column.dataType.simpleString()}" for column in feed_schema(feed) if column.name != "file_id"]
-    columns = ", ".join([*columns, "file_id bigint"])
+    others = StructType([column for column in feed_schema(feed) if column.name != "file_id"])
+    columns = f"{others.toDDL()}, file_id bigint"
     return replace(feed, columns=columns, from_delivery={**feed.from_delivery, "file_id": "file_id"})
 
 
+def _account(stored: Load, feeds: Sequence[Feed]) -> DataFrame:
+    """Each file's outcome, with its records counted afresh in the stored tables and the stored quarantine."""
+
+    def rows_of(feed: Feed) -> DataFrame:
+        table = stored.tables[feed.kind]
+        integers = [name for name, kind in table.dtypes if kind == "bigint" and name not in feed.filled]
+        control_total = row_total(table[name].cast("decimal(20,0)") for name in integers)
+        return table.select("file_id", F.lit(1).alias("stored_rows"), control_total.alias("control_total"))
+
+    quarantined = stored.quarantine.select("file_id", F.lit(1).alias("quarantined_rows"))
+    counts = align([*map(rows_of, feeds), quarantined], ["file_id"])
+    counted = stored.manifest.drop(*_COUNTS).join(counts, "file_id", "left")
+    header = F.when(F.col("outcome") == "loaded", F.col("header")).alias("header")
+    figures = (F.zeroifnull(name).try_cast("bigint").alias(name) for name in (*_COUNTS, "control_total"))
+    return counted.select("file_id", "programme_id", "kind", "outcome", header, *figures)
+
+
 def load_extracts(
     spark: SparkSession, inbox_path: str, output: str, extracts: Sequence[Feed] = EXTRACTS, folder: str = "extracts/"
 ) -> DataFrame:
@@ -127,23 +149,7 @@ def load_extracts(
             deliveries = inbox_deliveries(read_inbox(spark, inbox_path).where(in_folder), feeds)
         else:
             deliveries = folder_deliveries(list_files(spark, {"": inbox_path}).where(in_folder), feeds)
-        load = publish_load(prepare_load(deliveries, feeds), output, "extracts")
-
-    def stored(feed: Feed) -> DataFrame:
-        table = load.tables[feed.kind]
-        integers = (table[name].cast("decimal(20,0)") for name, kind in table.dtypes if kind == "bigint" and name not in feed.filled)
-        return table.select("file_id", F.lit(1).alias("stored_rows"), row_total(integers).alias("control_total"))
-
-    quarantined = load.quarantine.select("file_id", F.lit(1).alias("quarantined_rows"))
-    counts = align([*map(stored, feeds), quarantined], ["file_id"])
-    return load.manifest.drop("stored_rows", "quarantined_rows").join(counts, "file_id", "left").select(
-        "file_id",
-        "programme_id",
-        "kind",
-        "outcome",
-        F.when(F.col("outcome") == "loaded", F.col("header")).alias("header"),
-        *(F.zeroifnull(name).try_cast("bigint").alias(name) for name in ("stored_rows", "quarantined_rows", "control_total")),
-    )
+        return _account(publish_load(prepare_load(deliveries, feeds), output, "extracts"), feeds)
 
 
 def run_extract_inbox_load(

@@ -18,6 +18,7 @@ problem              outcome
 ===================  ===========  ===================================================
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -29,8 +30,8 @@ from tallyhall.functions import once
 from tallyhall.functions.dates import iso_date
 from tallyhall.functions.numbers import nan_to_null, whole_number
 from tallyhall.functions.text import empty_to_null, recode
-from tallyhall.settings import SEPARATORS, Feed
-from tallyhall.sources.delimited import cell_text, header_fields, record_status, split_records
+from tallyhall.settings import Feed
+from tallyhall.sources.delimited import cell_text, header_fields, record_status, separator_of, split_records
 from tallyhall.sources.folders import COMPRESSED, read_blocks, read_heads
 from tallyhall.sources.paths import PathPattern, near_misses
 from tallyhall.sources.tables import SCHEMAS
@@ -62,8 +63,9 @@ def feed_schema(feed: Feed) -> StructType:
 
 
 def outcome(fault: Column) -> Column:
-    listed = F.try_element_at(F.create_map(*(F.lit(text) for pair in _OUTCOMES.items() for text in pair)), fault.problem)
-    return F.when(fault.isNull(), "loaded").otherwise(F.coalesce(listed, F.lit("refused")))
+    """What becomes of a file that has this ``fault``, or none."""
+    listed = F.when(fault.problem.isin(*_OUTCOMES), recode(fault.problem, _OUTCOMES))
+    return listed.when(fault.isNull(), "loaded").otherwise("refused")
 
 
 def _fault(problem: str, reason: Column) -> Column:
@@ -85,23 +87,25 @@ def _parsed(text: Column, column: StructField, feed: Feed) -> Column:
 # --- The manifest ---
 
 
+def _reading(feed: Feed, pattern: PathPattern, path: Column) -> Column:
+    """What a path says if it fits the pattern and each part that fills a column is a value of that column's type."""
+    schema, valid = feed_schema(feed), pattern.fits(path)
+    parts = [pattern.part(name, path) for name in feed.from_path.values()]
+    for column, text in zip(feed.from_path, parts):
+        valid &= F.isnull(empty_to_null(text)) | F.isnotnull(_parsed(text, schema[column], feed))
+    separator = F.lit(feed.separator or separator_of(pattern.part("format", path))).alias("separator")
+    listed = F.array(*parts).cast("array<string>").alias("parts")
+    return F.when(valid, F.struct(F.lit(feed.kind).alias("kind"), separator, listed))
+
+
 def _sorted_by_path(listed: DataFrame, feeds: Sequence[Feed], path: Column) -> DataFrame:
-    """Add the ``kind``, ``separator`` and used ``parts`` of each file that fits one feed in one way; else a ``fault``."""
+    """Add the ``kind``, ``separator`` and used ``parts`` of each file that fits in just one way; else a ``fault``."""
     if len({feed.kind for feed in feeds}) < max(len(feeds), 1):
         raise ValueError("Declare at least one feed, and each kind only once.")
     readings, wrong_format, wrong_part = [], [], []
     for feed in feeds:
-        schema = feed_schema(feed)
         for template in feed.paths:
-            for pattern in (PathPattern(template), PathPattern(template, greedy=False)):
-                separator = F.lit(feed.separator) if feed.separator else _separator(pattern.part("format", path))
-                parts = F.array(*(pattern.part(name, path) for name in feed.from_path.values())).cast("array<string>")
-                reading = F.struct(F.lit(feed.kind).alias("kind"), separator.alias("separator"), parts.alias("parts"))
-                typed = F.lit(True)
-                for column, name in feed.from_path.items():
-                    text = pattern.part(name, path)
-                    typed &= F.isnull(empty_to_null(text)) | F.isnotnull(_parsed(text, schema[column], feed))
-                readings.append(F.when(pattern.fits(path) & typed, reading))
+            readings += (_reading(feed, PathPattern(template, greedy), path) for greedy in (True, False))
             for name, message in near_misses(template, path):
                 (wrong_format if name == "format" else wrong_part).append(message)
     unfit = F.coalesce(
@@ -119,10 +123,6 @@ def _sorted_by_path(listed: DataFrame, feeds: Sequence[Feed], path: Column) -> D
     )
 
 
-def _separator(file_format: Column) -> Column:
-    return recode(F.when(file_format.isin(*SEPARATORS), file_format).otherwise("csv"), SEPARATORS)
-
-
 def _content_fault() -> Column:
     undecodable = F.when(~F.is_valid_utf8(F.col("file_bytes").cast("string")), "it is not UTF-8")
     return F.coalesce(_fault("unreadable", F.col("damage")), _fault("not_utf8", undecodable))
@@ -132,11 +132,9 @@ def _with_headers(heads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add each sorted file's ``header`` and the ``places`` of its feed's columns in it, and complete its ``fault``."""
 
     def wanted(feed: Feed) -> Column:
-        columns = (
-            F.struct(F.lit(feed.headers_of(name)).cast("array<string>").alias("names"), F.lit(name in feed.filled).alias("filled"))
-            for name in feed_schema(feed).names
-        )
-        return F.array(*columns)
+        names = feed_schema(feed).names
+        columns = [{"names": feed.headers_of(name), "least": int(name not in feed.filled)} for name in names]
+        return F.from_json(F.lit(json.dumps(columns)), "array<struct<names: array<string>, least: int>>")
 
     def found(column: Column) -> Column:
         places = F.transform("header", lambda name, place: F.when(F.array_contains(column.names, F.trim(name)), place))
@@ -151,7 +149,7 @@ def _with_headers(heads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "fault",
         _fault("no_header", blank),
         _content_fault(),
-        _fault("missing_header", listing("its header lacks ", lambda column: ~column.filled & (F.size(column.places) == 0))),
+        _fault("missing_header", listing("its header lacks ", lambda column: F.size(column.places) < column.least)),
         _fault("repeated_header", listing("its header repeats ", lambda column: F.size(column.places) > 1)),
     )
     return (
@@ -170,7 +168,8 @@ def inbox_deliveries(inbox: DataFrame, feeds: Sequence[Feed]) -> Deliveries:
         whole = rows.select(*SENDER, "file_bytes", F.lit(None).cast("string").alias("damage"))
         return _with_headers(_sorted_by_path(whole, feeds, F.col("file_path")), feeds)
 
-    blocks = checked(spread(inbox, "file_id")).where(F.isnull("fault")).withColumn("block_start", F.lit(0).cast("bigint"))
+    accepted = checked(spread(inbox, "file_id")).where(F.isnull("fault"))
+    blocks = accepted.withColumn("block_start", F.lit(0).cast("bigint"))
     return Deliveries(materialise(checked(inbox).drop("file_bytes", "damage")), blocks)
 
 
@@ -220,9 +219,8 @@ def typed_records(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return record_status((_text(number), row[name]) for number, name in enumerate(feed_schema(feed).names))
 
     width = max(len(feed_schema(feed)) for feed in feeds)
-    described = blocks.select(*SENDER, "kind", "separator", "parts", "header", "places", "block_start", "file_bytes", "damage")
     return (
-        split_records(described.withColumn("fault", once(_content_fault())), F.col("separator"), F.isnotnull("fault"))
+        split_records(blocks.withColumn("fault", once(_content_fault())), F.col("separator"), F.isnotnull("fault"))
         .withColumns({f"text_{number}": cell_text(F.get("places", number)) for number in range(width)})
         .withColumn("rows", F.struct(*map(_typed_row, feeds)))
         .withColumn("status", F.when(F.isnull("fault"), _by_feed(feeds, status)))
@@ -233,9 +231,5 @@ def typed_records(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def feed_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The sound records of one feed as the rows of its table, with NaN as null."""
-    row = F.col("rows")[feed.kind]
-    columns = (
-        (nan_to_null(row[column.name]) if column.dataType.typeName() == "double" else row[column.name]).alias(column.name)
-        for column in feed_schema(feed)
-    )
-    return records.where((F.col("kind") == feed.kind) & (F.col("status") == "ok")).select(*columns)
+    rows = records.where((F.col("kind") == feed.kind) & (F.col("status") == "ok")).select(f"rows.{feed.kind}.*")
+    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})

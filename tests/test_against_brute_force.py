@@ -3,6 +3,7 @@
 import csv
 import hashlib
 import io
+import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
@@ -62,13 +63,18 @@ def test_diversity_report(spark, data_dir, workbooks_as_rows):
     assert_same_rows(jobs()["diversity_report"](spark, data_dir), expected)
 
 
-def test_site_files(spark, data_dir, workbooks_as_rows):
+def csv_line(*fields):
+    line = io.StringIO()
+    csv.writer(line).writerow(fields)
+    return line.getvalue().removesuffix("\r\n")
+
+
+def scheme_files(workbooks_as_rows):
+    """The text of each scheme's files, by workbook and path."""
     lines = {row[:3]: list(row[4:]) for row in query(workbooks_as_rows, sql.THEME_CSV_LINES).fetchall()}
     ward_rows = f"SELECT a.* FROM ({sql.AREA_METRICS}) a JOIN wards ON ward_code = wd21cd ORDER BY line_no, 4, row_no"
     for workbook, scheme, _, code, theme, name, value in query(workbooks_as_rows, ward_rows).fetchall():
-        line = io.StringIO()
-        csv.writer(line).writerow([code, theme, name, value])
-        lines.setdefault((workbook, scheme, theme), []).append(line.getvalue().removesuffix("\r\n"))
+        lines.setdefault((workbook, scheme, theme), []).append(csv_line(code, theme, name, value))
     tables = f"""SELECT workbook_id, scheme, theme, {sql.slug("theme")} FROM ({sql.CLEAN_METRICS})
         GROUP BY workbook_id, scheme, theme ORDER BY min(row_no)"""
     expected = {}
@@ -77,8 +83,36 @@ def test_site_files(spark, data_dir, workbooks_as_rows):
             header = ["ward_code,metric,ward_name,value"] if theme in GRANTS.ward_themes else []
             content = "".join(f"{line}\n" for line in header + lines.get((workbook, scheme, theme), []))
             name = slug if len(f"{slug}.csv".encode()) <= 255 else f"sha256-{hashlib.sha256(slug.encode()).hexdigest()}"
-            expected[workbook, f"{workbook}/{scheme}/{name}.csv"] = content
-    assert_same_rows(jobs()["grant_site_files"](spark, data_dir), [(*file, text) for file, text in expected.items()])
+            expected[workbook, f"{scheme}/{name}.csv"] = content
+    return expected
+
+
+def test_site_files(spark, data_dir, workbooks_as_rows):
+    expected = [(file, f"{file}/{path}", text) for (file, path), text in scheme_files(workbooks_as_rows).items()]
+    assert_same_rows(jobs()["grant_site_files"](spark, data_dir), expected)
+
+
+def test_site_release(spark, data_dir, workbooks_as_rows):
+    good = [file for file, cells in workbooks(data_dir) if {cell[0] for cell in cells or ()} == set(GRANTS.sheets)]
+    good.sort(key=lambda file: (file["modified_at"], file["file_id"]))
+    live = {file_id: owner for owner, file_id in {file["programme_id"]: file["file_id"] for file in good}.items()}
+    texts = scheme_files(workbooks_as_rows).items()
+    tables = {file: list(csv.reader(io.StringIO(text, newline=""))) for file, text in texts}
+    for workbook, strand, *row in query(workbooks_as_rows, sql.APPLIED_VS_FUNDED).fetchall():
+        header = ["THEME", "METRIC", "APPLIED", "FUNDED"]
+        tables.setdefault((workbook, f"diversity/{strand}/{row[0]}.csv"), [header]).append(row)
+    for strand, schemes in GRANTS.strands.items():
+        header = ["THEME", "METRIC", *(f"TOTAL_{name.upper()}" for name in [*schemes, strand])]
+        tables |= {(workbook, f"{strand}_summary.csv"): [header] for workbook in live}
+        summary = f"SELECT workbook_id, {','.join(header)} FROM ({sql.STRAND_SUMMARY})"
+        for workbook, *row in query(workbooks_as_rows, summary).fetchall():
+            tables.get((workbook, f"{strand}_summary.csv"), []).append(row)
+    expected = [
+        (f"{live[file]}/{path}", live[file], file, csv_line(*header), len(rows), math.fsum(float(r[-1]) for r in rows))
+        for (file, path), (header, *rows) in tables.items()
+        if file in live
+    ]
+    assert_same_rows(jobs()["grant_site_release"](spark, data_dir), expected)
 
 
 def test_stream_workbook_inbox(spark, data_dir, workbooks_as_rows):
@@ -138,6 +172,34 @@ def test_overrides_and_their_wide_form(spark, data_dir):
     assert_same_rows(jobs()["transpose_kpis"](spark, data_dir), wide)
 
 
+def test_headline_cross_check(spark, data_dir):
+    sender = {file["file_id"]: file["programme_id"] for file in read_rows(data_dir, "source_files")}
+    tickets, events, pages = (
+        jobs()[job](spark, data_dir).collect() for job in ("ticket_extracts", "event_extracts", "programme_page_build")
+    )
+    dated = [row for row in events if row.status == "ok" and row.event_date and row.event_count is not None]
+    finals = {row.file_id: row.event_count for row in sorted(dated, key=lambda row: (row.event_date, row.record_no))}
+    values = [(sender[row.file_id], "tickets_sold", row.ticket_count) for row in tickets]
+    values += [(sender[file_id], "total_events", count) for file_id, count in finals.items()]
+    values += [
+        (row["programme_id"], f"social_{measure}", row[f"{measure}_total"])
+        for row in read_rows(data_dir, "social_weekly")
+        for measure in ("engagements", "audience_gained", "impressions")
+        if row["platform"] == "all"
+    ]
+    controls, shown, expected = Counter(), {row[:2]: row.value for row in pages}, []
+    for programme, panel, value in values:
+        if value is not None:
+            controls[programme, panel] += value
+    for key, control in controls.items():
+        if shown[key] is None:
+            expected.append((*key, None, control, None, "unpublished"))
+        else:
+            difference = int(shown[key]) - control
+            expected.append((*key, int(shown[key]), control, difference, "differs" if difference else "agrees"))
+    assert_same_rows(jobs()["headline_cross_check"](spark, data_dir), expected)
+
+
 def test_weighted_ward_matches(spark, data_dir):
     wards = sorted(read_rows(data_dir, "wards"), key=lambda ward: (ward["line_no"], ward["wd21cd"]))
 

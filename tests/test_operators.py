@@ -2,7 +2,7 @@
 
 import random
 from datetime import date
-from itertools import permutations
+from itertools import permutations, product
 
 import pyarrow as pa
 import pytest
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.name_matching import OfficialNames
 from tallyhall.operators.ranking import with_position
-from tallyhall.operators.reshape import drop_empty, explode_tags, resample_weekly, with_running_totals
+from tallyhall.operators.reshape import drop_empty, explode_tags, report_grid, resample_weekly, with_running_totals
 from tallyhall.operators.similarity_join import best_pairs, similar_pairs
+from tallyhall.operators.skew import look_up
 from tallyhall.plans.media import TotalsMismatchError, reconciled
 from tallyhall.plans.site import steps_to_active
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, session_settings, shuffled_rows
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
 
 
 def misspelt(chance, key):
@@ -120,6 +122,31 @@ def test_positions_run_on_across_ranges_and_through_a_mass_of_equal_rows(spark):
     assert found == list(enumerate(sorted((v for (v,) in values.collect()), key=lambda v: (v is None, v)), 1))
 
 
+def largest_task_share(frame):
+    counts = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+@pytest.mark.parametrize("tile_side", [3, 40], ids=["tiled", "in the plan"])
+def test_a_grid_has_every_cell_and_no_task_holds_all_subjects(spark, tile_side):
+    requests = ["a", "a", None, 'b"\\', *"cdefgh"]
+    with session_settings(spark, NO_BROADCAST):
+        grid = report_grid(spark.range(0, 40, 1, 4), frame_of(spark, "request", requests), tile_side)
+        assert_same_rows(grid, product(range(40), requests))
+        assert largest_task_share(grid) <= 0.25
+    assert report_grid(spark.range(3), frame_of(spark, "request", requests).limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_looked_up_in_many_tasks(spark, how):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id", "if(id % 3 = 0, nullif(id % 100, 5), 7) AS key")
+    names = spark.range(50).selectExpr("id % 40 AS key", "string(id) AS name")
+    with session_settings(spark, NO_BROADCAST):
+        found = look_up(rows, names, ["key"], "id", how)
+        assert_same_rows(found, rows.join(names, "key", how))
+        assert largest_task_share(found) < 0.3
+
+
 def test_weeks_may_end_on_any_day(spark):
     days = spark.sql(
         "VALUES (date'2023-01-01', 1), (date'2023-01-09', 2), (date'2023-01-15', 3), (NULL, 9) AS (day, n)"

@@ -14,7 +14,7 @@ from tallyhall.plans.media import articles_by_medium, both_feeds, reported_artic
 
 # Workbooks, layout files, the weighted name score and graph components are the only work done in Python.
 USES_PYTHON = """
-    workbook_scan grant_report diversity_report grant_site_files
+    workbook_scan grant_report diversity_report grant_site_files grant_site_release
     layout_scan area_map_table school_engagement_map grant_ward_maps hex_distance_to_activity
     fuzzy_canonicalize_weighted ward_scorer_impact metric_alias_groups school_networks""".split()
 PLANNED_JOBS = [name for name in jobs() if name not in ("csv_intake", "lookup_repair")]
@@ -76,6 +76,11 @@ def test_name_scoring_is_not_copied_into_filters_on_raw_rows(spark, sample_dir,
     assert len(lines) == 1 and not re.match(r"Condition|\W*Filter", lines[0])
 
 
+@pytest.mark.parametrize("job", ["scheme_scorecard", "strand_scorecard"])
+def test_a_scorecard_scans_the_grant_rows_once(plans_by_job, job):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*sheet#", "".join(plans_by_job[job]))) == 1
+
+
 def test_a_layout_is_parsed_once(spark, sample_dir, capsys):
     assert plan_of(jobs()["area_map_table"](spark, sample_dir), capsys).count("_read_layouts") == 1
 

@@ -2,19 +2,32 @@
 
 import csv
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhall import files
 from tallyhall.catalogue import jobs
 from tallyhall.plans import media
 from tallyhall.plans.grants import publish_by_theme, read_theme_tables
 from tallyhall.plans.media import TotalsMismatchError
 from tallyhall.plans.reports import CHECK_COLUMNS
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, IncompleteTableError
-from tests.support import assert_same_rows, current_tree, read_rows, rows_of, session_settings, write_tables, xlsx
+from tallyhall.sinks.published import CSV_READ, CSV_WRITE, SUPERSEDED, IncompleteTableError, Publication
+from tests.support import (
+    assert_same_rows,
+    current_tree,
+    files_below,
+    read_rows,
+    rows_of,
+    session_settings,
+    write_files,
+    write_tables,
+    xlsx,
+)
 
 TEXTS = [
     "",
@@ -55,9 +68,9 @@ def test_csv_keeps_awkward_text_and_is_sorted_across_headed_files(spark, tmp_pat
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         texts.orderBy("n").write.options(**CSV_WRITE).csv(f"{tmp_path}/t")
     assert_same_rows(spark.read.schema(texts.schema).options(**CSV_READ).csv(f"{tmp_path}/t"), texts)
-    files = csv_files(tmp_path)
-    assert len(files) > 1 and all(records[0] == ["text", "n"] for records in files)
-    assert [record[0] for records in files for record in records[1:]] == [*TEXTS, ""]
+    written = csv_files(tmp_path)
+    assert len(written) > 1 and all(records[0] == ["text", "n"] for records in written)
+    assert [record[0] for records in written for record in records[1:]] == [*TEXTS, ""]
 
 
 def test_a_theme_names_its_folder_wherever_it_can_and_is_reported_where_not(spark, tmp_path, caplog):
@@ -84,6 +97,74 @@ def test_a_second_run_leaves_no_folder_of_the_first(spark, tmp_path):
         assert folders(tmp_path) == {"scheme=lantern/theme_slug=age_funded"}
 
 
+def test_a_rerun_that_fails_on_a_huge_cell_leaves_the_last_good_tree(spark, tmp_path):
+    def publish(cell):
+        row = {"workbook_id": 1, "sheet": "Ember 2024", "theme": "BIDS", "metric": "m", "period_1": cell}
+        jobs()["theme_tables"](spark, write_tables(tmp_path / cell, grant_rows=[row]), f"{tmp_path}/out")
+
+    publish("7")
+    before = files_below(tmp_path / "out")
+    with pytest.raises(PySparkException, match="64 bits"):
+        publish("1e19")
+    assert files_below(tmp_path / "out") == before
+    assert rows_of(read_theme_tables(spark, f"{tmp_path}/out/theme_tables").select("value")) == [(7,)]
+
+
+@pytest.mark.parametrize("job, source", [("media_export", "media_current"), ("metrics_dataset", "grant_rows")])
+def test_a_rerun_on_damaged_input_leaves_the_earlier_table(spark, awkward_dir, tmp_path, job, source):
+    published = jobs()[job](spark, awkward_dir, f"{tmp_path}/out")
+    rows, before = published.collect(), files_below(tmp_path / "out")
+    write_files(tmp_path, {f"{source}.parquet": "cut off"})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs()[job](spark, str(tmp_path), f"{tmp_path}/out")
+    assert files_below(tmp_path / "out") == before
+    assert_same_rows(published, rows)
+
+
+def publish_texts(spark, folder, **texts):
+    with Publication(spark, str(folder)) as publication:
+        for name, text in texts.items():
+            write_files(Path(publication.draft(name)), {"part-0": text, "_SUCCESS": ""})
+
+
+def published_texts(folder):
+    return {path.parent.name: path.read_text() for path in folder.glob("*/part-0")}
+
+
+def stop_renaming(patch, failing):
+    """Make those renames fail whose number, from 0, is in ``failing``."""
+    numbers, move = count(), files.move
+
+    def stopping(*arguments):
+        if next(numbers) in failing:
+            raise OSError("stopped")
+        move(*arguments)
+
+    patch.setattr(files, "move", stopping)
+
+
+@pytest.mark.parametrize("step", range(4))
+def test_a_swap_that_fails_at_any_rename_is_undone(spark, tmp_path, monkeypatch, step):
+    publish_texts(spark, tmp_path, a="old", b="old")
+    before = files_below(tmp_path)
+    stop_renaming(monkeypatch, [step])
+    with pytest.raises(OSError, match="stopped"):
+        publish_texts(spark, tmp_path, a="new", b="new")
+    assert files_below(tmp_path) == before
+
+
+@pytest.mark.parametrize("step", range(1, 4))
+def test_a_swap_that_is_killed_midway_is_completed_by_the_next_run(spark, tmp_path, monkeypatch, step):
+    publish_texts(spark, tmp_path, a="old", b="old")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_renaming(patch, range(step, 99))
+        publish_texts(spark, tmp_path, a="new", b="new")
+    publish_texts(spark, tmp_path, a="newest")
+    assert published_texts(tmp_path) == {"a": "newest", "b": "new"}
+    history = [published_texts(version) for version in sorted((tmp_path / SUPERSEDED).iterdir())]
+    assert history == [{"a": "old", "b": "old"}, {"a": "new"}]
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, awkward_dir, tmp_path):
     minutes = tmp_path / "event_headlines" / "minutes.txt"
     minutes.parent.mkdir()
@@ -125,7 +206,9 @@ def test_the_programme_report_replaces_what_a_stopped_run_left(spark, sample_dir
     with pytest.raises(IncompleteTableError):
         read_theme_tables(spark, f"{tmp_path}/social_headlines")
     report = jobs()["programme_report"](spark, sample_dir, str(tmp_path)).collect()
-    assert {path.name for path in tmp_path.iterdir()} == {row.report for row in report} == set(CHECK_COLUMNS)
+    assert {path.name for path in tmp_path.iterdir()} == {*CHECK_COLUMNS, SUPERSEDED}
+    set_aside = {path.name for path in tmp_path.glob(f"{SUPERSEDED}/*/*")}
+    assert set_aside == {row.report for row in report} == set(CHECK_COLUMNS)
     for name, row_count, check_sum in report:
         rows = [dict(zip(records[0], record)) for records in csv_files(tmp_path / name) for record in records[1:]]
         assert (len(rows), sum(int(row[CHECK_COLUMNS[name]] or 0) for row in rows)) == (row_count, check_sum)

@@ -2,6 +2,7 @@
 
 import json
 import re
+import threading
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ import pytest
 from tallyhall.__main__ import main
 from tallyhall.catalogue import job_arguments, jobs
 from tallyhall.settings import MediaSettings, Scheme, Term
-from tallyhall.workspace import concurrently, shared_folder
+from tallyhall.workspace import concurrently, shared_folder, temporary_stages
 from tests.support import current_tree, write_tables, xlsx
 
 SHEET_LINES = [
@@ -118,3 +119,20 @@ def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_jobs_that_overlap_in_threads_restore_the_session_setting_after_the_last(spark):
+    setting, steps = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", threading.Barrier(2, timeout=30)
+
+    def first():
+        with temporary_stages(spark, free_shuffles=True):
+            steps.wait(), steps.wait()
+        steps.wait()
+
+    def second():
+        steps.wait()
+        with temporary_stages(spark, free_shuffles=True):
+            steps.wait(), steps.wait()
+            return spark.conf.get(setting)
+
+    assert concurrently(spark, first, second)[1] == "true" and spark.conf.get(setting) == "false"

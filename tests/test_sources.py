@@ -3,22 +3,20 @@
 import csv
 import io
 import random
-from collections import defaultdict
-from datetime import datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhall.catalogue import jobs
-from tallyhall.plans.inbox import PROGRAMME_INPUTS, layout_hexes, load_csv_tables, scan_layouts
+from tallyhall.plans.inbox import layout_hexes, scan_layouts, ticket_records
 from tallyhall.plans.programme import hand_set_figures
 from tallyhall.plans.reports import publish_diversity_report
-from tallyhall.plans.sql import PROGRAMME_REPORT_CHECKS
-from tallyhall.sources.delimited import Field, MissingColumnsError, read_records
+from tallyhall.settings import PathTemplate
+from tallyhall.sources.delimited import Field, read_records
+from tallyhall.sources.paths import PathPattern
 from tallyhall.sources.tables import read_inbox
 from tallyhall.sources.workbooks import period_cells, read_problems, scan_workbooks
-from tests.support import assert_same_rows, query, read_rows, rows_of, table, write_tables, xlsx, xlsx_from_xml
+from tests.support import assert_same_rows, evaluate, rows_of, table, write_files, xlsx, xlsx_from_xml
 
 
 def inbox(spark, name, contents):
@@ -70,6 +68,40 @@ def test_delimited_files_are_read_back_as_written(spark):
     assert_same_rows(found.select("record_no", "a", "b", "status"), expected)
 
 
+@pytest.mark.parametrize(
+    "template, parts_by_path",
+    [
+        (
+            PathTemplate("in (1)/{month}/{batch}/a.{format}", {"month": "([0-9]{4})-(0[1-9]|1[0-2])"}),
+            {
+                "in (1)/2024-07/_b 1/a.tsv": ["2024-07", "_b 1", "tsv"],
+                **dict.fromkeys(["in (1)/2024-13/b/a.csv", "in (1)/2024-07/b/c/a.csv", "in (1)/2024-07//a.csv"]),
+                **dict.fromkeys(["in (1)/2024-07/b/a.CSV", "in (1)/2024-07/b/a.csv\n", "in (1)/2024-07/b/axcsv"]),
+            },
+        ),
+        (
+            PathTemplate("**/{site}_*.csv", {"site": ["North", "n+1"]}, ignore_case=True),
+            {"a/b/NORTH_1.Csv": ["North"], "n+1_.csv": ["n+1"], "_old/north_1.csv": None, "nn1_1.csv": None},
+        ),
+        (
+            PathTemplate("site={site}/*"),
+            {"site=a%2Fb+c/x": ["a/b+c"], "site=100%/x": ["100%"], "site=__HIVE_DEFAULT_PARTITION__/x": [None]},
+        ),
+    ],
+)
+def test_a_path_gives_its_parts_only_if_all_of_it_fits_the_template(spark, template, parts_by_path):
+    pattern, path = PathPattern(template), F.col("x")
+    parts = F.when(pattern.fits(path), F.array(*(pattern.part(name, path) for name in pattern.groups)))
+    assert evaluate(spark, parts, parts_by_path) == list(parts_by_path.values())
+
+
+def test_a_tree_of_another_shape_is_read_by_its_own_template(spark):
+    sent = {"north/2024/sales.tsv": b"tickets\tward_code\n5\tW1", "north/old/sales.csv": b"tickets\n6"}
+    files = table(spark, "source_files", *({"file_path": path, "file_bytes": text} for path, text in sent.items()))
+    found = ticket_records(files, PathTemplate("{venue}/{year}/sales.{format}", {"year": "[0-9]{4}"}))
+    assert rows_of(found.select("venue", "year", "ward_code", "ticket_count")) == [("north", "2024", "W1", 5)]
+
+
 def test_layouts_of_another_shape_give_no_rows_at_all(spark):
     entries = ['{"q": 1.5}', '{"q": "1"}', '{"r": 9999999999}', "3", "null", "[]", "{'q': 1}", '{"q": 1,}']
     entries += ['{"q": true}', '{"n": 5}', '{"other": NaN}']
@@ -102,56 +134,6 @@ def test_what_cannot_be_read_is_reported(spark, awkward_dir, tmp_path):
     assert ("extracts/2024-07/b2/events_by_date.csv", "bad_value", "1,2023-02-30,2") in rows_of(records)
 
 
-def write_files(root, contents):
-    for name, text in contents.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(text.encode())
-
-
-def test_each_csv_file_is_loaded_by_its_own_header(spark, tmp_path):
-    social = "account_id,programme_id,week_ending,audience_last,engagements_total,audience_gained_total,"
-    social += "impressions_total,loaded_at\n1,2,2023-01-01,3,,,,2023-01-02 03:04:05.000006\n"
-    contents = {
-        "wards/a [1].csv": '\ufeffline_no,note,wd21nm,wd21cd\r\n1,x," Mill\r\n""North"" ",W1\r\n\r\n',
-        "wards/late/b.csv": '\nwd21cd,wd21nm,line_no\nW2,"",2\n',
-        "wards/b.csv.bak": "not,a,table\n",
-        "social_weekly/twitter_weekly.csv": social,
-        "social_weekly/2024/platform=a%2Fb+c/part.csv": social,
-    }
-    write_files(tmp_path / "in box", contents)
-    folders = {name: f"{tmp_path}/in box/{name}" for name in ("wards", "social_weekly")}
-    stored = load_csv_tables(spark, folders, f"{tmp_path}/out")
-    assert_same_rows(stored["wards"], [("W1", ' Mill\r\n"North" ', 1), ("W2", None, 2)])
-    loaded = datetime(2023, 1, 2, 3, 4, 5, 6)
-    assert_same_rows(stored["social_weekly"].select("platform", "loaded_at"), [("twitter", loaded), ("a/b+c", loaded)])
-
-
-@pytest.mark.parametrize("text", ["wd21cd,line_no\nW1,1\n", "wd21cd,wd21nm,line_no\nW1,Mill,first\n"])
-def test_a_csv_file_that_lacks_a_column_or_holds_junk_is_refused_by_name(spark, tmp_path, text):
-    write_files(tmp_path, {"wards/sent.csv": text})
-    with pytest.raises((MissingColumnsError, PySparkException), match="sent.csv"):
-        jobs()["csv_intake"](spark, str(tmp_path), f"{tmp_path}/out", ["wards"])
-
-
-def test_the_programme_report_is_the_same_from_csv_with_moved_and_extra_columns(spark, sample_dir, tmp_path):
-    for name in PROGRAMME_INPUTS:
-        # CSV cannot tell empty text from null, so neither does the Parquet table that it is compared with.
-        nulled = [{key: cell for key, cell in row.items() if cell != ""} for row in read_rows(sample_dir, name)]
-        write_tables(tmp_path / "parquet", **{name: nulled})
-        by_file = defaultdict(list)
-        for number, row in enumerate(read_rows(sample_dir, name)):
-            by_file[f"{name}/{row.pop('platform', 'part')}_{number % 2}.csv"].append(row | {"remark": "seen, ok"})
-        for path, rows in by_file.items():
-            text = io.StringIO()
-            writer = csv.DictWriter(text, random.Random(path).sample(list(rows[0]), len(rows[0])))
-            writer.writeheader()
-            writer.writerows(rows)
-            write_files(tmp_path, {path: text.getvalue()})
-    jobs()["csv_intake"](spark, str(tmp_path), f"{tmp_path}/data")
-    expected = query(tmp_path / "parquet", PROGRAMME_REPORT_CHECKS).fetchall()
-    assert_same_rows(jobs()["programme_report"](spark, f"{tmp_path}/data"), expected)
-
-
 def test_a_folder_inbox_keeps_its_programmes_apart(spark, tmp_path):
     senders = {"programme=4/2024": 40, "settings/programme=5": 50, "unsorted": 60}
     write_files(tmp_path, {f"{path}/overrides.csv": f"title,value\nEvents,{n}\n" for path, n in senders.items()})
