@@ -41,7 +41,7 @@ from tallyhall.llm.batches import (
 from tallyhall.llm.rows import row_key
 from tallyhall.operators.components import connected_components, least_connected
 from tallyhall.operators.ranking import top_rows
-from tallyhall.operators.skew import look_up
+from tallyhall.operators.skew import join_in_lanes, look_up
 from tallyhall.workspace import materialise, spread, task_count, temporary_stages
 
 # A block holds about this many sets, or fewer so as not to pass this many shingles.
@@ -152,7 +152,7 @@ def _neighbourhoods(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     part_count = F.get(F.lit(join.part_counts.tolist()), band)
     from_last = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("holders"), "part"))
     edges = (
-        look_up(held, shared, ["part"], "node", demand=shared.drop("hub"))
+        join_in_lanes(held, shared, ["part"], "node", demand=shared.drop("hub"))
         .withColumn("place", part_count - from_last)
         .where(F.col("place") <= differences)
         .select("node", "hub")
@@ -287,7 +287,9 @@ def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.collect_list(visit).alias("visits"))
         .join(members.select("node", "row_key", "size", "copies", "bitmap"), "node")
     )
-    fetched = top_rows(texts.join(survivors, "row_key"), ["row_key"], [F.col("node")], 1).drop("row_key", "rank")
+    # Survivors grow with the corpus, so they are never broadcast. Repeated rows are cut down before the shuffle.
+    single = top_rows(texts, ["row_key"], [F.col("row_key")], 1)
+    fetched = single.join(survivors.hint("shuffle_hash"), "row_key").drop("row_key", "rank")
     sets = fetched.mapInArrow(partial(_with_shingles, join=join), fetched.drop("text").schema.add("shingles", "binary"))
     tiles = _by_tile(sets.select("node", "size", "copies", "bitmap", "shingles", F.inline("visits")))
     return tiles.mapInArrow(partial(_settle, join=join), _LINKED)
