@@ -56,6 +56,12 @@ def whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A *+-?[0-9]++ *+\z"), text.try_cast("bigint"))
 
 
+def real_number(text: ColumnOrName) -> Column:
+    """The double that the text spells as a decimal, as NaN or as an infinity; else null."""
+    text = as_column(text)
+    return F.when(text.rlike(rf"(?i)\A *+(?:{_DECIMAL}|nan|[+-]?inf(?:inity)?) *+\z"), text.try_cast("double"))
+
+
 def round_to_int(value: ColumnOrName) -> Column:
     """Round half to even. A value too large for 64 bits stops the job."""
     return truncate_to_int(F.rint(value))

@@ -185,15 +185,15 @@ def _objection(load: Load) -> str | None:
         return f"{path} cannot be loaded: {reason}."
     for path, status, text in load.quarantine.select("file_path", "status", F.left("raw_record", F.lit(200))).take(1):
         return f"{path} has a record with a {status.replace('_', ' ')}: {text!r}."
-    delivered = (F.col("outcome") == "loaded") | F.col("file_path").endswith("/_SUCCESS")
-    unused = (F.col("outcome") == "skipped") & ~F.col("file_path").rlike("/[._]")
     folders = load.manifest.groupBy(F.substring_index("file_path", "/", 1)).agg(
-        F.bool_or(F.col("outcome") == "loaded") | (F.bool_or(delivered) & ~F.bool_or(unused)), F.count_if(unused)
+        F.count_if(F.col("outcome") == "loaded"),
+        F.count_if((F.col("outcome") == "skipped") & ~F.col("file_path").rlike("/[._]")),
+        F.count_if(F.col("file_path").endswith("/_SUCCESS")),
     )
-    found = {name: (usable, skipped) for name, usable, skipped in folders.collect()}
+    found = {name: counts for name, *counts in folders.collect()}
     for name in load.tables:
-        usable, skipped = found.get(name, (False, 0))
-        if not usable:
+        loaded, skipped, marks = found.get(name, (0, 0, 0))
+        if not loaded and (skipped or not marks):
             return f"The folder of {name} holds no file that can be loaded; {skipped} were skipped."
         if skipped:
             _log.warning("%d files in the folder of %s were skipped; the manifest says why.", skipped, name)

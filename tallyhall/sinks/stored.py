@@ -15,6 +15,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallyhall import files
 from tallyhall.sinks.published import REPLACE_ALL, is_complete
 
+# A batch with more keys than this touches most pages anyway.
+_PUSHED_KEYS = 200
+
 
 class _NumberedFolders:
     """A table made of folders named ``<kind>=<number>``."""
@@ -61,14 +64,24 @@ class KeyedTable(_NumberedFolders):
 
     A batch writes only the keys it changes, and reading takes each key's rows from its newest batch. After
     ``compact_after`` such batches the next one writes the whole table, so a read never spans more folders than that.
+
+    A table that grows with the events rather than with their totals should be ``sorted_by`` one of its keys. A small
+    batch then reads only the Parquet pages that hold its own values of that key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_after: int = 32,
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.sorted_by = sorted_by
 
     def folders_in_use(self, before: int | None = None) -> list[str]:
         """The folders that make up the table. Any older ones are only history."""
@@ -87,7 +100,7 @@ class KeyedTable(_NumberedFolders):
         """The current rows, or those before batch ``before``; only for the keys in ``matching``, if given."""
         rows = self.all_versions(before)
         if matching is not None:
-            rows = rows.join(matching, self.keys, "left_semi")
+            rows = self._pruned(rows, matching).join(matching, self.keys, "left_semi")
         return (self._newest_rows(rows) if len(self.folders_in_use(before)) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -95,8 +108,17 @@ class KeyedTable(_NumberedFolders):
         stamped, kind = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id")), "changes"
         if len(self.folders_in_use(batch_id)) >= self.compact_after:
             stamped, kind = self._newest_rows(stamped.unionByName(self.all_versions(batch_id))), "whole"
+        if self.sorted_by:
+            stamped = stamped.sortWithinPartitions(self.sorted_by)
         stamped.write.mode("overwrite").options(**REPLACE_ALL).parquet(f"{self.path}/{kind}={batch_id}")
 
+    def _pruned(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if self.sorted_by:
+            values = [value for (value,) in matching.select(self.sorted_by).distinct().take(_PUSHED_KEYS + 1)]
+            if len(values) <= _PUSHED_KEYS:
+                return rows.where(F.col(self.sorted_by).isin(values))
+        return rows
+
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")

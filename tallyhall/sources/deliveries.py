@@ -11,7 +11,7 @@ problem              outcome
 ``invalid_path``     skipped      It would fit a feed, but a named part is not valid.
 ``ambiguous_path``   refused      It can be read in two ways.
 ``no_header``        empty        It holds nothing but empty lines.
-``unreadable``       refused      It cannot be unpacked, or a record never ends.
+``unreadable``       refused      It cannot be unpacked, or a quote is never closed.
 ``not_utf8``         refused      It is in another encoding.
 ``missing_header``   refused      A column that nothing else fills is not there.
 ``repeated_header``  refused      A column is there twice, by any of its names.
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhall.functions import once
 from tallyhall.functions.dates import iso_date
-from tallyhall.functions.numbers import nan_to_null, whole_number
+from tallyhall.functions.numbers import nan_to_null, real_number, whole_number
 from tallyhall.functions.text import empty_to_null, recode
 from tallyhall.settings import Feed
 from tallyhall.sources.delimited import cell_text, header_fields, record_status, separator_of, split_records
@@ -39,7 +39,8 @@ from tallyhall.workspace import materialise, spread
 
 SENDER = ("file_id", "programme_id", "file_path", "modified_at")
 _OUTCOMES = {"unknown_path": "skipped", "invalid_path": "skipped", "no_header": "empty"}
-_STRICT_PARSERS = {"bigint": whole_number, "date": iso_date}
+_PARSERS = {"string": empty_to_null, "double": real_number}
+_STRICT_PARSERS = _PARSERS | {"bigint": whole_number, "date": iso_date}
 
 
 class Deliveries(NamedTuple):
@@ -78,10 +79,8 @@ def _by_feed(feeds: Sequence[Feed], value: Callable[[Feed], Column]) -> Column:
 
 
 def _parsed(text: Column, column: StructField, feed: Feed) -> Column:
-    kind = column.dataType.simpleString()
-    if kind == "string":
-        return empty_to_null(text)
-    return text.try_cast(kind) if feed.lenient or kind not in _STRICT_PARSERS else _STRICT_PARSERS[kind](text)
+    parse = (_PARSERS if feed.lenient else _STRICT_PARSERS).get(column.dataType.simpleString())
+    return parse(text) if parse else text.try_cast(column.dataType)
 
 
 # --- The manifest ---

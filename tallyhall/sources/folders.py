@@ -27,7 +27,7 @@ from tallyhall.workspace import materialise_with, task_count
 COMPRESSED = r"\.(?:gz|bz2|zst)$"
 BLOCK_BYTES = 1 << 20
 SPLIT_BYTES = 64 << 20
-# A quote that is never closed would make the rest of a file one record. Such a file is refused at this length.
+# A quote that is never closed makes the rest of a file one record. It is not looked for beyond this length.
 LONGEST_RECORD_BYTES = 64 << 20
 _FIRST_READ_BYTES = 4096
 _PATHS_PER_TASK = 1000
@@ -124,6 +124,8 @@ def first_record(stream: BinaryIO, separator: str) -> bytes:
             return found[0]
         if len(head) > LONGEST_RECORD_BYTES:
             raise DamagedFileError("its header never ends")
+    if b'"' in head and not pattern.match(head + b"\n"):
+        raise DamagedFileError("a quote in its header is never closed")
     return head
 
 
@@ -140,6 +142,8 @@ def record_blocks(stream: BinaryIO, separator: str, start: int, end: float) -> I
             pending = pending[whole:]
         if len(pending) >= LONGEST_RECORD_BYTES:
             raise DamagedFileError(f"the record at byte {position - len(pending)} never ends")
+    if not records.fullmatch(pending + b"\n"):
+        raise DamagedFileError(f"a quote in the record at byte {position - len(pending)} is never closed")
     if pending:
         yield position - len(pending), pending
 

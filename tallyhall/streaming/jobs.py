@@ -274,7 +274,7 @@ def run_stream_event_coverage(
     current = spark.readStream.schema(SCHEMAS["media_current"]).format("parquet").load(**current_source)
     article, day = ["programme_id", "article_id"], ["programme_id", "event_date"]
     signals = log.select(*day).unionByName(current.select(*article, "news_date"), allowMissingColumns=True)
-    sightings = KeyedTable(spark, f"{path}/sightings", _SIGHTINGS, article)
+    sightings = KeyedTable(spark, f"{path}/sightings", _SIGHTINGS, article, sorted_by="article_id")
     table = KeyedTable(spark, f"{path}/table", _COVERAGE, day)
 
     def covered_by(news_day: Column) -> Column:

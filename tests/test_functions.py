@@ -36,6 +36,11 @@ def test_whole_numbers_fit_64_bits(spark):
     check(spark, numbers.whole_number("x"), cases)
 
 
+def test_real_numbers_may_be_infinite_but_carry_no_letters(spark):
+    cases = {" -1.5E3 ": -1500.0, "-Infinity": -math.inf, "inf": math.inf, "5d": None, "0x1p3": None, "": None}
+    check(spark, numbers.real_number("x"), cases)
+
+
 def test_rounding_and_truncation(spark):
     check(spark, numbers.round_to_int("x"), {2.5: 2, 3.5: 4, -2.5: -2, 2.51: 3, None: None}, "double")
     check(spark, numbers.truncate_to_int("x"), {2.9: 2, -2.9: -2, None: None}, "double")

@@ -19,7 +19,7 @@ from tallyhall.settings import Pace
 from tallyhall.sinks import stored
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.streaming.jobs import ReplacedInputError, source_options
-from tests.support import arrow_table, assert_same_rows, query, rows_of, table, write_tables, xlsx
+from tests.support import arrow_table, assert_same_rows, query, rows_of, session_settings, table, write_tables, xlsx
 from tests.test_against_sql import STATEMENTS
 
 
@@ -51,6 +51,17 @@ def test_a_keyed_table_compacts_and_ignores_unfinished_batches(spark, tmp_path):
     assert_same_rows(keyed.read(before=2), [(0, 0), (1, 1), (2, 1)])
 
 
+def test_a_small_batch_reads_only_its_own_pages_of_a_sorted_table(spark, tmp_path):
+    keyed = stored.KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], sorted_by="id")
+    keyed.upsert(spark.range(0, 400_000, 1, 1).selectExpr("id * 7919 % 400000 AS id", "id AS value"), 0)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = keyed.read(matching=spark.range(7919, 7920))
+        assert rows_of(found) == [(7919, 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
+    assert keyed.read(matching=spark.range(5000)).count() == 5000
+
+
 def test_a_partitioned_table_refuses_rows_of_other_partitions(spark, tmp_path):
     partitioned = stored.PartitionedTable(spark, str(tmp_path), "id bigint, part string", "part")
     rows = spark.range(2).selectExpr("id", "string(id) AS part")

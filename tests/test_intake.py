@@ -49,6 +49,11 @@ def test_blocks_end_where_records_do_and_lose_no_byte(records, block_bytes):
     assert [record for _, block in blocks for record in csv.reader(io.StringIO(block.decode(), newline=""))] == records
 
 
+def test_a_header_with_an_open_quote_is_not_taken_for_a_file_without_records():
+    with pytest.raises(folders.DamagedFileError):
+        folders.first_record(io.BytesIO(b'a,b,"note\n1,2,3\n'), ",")
+
+
 def test_only_the_start_of_a_file_is_read_for_its_header():
     header = '\ufeff\r\n"a\nb",c\r\n'.encode()
     stream = io.BytesIO(header + b"1,2\n" * 100_000)
@@ -89,7 +94,10 @@ def test_each_csv_file_is_loaded_by_its_own_header(spark, tmp_path):
     assert_same_rows(stored["social_weekly"].select("platform", "loaded_at"), [("twitter", loaded), ("a/b+c", loaded)])
 
 
-@pytest.mark.parametrize("text", ["wd21cd,line_no\nW1,1\n", "wd21cd,wd21nm,line_no\nW1,Mill,first\n"])
+@pytest.mark.parametrize(
+    "text",
+    ["wd21cd,line_no\nW1,1\n", "wd21cd,wd21nm,line_no\nW1,Mill,first\n", 'line_no,wd21cd,wd21nm\n1,W1,"Mill\n2,W2,Elm'],
+)
 def test_a_csv_file_that_lacks_a_column_or_holds_junk_is_refused_by_name(spark, tmp_path, text):
     write_files(tmp_path, {"wards/sent.csv": text})
     with pytest.raises(RefusedLoadError, match="sent.csv"):
