@@ -30,6 +30,7 @@ from tallyhall.llm.batches import SPREAD, Batches, as_lists, offsets_of, shingle
 from tallyhall.llm.rows import repeat_rows, row_key
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.ranking import top_rows
+from tallyhall.operators.skew import look_up
 from tallyhall.workspace import materialise, spread, temporary_stages
 
 _SHINGLES_AT_ONCE = 2048
@@ -37,7 +38,10 @@ _SHINGLES_AT_ONCE = 2048
 _LANE_TEXTS = 128
 # Candidates whose signatures agree this much less than the threshold are not confirmed: seven standard errors.
 _ESTIMATE_MARGIN = 0.3
+# A side of a tile holds about this many texts, or fewer so as not to pass this many shingles.
+_TILE_TEXTS = 256
 _TILE_SHINGLES = 1 << 20
+_MASKS = [f"mask_{number}" for number in range(16)]
 _SIGNED = "row_key binary, doc_id bigint, digest binary, size bigint, signature array<bigint>"
 _MEMBERS = """
     node bigint, signature array<bigint>, fragment bigint, crowded boolean, size bigint, shingles array<bigint>,
@@ -252,39 +256,52 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     With shingles ordered rarest first, two sets cannot overlap by more than what is left of either from their first
     common shingle on (Xiao, Wang, Lin and Yu, 2008). A shingle confined to one component cannot serve a link between
     two, so it is not counted. A text that merely shares a passage has too little left to have a prefix at all.
+
+    Each row also has its set's number of ``confined`` shingles, and masks in which each of the others flips one bit.
     """
     held = sets.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     crosses = F.min("component") != F.max("component")
     shingles = held.groupBy("shingle").agg(F.count("*").alias("holders"), crosses.alias("crosses"))
     crossing = materialise(shingles.where(F.col("crosses")).drop("crosses"))
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    left = F.row_number().over(commonest_first).cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("shingle"))
+    number = F.pmod(F.xxhash64("shingle"), F.lit(len(_MASKS)))
+    masks = {name: F.bit_xor(F.when(number == n, bit).otherwise(0)).over(whole_set) for n, name in enumerate(_MASKS)}
     reach = F.floor((100 + min_percent) * F.col("left") / min_percent) - F.col("size")
     return (
         held.join(crossing.hint("shuffle_hash"), "shingle")
-        .withColumn("left", left)
+        .withColumns({"left": left, "confined": F.col("size") - F.count("*").over(whole_set)})
+        .where(100 * F.col("confined") <= (100 - min_percent) * F.col("size"))
+        .withColumns(masks)
         .where(100 * F.col("left") >= min_percent * F.col("size"))
-        .select("shingle", "node", "component", "size", reach.alias("reach"))
+        .select("shingle", "node", "component", "size", reach.alias("reach"), "confined", *_MASKS)
     )
 
 
-def _seekers(prefixes: DataFrame) -> DataFrame:
+def _seekers(prefixes: DataFrame, min_percent: int) -> DataFrame:
     """Each ``node`` with the other components, as ``target``, that may hold a partner.
 
     Components meet by one summary per shingle, and the one with fewer holders seeks the other. So a large class
-    neither meets itself nor is paired, text by text, with each of its outliers.
+    neither meets itself nor is paired, text by text, with each of its outliers. Where two single texts meet, their
+    masks bound how many shingles they differ in, so that look-alikes such as form letters never leave the join.
     """
-    summaries = materialise(
-        prefixes.groupBy("shingle", "component").agg(
-            F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
-        )
-    )
-    sides = summaries.select("shingle", F.struct("holders", "component", "size", "reach").alias("one"))
+    figures = [F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")]
+    bits = F.struct(*(F.max(name).alias(name) for name in ("confined", *_MASKS))).alias("bits")
+    summaries = materialise(prefixes.groupBy("shingle", "component").agg(*figures, bits))
+    sides = summaries.select("shingle", F.struct("holders", "component", "size", "reach").alias("one"), "bits")
     # The smaller set of a pair must reach at least its own size.
-    smaller = sides.where(F.col("one.reach") >= F.col("one.size")).withColumnRenamed("one", "other")
+    smaller = sides.where(F.col("one.reach") >= F.col("one.size")).toDF("shingle", "other", "other_bits")
     in_reach = (F.col("one.size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("one.reach"))
+    differences = F.col("bits.confined") + F.col("other_bits.confined")
+    for name in _MASKS:
+        differences += F.bit_count(F.col("bits")[name].bitwiseXOR(F.col("other_bits")[name]))
+    close = (100 + min_percent) * differences <= (100 - min_percent) * (F.col("one.size") + F.col("other.size"))
+    may_link = in_reach & ((F.col("one.holders") > 1) | (F.col("other.holders") > 1) | close)
     return (
-        sides.join(smaller, "shingle")
-        .where((F.col("one.component") != F.col("other.component")) & in_reach)
+        look_up(sides, smaller, ["shingle"], "one.component")
+        .where((F.col("one.component") != F.col("other.component")) & may_link)
         .withColumns({"component": F.least("one", "other").component, "target": F.greatest("one", "other")})
         .join(prefixes, ["shingle", "component"])
         .where((F.col("size") <= F.col("target.reach")) & (F.col("target.size") <= F.col("reach")))
@@ -314,11 +331,12 @@ def links_between_components(sets: DataFrame, forest: Forest) -> DataFrame:
     A target's members and its seekers are dealt into blocks of bounded size and compared a pair of blocks at a time.
     """
     prefixes = materialise(_prefixes(sets, forest.min_percent))
-    seekers = materialise(_seekers(prefixes).repartition("node").distinct().join(sets, "node"))
+    seekers = materialise(_seekers(prefixes, forest.min_percent).repartition("node").distinct().join(sets, "node"))
     members = sets.withColumn("target", F.col("component"))
+    room = F.greatest("size", F.lit(_TILE_SHINGLES // _TILE_TEXTS))
     loads = (
-        seekers.select("target", "size", F.lit(0).alias("member_size"))
-        .union(members.select("target", F.lit(0), "size"))
+        seekers.select("target", room.alias("size"), F.lit(0).alias("member_size"))
+        .union(members.select("target", F.lit(0), room))
         .groupBy("target")
         .agg(F.ceil(F.sum("size") / _TILE_SHINGLES), F.ceil(F.sum("member_size") / _TILE_SHINGLES))
         .toDF("target", "seeker_blocks", "member_blocks")

@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import pytest
@@ -10,15 +11,11 @@ from tallyhall.llm.near_duplicates import (
     near_duplicate_classes,
     run_near_duplicates,
 )
-from tests.llm.corpus import documents, odd_rows, prose, reworded, sql_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, reworded, sample_rows, sql_rows, with_clashing_columns
+from tests.llm.plain import shingles
 from tests.support import assert_same_rows
 
 
-def shingles(text, width):
-    words = (text or "").encode().lower().split()
-    return {tuple(words[place : place + width]) for place in range(max(len(words) - width + 1, bool(words)))}
-
-
 def classes_by_all_pairs(rows, width=5):
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     least = {doc_id: doc_id for doc_id in sets}
@@ -29,9 +26,11 @@ def classes_by_all_pairs(rows, width=5):
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in least.items()]
 
 
-def test_the_sample_agrees_with_sql(spark, sample_dir):
-    expected = sql_rows(sample_dir, "documents", sql.NEAR_DUPLICATE_CLASSES)
-    assert_same_rows(run_near_duplicates(spark, sample_dir), expected)
+def test_the_sample_agrees_with_sql_and_with_all_pairs(spark, sample_dir):
+    found = run_near_duplicates(spark, sample_dir).collect()
+    assert_same_rows(found, sql_rows(sample_dir, "documents", sql.NEAR_DUPLICATE_CLASSES))
+    rows = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir, "documents")]
+    assert_same_rows(found, classes_by_all_pairs(rows, width=4))
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
@@ -62,7 +61,19 @@ def set_table(spark, rows):
 def test_a_shared_passage_alone_pairs_nothing(spark):
     rows = [(node, node, [*range(85), *range(1000 * node, 1000 * node + 15)]) for node in range(1, 200)]
     sets = set_table(spark, [*rows, (500, 500, rows[0][2][:-1])])
-    assert_same_rows(near_duplicates._seekers(near_duplicates._prefixes(sets, 80)).distinct(), [(1, 500)])
+    assert_same_rows(near_duplicates._seekers(near_duplicates._prefixes(sets, 80), 80).distinct(), [(1, 500)])
+
+
+def test_unlinked_form_letters_are_never_paired(spark):
+    chance = random.Random(1)
+
+    def letter():
+        slots = (1000 * slot + 10 * chance.randrange(12) for slot in range(1, 21))
+        return [*range(100), *(filling + word for filling in slots for word in range(4))]
+
+    rows = [(node, node, letter()) for node in range(1000)]
+    sets = set_table(spark, [*rows, (5000, 5000, rows[7][2][:-20])])
+    assert_same_rows(near_duplicates._seekers(near_duplicates._prefixes(sets, 80), 80).distinct(), [(7, 5000)])
 
 
 def test_an_outlier_finds_its_only_partner_in_a_large_class_without_being_paired_with_the_rest(spark, monkeypatch):
@@ -70,7 +81,7 @@ def test_an_outlier_finds_its_only_partner_in_a_large_class_without_being_paired
     large = [(node, 0, [*range(5, 100), *range(1000 * node, 1000 * node + 5)]) for node in range(1, 300)]
     near, far = [*range(89), *range(-11, 0)], [*range(88), 1000, *range(-31, -20)]
     sets = set_table(spark, [(0, 0, list(range(100))), *large, (500, 500, near), (600, 600, far)])
-    assert near_duplicates._seekers(near_duplicates._prefixes(sets, 80)).count() < 10
+    assert near_duplicates._seekers(near_duplicates._prefixes(sets, 80), 80).count() < 10
     assert {frozenset(link) for link in links_between_components(sets, Forest()).collect()} == {frozenset([0, 500])}
 
 
