@@ -4,79 +4,171 @@ Equal texts form one group that is never split. The groups are laid end to end i
 shuffles the corpus reproducibly. A binary search finds the least capacity for which filling shards greedily needs no
 more shards than there are, and the line is cut within that capacity.
 
-The line stays a table. A greedy check needs only the group that lies at each would-be cut, so the search reads a few
-pages of group boundaries around those places.
+The line stays a table, and the checks are *walks* along it inside tasks. A walk needs only the group at each would-be
+cut, so its task is sent the pages around the places where it is expected to land. One job takes a bounded stretch of
+many walks, and so tries the capacities of several levels of the search at once.
 """
 
-import operator
-from bisect import bisect_left
-from collections.abc import Mapping
-from functools import reduce
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.llm.batches import ranges
 from tallyhall.llm.rows import constant, digest, running_totals
 from tallyhall.workspace import materialise_with
 
-# A group has at least one byte, so one fetch collects at most PAGE_BYTES * PAGES_AT_ONCE boundaries.
-_PAGE_BYTES = 1 << 18
-_PAGES_AT_ONCE = 24
-_PAGES_KEPT = 512
+# A page is as long as this many groups of median size, and a task is sent at most this many pages.
+_PAGE_GROUPS = 128
+_PAGES_AT_ONCE = 1 << 15
+_STEPS_AT_ONCE = 4096
+# A round of the search makes this many walks, each for this many consecutive capacities.
+_WALKS = 16
+_WALK_CAPACITIES = 256
+
+
+@dataclass
+class _Walk:
+    """Cuts that move along the line side by side, ``steps`` times. The ``trail`` has every place of the first.
+
+    Both functions take the number of steps left and the places. ``reach`` says how far each cut aims, and ``pick``
+    chooses from the boundaries before and after that. A greedy cut falls short by a ``lag`` on average.
+    """
+
+    places: np.ndarray
+    steps: int
+    reach: Callable[[int, np.ndarray], np.ndarray | int]
+    pick: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    lag: float = 0.0
+    trail: list[int] = field(default_factory=list)
+
+    def advance(self, groups: pa.Table, total: int) -> dict[str, list[int]]:
+        """The places and trail after as many steps as stay within these ``groups``."""
+        starts, ends = (np.sort(groups[name].to_numpy()) for name in ("start", "end"))
+        places, trail = self.places, []
+        for left in range(self.steps, 0, -1):
+            aims = np.clip(places + self.reach(left, places), 0, total)
+            holders = np.searchsorted(starts, aims, "right") - 1
+            start, end = starts[holders], ends[holders]
+            if ((aims < start) | (aims > end)).any():
+                break
+            places = self.pick(left, places, np.where(aims == end, end, start), np.where(aims == start, start, end))
+            trail.append(int(places[0]))
+        return {"places": places.tolist(), "trail": trail}
 
 
 class _Line:
-    """Looks up the boundaries of groups, which cover the bytes ``start`` to ``end`` of the line."""
-
-    def __init__(self, groups: DataFrame, total: int) -> None:
-        self.total, self._groups = total, groups
-        self._pages: dict[int, np.ndarray] = {}
-
-    def around(self, place: int, stride: int) -> tuple[int, int]:
-        """The nearest boundaries at or before and at or after ``place``. The next lookup is about ``stride`` away."""
-        if not 0 < place < self.total:
-            return (0, 0) if place <= 0 else (self.total, self.total)
-        if place // _PAGE_BYTES not in self._pages:
-            expected = [(place + step * stride) // _PAGE_BYTES for step in range(_PAGES_AT_ONCE // 3)]
-            self._fetch({page + side for page in expected for side in (-1, 0, 1)})
-        bounds = self._pages[place // _PAGE_BYTES]
-        return int(bounds[np.searchsorted(bounds, place, "right") - 1]), int(bounds[np.searchsorted(bounds, place)])
-
-    def _fetch(self, pages: set[int]) -> None:
-        overlaps = ((F.col("end") > page * _PAGE_BYTES) & (F.col("start") < (page + 1) * _PAGE_BYTES) for page in pages)
-        found = self._groups.where(reduce(operator.or_, overlaps)).select("start", "end").toArrow()
-        bounds = np.union1d(found["start"].to_numpy(), found["end"].to_numpy())
-        if len(self._pages) > _PAGES_KEPT:
-            self._pages.clear()
-        self._pages.update(dict.fromkeys(pages, bounds))
+    """The groups, which cover the bytes ``start`` to ``end`` of the line."""
+
+    def __init__(self, groups: DataFrame, total: int, median: int) -> None:
+        self.total, self._groups, self._page = total, groups, _PAGE_GROUPS * median
+        # A cut lands in a group in proportion to its size. The rare giants would only blur the forecast.
+        size = (F.col("end") - F.col("start")).cast("double")
+        moments = groups.where(size <= 4 * self._page).agg(*(F.sum(size**power) for power in (1, 2, 3))).first()
+        self.lag, self._jitter = moments[1] / moments[0] / 2, math.sqrt(moments[2] / moments[0] / 3)
+
+    def walk(self, *walks: _Walk) -> None:
+        """Take all steps. A walk that strays from its pages carries on in the next job from where it stands."""
+        total, page = self.total, self._page
+        pages = F.sequence(F.floor(F.col("start") / page), F.floor(F.col("end") / page))
+        while unfinished := [walk for walk in walks if walk.steps]:
+
+            def advance(key: tuple, groups: pa.Table) -> pa.Table:
+                number = key[0].as_py()
+                moved = {"walk": number} | unfinished[number].advance(groups, total)
+                return pa.Table.from_pylist([moved])
+
+            wanted = [self._expected_pages(walk) for walk in unfinished]
+            numbers, listed = np.repeat(np.arange(len(wanted)), list(map(len, wanted))), np.concatenate(wanted)
+            requests = self._groups.sparkSession.createDataFrame(pa.table({"walk": numbers, "page": listed}))
+            in_span = (F.col("end") >= int(listed.min()) * page) & (F.col("start") < int(listed.max() + 1) * page)
+            sent = self._groups.where(in_span).withColumn("page", F.explode(pages)).join(F.broadcast(requests), "page")
+            tasks = sent.select("walk", "start", "end").repartition(len(wanted), "walk").groupBy("walk")
+            schema = "walk bigint, places array<bigint>, trail array<bigint>"
+            for number, places, trail in tasks.applyInArrow(advance, schema).collect():
+                walk = unfinished[number]
+                walk.places, walk.steps, walk.trail = np.array(places), walk.steps - len(trail), walk.trail + trail
+
+    def _expected_pages(self, walk: _Walk) -> np.ndarray:
+        """The pages of the next cuts for certain, and of later ones within a margin that widens, the nearest first."""
+        reach, steps = walk.reach(walk.steps, walk.places), np.arange(min(walk.steps, _STEPS_AT_ONCE))
+        aims = walk.places + reach
+        later, margins = aims + steps[:, None] * (reach - walk.lag), 3 * self._jitter * np.sqrt(steps) + self._page
+        edges = np.clip([later.min(axis=1) - margins, later.max(axis=1) + margins], 0, self.total)
+        first, last = (edges // self._page).astype(np.int64)
+        # Where the margins of consecutive steps overlap, each step adds only the pages beyond those of the one before.
+        if np.min(reach) >= 0:
+            first[1:] = np.maximum(first[1:], last[:-1] + 1)
+        else:
+            last[1:] = np.minimum(last[1:], first[:-1] - 1)
+        counts = np.diff(np.minimum(np.cumsum(np.maximum(last - first + 1, 0)), _PAGES_AT_ONCE), prepend=0)
+        return np.union1d(np.clip(aims, 0, self.total) // self._page, ranges(first, counts))
+
+
+def _greedy(line: _Line, capacities: np.ndarray, shards: int, backwards: bool = False) -> _Walk:
+    """A walk that fills so many shards to each of the capacities, from either end of the line."""
+    sign, origins = -1 if backwards else 1, np.full_like(capacities, line.total if backwards else 0)
+
+    def within(left: int, places: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        return after if backwards else before
+
+    return _Walk(origins, shards, lambda left, places: sign * capacities, within, sign * line.lag)
 
 
 def _least_capacity(line: _Line, shards: int, largest_group: int) -> int:
-    def fits(capacity: int) -> bool:
-        reached = 0
-        for _ in range(shards):
-            reached = line.around(reached + capacity, capacity)[0]
-        return reached == line.total
-
     even = -(-line.total // shards)
-    capacities = range(max(even, largest_group), even + largest_group + 1)
-    return capacities[bisect_left(capacities, True, key=fits)]
+    low, enough = max(even, largest_group), even + largest_group
+    while low < enough:
+        spacing = max(-(-(enough - low) // _WALKS), _WALK_CAPACITIES)
+        tried = [np.arange(first, min(first + _WALK_CAPACITIES, enough)) for first in range(low, enough, spacing)]
+        walks = [_greedy(line, capacities, shards) for capacities in tried]
+        line.walk(*walks)
+        capacities, fits = np.concatenate(tried), np.concatenate([walk.places for walk in walks]) == line.total
+        low, enough = int(capacities[~fits].max(initial=low - 1)) + 1, int(capacities[fits].min(initial=enough))
+    return enough
 
 
 def _shard_starts(line: _Line, shards: int, capacity: int) -> list[int]:
     """Cut within ``capacity``. Where that leaves a choice, share the slack instead of starving the last shards."""
-    earliest = [line.total]
-    for _ in range(shards - 1):
-        earliest.append(line.around(earliest[-1] - capacity, -capacity)[1])
-    starts = [0]
-    for later_shards in range(shards - 1, 0, -1):
-        start = starts[-1]
-        share = -(-(line.total - start) // (later_shards + 1))
-        before, after = line.around(start + share, share)
-        nearest = before if before > start and start + share - before <= after - start - share else after
-        starts.append(min(max(nearest, earliest[later_shards]), line.around(start + capacity, capacity)[0]))
-    return starts
+    backwards = _greedy(line, np.array([capacity]), shards - 1, backwards=True)
+    line.walk(backwards)
+    total, earliest = line.total, backwards.trail
+
+    def share(later_shards: int, start: np.ndarray) -> np.ndarray:
+        return -(-(total - start) // (later_shards + 1))
+
+    def nearest(later_shards: int, start: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        closer = (before > start) & (2 * (start + share(later_shards, start)) <= before + after)
+        return np.maximum(np.where(closer | (after > start + capacity), before, after), earliest[later_shards - 1])
+
+    forwards = _Walk(np.array([0]), shards - 1, share, nearest)
+    line.walk(forwards)
+    return [0, *forwards.trail]
+
+
+def minimax_starts(extents: DataFrame, shards: int) -> tuple[DataFrame, list[int]]:
+    """Store the groups, which cover a line by ``start`` and ``end``, and give the place where each shard starts."""
+    size = F.col("end") - F.col("start")
+    figures = {"total": F.max("end"), "largest": F.max(size), "median": F.percentile_approx(size, 0.5, 100)}
+    groups, found = materialise_with(extents.orderBy("start"), **figures)
+    if not found["total"]:
+        return groups, [0] * shards
+    line = _Line(groups, found["total"], found["median"])
+    return groups, _shard_starts(line, shards, _least_capacity(line, shards, found["largest"]))
+
+
+def _last_at_most(values: list[int], limit: Column) -> Column:
+    """The place of the last of the ascending ``values`` that is at most ``limit``, by binary search."""
+    listed = constant(values, "array<bigint>")
+
+    def onward(place: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, place + stride) <= limit, place + stride).otherwise(place)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(values).bit_length()))]), F.lit(0), onward)
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, payload: Mapping[str, Column] | None = None) -> DataFrame:
@@ -103,12 +195,10 @@ def shard_documents(docs: DataFrame, shards: int = 8, payload: Mapping[str, Colu
         F.max(F.col("size_before") + F.col("size")).alias("end"),
         F.min("rows_before").alias("first_row"),
     )
-    largest = F.max(F.col("end") - F.col("start"))
-    groups, found = materialise_with(extents.drop("group").orderBy("start"), largest=largest)
-    line = _Line(groups, totals["size"])
-    starts = _shard_starts(line, shards, _least_capacity(line, shards, found["largest"] or 0))
-    first_rows = dict(groups.where(F.col("start").isin(starts)).select("start", "first_row").collect())
-    shard = F.size(F.filter(constant(starts, "array<bigint>"), lambda start: start <= F.col("size_before"))) - 1
+    groups, starts = minimax_starts(extents.drop("group"), shards)
+    opens_shard = F.get(constant(starts, "array<bigint>"), _last_at_most(starts, F.col("start"))) == F.col("start")
+    first_rows = dict(groups.where(opens_shard).select("start", "first_row").collect())
+    shard = _last_at_most(starts, F.col("size_before"))
     first_row = F.get(constant([first_rows.get(start) for start in starts], "array<bigint>"), "shard")
     slot = (F.col("rows_before") - first_row).alias("slot")
     return lined.withColumn("shard", shard).select("doc_id", "size", "payload.*", "shard", slot)

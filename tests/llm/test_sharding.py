@@ -4,11 +4,14 @@ from collections import Counter
 from functools import cache
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import GroupedData
 
 from tallyhall.llm import sharding
-from tallyhall.llm.sharding import run_sharding, shard_documents, write_shards
+from tallyhall.llm.sharding import minimax_starts, run_sharding, shard_documents, write_shards
 from tests.llm.corpus import arrow_documents, documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import session_settings
 
@@ -39,7 +42,8 @@ def checked_loads(rows, shards):
 
 @pytest.mark.parametrize("shards", [1, 3, 8])
 def test_the_largest_shard_is_as_small_as_can_be(spark, monkeypatch, shards):
-    monkeypatch.setattr(sharding, "_PAGE_BYTES", 256)
+    monkeypatch.setattr(sharding, "_PAGE_GROUPS", 1)
+    monkeypatch.setattr(sharding, "_STEPS_AT_ONCE", 4)
     chance = random.Random(shards)
     texts = [prose(number, chance.choice([3, 40, 300])) for number in range(70)]
     docs = documents(spark, list(enumerate(chance.choices(texts, k=120))))
@@ -47,6 +51,18 @@ def test_the_largest_shard_is_as_small_as_can_be(spark, monkeypatch, shards):
         assert len(checked_loads(shard_documents(docs, shards).collect(), shards)) == shards
 
 
+def test_thousands_of_shards_take_few_jobs_and_stay_minimax(spark, monkeypatch):
+    ends = np.cumsum(np.random.default_rng(0).lognormal(6, 1, 300_000).astype(np.int64) + 1)
+    jobs, apply = [], GroupedData.applyInArrow
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *arguments: jobs.append(1) or apply(*arguments))
+    _, starts = minimax_starts(spark.createDataFrame(pa.table({"start": np.append(0, ends[:-1]), "end": ends})), 8192)
+    assert len(starts) == 8192 and np.isin(starts[1:], ends).all() and len(jobs) <= 24
+    smaller, reached = np.diff([*starts, ends[-1]]).max() - 1, 0
+    for _ in starts:
+        reached = ends[np.searchsorted(ends, reached + smaller, "right") - 1]
+    assert reached < ends[-1]
+
+
 def test_a_hot_group_leaves_no_shard_empty(spark):
     rows = [(doc_id, prose(doc_id if doc_id % 3 else "hot", 30)) for doc_id in range(150)]
     assert len(checked_loads(shard_documents(documents(spark, rows)).collect(), 8)) == 8
