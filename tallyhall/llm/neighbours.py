@@ -1,50 +1,56 @@
 """Nearest neighbours by cosine, as a block matrix join over int8 codes.
 
-Queries and corpus are dealt into blocks of bounded size, and each pair of blocks is one piece of work. There, tiles
-of int8 products estimate every cosine to within a proven quantisation error. Only pairs whose upper bound reaches a
-query's current k-th best are recomputed in double precision and pushed on its heap, so no true neighbour is lost.
+Queries and corpus are quantised once, into packed *tiles* of int8 codes with proven error bounds. Tiles are dealt into
+blocks of bounded size, and each pair of blocks is one piece of work. Its int8 products bound every cosine from both
+sides. A query's k-th best lower bound is its *floor*, and it goes on only to the tiles whose upper bound reaches that.
+Only there do floats come in: the surviving pairs are recomputed in double precision and merged by heaps, so no true
+neighbour is lost. A crowd of like vectors thus costs a row per query and tile, never one per pair.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.llm.rows import constant
 from tallyhall.operators.ranking import top_rows
-from tallyhall.workspace import materialise, task_count
+from tallyhall.operators.skew import look_up
+from tallyhall.workspace import concurrently, materialise, task_count, temporary_stages
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _VALUES_RESCORED_AT_ONCE = 1 << 20
+_CODED = {"ids": np.int64, "codes": np.int8, "steps": np.float32, "errors": np.float64}
+_BOUNDS = pa.schema({"vec_id": pa.int64(), "tile": pa.int64(), "high": pa.float64(), "lows": pa.list_(pa.float64())})
+_SCORES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
-class _Block(NamedTuple):
+class _Tile(NamedTuple):
     """Vectors whose directions are ``steps * codes`` to within a distance of ``errors``."""
 
     ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
     codes: np.ndarray
     steps: np.ndarray
     errors: np.ndarray
 
-    def tiles(self, rows: int) -> Iterator["_Block"]:
-        for first in range(0, len(self.ids), rows):
-            yield self._make(part[first : first + rows] for part in self)
+    @classmethod
+    def unpacked(cls, row: dict) -> "_Tile":
+        tile = cls(*(np.frombuffer(row[name], kind) for name, kind in _CODED.items()))
+        return tile._replace(codes=tile.codes.reshape(len(tile.ids), -1))
+
+
+# --- Inside a task ---
 
 
 def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    table = table.sort_by("vec_id")
-    values = table["embedding"].combine_chunks().flatten().to_numpy()
-    return table["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(table), -1)
+    return table["vec_id"].to_numpy(), table["embedding"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
-def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: float) -> tuple[np.ndarray, np.ndarray]:
     """Keep the ``count`` least ids of each distinct vector; ties go to them, so later copies can never be listed."""
     _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
     order = np.argsort(kinds, kind="stable")
@@ -52,54 +58,84 @@ def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.
     return ids[early], vectors[early]
 
 
-def _quantise(ids: np.ndarray, vectors: np.ndarray) -> _Block:
-    # Scaling by a power of two changes no cosine and keeps the squares within range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as doubles, and their norms. A power of two changes no cosine and keeps the squares within range."""
+    vectors = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def _quantise(ids: np.ndarray, vectors: np.ndarray) -> _Tile:
+    vectors, norms = _scaled(vectors)
     directions = vectors / norms[:, None]
     steps = (np.abs(directions).max(axis=1) / 127).astype(np.float32)
     codes = np.rint(directions / steps[:, None]).astype(np.int8)
-    return _Block(ids, vectors, norms, codes, steps, np.linalg.norm(directions - codes * steps[:, None], axis=1))
+    return _Tile(ids, codes, steps, np.linalg.norm(directions - codes * steps[:, None], axis=1))
+
+
+def _pack(table: pa.Table, copies: float) -> pa.Table:
+    """One row for a tile: its codes and, in a column that the block join never reads, its ``floats``."""
+    ids, vectors = _first_copies(*_read(table.sort_by("vec_id")), copies)
+    packed = {name: [part.tobytes()] for name, part in _quantise(ids, vectors)._asdict().items()}
+    floats = pa.ListArray.from_arrays([0, vectors.size], vectors.ravel())
+    return pa.table({"width": table["width"][:1], "tile": table["tile"][:1], **packed, "floats": floats})
 
 
-def _survivors(queries: _Block, candidates: _Block, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of one tile that may be among the ``k`` best, given each query's k-th best exact score so far."""
+def _estimates(queries: _Tile, candidates: _Tile) -> tuple[np.ndarray, np.ndarray]:
+    """The int8 estimate of every cosine, and per query the margin within which they are right."""
     # BLAS has no int8 kernel, so the codes are widened. The margin's last term covers any rounding that this brings.
     estimates = queries.codes.astype(np.float32) @ candidates.codes.astype(np.float32).T
     estimates *= queries.steps[:, None]
     estimates *= candidates.steps
     estimates[queries.ids[:, None] == candidates.ids] = -np.inf
     margins = queries.errors + (1 + queries.errors) * candidates.errors.max() + (queries.codes.shape[1] + 8) * 2.0**-22
-    if len(candidates.ids) >= k and np.isinf(floors).any():
-        floors = np.maximum(floors, np.partition(estimates, -k, axis=1)[:, -k] - margins)
-    return np.nonzero(estimates > (floors - margins).astype(np.float32)[:, None])
-
-
-def _best(queries: _Block, corpus: _Block, k: int) -> list[list[tuple[float, int]]]:
-    """For each query, a heap of its ``k`` best ``(score, -vec_id)`` in ``corpus``."""
-    heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
-    at_once = math.ceil(_VALUES_RESCORED_AT_ONCE / queries.codes.shape[1])
-    for tile in corpus.tiles(_TILE_CANDIDATES):
-        floors = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-        survivors = _survivors(queries, tile, floors, k)
+    return estimates, margins
+
+
+def _greatest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` greatest of each row, the least of them first; minus infinity where there are fewer."""
+    if values.shape[1] < k:
+        values = np.pad(values, ((0, 0), (k, 0)), constant_values=-np.inf)
+    return np.partition(values, -k, axis=1)[:, -k:]
+
+
+def _bound_blocks(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
+    """Per query, the tiles that this block cannot rule out, with their best upper bound and ``k`` best lower ones."""
+    tiles, found = list(map(_Tile.unpacked, corpus.to_pylist())), [_BOUNDS.empty_table()]
+    for asking in map(_Tile.unpacked, queries.to_pylist() if tiles else []):
+        highs, lows = np.empty((len(asking.ids), len(tiles))), np.empty((len(asking.ids), len(tiles), k))
+        for place, tile in enumerate(tiles):
+            estimates, margins = _estimates(asking, tile)
+            best = _greatest(estimates, k)
+            highs[:, place], lows[:, place] = best.max(axis=1) + margins, best - margins[:, None]
+        rows, places = np.nonzero(highs >= _greatest(lows.reshape(len(lows), -1), k)[:, :1])
+        columns = asking.ids[rows], corpus["tile"].take(places), highs[rows, places], list(lows[rows, places])
+        found.append(pa.table(list(columns), schema=_BOUNDS))
+    return pa.concat_tables(found)
+
+
+def _rescore(visits: pa.Table, packed: pa.Table, k: int) -> pa.Table:
+    """For each query that visits a tile, the heap of its ``k`` best exact scores among the pairs that survive."""
+    tile, found = _Tile.unpacked(packed.drop_columns("floats").to_pylist()[0]), []
+    vectors, norms = _scaled(packed["floats"][0].values.to_numpy().reshape(len(tile.ids), -1))
+    at_once = math.ceil(_VALUES_RESCORED_AT_ONCE / vectors.shape[1])
+    for start in range(0, len(visits), _TILE_QUERIES):
+        some = visits.slice(start, _TILE_QUERIES)
+        ids, asked = _read(some)
+        estimates, margins = _estimates(_quantise(ids, asked), tile)
+        survivors = np.nonzero(estimates > (some["floor"].to_numpy() - margins).astype(np.float32)[:, None])
+        (asked, asked_norms), heaps = _scaled(asked), [[] for _ in ids]
         for first in range(0, len(survivors[0]), at_once):
             rows, columns = (side[first : first + at_once] for side in survivors)
-            products = (queries.vectors[rows] * tile.vectors[columns]).sum(axis=1)
-            scores = products / (queries.norms[rows] * tile.norms[columns])
+            scores = (asked[rows] * vectors[columns]).sum(axis=1) / (asked_norms[rows] * norms[columns])
             for row, score, vec_id in zip(rows.tolist(), scores.tolist(), tile.ids[columns].tolist()):
                 push = heapq.heappush if len(heaps[row]) < k else heapq.heappushpop
                 push(heaps[row], (score, -vec_id))
-    return heaps
+        for query_id, heap in zip(ids.tolist(), heaps):
+            found += ({"query_id": query_id, "vec_id": -negated, "score": score} for score, negated in heap)
+    return pa.Table.from_pylist(found, _SCORES)
 
 
-def _search_blocks(queries: pa.Table, corpus: pa.Table, k: int) -> pa.Table:
-    found = []
-    if len(queries) and len(corpus):
-        candidates = _quantise(*_first_copies(*_read(corpus), k + 1))
-        for tile in _quantise(*_read(queries)).tiles(_TILE_QUERIES):
-            for query_id, heap in zip(tile.ids.tolist(), _best(tile, candidates, k)):
-                found += ({"query_id": query_id, "vec_id": -negated, "score": score} for score, negated in heap)
-    return pa.Table.from_pylist(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+# --- The join ---
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -109,11 +145,65 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return materialise(single.withColumn("width", F.size("embedding")))
 
 
-def _block_counts(vectors: DataFrame, block_values: int, at_least: int) -> Column:
-    """How many blocks the vectors of a row's ``width`` are dealt into. One row per distinct width is collected."""
-    counts = vectors.groupBy("width").count().collect()
-    blocks = {width: max(math.ceil(width * count / block_values), at_least) for width, count in counts}
-    return F.coalesce(F.try_element_at(constant(blocks, "map<string, int>"), F.col("width").cast("string")), F.lit(1))
+class _Side(NamedTuple):
+    """The usable ``vectors`` of a table, their packed ``tiles``, and how many ``blocks`` a row's ``width`` makes."""
+
+    vectors: DataFrame
+    tiles: DataFrame
+    blocks: Column
+
+
+def _side(table: DataFrame, tile_rows: int, block_values: int, least_blocks: int, copies: float) -> _Side:
+    """One row per distinct width is collected. A tile keeps at most so many ``copies`` of a vector."""
+    vectors = _usable(table)
+    counts = dict(vectors.groupBy("width").count().collect())
+    blocks = {width: max(math.ceil(width * count / block_values), least_blocks) for width, count in counts.items()}
+    tiles = {width: blocks[width] * math.ceil(count / blocks[width] / tile_rows) for width, count in counts.items()}
+
+    def of_width(numbers: dict[int, int]) -> Column:
+        listed = F.try_element_at(constant(numbers, "map<string, bigint>"), F.col("width").cast("string"))
+        return F.coalesce(listed, F.lit(1))
+
+    coded, floats = (f"{name} binary" for name in _CODED), vectors.schema["embedding"].dataType.simpleString()
+    schema = ", ".join(["width int, tile bigint", *coded, f"floats {floats}"])
+    dealt = _in_tasks(vectors.withColumn("tile", F.pmod(F.hash("vec_id"), of_width(tiles))), "width", "tile")
+    return _Side(vectors, materialise(dealt.applyInArrow(lambda tile: _pack(tile, copies), schema)), of_width(blocks))
+
+
+def _in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """These groups are much work for their bytes, so they are not left to be coalesced by size."""
+    tasks = max(task_count(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _visits(asking: _Side, searched: _Side, k: int) -> DataFrame:
+    """The int8 join: each query, as ``vec_id``, with its ``floor`` and every ``tile`` that may hold a neighbour."""
+    blocks = {"query_block": asking.blocks, "corpus_block": searched.blocks}
+
+    def dealt(side: _Side, own: str, opposite: str) -> GroupedData:
+        placed = side.tiles.drop("floats").withColumn(own, F.col("tile") % blocks[own])
+        return _in_tasks(placed.withColumn(opposite, _each_below(blocks[opposite])), "width", *blocks)
+
+    pairs = dealt(asking, "query_block", "corpus_block").cogroup(dealt(searched, "corpus_block", "query_block"))
+    bounds = pairs.applyInArrow(lambda one, other: _bound_blocks(one, other, k), from_arrow_schema(_BOUNDS))
+    bounds = materialise(bounds)
+    lows = top_rows(bounds.select("vec_id", F.explode("lows").alias("floor")), ["vec_id"], [F.desc("floor")], k)
+    floored = bounds.join(lows.where(F.col("rank") == k), "vec_id")
+    return floored.where(F.col("high") >= F.col("floor")).select("vec_id", "tile", "floor")
+
+
+def _exact_scores(visits: DataFrame, tiles: DataFrame, k: int, block_values: int) -> DataFrame:
+    """A tile's floats travel once for each lane of its visitors, and a lane is as large as a block."""
+    tile, lane = ["width", "tile"], ["width", "tile", "lane"]
+    loads = materialise(visits.groupBy(*tile).agg(F.ceil(F.sum("width") / block_values).alias("lanes")))
+    visitors = look_up(visits, loads, tile, "vec_id").withColumn("lane", F.pmod(F.hash("vec_id"), F.col("lanes")))
+    visited = tiles.join(loads, tile).withColumn("lane", _each_below(F.col("lanes")))
+    pairs = _in_tasks(visitors.drop("lanes"), *lane).cogroup(_in_tasks(visited.drop("lanes"), *lane))
+    return pairs.applyInArrow(lambda one, other: _rescore(one, other, k), from_arrow_schema(_SCORES))
 
 
 def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 5, block_values: int = 1 << 21) -> DataFrame:
@@ -126,25 +216,16 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 5, block_
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    spark = corpus.sparkSession
-    queries, corpus = _usable(queries), _usable(corpus)
-    counts = {
-        "query_block": _block_counts(queries, block_values, 1),
-        "corpus_block": _block_counts(corpus, block_values, task_count(spark)),
-    }
-    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def dealt(vectors: DataFrame, own: str, opposite: str):
-        placed = vectors.withColumn(own, F.pmod(F.hash("vec_id"), counts[own]))
-        copies = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), counts[opposite] - 1)))
-        return copies.repartition(tasks, "width", *counts).groupBy("width", *counts)
-
-    pairs = dealt(queries, "query_block", "corpus_block").cogroup(dealt(corpus, "corpus_block", "query_block"))
-    heaps = pairs.applyInArrow(
-        lambda asking, searched: _search_blocks(asking, searched, k), "query_id bigint, vec_id bigint, score double"
-    )
-    ranked = top_rows(heaps, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    with temporary_stages(corpus.sparkSession, free_shuffles=True) as keep:
+        asking, searched = concurrently(
+            corpus.sparkSession,
+            lambda: _side(queries, _TILE_QUERIES, block_values, 1, math.inf),
+            lambda: _side(corpus, _TILE_CANDIDATES, block_values, task_count(corpus.sparkSession), k + 1),
+        )
+        visits = materialise(_visits(asking, searched, k).join(asking.vectors, "vec_id"))
+        heaps = _exact_scores(visits, searched.tiles, k, block_values)
+        ranked = top_rows(heaps, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+        return keep(ranked.select("query_id", "rank", "vec_id", "score"))
 
 
 # --- Jobs ---
