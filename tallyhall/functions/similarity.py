@@ -2,7 +2,7 @@
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,6 +17,8 @@ ALPHABET = string.ascii_lowercase + string.digits + " "
 # Covers the rounding in a score's ceiling.
 SLACK = 1e-9
 _KEYS_AT_ONCE = 128
+# Scoring this many names one by one is quicker than a closer look at them all.
+_FEW_NAMES = 12
 # Weights in percent for comparing rearranged words, and for comparing with part of a name that is much or far longer.
 REARRANGED, PARTIAL, FAR_PARTIAL = 95, 90, 60
 MUCH_LONGER, FAR_LONGER = 1.5, 8
@@ -155,29 +157,91 @@ def weighted_ceilings(keys: Sequence[str], envelopes: np.ndarray, share_word: np
     return np.maximum.reduce([as_typed, alike * REARRANGED * _share(2 * letters, compared), unlike * in_part]) + SLACK
 
 
+class _Subsequences:
+    """The method of ``_ratio`` for many pairs of ``texts`` at once, in 64 bits. Later letters count as matched."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.lengths = np.array(list(map(len, texts)), np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.letters = np.frombuffer("".join(texts).encode(), np.uint8)
+        self.masks, owners = np.zeros((len(texts), 128), np.uint64), np.repeat(np.arange(len(texts)), self.lengths)
+        places = (np.arange(len(owners)) - self.starts[owners]).astype(np.uint64)
+        np.bitwise_or.at(self.masks, (owners, self.letters), np.uint64(1) << places)
+
+    def longest(self, short: np.ndarray, long: np.ndarray, by_substring: np.ndarray | bool) -> np.ndarray:
+        """The most letters that each short text has in order with the long one, or with a substring of its length."""
+        widths = np.where(by_substring, self.lengths[short], self.lengths[long])
+        counts = self.lengths[long] - widths + 1
+        firsts, pairs = np.cumsum(counts) - counts, np.repeat(np.arange(len(short)), counts)
+        starts, rows = np.arange(len(pairs)) + (self.starts[long] - firsts)[pairs], 128 * short[pairs]
+        unmatched, widths = ~np.zeros(len(pairs), np.uint64), widths[pairs]
+        for step in range(widths.max()):
+            hits = unmatched & self.masks.take(rows + self.letters.take(starts + step, mode="clip") * (step < widths))
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        return np.maximum.reduceat(np.bitwise_count(~unmatched), firsts) + np.maximum(self.lengths[short] - 64, 0)
+
+
+class OrderCeilings:
+    """Closer ceilings on the weighted score of pairs of ``texts``, from the order of their letters."""
+
+    def __init__(self, texts: Sequence[str]):
+        self.typed = _Subsequences(texts)
+        self.sorted = _Subsequences([" ".join(sorted(text.split())) for text in texts])
+        self.distinct = np.array([len(" ".join(set(text.split()))) for text in texts])
+
+    def of(self, text: int, others: np.ndarray, share_word: np.ndarray) -> np.ndarray:
+        lengths = self.typed.lengths
+        short = np.where(lengths[others] < lengths[text], others, text)
+        long = others + text - short
+        unlike, far = lengths[long] >= MUCH_LONGER * lengths[short], lengths[long] > FAR_LONGER * lengths[short]
+        part, in_order = (form.longest(short, long, unlike & ~far) for form in (self.typed, self.sorted))
+        compared = np.where(unlike, 2 * lengths[short], self.distinct[short] + self.distinct[long])
+        by_words = REARRANGED / 100 * np.maximum(share_word, _share(2 * in_order, compared))
+        in_part = np.where(far, FAR_PARTIAL, PARTIAL) * np.maximum(_share(part, lengths[short]), by_words)
+        as_typed = _share(2 * self.typed.longest(short, long, False), lengths[short] + lengths[long])
+        return np.maximum(100 * as_typed, np.where(unlike, in_part, 100 * by_words)) + SLACK
+
+
+def _best_first(
+    key: str, names: Sequence[str], limits: np.ndarray, closer: Callable, needed: float, best_only: bool
+) -> dict[int, float]:
+    """Score names from the highest limit down until no other can count. If the first leaves many, look ``closer``."""
+    scores, waiting = {}, np.flatnonzero(limits >= needed)
+    for count in (1, len(names)):
+        waiting = waiting[limits[waiting] >= needed]
+        if count > 1 and len(waiting) > _FEW_NAMES:
+            limits[waiting] = np.minimum(limits[waiting], closer(waiting))
+        taken, waiting = np.split(waiting[np.lexsort((waiting, -limits[waiting]))], [count])
+        for place in taken:
+            if limits[place] < needed:
+                break
+            loses_ties = best_only and place > min(scores, default=place)
+            if loses_ties and limits[place] < needed + 2 * SLACK:
+                continue
+            score = weighted_score(key, names[place])
+            if score > needed or (score == needed and not loses_ties):
+                scores, needed = ({}, score) if best_only else (scores, needed)
+                scores[place] = score
+    return scores
+
+
 def weighted_matches(
     keys: Sequence[str], names: Sequence[str], min_scores: np.ndarray | float, best_only: bool
 ) -> Iterator[tuple[int, int, float]]:
-    """The places and score of each key and name that reach the key's cutoff; or only of its first best name.
-
-    Names are scored from the highest ceiling down, until no other can count.
-    """
+    """The places and score of each key and name that reach the key's cutoff; or only of its first best name."""
     envelopes, min_scores, holders = envelopes_of(names), np.broadcast_to(min_scores, len(keys)), defaultdict(list)
     for place, name in enumerate(names):
         for word in name.split():
             holders[word].append(place)
     for first in range(0, len(keys), _KEYS_AT_ONCE):
         some = keys[first : first + _KEYS_AT_ONCE]
-        share_word = np.zeros((len(some), len(names)), bool)
+        share_word, by_order = np.zeros((len(some), len(names)), bool), OrderCeilings([*names, *some])
         for marks, key in zip(share_word, some):
             marks[[place for word in key.split() for place in holders.get(word, ())]] = True
-        ceilings = weighted_ceilings(some, envelopes, share_word)
-        for row, (limits, order) in enumerate(zip(ceilings, np.argsort(-ceilings)), first):
-            needed, scores = min_scores[row], {}
-            for place in order:
-                if limits[place] < needed:
-                    break
-                scores[place] = weighted_score(keys[row], names[place])
-                needed = max(needed, scores[place]) if best_only else needed
-            reached = sorted(place for place, score in scores.items() if score >= needed)
-            yield from ((row, place, scores[place]) for place in reached[: 1 if best_only else None])
+        for row, limits in enumerate(weighted_ceilings(some, envelopes, share_word)):
+
+            def closer(places: np.ndarray) -> np.ndarray:
+                return by_order.of(len(names) + row, places, share_word[row, places])
+
+            scores = _best_first(some[row], names, limits, closer, min_scores[first + row], best_only)
+            yield from ((first + row, place, score) for place, score in scores.items())

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhall.functions.similarity import edit_ceilings, envelopes_of, weighted_ceilings
+from tallyhall.functions import similarity
+from tallyhall.functions.similarity import OrderCeilings, edit_ceilings, envelopes_of, weighted_ceilings
 from tallyhall.operators import block_search
 from tallyhall.operators.block_search import KeyBlocks
 from tallyhall.operators.name_matching import OfficialNames
@@ -18,7 +19,7 @@ from tallyhall.operators.weighted_join import candidate_pairs, describe_sides
 from tests import brute_force
 from tests.support import assert_same_rows
 
-keys = st.lists(st.text("abc1", min_size=1, max_size=7), max_size=7).map(" ".join)
+keys = st.lists(st.text("abc1", min_size=1, max_size=12), max_size=9).map(" ".join)
 
 
 def column_of(spark, name, values):
@@ -83,9 +84,21 @@ def test_no_name_scores_above_its_own_ceiling_or_that_of_its_block(key, names):
     weighted = np.array([brute_force.weighted_score(key, name) for name in names])
     by_edits = np.array([brute_force.name_score(key, name) for name in names])
     assert (weighted <= np.minimum(weighted_ceilings([key], alone, share_word), weighted_ceilings([key], block))).all()
+    assert (weighted <= OrderCeilings([*names, key]).of(len(names), np.arange(len(names)), share_word[0])).all()
     assert (by_edits <= np.minimum(edit_ceilings([key], alone), edit_ceilings([key], block))).all()
 
 
+def test_text_that_resembles_no_name_gets_the_first_best_one_by_few_scores(monkeypatch):
+    chance, score, scored = random.Random(4), similarity.weighted_score, []
+    names = [*invented_names(chance, 300, "etaoinsh"), "ash " * 19 + "elm", ""]
+    typed = [name[: chance.randint(0, 12)].strip() for name in invented_names(chance, 40, "etaoinsh")]
+    typed += ["oak park", "elm " + "as h" * 18]
+    expected = [max(range(len(names)), key=lambda place: score(text, names[place])) for text in typed]
+    monkeypatch.setattr(similarity, "weighted_score", lambda *pair: scored.append(pair) or score(*pair))
+    assert [place for _, place, _ in similarity.weighted_matches(typed, names, 0, best_only=True)] == expected
+    assert len(scored) < 0.05 * len(typed) * len(names)
+
+
 @pytest.mark.parametrize(
     "scorer, score, shelves", [("edits", brute_force.name_score, 6), ("weighted", brute_force.weighted_score, 12)]
 )
