@@ -1,13 +1,13 @@
 """Runs that publish many tables at once: the programme, grant and diversity reports.
 
-Inputs are read once per run and independent tables are written side by side. Every table is replaced whole, so running
-again after a stop is all the recovery there is.
+Inputs are read once per run and independent tables are written side by side. A report's tables are replaced together
+or not at all, so running again after a stop is all the recovery there is.
 """
 
 import json
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +51,7 @@ from tallyhall.settings import (
     MediaSettings,
     parse_settings,
 )
-from tallyhall.sinks.published import publish_csv, table_folder
+from tallyhall.sinks.published import publish_csv, publish_together, table_folder
 from tallyhall.sources.tables import SCHEMAS
 from tallyhall.workspace import concurrently, materialise, output_folder
 
@@ -79,17 +79,16 @@ def _check_row(name: str, table: DataFrame) -> DataFrame:
     return table.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), check_sum.alias("check_sum"))
 
 
-def run_programme_report(
+def _publish_programme_tables(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
-    hand_set: HandSetFigures = HAND_SET,
-    media: MediaSettings = MEDIA,
-    as_of: date = AS_OF,
-    log_wards: LogWardSettings = LOG_WARDS,
+    hand_set: HandSetFigures,
+    media: MediaSettings,
+    as_of: date,
+    log_wards: LogWardSettings,
+    output: str,
 ) -> DataFrame:
-    """Publish all eleven programme tables, and return each one's row count and check sum as published."""
-    job = (spark, data_dir, output_folder(spark, output_dir))
+    job = (spark, data_dir, output)
 
     def school_tables() -> dict[str, DataFrame]:
         by_school = run_entity_engagement_counts(*job)
@@ -116,6 +115,20 @@ def run_programme_report(
     return reduce(DataFrame.unionByName, checks)
 
 
+def run_programme_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hand_set: HandSetFigures = HAND_SET,
+    media: MediaSettings = MEDIA,
+    as_of: date = AS_OF,
+    log_wards: LogWardSettings = LOG_WARDS,
+) -> DataFrame:
+    """Publish all eleven programme tables, and return each one's row count and check sum as published."""
+    publish = partial(_publish_programme_tables, spark, data_dir, hand_set, media, as_of, log_wards)
+    return publish_together(spark, output_folder(spark, output_dir), CHECK_COLUMNS, publish)
+
+
 # --- The grant and diversity reports ---
 
 
@@ -128,6 +141,10 @@ def _tally(table: DataFrame, report: str, value: Column, counted: bool = True) -
     )
 
 
+def _grant_tables(grants: GrantSettings) -> list[str]:
+    return ["theme_tables", "area_metrics", *(f"{strand}_summary" for strand in grants.strands)]
+
+
 def _publish_grant_tables(
     metrics: DataFrame, wards: DataFrame, output: str, grants: GrantSettings, theme_check: str = "value"
 ) -> DataFrame:
@@ -155,10 +172,14 @@ def publish_grant_report(
     """
     metrics = read_metrics(spark, workbooks_path, output, grants)
     wards = spark.read.schema(SCHEMAS["wards"]).parquet(wards_path)
-    tallies = _publish_grant_tables(metrics, wards, output, grants)
-    return tallies.groupBy(F.col("workbook_id").alias("file_id"), "report").agg(
-        F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("value_sum")
-    )
+
+    def publish(drafts: str) -> DataFrame:
+        tallies = _publish_grant_tables(metrics, wards, drafts, grants)
+        return tallies.groupBy(F.col("workbook_id").alias("file_id"), "report").agg(
+            F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("value_sum")
+        )
+
+    return publish_together(spark, output, _grant_tables(grants), publish)
 
 
 def publish_diversity_report(
@@ -211,24 +232,27 @@ def run_configured_reports(
     text = files.read_text(spark, settings_path) if settings_path else corrected.read_text("utf-8")
     settings = parse_settings(json.loads(text))
     grants, log_wards = settings.get("grants", GRANTS), settings.get("log_wards", LOG_WARDS)
-    output = output_folder(spark, output_dir)
 
     rows = spark.read.schema(SCHEMAS["grant_rows"]).parquet(f"{data_dir}/grant_rows.parquet")
     wards = spark.read.schema(SCHEMAS["wards"]).parquet(f"{data_dir}/wards.parquet")
     metrics = clean_metric_sheets(rows, grants)
-    diversity_path = table_folder(spark, output, "applied_vs_funded")
-    tallies, diversity, coverage = concurrently(
-        spark,
-        lambda: _publish_grant_tables(metrics, wards, output, grants, theme_check="row_total"),
-        lambda: publish_by_theme(applied_vs_funded(metrics, grants), diversity_path, "strand"),
-        lambda: run_area_coverage(spark, data_dir, output, log_wards),
-    )
-    return (
-        tallies.union(_tally(diversity, "applied_vs_funded", F.col("applied") + F.col("funded")))
-        .union(_tally(coverage.withColumn("workbook_id", F.lit(None)), "area_coverage", F.col("pupil_engagements")))
-        .groupBy("report", F.coalesce(F.col("workbook_id").cast("string"), F.lit("all")).alias("unit"))
-        .agg(F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("check_sum"))
-    )
+
+    def publish(drafts: str) -> DataFrame:
+        tallies, diversity, coverage = concurrently(
+            spark,
+            lambda: _publish_grant_tables(metrics, wards, drafts, grants, theme_check="row_total"),
+            lambda: publish_by_theme(applied_vs_funded(metrics, grants), f"{drafts}/applied_vs_funded", "strand"),
+            lambda: run_area_coverage(spark, data_dir, drafts, log_wards).withColumn("workbook_id", F.lit(None)),
+        )
+        return (
+            tallies.union(_tally(diversity, "applied_vs_funded", F.col("applied") + F.col("funded")))
+            .union(_tally(coverage, "area_coverage", F.col("pupil_engagements")))
+            .groupBy("report", F.coalesce(F.col("workbook_id").cast("string"), F.lit("all")).alias("unit"))
+            .agg(F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("check_sum"))
+        )
+
+    tables = [*_grant_tables(grants), "applied_vs_funded", "area_coverage"]
+    return publish_together(spark, output_folder(spark, output_dir), tables, publish)
 
 
 def run_ward_scorer_impact(

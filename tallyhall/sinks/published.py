@@ -12,7 +12,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall import files
-from tallyhall.workspace import output_folder
+from tallyhall.workspace import materialise, output_folder
 
 # Whatever the cluster's defaults, replace every folder of an earlier run and mark success.
 REPLACE_ALL = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
@@ -151,6 +151,19 @@ def publish_parquet(table: DataFrame, path: str, folders: Sequence[str] = ()) ->
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def publish_together(
+    spark: SparkSession, output: str, names: Iterable[str], job: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Have ``job`` publish the tables ``names`` into a folder of drafts, and replace those of ``output`` all or none.
+
+    The job's result is computed before the swap, so it should be a summary rather than the tables themselves.
+    """
+    with Publication(spark, output) as publication:
+        for name in names:
+            publication.draft(name)
+        return materialise(job(publication.drafts.path))
+
+
 # --- Folder names ---
 
 

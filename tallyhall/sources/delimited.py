@@ -17,7 +17,8 @@ from tallyhall.sources.paths import PathPattern
 
 # A field is an optional quoted part, which may hold anything, then plain text up to a separator or line end.
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^<sep>\r\n]++|\r(?!\n))*+"
+LONE_RETURN = r"\r(?!\n)"
+_FIELD = rf"(?:{_QUOTED})?+(?:[^<sep>\r\n]++|{LONE_RETURN})*+"
 FIELDS = rf"{_FIELD}(?:<sep>{_FIELD})*+"
 _RECORD = rf"(?:\r?\n)*+(?!\z)({FIELDS})"
 

@@ -11,7 +11,7 @@ problem              outcome
 ``invalid_path``     skipped      It would fit a feed, but a named part is not valid.
 ``ambiguous_path``   refused      It can be read in two ways.
 ``no_header``        empty        It holds nothing but empty lines.
-``unreadable``       refused      It cannot be unpacked, or a quote is never closed.
+``unreadable``       refused      It cannot be unpacked or cut into whole records.
 ``not_utf8``         refused      It is in another encoding.
 ``missing_header``   refused      A column that nothing else fills is not there.
 ``repeated_header``  refused      A column is there twice, by any of its names.

@@ -5,6 +5,7 @@ line ending for a whole file. Here the listing is a table, and a task streams a
 ``sources.delimited`` then parses. The folders must be on a shared mount, HDFS, S3 or GCS, which Arrow can reach.
 """
 
+import codecs
 import io
 import math
 import re
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhall import files
-from tallyhall.sources.delimited import FIELDS
+from tallyhall.sources.delimited import FIELDS, LONE_RETURN
 from tallyhall.sources.tables import sender_columns
 from tallyhall.workspace import materialise_with, task_count
 
@@ -59,7 +60,9 @@ def _shared_out(paths: DataFrame, count: int, size: int = 0) -> DataFrame:
 
 
 def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What lies directly inside each folder. A file that was given as a folder is its own only member."""
     for folder, system in _with_systems(batches):
+        itself = system.get_file_info(folder["location"])
         members = [
             {
                 "root": folder["root"],
@@ -69,7 +72,7 @@ def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "size": member.size,
                 "modified_at": member.mtime,
             }
-            for member in system.get_file_info(FileSelector(folder["location"]))
+            for member in ([itself] if itself.is_file else system.get_file_info(FileSelector(itself.path)))
         ]
         yield pa.RecordBatch.from_pylist(members, _LISTED)
 
@@ -115,18 +118,24 @@ def _record(separator: str) -> bytes:
     return rf"{FIELDS}\r?\n".replace("<sep>", re.escape(separator)).encode()
 
 
+def _check_whole(records: bytes, separator: str, offset: int) -> bytes:
+    """Refuse what would run lines together or leak into a field: an open quote, or a carriage return on its own."""
+    ended = records.removeprefix(codecs.BOM_UTF8) + b"\n"
+    sound = re.match(b"(?:%b)*+" % _record(separator).replace(LONE_RETURN.encode(), b"(?!)"), ended).end()
+    if sound < len(ended):
+        raise DamagedFileError(f"it has an open quote or a stray carriage return after byte {offset + sound}")
+    return records
+
+
 def first_record(stream: BinaryIO, separator: str) -> bytes:
     """The start of a file up to the end of its first record; all of it if that record has no line end."""
-    pattern, head = re.compile(rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+" + _record(separator)), b""
-    while more := stream.read(max(len(head), _FIRST_READ_BYTES)):
+    pattern, head = re.compile(rb"(?:%b)?+(?:\r?\n)*+%b" % (codecs.BOM_UTF8, _record(separator))), b""
+    while not pattern.match(head) and (more := stream.read(max(len(head), _FIRST_READ_BYTES))):
         head += more
-        if found := pattern.match(head):
-            return found[0]
         if len(head) > LONGEST_RECORD_BYTES:
             raise DamagedFileError("its header never ends")
-    if b'"' in head and not pattern.match(head + b"\n"):
-        raise DamagedFileError("a quote in its header is never closed")
-    return head
+    found = pattern.match(head)
+    return _check_whole(found[0] if found else head, separator, 0)
 
 
 def record_blocks(stream: BinaryIO, separator: str, start: int, end: float) -> Iterator[tuple[int, bytes]]:
@@ -138,14 +147,13 @@ def record_blocks(stream: BinaryIO, separator: str, start: int, end: float) -> I
             break
         pending, position = pending + more, position + len(more)
         if whole := records.match(pending).end() if b'"' in pending else pending.rfind(b"\n") + 1:
-            yield position - len(pending), pending[:whole]
-            pending = pending[whole:]
+            block, pending = pending[:whole], pending[whole:]
+            yield start, _check_whole(block, separator, start) if block.count(b"\r") > block.count(b"\r\n") else block
+            start += whole
         if len(pending) >= LONGEST_RECORD_BYTES:
-            raise DamagedFileError(f"the record at byte {position - len(pending)} never ends")
-    if not records.fullmatch(pending + b"\n"):
-        raise DamagedFileError(f"a quote in the record at byte {position - len(pending)} is never closed")
+            raise DamagedFileError(f"the record at byte {start} never ends")
     if pending:
-        yield position - len(pending), pending
+        yield start, _check_whole(pending, separator, start)
 
 
 def _head(stream: BinaryIO, file: dict) -> Iterator[tuple[int, bytes]]:
@@ -167,6 +175,8 @@ def _read_pieces(listed: DataFrame, pieces_of: Callable[[BinaryIO, dict], Iterat
     """Each file's row once per piece of its bytes, or with its ``damage``. A failing file system fails the task."""
 
     def pieces(file: dict, system: FileSystem) -> Iterator[dict]:
+        if system.get_file_info(file["location"]).size != file["size"]:
+            raise OSError(f"{file['file_path']} has changed since the load began.")
         packed = re.search(COMPRESSED, file["location"])
         opener = system.open_input_stream if packed else system.open_input_file
         with io.BufferedReader(opener(file["location"])) as stream:

@@ -49,9 +49,12 @@ def test_blocks_end_where_records_do_and_lose_no_byte(records, block_bytes):
     assert [record for _, block in blocks for record in csv.reader(io.StringIO(block.decode(), newline=""))] == records
 
 
-def test_a_header_with_an_open_quote_is_not_taken_for_a_file_without_records():
+@pytest.mark.parametrize("content", [b'a,b,"note\n1,2,3\n', b"a,b,note\r1,2,3\r", b"a,b\r\r\n1,2\r\r\n"])
+def test_an_open_quote_or_a_stray_carriage_return_is_damage(content):
     with pytest.raises(folders.DamagedFileError):
-        folders.first_record(io.BytesIO(b'a,b,"note\n1,2,3\n'), ",")
+        folders.first_record(io.BytesIO(content), ",")
+    with pytest.raises(folders.DamagedFileError, match="after byte 4"):
+        list(folders.record_blocks(io.BytesIO(b"1,2\n" + content), ",", 0, math.inf))
 
 
 def test_only_the_start_of_a_file_is_read_for_its_header():
@@ -168,7 +171,7 @@ def test_a_platform_is_taken_only_from_a_path_that_names_exactly_one(spark, tmp_
 def test_a_refused_load_leaves_the_stored_table(spark, tmp_path):
     sent = {"good/a.csv": "W1,Mill,1\n", "junk/a.csv": "W2,Elm,x\n", "text/a.txt": "W3,Ash,3\n"}
     write_files(tmp_path, {path: WARDS + record for path, record in sent.items()})
-    stored = load_csv_tables(spark, {"wards": f"{tmp_path}/good"}, f"{tmp_path}/out")["wards"]
+    stored = load_csv_tables(spark, {"wards": f"{tmp_path}/good/a.csv"}, f"{tmp_path}/out")["wards"]
     for folder, message in {"junk": "bad value: 'W2,Elm,x'", "text": "no file that can be loaded; 1 were"}.items():
         with pytest.raises(RefusedLoadError, match=message):
             load_csv_tables(spark, {"wards": f"{tmp_path}/{folder}"}, f"{tmp_path}/out")

@@ -110,6 +110,20 @@ def test_a_rerun_that_fails_on_a_huge_cell_leaves_the_last_good_tree(spark, tmp_
     assert rows_of(read_theme_tables(spark, f"{tmp_path}/out/theme_tables").select("value")) == [(7,)]
 
 
+def test_a_report_with_one_failing_table_replaces_none_of_the_others(spark, tmp_path):
+    def publish(cell):
+        workbook = xlsx({"Ember 2024": [["THEME", "METRIC", "PERIOD"], ["BIDS", "m", cell]]})
+        inbox = [{"file_id": 7, "file_path": "a.xlsx", "file_bytes": workbook}]
+        data_dir = write_tables(tmp_path / cell, source_files=inbox, wards=[{"wd21cd": "W", "wd21nm": "Ash"}])
+        jobs()["grant_report"](spark, data_dir, f"{tmp_path}/out")
+
+    publish("7")
+    before = files_below(tmp_path / "out/project_summary")
+    with pytest.raises(PySparkException, match="64 bits"):
+        publish("1e19")
+    assert files_below(tmp_path / "out/project_summary") == before != {}
+
+
 @pytest.mark.parametrize("job, source", [("media_export", "media_current"), ("metrics_dataset", "grant_rows")])
 def test_a_rerun_on_damaged_input_leaves_the_earlier_table(spark, awkward_dir, tmp_path, job, source):
     published = jobs()[job](spark, awkward_dir, f"{tmp_path}/out")
