@@ -1,5 +1,7 @@
 """Column expressions. All are native Spark expressions, apart from the weighted name score."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,11 @@ def once(costly: Column) -> Column:
     below the aggregation that made it cheap. It does neither with a generator, here of exactly one row.
     """
     return F.explode_outer(F.array(costly))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it.
+
+    Spark also keeps this out of a stage's one generated method, which the JVM stops compiling once it grows too long.
+    """
+    return F.transform(F.array(value), use)[0]

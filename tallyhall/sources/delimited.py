@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.functions import once
+from tallyhall.functions import let, once
 from tallyhall.functions.text import empty_to_null, recode
 from tallyhall.settings import SEPARATORS, PathTemplate
 from tallyhall.sources.paths import PathPattern
@@ -32,8 +32,10 @@ class Field(NamedTuple):
 
 
 def file_text(content: str = "file_bytes") -> Column:
-    """A file's bytes as UTF-8 text, without a byte order mark or the half of a line end at which it was cut off."""
-    return F.regexp_replace(F.col(content).cast("string"), "\\A\ufeff|\\r\\z", "")
+    """A file's bytes as UTF-8 text without a byte order mark. A last line end that was cut in half is completed."""
+    text = F.col(content).cast("string")
+    text = F.when(text.endswith("\r"), F.concat(text, F.lit("\n"))).otherwise(text)
+    return F.when(F.col(content).cast("string").startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def separator_of(file_format: Column) -> Column:
@@ -63,7 +65,7 @@ def raw_records(separator: Column) -> Column:
 def header_fields(separator: Column) -> Column:
     """The fields of the first record of ``file_bytes``; null if there is none."""
     first = F.call_function("regexp_extract", file_text(), _pattern(rf"\A{_RECORD}", separator), F.lit(1))
-    return F.transform(F.array(empty_to_null(first)), lambda line: F.transform(_split(line, separator), _unquote))[0]
+    return let(empty_to_null(first), lambda line: F.transform(_split(line, separator), _unquote))
 
 
 def split_records(headed: DataFrame, separator: Column, keep_empty: Column | bool = False) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallyhall.functions import once
+from tallyhall.functions import let, once
 from tallyhall.functions.dates import iso_date
 from tallyhall.functions.numbers import nan_to_null, real_number, whole_number
 from tallyhall.functions.text import empty_to_null, recode
@@ -192,18 +192,20 @@ def _fill(column: StructField, feed: Feed) -> Column:
     return F.lit(feed.constants[column.name]).cast(column.dataType)
 
 
-def _text(number: int) -> Column:
-    return F.col(f"text_{number}")
-
-
-def _typed_row(feed: Feed) -> Column:
-    values = []
-    for number, column in enumerate(feed_schema(feed)):
-        value = _parsed(_text(number), column, feed)
+def _checked_row(texts: Column, feed: Feed) -> Column:
+    """The typed ``row`` of a feed and its ``status``, from the texts of its columns."""
+    schema, values = feed_schema(feed), []
+    for number, column in enumerate(schema):
+        value = _parsed(texts[number], column, feed)
         if column.name in feed.filled:
             value = F.when(F.isnull(F.get("places", number)), _fill(column, feed)).otherwise(value)
         values.append(value.alias(column.name))
-    return F.when(F.col("kind") == feed.kind, F.struct(*values)).alias(feed.kind)
+
+    def checked(row: Column) -> Column:
+        status = record_status((texts[number], row[name]) for number, name in enumerate(schema.names))
+        return F.struct(row.alias("row"), status.alias("status"))
+
+    return let(F.struct(*values), checked)
 
 
 def typed_records(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -213,16 +215,14 @@ def typed_records(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     again by ``record_no``, which counts from the byte ``block_start``. A block that cannot be read has a ``fault``.
     """
 
-    def status(feed: Feed) -> Column:
-        row = F.col("rows")[feed.kind]
-        return record_status((_text(number), row[name]) for number, name in enumerate(feed_schema(feed).names))
+    def by_feed(texts: Column) -> Column:
+        rows = (F.when(F.col("kind") == feed.kind, _checked_row(texts, feed)).alias(feed.kind) for feed in feeds)
+        return F.struct(*rows)
 
-    width = max(len(feed_schema(feed)) for feed in feeds)
     return (
         split_records(blocks.withColumn("fault", once(_content_fault())), F.col("separator"), F.isnotnull("fault"))
-        .withColumns({f"text_{number}": cell_text(F.get("places", number)) for number in range(width)})
-        .withColumn("rows", F.struct(*map(_typed_row, feeds)))
-        .withColumn("status", F.when(F.isnull("fault"), _by_feed(feeds, status)))
+        .withColumn("rows", let(F.transform("places", cell_text), by_feed))
+        .withColumn("status", F.when(F.isnull("fault"), F.coalesce(*(f"rows.{feed.kind}.status" for feed in feeds))))
         .withColumn("raw_record", F.when(F.col("status") != "ok", F.col("raw_record")))
         .select("file_id", "file_path", "kind", "block_start", "record_no", "status", "raw_record", "rows", "fault")
     )
@@ -230,5 +230,5 @@ def typed_records(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def feed_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The sound records of one feed as the rows of its table, with NaN as null."""
-    rows = records.where((F.col("kind") == feed.kind) & (F.col("status") == "ok")).select(f"rows.{feed.kind}.*")
+    rows = records.where((F.col("kind") == feed.kind) & (F.col("status") == "ok")).select(f"rows.{feed.kind}.row.*")
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
