@@ -8,22 +8,18 @@ A short text may have no hash below the threshold. Its sketch is then empty, and
 evidence either way. A fingerprint has a digest of the text beside the sketch, so that such texts still stay apart.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhall.functions import let
 from tallyhall.llm.rows import WORD
 from tallyhall.operators.skew import look_up
 from tallyhall.workspace import materialise, spread
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, although ``use`` names it often or inside a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 @dataclass(frozen=True)
 class Sketcher:
     """Sketches of lower-cased runs of ``shingle_words`` words that keep one hash in ``scale``."""
@@ -41,7 +37,7 @@ class Sketcher:
         A text shorter than a shingle is one shingle. A null, empty or blank text has the empty sketch.
         """
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-        return self._retained(_once(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes))
+        return self._retained(let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes))
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all the shingles behind ``sketches``, which may have been made at any finer scale."""

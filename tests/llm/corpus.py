@@ -14,6 +14,8 @@ DOCUMENTS = pa.schema(
 CLASHING = """
     row_key row size node component kept copies rank position range split serial label score spans start end first
     data group shard slot sketch weight target count width ids length host path template purity bad""".split()
+# Makes small tables take the joins that large ones do.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _SYLLABLES = "ka lo mi ne su ta ri ve po du é ßa ño fi gu he".split()
 
 

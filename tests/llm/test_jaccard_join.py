@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from tallyhall.llm import jaccard_join, sql
 from tallyhall.llm.jaccard_join import JaccardJoin, differences_of, run_jaccard_join, similar_documents
 from tests.llm import plain
-from tests.llm.corpus import documents, odd_rows, prose, reworded, sql_rows, with_clashing_columns
-from tests.support import assert_same_rows, losing_the_executor
+from tests.llm.corpus import NO_BROADCAST, documents, odd_rows, prose, reworded, sql_rows, with_clashing_columns
+from tests.support import assert_same_rows, losing_the_executor, session_settings
 
 STRICT = JaccardJoin(shingle_words=3, min_percent=90)
 
@@ -54,7 +54,7 @@ def test_a_crowd_of_near_copies_is_split_into_many_tiles_and_loses_no_link(spark
     texts = [reworded(base, seed, 1 + seed % 4) for seed in range(650)] + [prose("copied", 50)] * 600
     texts += [f"{passage} {prose(seed, 3 + seed % 20)}" for seed in range(100)]
     rows = list(enumerate(texts))
-    with losing_the_executor(spark):
+    with losing_the_executor(spark), session_settings(spark, NO_BROADCAST):
         expected = assert_equals_all_pairs(documents(spark, rows), rows, STRICT)
     assert 100 < len({component for _, _, component, _ in expected}) < 600
 

@@ -7,9 +7,13 @@ import pytest
 from tallyhall.llm.__main__ import JOBS, main
 from tallyhall.llm.mixing import run_source_mix
 from tallyhall.llm.near_duplicates import run_near_duplicates
+from tallyhall.llm.neighbours import run_nearest_neighbours
 from tallyhall.llm.packing import run_packing
+from tallyhall.llm.quality import run_quality_resampling
 from tallyhall.llm.repeats import run_repeat_removal
 from tallyhall.llm.sharding import run_sharding
+from tallyhall.llm.toxicity import run_toxicity
+from tallyhall.llm.url_filter import run_url_filter
 from tests.llm.corpus import arrow_documents, prose, reworded
 from tests.support import assert_same_rows, losing_the_executor
 
@@ -52,7 +56,20 @@ def test_each_job_writes_its_table(spark, corpus_dir, tmp_path, monkeypatch, job
         assert len(next(iter(written.values()))) == sizes.get(job, len(TEXTS))
 
 
-@pytest.mark.parametrize("report", [run_near_duplicates, run_repeat_removal, run_sharding, run_source_mix, run_packing])
+@pytest.mark.parametrize(
+    "report",
+    [
+        run_near_duplicates,
+        run_nearest_neighbours,
+        run_packing,
+        run_quality_resampling,
+        run_repeat_removal,
+        run_sharding,
+        run_source_mix,
+        run_toxicity,
+        run_url_filter,
+    ],
+)
 def test_a_report_is_the_same_when_shuffle_output_is_lost(spark, corpus_dir, report):
     with losing_the_executor(spark):
         rows = report(spark, corpus_dir).collect()

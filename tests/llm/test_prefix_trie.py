@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhall.llm import prefix_trie
 from tallyhall.llm.prefix_trie import build_trie, number_turns, trie_report
 from tests.llm import plain
-from tests.llm.corpus import prose, sample_rows, with_clashing_columns
-from tests.support import assert_same_rows, losing_the_executor
+from tests.llm.corpus import NO_BROADCAST, prose, sample_rows, with_clashing_columns
+from tests.support import assert_same_rows, losing_the_executor, session_settings
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 
@@ -59,7 +59,7 @@ def test_branches_at_every_depth_add_up_whatever_the_height_of_a_band(spark, ban
         stem = chance.choice(texts)[: chance.randrange(60)]
         texts.append(stem + "".join(chance.choices("ab", k=chance.randrange(5))))
     rows = spelt(dict(zip(chance.sample(range(-200, 2000), 700), texts + ["abba"] * 549)))
-    with losing_the_executor(spark):
+    with losing_the_executor(spark), session_settings(spark, NO_BROADCAST):
         assert_equals_plain_trie(conversations(spark, rows), rows, band_height=band_height)
 
 
@@ -75,7 +75,7 @@ def test_odd_rows(spark):
     rows += [(3, 0, "b", "x"), (3, 0, "a", "y"), (3, 0, "a", "x"), (4, 1, "a", "x"), (4, 2, "a", "y")]
     rows += [(5, 0, "ax", ""), (None, 0, "a", "x"), *((6, None, "user", str(n % 9)) for n in range(1500))]
     table = with_clashing_columns(conversations(spark, rows).repartition(5)).withColumn("depth", F.lit("depth"))
-    with losing_the_executor(spark):
+    with losing_the_executor(spark), session_settings(spark, NO_BROADCAST):
         assert_equals_plain_trie(table, rows)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyhall.llm import spelling
 from tallyhall.llm.spelling import Spelling, group_variants, word_occurrences
 from tests.llm import plain
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.support import assert_same_rows, losing_the_executor
+from tests.llm.corpus import NO_BROADCAST, documents, odd_rows, with_clashing_columns
+from tests.support import assert_same_rows, losing_the_executor, session_settings
 
 
 def occurrences(spark, words):
@@ -44,7 +44,7 @@ def test_a_dense_vocabulary_agrees_with_all_pairs(spark, crowd):
     chance = random.Random(2)
     words = ("".join(chance.choices("abé", k=chance.randint(4, 9))) for _ in range(1200))
     listed = repeated({word: int(2 ** chance.uniform(1, 7)) for word in words})
-    with losing_the_executor(spark):
+    with losing_the_executor(spark), session_settings(spark, NO_BROADCAST):
         found = group_variants(occurrences(spark, listed), Spelling(crowd=crowd)).collect()
     assert_same_rows(found, plain.spelling_variants(listed))
 
