@@ -65,7 +65,7 @@ def number_turns(conversations: DataFrame) -> DataFrame:
     )
     with temporary_stages(turns.sparkSession, free_shuffles=True) as keep:
         ties = materialise(turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1))
-        described = turns.join(ties, ["conv_id", "turn"], "left").select(
+        described = look_up(turns, ties, ["conv_id", "turn"], "said", "left", ties).select(
             "conv_id",
             "turn.turn",
             F.when(F.isnotnull("count"), F.col("said")).alias("tie_breaker"),

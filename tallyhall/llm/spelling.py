@@ -21,6 +21,8 @@ from tallyhall.workspace import materialise, materialise_with, spread, temporary
 # The letters of ASCII and the upper quarter of Latin-1.
 LETTERS = "A-Za-zÀ-ÿ"
 _LONG_WORD_BYTES = 100
+# A chunk that few words own is still cut further if this many times a crowd seek it.
+_LOAD_PER_OWNER = 16
 
 
 @dataclass(frozen=True)
@@ -78,17 +80,19 @@ def _halved(entries: DataFrame) -> DataFrame:
 
 
 def _keyed_entries(vocabulary: DataFrame, crowd: int) -> DataFrame:
-    """Chunks and grams under keys that at most ``crowd`` words own, or only words that differ in one place."""
+    """Chunks and grams under keys that few words own or seek, or only words that differ in one place."""
     entries, settled = _halved(_entries(vocabulary)), []
     while True:
         divisible = F.col("end") - F.col("start") > 1
-        owners = entries.where(F.col("owns") & divisible).groupBy("key").agg(F.count("*").alias("owners"))
-        crowded, found = materialise_with(owners.where(F.col("owners") > crowd), keys=F.count("*"))
+        by_key = entries.where(divisible).groupBy("key")
+        loads = by_key.agg(F.count_if("owns").alias("owners"), F.count("*").alias("load"))
+        overloaded = (F.col("owners") > crowd) | (F.col("load") > _LOAD_PER_OWNER * crowd)
+        crowded, found = materialise_with(loads.where(overloaded).drop("owners"), keys=F.count("*"))
         if not found["keys"]:
             return reduce(DataFrame.unionByName, settled, entries)
         marked = materialise(look_up(entries, crowded, ["key"], "word", "left", crowded))
-        is_crowded = F.isnotnull("owners") & divisible
-        settled.append(marked.where(~is_crowded).drop("owners"))
+        is_crowded = F.isnotnull("load") & divisible
+        settled.append(marked.where(~is_crowded).drop("load"))
         entries = _halved(marked.where(is_crowded))
 
 

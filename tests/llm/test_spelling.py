@@ -59,6 +59,7 @@ def test_a_chunk_that_all_words_share_does_not_pair_them_all(spark):
     words = ["".join(letters) + "ation" for letters in product("bcdfgh", repeat=5)]
     entries = spelling._keyed_entries(occurrences(spark, words).withColumn("n", F.lit(3)), 64)
     assert entries.where("owns").groupBy("key").count().agg(F.max("count")).first()[0] <= 64
+    assert entries.groupBy("key").count().agg(F.max("count")).first()[0] <= 16 * 64
 
 
 def test_words_are_whole_runs_of_letters_with_only_ascii_in_lower_case(spark):
