@@ -1,10 +1,18 @@
 """Small file operations on any file system that Spark can reach."""
 
+from functools import cache
+
 from pyspark.sql import SparkSession
 
 
+@cache
+def _path_class(spark: SparkSession):
+    """Looking a class up by its packages costs more than most of these operations."""
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

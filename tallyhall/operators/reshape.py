@@ -4,7 +4,6 @@ A series is aggregated to one row per calendar bucket before any window is appli
 53 rows a year, however many input rows its series has.
 """
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Literal
@@ -18,7 +17,7 @@ from tallyhall.functions.numbers import total
 from tallyhall.functions.text import decode_list, strip
 from tallyhall.workspace import materialise_with, task_count
 
-_BLOCK_BYTES = 1 << 20
+_BROADCAST_BYTES = 1 << 20
 _TILES_PER_TASK = 4
 
 
@@ -67,32 +66,31 @@ def unfold(rows: Iterable[Mapping[str, Column]]) -> Column:
 def report_grid(subjects: DataFrame, requests: DataFrame, tile_side: int = 1000) -> DataFrame:
     """The cells of a report that shows every one of ``requests`` for every one of ``subjects``, found or not.
 
-    The requests are measured and packed into blocks of at most about ``tile_side`` rows and a megabyte. A single block
-    is broadcast. Where there are more, the subjects are packed into lanes likewise, and a task fills tiles of one lane
-    and one block. So no task holds all subjects, whatever Spark would broadcast of its own accord.
+    Up to ``tile_side`` requests of up to a megabyte are broadcast. More are packed into blocks of that many, and the
+    subjects into lanes, and a task fills tiles of one lane and one block. So no task holds all subjects, whatever
+    Spark would broadcast of its own accord.
     """
-    count, size = requests.agg(F.count("*"), total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    shares = {"block": max(count // tile_side, size // _BLOCK_BYTES) + 1}
 
-    def packed(side: DataFrame, share: str) -> DataFrame:
-        row = F.struct(*side.columns)
-        dealt = side.groupBy(F.pmod(F.hash(F.to_json(row)), F.lit(shares[share])).alias(share))
-        return dealt.agg(F.collect_list(row).alias(f"{share}_rows"))
-
-    def in_every(side: DataFrame, share: str) -> DataFrame:
-        return side.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(shares[share] - 1))))
-
-    blocks = packed(requests, "block")
-    if shares["block"] == 1:
-        rows = in_every(subjects, "block").join(F.broadcast(blocks), "block")
-    else:
-        subjects, found = materialise_with(subjects, rows=F.count("*"))
-        shares["lane"] = found["rows"] // tile_side + 1
-        tasks = max(math.prod(shares.values()) // _TILES_PER_TASK, task_count(subjects.sparkSession))
-        lanes = in_every(packed(subjects, "lane"), "block").repartition(tasks, *shares)
-        tiles = lanes.join(in_every(blocks, "lane").repartition(tasks, *shares).hint("shuffle_hash"), list(shares))
-        rows = tiles.select(F.inline("lane_rows"), "block_rows")
-    return rows.select(*subjects.columns, F.inline("block_rows"))
+    def in_every(side: DataFrame, share: str, count: int) -> DataFrame:
+        return side.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+    def packed(side: DataFrame, share: str) -> tuple[DataFrame, int]:
+        (side, found), row = materialise_with(side, rows=F.count("*")), F.struct(*side.columns)
+        count = found["rows"] // tile_side + 1
+        dealt = side.groupBy(F.pmod(F.hash(F.to_json(row)), F.lit(count)).alias(share))
+        return dealt.agg(F.collect_list(row).alias(f"{share}_rows")), count
+
+    spark, head = subjects.sparkSession, requests.withColumn("block", F.lit(0)).limit(tile_side + 1)
+    listed = head.toArrow()
+    if len(listed) <= tile_side and listed.nbytes <= _BROADCAST_BYTES:
+        only_block = F.broadcast(spark.createDataFrame(listed, head.schema))
+        return in_every(subjects, "block", 1).join(only_block, "block").drop("block")
+    (lanes, lane_count), (blocks, block_count) = packed(subjects, "lane"), packed(requests, "block")
+    tile, tasks = ["lane", "block"], max(lane_count * block_count // _TILES_PER_TASK, task_count(spark))
+    lanes = in_every(lanes, "block", block_count).repartition(tasks, *tile)
+    blocks = in_every(blocks, "lane", lane_count).repartition(tasks, *tile)
+    tiles = lanes.join(blocks.hint("shuffle_hash"), tile).select(F.inline("lane_rows"), "block_rows")
+    return tiles.select(*subjects.columns, F.inline("block_rows"))
 
 
 def explode_items(frame: DataFrame, cell: str, item: str) -> DataFrame:

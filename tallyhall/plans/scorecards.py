@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhall.functions import once
 from tallyhall.functions.dates import wall_clock
-from tallyhall.functions.numbers import number_label, round_to_int, total, truncated_sum
+from tallyhall.functions.numbers import number_label, total, truncated_sum
 from tallyhall.functions.similarity import name_score, scores_at_least
 from tallyhall.functions.text import match_key
 from tallyhall.operators.reshape import align, melt, pivoted, report_grid
@@ -22,6 +22,7 @@ from tallyhall.plans.grants import (
     TABLE,
     area_metrics,
     clean_metric_sheets,
+    metric_value,
     metric_values,
     ordinary_rows,
     read_theme_tables,
@@ -114,56 +115,51 @@ def _spellings(definitions: DataFrame) -> DataFrame:
     return definitions.select("kpi", term, "theme", F.explode(spellings).alias("metric"))
 
 
-def add_up_figures(sheets: DataFrame, values: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Every defined figure for each row of ``sheets``, null if any of its metrics is absent in every spelling."""
-    spellings = _spellings(definitions)
-    needed = spellings.groupBy("kpi").agg(F.size(F.collect_set("term")).alias("terms_needed"))
-    found = (
-        values.join(spellings, ["theme", "metric"])
-        .groupBy(*SHEET, "kpi")
-        .agg(F.sum("value").alias("value"), F.size(F.collect_set("term")).alias("terms_found"))
-    )
-    value = F.when(F.col("terms_found") == F.col("terms_needed"), F.col("value")).alias("value")
-    return report_grid(sheets, needed).join(found, [*SHEET, "kpi"], "left").select(*sheets.columns, "kpi", value)
-
-
-def _scorecard_cells(metrics: DataFrame, definitions: DataFrame, row_themes: Sequence[str] = ()) -> DataFrame:
-    """All that a scorecard needs of the cleaned rows, from one scan and written out once.
+def add_up_figures(sheets: DataFrame, terms: DataFrame, definitions: DataFrame, term_value: Column) -> DataFrame:
+    """Every defined figure for each row of ``sheets``, null if any of its metrics is absent in every spelling.
 
-    A defined label keeps the mean ``total`` of its rows, and ``row_themes`` keep every row. All other rows of a sheet
-    shrink to one without labels before the shuffle.
+    ``terms`` has the rows that meet a spelling, and the aggregate ``term_value`` gives the value of one label's rows.
+    One shuffle by workbook serves that step, this one and any later sum within a workbook.
     """
-    wanted = _spellings(definitions).select("theme", "metric", F.lit(True).alias("defined")).distinct()
-    by_row = F.col("theme").isin(list(row_themes))
-    kept = {name: F.when(F.col("defined") | by_row, F.col(name)) for name in ("theme", "metric", "total")}
-    return materialise(
-        metrics.join(wanted, ["theme", "metric"], "left")
-        .withColumns(kept | {"row_no": F.when(by_row, F.col("row_no"))})
-        .groupBy(*SHEET, "strand", "theme", "metric", "row_no")
-        .agg(F.avg("total").alias("total"))
+    needed = definitions.groupBy("kpi").agg(F.size(F.collect_set(F.struct("theme", "metric"))).alias("terms_needed"))
+    figure = [*sheets.columns, "kpi"]
+    complete = F.size(F.collect_set("term")) == F.max("terms_needed")
+    return (
+        terms.unionByName(report_grid(sheets, needed), allowMissingColumns=True)
+        .repartition("workbook_id")
+        .groupBy(*figure, "term", "metric", "terms_needed")
+        .agg(term_value.alias("value"))
+        .groupBy(*figure)
+        .agg(F.when(complete, F.sum("value")).alias("value"))
     )
 
 
-def _scheme_figures(cells: DataFrame, definitions: DataFrame, grants: GrantSettings) -> DataFrame:
-    values = ordinary_rows(cells, grants).withColumn("value", round_to_int("total"))
-    return add_up_figures(cells.select(*SHEET, "strand").distinct(), values, definitions)
+def _sheets(metrics: DataFrame) -> DataFrame:
+    return metrics.select(*SHEET, "strand").distinct()
 
 
 def scheme_scorecard(metrics: DataFrame, definitions: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     """Every defined figure for every sheet. One that lacks a metric is flagged ``missing`` and not understated."""
-    figures = _scheme_figures(_scorecard_cells(metrics, definitions), definitions, grants)
+    terms = metrics.join(ordinary_rows(_spellings(definitions), grants), ["theme", "metric"])
+    figures = add_up_figures(_sheets(metrics), terms, definitions, metric_value())
     return figures.drop("strand").withColumn("missing", F.isnull("value"))
 
 
 def strand_scorecard(
     metrics: DataFrame, wards: DataFrame, definitions: DataFrame, grants: GrantSettings = GRANTS
 ) -> DataFrame:
-    """The schemes' figures added up by strand, with the activities that could be placed in a ward."""
-    keys = ["workbook_id", "strand"]
-    cells = _scorecard_cells(metrics, definitions, [grants.activity_theme])
-    figures = _scheme_figures(cells, definitions, grants).select(*keys, "kpi", "value")
-    placed = area_metrics(cells.where(F.col("theme") == grants.activity_theme), wards, grants, keep=["strand"])
-    activities = placed.select(*keys, "value").unionByName(cells.select(*keys, F.lit(0).alias("value")))
+    """The schemes' figures added up by strand, with the activities that could be placed in a ward.
+
+    One stage holds all that both need: the few rows whose cells count, and a row without labels for every sheet.
+    """
+    keys, is_activity = ["workbook_id", "strand"], F.col("theme") == grants.activity_theme
+    labelled = metrics.join(ordinary_rows(_spellings(definitions), grants), ["theme", "metric"], "left")
+    counted = labelled.where(F.isnotnull("term") | is_activity)
+    stage = materialise(counted.unionByName(_sheets(metrics), allowMissingColumns=True))
+    sheets = stage.where(F.isnull("theme")).select(*SHEET, "strand")
+    figures = add_up_figures(sheets, stage.where(F.isnotnull("term")), definitions, metric_value()).drop("scheme")
+    placed = area_metrics(stage.where(is_activity), wards, grants, keep=["strand"])
+    activities = placed.select(*keys, "value").unionByName(sheets.select(*keys, F.lit(0).alias("value")))
     return align([figures, activities.withColumn("kpi", F.lit("ward_activities"))], [*keys, "kpi"])
 
 
@@ -270,8 +266,9 @@ def scheme_panels(
         .agg(F.max("value").alias("value"), F.max("row_total").alias("row_total"))
     )
     sheets = cells.groupBy(*SHEET).agg(*pivoted("theme", "row_total", theme_panels, F.max))
-    figures = add_up_figures(sheets.select(*SHEET), cells, definitions).withColumnRenamed("kpi", "panel")
-    panels = figures.unionByName(melt(sheets, SHEET, {panel: panel for panel in theme_panels}, "panel"))
+    terms = cells.join(_spellings(definitions), ["theme", "metric"])
+    figures = add_up_figures(sheets.select(*SHEET), terms, definitions, F.max("value"))
+    panels = melt(sheets, SHEET, {panel: panel for panel in theme_panels}, "panel").union(figures)
     currency = F.when(F.col("panel").isin(*MONEY_PANELS), "£").otherwise("")
     return panels.withColumn("label", number_label("value", prefix=currency))
 

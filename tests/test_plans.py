@@ -77,8 +77,9 @@ def test_name_scoring_is_not_copied_into_filters_on_raw_rows(spark, sample_dir,
 
 
 @pytest.mark.parametrize("job", ["scheme_scorecard", "strand_scorecard"])
-def test_a_scorecard_scans_the_grant_rows_once(plans_by_job, job):
-    assert len(re.findall(r"FileScan parquet \[[^\]]*sheet#", "".join(plans_by_job[job]))) == 1
+def test_a_scorecard_reads_the_cells_once_and_the_list_of_sheets_once(plans_by_job, job):
+    scans = re.findall(r"FileScan parquet \[[^\]]*sheet#[^\]]*", "".join(plans_by_job[job]))
+    assert sorted("period_1" in scan for scan in scans) == [False, True]
 
 
 def test_a_layout_is_parsed_once(spark, sample_dir, capsys):
