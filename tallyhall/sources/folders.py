@@ -3,6 +3,11 @@
 Spark's file sources keep the list of files on the driver, pass over empty and hidden files in silence, and take one
 line ending for a whole file. Here the listing is a table, and a task streams a file in blocks of whole records, which
 ``sources.delimited`` then parses. The folders must be on a shared mount, HDFS, S3 or GCS, which Arrow can reach.
+
+A large file is shared among tasks even if its fields hold line breaks. A task cannot see whether its first line starts
+inside quotes, so a quick first pass follows both cases through each split. Chaining those outcomes from the header on
+tells which case holds, and a cut that fell inside a record moves to its end (after Ge et al., "Speculative distributed
+CSV data parsing for big data analytics", 2019, but without guessing).
 """
 
 import codecs
@@ -15,7 +20,7 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +28,7 @@ from pyspark.sql.types import StructType
 from tallyhall import files
 from tallyhall.sources.delimited import FIELDS, LONE_RETURN
 from tallyhall.sources.tables import sender_columns
-from tallyhall.workspace import materialise_with, task_count
+from tallyhall.workspace import materialise, materialise_with, task_count
 
 COMPRESSED = r"\.(?:gz|bz2|zst)$"
 BLOCK_BYTES = 1 << 20
@@ -32,6 +37,8 @@ SPLIT_BYTES = 64 << 20
 LONGEST_RECORD_BYTES = 64 << 20
 _FIRST_READ_BYTES = 4096
 _PATHS_PER_TASK = 1000
+# About how many bytes of text a compressed byte stands for. It only sizes tasks.
+_PACKING = 8
 
 _LISTED = pa.schema(
     {
@@ -44,6 +51,7 @@ _LISTED = pa.schema(
     }
 )
 _PIECE = pa.schema({"block_start": pa.int64(), "file_bytes": pa.binary(), "damage": pa.string()})
+_QUOTING = pa.schema({"opens": pa.bool_(), "stays_open": pa.bool_(), "closing": pa.int64()})
 
 
 class DamagedFileError(ValueError):
@@ -138,11 +146,35 @@ def first_record(stream: BinaryIO, separator: str) -> bytes:
     return _check_whole(found[0] if found else head, separator, 0)
 
 
+def _lines(stream: BinaryIO, size: int) -> bytes:
+    """The next ``size`` bytes and the rest of the line that follows them."""
+    return stream.read(size) + stream.readline(LONGEST_RECORD_BYTES)
+
+
+def follow_quotes(stream: BinaryIO, separator: str, start: int, end: float) -> dict:
+    """What the lines from the stream's place ``start`` through the line at ``end`` do to a file's quoting.
+
+    ``opens`` says whether they end inside quotes if they start outside, and ``stays_open`` if they start inside. In
+    that case ``closing`` is the last byte of the record that they start in, unless it goes on beyond them.
+    """
+    record, records = re.compile(_record(separator)), re.compile(b"(?:%b)*+" % _record(separator))
+    opens, stays_open, closing, position = False, True, None, start
+    while position <= end and (lines := _lines(stream, min(BLOCK_BYTES, end - position))):
+        if b'"' in lines:
+            cases = {False: lines, True: b'"' + lines}
+            if closing is None and (rest := record.match(cases[True])):
+                closing = position + rest.end() - 2
+            left_open = {inside: not records.fullmatch(cases[inside]) for inside in {opens, stays_open}}
+            opens, stays_open = left_open[opens], left_open[stays_open]
+        position += len(lines)
+    return {"opens": opens, "stays_open": stays_open, "closing": closing}
+
+
 def record_blocks(stream: BinaryIO, separator: str, start: int, end: float) -> Iterator[tuple[int, bytes]]:
     """Blocks of whole records with their offsets, from the stream's place ``start`` through the line at ``end``."""
     records, pending, position = re.compile(b"(?:%b)*+" % _record(separator)), b"", start
     while position <= end:
-        more = stream.read(min(max(BLOCK_BYTES, len(pending)), end - position)) + stream.readline(LONGEST_RECORD_BYTES)
+        more = _lines(stream, min(max(BLOCK_BYTES, len(pending)), end - position))
         if not more:
             break
         pending, position = pending + more, position + len(more)
@@ -156,22 +188,31 @@ def record_blocks(stream: BinaryIO, separator: str, start: int, end: float) -> I
         yield start, _check_whole(pending, separator, start)
 
 
-def _head(stream: BinaryIO, file: dict) -> Iterator[tuple[int, bytes]]:
-    yield 0, first_record(stream, file["separator"])
+def _head(stream: BinaryIO, file: dict) -> Iterator[dict]:
+    yield {"file_bytes": first_record(stream, file["separator"])}
+
 
+def _enter(stream: BinaryIO, split: dict) -> tuple[bytes, int, float]:
+    """Read the header and move to a split's lines: those that start after its ``cut`` and up to the ``next_cut``."""
+    head = stream.read(split["head_size"])
+    start = stream.seek(split["cut"]) + len(_lines(stream, 0)) if split["split"] else len(head)
+    return head, start, split["next_cut"] or math.inf
 
-def _headed_blocks(stream: BinaryIO, file: dict) -> Iterator[tuple[int, bytes]]:
-    """A split owns the lines that start after its first byte and up to the first byte of the next."""
-    head = stream.read(file["head_size"])
-    start = len(head) + file["split"] * SPLIT_BYTES
-    end = start + SPLIT_BYTES if file["split"] < file["splits"] - 1 else math.inf
-    if file["split"]:
-        start = stream.seek(start) + len(stream.readline(LONGEST_RECORD_BYTES))
-    for offset, block in record_blocks(stream, file["separator"], start, end):
-        yield offset, head + block
 
+def _quoting(stream: BinaryIO, split: dict) -> Iterator[dict]:
+    _, start, end = _enter(stream, split)
+    yield follow_quotes(stream, split["separator"], start, end)
 
-def _read_pieces(listed: DataFrame, pieces_of: Callable[[BinaryIO, dict], Iterator[tuple[int, bytes]]]) -> DataFrame:
+
+def _headed_blocks(stream: BinaryIO, split: dict) -> Iterator[dict]:
+    head, start, end = _enter(stream, split)
+    for offset, block in record_blocks(stream, split["separator"], start, end):
+        yield {"block_start": offset, "file_bytes": head + block}
+
+
+def _read_pieces(
+    listed: DataFrame, pieces_of: Callable[[BinaryIO, dict], Iterator[dict]], added: pa.Schema = _PIECE
+) -> DataFrame:
     """Each file's row once per piece of its bytes, or with its ``damage``. A failing file system fails the task."""
 
     def pieces(file: dict, system: FileSystem) -> Iterator[dict]:
@@ -181,7 +222,7 @@ def _read_pieces(listed: DataFrame, pieces_of: Callable[[BinaryIO, dict], Iterat
         opener = system.open_input_stream if packed else system.open_input_file
         with io.BufferedReader(opener(file["location"])) as stream:
             try:
-                yield from ({"block_start": start, "file_bytes": data} for start, data in pieces_of(stream, file))
+                yield from pieces_of(stream, file)
             except (DamagedFileError, OSError) as error:
                 if isinstance(error, OSError) and not (packed and re.search("compress|inflate", str(error))):
                     raise
@@ -189,11 +230,11 @@ def _read_pieces(listed: DataFrame, pieces_of: Callable[[BinaryIO, dict], Iterat
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            schema = pa.schema([*batch.schema, *_PIECE])
+            schema = pa.schema([*batch.schema, *added])
             for file, system in _with_systems([batch]):
                 yield from (pa.RecordBatch.from_pylist([file | piece], schema) for piece in pieces(file, system))
 
-    return listed.mapInArrow(read, StructType([*listed.schema, *from_arrow_schema(_PIECE)]))
+    return listed.mapInArrow(read, StructType([*listed.schema, *from_arrow_schema(added)]))
 
 
 def read_heads(listed: DataFrame) -> DataFrame:
@@ -203,15 +244,48 @@ def read_heads(listed: DataFrame) -> DataFrame:
     return heads.unionByName(listed.where(~wanted), allowMissingColumns=True).drop("block_start")
 
 
+def _between_records(splits: DataFrame) -> DataFrame:
+    """Move each cut whose line ends inside quotes to the end of its record. A split within one record is given up.
+
+    A split that ends alike however it starts settles the state. From the last such on, each that ``opens`` flips it.
+    """
+    in_file = Window.partitionBy("root", "file_path").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    settled_flips = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("flips"))).over(earlier)
+    inside = (F.col("flips") - F.zeroifnull(settled_flips)) % 2 == 1
+    return (
+        materialise(_read_pieces(splits, _quoting, _QUOTING))
+        .withColumn("flips", F.count_if("opens").over(earlier))
+        .withColumn("cut", F.when(inside, F.col("closing")).otherwise(F.col("cut")))
+        .where(F.isnotnull("cut"))
+        .withColumn("next_cut", F.lead("cut").over(in_file))
+        .select(*splits.columns)
+    )
+
+
 def read_blocks(listed: DataFrame, multi_line: bool = True) -> DataFrame:
     """Each listed file as blocks of bounded size. A block is ``file_bytes`` that start with the file's header.
 
-    ``listed`` needs the ``separator`` and the ``head_size`` in bytes. A file is one task's if it is compressed or its
-    fields may hold line breaks; without ``multi_line``, large files are split.
+    ``listed`` needs the ``separator`` and the ``head_size`` in bytes. Large files are split, and read twice unless
+    ``multi_line`` is off, which promises that no field holds a line break. A compressed file can only be unpacked by
+    one task, so the blocks of a large one are dealt out afterwards, ahead of the far costlier parsing.
     """
-    count, size = listed.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    divisible = F.lit(not multi_line) & ~F.col("location").rlike(COMPRESSED)
-    splits = F.greatest(F.when(divisible, F.ceil((F.col("size") - F.col("head_size")) / SPLIT_BYTES)), F.lit(1))
-    split = F.explode(F.sequence(F.lit(0), F.col("splits") - 1))
-    parts = listed.withColumn("splits", splits).withColumn("split", split)
-    return _read_pieces(_shared_out(parts, count + size // SPLIT_BYTES, size), _headed_blocks)
+    packed = F.col("location").rlike(COMPRESSED)
+    text_size = F.when(packed, F.col("size") * _PACKING).otherwise(F.col("size"))
+    splits = F.greatest(F.when(~packed, F.ceil((F.col("size") - F.col("head_size")) / SPLIT_BYTES)), F.lit(1))
+    divided, bulky = splits > 1, packed & (text_size > SPLIT_BYTES)
+    amounts = splits, text_size, F.when(divided, splits), F.when(bulky, text_size)
+    count, size, divided_count, bulky_size = listed.agg(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first()
+
+    cut = F.col("head_size") + F.col("split") * SPLIT_BYTES
+    parts = listed.withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1)))
+    parts = parts.withColumns({"cut": cut, "next_cut": F.when(F.col("split") < splits - 1, cut + SPLIT_BYTES)})
+    if multi_line and divided_count:
+        to_follow = _shared_out(parts.where(divided), divided_count, divided_count * SPLIT_BYTES)
+        parts = parts.where(~divided).union(_between_records(to_follow))
+    if not bulky_size:
+        return _read_pieces(_shared_out(parts, count, size), _headed_blocks)
+    blocks = _read_pieces(_shared_out(parts.where(~bulky), count, size - bulky_size), _headed_blocks)
+    unpacked = _read_pieces(_shared_out(parts.where(bulky), count, bulky_size), _headed_blocks)
+    tasks = max(task_count(listed.sparkSession), math.ceil(bulky_size / SPLIT_BYTES))
+    return blocks.union(unpacked.repartition(tasks, "file_path", "block_start"))

@@ -12,6 +12,7 @@ from datetime import date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhall import files
@@ -20,7 +21,7 @@ from tallyhall.plans.intake import PROGRAMME_INPUTS, RefusedLoadError, load_csv_
 from tallyhall.plans.sql import PROGRAMME_REPORT_CHECKS
 from tallyhall.settings import Feed, PathTemplate
 from tallyhall.sources import folders
-from tallyhall.sources.deliveries import feed_schema
+from tallyhall.sources.deliveries import feed_schema, folder_deliveries
 from tests import brute_force
 from tests.support import assert_same_rows, files_below, query, read_rows, rows_of, write_files, write_tables
 
@@ -76,6 +77,66 @@ def test_a_large_file_is_read_in_blocks_and_splits_with_every_row_once(spark, tm
     assert_same_rows(stored["wards"], rows * 3)
 
 
+def blocks_of(spark, folder, multi_line=True):
+    feed = Feed("notes", paths=(PathTemplate("*.{format}"),), columns="one string, other string")
+    blocks = folder_deliveries(folders.list_files(spark, {"": str(folder)}), [feed], multi_line).blocks
+    return blocks.withColumn("task", F.spark_partition_id()).collect()
+
+
+def records_in(content):
+    return list(csv.reader(io.StringIO(content.decode(), newline="")))[1:]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text('a,"\n', max_size=40), st.integers(1, 12))
+def test_quotes_are_followed_as_a_csv_reader_does_from_either_state(text, block_bytes):
+    def record_ends(start):
+        stream = io.StringIO(f"{start}{text}\nbeyond", newline="")
+        return [stream.tell() - len(start) - 1 for _ in csv.reader(stream)][:-1]
+
+    outside, inside = record_ends(""), record_ends('"begun earlier\n')
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "BLOCK_BYTES", block_bytes)
+        found = folders.follow_quotes(io.BytesIO(f"{text}\n".encode()), ",", 0, math.inf)
+    assert (found["opens"], found["stays_open"]) == (len(text) not in outside, len(text) not in inside)
+    assert found["closing"] == min(inside, default=None)
+
+
+def test_files_with_line_breaks_in_fields_are_split_only_between_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 101)
+    bodies = {
+        "noise.csv": "".join(random.Random(3).choices('a,"\n', k=1500)) + '\n"a"\n',
+        # Any stretch of this one is sound CSV whether it starts inside quotes or not.
+        "ambiguous.csv": '"\n","\n"\n' * 150,
+        "pasted_table.csv": '1,"' + "7,8\r\n" * 90 + '"\r\n' + "2,3\r\n" * 60 + '4,"no\nline end"',
+        "long_line.csv": "1," + "x" * 350 + '\n2,"' + "y" * 250 + '\nz"\n' + '3,5" nail\n' * 30,
+    }
+    write_files(tmp_path, {name: f"one,other\n{body}" for name, body in bodies.items()})
+    blocks = blocks_of(spark, tmp_path)
+    for name in bodies:
+        own = sorted((block for block in blocks if block.file_path == name), key=lambda block: block.block_start)
+        found = [record for block in own for record in records_in(block.file_bytes)]
+        assert found == records_in((tmp_path / name).read_bytes())
+        assert len({block.task for block in own}) > 2
+
+
+def test_a_quote_that_is_never_closed_is_damage_however_the_file_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "SPLIT_BYTES", 101)
+    write_files(tmp_path, {"open.csv": "one,other\n" + "1,2\n" * 40 + '3,"4\n' + "5,6\n" * 80})
+    for multi_line in (True, False):
+        (damage,) = (block.damage for block in blocks_of(spark, tmp_path, multi_line) if block.damage)
+        assert damage.endswith("after byte 170")
+
+
+def test_the_blocks_of_a_large_compressed_file_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    content = b"one,other\n" + b"".join(b"%d,%b\n" % (n, b"x" * 10_000) for n in range(900))
+    write_files(tmp_path, {"large.csv.gz": gzip.compress(content), "small.csv": "one,other\n1,2\n"})
+    monkeypatch.setattr(folders, "SPLIT_BYTES", (tmp_path / "large.csv.gz").stat().st_size)
+    blocks = sorted(blocks_of(spark, tmp_path), key=lambda block: (block.file_path, block.block_start))
+    assert [record for block in blocks for record in records_in(block.file_bytes)] == [*records_in(content), ["1", "2"]]
+    assert len({block.task for block in blocks[:-1]}) > 2
+
+
 # --- Whole input tables ---
 
 
