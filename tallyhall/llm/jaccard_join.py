@@ -5,13 +5,16 @@ into blocks, and a *tile* compares two blocks. Each set has a bitmap in which ev
 sets differ in at least as many shingles as their bitmaps do in bits, so one bit count bounds their overlap from above
 (Sandes, Teodoro and Melo, 2020). The pairs that this leaves are settled by intersecting their sorted shingles.
 
-Three steps keep the tiles few and light, and none of them loses a link:
+Four steps keep the tiles few and light, and none of them loses a link:
 
 1. Equal sets are one *node*, however many documents have them.
 2. A band is tiled one *neighbourhood* at a time. The hash range is cut into more parts than linked sets can differ
    in, so they agree on a whole part (Arasu, Ganti and Kaushik, 2006). Sets that no chain of rare parts connects are
    in different neighbourhoods, and one that merely shares boilerplate is in none.
 3. The bitmaps are screened alone first. Shingles travel only to the tiles in which their set has a surviving pair.
+4. A neighbourhood of more than one block is first intersected with its *centre*, what most of its sets hold. Sets that
+   use at most half of the allowed difference on that are its *core*. By the triangle inequality they all link to each
+   other, so they get blocks of their own, and no tile is made of two such blocks.
 """
 
 import math
@@ -42,7 +45,7 @@ from tallyhall.llm.rows import row_key
 from tallyhall.operators.components import connected_components, least_connected
 from tallyhall.operators.ranking import top_rows
 from tallyhall.operators.skew import join_in_lanes, look_up
-from tallyhall.workspace import materialise, spread, task_count, temporary_stages
+from tallyhall.workspace import materialise, materialise_with, spread, task_count, temporary_stages
 
 # A block holds about this many sets, or fewer so as not to pass this many shingles.
 _BLOCK_SETS = 256
@@ -51,12 +54,15 @@ _BLOCK_SHINGLES = 1 << 20
 _SCREEN_BLOCKS = 16
 _LEAST_SCREENS = 8
 _PAIRS_AT_ONCE = 1 << 20
+# So many sets vote on a centre. Any centre gives the same links; a good one gives a larger core.
+_VOTERS = 15
 # A part's key holds the number of its band in this many low bits.
 _BAND_BITS = 7
 
 _SIGNED = """
     row_key binary, doc_id bigint, digest binary, size bigint, bands array<int>, bitmap binary, parts array<bigint>"""
 _SURVIVORS = "node bigint, neighbourhood bigint, band int, guest boolean, block bigint, partner_block bigint"
+_CORE = "node bigint, neighbourhood bigint, copies bigint"
 _LINKED = "node bigint, root bigint, links bigint"
 
 
@@ -172,19 +178,36 @@ def _by_tile(members: DataFrame) -> DataFrame:
 
 
 def _dealt(members: DataFrame) -> DataFrame:
-    """Each set's bitmap once for every screen of each of its bands, with the ``block`` that it has there."""
+    """Each set's bitmap once for every screen that it must meet in each of its bands, with its ``block`` there.
+
+    The blocks and screens of the core are numbered after the loose ones, which are all that the core meets.
+    """
+
+    def blocks_of(chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        return F.least(F.greatest(F.ceil(sets / _BLOCK_SETS), F.ceil(shingles / _BLOCK_SHINGLES)), sets)
+
+    def screens_of(blocks: Column) -> Column:
+        return F.greatest(F.ceil(blocks / _SCREEN_BLOCKS), F.least(blocks, F.lit(_LEAST_SCREENS)))
+
+    core, loose_blocks, core_blocks = F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
+    loose_screens, core_screens = screens_of(loose_blocks), screens_of(core_blocks)
     entries = members.select("*", F.posexplode("bands").alias("place", "band"))
-    blocks = F.greatest(F.ceil(F.count("*") / _BLOCK_SETS), F.ceil(F.sum("size") / _BLOCK_SHINGLES))
-    shapes = entries.groupBy("neighbourhood", "band").agg(F.least(blocks, F.count("*")).alias("blocks"))
-    large = materialise(shapes.where(F.col("blocks") > 1))
-    demand = large.withColumn("blocks", F.col("blocks") * _BLOCK_SETS)
-    screens = F.greatest(F.ceil(F.col("blocks") / _SCREEN_BLOCKS), F.least("blocks", F.lit(_LEAST_SCREENS)))
+    shapes = entries.groupBy("neighbourhood", "band").agg(
+        blocks_of(~core).alias("loose_blocks"), blocks_of(core).alias("core_blocks")
+    )
+    large = materialise(shapes.where((loose_blocks > 1) | (core_blocks > 0)))
+    demand = large.select("neighbourhood", "band", (loose_blocks + core_blocks) * _BLOCK_SETS)
+    drawn = F.pmod(F.xxhash64("node"), F.when(core, core_blocks).otherwise(loose_blocks))
+    block = F.when(core, loose_blocks + drawn).otherwise(drawn)
+    side = F.when(core, loose_screens + drawn % core_screens).otherwise(drawn % loose_screens)
+    screens_met = F.when(core, loose_screens).otherwise(loose_screens + core_screens)
     return (
         look_up(entries, large, ["neighbourhood", "band"], "node", "left", demand)
-        .fillna(1, ["blocks"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumns({"side": F.col("block") % screens, "guest": F.col("place") > 0})
-        .withColumn("opposite", F.explode(F.sequence(F.lit(0), screens - 1)))
+        .fillna({"loose_blocks": 1, "core_blocks": 0})
+        .where(loose_blocks > 0)
+        .withColumns({"block": block, "side": side, "guest": F.col("place") > 0})
+        .withColumn("opposite", F.explode(F.sequence(F.lit(0), screens_met - 1)))
         .withColumn("diagonal", F.col("side") == F.col("opposite"))
         .withColumn("tile", _tile("side", "opposite"))
         .select("tile", "side", "diagonal", "node", "neighbourhood", "band", "guest", "block", "size", "bitmap")
@@ -230,14 +253,18 @@ def _screen(batches: Batches, join: JaccardJoin) -> Iterator[pa.RecordBatch]:
         yield survivors.append_column("partner_block", pa.array(partner_blocks))
 
 
+def _held_by_most(shingles: np.ndarray, sets: int) -> np.ndarray:
+    vocabulary, holders = np.unique(shingles, return_counts=True)
+    return vocabulary[2 * holders > sets]
+
+
 def differences_of(shingles: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For pairs of the sorted sets in ``shingles``, ordered by ``one``: how many shingles only one of the two has.
 
     Each set is first reduced to its difference from what most of the sets hold. That changes no difference between
     two of them, and leaves little to intersect in a crowd of near copies.
     """
-    vocabulary, holders = np.unique(shingles, return_counts=True)
-    usual = vocabulary[2 * holders > len(sizes)]
+    usual = _held_by_most(shingles, len(sizes))
     rests = [np.setxor1d(own, usual, assume_unique=True) for own in np.split(shingles, offsets_of(sizes)[1:-1])]
     lengths, joined = np.fromiter(map(len, rests), np.int64), np.concatenate(rests)
     starts, differences = offsets_of(lengths), lengths[one] + lengths[other]
@@ -272,27 +299,72 @@ def _with_shingles(batches: Batches, join: JaccardJoin) -> Iterator[pa.RecordBat
         yield batch.drop_columns("text").append_column("shingles", as_binaries(shingles, batch["size"].to_numpy()))
 
 
+# --- Cores ---
+
+
+def _centres(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Per neighbourhood, the sorted shingles that most of its voters hold."""
+    for _, crowds in runs_of(batches, "neighbourhood"):
+        for _, voters in crowds:
+            centre = _held_by_most(joined_bytes(voters["shingles"])[0].view(np.uint64), len(voters))
+            yield voters.select(["neighbourhood"])[:1].append_column("centre", pa.array([centre.tobytes()]))
+
+
+def _near_centre(batches: Batches, join: JaccardJoin) -> Iterator[pa.RecordBatch]:
+    """The core. At p percent, two sets link if they differ by at most (100 - p) / (100 + p) of both their sizes."""
+    for batch in batches:
+        pairs = zip(batch["shingles"], batch["centre"])
+        sets = ([np.frombuffer(value.as_buffer(), np.uint64) for value in pair] for pair in pairs)
+        differences = np.fromiter((len(np.setxor1d(*pair, assume_unique=True)) for pair in sets), np.int64)
+        near = (100 + join.min_percent) * differences <= (100 - join.min_percent) * batch["size"].to_numpy()
+        yield batch.select(["node", "neighbourhood", "copies"]).filter(near)
+
+
+def _core_links(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Per ``node`` of a core: the core's least node as ``root``, and its ``links`` to the rest of the core."""
+    populations = members.groupBy("neighbourhood").count()
+    crowds, found = materialise_with(populations.where(F.col("count") > _BLOCK_SETS), crowds=F.count("*"))
+    if not found["crowds"]:
+        return members.select("node", F.col("node").alias("root"), F.col("copies").alias("links")).limit(0)
+    sets = members.select("node", "neighbourhood", "size", "copies", "shingles")
+    crowded = look_up(sets, crowds, ["neighbourhood"], "node", demand=crowds)
+    voters = top_rows(crowded, ["neighbourhood"], [F.xxhash64("shingles"), F.col("node")], _VOTERS)
+    centres = voters.sortWithinPartitions("neighbourhood").mapInArrow(_centres, "neighbourhood bigint, centre binary")
+    beside_centres = look_up(sets, materialise(centres), ["neighbourhood"], "node", demand=crowds)
+    core = materialise(beside_centres.mapInArrow(partial(_near_centre, join=join), _CORE))
+    totals = core.groupBy("neighbourhood").agg(F.min("node").alias("root"), F.sum("copies").alias("all_copies"))
+    counted = look_up(core, materialise(totals), ["neighbourhood"], "node", demand=crowds)
+    return counted.select("node", "root", (F.col("all_copies") - F.col("copies")).alias("links"))
+
+
 # --- The join ---
 
 
-def _links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The rows of ``_settle`` for all tiles. No list of pairs ever leaves a task."""
-    members = materialise(nodes.drop("digest", "parts", "first_id").join(_neighbourhoods(nodes, join), "node"))
+def _members(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes that may have a partner, each with its ``neighbourhood`` and its sorted ``shingles``."""
+    placed = materialise(nodes.drop("digest", "parts", "first_id").join(_neighbourhoods(nodes, join), "node"))
+    # These nodes grow with the corpus, so they are never broadcast. Repeated rows are cut down before the shuffle.
+    single = top_rows(texts, ["row_key"], [F.col("row_key")], 1)
+    fetched = single.join(placed.hint("shuffle_hash"), "row_key").drop("row_key", "rank")
+    schema = fetched.drop("text").schema.add("shingles", "binary")
+    return materialise(fetched.mapInArrow(partial(_with_shingles, join=join), schema))
+
+
+def _links(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The rows of ``_settle`` for all tiles, and those of the cores. No list of pairs ever leaves a task."""
+    in_cores = _core_links(members, join)
+    marked = members.drop("shingles").join(in_cores, "node", "left").withColumn("core", F.isnotnull("root"))
     diagonal = (F.col("block") == F.col("partner_block")).alias("diagonal")
     visit = F.struct(_tile("block", "partner_block"), F.col("block").alias("side"), diagonal, "guest")
     survivors = materialise(
-        _by_tile(_dealt(members))
+        _by_tile(_dealt(marked))
         .mapInArrow(partial(_screen, join=join), _SURVIVORS)
         .groupBy("node")
         .agg(F.collect_list(visit).alias("visits"))
-        .join(members.select("node", "row_key", "size", "copies", "bitmap"), "node")
     )
-    # Survivors grow with the corpus, so they are never broadcast. Repeated rows are cut down before the shuffle.
-    single = top_rows(texts, ["row_key"], [F.col("row_key")], 1)
-    fetched = single.join(survivors.hint("shuffle_hash"), "row_key").drop("row_key", "rank")
-    sets = fetched.mapInArrow(partial(_with_shingles, join=join), fetched.drop("text").schema.add("shingles", "binary"))
+    sets = members.join(survivors.hint("shuffle_hash"), "node")
     tiles = _by_tile(sets.select("node", "size", "copies", "bitmap", "shingles", F.inline("visits")))
-    return tiles.mapInArrow(partial(_settle, join=join), _LINKED)
+    return tiles.mapInArrow(partial(_settle, join=join), _LINKED).union(in_cores)
 
 
 def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -314,7 +386,7 @@ def similar_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        links = materialise(_links(texts.drop("doc_id"), nodes, join))
+        links = materialise(_links(_members(texts.drop("doc_id"), nodes, join), join))
         classed = materialise(
             nodes.select("node", "digest", "copies", "first_id")
             .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -59,6 +59,37 @@ def test_a_crowd_of_near_copies_is_split_into_many_tiles_and_loses_no_link(spark
     assert 100 < len({component for _, _, component, _ in expected}) < 600
 
 
+@pytest.fixture
+def screened_rows(monkeypatch):
+    """How many bitmaps each join of the test sends to its screens."""
+    counts, deal = [], jaccard_join._dealt
+
+    def counting(members):
+        dealt = deal(members)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(jaccard_join, "_dealt", counting)
+    return counts
+
+
+def test_the_tiles_of_a_tight_crowd_grow_in_proportion_to_it(spark, screened_rows):
+    base = prose("base", 300)
+    for copies in (1000, 4000):
+        texts = [reworded(base, seed, 1) for seed in range(copies)] + [reworded(base, "outlier", 4)]
+        found = similar_documents(documents(spark, list(enumerate(texts))), STRICT)
+        assert_same_rows(found.groupBy("component_id", "n_links").count(), [(0, copies, copies + 1)])
+        assert screened_rows[-1] < 1.01 * copies
+
+
+def test_the_core_ends_where_its_sets_would_stop_linking(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 8)
+    # Ninety shared words and five of its own in each set give a similarity of exactly 0.9.
+    shared = [f"w{number}" for number in range(95)]
+    rows = [(n, " ".join(shared[n % 7 :] + [f"own{n}_{k}" for k in range(n % 9)])) for n in range(126)]
+    assert_equals_all_pairs(documents(spark, rows * 2), rows * 2, JaccardJoin(1, 90))
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(1, 700), st.lists(st.sets(st.integers(0, 800), max_size=60), min_size=2), st.integers(50, 99))
 def test_neither_bitmaps_nor_parts_rule_out_a_link(size, changes, min_percent):
