@@ -1,4 +1,4 @@
-"""Run a report or stream by name."""
+"""Run a report or stream by name, or finish publishing what a killed run had computed."""
 
 import argparse
 import inspect
@@ -6,31 +6,43 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from tallyhall.catalogue import job_arguments, jobs
 from tallyhall.session import build_session
-from tallyhall.sinks.published import publish_parquet, table_folder
+from tallyhall.sinks.published import finish_publishing, publish_parquet, table_folder
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhall", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job and show the start of its result")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local-cores", metavar="N", type=int, help="run on this machine instead of a cluster")
+    session.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="override a Spark setting")
+    recover = commands.add_parser("recover", parents=[session], help="put in place the tables of a killed swap")
+    recover.add_argument("output", metavar="DIR", help="folder that the killed run was writing into")
+    run = commands.add_parser("run", parents=[session], help="run one job and show the start of its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.add_argument("data_dir", metavar="DATA_DIR", help="folder that holds the input tables")
     run.add_argument("--output", metavar="DIR", help="folder to write into; a job replaces only its own tables there")
     run.add_argument("--settings", metavar="FILE", type=Path, help="JSON file of settings")
-    run.add_argument("--local-cores", metavar="N", type=int, help="run on this machine instead of a cluster")
-    run.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="override a Spark setting")
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     if options.command == "list":
         for name, job in jobs().items():
             print(f"{name:<32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "recover":
+        print("Put in place:", ", ".join(finish_publishing(_session(options), options.output)) or "nothing")
+        return
     job = jobs()[options.job]
     arguments = job_arguments(job, json.loads(options.settings.read_text("utf-8")) if options.settings else {})
     writes_its_own_tables = "output_dir" in inspect.signature(job).parameters
@@ -38,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["output_dir"] = options.output
     if options.settings and "settings_path" in inspect.signature(job).parameters:
         arguments["settings_path"] = f"file:{options.settings.resolve()}"
-    spark = build_session(options.local_cores, dict(setting.split("=", 1) for setting in options.conf))
+    spark = _session(options)
     result = job(spark, options.data_dir, **arguments)
     if options.output and not writes_its_own_tables:
         result = publish_parquet(result, table_folder(spark, options.output, options.job))

@@ -24,6 +24,7 @@ from tallyhall.functions.text import match_key
 from tallyhall.operators.block_search import KeyBlocks
 from tallyhall.operators.ranking import top_rows, with_position
 from tallyhall.operators.similarity_join import LEAST_INDEXED_SCORE, similar_pairs
+from tallyhall.operators.skew import look_up
 from tallyhall.operators.weighted_join import SHARED_WORD_SCORE, weighted_join
 from tallyhall.settings import Scorer
 from tallyhall.workspace import materialise, task_count
@@ -114,7 +115,8 @@ class OfficialNames:
         # Written out, the matches are broadcast or not by their true size. The salt scatters the rows without text.
         matches = materialise(nearest.drop("key").withColumn("salt", F.lit(0)))
         salted = frame.withColumn("salt", F.when(F.isnull(text), F.hash(*frame.columns)).otherwise(0))
-        return salted.join(matches, [text, "salt"], "left").select(*frame.columns, "code", "name", "score")
+        matched = look_up(salted, matches, [text, "salt"], F.hash(*frame.columns), "left")
+        return matched.select(*frame.columns, "code", "name", "score")
 
     def _against_constant(self, spellings: DataFrame, min_score: float, best_only: bool) -> DataFrame:
         # Distinct spellings are few bytes but much work, so they are not left to be coalesced by size.

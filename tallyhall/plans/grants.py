@@ -30,16 +30,16 @@ from tallyhall.functions.text import (
 from tallyhall.operators.name_matching import official_wards
 from tallyhall.operators.ranking import latest_rows
 from tallyhall.operators.reshape import column_usage, columns_with_prefix, pivoted
+from tallyhall.operators.skew import look_up
 from tallyhall.settings import GRANTS, STAGES, GrantSettings
 from tallyhall.sinks.published import (
     CSV_READ,
     CSV_WRITE,
-    IncompleteTableError,
     Publication,
     folder_value,
-    is_complete,
     publish_csv,
     publish_parquet,
+    readable_path,
     report_digest_folders,
     table_folder,
 )
@@ -255,9 +255,7 @@ def publish_by_theme(table: DataFrame, path: str, group: str = "scheme") -> Data
 
 def read_theme_tables(spark: SparkSession, path: str) -> DataFrame:
     """Load a published tree of theme tables, taking each row's scheme from its path. A half-written one is refused."""
-    if not is_complete(spark, path):
-        raise IncompleteTableError(path)
-    return spark.read.schema(THEME_TABLES_SCHEMA).options(**CSV_READ).csv(path)
+    return spark.read.schema(THEME_TABLES_SCHEMA).options(**CSV_READ).csv(readable_path(spark, path))
 
 
 def run_theme_tables(
@@ -304,7 +302,8 @@ def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings) ->
     candidates = materialise(close.select("metric", "code", "score"))
     pick = F.col("row_no" if grants.one_row_per_ward else "metric")
     best = F.first(pick).over(Window.partitionBy(*TABLE, "code").orderBy(F.desc("score"), "row_no"))
-    return rows.join(candidates, "metric", "left").withColumn("ward_code", F.when(pick == best, F.col("code")))
+    beside_wards = look_up(rows, candidates, ["metric"], F.struct(*SHEET, "row_no"), "left")
+    return beside_wards.withColumn("ward_code", F.when(pick == best, F.col("code")))
 
 
 def area_metrics(

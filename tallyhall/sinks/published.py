@@ -4,7 +4,8 @@ A table is written as a hidden draft beside its place and swapped in by two rena
 fails or is stopped while computing costs nothing that was published. The version that it replaces is moved to
 ``_superseded``, and stays there until its owner clears it. Each table has one writer at a time.
 
-Spark marks a complete table with ``_SUCCESS``. A later run that reads a table insists on that mark.
+Spark marks a complete table with ``_SUCCESS``. A later run that reads a table insists on that mark. If a run was killed
+between two renames, ``readable_path`` still finds each of its tables, and ``finish_publishing`` puts them in place.
 """
 
 import json
@@ -80,14 +81,19 @@ def _pending_moves(spark: SparkSession, folder: str, version: str, names: Sequen
             yield draft, table
 
 
-def _finish_stopped_swap(spark: SparkSession, folder: str, name: str) -> None:
-    """If a run was killed between the renames of a publication that includes the table, make the remaining ones."""
+def _ready_versions(spark: SparkSession, folder: str) -> Iterator[tuple[str, list[str]]]:
+    """Each version whose drafts were marked ready but whose run has not ended, with the names of its tables."""
     for member in files.names_in(spark, folder):
-        if member.startswith(_DRAFT) and files.exists(spark, f"{folder}/{member}/{_READY}"):
-            names = json.loads(files.read_text(spark, f"{folder}/{member}/{_READY}"))
-            if name in names:
-                for source, target in _pending_moves(spark, folder, member.removeprefix(_DRAFT), names):
-                    files.move(spark, source, target)
+        if member.startswith(_DRAFT) and files.exists(spark, mark := f"{folder}/{member}/{_READY}"):
+            yield member.removeprefix(_DRAFT), json.loads(files.read_text(spark, mark))
+
+
+def _finish_swap(spark: SparkSession, folder: str, version: str, names: Sequence[str]) -> list[str]:
+    """Make the renames that a killed run had left to do, and return the tables that they put in place."""
+    waiting = [name for name in names if files.exists(spark, f"{folder}/{_DRAFT}{version}/{name}")]
+    for source, target in _pending_moves(spark, folder, version, waiting):
+        files.move(spark, source, target)
+    return waiting
 
 
 class Publication:
@@ -105,7 +111,9 @@ class Publication:
     def draft(self, name: str) -> str:
         """The new path at which to write the table ``name``."""
         with _swapping:
-            _finish_stopped_swap(self.spark, self.folder, name)
+            for version, names in _ready_versions(self.spark, self.folder):
+                if name in names:
+                    _finish_swap(self.spark, self.folder, version, names)
         table_folder(self.spark, self.folder, name)
         self.names.append(name)
         return f"{self.drafts.path}/{name}"
@@ -164,6 +172,33 @@ def publish_together(
         return materialise(job(publication.drafts.path))
 
 
+# --- After a killed run ---
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where the latest complete version of the table at ``path`` lies: there, or in the drafts of a stopped swap.
+
+    Tables that were published together are therefore found in the same version. Nothing is moved or written.
+    """
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    for version, _ in _ready_versions(spark, folder):
+        if is_complete(spark, draft := f"{folder}/{_DRAFT}{version}/{name}"):
+            return draft
+    if not is_complete(spark, path):
+        raise IncompleteTableError(path)
+    return path
+
+
+def finish_publishing(spark: SparkSession, folder: str) -> list[str]:
+    """Complete every swap that a killed run left in ``folder``, without computing anything; return the tables moved.
+
+    Drafts that were not yet marked ready stay where they are. Like any writer, this must have the tables to itself.
+    """
+    folder = files.qualified(spark, folder)
+    with _swapping:
+        return [name for ready in _ready_versions(spark, folder) for name in _finish_swap(spark, folder, *ready)]
+
+
 # --- Folder names ---
 
 

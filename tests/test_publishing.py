@@ -11,12 +11,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhall import files
+from tallyhall.__main__ import main
 from tallyhall.catalogue import jobs
 from tallyhall.plans import media
 from tallyhall.plans.grants import publish_by_theme, read_theme_tables
 from tallyhall.plans.media import TotalsMismatchError
 from tallyhall.plans.reports import CHECK_COLUMNS
-from tallyhall.sinks.published import CSV_READ, CSV_WRITE, SUPERSEDED, IncompleteTableError, Publication
+from tallyhall.sinks.published import (
+    CSV_READ,
+    CSV_WRITE,
+    SUPERSEDED,
+    IncompleteTableError,
+    Publication,
+    finish_publishing,
+    readable_path,
+)
 from tests.support import (
     assert_same_rows,
     current_tree,
@@ -179,6 +188,54 @@ def test_a_swap_that_is_killed_midway_is_completed_by_the_next_run(spark, tmp_pa
     assert history == [{"a": "old", "b": "old"}, {"a": "new"}]
 
 
+def kill_swap(spark, folder, step):
+    """Publish two tables, then new versions of both by a run that is killed at the rename ``step``."""
+    publish_texts(spark, folder, a="old", b="old")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        stop_renaming(patch, range(step, 99))
+        publish_texts(spark, folder, a="new", b="new")
+
+
+@pytest.mark.parametrize("step", range(1, 4))
+def test_after_a_killed_swap_all_tables_are_readable_in_one_version(spark, tmp_path, step):
+    kill_swap(spark, tmp_path, step)
+    before = files_below(tmp_path)
+    assert published_texts(tmp_path) != {"a": "new", "b": "new"}
+    found = [files.read_text(spark, readable_path(spark, f"{tmp_path}/{name}") + "/part-0") for name in "ab"]
+    assert found == ["new", "new"] and files_below(tmp_path) == before
+
+
+@pytest.mark.parametrize("step, waiting", [(1, "a, b"), (2, "b"), (3, "b")])
+def test_a_killed_swap_is_recovered_without_a_rerun(spark, tmp_path, monkeypatch, capsys, step, waiting):
+    monkeypatch.setattr("tallyhall.__main__.build_session", lambda cores, conf: spark)
+    kill_swap(spark, tmp_path, step)
+    for moved in (waiting, "nothing"):
+        main(["recover", f"{tmp_path}/"])
+        assert capsys.readouterr().out == f"Put in place: {moved}\n"
+    assert published_texts(tmp_path) == {"a": "new", "b": "new"}
+    assert [published_texts(version) for version in (tmp_path / SUPERSEDED).iterdir()] == [{"a": "old", "b": "old"}]
+
+
+def test_the_drafts_of_a_run_that_was_killed_while_computing_are_never_used(spark, tmp_path):
+    publish_texts(spark, tmp_path, a="old")
+    write_files(Path(Publication(spark, str(tmp_path)).draft("a")), {"part-0": "early", "_SUCCESS": ""})
+    assert readable_path(spark, f"{tmp_path}/a") == f"{tmp_path}/a"
+    assert finish_publishing(spark, str(tmp_path)) == [] and published_texts(tmp_path) == {"a": "old"}
+
+
+def test_theme_tables_are_read_while_a_killed_swap_has_left_their_place_empty(spark, tmp_path, monkeypatch):
+    def publish(cell):
+        row = {"workbook_id": 1, "sheet": "Ember 2024", "theme": "BIDS", "metric": "m", "period_1": cell}
+        jobs()["theme_tables"](spark, write_tables(tmp_path / cell, grant_rows=[row]), f"{tmp_path}/out")
+
+    publish("7")
+    stop_renaming(monkeypatch, range(1, 99))
+    with pytest.raises(OSError, match="stopped"):
+        publish("8")
+    assert not (tmp_path / "out/theme_tables").exists()
+    assert rows_of(read_theme_tables(spark, f"{tmp_path}/out/theme_tables").select("scheme", "value")) == [("ember", 8)]
+
+
 def test_a_folder_that_is_no_table_is_not_replaced(spark, awkward_dir, tmp_path):
     minutes = tmp_path / "event_headlines" / "minutes.txt"
     minutes.parent.mkdir()
