@@ -5,6 +5,7 @@ six requests as for millions. A job takes the path of such a Parquet table, or a
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,7 @@ from tallyhall.plans.programme import apply_overrides, computed_figures, hand_se
 from tallyhall.settings import GRANTS, MEDIA, PLATFORMS, Cell, GrantSettings, MediaSettings, Panel, Term
 from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sources.tables import SCHEMAS, read_inbox
-from tallyhall.workspace import materialise, output_folder
+from tallyhall.workspace import concurrently, materialise, output_folder
 
 DEFINITIONS = (
     Term("advice_sessions", "ADVICE", "Sessions offered"),
@@ -123,12 +124,14 @@ def add_up_figures(sheets: DataFrame, terms: DataFrame, definitions: DataFrame,
     """
     needed = definitions.groupBy("kpi").agg(F.size(F.collect_set(F.struct("theme", "metric"))).alias("terms_needed"))
     figure = [*sheets.columns, "kpi"]
-    complete = F.size(F.collect_set("term")) == F.max("terms_needed")
+    complete = F.count("term") == F.max("terms_needed")
     return (
         terms.unionByName(report_grid(sheets, needed), allowMissingColumns=True)
         .repartition("workbook_id")
         .groupBy(*figure, "term", "metric", "terms_needed")
         .agg(term_value.alias("value"))
+        .groupBy(*figure, "term", "terms_needed")
+        .agg(F.sum("value").alias("value"))
         .groupBy(*figure)
         .agg(F.when(complete, F.sum("value")).alias("value"))
     )
@@ -157,10 +160,13 @@ def strand_scorecard(
     counted = labelled.where(F.isnotnull("term") | is_activity)
     stage = materialise(counted.unionByName(_sheets(metrics), allowMissingColumns=True))
     sheets = stage.where(F.isnull("theme")).select(*SHEET, "strand")
-    figures = add_up_figures(sheets, stage.where(F.isnotnull("term")), definitions, metric_value()).drop("scheme")
-    placed = area_metrics(stage.where(is_activity), wards, grants, keep=["strand"])
+    figures, placed = concurrently(
+        metrics.sparkSession,
+        partial(add_up_figures, sheets, stage.where(F.isnotnull("term")), definitions, metric_value()),
+        partial(area_metrics, stage.where(is_activity), wards, grants, keep=["strand"]),
+    )
     activities = placed.select(*keys, "value").unionByName(sheets.select(*keys, F.lit(0).alias("value")))
-    return align([figures, activities.withColumn("kpi", F.lit("ward_activities"))], [*keys, "kpi"])
+    return align([figures.drop("scheme"), activities.withColumn("kpi", F.lit("ward_activities"))], [*keys, "kpi"])
 
 
 def run_scheme_scorecard(
