@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import SPREAD, Batches, as_lists, offsets_of, shingle_sets, text_slices
-from tallyhall.llm.rows import repeat_rows, row_key
+from tallyhall.llm.rows import keep_once, row_key
 from tallyhall.operators.components import connected_components
 from tallyhall.operators.ranking import top_rows
 from tallyhall.operators.skew import look_up
@@ -360,14 +360,14 @@ def links_between_components(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Each row's ``doc_id`` and ``size`` with the ``first`` row of its class: that of the least id, with null last."""
+    """Each ``row_key``, ``doc_id`` and ``size`` with the ``first`` row of its class: the least id, with null last."""
     with temporary_stages(docs.sparkSession, free_shuffles=True) as keep:
         bodies = docs.select(row_key(docs), F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
         signed = bodies.mapInArrow(partial(_sign, forest=forest), _SIGNED)
         # A text without words has no digest, and is not even a copy of another such.
         rows = materialise(signed.withColumn("digest", F.coalesce("digest", "row_key")))
-        place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-        distinct = rows.groupBy("digest", "size", "signature").agg(F.min(place).alias("first"))
+        place, copies = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key"), F.count("*").alias("copies")
+        distinct = rows.groupBy("digest", "size", "signature").agg(F.min(place).alias("first"), copies)
         texts = materialise(distinct.withColumn("node", F.monotonically_increasing_id()))
 
         members = materialise(_members(docs, texts.where(F.col("size") > 0), forest))
@@ -384,8 +384,10 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
             .withColumn("class", F.coalesce("class", "component", "node"))
             .select("digest", "first", "class")
         )
-        firsts = materialise(grouped.groupBy("class").agg(F.min("first").alias("first")))
-        return keep(rows.join(grouped.drop("first").join(firsts, "class"), "digest").select("doc_id", "size", "first"))
+        firsts = materialise(grouped.groupBy("class").agg(F.min("first").alias("first"), copies))
+        named = look_up(grouped.drop("first"), firsts, ["class"], "digest", demand=firsts.select("class", "copies"))
+        classed = look_up(rows, materialise(named), ["digest"], "row_key", demand=texts.select("digest", "copies"))
+        return keep(classed.select("row_key", "doc_id", "size", "first"))
 
 
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -409,7 +411,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
     It is the row with the least ``doc_id``; a digest of the row breaks ties.
     """
-    return repeat_rows(docs, _classes(docs, forest).select("first.row_key", F.lit(1).alias("copies")).distinct())
+    is_first = F.col("row_key") == F.col("first.row_key")
+    return keep_once(docs, _classes(docs, forest).select("row_key", is_first.alias("kept")))
 
 
 # --- Jobs ---

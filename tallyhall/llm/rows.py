@@ -1,4 +1,4 @@
-"""What several operators do to the rows of a corpus: name, draw, repeat and number them.
+"""What several operators do to the rows of a corpus: name, draw, thin out and number them.
 
 A ``doc_id`` may be null or repeated, so decisions are made on narrow tables keyed by a 128-bit digest of the whole row,
 and applied to the texts once.
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyhall.llm.batches import Batches
 from tallyhall.operators.ranking import top_rows
-from tallyhall.workspace import materialise
+from tallyhall.workspace import materialise, materialise_with
 
 WORD = r"[^\x20\x09-\x0D]+"
+# At most so many row keys, of 16 bytes each, are broadcast.
+_BROADCAST_KEYS = 500_000
 
 
 def digest(value: Column) -> Column:
@@ -38,12 +40,25 @@ def keyed(frame: DataFrame) -> DataFrame:
     return frame.select(row_key(frame), F.struct("*").alias("row"))
 
 
-def repeat_rows(frame: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``frame``, each as often as the ``copies`` of its ``row_key`` in ``wanted`` add up to."""
-    counts = wanted.groupBy("row_key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    once = top_rows(keyed(frame), ["row_key"], [F.col("row_key")], 1)
-    repeated = once.join(counts, "row_key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+def keep_once(frame: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One of each distinct row of ``frame`` that is ``kept``. ``verdicts`` has that and the ``row_key`` of every row.
+
+    Only the rows that go and the repeated ones are exceptions. While those are few enough to broadcast, all other
+    rows stay where they are. Beyond that the rows meet them in one shuffle, ahead of which repeats are cut down.
+    """
+
+    def singly(rows: DataFrame) -> DataFrame:
+        return top_rows(rows, ["row_key"], [F.col("row_key")], 1).drop("rank")
+
+    rows, kept = keyed(frame), F.col("kept")
+    unusual = verdicts.groupBy("row_key", "kept").count().where(~kept | (F.col("count") > 1))
+    exceptions, found = materialise_with(unusual, keys=F.count("*"), repeated=F.count_if(kept))
+    if found["keys"] > _BROADCAST_KEYS:
+        return singly(rows).join(exceptions.where(~kept), "row_key", "left_anti").select("row.*")
+    staying = rows.join(F.broadcast(exceptions), "row_key", "left_anti")
+    if found["repeated"]:
+        staying = staying.union(singly(rows.join(F.broadcast(exceptions.where(kept)), "row_key", "left_semi")))
+    return staying.select("row.*")
 
 
 def uniform(key: Column, seed: int) -> Column:

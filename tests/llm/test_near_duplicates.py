@@ -11,9 +11,19 @@ from tallyhall.llm.near_duplicates import (
     near_duplicate_classes,
     run_near_duplicates,
 )
-from tests.llm.corpus import documents, odd_rows, prose, reworded, sample_rows, sql_rows, with_clashing_columns
+from tests.llm.corpus import (
+    NO_BROADCAST,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    reworded,
+    sample_rows,
+    sql_rows,
+    with_clashing_columns,
+)
 from tests.llm.plain import shingles
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def classes_by_all_pairs(rows, width=5):
@@ -94,6 +104,21 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id"), [(n,) for n in (900, 901, 902, 903, 904, 905, 906, 906, 950, 951, None)])
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000], ids=["exceptions shuffled", "exceptions broadcast"])
+def test_one_row_of_each_class_stays_however_the_exceptions_travel(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("tallyhall.llm.rows._BROADCAST_KEYS", broadcast_keys)
+    copied, repeated = prose("copied", 30), (700, prose("repeated", 30))
+    rows = [*((doc_id, copied) for doc_id in [*range(600), 5]), *[repeated] * 5, (701, None), (None, "alone")]
+    with session_settings(spark, NO_BROADCAST):
+        kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).select("doc_id", "text").collect()
+    assert_same_rows(kept, [(0, copied), repeated, (701, None), (None, "alone")])
+
+
+def test_rows_are_dropped_without_shuffling_a_text(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert "hashpartitioning" not in plan_of(drop_near_duplicates(docs))
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
