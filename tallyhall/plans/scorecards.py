@@ -35,7 +35,7 @@ from tallyhall.plans.programme import apply_overrides, computed_figures, hand_se
 from tallyhall.settings import GRANTS, MEDIA, PLATFORMS, Cell, GrantSettings, MediaSettings, Panel, Term
 from tallyhall.sinks.published import publish_csv, table_folder
 from tallyhall.sources.tables import SCHEMAS, read_inbox
-from tallyhall.workspace import concurrently, materialise, output_folder
+from tallyhall.workspace import concurrently, materialise, output_folder, repartition_by_rows
 
 DEFINITIONS = (
     Term("advice_sessions", "ADVICE", "Sessions offered"),
@@ -120,14 +120,17 @@ def add_up_figures(sheets: DataFrame, terms: DataFrame, definitions: DataFrame,
     """Every defined figure for each row of ``sheets``, null if any of its metrics is absent in every spelling.
 
     ``terms`` has the rows that meet a spelling, and the aggregate ``term_value`` gives the value of one label's rows.
-    One shuffle by workbook serves that step, this one and any later sum within a workbook.
+    One shuffle by workbook serves that step, this one and any later sum within a workbook. ``sheets`` is counted
+    to size that shuffle, so it should be cheap to read.
     """
     needed = definitions.groupBy("kpi").agg(F.size(F.collect_set(F.struct("theme", "metric"))).alias("terms_needed"))
     figure = [*sheets.columns, "kpi"]
     complete = F.count("term") == F.max("terms_needed")
+    rows = terms.unionByName(report_grid(sheets, needed), allowMissingColumns=True)
+    # A sheet has at most one group per spelling and one per figure, and every figure has a spelling.
+    most_groups = 2 * sheets.count() * _spellings(definitions).count()
     return (
-        terms.unionByName(report_grid(sheets, needed), allowMissingColumns=True)
-        .repartition("workbook_id")
+        repartition_by_rows(rows, most_groups, "workbook_id")
         .groupBy(*figure, "term", "metric", "terms_needed")
         .agg(term_value.alias("value"))
         .groupBy(*figure, "term", "terms_needed")
@@ -144,7 +147,7 @@ def _sheets(metrics: DataFrame) -> DataFrame:
 def scheme_scorecard(metrics: DataFrame, definitions: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
     """Every defined figure for every sheet. One that lacks a metric is flagged ``missing`` and not understated."""
     terms = metrics.join(ordinary_rows(_spellings(definitions), grants), ["theme", "metric"])
-    figures = add_up_figures(_sheets(metrics), terms, definitions, metric_value())
+    figures = add_up_figures(materialise(_sheets(metrics)), terms, definitions, metric_value())
     return figures.drop("strand").withColumn("missing", F.isnull("value"))
 
 
