@@ -44,7 +44,7 @@ from tallyhall.sinks.published import (
     table_folder,
 )
 from tallyhall.sources.tables import SCHEMAS
-from tallyhall.workspace import concurrently, materialise, output_folder
+from tallyhall.workspace import concurrently, materialise, output_folder, repartition_by_rows
 
 PERIOD_PREFIX = "period_"
 SHEET = ("workbook_id", "scheme")
@@ -193,9 +193,10 @@ def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFram
     """Each metric's value beside its table's ``row_total``.
 
     Few labels repeat, so aggregating ahead of the shuffle would save nothing. One shuffle by table serves both steps.
+    It is sized by a count of all the rows, which needs no label tidied and no cell parsed.
     """
     counted = F.when(F.col("metric").isin(list(grants.exclude_from_total)), 0).otherwise(F.col("value"))
-    return metric_values(ordinary_rows(metrics, grants).repartition(*TABLE)).select(
+    return metric_values(repartition_by_rows(ordinary_rows(metrics, grants), metrics.count(), *TABLE)).select(
         *TABLE,
         "metric",
         theme_slug("theme").alias("theme_slug"),
@@ -365,13 +366,17 @@ def _spine(metrics: DataFrame, grants: GrantSettings) -> DataFrame:
 
 
 def strand_summary(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
-    """Every label of a workbook with each scheme's total and each strand's, by one aggregation and no join."""
+    """Every label of a workbook with each scheme's total and each strand's, by one aggregation and no join.
+
+    The rows are shuffled first. Aggregating during the scan would hold every label of a whole input split in memory.
+    """
     columns = []
     for strand, schemes in grants.strands.items():
         scheme_totals = pivoted("scheme", "total", _scheme_columns(schemes), total)
         columns += [*scheme_totals, row_total(scheme_totals).alias(f"total_{strand}")]
     listed = F.bool_or(F.col("scheme") == grants.summary_labels_from) if grants.summary_labels_from else F.lit(True)
-    return metrics.groupBy(*LABEL).agg(*columns, listed.alias("listed")).where(F.col("listed")).drop("listed")
+    rows = repartition_by_rows(metrics, metrics.count(), "workbook_id", "theme")
+    return rows.groupBy(*LABEL).agg(*columns, listed.alias("listed")).where(F.col("listed")).drop("listed")
 
 
 def spine_summary(metrics: DataFrame, strand: str, grants: GrantSettings = GRANTS) -> DataFrame:

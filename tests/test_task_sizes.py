@@ -47,3 +47,10 @@ def test_a_scorecard_is_added_up_in_tasks_of_bounded_size(spark, many_workbooks,
     scorecard = workspace.materialise(jobs()[job](spark, many_workbooks))
     assert_same_rows(scorecard, query(many_workbooks, getattr(sql, job.upper())).fetchall())
     assert tasks_by(written_plans, "workbook_id") * TASK_ROWS >= CELLS + scorecard.count()
+
+
+def test_configured_reports_are_built_in_tasks_of_bounded_size(spark, many_workbooks, written_plans):
+    checks = jobs()["configured_reports"](spark, many_workbooks)
+    assert_same_rows(checks, query(many_workbooks, sql.CORRECTED_REPORT_CHECKS).fetchall())
+    assert tasks_by(written_plans, "workbook_id", "scheme", "theme") * TASK_ROWS >= CELLS
+    assert tasks_by(written_plans, "workbook_id", "theme") * TASK_ROWS >= CELLS
