@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhall import workspace
 from tallyhall.catalogue import jobs
@@ -54,3 +55,11 @@ def test_configured_reports_are_built_in_tasks_of_bounded_size(spark, many_workb
     assert_same_rows(checks, query(many_workbooks, sql.CORRECTED_REPORT_CHECKS).fetchall())
     assert tasks_by(written_plans, "workbook_id", "scheme", "theme") * TASK_ROWS >= CELLS
     assert tasks_by(written_plans, "workbook_id", "theme") * TASK_ROWS >= CELLS
+
+
+def test_no_task_exports_more_than_its_share_of_theme_cells(spark, many_workbooks):
+    lines = jobs()["theme_csv_export"](spark, many_workbooks)
+    assert_same_rows(lines, query(many_workbooks, sql.THEME_CSV_LINES).fetchall())
+    cells = F.sum(F.regexp_count("data_line", F.lit(",")) - 1)
+    by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("task").agg(cells).collect()
+    assert max(count for _, count in by_task) <= 1.5 * TASK_ROWS
