@@ -63,3 +63,10 @@ def test_no_task_exports_more_than_its_share_of_theme_cells(spark, many_workbook
     cells = F.sum(F.regexp_count("data_line", F.lit(",")) - 1)
     by_task = lines.withColumn("task", F.spark_partition_id()).groupBy("task").agg(cells).collect()
     assert max(count for _, count in by_task) <= 1.5 * TASK_ROWS
+
+
+def test_theme_tables_are_built_in_many_tasks_but_filed_once_per_folder(spark, many_workbooks, written_plans):
+    tables = jobs()["theme_tables"](spark, many_workbooks)
+    assert_same_rows(tables, query(many_workbooks, sql.THEME_TABLES).fetchall())
+    assert tasks_by(written_plans, "workbook_id", "scheme", "theme") * TASK_ROWS >= CELLS
+    assert len(tables.inputFiles()) == len({term.theme for term in DEFINITIONS})
