@@ -274,7 +274,7 @@ def scheme_panels(
         .groupBy(*TABLE, F.col("wanted").alias("metric"))
         .agg(F.max("value").alias("value"), F.max("row_total").alias("row_total"))
     )
-    sheets = cells.groupBy(*SHEET).agg(*pivoted("theme", "row_total", theme_panels, F.max))
+    sheets = materialise(cells.groupBy(*SHEET).agg(*pivoted("theme", "row_total", theme_panels, F.max)))
     terms = cells.join(_spellings(definitions), ["theme", "metric"])
     figures = add_up_figures(sheets.select(*SHEET), terms, definitions, F.max("value"))
     panels = melt(sheets, SHEET, {panel: panel for panel in theme_panels}, "panel").union(figures)

@@ -70,3 +70,10 @@ def test_theme_tables_are_built_in_many_tasks_but_filed_once_per_folder(spark, m
     assert_same_rows(tables, query(many_workbooks, sql.THEME_TABLES).fetchall())
     assert tasks_by(written_plans, "workbook_id", "scheme", "theme") * TASK_ROWS >= CELLS
     assert len(tables.inputFiles()) == len({term.theme for term in DEFINITIONS})
+
+
+def test_scheme_pages_are_filled_in_tasks_of_bounded_size(spark, many_workbooks, written_plans):
+    panels = workspace.materialise(jobs()["site_data_build"](spark, many_workbooks))
+    assert_same_rows(panels, query(many_workbooks, sql.SCHEME_PANELS).fetchall())
+    assert tasks_by(written_plans, "workbook_id", "scheme", "theme") * TASK_ROWS >= CELLS
+    assert tasks_by(written_plans, "workbook_id") * TASK_ROWS >= CELLS
