@@ -81,6 +81,15 @@ def test_hot_passages_over_many_small_shards(spark, length, shard_bytes):
     assert_finds_all_repeats(documents(spark, rows), rows, length, shard_bytes=shard_bytes)
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, tmp_path):
+    # Made-up passages of eighty words each, one byte short of the length sought and exactly that long.
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) + end for letter, end in [("s", ""), ("l", ".")])
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}>"), (4, f"[{long}]")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    removed = run_repeat_removal(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed")
+    assert_same_rows(removed, [(1, 401, 0), (2, 401, 0), (3, 402, 400), (4, 402, 400)])
+
+
 def test_a_match_never_crosses_documents(spark):
     rows = [(1, "abcde"), (2, "fghij"), (3, "abcdefghij"), (4, "0123456789"), (5, "x0123456789y")]
     kept = find_repeats(documents(spark, rows).orderBy("doc_id").coalesce(1), 10).select("doc_id", "kept")
