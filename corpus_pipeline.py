@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and works on all that the
 stage before it kept. All but the last return the columns they were given, whatever their names. An empty table passes
 through every stage as an empty table, texts of any length are handled whole, and ties are broken by content.
+
+The stages use the same executors one after another, so each limits the buffers that would pile up there. A stage that
+is called on its own leaves ``workspace.SMALL_BUFFERS`` in the session, for its result is computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,37 +16,42 @@ from tallyhall.llm.near_duplicates import drop_near_duplicates
 from tallyhall.llm.packing import bucket_sequences, decompose
 from tallyhall.llm.quality import keep_resampled
 from tallyhall.llm.repeats import remove_repeats
-from tallyhall.workspace import materialise, spread, temporary_stages
+from tallyhall.workspace import limit_buffers, materialise, spread, temporary_stages
 
 # A repeated passage is cut from this many UTF-8 bytes on: fifty words of three letters, or fewer longer ones.
 MIN_PASSAGE_BYTES = 200
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    limit_buffers(docs.sparkSession)
+    return spread(docs, "doc_id")
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents drawn towards those labelled good. Texts without words go; repeated rows share a draw."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return keep_resampled(spread(docs, "doc_id"), labels)
+    return keep_resampled(_prepared(docs), labels)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the least id, of each class of copies. A text without words is a class of its own."""
-    return drop_near_duplicates(spread(docs, "doc_id"))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated passage and recount ``n_chars``. Every row stays, even if emptied; a null text stays null."""
-    shortened = remove_repeats(spread(docs, "doc_id"), MIN_PASSAGE_BYTES)
+    shortened = remove_repeats(_prepared(docs), MIN_PASSAGE_BYTES)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole rows until the sources, null among them, weigh 5, 2 and 1 in turn."""
-    return mix_sources(spread(docs, "doc_id"))
+    return mix_sources(_prepared(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence, with its token ids. Each copy is packed; a null text is the end id alone."""
-    return bucket_sequences(decompose(spread(docs, "doc_id")))
+    return bucket_sequences(decompose(_prepared(docs)))
 
 
 STAGES = [
@@ -59,7 +67,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet in the shared folder for the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (_, last_stage) = STAGES
-    with temporary_stages(spark, free_shuffles=True) as keep:
-        for _, stage in earlier:
-            docs = materialise(stage(spark, docs, sf_dir))
-        return keep(last_stage(spark, docs, sf_dir))
+    added_settings = limit_buffers(spark)
+    try:
+        with temporary_stages(spark, free_shuffles=True) as keep:
+            for _, stage in earlier:
+                docs = materialise(stage(spark, docs, sf_dir))
+            return keep(last_stage(spark, docs, sf_dir))
+    finally:
+        for name in added_settings:
+            spark.conf.unset(name)
