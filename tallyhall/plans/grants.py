@@ -189,14 +189,16 @@ def metric_values(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy(*TABLE, "metric").agg(metric_value().alias("value"))
 
 
-def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS, row_count: int | None = None) -> DataFrame:
     """Each metric's value beside its table's ``row_total``.
 
     Few labels repeat, so aggregating ahead of the shuffle would save nothing. One shuffle by table serves both steps.
-    It is sized by a count of all the rows, which needs no label tidied and no cell parsed.
+    It is sized by a count of all the rows, which needs no label tidied and no cell parsed. Pass ``row_count`` if they
+    are already counted.
     """
+    row_count = metrics.count() if row_count is None else row_count
     counted = F.when(F.col("metric").isin(list(grants.exclude_from_total)), 0).otherwise(F.col("value"))
-    return metric_values(repartition_by_rows(ordinary_rows(metrics, grants), metrics.count(), *TABLE)).select(
+    return metric_values(repartition_by_rows(ordinary_rows(metrics, grants), row_count, *TABLE)).select(
         *TABLE,
         "metric",
         theme_slug("theme").alias("theme_slug"),
@@ -365,17 +367,19 @@ def _spine(metrics: DataFrame, grants: GrantSettings) -> DataFrame:
     return metrics.where(F.col("scheme") == grants.schemes[0].key).select("workbook_id", "row_no", "theme", "metric")
 
 
-def strand_summary(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
+def strand_summary(metrics: DataFrame, grants: GrantSettings = GRANTS, row_count: int | None = None) -> DataFrame:
     """Every label of a workbook with each scheme's total and each strand's, by one aggregation and no join.
 
     The rows are shuffled first. Aggregating during the scan would hold every label of a whole input split in memory.
+    Pass ``row_count`` if they are already counted.
     """
+    row_count = metrics.count() if row_count is None else row_count
     columns = []
     for strand, schemes in grants.strands.items():
         scheme_totals = pivoted("scheme", "total", _scheme_columns(schemes), total)
         columns += [*scheme_totals, row_total(scheme_totals).alias(f"total_{strand}")]
     listed = F.bool_or(F.col("scheme") == grants.summary_labels_from) if grants.summary_labels_from else F.lit(True)
-    rows = repartition_by_rows(metrics, metrics.count(), "workbook_id", "theme")
+    rows = repartition_by_rows(metrics, row_count, "workbook_id", "theme")
     return rows.groupBy(*LABEL).agg(*columns, listed.alias("listed")).where(F.col("listed")).drop("listed")
 
 

@@ -9,6 +9,7 @@ from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 from importlib import resources
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyhall.functions.numbers import total
 from tallyhall.functions.text import theme_slug
 from tallyhall.operators.reshape import align
 from tallyhall.plans.grants import (
+    POOL,
     applied_vs_funded,
     area_metrics,
     clean_metric_sheets,
@@ -53,7 +55,14 @@ from tallyhall.settings import (
 )
 from tallyhall.sinks.published import publish_csv, publish_together, table_folder
 from tallyhall.sources.tables import SCHEMAS
-from tallyhall.workspace import concurrently, materialise, output_folder
+from tallyhall.workspace import (
+    concurrently,
+    materialise,
+    materialise_by,
+    output_folder,
+    repartition_by_rows,
+    temporary_stages,
+)
 
 # The column of each table whose sum lets two publications be compared at a glance.
 CHECK_COLUMNS = {
@@ -132,6 +141,29 @@ def run_programme_report(
 # --- The grant and diversity reports ---
 
 
+class _ReportRows(NamedTuple):
+    """The cleaned rows, and where to find those of each kind of theme. Reports skip any others that they find there."""
+
+    every: DataFrame
+    ordinary: DataFrame
+    ward: DataFrame
+    diversity: DataFrame
+    row_count: int | None = None
+
+
+def _stored_by_kind(metrics: DataFrame, grants: GrantSettings) -> _ReportRows:
+    """Compute and count the cleaned rows once, and file them so that each report reads only its own themes."""
+    stored, row_count = materialise_by(
+        metrics,
+        is_ward=F.col("theme").isin(list(grants.ward_themes)),
+        is_diversity=F.col("theme").isin(grants.staged_diversity_themes),
+    )
+    ward, diversity = F.col("is_ward"), F.col("is_diversity")
+    # A split of nothing but diversity rows has too many labels to add up during the scan.
+    pooled = repartition_by_rows(stored.where(diversity), row_count, *POOL, "metric")
+    return _ReportRows(stored, stored.where(~ward & ~diversity), stored.where(ward), pooled, row_count)
+
+
 def _tally(table: DataFrame, report: str, value: Column, counted: bool = True) -> DataFrame:
     return table.select(
         "workbook_id",
@@ -146,15 +178,16 @@ def _grant_tables(grants: GrantSettings) -> list[str]:
 
 
 def _publish_grant_tables(
-    metrics: DataFrame, wards: DataFrame, output: str, grants: GrantSettings, theme_check: str = "value"
+    rows: _ReportRows, wards: DataFrame, output: str, grants: GrantSettings, theme_check: str = "value"
 ) -> DataFrame:
     """Publish theme tables, ward tables and strand summaries, and return a tally of every row as published."""
-    spark = metrics.sparkSession
+    spark, row_count = wards.sparkSession, rows.row_count
+    folder = partial(table_folder, spark, output)
     themes, areas, strands = concurrently(
         spark,
-        lambda: publish_by_theme(theme_tables(metrics, grants), table_folder(spark, output, "theme_tables")),
-        lambda: publish_by_theme(area_metrics(metrics, wards, grants), table_folder(spark, output, "area_metrics")),
-        lambda: publish_strand_summaries(materialise(strand_summary(metrics, grants)), output, grants),
+        lambda: publish_by_theme(theme_tables(rows.ordinary, grants, row_count), folder("theme_tables")),
+        lambda: publish_by_theme(area_metrics(rows.ward, wards, grants), folder("area_metrics")),
+        lambda: publish_strand_summaries(materialise(strand_summary(rows.every, grants, row_count)), output, grants),
     )
     tallies = _tally(themes, "theme_tables", F.col(theme_check)).union(_tally(areas, "area_metrics", F.col("value")))
     # The strands' summaries have the same rows, so only the first one's are counted.
@@ -174,7 +207,8 @@ def publish_grant_report(
     wards = spark.read.schema(SCHEMAS["wards"]).parquet(wards_path)
 
     def publish(drafts: str) -> DataFrame:
-        tallies = _publish_grant_tables(metrics, wards, drafts, grants)
+        rows = _ReportRows(every=metrics, ordinary=metrics, ward=metrics, diversity=metrics)
+        tallies = _publish_grant_tables(rows, wards, drafts, grants)
         return tallies.groupBy(F.col("workbook_id").alias("file_id"), "report").agg(
             F.sum("row_count").alias("row_count"), F.sum("value_sum").alias("value_sum")
         )
@@ -238,12 +272,15 @@ def run_configured_reports(
     metrics = clean_metric_sheets(rows, grants)
 
     def publish(drafts: str) -> DataFrame:
-        tallies, diversity, coverage = concurrently(
-            spark,
-            lambda: _publish_grant_tables(metrics, wards, drafts, grants, theme_check="row_total"),
-            lambda: publish_by_theme(applied_vs_funded(metrics, grants), f"{drafts}/applied_vs_funded", "strand"),
-            lambda: run_area_coverage(spark, data_dir, drafts, log_wards).withColumn("workbook_id", F.lit(None)),
-        )
+        with temporary_stages(spark):
+            cleaned = _stored_by_kind(metrics, grants)
+            counts = applied_vs_funded(cleaned.diversity, grants)
+            tallies, diversity, coverage = concurrently(
+                spark,
+                lambda: _publish_grant_tables(cleaned, wards, drafts, grants, theme_check="row_total"),
+                lambda: publish_by_theme(counts, f"{drafts}/applied_vs_funded", "strand"),
+                lambda: run_area_coverage(spark, data_dir, drafts, log_wards).withColumn("workbook_id", F.lit(None)),
+            )
         return (
             tallies.union(_tally(diversity, "applied_vs_funded", F.col("applied") + F.col("funded")))
             .union(_tally(coverage, "area_coverage", F.col("pupil_engagements")))
