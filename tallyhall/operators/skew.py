grant_revision_diff: compare revisions in tasks of bounded size

Symptom: A task's memory grew with its share of the input, so large runs spilled to disk.
Evidence: On 5.8 million rows each scan task kept eight exact sums for every label of its split, up to 285 MB, and 270 MB of these were shuffled; without a broadcast the join also sorted all rows.
Fix: Join without sorting, shuffle the plain rows into tasks sized by their number, and take exact sums only of labels that repeat or differ.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 700 -> 500 s, shuffle 3.19 -> 1.59 GB, spill 1.77 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 1210 -> 143 MB; at 6 GB of input CPU 3089 -> 1525 s, shuffle 19.16 -> 9.55 GB, spill 10.88 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 58 -> 17 s, peak JVM execution memory of a task 1694 -> 304 MB; with hot keys, at 1 GB of input CPU 935 -> 606 s, shuffle 5.13 -> 2.30 GB, spill 3.27 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 1216 -> 147 MB.

@@ -37,6 +37,12 @@ def join_in_lanes(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's size is within the session's threshold for a broadcast."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -46,7 +52,6 @@ def look_up(
     demand: DataFrame | None = None,
 ) -> DataFrame:
     """As ``join_in_lanes``, unless the table's size is within the session's threshold for a broadcast."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     return join_in_lanes(rows, table, keys, scatter, how, demand)

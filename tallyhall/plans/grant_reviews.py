@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions import once
@@ -19,6 +19,7 @@ from tallyhall.operators.components import connected_components
 from tallyhall.operators.ranking import with_position
 from tallyhall.operators.reshape import pivoted, unfold
 from tallyhall.operators.similarity_join import edit_links
+from tallyhall.operators.skew import fits_broadcast
 from tallyhall.plans.grants import (
     ART_FORMS,
     RECENCY,
@@ -39,10 +40,18 @@ from tallyhall.settings import GRANTS, GrantSettings
 from tallyhall.sinks.published import publish_parquet, table_folder
 from tallyhall.sinks.stored import KeyedTable
 from tallyhall.sources.tables import SCHEMAS
-from tallyhall.workspace import concurrently, materialise, materialise_with, output_folder, temporary_stages
+from tallyhall.workspace import (
+    concurrently,
+    materialise,
+    materialise_with,
+    output_folder,
+    repartition_by_rows,
+    temporary_stages,
+)
 
 FUNDING_THEME = "INVESTMENT"
 FUNDING_METRICS = ("Council money", "Other money")
+_REVISED_LABEL = ("later", "metric", "theme", "scheme", "return_id", "earlier")
 _STORED = """
     return_id bigint, scheme string, row_no bigint, workbook_id bigint, programme_id bigint,
     strand string, theme string, metric string, total double, saved_at timestamp_ntz"""
@@ -147,14 +156,26 @@ def run_reconcile_totals(spark: SparkSession, data_dir: str, grants: GrantSettin
 
 
 def revisions(rows: DataFrame) -> DataFrame:
-    """Each return's consecutive workbooks, as ``earlier`` and ``later``.
+    """Each return's consecutive workbooks, as ``earlier`` and ``later``, with how many rows each has.
 
     They are neighbours in one distributed order, so a return saved countless times never has to fit one task.
     """
-    versions = with_position(workbook_versions(rows), [F.col(name) for name in ("return_id", *RECENCY)])
-    later = versions.select("return_id", "position", F.col("workbook_id").alias("later"))
-    earlier = later.withColumn("position", F.col("position") + 1).withColumnRenamed("later", "earlier")
-    return earlier.join(later, ["return_id", "position"]).drop("position")
+    counted = workbook_versions(rows, F.count("*").alias("rows"))
+    versions = with_position(counted, [F.col(name) for name in ("return_id", *RECENCY)]).drop("saved_at")
+    earlier, later = (
+        versions.withColumnsRenamed({"workbook_id": side, "rows": f"{side}_rows"}) for side in ("earlier", "later")
+    )
+    return earlier.withColumn("position", F.col("position") + 1).join(later, ["return_id", "position"]).drop("position")
+
+
+def _possibly_changed(filed: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """All rows of the labels that either workbook repeats, or that have an old number which no longer stands."""
+    label, old = Window.partitionBy(*_REVISED_LABEL), F.col("is_old")
+    in_doubt = (F.count_if(old).over(label) > 1) | (F.count_if(~old).over(label) > 1)
+    for period in periods:
+        was, now = (F.max(F.when(side, F.col(period))).over(label) for side in (old, ~old))
+        in_doubt |= was.isNotNull() & ~was.eqNullSafe(now)
+    return filed.withColumn("in_doubt", in_doubt).where(F.col("in_doubt")).drop("in_doubt")
 
 
 def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
@@ -162,22 +183,33 @@ def revision_diff(rows: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
 
     Each row is filed under the revisions it takes part in, as the old or the new side, so one aggregation
     compares them and returns that were never revised drop out before the shuffle.
+
+    A label's exact sums take several times the memory of its rows, and few labels repeat. So the rows are shuffled as
+    they are, into tasks sized by their number, and only the labels that may have changed are added up.
     """
-    sides = materialise(revisions(rows).withColumn("workbook_id", F.explode(F.array("earlier", "later"))))
+    is_old = F.col("workbook_id").eqNullSafe(F.col("earlier"))
+    sides, found = materialise_with(
+        revisions(rows).withColumn("workbook_id", F.explode(F.array("earlier", "later"))),
+        rows=total(F.when(is_old, F.col("earlier_rows")).otherwise(F.col("later_rows"))),
+    )
     periods = period_columns(rows)
     numbers = labelled_rows(rows, grants).withColumns({name: cell_number(name) for name in periods})
+    # A workbook has at most two sides, so hashing those takes far less memory than sorting its rows.
+    hashed = sides if fits_broadcast(sides) else sides.hint("shuffle_hash")
+    filed = numbers.join(hashed, VERSION).select(*_REVISED_LABEL, is_old.alias("is_old"), *periods)
+    by_table = repartition_by_rows(filed, found["rows"], "return_id", "later", "scheme", "theme")
 
-    def figure(period: str, side: str) -> Column:
-        number = F.when(F.col("workbook_id") == F.col(side), F.col(period))
+    def figure(period: str, old: bool) -> Column:
+        number = F.when(F.col("is_old") == old, F.col(period))
         return F.when(F.count(number) > 0, exact_sum(number))
 
     figures = unfold(
-        {"period": F.lit(number), "old_value": figure(name, "earlier"), "new_value": figure(name, "later")}
+        {"period": F.lit(number), "old_value": figure(name, old=True), "new_value": figure(name, old=False)}
         for number, name in enumerate(periods, start=1)
     )
     return (
-        numbers.join(sides, VERSION)
-        .groupBy("return_id", "later", "earlier", "scheme", "theme", "metric")
+        _possibly_changed(by_table, periods)
+        .groupBy(*_REVISED_LABEL)
         .agg(figures)
         .where(F.isnotnull("old_value") & ~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select(

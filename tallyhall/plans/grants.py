@@ -125,9 +125,9 @@ def sheet_usage(rows: DataFrame) -> DataFrame:
     )
 
 
-def workbook_versions(rows: DataFrame) -> DataFrame:
-    """One row per workbook of each return, with when it was last saved."""
-    return rows.groupBy(*VERSION).agg(F.max("saved_at").alias("saved_at"))
+def workbook_versions(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per workbook of each return, with when it was last saved and any further ``aggregates``."""
+    return rows.groupBy(*VERSION).agg(F.max("saved_at").alias("saved_at"), *aggregates)
 
 
 def current_workbooks(rows: DataFrame) -> DataFrame:
