@@ -137,7 +137,7 @@ def publish_site_files(
     try:
         written = write_files(contents, f"{site}/{release}", drafts)
         system, root = FileSystem.from_uri(files.uri(spark, site))
-        put_file(system, f"{root}/CURRENT", release, f"{root}/{scratch}")
+        put_file(system, f"{root}/CURRENT", release, f"{root}/{scratch}/CURRENT")
     finally:
         drafts.remove()
     return read_files(written, f"{site}/{release}")

@@ -21,12 +21,10 @@ from tallyhall.workspace import materialise, spread, task_count
 _OWNERS_PER_TASK = 200
 
 
-def put_file(system: FileSystem, path: str, content: str, drafts: str) -> None:
-    """Write a file among the drafts and move it into place, so that it is never seen half-written."""
-    draft = f"{drafts}/{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as stream:
+def put_file(system: FileSystem, path: str, content: str, draft: str) -> None:
+    """Write a file as ``draft`` and move it into its existing folder, so that it is never seen half-written."""
+    with system.open_output_stream(draft, compression=None) as stream:
         stream.write(content.encode())
-    system.create_dir(path.rpartition("/")[0])
     system.move(draft, path)
 
 
@@ -36,10 +34,15 @@ def _text_of(system: FileSystem, path: str) -> str:
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], tree: str, drafts: str) -> Iterator[pa.RecordBatch]:
-    (system, root), (_, scratch) = FileSystem.from_uri(tree), FileSystem.from_uri(drafts)
+    """Creating or moving a file locks its folder, so each task keeps its drafts in a folder of its own."""
+    (system, root), (_, scratch) = FileSystem.from_uri(tree), FileSystem.from_uri(f"{drafts}/{uuid.uuid4().hex}")
+    system.create_dir(scratch)
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-            put_file(system, f"{root}/{path}", content, scratch)
+        paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+        for folder in sorted({path.rpartition("/")[0] for path in paths}):
+            system.create_dir(folder)
+        for number, (path, content) in enumerate(zip(paths, batch["content"].to_pylist())):
+            put_file(system, path, content, f"{scratch}/{number}")
         yield batch.drop_columns("content")
 
 
