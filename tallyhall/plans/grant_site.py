grant_site_files: gather each file and its first row in one pass

Symptom: Building the files shuffled and sorted the same tables several times.
Evidence: For 85,435 files, a separate scan of the rows, three shuffles and a sort-merge join only chose among themes that share a path; the run had 11 exchanges and 6 sorts.
Fix: Take each table's first row and total while its lines are gathered, and settle shared paths with one shuffle by sheet.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 912 -> 611 s, shuffle 0.53 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 111 -> 73 MB; at 6 GB of input CPU 4215 -> 2619 s, shuffle 3.17 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.80 GB, longest task 348 -> 110 s, peak JVM execution memory of a task 268 -> 73 MB; with hot keys, at 1 GB of input CPU 877 -> 679 s, shuffle 0.53 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.47 GB, longest task 65 -> 30 s, peak JVM execution memory of a task 111 -> 73 MB.

@@ -29,7 +29,7 @@ from tallyhall.sinks.stored import AppendTable
 from tallyhall.sources.delimited import raw_records
 from tallyhall.sources.tables import SCHEMAS, read_inbox
 from tallyhall.sources.workbooks import read_outcomes
-from tallyhall.workspace import materialise, materialise_with, output_folder, temporary_stages
+from tallyhall.workspace import materialise, materialise_with, output_folder, repartition_by_rows, temporary_stages
 
 WARD_FILE_HEADER = "ward_code,metric,ward_name,value"
 DIVERSITY_FILE_HEADER = "THEME,METRIC,APPLIED,FUNDED"
@@ -45,30 +45,36 @@ def site_files(metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRA
     """The ``file_id``, ``path`` and ``content`` of a file for each theme table, wide, and for each ward table.
 
     Of themes that share a path, the one that starts last in its sheet is written. A slug that cannot name a file is
-    replaced by its digest.
+    replaced by its digest. Only the themes of one sheet can share a path, so one shuffle by sheet settles that, and it
+    leaves the files of each folder side by side for the writer.
     """
-    ordinary = theme_csv_lines(metrics, grants).select(*TABLE, F.array("header_line", "data_line").alias("lines"))
-    line = F.concat_ws(",", csv_field("ward_code"), csv_field("theme"), csv_field("ward_name"), "value").alias("line")
-    by_ward = (
-        area_metrics(metrics, wards, grants)
-        .join(wards, F.col("ward_code") == F.col("wd21cd"))
-        .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "ward_code", "row_no", line))).line.alias("lines"))
+    public, row_count = metrics.where(~F.col("theme").isin(grants.staged_diversity_themes)), metrics.count()
+    ordinary = theme_csv_lines(public, grants, row_count, least=["row_no"]).select(
+        *TABLE, "row_no", F.array("header_line", "data_line").alias("lines")
     )
+    tables = ordinary.unionByName(_ward_lines(public, wards, grants, row_count))
+    header = F.when(F.col("theme").isin(list(grants.ward_themes)), WARD_FILE_HEADER)
+    # Sheets without a key cannot be told apart, so their files hold no figures.
+    lines = F.when(F.isnotnull("workbook_id") & F.isnotnull("scheme"), F.col("lines"))
+    contents = tables.select(*TABLE, "row_no", F.concat_ws("\n", header, lines, F.lit("")).alias("content"))
     slug = theme_slug("theme")
     legal = (F.octet_length(slug) + len(".csv") <= LONGEST_NAME_BYTES) & ~slug.contains("\0")
     name = F.when(legal, slug).otherwise(F.concat(F.lit(DIGEST_PREFIX), F.sha2(slug, 256)))
-    tables = (
-        metrics.where(~F.col("theme").isin(grants.staged_diversity_themes))
-        .groupBy(*TABLE)
-        .agg(F.min("row_no").alias("first_row"), F.format_string("%s/%s/%s.csv", *SHEET, name).alias("path"))
+    named = repartition_by_rows(contents, row_count, *SHEET).withColumn("name", name)
+    return top_rows(named, [*SHEET, "name"], [F.desc("row_no")], 1).select(
+        F.col("workbook_id").alias("file_id"), F.format_string("%s/%s/%s.csv", *SHEET, "name").alias("path"), "content"
     )
-    header = F.when(F.col("theme").isin(list(grants.ward_themes)), WARD_FILE_HEADER)
+
+
+def _ward_lines(metrics: DataFrame, wards: DataFrame, grants: GrantSettings, row_count: int) -> DataFrame:
+    """Each ward table's first ``row_no`` and its CSV ``lines`` in ward order, even if no ward picks any of its rows."""
+    line = F.concat_ws(",", csv_field("ward_code"), csv_field("theme"), csv_field("ward_name"), "value").alias("line")
+    placed = F.when(F.isnotnull("ward_code"), F.struct("line_no", "ward_code", "row_no", line))
     return (
-        top_rows(tables, ["path"], [F.desc("first_row")], 1)
-        .join(ordinary.unionByName(by_ward), list(TABLE), "left")
-        .withColumn("content", F.concat_ws("\n", header, "lines", F.lit("")))
-        .select(F.col("workbook_id").alias("file_id"), "path", "content")
+        area_metrics(metrics, wards, grants, row_count=row_count, with_unpicked=True)
+        .join(wards, F.col("ward_code") == F.col("wd21cd"), "left")
+        .groupBy(*TABLE)
+        .agg(F.min("row_no").alias("row_no"), F.sort_array(F.collect_list(placed)).line.alias("lines"))
     )
 
 

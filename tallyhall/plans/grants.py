@@ -184,27 +184,38 @@ def metric_value() -> Column:
     return round_to_int(F.avg("total"))
 
 
-def metric_values(metrics: DataFrame) -> DataFrame:
-    """One ``value`` per table and metric."""
-    return metrics.groupBy(*TABLE, "metric").agg(metric_value().alias("value"))
+def metric_values(metrics: DataFrame, least: Sequence[str] = ()) -> DataFrame:
+    """One ``value`` per table and metric, and the lowest that its rows have in each of the columns ``least``."""
+    return metrics.groupBy(*TABLE, "metric").agg(metric_value().alias("value"), *_lowest(least))
 
 
-def theme_tables(metrics: DataFrame, grants: GrantSettings = GRANTS, row_count: int | None = None) -> DataFrame:
-    """Each metric's value beside its table's ``row_total``.
+def _lowest(columns: Sequence[str]) -> list[Column]:
+    return [F.min(name).alias(name) for name in columns]
+
+
+def _counted_value(grants: GrantSettings) -> Column:
+    """What a metric adds to its table's total."""
+    return F.when(F.col("metric").isin(list(grants.exclude_from_total)), 0).otherwise(F.col("value"))
+
+
+def theme_tables(
+    metrics: DataFrame, grants: GrantSettings = GRANTS, row_count: int | None = None, least: Sequence[str] = ()
+) -> DataFrame:
+    """Each metric's value beside its table's ``row_total``, and its lowest in each of the columns ``least``.
 
     Few labels repeat, so aggregating ahead of the shuffle would save nothing. One shuffle by table serves both steps.
     It is sized by a count of all the rows, which needs no label tidied and no cell parsed. Pass ``row_count`` if they
     are already counted.
     """
     row_count = metrics.count() if row_count is None else row_count
-    counted = F.when(F.col("metric").isin(list(grants.exclude_from_total)), 0).otherwise(F.col("value"))
-    return metric_values(repartition_by_rows(ordinary_rows(metrics, grants), row_count, *TABLE)).select(
+    return metric_values(repartition_by_rows(ordinary_rows(metrics, grants), row_count, *TABLE), least).select(
         *TABLE,
         "metric",
         theme_slug("theme").alias("theme_slug"),
         F.replace("metric", F.lit(","), F.lit(" ")).alias("label"),
         "value",
-        F.sum(counted).over(Window.partitionBy(*TABLE)).alias("row_total"),
+        F.sum(_counted_value(grants)).over(Window.partitionBy(*TABLE)).alias("row_total"),
+        *least,
     )
 
 
@@ -214,18 +225,26 @@ def wide_theme(metrics: DataFrame, theme: str, columns: Mapping[str, str]) -> Da
     return values.groupBy(*SHEET).agg(*pivoted("metric", "value", columns, F.max), total("value").alias("row_total"))
 
 
-def theme_csv_lines(metrics: DataFrame, grants: GrantSettings = GRANTS) -> DataFrame:
-    """Each theme table in its wide form, as a header line and a data line with the metrics in text order."""
+def theme_csv_lines(
+    metrics: DataFrame, grants: GrantSettings = GRANTS, row_count: int | None = None, least: Sequence[str] = ()
+) -> DataFrame:
+    """Each theme table in its wide form, as a header line and a data line with the metrics in text order.
+
+    Beside them stands the table's lowest in each of the columns ``least``. The total is taken while the cells are
+    gathered, which spares the sort and the window that the long form needs for it.
+    """
     cell = F.struct("metric", csv_field("label").alias("label"), F.concat_ws("", "value").alias("figure"))
+    table_total = F.sum(_counted_value(grants)).alias("row_total")
     return (
-        theme_tables(metrics, grants)
+        theme_tables(metrics, grants, row_count, least)
         .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.max("row_total").alias("row_total"))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"), table_total, *_lowest(least))
         .select(
             *TABLE,
             F.concat("scheme", F.lit("/"), theme_slug("theme"), F.lit(".csv")).alias("file_name"),
             F.concat_ws(",", F.lit("THEME"), "cells.label", F.lit("total")).alias("header_line"),
             F.concat_ws(",", csv_field("theme"), "cells.figure", "row_total").alias("data_line"),
+            *least,
         )
     )
 
@@ -292,7 +311,7 @@ def run_theme_catalogue(spark: SparkSession, data_dir: str, grants: GrantSetting
 # --- Figures by official ward ---
 
 
-def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings) -> DataFrame:
+def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings, row_count: int | None = None) -> DataFrame:
     """Each ward row beside every ward it could be, with ``ward_code`` set where the ward picks it.
 
     Within a table, a ward picks its best-scoring, earliest row and, unless the settings forbid it, that label's
@@ -306,17 +325,29 @@ def _ward_picks(metrics: DataFrame, wards: DataFrame, grants: GrantSettings) ->
     pick = F.col("row_no" if grants.one_row_per_ward else "metric")
     best = F.first(pick).over(Window.partitionBy(*TABLE, "code").orderBy(F.desc("score"), "row_no"))
     beside_wards = look_up(rows, candidates, ["metric"], F.struct(*SHEET, "row_no"), "left")
+    if row_count is not None:
+        beside_wards = repartition_by_rows(beside_wards, row_count, *SHEET)
     return beside_wards.withColumn("ward_code", F.when(pick == best, F.col("code")))
 
 
 def area_metrics(
-    metrics: DataFrame, wards: DataFrame, grants: GrantSettings = GRANTS, keep: Sequence[str] = ()
+    metrics: DataFrame,
+    wards: DataFrame,
+    grants: GrantSettings = GRANTS,
+    keep: Sequence[str] = (),
+    row_count: int | None = None,
+    with_unpicked: bool = False,
 ) -> DataFrame:
-    """The ward themes keyed by official code. By default, a label pasted twice gives two rows."""
+    """The ward themes keyed by official code. By default, a label pasted twice gives two rows.
+
+    Given the ``row_count`` of ``metrics``, each sheet stays in one task, so grouping by table takes no further shuffle.
+    ``with_unpicked`` also keeps the rows that a ward passes over or that resemble none, without code and value.
+    """
+    picks = _ward_picks(metrics, wards, grants, row_count)
+    picked = F.isnotnull("code") & F.isnotnull("ward_code")
     return (
-        _ward_picks(metrics, wards, grants)
-        .where(F.isnotnull("code") & F.isnotnull("ward_code"))
-        .withColumns({"ward_name": F.col("metric"), "value": round_to_int("total")})
+        (picks if with_unpicked else picks.where(picked))
+        .withColumns({"ward_name": F.col("metric"), "value": round_to_int(F.when(picked, F.col("total")))})
         .select(*keep, *SHEET, "row_no", "ward_code", "theme", "ward_name", "value")
     )
 
