grant_revision_diff: sort each period number once, not three times

Symptom: The tasks that compare revisions could still spill once a large input filled them.
Evidence: Spark stored the window's arguments, an old and a new copy of each period, in every sorted row; the largest task held 110 MB on 5.8 million input rows.
Fix: Order each label's rows old before new and compare its first and last row, which needs no added columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 700 -> 500 s, shuffle 3.19 -> 1.59 GB, spill 1.77 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 1210 -> 143 MB; at 6 GB of input CPU 3089 -> 1525 s, shuffle 19.16 -> 9.55 GB, spill 10.88 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 58 -> 17 s, peak JVM execution memory of a task 1694 -> 304 MB; with hot keys, at 1 GB of input CPU 935 -> 606 s, shuffle 5.13 -> 2.30 GB, spill 3.27 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 1216 -> 147 MB.

@@ -169,11 +169,17 @@ def revisions(rows: DataFrame) -> DataFrame:
 
 
 def _possibly_changed(filed: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """All rows of the labels that either workbook repeats, or that have an old number which no longer stands."""
-    label, old = Window.partitionBy(*_REVISED_LABEL), F.col("is_old")
-    in_doubt = (F.count_if(old).over(label) > 1) | (F.count_if(~old).over(label) > 1)
+    """All rows of the labels that either workbook repeats, or that have an old number which no longer stands.
+
+    A label's old rows sort ahead of its new ones. The window functions take bare columns, because Spark would store any
+    other argument in every row that it sorts.
+    """
+    in_order = Window.partitionBy(*_REVISED_LABEL).orderBy(F.desc("is_old"))
+    label = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_old, has_new = F.first("is_old").over(label), ~F.last("is_old").over(label)
+    in_doubt = F.count("*").over(label) > has_old.cast("int") + has_new.cast("int")
     for period in periods:
-        was, now = (F.max(F.when(side, F.col(period))).over(label) for side in (old, ~old))
+        was, now = F.when(has_old, F.first(period).over(label)), F.when(has_new, F.last(period).over(label))
         in_doubt |= was.isNotNull() & ~was.eqNullSafe(now)
     return filed.withColumn("in_doubt", in_doubt).where(F.col("in_doubt")).drop("in_doubt")
 

@@ -34,6 +34,21 @@ def test_labels_are_added_up_only_in_tasks_sized_by_the_revised_rows(spark, eith
     assert changes.isEmpty()
 
 
+def test_the_sort_holds_each_number_once(spark, either_join):
+    rows = workbook(1, 1, ("a", "1")) + workbook(2, 2, ("a", "2"))
+    plan = revision_diff(table(spark, "grant_rows", *rows))._jdf.queryExecution().executedPlan().toString()
+    # Spark names the columns that it adds for a window's arguments _w0, _w1 and so on.
+    assert "Window" in plan and not re.search(r"\b_w\d+#", plan)
+
+
+def test_a_label_that_only_one_workbook_has_is_not_compared_with_itself(spark):
+    old = [("once", "1"), ("twice", "2"), ("twice", "2"), ("blank",), ("blank",), ("late",), ("late", "3")]
+    new = [("added", "1"), ("added twice", "1"), ("added twice", "2")]
+    changes = revision_diff(table(spark, "grant_rows", *workbook(1, 1, *old), *workbook(2, 2, *new)))
+    expected = [("once", 1.0, "removed"), ("twice", 4.0, "removed"), ("late", 3.0, "removed")]
+    assert_same_rows(changes.select("metric", "old_value", "change"), expected)
+
+
 def test_repeated_labels_gaps_and_null_keys_are_compared_by_their_sums(spark, either_join):
     old = [("doubled", "2"), ("halved", "3"), ("halved", "3"), ("split", "5"), ("respelt", "1.0"), ("filled", "1")]
     new = [("doubled", "2"), ("doubled", "2"), ("halved", "3"), ("split", "2"), ("split", "3"), ("respelt", " 1")]
